@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import text_map
+from jobloom.functions.columns import text_list, text_map
 from jobloom.functions.text import slug, tidy, without_words
 
 # The cities that reports show by name.
@@ -35,7 +35,7 @@ def city_list(location: Column, aliases: Mapping[str, str]) -> Column:
 
 def primary_city(cities: Column) -> Column:
     """The first hub in a list of cities, else its first entry."""
-    return F.coalesce(F.get(F.filter(cities, lambda city: city.isin(*HUBS)), 0), F.get(cities, 0))
+    return F.coalesce(F.get(F.array_intersect(cities, text_list(HUBS)), 0), F.get(cities, 0))
 
 
 def hub_bucket(city: Column) -> Column:

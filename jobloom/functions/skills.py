@@ -17,7 +17,8 @@ from jobloom.functions.text import slug
 # Words by which a posting asks for English: the language itself and its common certificates.
 ENGLISH_WORDS = ("english", "ielts", "toeic", "toefl", "cefr")
 
-_WORD_EDGE = "[^a-z0-9]"
+_SKILL_PUNCTUATION = "+#./-"
+_WORD_EDGE = f"[ {_SKILL_PUNCTUATION}]"
 _TAG_SEPARATORS = "[,;/|]"
 
 
@@ -45,7 +46,7 @@ class Vocabulary:
 
 def fold(text: Column) -> Column:
     """Like a slug, but keeps the punctuation that skill names use, as in c++, c#, .net and ci/cd."""
-    return slug(text, also_keep="+#./-")
+    return slug(text, also_keep=_SKILL_PUNCTUATION)
 
 
 def _prefix_tree(terms: Sequence[str]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from jobloom.functions.columns import empty_to_null
 # Words that tell how senior a job is but not which job it is.
 SENIORITY_WORDS = ("junior", "middle", "mid", "senior", "lead", "principal", "staff", "intern", "fresher", "manager")
 
+# Spelled out because Java tests a list of characters in one step, but ranges one after another.
+SLUG_CHARACTERS = string.ascii_lowercase + string.digits
 NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 
 # Spark SQL has no Unicode normalisation, but it ships with ICU. Calling that keeps all text in the JVM.
@@ -29,10 +33,19 @@ def _beyond_ascii(text: Column) -> Column:
     return F.octet_length(text) > F.length(text)
 
 
+def _single_spaced(text: Column, word_character: str, other_character: str) -> Column:
+    """Turn each run of other characters into one space, and trim.
+
+    A match spans all words that are already spaced well. That is several times faster than matching every gap.
+    """
+    words = f"{word_character}*(?: {word_character}+)*+"
+    return F.trim(F.regexp_replace(text, f"({words}){other_character}*", "$1 "))
+
+
 def tidy(text: Column) -> Column:
     """Compose accents, turn every run of Unicode white space into one space and trim. Blank becomes null."""
     composed = _nfc(F.coalesce(text, F.lit("")))
-    return empty_to_null(F.trim(F.regexp_replace(composed, r"(?U)\s+", " ")))
+    return empty_to_null(_single_spaced(composed, r"\P{IsWhite_Space}", r"\p{IsWhite_Space}"))
 
 
 def is_filled(text: Column) -> Column:
@@ -43,7 +56,7 @@ def is_filled(text: Column) -> Column:
 def plain_letters(text: Column) -> Column:
     """Lower-case ``text`` and strip its accents; full-width letters and ligatures become plain ones."""
     lowered = F.lower(text)
-    unaccented = F.replace(F.regexp_replace(_nfkd(lowered), r"\p{M}+", ""), F.lit("đ"), F.lit("d"))
+    unaccented = F.replace(F.regexp_replace(_nfkd(lowered), r"\p{M}", ""), F.lit("đ"), F.lit("d"))
     return F.when(_beyond_ascii(text), unaccented).otherwise(lowered)
 
 
@@ -52,7 +65,8 @@ def slug(text: Column, also_keep: str = "") -> Column:
 
     ``also_keep`` lists further characters to keep, written as inside a regular-expression class.
     """
-    return F.coalesce(F.trim(F.regexp_replace(plain_letters(text), f"[^a-z0-9{also_keep}]+", " ")), F.lit(""))
+    kept = SLUG_CHARACTERS + also_keep
+    return F.coalesce(_single_spaced(plain_letters(text), f"[{kept}]", f"[^{kept}]"), F.lit(""))
 
 
 def without_words(slugged: Column, words: tuple[str, ...]) -> Column:

@@ -9,6 +9,7 @@ from jobloom.jobs import load
 from jobloom.jobs.result import JobResult
 from jobloom.plans import cleaning, quality
 from jobloom.session import run_together
+from jobloom.sources.landing import Landing
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.tables import OutputFolder
 
@@ -41,7 +42,7 @@ def run(records: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
     return JobResult(cleaned, {**figures, "swapped_salaries": swapped or 0, "invalid_salaries": invalid or 0})
 
 
-def run_on_files(files: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
+def run_on_files(files: Landing | DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
     """Load crawl CSV files, then clean their records; duplicates are found across all files."""
     loaded = load.load_csv(files, output)
     cleaned = run(loaded.table, rules, output)

@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 
 from jobloom.jobs.result import JobResult
 from jobloom.plans import crawls, job_pages
-from jobloom.scratch import checkpointed_with, checkpointed_with_count
+from jobloom.scratch import checkpointed_with
 from jobloom.sources import storage
 from jobloom.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, OutputFolder
+from jobloom.sources.versioned import VersionedTable
 
 
 def run(board: str, listing_pages: DataFrame, detail_pages: DataFrame, output: OutputFolder) -> JobResult:
     """Append each crawl's records to ``<board>/crawl=<board>_jobs_YYYYMMDD_HHMMSS``, ready for the load job.
 
-    Records that are there already are left alone, so a restart adds only the missing ones.
-    Returns all records with their crawl_id and url.
+    The CSV has no url, so records are first committed with theirs to ``<board>_records``. A job that
+    is there is never written again, and a restart adds only what is missing in either place.
+    Returns the stored records of the given crawls.
     """
     fields, figures = checkpointed_with(
         job_pages.read_pages(detail_pages, board), skipped_pages=F.count_if(~F.col("is_job_page"))
     )
-    records, record_count = checkpointed_with_count(crawls.records(board, listing_pages, fields.where("is_job_page")))
-    _append_missing(crawls.with_crawl_name(records, board, listing_pages).drop("crawl_id", "url"), output.table_path(board))
-    return JobResult(records, {"records": record_count, **figures})
+    found = crawls.with_crawl_name(crawls.records(board, listing_pages, fields.where("is_job_page")), board, listing_pages)
+    store = VersionedTable(output.spark, output.table_path(f"{board}_records"))
+    if store.parts():
+        store.append(found.join(store.read(), ["crawl_id", "url"], "left_anti"))
+        stored = store.read().join(listing_pages.select("crawl_id").distinct(), "crawl_id", "left_semi")
+    else:
+        stored = store.append(found)
+    _append_missing(stored.drop("crawl_id", "url"), output.table_path(board))
+    return JobResult(stored.drop("crawl"), {"records": stored.count(), **figures})
 
 
 def _append_missing(records: DataFrame, path: str) -> None:

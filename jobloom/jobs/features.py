@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobloom.jobs import clean
 from jobloom.jobs.result import JobResult
 from jobloom.plans.skills import with_skill_features
+from jobloom.sources.landing import Landing
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.tables import OutputFolder
 
@@ -23,7 +24,7 @@ def run(postings: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult
     return JobResult(features, seen.get)
 
 
-def rebuild(files: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
+def rebuild(files: Landing | DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
     """Load, clean and add features in one run.
 
     Each stage reads what the one before has written, so after a stop ``run`` can go on from the cleaned table.

@@ -1,4 +1,7 @@
-"""Load the files of a landing folder into tables, and set aside what cannot be read."""
+"""Load the files of a landing folder into tables, and set aside what cannot be read.
+
+The files are real ones, or the rows of a table of file_name and content.
+"""
 
 from __future__ import annotations
 
@@ -10,21 +13,20 @@ from jobloom.plans import normalize
 from jobloom.schemas import RAW_COLUMNS
 from jobloom.scratch import checkpointed_with
 from jobloom.sources import csv_records, json_records
+from jobloom.sources.landing import Landing
 from jobloom.sources.tables import OutputFolder
 
 ORIGIN_COLUMNS = ("file_name", "record_no", "source", "crawl_date")
 
 
-def load_csv(files: DataFrame, output: OutputFolder) -> JobResult:
+def load_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
     """Merge the CSV files among ``files`` into ``raw_records``, every field as text and unknown columns last.
 
     Records with more fields than their header go to ``quarantined_records``.
     """
-    if files.where(F.col("file_name").endswith(".csv")).isEmpty():
-        raise FileNotFoundError("There is no .csv file among the input files.")
     overlong = csv_records.is_overlong()
     records, figures = checkpointed_with(
-        csv_records.split_records(files), loaded_records=F.count_if(~overlong), quarantined_records=F.count_if(overlong)
+        csv_records.read_records(files), loaded_records=F.count_if(~overlong), quarantined_records=F.count_if(overlong)
     )
 
     def accepted() -> DataFrame:
@@ -36,8 +38,10 @@ def load_csv(files: DataFrame, output: OutputFolder) -> JobResult:
     return JobResult(tables["raw_records"], figures)
 
 
-def load_json(files: DataFrame, output: OutputFolder) -> JobResult:
+def load_json(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
     """Load the JSON exports among ``files`` into ``json_records``, and list the invalid ones in ``quarantined_files``."""
+    if isinstance(files, Landing):
+        files = files.files(".json")
     parsed, figures = checkpointed_with(
         json_records.parse_files(files), loaded_files=F.count("objects"), quarantined_files=F.count_if(F.isnull("objects"))
     )

@@ -14,8 +14,8 @@ MAX_HOT_GROUPS = 100_000
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """The size of a row of numbers, strings and structs of these."""
-    variable = [F.col(name).cast("string") for name, kind in rows.dtypes if kind.startswith(("string", "struct"))]
+    """About the size of a row in memory."""
+    variable = [F.col(name).cast("string") for name, kind in rows.dtypes if kind == "string" or "<" in kind]
     return F.octet_length(F.concat_ws("", *variable)) + 16 * len(rows.columns)
 
 

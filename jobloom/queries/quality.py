@@ -16,6 +16,12 @@ def _raw_and_cleaned(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     return raw, cleaning.clean(raw, RuleBook.from_folder(spark, folder))
 
 
+def _raw_and_survivors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """For reports that need only the source and salary of cleaned postings, which spares reading their texts again."""
+    raw = raw_with_origin(spark, folder)
+    return raw, cleaning.surviving_records(raw, RuleBook.from_folder(spark, folder))
+
+
 def _published(name: str, report: DataFrame) -> DataFrame:
     return scratch_output(report.sparkSession, "quality").write(name, report)
 
@@ -54,17 +60,17 @@ def label_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What each source delivered and what survives cleaning, with a grand total."""
-    return quality.source_summary(*_raw_and_cleaned(spark, folder))
+    return quality.source_summary(*_raw_and_survivors(spark, folder))
 
 
 def feasibility_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl has the rows and fields that an analysis needs."""
-    return quality.feasibility(*_raw_and_cleaned(spark, folder))
+    return quality.feasibility(*_raw_and_survivors(spark, folder))
 
 
 def salary_histogram_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of pay as quoted, and after conversion, validation and removing duplicates."""
-    return quality.salary_before_and_after(*_raw_and_cleaned(spark, folder))
+    return quality.salary_before_and_after(*_raw_and_survivors(spark, folder))
 
 
 def describe_text_columns(spark: SparkSession, folder: str) -> DataFrame:

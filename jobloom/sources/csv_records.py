@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import empty_to_null, let, text_list
 from jobloom.operators.bounded import collect_at_most
-from jobloom.sources.landing import with_suffix
+from jobloom.operators.joins import join_group_figures
+from jobloom.operators.ranking import with_running_total
+from jobloom.scratch import checkpointed
+from jobloom.sources.landing import Landing, with_suffix
 
 MAX_COLUMN_NAMES = 2_000
+# A file up to this size is parsed by one task, without any shuffle.
+WHOLE_FILE_BYTES = 64 << 20
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
 
 
 def _fields(record: Column) -> Column:
@@ -43,12 +49,63 @@ def split_records(files: DataFrame) -> DataFrame:
         with_suffix(files, ".csv")
         .select("file_name", records.alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
-        .select("file_name", "header", F.posexplode("records").alias("record_no", "record"))
+        # The outer form keeps the optimizer from splitting each file a second time to see whether it is empty.
+        .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .select("file_name", F.col("record_no").cast("long"), "header", _fields(F.col("record")).alias("fields"))
     )
 
 
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """As ``split_records``, but from ``Landing.lines``, so that no task has to see a whole file.
+
+    Whether a line ends inside quotes depends on the lines before it. Each line is therefore tried
+    both ways. It either ends the same in both, which makes it an anchor, or it keeps or flips the
+    state. Counting flips since the last anchor then tells where the records end.
+    """
+    lines = checkpointed(lines)
+    opens, stays_open = (text.rlike(_ENDS_IN_QUOTES) for text in (F.col("line"), F.concat(F.lit('"'), "line")))
+    marks = lines.select(
+        "file_name",
+        "position",
+        opens.alias("opens"),
+        (opens == stays_open).alias("anchor"),
+        F.col("line").isin("", "\r").alias("blank"),
+    )
+
+    def counting(rows: DataFrame, name: str, condition: Column, *within: str) -> DataFrame:
+        counted = with_running_total(rows, ["file_name", *within], ["position"], condition.cast("int"))
+        return counted.withColumnRenamed("running", name)
+
+    marks = counting(counting(marks, "anchors", F.col("anchor")), "flips", F.col("opens"), "anchors")
+    ends_record = F.col("flips") % 2 == 0
+    marks = counting(marks.where(~(ends_record & F.col("blank"))), "ended", ends_record)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
+    records = checkpointed(
+        lines.join(marks, ["file_name", "position"])
+        .groupBy("file_name", "total", (F.col("ended") - ends_record.cast("int")).alias("record_no"))
+        .agg(F.regexp_extract(F.concat(text, F.lit("\n")), _RECORD, 1).alias("record"))
+    ).select("file_name", "total", "record_no", _fields(F.col("record")).alias("fields"))
+
+    headers = records.where(F.col("record_no") == 0).select("file_name", "total", F.col("fields").alias("header"))
+    data = records.where(F.col("record_no") > 0).drop("total")
+    headed = join_group_figures(data, headers, ["file_name"], group_size="total", spread_by=["record_no"])
+    return headed.select("file_name", "record_no", "header", "fields")
+
+
+def read_records(source: Landing | DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of real files, or of a table of file_name and content. Fails if there is no CSV file."""
+    if isinstance(source, DataFrame):
+        if with_suffix(source, ".csv").isEmpty():
+            raise FileNotFoundError("There is no .csv file in the table of files.")
+        return split_records(source)
+    if not source.has_files(".csv"):
+        raise FileNotFoundError(f"There is no .csv file among the inputs in {source.root}.")
+    records = split_records(source.files(".csv", whole_file_bytes))
+    large = source.lines(".csv", whole_file_bytes)
+    return records if large.isEmpty() else records.union(assemble_records(large))
+
+
 def is_overlong() -> Column:
     """Whether a record has more fields than its header has names, so that they cannot be assigned safely."""
     return F.size("fields") > F.size("header")

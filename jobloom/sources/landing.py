@@ -1,56 +1,78 @@
-"""A landing folder as a table of ``file_name`` and ``content``, in batch or as a stream."""
+"""The files of a landing folder, as rows of ``file_name`` and ``content``."""
 
 from __future__ import annotations
 
 import os.path
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.sources import storage
 from jobloom.sources.tables import ANY_FILE_AGE
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_files(spark: SparkSession, suffix: str, *, paths: Sequence[str] = (), folder: str | None = None) -> DataFrame:
-    """The files in ``paths`` or, if none are listed, those below ``folder``, as far as they end in ``suffix``.
+@dataclass(frozen=True)
+class Landing:
+    """Real files to read. A file is named by its path from ``root``.
 
-    A file is named by its path from the folder that all have in common. Names are thus unique, and
-    the part files of a crawl's output folder carry the crawl's name. As everywhere in Spark, names
-    that start with a dot or an underscore are hidden.
+    Names are thus unique, and the part files in a crawl's output folder carry the crawl's name.
+    As everywhere in Spark, empty files and names that start with a dot or an underscore are passed over.
     """
-    if paths:
-        sources = sorted({storage.qualified(spark, path) for path in paths})
-        root = os.path.commonprefix(sources).rpartition("/")[0]
-    elif folder and storage.exists(spark, folder):
-        sources, root = [folder], storage.qualified(spark, folder)
-    else:
-        raise FileNotFoundError(f"No {suffix} files to read: give a list of files or an existing folder.")
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-    return _as_text(reader.load(sources), root)
-
-
-def watch_files(spark: SparkSession, suffix: str, folder: str, *, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of ``read_files`` as a stream, each once, however old it is when it lands."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        .options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-    )
-    return _as_text(reader.load(folder), storage.qualified(spark, folder))
-
-
-def _as_text(files: DataFrame, root: str) -> DataFrame:
-    return files.select(
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+
+    spark: SparkSession
+    paths: Sequence[str]
+    root: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, *, files: Sequence[str] = (), folder: str | None = None) -> Landing:
+        """The listed ``files`` or, if there are none, everything below ``folder``."""
+        if files:
+            paths = sorted({storage.qualified(spark, path) for path in files})
+            return cls(spark, paths, os.path.commonprefix(paths).rpartition("/")[0])
+        if not folder or not storage.exists(spark, folder):
+            raise FileNotFoundError(f"No input files are listed, and there is no input folder {folder}.")
+        return cls(spark, [folder], storage.qualified(spark, folder))
+
+    def _scan(self, suffix: str, **options) -> DataFrame:
+        return self.spark.read.text(list(self.paths), pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, **options)
+
+    def _file_name(self) -> Column:
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        # Spark writes a local path with one slash or with three.
+        uniform = F.regexp_replace(path, "^([a-z0-9]+):///", "$1:/")
+        return F.substr(uniform, F.lit(len(self.root.rstrip("/")) + 2)).alias("file_name")
+
+    def has_files(self, suffix: str) -> bool:
+        """Whether any file, even an empty one, ends in ``suffix``."""
+        scan = self._scan(suffix)
+        return not scan.isEmpty() or bool(scan.inputFiles())
+
+    def files(self, suffix: str, max_bytes: int | None = None) -> DataFrame:
+        """file_name and content of the files that end in ``suffix``, optionally only up to a size."""
+        scan = self._scan(suffix, wholetext=True)
+        if max_bytes is not None:
+            scan = scan.where(F.col("_metadata.file_size") <= max_bytes)
+        return scan.select(self._file_name(), F.make_valid_utf8("value").alias("content"))
+
+    def lines(self, suffix: str, above_bytes: int) -> DataFrame:
+        """file_name, an ordering ``position`` and ``line`` of the larger files, each read by many tasks."""
+        scan = self._scan(suffix, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        return scan.select(self._file_name(), position.alias("position"), F.make_valid_utf8("value").alias("line"))
+
+    def watch(self, suffix: str, files_per_batch: int = 10_000) -> DataFrame:
+        """``files`` as a stream over the root folder: each file once, however old it is when it lands."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+        scan = reader.text(self.root, wholetext=True, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+        return scan.select(self._file_name(), F.make_valid_utf8("value").alias("content"))
 
 
 def with_suffix(files: DataFrame, suffix: str) -> DataFrame:
     """The files whose names end in ``suffix``, without a leading byte order mark."""
-    unmarked = F.when(F.col("content").startswith("﻿"), F.substr("content", F.lit(2))).otherwise(F.col("content"))
+    content = F.col("content")
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return files.where(F.col("file_name").endswith(suffix)).select("file_name", unmarked.alias("content"))

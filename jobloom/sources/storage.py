@@ -28,12 +28,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last name of every path that a glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:

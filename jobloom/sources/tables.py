@@ -13,6 +13,7 @@ from jobloom.functions.columns import named
 from jobloom.schemas import CALL_COLUMNS, CLEANED_COLUMNS, FEATURE_COLUMNS, TABLE_SCHEMAS
 from jobloom.session import run_together
 from jobloom.sources import storage
+from jobloom.sources.versioned import VersionedTable
 
 # Below this many bytes per core, a scan has too few splits to keep the cores busy.
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
@@ -57,6 +58,12 @@ def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(cores) if small else rows
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read any Parquet table for a job, or the current version of a versioned one."""
+    store = VersionedTable(spark, path)
+    return _spread_if_small(store.read() if store.parts() else spark.read.parquet(path), path)
+
+
 def is_csv(path: str) -> bool:
     """Whether ``path`` names a CSV file, or an export folder of CSV parts."""
     return path.rstrip("/").endswith(".csv")
@@ -65,7 +72,7 @@ def is_csv(path: str) -> bool:
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
     """Read cleaned postings, with or without features, from a Parquet table or a CSV export."""
     if not is_csv(path):
-        return _spread_if_small(spark.read.parquet(path), path)
+        return read_parquet(spark, path)
     text = _spread_if_small(spark.read.options(**CSV_READ_OPTIONS).csv(path), path)
     types = {**CLEANED_COLUMNS, **FEATURE_COLUMNS}
     return text.withColumns({name: _from_csv_field(name, types[name]) for name in text.columns if name in types})

@@ -35,7 +35,7 @@ class VersionedTable:
 
     def parts(self) -> list[Part]:
         """The parts that make up the table now, newest first. All other sub-folders may be expired."""
-        names = filter(None, map(_PART_NAME.fullmatch, storage.entry_names(self.spark, self.path)))
+        names = filter(None, map(_PART_NAME.fullmatch, storage.matching_names(self.spark, f"{self.path}/versions-*")))
         current: list[Part] = []
         for part in sorted((Part(int(name[2]), int(name[1]), f"{self.path}/{name[0]}") for name in names), reverse=True):
             if (not current or part.last < current[-1].first) and storage.exists(self.spark, f"{part.path}/_SUCCESS"):
@@ -59,6 +59,11 @@ class VersionedTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` as the next version."""
+        version = self.latest_version() + 1
+        return self.write_part(rows, version, version)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its next version."""
         return self.write_part(rows, 0, self.latest_version() + 1)

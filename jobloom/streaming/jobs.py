@@ -126,7 +126,7 @@ class BestRecords(_UpsertJob):
     The table is as large as the market, so it is its own state; nothing is held in a state store.
     """
 
-    _COLUMNS = (*duplicates.POSTING_KEY, "row_id", "job_title", "quality", "salary_avg")
+    _COLUMNS = (*duplicates.POSTING_KEY, "row_id", "job_title", "quality", "salary_avg", "copies")
 
     def __init__(self, spark: SparkSession, folder: str, rules: RuleBook):
         super().__init__(spark, folder)
@@ -134,10 +134,10 @@ class BestRecords(_UpsertJob):
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         identified = duplicates.with_identity(normalize.with_origin(arrivals), self.rules)
-        return normalize.with_tidied(identified, "job_title").select(*self._COLUMNS)
+        return normalize.with_tidied(identified, "job_title").withColumn("copies", F.lit(1)).select(*self._COLUMNS)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return duplicates.best_rows(rows, "job_title").select(*self._COLUMNS, "copies")
+        return duplicates.best_rows(rows, "job_title", "copies").select(*self._COLUMNS)
 
 
 def _latest(totals: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
