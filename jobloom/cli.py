@@ -167,5 +167,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         print(json.dumps(args.run(build_session(), args)))
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"jobloom: {error}\n")

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import batched, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ ENGLISH_WORDS = ("english", "ielts", "toeic", "toefl", "cefr")
 _SKILL_PUNCTUATION = "+#./-"
 _WORD_EDGE = f"[ {_SKILL_PUNCTUATION}]"
 _TAG_SEPARATORS = "[,;/|]"
+_BRANCHES_PER_GROUP = 6
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,12 @@ class Vocabulary:
         """All skill names, ascending."""
         return sorted(term["skill"] for term in self.terms)
 
-    def family(self, name: str) -> list[str]:
-        """The skills that belong to a family."""
-        return sorted(term["skill"] for term in self.terms if name in term["families"])
+    def family_bits(self, families: Sequence[str]) -> dict[str, int]:
+        """For each skill, a number whose bit i tells whether it belongs to the i-th family."""
+        return {
+            term["skill"]: sum(1 << bit for bit, family in enumerate(families) if family in term["families"])
+            for term in self.terms
+        }
 
     def preferred(self, rank: str) -> list[str]:
         """The skills that have the given rank column, best first."""
@@ -51,10 +55,15 @@ def fold(text: Column) -> Column:
 
 def _prefix_tree(terms: Sequence[str]) -> str:
     """A pattern for sorted ``terms`` that reads shared prefixes once and tries longer terms first."""
-    branches = [
-        re.escape(first) + _prefix_tree([term[1:] for term in sharing])
+    rests = {
+        re.escape(first): _prefix_tree([term[1:] for term in sharing])
         for first, sharing in groupby(filter(None, terms), key=lambda term: term[0])
-    ]
+    }
+    branches = [first + rest for first, rest in rests.items()]
+    if len(branches) > 2 * _BRANCHES_PER_GROUP:
+        # Alternatives are tried one by one, so a look at the next character passes over several at a time.
+        groups = zip(batched(rests, _BRANCHES_PER_GROUP), batched(branches, _BRANCHES_PER_GROUP))
+        branches = [f"(?=[{''.join(firsts)}])(?:{'|'.join(group)})" for firsts, group in groups]
     if "" in terms:
         branches.append("")
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
@@ -81,23 +90,28 @@ def terms_in(folded: Column, terms: Iterable[str]) -> Column:
     return F.flatten(F.transform(longest, lambda term: F.coalesce(with_implied[term], F.array(term))))
 
 
-def _as_tokens(pieces: Column, vocabulary: Vocabulary) -> Column:
-    aliases = text_map(vocabulary.aliases)
-    spellings = F.transform(pieces, lambda piece: F.btrim(fold(piece), F.lit(" .-")))
-    standard = F.transform(spellings, lambda spelling: F.coalesce(aliases[spelling], spelling))
-    return F.filter(standard, lambda token: (F.length(token) > 1) | (token == "r"))
+def _spelling(piece: Column) -> Column:
+    return F.btrim(fold(piece), F.lit(" .-"))
 
 
 def tokens(tag_list: Column, vocabulary: Vocabulary) -> Column:
-    """The folded items of a separated list, with aliases replaced; of single letters only r counts."""
-    return _as_tokens(F.split(tag_list, _TAG_SEPARATORS), vocabulary)
+    """The folded items of a separated list, with aliases replaced; of single characters only r counts."""
+    aliases = text_map(vocabulary.aliases)
+    spellings = F.transform(F.split(tag_list, _TAG_SEPARATORS), _spelling)
+    standard = F.transform(spellings, lambda spelling: F.coalesce(aliases[spelling], spelling))
+    return F.filter(standard, lambda token: (F.length(token) > 1) | (token == "r"))
 
 
 def listed_skills(text: Column, vocabulary: Vocabulary) -> Column:
-    """The tokens of ``text`` that are skills, in order."""
+    """Those ``tokens`` of ``text`` that are skills, in order."""
+    usable = {skill: skill for skill in vocabulary.skills if len(skill) > 1 or skill == "r"}
+    skill_of = {spelling: skill for spelling, skill in {**usable, **vocabulary.aliases}.items() if skill in usable}
     # Folding keeps every plain letter, so a piece with more of them than any spelling has need not be folded.
-    longest = max(map(len, [*vocabulary.skills, *vocabulary.aliases]), default=0)
-    too_long = rf"\A(?:[^a-z]*+[a-z]){{{longest + 1}}}"
-    pieces = F.filter(F.split(text, _TAG_SEPARATORS), lambda piece: ~piece.rlike(too_long))
-    skills = text_list(vocabulary.skills)
-    return F.filter(_as_tokens(pieces, vocabulary), lambda token: F.array_contains(skills, token))
+    longest = max(map(len, skill_of), default=0)
+    too_many_letters = rf"\A(?:\P{{Lower}}*+\p{{Lower}}){{{longest + 1}}}"
+
+    def skill(piece: Column) -> Column:
+        could_match = (F.octet_length(piece) <= longest) | ~piece.rlike(too_many_letters)
+        return F.when(could_match, text_map(skill_of)[_spelling(piece)])
+
+    return F.array_compact(F.transform(F.split(text, _TAG_SEPARATORS), skill))

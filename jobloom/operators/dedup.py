@@ -31,7 +31,7 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFram
 
 
 def keep_first(pairs: DataFrame) -> DataFrame:
-    """Decide which rows of ``similar_pairs`` go: id and duplicate_of, its first partner that stays.
+    """Decide which rows of ``SimilarityJoin.pairs`` go: id and duplicate_of, its first partner that stays.
 
     A row goes only for an earlier partner that itself stays, so each verdict rests on earlier
     ones. The pairs are cut into ordered ranges of bounded size, and each task settles, in one

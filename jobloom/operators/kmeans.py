@@ -66,7 +66,7 @@ def _sample(points: DataFrame, space: FeatureSpace, seed: int) -> Block | None:
     if not batches or not len(batches[0]):
         return None
     (block,) = space.blocks(batches[0], SEEDING_POINTS)
-    floor = batches[0]["priority"][-1].as_py() if len(block.weights) == SEEDING_POINTS else 0
+    floor = batches[0]["priority"].to_numpy().min() if len(block.weights) == SEEDING_POINTS else 0
     return block._replace(weights=np.maximum(block.weights, floor))
 
 

@@ -1,4 +1,4 @@
-"""A self-join on nearly equal text within blocks, which stays exact for a block of any size.
+"""Finding nearly equal texts within blocks, exactly, for a block of any size.
 
 1. Each row gets signatures that every similar row is certain to share. The larger its block, the
    more and the more selective they are, so large blocks fall apart into small buckets.
@@ -12,85 +12,168 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.similarity import Signer, fingerprint, may_reach, similarity
 from jobloom.operators.bounded import rows_per_task
+from jobloom.operators.dedup import keep_first
 from jobloom.operators.joins import join_group_figures
-from jobloom.scratch import checkpointed_with
+from jobloom.operators.ranking import top_per_group, with_row_number
+from jobloom.scratch import checkpointed, checkpointed_with, checkpointed_with_count
 
 # The signature strength rises by one for each of these block sizes that a block exceeds.
-STRENGTH_STEPS = (32, 2_000, 20_000, 200_000)
+STRENGTH_STEPS = (32, 2_000, 50_000, 1_000_000)
+# This many rows of a crowded bucket are looked at to judge how alike its rows are.
+PROBED_ROWS = 256
+# Each pass over a cluster of near copies admits this many times more rows than the one before.
+FRONT_GROWTH = 4
 
 
-def similar_pairs(
-    rows: DataFrame, threshold: float, compatible: Column, carried: Sequence[str], *, exact: bool = True
-) -> DataFrame:
-    """The pairs of one block whose texts have a Ratcliff-Obershelp ratio of at least ``threshold``.
+def _strip_rows(spark: SparkSession) -> int:
+    """The side of a tile, in rows."""
+    return 2 * math.isqrt(rows_per_task(spark))
 
-    ``rows`` has an ``id``, a ``block``, a non-empty slug ``text``, and a ``key`` that orders its
+
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """Matches the rows of one block whose texts have a Ratcliff-Obershelp ratio of at least ``threshold``.
+
+    A row has a unique ``id``, a ``block``, a non-empty slug ``text``, and a ``key`` that orders its
     block without ties. ``compatible`` is a further condition on the ``carried`` columns of the
     aliases ``earlier`` and ``later``. Without ``exact``, long texts get fewer signatures, which is
     faster and misses about one in a hundred of their weakest pairs.
-
-    Returns block, earlier_id, earlier_key, later_id, later_key and similarity.
     """
-    sizes = rows.groupBy("block").agg(F.count("*").alias("block_rows")).where(F.col("block_rows") > 1)
-    strength = sum((F.col("block_rows") > step).cast("int") for step in STRENGTH_STEPS)
-    printed, seen = checkpointed_with(
-        join_group_figures(rows, sizes, ["block"], group_size="block_rows", spread_by=["key"]).withColumn(
-            "print", fingerprint(F.col("text"), strength, Signer(threshold, exact))
-        ),
-        largest_block=F.max("block_rows"),
-    )
-    members = printed.withColumn("signature", F.explode("print.signatures")).select(
-        F.xxhash64("block", "signature").alias("bucket"),
-        F.length("text").alias("length"),
-        *("block", "block_rows", "id", "key", "text", "print.sketch_low", "print.sketch_high", *carried),
-    )
-    earlier, later = _tiled_sides(members, seen["largest_block"] or 0)
-
-    meet = (
-        (F.col("earlier.bucket") == F.col("later.bucket"))
-        & may_reach(threshold, "earlier", "later")
-        & (F.col("earlier.key") < F.col("later.key"))
-        & compatible
-        & (F.col("earlier.block") == F.col("later.block"))
-    )
-    both_sides = (f"{side}.{name} AS {side}_{name}" for side in ("earlier", "later") for name in ("id", "key", "text"))
-    return (
-        earlier.alias("earlier")
-        .join(later.hint("merge").alias("later"), meet)
-        .selectExpr("earlier.block", *both_sides)
-        .distinct()
-        .withColumn("similarity", similarity(F.col("later_text"), F.col("earlier_text")))
-        .where(F.col("similarity") >= threshold)
-        .drop("earlier_text", "later_text")
-    )
-
-
-def _tiled_sides(members: DataFrame, largest_block: int) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the join, with each crowded bucket cut into a square of tiles.
-
-    A row of strip i goes to every tile (i, j) on the one side and to every tile (j, i) on the
-    other, so two rows of a bucket still meet exactly once in either order.
+
+    threshold: float
+    compatible: Column
+    carried: Sequence[str]
+    exact: bool = True
+
+    def pairs(self, rows: DataFrame) -> DataFrame:
+        """block, earlier_id, earlier_key, later_id, later_key and similarity of every match."""
+        return self._matches(*self._fingerprinted(rows))
+
+    def duplicates(self, rows: DataFrame) -> DataFrame:
+        """id and duplicate_of of each row that matches an earlier row that stays; see ``keep_first``.
+
+        In a large cluster of near copies almost every row matches almost every other, but only
+        matches with the few rows that stay decide anything. All but the front of such a cluster is
+        therefore held back, and compared only with the rows that stay among the rest. If that drops
+        them all, the result is the exact one. Otherwise those left over are admitted in the next pass.
+        """
+        printed, largest_bucket = self._fingerprinted(rows)
+        strip_rows = _strip_rows(rows.sparkSession)
+        if largest_bucket <= strip_rows:
+            return keep_first(self._matches(printed, largest_bucket))
+
+        front = max(2, strip_rows // 8)
+        in_large_block = F.col("block_rows") > front
+        settled = keep_first(self._matches(printed.where(~in_large_block), front))
+        printed = printed.where(in_large_block)
+        held = self._behind_front(printed, front)
+        while True:
+            marked = checkpointed(printed.join(held.withColumn("held", F.lit(True)), "id", "left").fillna({"held": False}))
+            dropped = checkpointed(keep_first(self._matches(marked.where("NOT held"), largest_bucket)))
+            if marked.where("held").isEmpty():
+                return settled.union(dropped)
+            standing = marked.join(dropped, "id", "left_anti")
+            covered = checkpointed(
+                self._matches(standing, largest_bucket, as_earlier="NOT held", as_later="held")
+                .groupBy(F.col("later_id").alias("id"))
+                .agg(F.min_by("earlier_id", "earlier_key").alias("duplicate_of"))
+            )
+            left_over, count = checkpointed_with_count(marked.where("held").join(covered, "id", "left_anti"))
+            if not count:
+                return settled.union(dropped).union(covered)
+            front *= FRONT_GROWTH
+            held = covered.select("id").union(self._behind_front(left_over, front))
+
+    def _fingerprinted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows that are not alone in their block, with their fingerprints; and a bound on a bucket's size."""
+        sizes = rows.groupBy("block").agg(F.count("*").alias("block_rows")).where(F.col("block_rows") > 1)
+        strength = sum((F.col("block_rows") > step).cast("int") for step in STRENGTH_STEPS)
+        printed, seen = checkpointed_with(
+            join_group_figures(rows, sizes, ["block"], group_size="block_rows", spread_by=["key"])
+            .withColumn("print", fingerprint(F.col("text"), strength, Signer(self.threshold, self.exact)))
+            .select("block", "block_rows", "id", "key", "text", F.length("text").alias("length"), "print.*", *self.carried),
+            largest_block=F.max("block_rows"),
+        )
+        bound = seen["largest_block"] or 0
+        if bound > _strip_rows(rows.sparkSession):
+            (bound,) = _in_buckets(printed).groupBy("bucket").count().agg(F.max("count")).first()
+        return printed, bound
+
+    def _matches(self, printed: DataFrame, largest_bucket: int, as_earlier: str = "true", as_later: str = "true") -> DataFrame:
+        """The matches between the rows that satisfy ``as_earlier`` and later ones that satisfy ``as_later``."""
+        members = _in_buckets(printed)
+        if largest_bucket > _strip_rows(printed.sparkSession):
+            earlier, later = _tiled(members, as_earlier, as_later)
+        else:
+            earlier, later = members.where(as_earlier), members.where(as_later)
+        meet = (
+            (F.col("earlier.bucket") == F.col("later.bucket"))
+            & (F.col("earlier.block") == F.col("later.block"))
+            & may_reach(self.threshold, "earlier", "later")
+            & (F.col("earlier.key") < F.col("later.key"))
+            & self.compatible
+        )
+        both_sides = (f"{side}.{name} AS {side}_{name}" for side in ("earlier", "later") for name in ("id", "key", "text"))
+        return (
+            earlier.alias("earlier")
+            .join(later.hint("merge").alias("later"), meet)
+            .selectExpr("earlier.block", *both_sides)
+            .distinct()
+            .withColumn("similarity", similarity(F.col("later_text"), F.col("earlier_text")))
+            .where(F.col("similarity") >= self.threshold)
+            .drop("earlier_text", "later_text")
+        )
+
+    def _behind_front(self, printed: DataFrame, front: int) -> DataFrame:
+        """The id of all but the first ``front`` rows of each bucket in which a row has more likely matches than that."""
+        members = _in_buckets(printed).select("bucket", "id", "key", F.struct("length", "sketch_low", "sketch_high").alias("one"))
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_rows")).where(F.col("bucket_rows") > front)
+        crowded = checkpointed(join_group_figures(members, sizes, ["bucket"], group_size="bucket_rows", spread_by=["key"]))
+        clusters = (
+            top_per_group(crowded, ["bucket"], [F.xxhash64("key")], PROBED_ROWS)
+            .withColumn("other", F.lag("one").over(Window.partitionBy("bucket").orderBy("position")))
+            .groupBy("bucket", F.col("bucket_rows").alias("cluster_rows"))
+            .agg(F.avg(may_reach(self.threshold, "one", "other").cast("int")).alias("alike"))
+            .where(F.col("alike") * F.col("cluster_rows") > front)
+        )
+        clustered = join_group_figures(crowded, clusters, ["bucket"], group_size="cluster_rows", spread_by=["key"])
+        return with_row_number(clustered, ["bucket"], ["key"], "place").where(F.col("place") > front).select("id").distinct()
+
+
+def _in_buckets(printed: DataFrame) -> DataFrame:
+    signed = printed.withColumn("signature", F.explode("signatures"))
+    return signed.withColumn("bucket", F.xxhash64("block", "signature")).drop("signature", "signatures")
+
+
+def _tiled(members: DataFrame, as_earlier: str, as_later: str) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the join, with each crowded bucket cut into a grid of tiles.
+
+    A row of strip i on the one side goes to every tile (i, j), and a row of strip j on the other
+    side likewise, so any two rows of a bucket still meet exactly once.
     """
-    strip_rows = 2 * math.isqrt(rows_per_task(members.sparkSession))
-    if largest_block <= strip_rows:
-        return members, members
-
-    in_large_block = F.col("block_rows") > strip_rows
-    bucket_sizes = members.where(in_large_block).groupBy("bucket").agg(F.count("*").alias("bucket_rows"))
-    crowded = bucket_sizes.where(F.col("bucket_rows") > strip_rows)
-    strips = F.coalesce(F.ceil(F.col("bucket_rows") / strip_rows), F.lit(1))
-    tiled = (
-        join_group_figures(members, crowded, ["bucket"], group_size="bucket_rows", spread_by=["key"], how="left")
-        .withColumn("own_strip", F.pmod(F.xxhash64("key"), strips))
-        .withColumn("other_strip", F.explode(F.sequence(F.lit(0), strips - 1)))
-    )
-    return (
-        tiled.withColumn("bucket", F.xxhash64("bucket", "own_strip", "other_strip")),
-        tiled.withColumn("bucket", F.xxhash64("bucket", "other_strip", "own_strip")),
-    )
+    strip_rows = _strip_rows(members.sparkSession)
+    conditions = {"earlier": F.expr(as_earlier), "later": F.expr(as_later)}
+    strip_counts = (F.ceil(F.count_if(holds) / strip_rows).alias(f"{side}_strips") for side, holds in conditions.items())
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_rows"), *strip_counts)
+    crowded = sizes.where(F.col("bucket_rows") > strip_rows)
+    sized = join_group_figures(members, crowded, ["bucket"], group_size="bucket_rows", spread_by=["key"], how="left")
+
+    def strips(side: str) -> Column:
+        return F.greatest(f"{side}_strips", F.lit(1))
+
+    def tiles(own: str, other: str) -> DataFrame:
+        return (
+            sized.where(conditions[own])
+            .withColumn(f"{own}_strip", F.pmod(F.xxhash64("key"), strips(own)))
+            .withColumn(f"{other}_strip", F.explode(F.sequence(F.lit(0), strips(other) - 1)))
+            .withColumn("bucket", F.xxhash64("bucket", "earlier_strip", "later_strip"))
+        )
+
+    return tiles("earlier", "later"), tiles("later", "earlier")

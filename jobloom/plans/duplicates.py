@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import is_filled, tidy
-from jobloom.operators.dedup import best_per_key, keep_first
-from jobloom.operators.similarity_join import similar_pairs
+from jobloom.operators.dedup import best_per_key
+from jobloom.operators.similarity_join import SimilarityJoin
 from jobloom.plans import normalize
 from jobloom.scratch import checkpointed
 from jobloom.sources.rules import RuleBook
@@ -67,9 +67,8 @@ def winners(identified: DataFrame, *carried: str) -> DataFrame:
     return checkpointed(best_rows(identified, "posted_date", *carried))
 
 
-def near_duplicate_pairs(best: DataFrame, *, exact: bool = True) -> DataFrame:
-    """The ``similar_pairs`` among ``winners``: same block, nearly the same title, and no clash in date or pay."""
-    titled = best.where(F.col("title_key") != "").select(
+def _in_blocks(best: DataFrame) -> DataFrame:
+    return best.where(F.col("title_key") != "").select(
         F.col("row_id").alias("id"),
         F.struct(*BLOCK_KEY).alias("block"),
         F.col("title_key").alias("text"),
@@ -78,15 +77,23 @@ def near_duplicate_pairs(best: DataFrame, *, exact: bool = True) -> DataFrame:
         "posted_date",
         "salary_avg",
     )
+
+
+def _title_join(*, exact: bool = True) -> SimilarityJoin:
     days_apart = F.abs(F.datediff("earlier.posted_date", "later.posted_date"))
     one, other = F.col("earlier.salary_avg"), F.col("later.salary_avg")
     clash = (days_apart > MAX_DAYS_APART) | (F.abs(one - other) / F.greatest(one, other) > MAX_PAY_GAP)
-    return similar_pairs(titled, MIN_TITLE_SIMILARITY, ~clash.eqNullSafe(True), ["posted_date", "salary_avg"], exact=exact)
+    return SimilarityJoin(MIN_TITLE_SIMILARITY, ~clash.eqNullSafe(True), ["posted_date", "salary_avg"], exact)
+
+
+def near_duplicate_pairs(best: DataFrame, *, exact: bool = True) -> DataFrame:
+    """The pairs among ``winners`` with the same block, nearly the same title, and no clash in date or pay."""
+    return _title_join(exact=exact).pairs(_in_blocks(best))
 
 
 def with_verdicts(best: DataFrame) -> DataFrame:
     """Add ``kept`` to ``winners``, and for the others ``duplicate_of``, the row_id that stays in their place."""
-    dropped = keep_first(near_duplicate_pairs(best)).withColumnRenamed("id", "row_id")
+    dropped = _title_join().duplicates(_in_blocks(best)).withColumnRenamed("id", "row_id")
     return best.join(dropped, "row_id", "left").withColumn("kept", F.isnull("duplicate_of"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import empty_to_null
 from jobloom.operators.quantiles import QUARTILES
 from jobloom.operators.tallies import with_total_row
 from jobloom.plans import normalize
@@ -49,16 +50,14 @@ def salary_quartiles(postings: DataFrame) -> DataFrame:
 
 def dominant_titles(raw: DataFrame) -> DataFrame:
     """The title keys with about half a percent of the rows or more, and their estimated_rows."""
-    sketches = (
-        normalize.with_text_keys(raw)
-        .where(F.col("title_key") != "")
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("counted"),
-            F.call_function("approx_top_k_accumulate", F.col("title_key"), F.lit(TITLE_COUNTERS)).alias("sketch"),
-        )
+    keys = normalize.with_text_keys(raw).select(empty_to_null(F.col("title_key")).alias("key"))
+    # Sketches skip nulls, and merging needs at least one sketch even if there are no records.
+    keys = keys.union(raw.sparkSession.range(0, 1, 1, 1).select(F.lit(None)))
+    sketches = keys.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("key").alias("counted"),
+        F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(TITLE_COUNTERS)).alias("sketch"),
     )
-    merged = sketches.agg(
+    merged = sketches.repartition(1).agg(
         F.sum("counted").alias("counted"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TITLE_COUNTERS)).alias("sketch"),
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import flag, text_list
+from jobloom.functions.columns import constant, flag, text_list
 from jobloom.functions.skills import ENGLISH_WORDS, Vocabulary, fold, listed_skills, terms_in, tokens
-from jobloom.schemas import FEATURE_COLUMNS, SKILL_FAMILIES
+from jobloom.schemas import FAMILY_FLAGS, FEATURE_COLUMNS, SKILL_FAMILIES
 
 # The texts in which skills are sought, in order.
 SEARCHED_COLUMNS = ("tech_stack", "job_title", "job_description")
@@ -25,25 +25,19 @@ NO_DOMAIN = "General"
 
 
 def _with_matches(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add skills_extracted, requires_english and ``_in_text``, the skills that the running text names."""
+    """Add skills_extracted, and from the running text all known ``_terms`` and the skills ``_in_text``."""
     text = F.concat_ws(",", *(name for name in SEARCHED_COLUMNS if name in postings.columns))
     longest_first = text_list(sorted(vocabulary.skills, key=lambda skill: -len(skill)))
     return (
         postings.withColumn("_terms", terms_in(fold(text), [*vocabulary.skills, *ENGLISH_WORDS]))
         .withColumn("_in_text", F.array_intersect(longest_first, "_terms"))
-        .withColumns(
-            {
-                "skills_extracted": F.array_union("_in_text", listed_skills(text, vocabulary)),
-                "requires_english": flag(F.arrays_overlap("_terms", text_list(ENGLISH_WORDS))),
-            }
-        )
-        .drop("_terms")
+        .withColumn("skills_extracted", F.array_union("_in_text", listed_skills(text, vocabulary)))
     )
 
 
 def with_skills(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add skills_extracted: those in the running text, longest first, then those found only as list items."""
-    return _with_matches(postings, vocabulary).drop("_in_text", "requires_english")
+    return _with_matches(postings, vocabulary).drop("_terms", "_in_text")
 
 
 def skill_matches(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -56,26 +50,28 @@ def skill_matches(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def with_skill_features(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """All columns of ``postings``, then the ``FEATURE_COLUMNS``, which replace any earlier ones."""
-    postings = postings.drop(*FEATURE_COLUMNS)
-    skills = F.col("skills_extracted")
-
-    def has_family(*families: str) -> Column:
-        return F.arrays_overlap(skills, text_list(skill for family in families for skill in vocabulary.family(family)))
+    skills, families = F.col("skills_extracted"), F.col("_families")
+    bits_of = constant(vocabulary.family_bits(SKILL_FAMILIES), "map<string,int>")
+    flags = {family: F.getbit(families, F.lit(bit)).cast("int") for bit, family in enumerate(SKILL_FAMILIES)}
 
     def preferred(rank: str) -> Column:
-        return F.get(F.array_intersect(text_list(vocabulary.preferred(rank)), skills), 0)
+        return F.get(F.filter(text_list(vocabulary.preferred(rank)), lambda skill: F.array_contains(skills, skill)), 0)
 
-    domains = (F.when(has_family(*families), domain) for domain, families in SKILL_DOMAINS.items())
-    matched = _with_matches(postings, vocabulary).withColumnRenamed("requires_english", "_english")
+    domains = (F.when(sum(map(flags.get, members)) > 0, domain) for domain, members in SKILL_DOMAINS.items())
     features = {
         "skills_count": F.size(skills),
-        **{f"has_{family}": flag(has_family(family)) for family in SKILL_FAMILIES},
+        **dict(zip(FAMILY_FLAGS, flags.values())),
         "main_language": preferred("language_rank"),
         "main_framework": preferred("framework_rank"),
-        "requires_english": F.col("_english"),
+        "requires_english": flag(F.arrays_overlap("_terms", text_list(ENGLISH_WORDS))),
         "skill_domain": F.coalesce(*domains, F.lit(NO_DOMAIN)),
     }
-    return matched.withColumns(features).drop("_in_text", "_english")
+    return (
+        _with_matches(postings.drop(*FEATURE_COLUMNS), vocabulary)
+        .withColumn("_families", F.aggregate(skills, F.lit(0), lambda bits, skill: bits.bitwiseOR(bits_of[skill])))
+        .withColumns(features)
+        .drop("_terms", "_in_text", "_families")
+    )
 
 
 def unknown_tokens(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -63,4 +63,5 @@ def staged(rows: DataFrame) -> DataFrame:
     """Store ``rows`` as Parquet; better than a checkpoint for wide rows that are read a few columns at a time."""
     path = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
+    storage.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,7 +20,7 @@ from jobloom.scratch import checkpointed
 from jobloom.sources.landing import Landing, with_suffix
 
 MAX_COLUMN_NAMES = 2_000
-# A file up to this size is parsed by one task, without any shuffle.
+# A file up to this size is cut into records by one task.
 WHOLE_FILE_BYTES = 64 << 20
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
@@ -52,6 +52,8 @@ def split_records(files: DataFrame) -> DataFrame:
         # The outer form keeps the optimizer from splitting each file a second time to see whether it is empty.
         .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
+        # Files differ greatly in size, and the costly work on their records is still to come.
+        .repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name", "record_no")
         .select("file_name", F.col("record_no").cast("long"), "header", _fields(F.col("record")).alias("fields"))
     )
 

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a plain file at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, as Spark reports it."""
     file_system, location = _locate(spark, path)

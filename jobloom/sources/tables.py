@@ -17,6 +17,8 @@ from jobloom.sources.versioned import VersionedTable
 
 # Below this many bytes per core, a scan has too few splits to keep the cores busy.
 SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+# Dealing rows out by a unique key needs no sort, and a later join on that key needs no second shuffle.
+_UNIQUE_KEYS = {"raw_postings": ("row_id",), "posting_archive": ("job_id",)}
 
 # Quotes are doubled and a backslash is an ordinary character, as in RFC 4180.
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
@@ -31,6 +33,9 @@ CSV_WRITE_OPTIONS = {
 # By default a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# A glob for the visible names that do not start with "part-".
+_NOT_FROM_SPARK = "{[^._p],p[^a],pa[^r],par[^t],part[^-]}*"
+
 # How the entries of a list are joined in one CSV field.
 LIST_SEPARATORS = {"location_list": " | ", "skills_extracted": ", "}
 
@@ -43,7 +48,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     """
     path = f"{folder}/{name}.parquet"
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread_if_small(rows, path) if spread else rows
+    return _spread_if_small(rows, path, *_UNIQUE_KEYS.get(name, ())) if spread else rows
 
 
 def watch_table(spark: SparkSession, folder: str, name: str, *, files_per_batch: int = 1_000) -> DataFrame:
@@ -52,10 +57,10 @@ def watch_table(spark: SparkSession, folder: str, name: str, *, files_per_batch:
     return reader.parquet(folder)
 
 
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+def _spread_if_small(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     small = storage.size_in_bytes(rows.sparkSession, path) < cores * SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(cores) if small else rows
+    return rows.repartition(cores, *unique_key) if small else rows
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -103,9 +108,16 @@ class OutputFolder:
         """Where the table of that name lies."""
         return f"{self.path}/{name}"
 
+    def _replaceable(self, name: str) -> str:
+        """The table's path, after making sure that nothing but an earlier output lies there."""
+        path = self.table_path(name)
+        if storage.is_file(self.spark, path) or storage.matching_names(self.spark, f"{path}/{_NOT_FROM_SPARK}"):
+            raise FileExistsError(f"{path} is in the way and is not the output of an earlier run.")
+        return path
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        rows.write.mode("overwrite").parquet(self.table_path(name))
+        rows.write.mode("overwrite").parquet(self._replaceable(name))
         return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
 
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -121,7 +133,7 @@ class OutputFolder:
         if not self.csv_exports:
             return
         fields = [_to_csv_field(column, kind) for column, kind in rows.dtypes]
-        rows.select(*fields).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self.table_path(f"{name}.csv"))
+        rows.select(*fields).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self._replaceable(f"{name}.csv"))
 
 
 def _to_csv_field(name: str, kind: str) -> Column:

@@ -81,6 +81,27 @@ def test_pairs_in_a_crowded_block_agree_with_brute_force(spark, rules, limits):
     assert sorted((titles[row["earlier_id"]], titles[row["later_id"]], row["similarity"]) for row in found) == sorted(expected)
 
 
+def test_a_cluster_of_near_copies_is_resolved_exactly_from_few_of_its_pairs(spark, rules, configure, monkeypatch):
+    configure({"spark.jobloom.rowsPerTask": 1600})
+    pair_counts = []
+
+    def counting_keep_first(pairs):
+        pair_counts.append(pairs.count())
+        return keep_first(pairs)
+
+    monkeypatch.setattr("jobloom.operators.similarity_join.keep_first", counting_keep_first)
+    titles = [f"backend developer java spring boot job code {code}" for code in range(1000, 1300)] + crowded_titles(40, seed=6)
+    days = dict(zip(titles, random.Random(6).choices(range(1, 31), k=len(titles))))
+    best = best_of(spark, rules, *({"job_title": title, "posted_date": f"2026-04-{days[title]}"} for title in titles))
+    verdicts = records(duplicates.with_verdicts(best))
+
+    pairs = [(earlier, later) for earlier, later in plain.similar_pairs(titles) if abs(days[earlier] - days[later]) <= 14]
+    dropped = {titles[row["row_id"]]: titles[row["duplicate_of"]] for row in verdicts if not row["kept"]}
+    assert len(verdicts) == len(titles)
+    assert dropped == plain.dropped_for(pairs, order=lambda title: title + "|")
+    assert sum(pair_counts) < len(pairs) / 10
+
+
 def test_dates_pay_and_blocks_keep_similar_titles_apart(spark, rules):
     differences = {
         "14 days": ({"posted_date": "2026-04-15"}, True),

@@ -75,6 +75,13 @@ def test_exports_read_back_exactly_except_that_empty_text_is_null(spark, tmp_pat
     assert {row[1] for _, part in parts for row in part} == {"", "A", "A | B"}
 
 
+@pytest.mark.parametrize("name", ["cleaned", "cleaned/payroll.txt"])
+def test_files_that_no_earlier_run_wrote_are_not_replaced(spark, tmp_path, name):
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, write_files(tmp_path, {name: "keep"})).write("cleaned", spark.range(1))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_any_table_can_be_cleaned(spark, rules):
     rows = [("Tester", 900, " BoardA feed", "2026-04-01", "first"), ("Tester", 900, "boarda", "never", "second")]
     loose = spark.createDataFrame(rows, "job_title string, salary_min int, source string, crawl_date string, quality string")
