@@ -7,6 +7,7 @@ therefore the same size for ten rules and for a thousand, and needs no join.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ OTHER_ROLES = "Other IT Roles"
 # Languages that a title may hint at, in order of preference.
 LANGUAGE_HINTS = ("python", "java", "typescript", "php", "go", "kotlin", "swift", "sql")
 
+_ROLE_PHRASES = "any_of array<string>, none_of array<string>"
+
 
 def _first_label(rules: Sequence[dict], fields: str, fires: Callable[[Column], Column]) -> Column:
     """The label of the first rule that fires, or null. ``fields`` declares the rule fields that ``fires`` reads."""
@@ -76,20 +79,27 @@ def seniority(level_slug: Column, title_slug: Column, years: Column, rules: Sequ
     )
 
 
-def role_family(title_slug: Column, stack_slug: Column, description_slug: Column, rules: Sequence[dict]) -> Column:
-    """The label of the first rule with one of its ``any_of`` and none of its ``none_of`` phrases in the texts."""
-
-    def by_phrases(text: Column) -> Column:
-        return _first_label(
-            rules,
-            "any_of array<string>, none_of array<string>",
-            lambda rule: _holds_one_of(text, rule["any_of"]) & ~_holds_one_of(text, rule["none_of"]),
-        )
-
+def role_text(title_slug: Column, stack_slug: Column, description_slug: Column) -> Column:
+    """The text that role rules search."""
     # The outer spaces let a phrase such as ' qa ' match at either end; the double space seals off the title.
     space = F.lit(" ")
-    searched = F.concat(space, title_slug, space, space, stack_slug, space, description_slug, space)
-    return F.coalesce(let(searched, by_phrases), F.lit(OTHER_ROLES))
+    return F.concat(space, title_slug, space, space, stack_slug, space, description_slug, space)
+
+
+def _role_rule_fires(text: Column, rule: Column) -> Column:
+    return _holds_one_of(text, rule["any_of"]) & ~_holds_one_of(text, rule["none_of"])
+
+
+def role_family(searched: Column, rules: Sequence[dict]) -> Column:
+    """The label of the first rule with one of its ``any_of`` and none of its ``none_of`` phrases in a ``role_text``."""
+    label = let(searched, lambda text: _first_label(rules, _ROLE_PHRASES, partial(_role_rule_fires, text)))
+    return F.coalesce(label, F.lit(OTHER_ROLES))
+
+
+def firing_role_rules(searched: Column, rules: Sequence[dict]) -> Column:
+    """The priorities of all rules that fire on a ``role_text``, the deciding one first."""
+    table = constant(list(rules), f"array<struct<priority bigint, {_ROLE_PHRASES}>>")
+    return let(searched, lambda text: F.filter(table, partial(_role_rule_fires, text))["priority"])
 
 
 def language_hint(title_slug: Column) -> Column:

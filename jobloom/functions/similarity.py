@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 _ALPHABET = b" eniartoslcdupghmyvkbfjwqxz1234567890"
 _SKETCH_OFFSETS = {letter: int(126 * (rank / len(_ALPHABET)) ** 0.7) for rank, letter in enumerate(_ALPHABET)}
 _WORD = (1 << 63) - 1
+# A signature holds its budget, the number of its erasure and a 32-bit hash of the remaining text.
+_BUDGET_SHIFT = 44
+_ANY_KEY = -1
 # Keeps a budget that is a whole number from being floored to one less by floating-point error.
 _SLACK = 1e-9
 
@@ -110,10 +113,10 @@ class Signer:
     def signatures(self, key: str, strength: int) -> list[int]:
         """A higher ``strength`` gives more signatures that fewer unlike keys share; 0 gives all keys the same one."""
         if not strength:
-            return [0]
+            return [_ANY_KEY]
         text = key.encode()
         return [
-            (budget << 44) | (number << 32) | zlib.crc32(text.translate(None, erased))
+            (budget << _BUDGET_SHIFT) | (number << 32) | zlib.crc32(text.translate(None, erased))
             for budget in self._budgets(len(key))
             for number, erased in enumerate(self._family(budget, strength))
         ]
@@ -148,9 +151,19 @@ def fingerprint(key: Column, strength: Column, signer: Signer) -> Column:
     return fingerprints(key, strength)
 
 
+def _budget(threshold: float, one: str, other: str) -> Column:
+    return F.floor((F.col(f"{one}.length") + F.col(f"{other}.length")) * (1 - threshold) + _SLACK)
+
+
+def is_own_budget(threshold: float, one: str, other: str) -> Column:
+    """Whether the ``signature`` by which two aliased rows meet was made for their budget; other meetings are repeats."""
+    signature = F.col(f"{one}.signature")
+    return (signature == _ANY_KEY) | (F.shiftright(signature, _BUDGET_SHIFT) == _budget(threshold, one, other))
+
+
 def may_reach(threshold: float, one: str, other: str) -> Column:
     """Whether two aliased rows, each with a ``length`` and a letter sketch, differ by no more than their budget."""
-    budget = (F.col(f"{one}.length") + F.col(f"{other}.length")) * (1 - threshold) + _SLACK
+    budget = _budget(threshold, one, other)
     low, high = (
         F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{other}.{half}")))
         for half in ("sketch_low", "sketch_high")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby, islice
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,44 +38,53 @@ def keep_first(pairs: DataFrame) -> DataFrame:
     sweep, every chain that lies within its range. Rows that wait on another range are taken up in
     the next pass. Passes thus follow the range borders that a chain crosses, not its length.
     """
-    spark = pairs.sparkSession
-    id_type = pairs.schema["later_id"].dataType
-    verdict_schema = StructType().add("id", id_type).add("duplicate_of", id_type)
-    arrow_schema = to_arrow_schema(verdict_schema)
-
-    def sweep_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        verdicts = _sweep(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        while chunk := list(islice(verdicts, _VERDICTS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
     dropped = []
     while True:
         pairs, pair_count = checkpointed_with_count(pairs)
-        range_count = tasks_for(spark, pair_count)
-        verdicts = (
-            _mark_contested(pairs, range_count)
-            .repartitionByRange(range_count, "block", "later_key")
-            .sortWithinPartitions("block", "later_key", "earlier_key")
-            .select("later_id", "earlier_id", "contested")
-            .mapInArrow(sweep_range, verdict_schema)
-        )
+        range_count = tasks_for(pairs.sparkSession, pair_count)
         if range_count == 1:
-            return reduce(DataFrame.union, dropped, verdicts)
-        verdicts, seen = checkpointed_with(verdicts, waiting=F.count_if(F.col("duplicate_of").isNull()))
+            return reduce(DataFrame.union, dropped, _sweep_ranges(pairs.withColumn("unchallenged", F.lit(True)), 1))
+        first_rows = pairs.select(F.col("earlier_id").alias("id")).distinct()
+        verdicts, seen = checkpointed_with(
+            _sweep_ranges(_mark_unchallenged(pairs, first_rows), range_count), waiting=F.count_if(F.isnull("duplicate_of"))
+        )
         dropped.append(verdicts.dropna())
         if not seen["waiting"]:
             return reduce(DataFrame.union, dropped)
-        waiting = verdicts.where(F.col("duplicate_of").isNull()).select(F.col("id").alias("later_id"))
+        waiting = verdicts.where(F.isnull("duplicate_of")).select(F.col("id").alias("later_id"))
         gone = dropped[-1].select(F.col("id").alias("earlier_id"))
         pairs = pairs.join(waiting, "later_id", "left_semi").join(gone, "earlier_id", "left_anti")
 
 
-def _mark_contested(pairs: DataFrame, range_count: int) -> DataFrame:
-    """Flag the pairs whose earlier row may be dropped by a pair in another range."""
-    if range_count == 1:
-        return pairs.withColumn("contested", F.lit(False))
-    challenged = pairs.select(F.col("later_id").alias("earlier_id"), F.lit(True).alias("contested")).distinct()
-    return pairs.join(challenged, "earlier_id", "left")
+def certain_to_stay(ids: DataFrame, their_pairs: DataFrame) -> DataFrame:
+    """Those ``ids`` that stay whatever becomes of other rows, given all pairs in which they are the later row."""
+    pairs, pair_count = checkpointed_with_count(their_pairs)
+    in_doubt = _sweep_ranges(_mark_unchallenged(pairs, ids), tasks_for(pairs.sparkSession, pair_count))
+    return ids.join(in_doubt, "id", "left_anti")
+
+
+def _mark_unchallenged(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Flag the pairs whose earlier row has no earlier partner itself, which ``pairs`` shows only for the ``known`` ids."""
+    free = known.join(pairs.select(F.col("later_id").alias("id")).distinct(), "id", "left_anti")
+    return pairs.join(free.selectExpr("id AS earlier_id", "true AS unchallenged"), "earlier_id", "left")
+
+
+def _sweep_ranges(pairs: DataFrame, range_count: int) -> DataFrame:
+    id_type = pairs.schema["later_id"].dataType
+    schema = StructType().add("id", id_type).add("duplicate_of", id_type)
+    arrow_schema = to_arrow_schema(schema)
+
+    def sweep_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        verdicts = _sweep(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for chunk in batched(verdicts, _VERDICTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return (
+        pairs.repartitionByRange(range_count, "block", "later_key")
+        .sortWithinPartitions("block", "later_key", "earlier_key")
+        .select("later_id", "earlier_id", "unchallenged")
+        .mapInArrow(sweep_range, schema)
+    )
 
 
 def _sweep(ordered_pairs: Iterator[tuple]) -> Iterator[tuple]:
@@ -83,8 +92,8 @@ def _sweep(ordered_pairs: Iterator[tuple]) -> Iterator[tuple]:
     stays: dict[object, bool | None] = {}
     for row_id, partners in groupby(ordered_pairs, key=lambda pair: pair[0]):
         unsure, keeper = False, None
-        for _, partner, contested in partners:
-            partner_stays = stays.get(partner, None if contested else True)
+        for _, partner, unchallenged in partners:
+            partner_stays = stays.get(partner, True if unchallenged else None)
             unsure |= partner_stays is None
             if partner_stays:
                 keeper = partner

@@ -14,22 +14,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.similarity import Signer, fingerprint, may_reach, similarity
+from jobloom.functions.similarity import Signer, fingerprint, is_own_budget, may_reach, similarity
 from jobloom.operators.bounded import rows_per_task
-from jobloom.operators.dedup import keep_first
+from jobloom.operators.dedup import certain_to_stay, keep_first
 from jobloom.operators.joins import join_group_figures
-from jobloom.operators.ranking import top_per_group, with_row_number
-from jobloom.scratch import checkpointed, checkpointed_with, checkpointed_with_count
+from jobloom.operators.ranking import top_per_group
+from jobloom.scratch import checkpointed, checkpointed_with
 
 # The signature strength rises by one for each of these block sizes that a block exceeds.
 STRENGTH_STEPS = (32, 2_000, 50_000, 1_000_000)
-# This many rows of a crowded bucket are looked at to judge how alike its rows are.
-PROBED_ROWS = 256
-# Each pass over a cluster of near copies admits this many times more rows than the one before.
-FRONT_GROWTH = 4
+# Peeling goes on while each pass spares at least this share of the remaining meetings.
+WORTHWHILE_SAVING = 0.25
+
+_SIDES = ("earlier", "later")
 
 
 def _strip_rows(spark: SparkSession) -> int:
@@ -54,45 +54,41 @@ class SimilarityJoin:
 
     def pairs(self, rows: DataFrame) -> DataFrame:
         """block, earlier_id, earlier_key, later_id, later_key and similarity of every match."""
-        return self._matches(*self._fingerprinted(rows))
+        printed, crowding = self._fingerprinted(rows)
+        return self._matches(printed, crowding)
 
     def duplicates(self, rows: DataFrame) -> DataFrame:
         """id and duplicate_of of each row that matches an earlier row that stays; see ``keep_first``.
 
-        In a large cluster of near copies almost every row matches almost every other, but only
-        matches with the few rows that stay decide anything. All but the front of such a cluster is
-        therefore held back, and compared only with the rows that stay among the rest. If that drops
-        them all, the result is the exact one. Otherwise those left over are admitted in the next pass.
+        In a large cluster of near copies almost every row matches almost every other, but a row that
+        goes decides nothing. So rows that are certain to go are peeled off first, without forming
+        the pairs among them, for as long as that clearly lessens the work in the crowded buckets.
         """
-        printed, largest_bucket = self._fingerprinted(rows)
-        strip_rows = _strip_rows(rows.sparkSession)
-        if largest_bucket <= strip_rows:
-            return keep_first(self._matches(printed, largest_bucket))
-
-        front = max(2, strip_rows // 8)
-        in_large_block = F.col("block_rows") > front
-        settled = keep_first(self._matches(printed.where(~in_large_block), front))
-        printed = printed.where(in_large_block)
-        held = self._behind_front(printed, front)
-        while True:
-            marked = checkpointed(printed.join(held.withColumn("held", F.lit(True)), "id", "left").fillna({"held": False}))
-            dropped = checkpointed(keep_first(self._matches(marked.where("NOT held"), largest_bucket)))
-            if marked.where("held").isEmpty():
-                return settled.union(dropped)
-            standing = marked.join(dropped, "id", "left_anti")
-            covered = checkpointed(
-                self._matches(standing, largest_bucket, as_earlier="NOT held", as_later="held")
-                .groupBy(F.col("later_id").alias("id"))
-                .agg(F.min_by("earlier_id", "earlier_key").alias("duplicate_of"))
-            )
-            left_over, count = checkpointed_with_count(marked.where("held").join(covered, "id", "left_anti"))
-            if not count:
-                return settled.union(dropped).union(covered)
-            front *= FRONT_GROWTH
-            held = covered.select("id").union(self._behind_front(left_over, front))
-
-    def _fingerprinted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The rows that are not alone in their block, with their fingerprints; and a bound on a bucket's size."""
+        printed, crowding = self._fingerprinted(rows)
+        if not crowding:
+            return keep_first(self._matches(printed, crowding))
+
+        rest, before, left = printed, math.inf, crowding
+        while 0 < left <= before * (1 - WORTHWHILE_SAVING):
+            rest = checkpointed(rest.join(self._certain_to_go(rest, left), "id", "left_anti"))
+            before, left = left, _crowding(rest)
+        dropped = checkpointed(keep_first(self._matches(rest, left)))
+
+        # The partner that removed a peeled row stays, but need not be its first one that does.
+        sides = _two_sides(_in_large_blocks(rest).join(dropped, "id", "left_anti"), printed.join(rest, "id", "left_anti"))
+        peeled = self._matches(sides, crowding).groupBy("later_id").agg(F.min_by("earlier_id", "earlier_key"))
+        return dropped.union(peeled)
+
+    def _certain_to_go(self, printed: DataFrame, crowding: float) -> DataFrame:
+        """The ids that match a row which leads all its crowded buckets and can be seen to stay."""
+        printed = _in_large_blocks(printed)
+        front = checkpointed(printed.join(_front(printed), "id", "left_semi"))
+        staying = certain_to_stay(front.select("id"), self._matches(_two_sides(printed, front), crowding))
+        sides = _two_sides(front.join(staying, "id", "left_semi"), printed)
+        return self._matches(sides, crowding).select(F.col("later_id").alias("id"))
+
+    def _fingerprinted(self, rows: DataFrame) -> tuple[DataFrame, float]:
+        """The rows that are not alone in their block, with their fingerprints; and their ``_crowding``."""
         sizes = rows.groupBy("block").agg(F.count("*").alias("block_rows")).where(F.col("block_rows") > 1)
         strength = sum((F.col("block_rows") > step).cast("int") for step in STRENGTH_STEPS)
         printed, seen = checkpointed_with(
@@ -101,26 +97,22 @@ class SimilarityJoin:
             .select("block", "block_rows", "id", "key", "text", F.length("text").alias("length"), "print.*", *self.carried),
             largest_block=F.max("block_rows"),
         )
-        bound = seen["largest_block"] or 0
-        if bound > _strip_rows(rows.sparkSession):
-            (bound,) = _in_buckets(printed).groupBy("bucket").count().agg(F.max("count")).first()
-        return printed, bound
+        may_crowd = (seen["largest_block"] or 0) > _strip_rows(rows.sparkSession)
+        return printed, _crowding(printed) if may_crowd else 0
 
-    def _matches(self, printed: DataFrame, largest_bucket: int, as_earlier: str = "true", as_later: str = "true") -> DataFrame:
-        """The matches between the rows that satisfy ``as_earlier`` and later ones that satisfy ``as_later``."""
+    def _matches(self, printed: DataFrame, crowding: float) -> DataFrame:
+        """The matches among fingerprinted rows or, for ``_two_sides``, between the sides."""
         members = _in_buckets(printed)
-        if largest_bucket > _strip_rows(printed.sparkSession):
-            earlier, later = _tiled(members, as_earlier, as_later)
-        else:
-            earlier, later = members.where(as_earlier), members.where(as_later)
+        earlier, later = _tiled(members) if crowding else (members.where(_on_side(members, side)) for side in _SIDES)
         meet = (
             (F.col("earlier.bucket") == F.col("later.bucket"))
             & (F.col("earlier.block") == F.col("later.block"))
             & may_reach(self.threshold, "earlier", "later")
+            & is_own_budget(self.threshold, "earlier", "later")
             & (F.col("earlier.key") < F.col("later.key"))
             & self.compatible
         )
-        both_sides = (f"{side}.{name} AS {side}_{name}" for side in ("earlier", "later") for name in ("id", "key", "text"))
+        both_sides = (f"{side}.{name} AS {side}_{name}" for side in _SIDES for name in ("id", "key", "text"))
         return (
             earlier.alias("earlier")
             .join(later.hint("merge").alias("later"), meet)
@@ -131,46 +123,59 @@ class SimilarityJoin:
             .drop("earlier_text", "later_text")
         )
 
-    def _behind_front(self, printed: DataFrame, front: int) -> DataFrame:
-        """The id of all but the first ``front`` rows of each bucket in which a row has more likely matches than that."""
-        members = _in_buckets(printed).select("bucket", "id", "key", F.struct("length", "sketch_low", "sketch_high").alias("one"))
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_rows")).where(F.col("bucket_rows") > front)
-        crowded = checkpointed(join_group_figures(members, sizes, ["bucket"], group_size="bucket_rows", spread_by=["key"]))
-        clusters = (
-            top_per_group(crowded, ["bucket"], [F.xxhash64("key")], PROBED_ROWS)
-            .withColumn("other", F.lag("one").over(Window.partitionBy("bucket").orderBy("position")))
-            .groupBy("bucket", F.col("bucket_rows").alias("cluster_rows"))
-            .agg(F.avg(may_reach(self.threshold, "one", "other").cast("int")).alias("alike"))
-            .where(F.col("alike") * F.col("cluster_rows") > front)
-        )
-        clustered = join_group_figures(crowded, clusters, ["bucket"], group_size="cluster_rows", spread_by=["key"])
-        return with_row_number(clustered, ["bucket"], ["key"], "place").where(F.col("place") > front).select("id").distinct()
+
+def _two_sides(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Both inputs as one table, in which a row may take only its own ``side`` of a pair."""
+    return checkpointed(earlier.withColumn("side", F.lit("earlier")).unionByName(later.withColumn("side", F.lit("later"))))
+
+
+def _on_side(rows: DataFrame, side: str) -> Column:
+    return F.col("side") == side if "side" in rows.columns else F.lit(True)
+
+
+def _in_large_blocks(printed: DataFrame) -> DataFrame:
+    """The rows whose block is large enough to have a crowded bucket."""
+    return printed.where(F.col("block_rows") > _strip_rows(printed.sparkSession))
 
 
 def _in_buckets(printed: DataFrame) -> DataFrame:
     signed = printed.withColumn("signature", F.explode("signatures"))
-    return signed.withColumn("bucket", F.xxhash64("block", "signature")).drop("signature", "signatures")
+    return signed.withColumn("bucket", F.xxhash64("block", "signature")).drop("signatures")
+
+
+def _crowded_buckets(members: DataFrame, *figures: Column) -> DataFrame:
+    sizes = _in_large_blocks(members).groupBy("bucket").agg(F.count("*").alias("bucket_rows"), *figures)
+    return sizes.where(F.col("bucket_rows") > _strip_rows(members.sparkSession))
+
+
+def _crowding(printed: DataFrame) -> float:
+    """How many meetings take place in the buckets that are too large for one tile."""
+    return _crowded_buckets(_in_buckets(printed)).agg(F.sum(F.col("bucket_rows") ** 2)).first()[0] or 0
+
+
+def _front(printed: DataFrame) -> DataFrame:
+    """The ids among the first few of every crowded bucket that they are in; they have few earlier partners."""
+    members = _in_buckets(printed)
+    crowded = join_group_figures(members, _crowded_buckets(members), ["bucket"], group_size="bucket_rows", spread_by=["key"])
+    leading = top_per_group(crowded, ["bucket"], ["key"], max(2, _strip_rows(printed.sparkSession) // 8))
+    return leading.groupBy("id").count().join(crowded.groupBy("id").count(), ["id", "count"]).select("id")
 
 
-def _tiled(members: DataFrame, as_earlier: str, as_later: str) -> tuple[DataFrame, DataFrame]:
+def _tiled(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides of the join, with each crowded bucket cut into a grid of tiles.
 
     A row of strip i on the one side goes to every tile (i, j), and a row of strip j on the other
     side likewise, so any two rows of a bucket still meet exactly once.
     """
-    strip_rows = _strip_rows(members.sparkSession)
-    conditions = {"earlier": F.expr(as_earlier), "later": F.expr(as_later)}
-    strip_counts = (F.ceil(F.count_if(holds) / strip_rows).alias(f"{side}_strips") for side, holds in conditions.items())
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_rows"), *strip_counts)
-    crowded = sizes.where(F.col("bucket_rows") > strip_rows)
+    crowded = _crowded_buckets(members, *(F.count_if(_on_side(members, side)).alias(f"{side}_rows") for side in _SIDES))
     sized = join_group_figures(members, crowded, ["bucket"], group_size="bucket_rows", spread_by=["key"], how="left")
 
     def strips(side: str) -> Column:
-        return F.greatest(f"{side}_strips", F.lit(1))
+        return F.greatest(F.ceil(F.col(f"{side}_rows") / _strip_rows(members.sparkSession)), F.lit(1))
 
     def tiles(own: str, other: str) -> DataFrame:
         return (
-            sized.where(conditions[own])
+            sized.where(_on_side(members, own))
             .withColumn(f"{own}_strip", F.pmod(F.xxhash64("key"), strips(own)))
             .withColumn(f"{other}_strip", F.explode(F.sequence(F.lit(0), strips(other) - 1)))
             .withColumn("bucket", F.xxhash64("bucket", "earlier_strip", "later_strip"))

@@ -65,12 +65,30 @@ def with_crawl_name(records: DataFrame, board: str, listing_pages: DataFrame) ->
     return dated.select(*records.columns, crawl_name(F.col("board"), F.col("started")).alias("crawl"))
 
 
-def coverage(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Per crawl: pages, links, links no earlier crawl had, and how many were fetched, gave a record or are pending."""
+def _links_with_attempts(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Each listed url with its attempts, its last_attempt and whether one was ``good``; all null if it was never fetched."""
     listed = listings.cards(listing_pages).select(*listings.LINK_KEY).distinct()
-    fetches = job_pages.with_is_job_page(detail_pages).groupBy(*listings.LINK_KEY).agg(F.max("is_job_page").alias("good"))
-    links = checkpointed(listed.join(fetches, list(listings.LINK_KEY), "left"))
+    fetches = (
+        job_pages.with_is_job_page(detail_pages)
+        .groupBy(*listings.LINK_KEY)
+        .agg(
+            F.count_distinct("fetch_id").alias("attempts"),
+            F.max("fetched_at").alias("last_attempt"),
+            F.max("is_job_page").alias("good"),
+        )
+    )
+    return listed.join(fetches, list(listings.LINK_KEY), "left")
+
 
+def retry_queue(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """The listed urls that have given no record yet, with the number and the last time of their attempts."""
+    links = _links_with_attempts(listing_pages, detail_pages)
+    return links.where(~F.col("good").eqNullSafe(True)).drop("good").fillna({"attempts": 0})
+
+
+def coverage(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Per crawl: pages, links, links no earlier crawl had, and how many were fetched, gave a record or are pending."""
+    links = checkpointed(_links_with_attempts(listing_pages, detail_pages).select(*listings.LINK_KEY, "good"))
     progress = links.groupBy(*_CRAWL).agg(
         F.count("*").alias("links"), F.count("good").alias("fetched"), F.count_if("good").alias("parsed")
     )

@@ -96,6 +96,20 @@ def city_profile(features: DataFrame) -> DataFrame:
     )
 
 
+def level_profile(features: DataFrame) -> DataFrame:
+    """For each level: postings in all and in the two largest cities, mean experience and skills, and median pay."""
+    jobs = checkpointed(features.select("level", "location", "experience_years", "skills_count", "salary_avg"))
+    demands = jobs.groupBy("level").agg(
+        F.count("*").alias("postings"),
+        F.count_if(F.col("location") == "Ho Chi Minh").alias("in_ho_chi_minh"),
+        F.count_if(F.col("location") == "Ha Noi").alias("in_ha_noi"),
+        F.avg("experience_years").alias("avg_experience"),
+        F.avg("skills_count").alias("avg_skills"),
+    )
+    pay = quantiles(value_counts(jobs, ["level"], F.col("salary_avg")), ["level"], {"median_salary": 0.5})
+    return demands.join(pay.drop("n"), "level", "left")
+
+
 def level_skill_matrix(features: DataFrame) -> DataFrame:
     """For each level, the share of postings that ask for each technical skill family and for English."""
     shown = [name for name in (*FAMILY_FLAGS, "requires_english") if name not in ("has_backend", "has_frontend")]

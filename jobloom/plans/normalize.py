@@ -15,6 +15,7 @@ from jobloom.functions.columns import flag
 from jobloom.functions.text import is_filled, slug, tidy, title_key
 from jobloom.sources.rules import RuleBook
 
+ROLE_TEXTS = ("job_title", "tech_stack", "job_description")
 LOCATION_COLUMNS = ("location_list", "primary_city", "location_bucket", "is_multi_location")
 SALARY_COLUMNS = (
     "salary_min",
@@ -152,9 +153,8 @@ def with_work_mode(records: DataFrame) -> DataFrame:
 
 def with_role(records: DataFrame, rules: RuleBook) -> DataFrame:
     """job_title_group, null only without a title, and primary_language_hint."""
-    searched = ("job_title", "tech_stack", "job_description")
-    family = classify.role_family(*map(_slug_of, searched), rules.roles)
-    return _with_slugs(records, searched).withColumns(
+    family = classify.role_family(classify.role_text(*map(_slug_of, ROLE_TEXTS)), rules.roles)
+    return _with_slugs(records, ROLE_TEXTS).withColumns(
         {
             "job_title_group": F.when(is_filled(F.col("job_title")), family),
             "primary_language_hint": classify.language_hint(_slug_of("job_title")),

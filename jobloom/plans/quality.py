@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import classify, dates
-from jobloom.functions.columns import flag
-from jobloom.functions.text import is_filled
+from jobloom.functions.columns import constant, flag
+from jobloom.functions.text import is_filled, slug
 from jobloom.operators.distributions import histogram
 from jobloom.operators.profiles import missing_ratios
 from jobloom.operators.quantiles import value_counts
@@ -117,6 +117,20 @@ def anomalies(cleaned: DataFrame) -> DataFrame:
     return listed.where(F.col("position") <= F.col("list_size")).select("anomaly_type", "job_id", "job_title", "detail")
 
 
+def role_rule_coverage(raw: DataFrame, rules: RuleBook) -> DataFrame:
+    """For every role rule: the titled records that it ``matched``, and those it ``decided`` as the first to match."""
+    searched = classify.role_text(*(slug(F.col(name)) for name in normalize.ROLE_TEXTS))
+    firing = raw.where(is_filled(F.col("job_title"))).select(classify.firing_role_rules(searched, rules.roles).alias("firing"))
+    table = constant(rules.roles, "array<struct<priority bigint, label string>>")
+    every_rule = raw.sparkSession.range(0, 1, 1, 1).select(F.inline(table))
+    return (
+        firing.select(F.posexplode("firing").alias("place", "priority"))
+        .unionByName(every_rule, allowMissingColumns=True)
+        .groupBy("priority")
+        .agg(F.max("label").alias("label"), F.count("place").alias("matched"), F.count_if(F.col("place") == 0).alias("decided"))
+    )
+
+
 def label_shift(raw: DataFrame, rules: RuleBook) -> DataFrame:
     """How many spellings of location and work mode there are before and after normalising, and the leading ones."""
     labels = {

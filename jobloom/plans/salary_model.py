@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import constant
 from jobloom.operators.encoding import fill_values, indicator_labels, with_gaps_filled
 from jobloom.operators.feature_space import FeatureSpace
 from jobloom.operators.linear import LinearMap, least_squares
@@ -99,9 +100,24 @@ class SalaryModel:
         points = _as_points(postings, self.features, self.fills)
         return points.withColumn("predicted_salary", self.space.linear_map(*self.weights)[0]).drop("labels", "numbers")
 
-    def coefficients(self) -> dict[str, float]:
-        """The intercept, and what each input adds to the predicted salary per unit."""
-        return dict(zip(["intercept", *self.space.names], np.append(self.weights.offset, self.weights.matrix).tolist()))
+    def effects(self, split: DataFrame) -> DataFrame:
+        """feature, value, training_rows and effect: what a text value adds in VND over its column's most frequent one.
+
+        Single coefficients mean nothing, as a column's indicators add up to the intercept; such differences do.
+        """
+        texts = {name: F.col(name) for name in self.features.texts if name in self.fills}
+        weight = dict(zip(self.space.names, self.weights.matrix[:, 0]))
+        usual = constant({name: weight[f"{name}={self.fills[name]}"] for name in texts}, "map<string,double>")
+        training = with_gaps_filled(split.where(F.col("split") == "train"), self.fills)
+        values = (
+            training.select(F.explode(indicator_labels(list(texts))).alias("label"))
+            .groupBy(F.array("label").alias("labels"))
+            .agg(F.count("*").alias("training_rows"))
+            .withColumn("numbers", F.array_repeat(F.lit(0.0), len(self.space.numbers)))
+        )
+        feature, value = (F.split(F.get("labels", 0), "=", 2)[part] for part in (0, 1))
+        effect = self.space.linear_map(self.weights.matrix, np.zeros(1))[0] - usual[feature]
+        return values.select(feature.alias("feature"), value.alias("value"), "training_rows", effect.alias("effect"))
 
 
 def predictions(postings: DataFrame, features: FeatureSet = BASELINE) -> DataFrame:

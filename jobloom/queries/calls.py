@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.jobs import reports
+from jobloom.operators.profiles import non_null_counts
 from jobloom.plans import calls
 from jobloom.queries.inputs import scratch_output
 from jobloom.sources.tables import read_table
@@ -19,6 +20,11 @@ def call_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.call_report(read_table(spark, folder, "emergency_calls"), scratch_output(spark, "calls")).table
 
 
+def call_column_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values each column of the log has."""
+    return non_null_counts(read_table(spark, folder, "emergency_calls"))
+
+
 def call_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every call with its reason, time, date, hour, month and weekday."""
     return calls.time_features(_calls(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.jobs import features, load
 from jobloom.queries.inputs import scratch_output
 from jobloom.schemas import CLEANED_COLUMNS, FEATURE_COLUMNS, RAW_COLUMNS
+from jobloom.sources import csv_records
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.tables import read_table
 
@@ -21,6 +22,11 @@ def load_crawl_files(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.table.select(*load.ORIGIN_COLUMNS, *RAW_COLUMNS)
 
 
+def crawl_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CSV file's malformed records and its missing and unknown columns, to notice when a source changes."""
+    return csv_records.file_audit(csv_records.split_records(_files(spark, folder)), RAW_COLUMNS)
+
+
 def load_json_records(spark: SparkSession, folder: str) -> DataFrame:
     """Load the JSON exports, with their nested skill lists, into one typed table."""
     return load.load_json(_files(spark, folder), scratch_output(spark, "load")).table

@@ -36,6 +36,11 @@ def role_level_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return market.role_level_crosstab(archive(spark, folder))
 
 
+def level_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The career ladder: volume, place, experience, skill breadth and pay for each level."""
+    return market.level_profile(archive_with_features(spark, folder))
+
+
 def level_skill_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """For each level, the share of postings that ask for each skill family and for English."""
     return market.level_skill_matrix(archive_with_features(spark, folder))

@@ -55,6 +55,12 @@ def salary_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return salary_model.predictions(archive(spark, folder))
 
 
+def salary_model_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each place, company type and level adds to the baseline model's salary, all else being equal."""
+    split = salary_model.split_postings(salaried(archive(spark, folder)), salary_model.BASELINE)
+    return salary_model.SalaryModel.fit(split, salary_model.BASELINE).effects(split)
+
+
 def salary_model_with_skills(spark: SparkSession, folder: str) -> DataFrame:
     """Whether work mode and skills improve the salary model over the baseline."""
     postings = with_skills(salaried(archive(spark, folder, spread=True)), vocabulary(spark, folder))

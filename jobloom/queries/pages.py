@@ -37,6 +37,11 @@ def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return crawls.coverage(_listing_pages(spark, folder), _detail_pages(spark, folder))
 
 
+def crawl_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The urls that a restarted crawl must fetch, with how often and when each was tried."""
+    return crawls.retry_queue(_listing_pages(spark, folder), _detail_pages(spark, folder))
+
+
 def listing_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each crawl's job urls, without query strings or repeats, in the order first seen."""
     return listings.numbered_links(_listing_pages(spark, folder))

@@ -53,6 +53,11 @@ def qa_salary_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return quality.salary_repairs(raw_with_origin(spark, folder))
 
 
+def role_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records each role rule matches and decides, which shows dead and shadowed rules."""
+    return quality.role_rule_coverage(raw_records(spark, folder), RuleBook.from_folder(spark, folder))
+
+
 def label_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How normalising shrinks the spellings of location and work mode."""
     return quality.label_shift(raw_records(spark, folder), RuleBook.from_folder(spark, folder))

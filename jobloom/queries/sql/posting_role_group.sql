@@ -1,22 +1,9 @@
--- uses: raw_slugs, raw_tidied
-WITH texts AS (
-    SELECT
-        row_id, s.job_title AS title, t.job_title IS NOT NULL AS titled,
-        ' ' || s.job_title || '  ' || s.tech_stack || ' ' || s.job_description || ' ' AS searched
-    FROM raw_slugs s JOIN raw_tidied t USING (row_id)
-), phrases AS (
-    SELECT priority, label, unnest(any_of) AS phrase, true AS wanted FROM role_rules
-    UNION ALL
-    SELECT priority, label, unnest(none_of), false FROM role_rules
-), fired AS (
-    SELECT row_id, priority, label
-    FROM texts JOIN phrases ON contains(searched, phrase)
-    GROUP BY ALL HAVING bool_and(wanted)
-)
+-- uses: raw_slugs, raw_tidied, fired_role_rules
 SELECT
     row_id,
-    CASE WHEN titled THEN coalesce(label, 'Other IT Roles') END AS job_title_group,
+    CASE WHEN t.job_title IS NOT NULL THEN coalesce(label, 'Other IT Roles') END AS job_title_group,
     list_filter(
-        ['python', 'java', 'typescript', 'php', 'go', 'kotlin', 'swift', 'sql'], lambda hint: contains(title, hint)
+        ['python', 'java', 'typescript', 'php', 'go', 'kotlin', 'swift', 'sql'],
+        lambda hint: contains(s.job_title, hint)
     )[1] AS primary_language_hint
-FROM texts LEFT JOIN (SELECT row_id, arg_min(label, priority) AS label FROM fired GROUP BY row_id) USING (row_id)
+FROM raw_slugs s JOIN raw_tidied t USING (row_id) LEFT JOIN (FROM fired_role_rules WHERE decides) USING (row_id)

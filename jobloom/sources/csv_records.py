@@ -134,3 +134,18 @@ def extra_columns(records: DataFrame, known: Sequence[str], reserved: Iterable[s
         taken.add(column.lower())
         extras[name] = column
     return extras
+
+
+def file_audit(records: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Per file with records: how many are too long or too short, and which columns it lacks or adds."""
+    return (
+        records.groupBy("file_name", "header")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(is_overlong()).alias("overlong_records"),
+            F.count_if(F.size("fields") < F.size("header")).alias("short_records"),
+            F.array_except(text_list(expected), "header").alias("missing_columns"),
+            F.array_except(F.array_compact("header"), text_list(expected)).alias("unknown_columns"),
+        )
+        .drop("header")
+    )

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from jobloom.functions.similarity import Signer, letter_sketch, matched_characters
 from jobloom.operators.dedup import keep_first
+from jobloom.operators.similarity_join import SimilarityJoin
 from jobloom.plans import cleaning, duplicates, normalize
 from jobloom.queries import cleaning as queries
 from tests import plain
@@ -85,11 +86,12 @@ def test_a_cluster_of_near_copies_is_resolved_exactly_from_few_of_its_pairs(spar
     configure({"spark.jobloom.rowsPerTask": 1600})
     pair_counts = []
 
-    def counting_keep_first(pairs):
+    def counted_matches(join, *arguments, matches=SimilarityJoin._matches):
+        pairs = matches(join, *arguments)
         pair_counts.append(pairs.count())
-        return keep_first(pairs)
+        return pairs
 
-    monkeypatch.setattr("jobloom.operators.similarity_join.keep_first", counting_keep_first)
+    monkeypatch.setattr(SimilarityJoin, "_matches", counted_matches)
     titles = [f"backend developer java spring boot job code {code}" for code in range(1000, 1300)] + crowded_titles(40, seed=6)
     days = dict(zip(titles, random.Random(6).choices(range(1, 31), k=len(titles))))
     best = best_of(spark, rules, *({"job_title": title, "posted_date": f"2026-04-{days[title]}"} for title in titles))

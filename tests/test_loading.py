@@ -39,6 +39,23 @@ def test_sample_csv_files(spark, samples):
     assert_same_rows(loaded, plain.loaded_records(sample_files(samples)))
 
 
+def test_file_audit(spark, samples):
+    tables = {name: plain.csv_table(content) for name, content in sample_files(samples).items() if name.endswith(".csv")}
+    expected = [
+        {
+            "file_name": name,
+            "records": len(rows),
+            "overlong_records": sum(len(row) > len(header) for row in rows),
+            "short_records": sum(len(row) < len(header) for row in rows),
+            "missing_columns": [column for column in RAW_COLUMNS if column not in header],
+            "unknown_columns": [column for column in dict.fromkeys(header) if column and column not in RAW_COLUMNS],
+        }
+        for name, (header, rows) in tables.items()
+        if rows
+    ]
+    assert_same_rows(queries.crawl_file_audit(spark, samples), expected)
+
+
 def test_sample_json_files(spark, samples):
     assert_same_rows(queries.load_json_records(spark, samples), list(expected_json_rows(sample_files(samples))))
 

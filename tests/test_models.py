@@ -172,6 +172,17 @@ def test_held_out_salaries_and_storage_order_do_not_influence_the_model(spark):
     assert_same_rows(salary_model.predictions(changed).drop("salary_avg"), scored.drop("salary_avg"))
 
 
+def test_effects_recover_what_each_value_adds(spark):
+    premium = {"Junior": 0, "Senior": 2e7, "Hue": 0, "a=b": 5e6}
+    draw = random.Random(5)
+    drawn = [(draw.choice(["Junior", "Junior", "Senior"]), draw.choice(["Hue", "Hue", "a=b"])) for _ in range(100)]
+    rows = [{"level": level, "location": place, "salary_avg": 1e7 + premium[level] + premium[place]} for level, place in drawn]
+    split = salary_model.split_postings(archive(spark, *rows), salary_model.BASELINE)
+    effects = records(salary_model.SalaryModel.fit(split, salary_model.BASELINE).effects(split))
+    assert {row["value"]: row["effect"] for row in effects} == pytest.approx(premium, abs=1e-3)
+    assert sum(row["training_rows"] for row in effects if row["feature"] == "level") == 80
+
+
 def test_the_model_uses_the_features_that_there_are_and_needs_ten_salaries(spark):
     rows = [{"level": "Lead" if number % 2 else "Junior", "salary_avg": 5e7 if number % 2 else 1e7} for number in range(10)]
     (figures,) = salary_model.metrics(salary_model.predictions(archive(spark, *rows).select("level", "salary_avg"))).collect()

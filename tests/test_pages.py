@@ -194,6 +194,16 @@ def test_coverage(spark, samples, fetches, links):
     assert_same_rows(queries.crawl_coverage(spark, samples), expected)
 
 
+def test_retry_queue(spark, samples, fetches, links):
+    attempts = {key: {} for key in links.keys() - {key_of(row) for row, _ in fetches}}
+    for row in stored_rows(samples, "detail_pages"):
+        attempts.get(key_of(row), {})[row["fetch_id"]] = row["fetched_at"]
+    expected = [
+        links[key] | {"attempts": len(times), "last_attempt": max(times.values(), default=None)} for key, times in attempts.items()
+    ]
+    assert_agrees(queries.crawl_retry_queue(spark, samples), expected)
+
+
 def test_comments_scripts_and_look_alikes_are_no_elements():
     markup = """<!DOCTYPE html><!-- <p class="x">comment</p> --><script>'<p class="x">script</p>'</script>
         <p class="xx" title="a > b">other</p><div><div><p class="y x x" title="&quot;q&quot;">1 &lt; 2<br>ok<style>p {}</style></p></div></div>"""
