@@ -100,7 +100,9 @@ class _Page:
                 start = bisect_right(candidates, outer.number, key=lambda element: element.number)
                 end = bisect_right(candidates, outer.last_descendant, key=lambda element: element.number)
                 inside.update((element.number, element) for element in candidates[start:end])
-            matches = [e for e in inside.values() if tag in ("", e.tag) and (not attribute or attribute in e.attributes)]
+            matches = [
+                e for e in inside.values() if tag in ("", e.tag) and (not attribute or attribute in e.attributes)
+            ]
         return matches
 
     def read(self, element: _Element | None, pick: Pick):

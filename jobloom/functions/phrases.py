@@ -44,7 +44,11 @@ def experience_phrase(text: Column) -> Column:
     def first_form(lowered: Column) -> Column:
         span, at_least, exactly = (
             F.regexp_substr(lowered, F.lit(form))
-            for form in (rf"{_DIGITS} *- *{_DIGITS}(?=\+?{_YEARS})", rf"{_DIGITS}\+(?={_YEARS})", rf"{_DIGITS}(?={_YEARS})")
+            for form in (
+                rf"{_DIGITS} *- *{_DIGITS}(?=\+?{_YEARS})",
+                rf"{_DIGITS}\+(?={_YEARS})",
+                rf"{_DIGITS}(?={_YEARS})",
+            )
         )
         return F.concat(F.coalesce(F.replace(span, F.lit(" ")), at_least, exactly), F.lit(" years"))
 

@@ -156,7 +156,7 @@ def _budget(threshold: float, one: str, other: str) -> Column:
 
 
 def is_own_budget(threshold: float, one: str, other: str) -> Column:
-    """Whether the ``signature`` by which two aliased rows meet was made for their budget; other meetings are repeats."""
+    """Whether the ``signature`` by which two aliased rows meet is for their budget; other meetings are repeats."""
     signature = F.col(f"{one}.signature")
     return (signature == _ANY_KEY) | (F.shiftright(signature, _BUDGET_SHIFT) == _budget(threshold, one, other))
 

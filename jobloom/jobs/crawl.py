@@ -23,7 +23,8 @@ def run(board: str, listing_pages: DataFrame, detail_pages: DataFrame, output: O
     fields, figures = checkpointed_with(
         job_pages.read_pages(detail_pages, board), skipped_pages=F.count_if(~F.col("is_job_page"))
     )
-    found = crawls.with_crawl_name(crawls.records(board, listing_pages, fields.where("is_job_page")), board, listing_pages)
+    records = crawls.records(board, listing_pages, fields.where("is_job_page"))
+    found = crawls.with_crawl_name(records, board, listing_pages)
     store = VersionedTable(output.spark, output.table_path(f"{board}_records"))
     if store.parts():
         store.append(found.join(store.read(), ["crawl_id", "url"], "left_anti"))

@@ -39,11 +39,13 @@ def load_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
 
 
 def load_json(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
-    """Load the JSON exports among ``files`` into ``json_records``, and list the invalid ones in ``quarantined_files``."""
+    """Load the JSON exports among ``files`` into ``json_records``; invalid ones go to ``quarantined_files``."""
     if isinstance(files, Landing):
         files = files.files(".json")
     parsed, figures = checkpointed_with(
-        json_records.parse_files(files), loaded_files=F.count("objects"), quarantined_files=F.count_if(F.isnull("objects"))
+        json_records.parse_files(files),
+        loaded_files=F.count("objects"),
+        quarantined_files=F.count_if(F.isnull("objects")),
     )
     tables = output.write_all(
         {

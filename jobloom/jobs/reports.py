@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import constant
 from jobloom.jobs.result import JobResult
 from jobloom.operators.profiles import non_null_counts
 from jobloom.plans import calls, demand, market, pay
@@ -66,18 +67,17 @@ def market_report(postings: DataFrame, rules: RuleBook, output: OutputFolder) ->
 
     clusters, charts = run_together(output.spark, cluster_tables, chart_tables)
     inputs = {"cleaned": postings, "features": full_features, "salaried": salaried(postings)}
-    return JobResult(_overview({**inputs, **charts, **clusters}), {"tables": len(charts) + len(clusters)})
+    overview = _overview(output.spark, {**inputs, **charts, **clusters})
+    return JobResult(overview, {"tables": len(charts) + len(clusters)})
 
 
-def _overview(tables: Mapping[str, DataFrame]) -> DataFrame:
-    def marks(rows: DataFrame, name: str, weight: int) -> DataFrame:
-        width = len(tables[name].columns)
-        return rows.select(F.lit(name).alias("dataset"), F.lit(width).alias("column_count"), F.lit(weight).alias("rows"))
-
-    # A weightless mark for each table keeps the empty ones in the list.
-    parts = [part for name, rows in tables.items() for part in (marks(rows, name, 1), marks(rows.sparkSession.range(0, 1, 1, 1), name, 0))]
-    sizes = reduce(DataFrame.union, parts).groupBy("dataset", "column_count").agg(F.sum("rows").alias("row_count"))
-    return sizes.select("dataset", "row_count", "column_count")
+def _overview(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The size of each table, from one job. A table without rows is still listed, by the row that gives its width."""
+    widths = constant({name: len(rows.columns) for name, rows in tables.items()}, "map<string,int>")
+    listed = spark.range(0, 1, 1, 1).select(F.explode(widths).alias("dataset", "width"))
+    tagged = reduce(DataFrame.union, (rows.select(F.lit(name), F.lit(None)) for name, rows in tables.items()), listed)
+    row_count = F.count_if(F.isnull("width")).alias("row_count")
+    return tagged.groupBy("dataset").agg(row_count, F.max("width").alias("column_count"))
 
 
 def call_report(log: DataFrame, output: OutputFolder) -> JobResult:

@@ -10,7 +10,7 @@ from jobloom.sources.tables import OutputFolder
 
 
 def run(postings: DataFrame, output: OutputFolder) -> JobResult:
-    """Write ``salary_predictions`` for all cleaned postings and ``salary_model_metrics``, which are also the figures."""
+    """Write ``salary_predictions`` for all cleaned postings and ``salary_model_metrics``, the run's figures."""
     scored = output.write("salary_predictions", salary_model.predictions(postings))
     metrics = output.write("salary_model_metrics", salary_model.metrics(scored))
     measured = metrics.first()

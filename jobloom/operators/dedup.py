@@ -45,9 +45,8 @@ def keep_first(pairs: DataFrame) -> DataFrame:
         if range_count == 1:
             return reduce(DataFrame.union, dropped, _sweep_ranges(pairs.withColumn("unchallenged", F.lit(True)), 1))
         first_rows = pairs.select(F.col("earlier_id").alias("id")).distinct()
-        verdicts, seen = checkpointed_with(
-            _sweep_ranges(_mark_unchallenged(pairs, first_rows), range_count), waiting=F.count_if(F.isnull("duplicate_of"))
-        )
+        swept = _sweep_ranges(_mark_unchallenged(pairs, first_rows), range_count)
+        verdicts, seen = checkpointed_with(swept, waiting=F.count_if(F.isnull("duplicate_of")))
         dropped.append(verdicts.dropna())
         if not seen["waiting"]:
             return reduce(DataFrame.union, dropped)
@@ -64,7 +63,7 @@ def certain_to_stay(ids: DataFrame, their_pairs: DataFrame) -> DataFrame:
 
 
 def _mark_unchallenged(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Flag the pairs whose earlier row has no earlier partner itself, which ``pairs`` shows only for the ``known`` ids."""
+    """Flag the pairs whose earlier row has no earlier partner; ``pairs`` can show that only for ``known`` ids."""
     free = known.join(pairs.select(F.col("later_id").alias("id")).distinct(), "id", "left_anti")
     return pairs.join(free.selectExpr("id AS earlier_id", "true AS unchallenged"), "earlier_id", "left")
 

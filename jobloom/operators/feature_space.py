@@ -67,7 +67,9 @@ class FeatureSpace:
             dimensions = np.concatenate([used, np.arange(len(self.indicators), len(self))])
             yield Block(dimensions, np.hstack([flags, numbers[rows]]), weights[rows])
 
-    def sum_over(self, points: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Block], None]) -> np.ndarray:
+    def sum_over(
+        self, points: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Block], None]
+    ) -> np.ndarray:
         """One pass over all points: each task lets ``add`` fill an array of ``shape``, and Spark sums the arrays."""
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

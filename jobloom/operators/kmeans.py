@@ -120,6 +120,21 @@ def _step(points: DataFrame, space: FeatureSpace, centres: np.ndarray, previous:
     return _means(total[:, :, :size], sizes, centres), sizes, total[:, 0, size + 1]
 
 
+def _refine(points: DataFrame, space: FeatureSpace, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Step every start over all points until it has converged: its final anchors, cluster means and sizes."""
+    anchors, moving = anchors.copy(), np.arange(len(anchors))
+    means, sizes, _ = _step(points, space, anchors, anchors)
+    for _ in range(MAX_STEPS):
+        next_means, next_sizes, moved = _step(points, space, means[moving], anchors[moving])
+        unsettled = moved > SETTLED_SHARE * sizes[0].sum()
+        moving = moving[unsettled]
+        if not len(moving):
+            break
+        anchors[moving] = means[moving]
+        means[moving], sizes[moving] = next_means[unsettled], next_sizes[unsettled]
+    return anchors, means, sizes
+
+
 def k_means(points: DataFrame, space: FeatureSpace, clusters: int, starts: int, seed: int) -> Clustering:
     """The best of ``starts`` converged clusterings of all points, by total squared distance.
 
@@ -130,23 +145,18 @@ def k_means(points: DataFrame, space: FeatureSpace, clusters: int, starts: int,
     if sample is None:
         return Clustering(space, np.zeros((1, len(space))), np.zeros((1, len(space))))
     count, random = min(clusters, len(sample.values)), np.random.default_rng(seed)
-    anchors = np.zeros((starts, count, len(space)))
-    anchors[:, :, sample.dimensions] = [
+    seeded = np.zeros((starts, count, len(space)))
+    seeded[:, :, sample.dimensions] = [
         _settle_on_sample(sample, _spread_out_centres(sample, count, random)) for _ in range(starts)
     ]
 
-    means, sizes, _ = _step(points, space, anchors, anchors)
-    moving = np.arange(starts)
-    for _ in range(MAX_STEPS):
-        next_means, next_sizes, moved = _step(points, space, means[moving], anchors[moving])
-        unsettled = moved > SETTLED_SHARE * sizes[0].sum()
-        moving = moving[unsettled]
-        if not len(moving):
-            break
-        anchors[moving] = means[moving]
-        means[moving], sizes[moving] = next_means[unsettled], next_sizes[unsettled]
+    cached = points.select("labels", "numbers", "weight").persist()
+    try:
+        anchors, means, sizes = _refine(cached, space, seeded)
+    finally:
+        cached.unpersist()
 
     # The total squared distance is a constant less what the means explain.
-    explained = (sizes * (means**2).sum(axis=2)).sum(axis=1) / sizes[0].sum()
-    best = max(range(starts), key=lambda start: (np.count_nonzero(sizes[start]), np.rint(explained[start] * 10**_DECIMALS)))
+    explained = np.rint((sizes * (means**2).sum(axis=2)).sum(axis=1) / sizes[0].sum() * 10**_DECIMALS)
+    best = max(range(starts), key=lambda start: (np.count_nonzero(sizes[start]), explained[start]))
     return Clustering(space, anchors[best], means[best])

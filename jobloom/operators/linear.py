@@ -62,8 +62,10 @@ def principal_components(points: DataFrame, space: FeatureSpace, count: int) ->
     A component's largest entry is positive, ties going to the smaller name. One without variance is all zeros.
     """
     size = len(space)
-    narrow = size <= MAX_DENSE_DIMENSIONS
-    basis = np.eye(size) if narrow else np.linalg.qr(np.random.default_rng(0).normal(size=(size, min(size, 4 * count))))[0]
+    if size <= MAX_DENSE_DIMENSIONS:
+        basis = np.eye(size)
+    else:
+        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, 4 * count)))[0]
     mean, variance, images = _moments(points, space, basis)
     while True:
         variances, mixes = np.linalg.eigh(basis.T @ images)

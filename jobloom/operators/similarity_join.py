@@ -75,7 +75,8 @@ class SimilarityJoin:
         dropped = checkpointed(keep_first(self._matches(rest, left)))
 
         # The partner that removed a peeled row stays, but need not be its first one that does.
-        sides = _two_sides(_in_large_blocks(rest).join(dropped, "id", "left_anti"), printed.join(rest, "id", "left_anti"))
+        kept = _in_large_blocks(rest).join(dropped, "id", "left_anti")
+        sides = _two_sides(kept, printed.join(rest, "id", "left_anti"))
         peeled = self._matches(sides, crowding).groupBy("later_id").agg(F.min_by("earlier_id", "earlier_key"))
         return dropped.union(peeled)
 
@@ -94,7 +95,8 @@ class SimilarityJoin:
         printed, seen = checkpointed_with(
             join_group_figures(rows, sizes, ["block"], group_size="block_rows", spread_by=["key"])
             .withColumn("print", fingerprint(F.col("text"), strength, Signer(self.threshold, self.exact)))
-            .select("block", "block_rows", "id", "key", "text", F.length("text").alias("length"), "print.*", *self.carried),
+            .withColumn("length", F.length("text"))
+            .select("block", "block_rows", "id", "key", "text", "length", "print.*", *self.carried),
             largest_block=F.max("block_rows"),
         )
         may_crowd = (seen["largest_block"] or 0) > _strip_rows(rows.sparkSession)
@@ -126,7 +128,9 @@ class SimilarityJoin:
 
 def _two_sides(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Both inputs as one table, in which a row may take only its own ``side`` of a pair."""
-    return checkpointed(earlier.withColumn("side", F.lit("earlier")).unionByName(later.withColumn("side", F.lit("later"))))
+    return checkpointed(
+        earlier.withColumn("side", F.lit("earlier")).unionByName(later.withColumn("side", F.lit("later")))
+    )
 
 
 def _on_side(rows: DataFrame, side: str) -> Column:
@@ -156,7 +160,9 @@ def _crowding(printed: DataFrame) -> float:
 def _front(printed: DataFrame) -> DataFrame:
     """The ids among the first few of every crowded bucket that they are in; they have few earlier partners."""
     members = _in_buckets(printed)
-    crowded = join_group_figures(members, _crowded_buckets(members), ["bucket"], group_size="bucket_rows", spread_by=["key"])
+    crowded = join_group_figures(
+        members, _crowded_buckets(members), ["bucket"], group_size="bucket_rows", spread_by=["key"]
+    )
     leading = top_per_group(crowded, ["bucket"], ["key"], max(2, _strip_rows(printed.sparkSession) // 8))
     return leading.groupBy("id").count().join(crowded.groupBy("id").count(), ["id", "count"]).select("id")
 

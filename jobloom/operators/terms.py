@@ -15,16 +15,14 @@ def _term_counts(words: Column) -> Column:
     """The different words of one row with their counts, from the runs of the sorted array; no shuffle is needed."""
 
     def runs(ordered: Column) -> Column:
-        marks = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
-
         def counted(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, i: F.struct(
-                    ordered[end].alias("term"), (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).cast("long").alias("tf")
-                ),
-            )
+            def run(end: Column, number: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("term"), length.cast("long").alias("tf"))
+
+            return F.transform(ends, run)
 
+        marks = F.transform(ordered, lambda word, place: F.when(~word.eqNullSafe(F.get(ordered, place + 1)), place))
         return let(F.array_compact(marks), counted)
 
     return let(F.sort_array(words), runs)
@@ -34,7 +32,8 @@ def tf_idf(documents: DataFrame, key: str, text: Column) -> DataFrame:
     """key, term, tf, df and tfidf = tf * ln((N + 1) / (df + 1)) for the space-separated words of ``text``."""
     texts, total = checkpointed_with_count(documents.select(key, text.alias("text")))
     words = F.array_remove(F.split("text", " "), "")
-    frequencies = texts.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    holders = texts.select(F.explode(F.array_distinct(words)).alias("term"))
+    frequencies = holders.groupBy("term").agg(F.count("*").alias("df"))
     counts = texts.select(key, F.inline(_term_counts(words)))
     weight = F.col("tf") * F.log((total + 1) / (F.col("df") + 1))
     weighted = join_group_figures(counts, frequencies, ["term"], group_size="df", spread_by=[key])

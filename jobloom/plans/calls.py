@@ -93,7 +93,8 @@ def monthly_trend(calls: DataFrame) -> DataFrame:
 def daily_counts(calls: DataFrame) -> DataFrame:
     """Calls per day, those with a township, and of these the calls to each service."""
     services = (F.count(F.when(F.col("reason") == name, F.col("twp"))).alias(name.lower()) for name in SERVICES)
-    return _timed(calls).groupBy("call_date").agg(F.count("*").alias("calls"), F.count("twp").alias("with_twp"), *services)
+    days = _timed(calls).groupBy("call_date")
+    return days.agg(F.count("*").alias("calls"), F.count("twp").alias("with_twp"), *services)
 
 
 def _weekday_matrix(calls: DataFrame, column: str, values: range) -> DataFrame:

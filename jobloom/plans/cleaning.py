@@ -20,6 +20,7 @@ from jobloom.scratch import checkpointed, staged
 from jobloom.sources.rules import RuleBook
 
 _BOOKKEEPING = ("row_id", "file_name", "record_no")
+_FREE_TEXT = ("job_title", "company_name", "tech_stack", "company_industry", "job_description")
 _PARSED_COLUMNS = ("job_id", "posted_date", "deadline", *normalize.LOCATION_COLUMNS, *normalize.SALARY_COLUMNS)
 
 
@@ -70,19 +71,18 @@ def clean_with_keys(raw: DataFrame, rules: RuleBook) -> DataFrame:
     """The cleaned columns of each surviving record, beside its title_key, company_key and working columns."""
     survivors = surviving_records(raw, rules)
     texts = raw.drop(*(name for name in survivors.columns if name != "row_id"))
-    postings = texts.join(survivors.hint("merge"), "row_id").withColumns(
-        {
-            "location_raw": tidy(F.col("location")),
-            "remote_option_raw": tidy(F.col("remote_option")),
-            "company_type_raw": tidy(F.col("company_type")),
-            "experience_raw": F.col("experience_years"),
-            "location": F.col("primary_city"),
-        }
+    as_stated = {f"{name}_raw": tidy(F.col(name)) for name in ("location", "remote_option", "company_type")}
+    return (
+        texts.join(survivors.hint("merge"), "row_id")
+        .withColumns({**as_stated, "experience_raw": F.col("experience_years"), "location": F.col("primary_city")})
+        .transform(normalize.with_work_mode)
+        .transform(normalize.with_experience)
+        .transform(normalize.with_level, rules)
+        .transform(normalize.with_role, rules)
+        .transform(normalize.with_company_type, rules)
+        .transform(normalize.with_tidied, *_FREE_TEXT)
+        .withColumn("job_title_raw", F.col("job_title"))
     )
-    postings = normalize.with_level(normalize.with_experience(normalize.with_work_mode(postings)), rules)
-    postings = normalize.with_company_type(normalize.with_role(postings, rules), rules)
-    free_text = ("job_title", "company_name", "tech_stack", "company_industry", "job_description")
-    return normalize.with_tidied(postings, *free_text).withColumn("job_title_raw", F.col("job_title"))
 
 
 def clean(raw: DataFrame, rules: RuleBook) -> DataFrame:

@@ -66,7 +66,7 @@ def with_crawl_name(records: DataFrame, board: str, listing_pages: DataFrame) ->
 
 
 def _links_with_attempts(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Each listed url with its attempts, its last_attempt and whether one was ``good``; all null if it was never fetched."""
+    """Each listed url with its attempts, its last_attempt and whether one was ``good``; null if never fetched."""
     listed = listings.cards(listing_pages).select(*listings.LINK_KEY).distinct()
     fetches = (
         job_pages.with_is_job_page(detail_pages)
@@ -100,4 +100,6 @@ def coverage(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_links"))
     )
     audit = _crawl_starts(listing_pages).join(progress, list(_CRAWL), "left").join(discoveries, list(_CRAWL), "left")
-    return audit.fillna(0).selectExpr(*_CRAWL, "pages", "links", "new_links", "fetched", "parsed", "links - parsed AS pending")
+    return audit.fillna(0).selectExpr(
+        *_CRAWL, "pages", "links", "new_links", "fetched", "parsed", "links - parsed AS pending"
+    )

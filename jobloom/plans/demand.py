@@ -123,7 +123,9 @@ def skill_pay(postings: DataFrame) -> DataFrame:
         .groupBy("skill", "measure", "value")
         .agg(F.sum("count").alias("weight"))
     )
-    medians = (F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}") for name in ("salary", "ratio"))
+    medians = (
+        F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}") for name in ("salary", "ratio")
+    )
     return (
         quantiles(counts, ["skill", "measure"], MEDIAN)
         .where(F.col("n") >= MIN_SALARIED_POSTINGS)

@@ -41,7 +41,9 @@ _LAYOUT_B = {
             "places": Pick(".section-location .value"),
             "experiences": Pick(".section-experience .value"),
             "deadlines": Pick(".deadline-date"),
-            "sections": Pick(".desc-item", parts={"headings": Pick("h3"), "texts": Pick(".content", separate_nodes=True)}),
+            "sections": Pick(
+                ".desc-item", parts={"headings": Pick("h3"), "texts": Pick(".content", separate_nodes=True)}
+            ),
             "tag_groups": Pick(".tag-group", parts={"labels": Pick(".group-name"), "tags": Pick("a.item")}),
         },
     ),
@@ -152,11 +154,12 @@ def with_terms(fields: DataFrame, board: str) -> DataFrame:
 
 def terms(pages: DataFrame, *columns: str) -> DataFrame:
     """fetch_id, board and the given columns of ``with_terms``, once for each job page of any board."""
-    per_board = (
-        with_terms(read_pages(pages, board).where("is_job_page"), board).select("fetch_id", F.lit(board).alias("board"), *columns)
-        for board in _BOARDS
-    )
-    return reduce(DataFrame.union, per_board).distinct()
+
+    def of_board(board: str) -> DataFrame:
+        read = with_terms(read_pages(pages, board).where("is_job_page"), board)
+        return read.select("fetch_id", F.lit(board).alias("board"), *columns)
+
+    return reduce(DataFrame.union, map(of_board, _BOARDS)).distinct()
 
 
 def with_is_job_page(pages: DataFrame) -> DataFrame:

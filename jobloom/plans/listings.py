@@ -72,12 +72,14 @@ def links(pages: DataFrame) -> DataFrame:
 
 def numbered_links(pages: DataFrame) -> DataFrame:
     """``links`` with link_no, the order in which each crawl first saw them."""
-    numbered = with_row_number(links(pages).select(*LINK_KEY, *_CARD_ORDER, "sightings"), LINK_KEY[:2], _CARD_ORDER, "link_no")
+    first_cards = links(pages).select(*LINK_KEY, *_CARD_ORDER, "sightings")
+    numbered = with_row_number(first_cards, ["crawl_id", "board"], _CARD_ORDER, "link_no")
     return numbered.select(*LINK_KEY, "link_no", "listing_id", "sightings")
 
 
 def link_ages(pages: DataFrame) -> DataFrame:
     """For each boardb link, how many days before the crawl it was posted, and on which date."""
-    aged = links(pages.where(F.col("board") == "boardb")).withColumn("days_ago", vietnamese_age_in_days(tidy(F.col("age_text"))))
+    days = vietnamese_age_in_days(tidy(F.col("age_text")))
+    aged = links(pages.where(F.col("board") == "boardb")).withColumn("days_ago", days)
     posted = F.date_sub(F.col("crawl_started").cast("date"), F.col("days_ago"))
     return aged.select("crawl_id", "url", "days_ago", posted.alias("posted_date"))

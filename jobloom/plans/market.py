@@ -43,7 +43,9 @@ def position_in(labels: tuple[str, ...], label: Column) -> Column:
 
 def category_counts(postings: DataFrame) -> DataFrame:
     """Postings by source, place, level, role family and company type, each ranked by size."""
-    labelled = {name: F.coalesce(name, F.lit(MISSING)) for name in ("location", "level", "job_title_group", "company_type")}
+    labelled = {
+        name: F.coalesce(name, F.lit(MISSING)) for name in ("location", "level", "job_title_group", "company_type")
+    }
     counts = tally(postings, {"source": F.col("source"), **labelled}).dropna()
     ranked = with_row_number(counts, ["field"], [F.desc("row_count"), "category"], "position")
     for field, listed in LISTED_CATEGORIES.items():
@@ -82,7 +84,9 @@ def city_profile(features: DataFrame) -> DataFrame:
         .when(F.col("location").isin(*MAIN_CITIES), F.col("location"))
         .otherwise(OTHER_PLACES)
     )
-    jobs = checkpointed(features.select(segment.alias("segment"), "salary_avg", "level", "company_type", "has_ai", "skill_domain"))
+    jobs = checkpointed(
+        features.select(segment.alias("segment"), "salary_avg", "level", "company_type", "has_ai", "skill_domain")
+    )
     mix = jobs.groupBy("segment").agg(
         F.count("*").alias("postings"),
         F.avg(flag(F.col("level") == "Senior")).alias("senior_share"),
@@ -122,11 +126,12 @@ def role_framework_flows(features: DataFrame) -> DataFrame:
     """Postings from leading role families to leading frameworks, with node numbers for a flow chart."""
     ends = ("job_title_group", "main_framework")
     flows = checkpointed(features.select(*ends).dropna().groupBy(*ends).agg(F.count("*").alias("postings")))
-    roles, frameworks = (
-        leading_values(flows, end, count, F.col("postings")) for end, count in zip(ends, (LEADING_ROLES, LEADING_FRAMEWORKS))
-    )
+    roles = leading_values(flows, "job_title_group", LEADING_ROLES, F.col("postings"))
+    frameworks = leading_values(flows, "main_framework", LEADING_FRAMEWORKS, F.col("postings"))
     leading = flows.where(F.col("job_title_group").isin(roles) & F.col("main_framework").isin(frameworks))
-    largest_first = leading.agg(F.sort_array(F.collect_list(F.struct(-F.col("postings"), *ends, "postings"))).alias("flows"))
+    largest_first = leading.agg(
+        F.sort_array(F.collect_list(F.struct(-F.col("postings"), *ends, "postings"))).alias("flows")
+    )
     sources, targets = (F.array_distinct(f"flows.{end}") for end in ends)
     return largest_first.select("flows", F.inline("flows")).select(
         *ends,

@@ -93,7 +93,9 @@ def with_salary_amounts(records: DataFrame) -> DataFrame:
     return (
         records.withColumns(parsed)
         .withColumn("amount_currency", salary.infer_currency(F.col("currency_original"), F.col("source"), low, high))
-        .withColumns({"amount_min": salary.repair_scale(low, currency), "amount_max": salary.repair_scale(high, currency)})
+        .withColumns(
+            {"amount_min": salary.repair_scale(low, currency), "amount_max": salary.repair_scale(high, currency)}
+        )
     )
 
 

@@ -27,21 +27,34 @@ def _in_millions(vnd: str) -> Column:
 
 def salary_histogram(postings: DataFrame) -> DataFrame:
     """Pay in millions of VND, in equal bins, with a smooth density at each bin's midpoint."""
-    pay = postings.select(_in_millions("salary_avg").alias("salary")).unpivot([], None, "measure", "amount")
-    bins = histogram_with_density(value_counts(pay, ["measure"], F.col("amount")), ["measure"], HISTOGRAM_BINS)
-    density = F.when(F.col("density") < NEGLIGIBLE_DENSITY, 0.0).otherwise(F.col("density"))
-    return bins.select("bin", "bin_from", "bin_to", F.col("row_count").alias("postings"), density.alias("density"))
+    # Bins are cut in whole VND, where a salary that lies on an edge does so exactly.
+    counts = value_counts(postings.unpivot([], "salary_avg", "measure", "vnd"), ["measure"], F.col("vnd"))
+    per_million = F.col("density") * MILLION
+    return histogram_with_density(counts, ["measure"], HISTOGRAM_BINS, padding=MILLION / 2).select(
+        "bin",
+        _in_millions("bin_from").alias("bin_from"),
+        _in_millions("bin_to").alias("bin_to"),
+        F.col("row_count").alias("postings"),
+        F.when(per_million < NEGLIGIBLE_DENSITY, 0.0).otherwise(per_million).alias("density"),
+    )
 
 
 def salary_boxplots(postings: DataFrame) -> DataFrame:
     """Box-plot figures, in millions of VND, by level and for the locations with the most salaried postings."""
-    shown = {"level": CHARTED_LEVELS, "location": tuple(leading_values(salaried(postings), "location", LEADING_LOCATIONS))}
-    position = F.coalesce(*(F.when(F.col("field") == field, position_in(shown[field], F.col("category"))) for field in shown))
+    shown = {
+        "level": CHARTED_LEVELS,
+        "location": tuple(leading_values(salaried(postings), "location", LEADING_LOCATIONS)),
+    }
+    position = F.coalesce(
+        *(F.when(F.col("field") == field, position_in(shown[field], F.col("category"))) for field in shown)
+    )
     long = postings.unpivot("salary_avg", list(shown), "field", "category")
     counts = value_counts(long, ["field", "category"], F.col("salary_avg")).withColumn("position", position)
     keys = ["field", "category", "position"]
     figures = (_in_millions(name).alias(name) for name in ("whisker_low", *QUARTILES, "whisker_high"))
-    return box_plots(counts.where(F.col("position") > 0), keys).select(*keys, F.col("n").alias("postings"), *figures, "outliers")
+    return box_plots(counts.where(F.col("position") > 0), keys).select(
+        *keys, F.col("n").alias("postings"), *figures, "outliers"
+    )
 
 
 def salary_outliers(postings: DataFrame) -> DataFrame:
@@ -58,7 +71,9 @@ def salary_median_by_role(postings: DataFrame) -> DataFrame:
     keys = ["job_title_group"]
     medians = quantiles(value_counts(postings.dropna(subset=keys), keys, F.col("salary_avg")), keys, MEDIAN)
     listed = top_ranked(medians.where(F.col("n") >= MIN_POSTINGS_PER_ROLE), "n", "job_title_group", LISTED_ROLES)
-    return listed.select(*keys, "position", F.col("n").alias("postings"), _in_millions("median").alias("median_salary_million"))
+    return listed.select(
+        *keys, "position", F.col("n").alias("postings"), _in_millions("median").alias("median_salary_million")
+    )
 
 
 def salary_experience_fit(postings: DataFrame) -> DataFrame:

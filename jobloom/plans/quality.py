@@ -84,7 +84,10 @@ def categories(raw: DataFrame, cleaned: DataFrame, rules: RuleBook) -> DataFrame
             "level": or_missing(F.col("level")),
         },
     )
-    clean_fields = {"location": "location_bucket", **{name: name for name in ("remote_option", "level", "job_title_group")}}
+    clean_fields = {
+        "location": "location_bucket",
+        **{name: name for name in ("remote_option", "level", "job_title_group")},
+    }
     after = tally(cleaned, {field: or_missing(F.col(column)) for field, column in clean_fields.items()})
     titles = tally(raw, {"job_title_group": or_missing(F.col("job_title"))})
     stages = {
@@ -92,7 +95,9 @@ def categories(raw: DataFrame, cleaned: DataFrame, rules: RuleBook) -> DataFrame
         "clean": after,
         f"raw_title_top{TOP_RAW_TITLES}": titles.orderBy(F.desc("row_count"), "category").limit(TOP_RAW_TITLES),
     }
-    labelled = (counts.select("field", F.lit(stage).alias("stage"), "category", "row_count") for stage, counts in stages.items())
+    labelled = (
+        counts.select("field", F.lit(stage).alias("stage"), "category", "row_count") for stage, counts in stages.items()
+    )
     return reduce(DataFrame.union, labelled)
 
 
@@ -109,7 +114,9 @@ def anomalies(cleaned: DataFrame) -> DataFrame:
         ("other_it_role", F.col("job_title_group") == classify.OTHER_ROLES, F.lit("Review title taxonomy"), 30),
     )
     findings = (
-        F.when(found, F.struct(F.lit(kind).alias("anomaly_type"), detail.alias("detail"), F.lit(size).alias("list_size")))
+        F.when(
+            found, F.struct(F.lit(kind).alias("anomaly_type"), detail.alias("detail"), F.lit(size).alias("list_size"))
+        )
         for kind, found, detail, size in kinds
     )
     suspects = cleaned.select("job_id", "job_title", F.inline(F.array_compact(F.array(*findings))))
@@ -120,14 +127,19 @@ def anomalies(cleaned: DataFrame) -> DataFrame:
 def role_rule_coverage(raw: DataFrame, rules: RuleBook) -> DataFrame:
     """For every role rule: the titled records that it ``matched``, and those it ``decided`` as the first to match."""
     searched = classify.role_text(*(slug(F.col(name)) for name in normalize.ROLE_TEXTS))
-    firing = raw.where(is_filled(F.col("job_title"))).select(classify.firing_role_rules(searched, rules.roles).alias("firing"))
+    titled = raw.where(is_filled(F.col("job_title")))
+    firing = titled.select(classify.firing_role_rules(searched, rules.roles).alias("firing"))
     table = constant(rules.roles, "array<struct<priority bigint, label string>>")
     every_rule = raw.sparkSession.range(0, 1, 1, 1).select(F.inline(table))
     return (
         firing.select(F.posexplode("firing").alias("place", "priority"))
         .unionByName(every_rule, allowMissingColumns=True)
         .groupBy("priority")
-        .agg(F.max("label").alias("label"), F.count("place").alias("matched"), F.count_if(F.col("place") == 0).alias("decided"))
+        .agg(
+            F.max("label").alias("label"),
+            F.count("place").alias("matched"),
+            F.count_if(F.col("place") == 0).alias("decided"),
+        )
     )
 
 
@@ -139,9 +151,13 @@ def label_shift(raw: DataFrame, rules: RuleBook) -> DataFrame:
         "remote_option/before": F.col("remote_option"),
         "remote_option/after": classify.work_mode(F.col("remote_option")),
     }
-    counts = checkpointed(tally(normalize.with_locations(raw, rules), {name: or_missing(label) for name, label in labels.items()}))
+    counts = checkpointed(
+        tally(normalize.with_locations(raw, rules), {name: or_missing(label) for name, label in labels.items()})
+    )
     is_location = F.col("field").startswith("location/")
-    leading = top_per_group(counts.where(is_location), ["field"], [F.desc("row_count"), "category"], TOP_LOCATION_LABELS)
+    leading = top_per_group(
+        counts.where(is_location), ["field"], [F.desc("row_count"), "category"], TOP_LOCATION_LABELS
+    )
     variety = counts.groupBy("field").agg(F.count("*").alias("distinct_labels"))
     # The broadcast side has one row for each of the four tallies.
     shown = leading.drop("position").union(counts.where(~is_location)).join(F.broadcast(variety), "field")
@@ -174,7 +190,12 @@ def source_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     per_file = (
         raw.withColumn("posted", dates.parse_date(F.col("posted_date"), day_first=False))
         .groupBy("source", "file_name")
-        .agg(F.count("*").alias("raw_rows"), _columns_used(), F.min("posted").alias("first"), F.max("posted").alias("last"))
+        .agg(
+            F.count("*").alias("raw_rows"),
+            _columns_used(),
+            F.min("posted").alias("first"),
+            F.max("posted").alias("last"),
+        )
     )
     return with_total_row(
         per_file.unionByName(_clean_counts(cleaned), allowMissingColumns=True),
@@ -212,6 +233,7 @@ def feasibility(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
 def salary_before_and_after(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Histograms of pay as it was quoted, in any currency, and as cleaned, in VND."""
     low, high = F.least("amount_min", "amount_max"), F.greatest("amount_min", "amount_max")
-    before = normalize.with_salary_amounts(raw).select(F.lit("before").alias("stage"), (low / 2 + high / 2).alias("pay"))
+    quoted = normalize.with_salary_amounts(raw)
+    before = quoted.select(F.lit("before").alias("stage"), (low / 2 + high / 2).alias("pay"))
     after = cleaned.select(F.lit("after"), "salary_avg")
     return histogram(value_counts(before.union(after), ["stage"], F.col("pay")), ["stage"], HISTOGRAM_BINS)

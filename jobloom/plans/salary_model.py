@@ -145,7 +145,7 @@ def metrics(scored: DataFrame) -> DataFrame:
 
 
 def compare_feature_sets(postings: DataFrame) -> DataFrame:
-    """The ``metrics`` of the baseline and of the model with work mode and skills, on one split. Needs skills_extracted."""
+    """The ``metrics`` without and with work mode and skills, on one split. Needs skills_extracted."""
     split = split_postings(postings, WITH_SKILLS)
 
     def judged(name: str, features: FeatureSet) -> DataFrame:

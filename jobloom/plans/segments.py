@@ -78,7 +78,9 @@ class Segmentation:
     def _clustered(self) -> DataFrame:
         """The points with their squared_distance and a cluster_id that counts from the largest cluster."""
         fitted = k_means(self._different_points, self._space, self._clusters, self._starts, self._seed)
-        assigned = checkpointed(fitted.assign(self._points.select("job_id", "skill_domain", "traits", "labels", "numbers")))
+        assigned = checkpointed(
+            fitted.assign(self._points.select("job_id", "skill_domain", "traits", "labels", "numbers"))
+        )
         sizes = assigned.groupBy("cluster").agg(-F.count("*"), F.min("job_id")).take(self._clusters)
         largest_first = [cluster for cluster, *_ in sorted(sizes, key=lambda row: row[1:])]
         cluster_id = F.array_position(constant(largest_first, "array<int>"), F.col("cluster")) - 1
@@ -94,8 +96,9 @@ class Segmentation:
 
     def fit(self) -> None:
         """Find the clusters and the plane side by side, for a caller that will need both."""
-        if len(self._space):
-            run_together(self._features.sparkSession, lambda: self._clustered, lambda: self._plane)
+        # Both need the space, so it is found before they part ways.
+        _ = self._space
+        run_together(self._features.sparkSession, lambda: self._clustered, lambda: self._plane)
 
     def imputed(self) -> DataFrame:
         """job_id and the features, with gaps filled by the most frequent value or the median."""

@@ -42,7 +42,9 @@ def with_skills(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def skill_matches(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per posting and skill: job_id, skill, whether it is in_text, and its position."""
-    matches = _with_matches(postings, vocabulary).select("job_id", "skills_extracted", F.size("_in_text").alias("named"))
+    matches = _with_matches(postings, vocabulary).select(
+        "job_id", "skills_extracted", F.size("_in_text").alias("named")
+    )
     return matches.select("job_id", "named", F.posexplode("skills_extracted").alias("place", "skill")).selectExpr(
         "job_id", "skill", "place < named AS in_text", "place + 1 AS position"
     )

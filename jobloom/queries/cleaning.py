@@ -43,7 +43,8 @@ def approx_near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each posting stays, and otherwise which earlier near duplicate stays in its place."""
-    return duplicates.with_verdicts(duplicates.winners(_identified(spark, folder))).select("row_id", "kept", "duplicate_of")
+    winners = duplicates.winners(_identified(spark, folder))
+    return duplicates.with_verdicts(winners).select("row_id", "kept", "duplicate_of")
 
 
 def clean_postings(spark: SparkSession, folder: str) -> DataFrame:

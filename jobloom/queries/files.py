@@ -34,5 +34,6 @@ def load_json_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_to_features(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild everything from the CSV files, and return the cleaned postings with their skill features."""
-    rebuilt = features.rebuild(_files(spark, folder), RuleBook.from_folder(spark, folder), scratch_output(spark, "rebuild"))
+    rules = RuleBook.from_folder(spark, folder)
+    rebuilt = features.rebuild(_files(spark, folder), rules, scratch_output(spark, "rebuild"))
     return rebuilt.table.select(*CLEANED_COLUMNS, *FEATURE_COLUMNS)

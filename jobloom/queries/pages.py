@@ -19,7 +19,8 @@ def _detail_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _crawl(spark: SparkSession, folder: str, board: str) -> DataFrame:
-    return crawl.run(board, _listing_pages(spark, folder), _detail_pages(spark, folder), scratch_output(spark, "crawl")).table
+    output = scratch_output(spark, "crawl")
+    return crawl.run(board, _listing_pages(spark, folder), _detail_pages(spark, folder), output).table
 
 
 def crawl_board_a(spark: SparkSession, folder: str) -> DataFrame:

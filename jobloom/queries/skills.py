@@ -74,4 +74,5 @@ def skill_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def skill_pay(spark: SparkSession, folder: str) -> DataFrame:
     """Which skills pay more, overall and against postings of the same level."""
-    return demand.skill_pay(skills.with_skills(salaried(archive(spark, folder, spread=True)), vocabulary(spark, folder)))
+    paid = salaried(archive(spark, folder, spread=True))
+    return demand.skill_pay(skills.with_skills(paid, vocabulary(spark, folder)))

@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT field, coalesce(label, 'Missing') AS category, count(*) AS postings
-    FROM posting_archive UNPIVOT INCLUDE NULLS (label FOR field IN (source, location, level, job_title_group, company_type))
+    FROM posting_archive UNPIVOT INCLUDE NULLS (label FOR field IN (source, location, level, job_title_group,
+        company_type))
     WHERE field <> 'source' OR label IS NOT NULL
     GROUP BY ALL
 )

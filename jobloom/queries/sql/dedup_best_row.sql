@@ -3,7 +3,8 @@ WITH scored AS (
     SELECT
         source, title_key, company_key, primary_city, row_id,
         4 * has_salary + 2 * (i.posted_date IS NOT NULL)::INT + (i.deadline IS NOT NULL)::INT
-            + (company_industry IS NOT NULL)::INT + (tech_stack IS NOT NULL)::INT + 2 * (i.job_description IS NOT NULL)::INT
+            + (company_industry IS NOT NULL)::INT + (tech_stack IS NOT NULL)::INT
+                + 2 * (i.job_description IS NOT NULL)::INT
             + least(coalesce(length(i.job_description), 0), 5000) / 5000 AS quality,
         salary_avg
     FROM identities i JOIN raw_tidied USING (row_id)

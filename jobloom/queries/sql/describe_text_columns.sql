@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT column_name, cell, count(cell) AS n
-    FROM (SELECT * EXCLUDE (row_id, file_name) FROM raw_postings) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT * EXCLUDE (row_id, file_name) FROM raw_postings)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )
 SELECT

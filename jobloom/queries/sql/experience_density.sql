@@ -11,6 +11,7 @@ WITH samples AS (
 )
 SELECT
     location, level, point, years,
-    list_avg(list_transform(xs, lambda x: exp(-pow((years - x) / bandwidth, 2) / 2))) / (bandwidth * sqrt(2 * pi())) AS density,
+    list_avg(list_transform(xs,
+        lambda x: exp(-pow((years - x) / bandwidth, 2) / 2))) / (bandwidth * sqrt(2 * pi())) AS density,
     bandwidth
 FROM grid

@@ -2,8 +2,10 @@
 WITH ranked AS (
     SELECT
         feature_a, feature_b,
-        0 * x + rank() OVER (PARTITION BY feature_a, feature_b ORDER BY x) + (count(*) OVER (PARTITION BY feature_a, feature_b, x) - 1) / 2 AS rx,
-        0 * y + rank() OVER (PARTITION BY feature_a, feature_b ORDER BY y) + (count(*) OVER (PARTITION BY feature_a, feature_b, y) - 1) / 2 AS ry
+        0 * x + rank() OVER (PARTITION BY feature_a, feature_b ORDER BY x)
+            + (count(*) OVER (PARTITION BY feature_a, feature_b, x) - 1) / 2 AS rx,
+        0 * y + rank() OVER (PARTITION BY feature_a, feature_b ORDER BY y)
+            + (count(*) OVER (PARTITION BY feature_a, feature_b, y) - 1) / 2 AS ry
     FROM feature_value_pairs
     WHERE feature_a NOT LIKE 'salary%' AND feature_b NOT LIKE 'salary%'
 )

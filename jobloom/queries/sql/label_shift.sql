@@ -6,5 +6,6 @@ WITH labels(field, stage, written) AS (
     UNION ALL SELECT 'remote_option', 'after', coalesce(stated, 'unknown') FROM stated_work_mode
 )
 SELECT *, count(*) OVER (PARTITION BY field, stage) AS distinct_labels
-FROM (SELECT field, stage, coalesce(nullif(written, ''), 'Missing') AS label, count(*) AS row_count FROM labels GROUP BY ALL)
+FROM (SELECT field, stage, coalesce(nullif(written, ''), 'Missing') AS label, count(*) AS row_count FROM labels
+    GROUP BY ALL)
 QUALIFY field <> 'location' OR row_number() OVER (PARTITION BY field, stage ORDER BY row_count DESC, label) <= 8

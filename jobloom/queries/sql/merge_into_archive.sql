@@ -4,7 +4,8 @@ WITH stored AS (
         a.*,
         regexp_replace(p.job_title, '[^a-z0-9]+', ' ', 'g') AS title_slug,
         trim(regexp_replace(
-            regexp_replace(title_slug, '\b(junior|middle|mid|senior|lead|principal|staff|intern|fresher|manager)\b', '', 'g'),
+            regexp_replace(title_slug, '\b(junior|middle|mid|senior|lead|principal|staff|intern|fresher|manager)\b',
+                '', 'g'),
             ' +', ' ', 'g'
         )) AS title_key,
         trim(regexp_replace(p.company_name, '[^a-z0-9]+', ' ', 'g')) AS company_key
@@ -17,7 +18,8 @@ WITH stored AS (
         ON o.source IS NOT DISTINCT FROM n.source AND o.location IS NOT DISTINCT FROM n.location
         AND o.title_key = n.title_key AND o.company_key = n.company_key
 )
-SELECT job_id, outcome, source, job_title, job_title_group, company_name, location, company_type, level, salary_avg, posted_date
+SELECT job_id, outcome, source, job_title, job_title_group, company_name, location, company_type, level, salary_avg,
+    posted_date
 FROM (
     SELECT *, 'kept' AS outcome FROM posting_archive WHERE job_id NOT IN (SELECT old_id FROM versions)
     UNION ALL BY NAME

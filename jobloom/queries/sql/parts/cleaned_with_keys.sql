@@ -2,8 +2,10 @@
 -- uses: posting_level, posting_role_group, posting_company_type
 SELECT
     job_id, source, crawl_date, i.job_title, job_title_group, i.company_name, primary_city AS location, primary_city,
-    location_bucket, c.company_type, l.level, e.experience_years, experience_band, i.salary_min, i.salary_max, salary_avg,
-    salary_currency, has_salary, location_list, is_multi_location, w.remote_option, t.remote_option AS remote_option_raw,
+    location_bucket, c.company_type, l.level, e.experience_years, experience_band, i.salary_min, i.salary_max,
+    salary_avg,
+    salary_currency, has_salary, location_list, is_multi_location, w.remote_option,
+    t.remote_option AS remote_option_raw,
     t.tech_stack, t.company_type AS company_type_raw, company_type_inferred, t.company_industry, i.job_description,
     i.posted_date, i.deadline, salary_band, salary_is_estimated, salary_min_original, salary_max_original,
     currency_original, t.location AS location_raw, r.experience_years AS experience_raw, level_inferred,

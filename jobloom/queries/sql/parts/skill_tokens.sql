@@ -1,7 +1,8 @@
 -- The list items of each posting's three texts, in order, with aliases applied.
 -- uses: archive_plain
 WITH texts AS (
-    SELECT job_id, unnest([1, 2, 3]) AS field_no, unnest([tech_stack, job_title, job_description]) AS written FROM archive_plain
+    SELECT job_id, unnest([1, 2, 3]) AS field_no, unnest([tech_stack, job_title, job_description]) AS written
+    FROM archive_plain
 ), pieces AS (
     SELECT job_id, field_no, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
     FROM (SELECT *, regexp_split_to_array(written, '[,;/|]') AS parts FROM texts)

@@ -5,7 +5,8 @@ WITH slugs AS (
 ), searches AS (
     SELECT priority, unnest(searched) AS field, generate_subscripts(searched, 1) AS place FROM company_rules
 ), texts AS (
-    SELECT row_id, priority, string_agg(slug, ' ' ORDER BY place) AS joined FROM slugs JOIN searches USING (field) GROUP BY ALL
+    SELECT row_id, priority, string_agg(slug, ' ' ORDER BY place) AS joined FROM slugs JOIN searches USING (field)
+    GROUP BY ALL
 ), found AS (
     SELECT row_id, arg_min(label, priority) AS label
     FROM texts JOIN company_rules USING (priority)

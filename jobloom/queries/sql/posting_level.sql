@@ -11,7 +11,8 @@ SELECT
         (SELECT arg_min(label, priority) FROM level_rules WHERE contains(stated, keyword)),
         CASE
             WHEN regexp_matches(title, 'truong phong|head of') THEN 'Manager'
-            WHEN regexp_matches(title, 'chuyen gia|expert') OR (contains(title, 'specialist') AND y IS NULL) THEN 'Senior'
+            WHEN regexp_matches(title, 'chuyen gia|expert')
+                OR (contains(title, 'specialist') AND y IS NULL) THEN 'Senior'
         END,
         (SELECT arg_min(label, priority) FROM level_rules WHERE contains(title, keyword)),
         CASE

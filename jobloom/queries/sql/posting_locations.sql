@@ -14,7 +14,8 @@ WITH pieces AS (
         row_id,
         CASE
             WHEN regexp_matches(spelling, 'remote|hybrid|work depending on project|^[0-9]+ noi khac$') THEN 'Others'
-            ELSE coalesce(city, array_to_string(list_transform(string_split(spelling, ' '), lambda w: upper(w[1]) || w[2:]), ' '))
+            ELSE coalesce(city, array_to_string(list_transform(string_split(spelling, ' '),
+                lambda w: upper(w[1]) || w[2:]), ' '))
         END AS label,
         min(place) AS first_place
     FROM spellings LEFT JOIN place_aliases USING (spelling)
@@ -24,7 +25,8 @@ WITH pieces AS (
     SELECT
         row_id,
         list(label ORDER BY first_place) AS cities,
-        arg_min(label, first_place) FILTER (label IN ('Ha Noi', 'Ho Chi Minh', 'Da Nang', 'Can Tho', 'Hai Phong')) AS hub
+        arg_min(label, first_place) FILTER (label IN ('Ha Noi', 'Ho Chi Minh', 'Da Nang', 'Can Tho',
+            'Hai Phong')) AS hub
     FROM labels GROUP BY row_id
 )
 SELECT

@@ -10,5 +10,6 @@ WITH labels(field, stage, label) AS (
     UNION ALL SELECT 'job_title_group', 'raw_title_top25', job_title FROM raw_postings
 )
 SELECT *
-FROM (SELECT field, stage, coalesce(nullif(label, ''), 'Missing') AS category, count(*) AS row_count FROM labels GROUP BY ALL)
+FROM (SELECT field, stage, coalesce(nullif(label, ''), 'Missing') AS category, count(*) AS row_count FROM labels
+    GROUP BY ALL)
 QUALIFY stage <> 'raw_title_top25' OR row_number() OVER (PARTITION BY stage ORDER BY row_count DESC, category) <= 25

@@ -1,9 +1,11 @@
 -- uses: clean_postings, posting_origin
 WITH raw_cells AS (
-    SELECT * FROM (SELECT COLUMNS(* EXCLUDE (row_id, file_name))::VARCHAR FROM raw_postings JOIN posting_origin USING (row_id))
+    SELECT * FROM (SELECT COLUMNS(* EXCLUDE (row_id, file_name))::VARCHAR FROM raw_postings
+        JOIN posting_origin USING (row_id))
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), clean_cells AS (
-    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (location_list[1] AS location_list) FROM clean_postings))
+    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR
+        FROM (SELECT * REPLACE (location_list[1] AS location_list) FROM clean_postings))
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, missing_ratio_raw, missing_ratio_clean

@@ -1,6 +1,7 @@
 -- uses: featured_postings
 WITH both_known AS (
-    SELECT job_title_group, main_framework FROM featured_postings WHERE job_title_group IS NOT NULL AND main_framework IS NOT NULL
+    SELECT job_title_group, main_framework FROM featured_postings
+    WHERE job_title_group IS NOT NULL AND main_framework IS NOT NULL
 ), flows AS (
     SELECT
         job_title_group, main_framework, count(*) AS postings,
@@ -10,7 +11,8 @@ WITH both_known AS (
         AND main_framework IN (SELECT main_framework FROM both_known GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 8)
     GROUP BY job_title_group, main_framework
 ), appearances AS (
-    SELECT *, min(place) OVER (PARTITION BY job_title_group) AS role_place, min(place) OVER (PARTITION BY main_framework) AS framework_place
+    SELECT *, min(place) OVER (PARTITION BY job_title_group) AS role_place,
+        min(place) OVER (PARTITION BY main_framework) AS framework_place
     FROM flows
 )
 SELECT

@@ -4,7 +4,8 @@ WITH texts AS (
 ), numbers AS (
     SELECT
         row_id, side,
-        regexp_replace(replace(replace(regexp_replace(upper(written), '[, ]', '', 'g'), 'VND', ''), 'USD', ''), 'TRIEU|TRIỆU', 'M', 'g') AS bare,
+        regexp_replace(replace(replace(regexp_replace(upper(written), '[, ]', '', 'g'), 'VND', ''), 'USD', ''),
+            'TRIEU|TRIỆU', 'M', 'g') AS bare,
         try_cast(regexp_extract(bare, '[0-9]+(\.[0-9]+)?') AS DOUBLE) AS first_number,
         CASE
             WHEN regexp_full_match(bare, '[0-9]+(\.[0-9]+)?M') THEN first_number * 1e6
@@ -36,6 +37,7 @@ WITH texts AS (
 SELECT
     row_id,
     CASE WHEN unit = 'VND' AND low >= 1e9 THEN low / pow(1e6, floor((log10(low) - 3) / 6)) ELSE low END AS amount_min,
-    CASE WHEN unit = 'VND' AND high >= 1e9 THEN high / pow(1e6, floor((log10(high) - 3) / 6)) ELSE high END AS amount_max,
+    CASE WHEN unit = 'VND' AND high >= 1e9 THEN high / pow(1e6,
+        floor((log10(high) - 3) / 6)) ELSE high END AS amount_max,
     unit AS currency
 FROM priced

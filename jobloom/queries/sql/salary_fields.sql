@@ -16,7 +16,8 @@ SELECT
     CASE WHEN mean IS NOT NULL THEN 'VND' END AS salary_currency,
     (mean IS NOT NULL)::INT AS has_salary,
     CASE
-        WHEN mean < 15e6 THEN '<15M' WHEN mean < 30e6 THEN '15M-30M' WHEN mean < 50e6 THEN '30M-50M' WHEN mean >= 50e6 THEN '>=50M'
+        WHEN mean < 15e6 THEN '<15M' WHEN mean < 30e6 THEN '15M-30M' WHEN mean < 50e6 THEN '30M-50M'
+            WHEN mean >= 50e6 THEN '>=50M'
     END AS salary_band,
     coalesce(lone, false)::INT AS salary_is_estimated,
     low AS salary_min_original, high AS salary_max_original, stated AS currency_original

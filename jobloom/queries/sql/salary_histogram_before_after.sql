@@ -3,7 +3,8 @@ WITH amounts AS (
     SELECT 'before' AS stage, list_avg([amount_min, amount_max]) AS x FROM salary_amounts WHERE x IS NOT NULL
     UNION ALL SELECT 'after', salary_avg FROM clean_postings WHERE salary_avg IS NOT NULL
 ), bounds AS (
-    SELECT stage, min(x) - (min(x) = max(x))::INT / 2 AS low, max(x) + (min(x) = max(x))::INT / 2 AS high FROM amounts GROUP BY stage
+    SELECT stage, min(x) - (min(x) = max(x))::INT / 2 AS low, max(x) + (min(x) = max(x))::INT / 2 AS high FROM amounts
+    GROUP BY stage
 ), counts AS (
     SELECT stage, least(floor(30 * (x - low) / (high - low)), 29)::INT AS bin, count(*) AS n
     FROM amounts JOIN bounds USING (stage) GROUP BY ALL

@@ -10,7 +10,8 @@ WITH occurrences AS MATERIALIZED (
         lambda i: NOT regexp_matches(right(skill || around[i], 1) || left(around[i + 1] || skill, 1), '[a-z0-9]')
     ))
 ), listed AS (
-    SELECT job_id, skill, min([field_no, place]) AS first_place FROM skill_tokens JOIN skill_terms ON token = skill GROUP BY ALL
+    SELECT job_id, skill, min([field_no, place]) AS first_place FROM skill_tokens JOIN skill_terms ON token = skill
+    GROUP BY ALL
 )
 SELECT
     job_id, skill, coalesce(found, false) AS in_text,

@@ -1,10 +1,12 @@
 -- uses: skill_matches
 WITH dated AS (
-    SELECT job_id, date_trunc('month', posted_date)::DATE AS first_day FROM posting_archive WHERE posted_date IS NOT NULL
+    SELECT job_id, date_trunc('month', posted_date)::DATE AS first_day FROM posting_archive
+    WHERE posted_date IS NOT NULL
 ), counts AS (
     SELECT skill, first_day, count(*) AS n FROM dated JOIN skill_matches USING (job_id) GROUP BY ALL
 ), months AS (
-    SELECT first_day, count(*) AS market, (SELECT list(DISTINCT skill) FROM counts) AS skills FROM dated GROUP BY first_day
+    SELECT first_day, count(*) AS market, (SELECT list(DISTINCT skill) FROM counts) AS skills FROM dated
+    GROUP BY first_day
 ), cells AS (
     SELECT skill, first_day, market, coalesce(n, 0) AS n
     FROM (SELECT *, unnest(skills) AS skill FROM months) LEFT JOIN counts USING (skill, first_day)

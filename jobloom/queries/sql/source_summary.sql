@@ -13,8 +13,10 @@ WITH delivered AS (
 )
 SELECT
     is_total, source, files, raw_rows,
-    (SELECT count(DISTINCT field) FROM filled f WHERE is_total OR f.source IS NOT DISTINCT FROM d.source)::INT AS columns_used,
+    (SELECT count(DISTINCT field) FROM filled f
+        WHERE is_total OR f.source IS NOT DISTINCT FROM d.source)::INT AS columns_used,
     first_posted, last_posted,
     (SELECT count(*) FROM clean_postings c WHERE is_total OR c.source IS NOT DISTINCT FROM d.source) AS clean_rows,
-    (SELECT count(salary_avg) FROM clean_postings c WHERE is_total OR c.source IS NOT DISTINCT FROM d.source) AS salaried_rows
+    (SELECT count(salary_avg) FROM clean_postings c
+        WHERE is_total OR c.source IS NOT DISTINCT FROM d.source) AS salaried_rows
 FROM delivered d

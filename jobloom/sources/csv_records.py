@@ -117,7 +117,9 @@ def with_named_fields(records: DataFrame, columns: dict[str, str], *kept: str |
     """``kept``, then a text column for each entry of ``columns``, which maps header names to column names."""
 
     def in_order(fields: Column) -> Column:
-        return F.transform(text_list(columns), lambda name: F.get(fields, F.array_position("header", name).cast("int") - 1))
+        return F.transform(
+            text_list(columns), lambda name: F.get(fields, F.array_position("header", name).cast("int") - 1)
+        )
 
     ordered = records.withColumn("ordered", let(F.col("fields"), in_order))
     return ordered.select(*kept, *(F.get("ordered", place).alias(name) for place, name in enumerate(columns.values())))

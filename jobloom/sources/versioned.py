@@ -36,8 +36,9 @@ class VersionedTable:
     def parts(self) -> list[Part]:
         """The parts that make up the table now, newest first. All other sub-folders may be expired."""
         names = filter(None, map(_PART_NAME.fullmatch, storage.matching_names(self.spark, f"{self.path}/versions-*")))
+        found = (Part(int(name[2]), int(name[1]), f"{self.path}/{name[0]}") for name in names)
         current: list[Part] = []
-        for part in sorted((Part(int(name[2]), int(name[1]), f"{self.path}/{name[0]}") for name in names), reverse=True):
+        for part in sorted(found, reverse=True):
             if (not current or part.last < current[-1].first) and storage.exists(self.spark, f"{part.path}/_SUCCESS"):
                 current.append(part)
         return current

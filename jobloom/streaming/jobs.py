@@ -73,11 +73,19 @@ class FileIngest(StreamJob):
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         rejected = F.when(csv_records.is_overlong(), F.col("fields")).alias("rejected_fields")
         columns = {name: name for name in RAW_COLUMNS}
-        records = csv_records.with_named_fields(csv_records.split_records(arrivals), columns, "file_name", "record_no", rejected)
-        records = normalize.with_dates(normalize.with_salary(normalize.with_origin(records)))
-        records = normalize.with_level(normalize.with_experience(normalize.with_locations(records, self.rules)), self.rules)
         # Good and bad records go through one sink, so that one commit covers both.
-        stored = normalize.with_tidied(records, "job_title", "company_name").select(*self.COLUMNS, "rejected_fields")
+        stored = (
+            csv_records.split_records(arrivals)
+            .transform(csv_records.with_named_fields, columns, "file_name", "record_no", rejected)
+            .transform(normalize.with_origin)
+            .transform(normalize.with_salary)
+            .transform(normalize.with_dates)
+            .transform(normalize.with_locations, self.rules)
+            .transform(normalize.with_experience)
+            .transform(normalize.with_level, self.rules)
+            .transform(normalize.with_tidied, "job_title", "company_name")
+            .select(*self.COLUMNS, "rejected_fields")
+        )
         return stored.writeStream.format("parquet").option("path", self.table_path)
 
     def table(self) -> DataFrame:
@@ -170,7 +178,9 @@ class SkillDemand(_UpsertJob):
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         month = month_label(F.col("posted_date")).alias("month")
         mentions = demand.per_skill(with_skills(arrivals, self.rules.vocabulary), month, "experience_years")
-        return mentions.groupBy(*self._KEY).agg(F.count("*").alias("postings"), F.avg("experience_years").alias("avg_experience"))
+        return mentions.groupBy(*self._KEY).agg(
+            F.count("*").alias("postings"), F.avg("experience_years").alias("avg_experience")
+        )
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return _latest(rows, self._KEY, "postings")

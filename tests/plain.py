@@ -55,7 +55,9 @@ def dropped_for(pairs, order):
 
 def csv_table(content):
     """A CSV text's header and data records."""
-    rows = [row for row in csv.reader(io.StringIO(content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), newline="")) if row]
+    rows = [
+        row for row in csv.reader(io.StringIO(content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), newline="")) if row
+    ]
     return (rows[0], rows[1:]) if rows else ([], [])
 
 
@@ -95,7 +97,9 @@ class Node:
         step, _, rest = selector.partition(" ")
         tag, _, class_name = step.partition(".")
         elements = [node for node in self.descendants() if isinstance(node, Node)]
-        found = [e for e in elements if tag in ("", e.tag) and class_name in ("", *e.attributes.get("class", "").split())]
+        found = [
+            e for e in elements if tag in ("", e.tag) and class_name in ("", *e.attributes.get("class", "").split())
+        ]
         return [e for e in elements if any(e in outer.select(rest) for outer in found)] if rest else found
 
     def text_of(self, selector):

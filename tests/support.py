@@ -18,7 +18,9 @@ def table(spark, name, rows):
 def raw_postings(spark, *records):
     """Raw records with consecutive row ids, from a boarda file unless they say otherwise."""
     defaults = {"file_name": "boarda_jobs_20260401_080000.csv"}
-    return table(spark, "raw_postings", [{"row_id": number, **defaults, **record} for number, record in enumerate(records)])
+    return table(
+        spark, "raw_postings", [{"row_id": number, **defaults, **record} for number, record in enumerate(records)]
+    )
 
 
 def archive(spark, *postings):
@@ -80,7 +82,9 @@ def _same(one, other):
 
 def assert_same_rows(actual, expected):
     """Both sides, DataFrames or lists of dicts, hold the same rows; floats may differ in their last digits."""
-    actual, expected = (sorted(side if isinstance(side, list) else records(side), key=_sort_key) for side in (actual, expected))
+    actual, expected = (
+        sorted(side if isinstance(side, list) else records(side), key=_sort_key) for side in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys()
         differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}

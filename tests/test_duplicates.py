@@ -47,7 +47,9 @@ def test_texts_that_can_reach_the_threshold_share_a_signature_and_have_close_ske
 def test_no_choice_of_letters_that_uses_the_whole_budget_escapes_the_signatures(strength):
     core = "full stack developer"
     of_core = set(SIGNER.signatures(core, strength))
-    assert all(of_core.intersection(SIGNER.signatures(core + "".join(extra), strength)) for extra in combinations(LETTERS, 3))
+    assert all(
+        of_core.intersection(SIGNER.signatures(core + "".join(extra), strength)) for extra in combinations(LETTERS, 3)
+    )
 
 
 def crowded_titles(count, seed):
@@ -79,7 +81,9 @@ def test_pairs_in_a_crowded_block_agree_with_brute_force(spark, rules, limits):
     found = records(duplicates.near_duplicate_pairs(best))
     expected = [(earlier, later, plain.ratio(later, earlier)) for earlier, later in plain.similar_pairs(titles)]
     assert len(expected) > 100
-    assert sorted((titles[row["earlier_id"]], titles[row["later_id"]], row["similarity"]) for row in found) == sorted(expected)
+    assert sorted(
+        (titles[row["earlier_id"]], titles[row["later_id"]], row["similarity"]) for row in found
+    ) == sorted(expected)
 
 
 def test_a_cluster_of_near_copies_is_resolved_exactly_from_few_of_its_pairs(spark, rules, configure, monkeypatch):
@@ -92,12 +96,16 @@ def test_a_cluster_of_near_copies_is_resolved_exactly_from_few_of_its_pairs(spar
         return pairs
 
     monkeypatch.setattr(SimilarityJoin, "_matches", counted_matches)
-    titles = [f"backend developer java spring boot job code {code}" for code in range(1000, 1300)] + crowded_titles(40, seed=6)
+    titles = [
+        f"backend developer java spring boot job code {code}" for code in range(1000, 1300)
+    ] + crowded_titles(40, seed=6)
     days = dict(zip(titles, random.Random(6).choices(range(1, 31), k=len(titles))))
     best = best_of(spark, rules, *({"job_title": title, "posted_date": f"2026-04-{days[title]}"} for title in titles))
     verdicts = records(duplicates.with_verdicts(best))
 
-    pairs = [(earlier, later) for earlier, later in plain.similar_pairs(titles) if abs(days[earlier] - days[later]) <= 14]
+    pairs = [
+        (earlier, later) for earlier, later in plain.similar_pairs(titles) if abs(days[earlier] - days[later]) <= 14
+    ]
     dropped = {titles[row["row_id"]]: titles[row["duplicate_of"]] for row in verdicts if not row["kept"]}
     assert len(verdicts) == len(titles)
     assert dropped == plain.dropped_for(pairs, order=lambda title: title + "|")
@@ -118,10 +126,15 @@ def test_dates_pay_and_blocks_keep_similar_titles_apart(spark, rules):
     rows = []
     for company, (difference, _) in differences.items():
         first = {"company_name": company, "posted_date": "2026-04-01", "salary_min": "10M"}
-        rows += [{**first, "job_title": "Full Stack Developer II"}, {**first, "job_title": "Full Stack Developer", **difference}]
+        rows += [
+            {**first, "job_title": "Full Stack Developer II"},
+            {**first, "job_title": "Full Stack Developer", **difference},
+        ]
     verdicts = records(duplicates.with_verdicts(best_of(spark, rules, *rows)))
     dropped = {row["row_id"]: row["duplicate_of"] for row in verdicts if not row["kept"]}
-    assert dropped == {2 * number + 1: 2 * number for number, (_, matches) in enumerate(differences.values()) if matches}
+    assert dropped == {
+        2 * number + 1: 2 * number for number, (_, matches) in enumerate(differences.values()) if matches
+    }
 
 
 def test_only_kept_rows_drop_others(spark, limits):
@@ -169,6 +182,10 @@ def test_approximate_signatures_seldom_miss_the_weakest_pairs_of_long_titles():
     draw, signer = random.Random(4), Signer(0.92, exact=False)
     titles = [title for title in crowded_titles(2000, seed=5) if len(title) > 50]
     lengthened = [title + "".join(draw.choices(title, k=len(title) * 4 // 23)) for title in titles]
-    missed = sum(set(signer.signatures(one, 1)).isdisjoint(signer.signatures(other, 1)) for one, other in zip(titles, lengthened))
+    missed = sum(
+        set(signer.signatures(one, 1)).isdisjoint(signer.signatures(other, 1)) for one, other in zip(titles, lengthened)
+    )
     assert missed <= 0.02 * len(titles)
-    assert sum(len(signer.signatures(title, 1)) for title in titles) < sum(len(SIGNER.signatures(title, 1)) for title in titles)
+    assert sum(
+        len(signer.signatures(title, 1)) for title in titles
+    ) < sum(len(SIGNER.signatures(title, 1)) for title in titles)

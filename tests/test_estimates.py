@@ -13,20 +13,27 @@ from tests.support import archive, assert_same_rows, raw_postings, records, run_
 
 EXACT_DISTINCT_COUNTS = """
 -- uses: text_keys, posting_origin
-SELECT grouping(source) = 1 AS is_total, source, count(*) AS raw_rows, count(DISTINCT nullif(company_key, '')) AS companies,
+SELECT grouping(source) = 1 AS is_total, source, count(*) AS raw_rows,
+    count(DISTINCT nullif(company_key, '')) AS companies,
     count(DISTINCT nullif(title_key, '')) AS titles, count(DISTINCT job_description) AS descriptions
 FROM text_keys JOIN posting_origin USING (row_id) GROUP BY ROLLUP (source)
 """
 
 
 def test_distinct_counts(spark, samples):
-    sides = records(quality.approx_distinct_counts(spark, samples)), run_sql(samples, sql.completed(EXACT_DISTINCT_COUNTS))
-    estimated, exact = ({(row.pop("is_total"), row.pop("source"), row.pop("raw_rows")): row for row in side} for side in sides)
+    sides = records(
+        quality.approx_distinct_counts(spark, samples)
+    ), run_sql(samples, sql.completed(EXACT_DISTINCT_COUNTS))
+    estimated, exact = (
+        {(row.pop("is_total"), row.pop("source"), row.pop("raw_rows")): row for row in side} for side in sides
+    )
     assert estimated == {key: pytest.approx(counts, rel=0.05, abs=2) for key, counts in exact.items()}
 
 
 def test_distinct_counts_are_zero_without_values(spark):
-    counted = estimates.distinct_counts(raw_postings(spark, {"job_title": "Senior", "job_description": " "}).withColumn("source", F.lit("x")))
+    counted = estimates.distinct_counts(
+        raw_postings(spark, {"job_title": "Senior", "job_description": " "}).withColumn("source", F.lit("x"))
+    )
     assert {tuple(row)[2:] for row in counted.collect()} == {(1, 0, 0, 0)}
 
 
@@ -48,7 +55,9 @@ def test_salary_quartiles(spark, samples):
 def assert_dominant(reported, counts):
     reported, total = dict(reported.collect()), counts.total()
     assert {key for key, count in counts.items() if count >= 0.005 * total} <= reported.keys()
-    assert all(counts[key] >= 0.004 * total and abs(rows - counts[key]) <= 0.001 * total for key, rows in reported.items())
+    assert all(
+        counts[key] >= 0.004 * total and abs(rows - counts[key]) <= 0.001 * total for key, rows in reported.items()
+    )
 
 
 def test_dominant_titles(spark, samples):
@@ -57,8 +66,8 @@ def test_dominant_titles(spark, samples):
 
 
 def test_dominant_titles_stand_out_from_a_tail_longer_than_the_sketch(spark):
-    title = "CASE WHEN id % 200 = 0 THEN 'just enough' WHEN id % 260 = 1 THEN 'too rare' ELSE string(id) END AS job_title"
-    feed = spark.range(200_000).selectExpr(title, "'' AS company_name")
+    title = "CASE WHEN id % 200 = 0 THEN 'just enough' WHEN id % 260 = 1 THEN 'too rare' ELSE string(id) END"
+    feed = spark.range(200_000).selectExpr(f"{title} AS job_title", "'' AS company_name")
     assert_dominant(estimates.dominant_titles(feed), Counter(feed.toArrow()["job_title"].to_pylist()))
 
 
@@ -74,7 +83,9 @@ def test_the_sample_is_repeatable_and_representative(spark, samples):
 
     roles = Counter(row["job_title_group"] for row in sample if row["job_title_group"] is not None)
     named = sorted(roles, key=lambda role: (-roles[role], role))[:8]
-    assert all(row["role_view"] == (row["job_title_group"] if row["job_title_group"] in named else "Other") for row in sample)
+    assert all(
+        row["role_view"] == (row["job_title_group"] if row["job_title_group"] in named else "Other") for row in sample
+    )
 
 
 def test_a_small_table_is_sampled_whole(spark):

@@ -19,7 +19,16 @@ from jobloom.sources.rules import RuleBook
 from jobloom.sources.tables import OutputFolder, read_postings
 from jobloom.sources.versioned import VersionedTable
 from tests import plain
-from tests.support import archive, assert_same_rows, records, run_sql, sample_files, stored_rows, tables_with, write_files
+from tests.support import (
+    archive,
+    assert_same_rows,
+    records,
+    run_sql,
+    sample_files,
+    stored_rows,
+    tables_with,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -37,7 +46,9 @@ def test_rebuilding_equals_loading_then_cleaning_then_adding_features(spark, sam
     loaded = plain.loaded_records(sample_files(samples))
     raw = [{"row_id": number, **row} for number, row in enumerate(loaded)]
     cleaned = run_sql(tables_with(samples, tmp_path / "raw", raw_postings=raw), sql.statement("clean_postings"))
-    features = run_sql(tables_with(samples, tmp_path / "cleaned", posting_archive=cleaned), sql.statement("skill_features"))
+    features = run_sql(
+        tables_with(samples, tmp_path / "cleaned", posting_archive=cleaned), sql.statement("skill_features")
+    )
     by_id = {row["job_id"]: row for row in features}
     assert_same_rows(files.files_to_features(spark, samples), [row | by_id[row["job_id"]] for row in cleaned])
 
@@ -47,11 +58,23 @@ def test_a_rerun_replaces_the_outputs_and_features_can_go_on_from_the_export(spa
     crawl = header + 'Java Dev,30M,20M,"Hanoi, Hue", as is \nSenior Java Dev,,,Ha Noi,\nTester,5,6,,\n'
     output = tmp_path / "out"
     run("clean", table=f"{small_samples}/raw_postings.parquet", rules=small_samples, output=output)
-    figures = run("rebuild", folder=write_files(tmp_path / "in", {"boardb_20260401_080000.csv": crawl}), rules=small_samples, output=output)
+    figures = run(
+        "rebuild",
+        folder=write_files(tmp_path / "in", {"boardb_20260401_080000.csv": crawl}),
+        rules=small_samples,
+        output=output,
+    )
 
     counts = {"raw_rows": 3, "clean_rows": 2, "dropped_rows": 1, "swapped_salaries": 1, "invalid_salaries": 1}
     assert figures == {"loaded_records": 3, "quarantined_records": 0, **counts, "feature_rows": 2, "mean_skills": 0.5}
-    sizes = {"cleaned": 2, "salary_subset": 1, "qa_summary": 11, "qa_missingness": 41, "qa_categories": 15, "qa_anomalies": 3}
+    sizes = {
+        "cleaned": 2,
+        "salary_subset": 1,
+        "qa_summary": 11,
+        "qa_missingness": 41,
+        "qa_categories": 15,
+        "qa_anomalies": 3,
+    }
     assert {name: spark.read.parquet(str(output / name)).count() for name in sizes} == sizes
 
     features = spark.read.parquet(str(output / "features"))
@@ -64,9 +87,26 @@ def test_a_rerun_replaces_the_outputs_and_features_can_go_on_from_the_export(spa
 
 def test_exports_read_back_exactly_except_that_empty_text_is_null(spark, tmp_path):
     # Made-up text with everything that CSV has to quote.
-    texts = ['a,"b"', "back\\slash\\", '\\"', " padded ", "one\ntwo", "one\r\ntwo", "one\rtwo", "#note", "Hà Nội 🍜", '""', "", None]
-    rows = [(text, ["A", "B"][:number], datetime(2026, 4, 1, 8, 0, 0, number), 1e7 / 3) for number, text in enumerate(texts)]
-    postings = spark.createDataFrame(rows, "experience_raw string, location_list array<string>, crawl_date timestamp_ntz, salary_avg double")
+    texts = [
+        'a,"b"',
+        "back\\slash\\",
+        '\\"',
+        " padded ",
+        "one\ntwo",
+        "one\r\ntwo",
+        "one\rtwo",
+        "#note",
+        "Hà Nội 🍜",
+        '""',
+        "",
+        None,
+    ]
+    rows = [
+        (text, ["A", "B"][:number], datetime(2026, 4, 1, 8, 0, 0, number), 1e7 / 3) for number, text in enumerate(texts)
+    ]
+    postings = spark.createDataFrame(
+        rows, "experience_raw string, location_list array<string>, crawl_date timestamp_ntz, salary_avg double"
+    )
     OutputFolder(spark, str(tmp_path)).export_csv("postings", postings)
     expected = postings.replace("", None, "experience_raw")
     assert_same_rows(read_postings(spark, str(tmp_path / "postings.csv")), expected)
@@ -84,11 +124,18 @@ def test_files_that_no_earlier_run_wrote_are_not_replaced(spark, tmp_path, name)
 
 def test_any_table_can_be_cleaned(spark, rules):
     rows = [("Tester", 900, " BoardA feed", "2026-04-01", "first"), ("Tester", 900, "boarda", "never", "second")]
-    loose = spark.createDataFrame(rows, "job_title string, salary_min int, source string, crawl_date string, quality string")
+    loose = spark.createDataFrame(
+        rows, "job_title string, salary_min int, source string, crawl_date string, quality string"
+    )
     cleaned = cleaning.clean(cleaning.prepare_raw(loose), rules)
     assert cleaned.dtypes == [*CLEANED_COLUMNS.items(), ("quality", "string")]
     (row,) = cleaned.collect()
-    assert (row.source, row.crawl_date, row.salary_avg, row.quality) == ("boarda", datetime(2026, 4, 1), 22.5e6, "first")
+    assert (
+        row.source,
+        row.crawl_date,
+        row.salary_avg,
+        row.quality,
+    ) == ("boarda", datetime(2026, 4, 1), 22.5e6, "first")
 
 
 def test_rules_can_be_kept_as_json(spark, tmp_path):
@@ -98,11 +145,18 @@ def test_rules_can_be_kept_as_json(spark, tmp_path):
 
 def test_merging_replaces_versions_survives_a_stop_and_is_idempotent(spark, tmp_path, limits):
     old = archive(spark, {"job_title": "Same id"}, {"job_title": "Stays"}, *[{"job_title": "Senior Tester"}] * 40)
-    new = archive(spark, {"job_title": "Renamed"}, {"job_id": "b", "job_title": "tester"}, {"job_id": "c", "job_title": "Stays", "source": "x"})
+    new = archive(
+        spark,
+        {"job_title": "Renamed"},
+        {"job_id": "b", "job_title": "tester"},
+        {"job_id": "c", "job_title": "Stays", "source": "x"},
+    )
     store = VersionedTable(spark, str(tmp_path))
     store.replace(old)
     with pytest.raises(PySparkException):
-        store.replace(old.withColumn("level", F.when(F.col("job_title") == "Stays", F.raise_error("stopped")).otherwise("")))
+        store.replace(
+            old.withColumn("level", F.when(F.col("job_title") == "Stays", F.raise_error("stopped")).otherwise(""))
+        )
     assert_same_rows(store.read(), old)
 
     outcomes = [(row.job_title, row.outcome) for row in archive_job.run(new, store).table.orderBy("job_id").collect()]
@@ -134,8 +188,12 @@ def test_a_restarted_crawl_adds_only_the_missing_records(spark, run, small_sampl
     assert crawl(small_samples, "stopped") == figures and written("stopped") == after
 
     assert run("load", folder=tmp_path / "stopped", output=tmp_path / "loaded")["loaded_records"] == figures["records"]
-    starts = {(board, page["crawl_started"]) for page in stored_rows(small_samples, "listing_pages") if page["board"] == board}
-    assert set(spark.read.parquet(str(tmp_path / "loaded" / "raw_records")).select("source", "crawl_date").collect()) == starts
+    starts = {
+        (board, page["crawl_started"]) for page in stored_rows(small_samples, "listing_pages") if page["board"] == board
+    }
+    assert set(
+        spark.read.parquet(str(tmp_path / "loaded" / "raw_records")).select("source", "crawl_date").collect()
+    ) == starts
 
 
 def test_the_market_report_writes_every_table(spark, rules, small_samples, tmp_path):
@@ -144,22 +202,39 @@ def test_the_market_report_writes_every_table(spark, rules, small_samples, tmp_p
     written = {path.name: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
     for name in reports.MARKET_TABLES:
         assert_same_rows(written[name], run_sql(small_samples, sql.statement(name)))
-    assert_same_rows(*(written[name].select("cluster_id", "cluster_name", "postings").distinct() for name in ("cluster_profiles", "cluster_map")))
+    assert_same_rows(
+        *(
+            written[name].select("cluster_id", "cluster_name", "postings").distinct()
+            for name in ("cluster_profiles", "cluster_map")
+        )
+    )
 
     sizes = {name: (rows.count(), len(rows.columns)) for name, rows in written.items()}
-    sizes |= {"cleaned": (postings.count(), 18), "features": (postings.count(), 36), "salaried": (cleaning.salaried(postings).count(), 18)}
+    sizes |= {
+        "cleaned": (postings.count(), 18),
+        "features": (postings.count(), 36),
+        "salaried": (cleaning.salaried(postings).count(), 18),
+    }
     assert len(sizes) == 18
     assert {row.dataset: (row.row_count, row.column_count) for row in overview.collect()} == sizes
 
 
 def test_the_call_report_reads_a_csv_log_as_text(spark, run, tmp_path):
     # Made-up calls.
-    log = 'lat,lng,desc,zip,title,timeStamp,twp,addr,e\n1,2,"A ST,\nB ST",00119,EMS: FALL,2026-01-05 07:00:00,,X,1\n1,2,,,Fire,soon,Y,X,1\n'
-    figures = run("call-report", input=Path(write_files(tmp_path, {"log.csv": log})) / "log.csv", output=tmp_path / "out")
+    log = (
+        "lat,lng,desc,zip,title,timeStamp,twp,addr,e\n"
+        '1,2,"A ST,\nB ST",00119,EMS: FALL,2026-01-05 07:00:00,,X,1\n'
+        "1,2,,,Fire,soon,Y,X,1\n"
+    )
+    figures = run(
+        "call-report", input=Path(write_files(tmp_path, {"log.csv": log})) / "log.csv", output=tmp_path / "out"
+    )
     assert (figures["description"], figures["time_stamp"], len(figures)) == (1, 2, 9)
     assert {path.name for path in (tmp_path / "out").iterdir()} == {*reports.CALL_TABLES, "call_column_counts"}
     timed = spark.read.parquet(str(tmp_path / "out" / "call_time_features"))
-    assert set(timed.select("zip", "reason", "day_of_week").collect()) == {("00119", "EMS", "Mon"), (None, "Fire", None)}
+    assert set(
+        timed.select("zip", "reason", "day_of_week").collect()
+    ) == {("00119", "EMS", "Mon"), (None, "Fire", None)}
 
 
 def test_training_from_an_export_gives_the_same_metrics(spark, run, small_samples, tmp_path):

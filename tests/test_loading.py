@@ -40,7 +40,9 @@ def test_sample_csv_files(spark, samples):
 
 
 def test_file_audit(spark, samples):
-    tables = {name: plain.csv_table(content) for name, content in sample_files(samples).items() if name.endswith(".csv")}
+    tables = {
+        name: plain.csv_table(content) for name, content in sample_files(samples).items() if name.endswith(".csv")
+    }
     expected = [
         {
             "file_name": name,
@@ -70,7 +72,12 @@ def scrambled_files(count, length):
 def expected_fields(files):
     tables = {name: plain.csv_table(content) for name, content in files.items()}
     return [
-        {"file_name": name, "record_no": number, "header": [f or None for f in header], "fields": [f or None for f in row]}
+        {
+            "file_name": name,
+            "record_no": number,
+            "header": [f or None for f in header],
+            "fields": [f or None for f in row],
+        }
         for name, (header, rows) in tables.items()
         for number, row in enumerate(rows, 1)
     ]
@@ -92,7 +99,9 @@ def test_large_files_are_read_in_splits_with_the_same_result(spark, tmp_path, co
 
 def test_real_files_with_differing_columns(spark, tmp_path):
     files = {
-        "boardb 50%+ é_20260401_080000.csv": 'level,job_title,Job_Title,job_title,a.b`c\r\nL1,"x\r\ny",X,z,note\r\n1,2,3,4,5,\r\nL3',
+        "boardb 50%+ é_20260401_080000.csv": (
+            'level,job_title,Job_Title,job_title,a.b`c\r\nL1,"x\r\ny",X,z,note\r\n1,2,3,4,5,\r\nL3'
+        ),
         "nested/fair.csv": f'job_title,source\n"{"long, " * 100_000}",web\n',
         "header_only.csv": "job_title\n",
         "empty.csv": "",
@@ -105,7 +114,11 @@ def test_real_files_with_differing_columns(spark, tmp_path):
     assert figures == {"loaded_records": 3, "quarantined_records": 1}
     assert loaded.columns == [*load.ORIGIN_COLUMNS, *RAW_COLUMNS, "extra_Job_Title", "a.b`c", "extra_source"]
     assert_same_rows(loaded.select("file_name", "record_no", *RAW_COLUMNS), plain.loaded_records(files))
-    assert {(row["source"], row["a.b`c"]) for row in records(loaded)} == {("boardb", "note"), ("boardb", None), ("nested fair", None)}
+    assert {(row["source"], row["a.b`c"]) for row in records(loaded)} == {
+        ("boardb", "note"),
+        ("boardb", None),
+        ("nested fair", None),
+    }
     (rejected,) = spark.read.parquet(output.table_path("quarantined_records")).collect()
     assert (rejected.file_name, rejected.record_no) == (next(iter(files)), 2)
 
@@ -120,7 +133,10 @@ def test_a_list_of_files_wins_over_the_folder(spark, tmp_path):
 def test_no_csv_file_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no input folder"):
         Landing.of(spark, folder=str(tmp_path / "absent"))
-    for source in (Landing.of(spark, folder=write_files(tmp_path, {"notes.txt": "x"})), table(spark, "crawl_files", [])):
+    for source in (
+        Landing.of(spark, folder=write_files(tmp_path, {"notes.txt": "x"})),
+        table(spark, "crawl_files", []),
+    ):
         with pytest.raises(FileNotFoundError, match="no .csv file"):
             csv_records.read_records(source)
     assert csv_records.read_records(Landing.of(spark, folder=write_files(tmp_path, {"empty.csv": ""}))).isEmpty()
@@ -130,16 +146,36 @@ def test_json_files_are_valid_as_a_whole_and_members_have_their_type(spark, tmp_
     good = {
         "types.json": json.dumps(
             [
-                {"job_id": 7, "job_title": 'a "b"\n🍜', "salary_min": "5", "salary_max": 2**63, "salary_avg": -(2**63), "x": {}},
+                {
+                    "job_id": 7,
+                    "job_title": 'a "b"\n🍜',
+                    "salary_min": "5",
+                    "salary_max": 2**63,
+                    "salary_avg": -(2**63),
+                    "x": {},
+                },
                 {"experience_years": 1.0, "salary_min": True, "level": ["x"], "skills_extracted": [], "Job_Title": "x"},
-                *({"skills_extracted": tags} for tags in (["b", "a", "b"], ["a", 1], ["a", None], [None], [["a"]], "a", "[]", {})),
+                *(
+                    {"skills_extracted": tags}
+                    for tags in (["b", "a", "b"], ["a", 1], ["a", None], [None], [["a"]], "a", "[]", {})
+                ),
                 {},
             ]
         ),
         "none.json": " [ ]\n",
     }
     # Made-up, deliberately invalid exports.
-    broken = ['[{"job_id": "a"}, {"job', '{"job_id": "a"}', "[{}, null]", "[{}, 1]", "[{}] x", "[{}], [{}]", "[{'a': 1}]", '[{"a": NaN}]', " "]
+    broken = [
+        '[{"job_id": "a"}, {"job',
+        '{"job_id": "a"}',
+        "[{}, null]",
+        "[{}, 1]",
+        "[{}] x",
+        "[{}], [{}]",
+        "[{'a': 1}]",
+        '[{"a": NaN}]',
+        " ",
+    ]
     bad = {f"bad{number}.json": content for number, content in enumerate(broken)}
     output = OutputFolder(spark, str(tmp_path / "out"))
     loaded, _ = load.load_json(Landing.of(spark, folder=write_files(tmp_path / "in", good | bad)), output)

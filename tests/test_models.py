@@ -65,7 +65,9 @@ def test_clusters_have_converged_and_are_as_good_as_twenty_plain_runs(segments,
 def plain_scores(points):
     centred = (points - points.mean()).to_numpy()
     components = np.linalg.svd(centred, full_matrices=False)[2][:2]
-    return centred @ np.array([component * np.sign(component[np.abs(component).argmax()]) for component in components]).T
+    return centred @ np.array(
+        [component * np.sign(component[np.abs(component).argmax()]) for component in components]
+    ).T
 
 
 def test_the_projection_is_on_the_principal_components(segments, points):
@@ -80,7 +82,9 @@ def test_profiles_and_map_follow_from_the_clustering(spark, samples, segments):
     profiles, places = [], []
     for number, members in clusters:
         cluster = {"cluster_id": number, "cluster_name": members["skill_domain"].mode().min(), "postings": len(members)}
-        profiles += [cluster | {"trait": trait, "mean": means[trait][number], "scaled": scaled[trait][number]} for trait in means]
+        profiles += [
+            cluster | {"trait": trait, "mean": means[trait][number], "scaled": scaled[trait][number]} for trait in means
+        ]
         spread = math.sqrt(members[["x", "y"]].var(ddof=0).sum())
         places.append(cluster | {"centre_x": members["x"].mean(), "centre_y": members["y"].mean(), "spread": spread})
     assert_same_rows(segments.profiles(), profiles)
@@ -114,7 +118,9 @@ def plain_predictions(postings, training, texts, extra=None):
 
 
 def test_the_salary_model_is_exact_least_squares(spark, samples):
-    postings, scored = by_job(stored_rows(samples, "posting_archive")), by_job(models.salary_predictions(spark, samples))
+    postings, scored = by_job(stored_rows(samples, "posting_archive")), by_job(
+        models.salary_predictions(spark, samples)
+    )
     training, held_out = scored["split"] == "train", scored["split"] == "test"
     expected, determined = plain_predictions(postings, training, list(salary_model.BASELINE.texts))
 
@@ -131,9 +137,13 @@ def test_the_salary_model_is_exact_least_squares(spark, samples):
 
     compared = {row.pop("feature_set"): row for row in records(models.salary_model_with_skills(spark, samples))}
     skills = pd.get_dummies(by_job(run_sql(samples, sql.statement("skill_matches")))["skill"]).groupby("job_id").sum()
-    richer, _ = plain_predictions(postings, training, list(salary_model.WITH_SKILLS.texts), skills.reindex(postings.index, fill_value=0))
+    richer, _ = plain_predictions(
+        postings, training, list(salary_model.WITH_SKILLS.texts), skills.reindex(postings.index, fill_value=0)
+    )
     for name, predicted in (("baseline", expected), ("with_skills", richer)):
-        assert compared[name].pop("train_rmse") == pytest.approx(((predicted - postings["salary_avg"])[training] ** 2).mean() ** 0.5)
+        assert compared[name].pop("train_rmse") == pytest.approx(
+            ((predicted - postings["salary_avg"])[training] ** 2).mean() ** 0.5
+        )
     assert_same_rows([compared["baseline"]], [sizes | measured])
 
 
@@ -161,7 +171,9 @@ def test_wide_spaces_give_the_same_results_without_a_square_matrix(spark, rules,
     assert not determined.all() and scored["predicted_salary"].between(0, 1.5e8).all()
 
     segments = Segmentation(with_skill_features(postings, rules.vocabulary))
-    np.testing.assert_allclose(by_job(segments.projection()).abs(), np.abs(plain_scores(dense(segments.encoded()))), atol=1e-6)
+    np.testing.assert_allclose(
+        by_job(segments.projection()).abs(), np.abs(plain_scores(dense(segments.encoded()))), atol=1e-6
+    )
 
 
 def test_held_out_salaries_and_storage_order_do_not_influence_the_model(spark):
@@ -176,7 +188,10 @@ def test_effects_recover_what_each_value_adds(spark):
     premium = {"Junior": 0, "Senior": 2e7, "Hue": 0, "a=b": 5e6}
     draw = random.Random(5)
     drawn = [(draw.choice(["Junior", "Junior", "Senior"]), draw.choice(["Hue", "Hue", "a=b"])) for _ in range(100)]
-    rows = [{"level": level, "location": place, "salary_avg": 1e7 + premium[level] + premium[place]} for level, place in drawn]
+    rows = [
+        {"level": level, "location": place, "salary_avg": 1e7 + premium[level] + premium[place]}
+        for level, place in drawn
+    ]
     split = salary_model.split_postings(archive(spark, *rows), salary_model.BASELINE)
     effects = records(salary_model.SalaryModel.fit(split, salary_model.BASELINE).effects(split))
     assert {row["value"]: row["effect"] for row in effects} == pytest.approx(premium, abs=1e-3)
@@ -184,8 +199,12 @@ def test_effects_recover_what_each_value_adds(spark):
 
 
 def test_the_model_uses_the_features_that_there_are_and_needs_ten_salaries(spark):
-    rows = [{"level": "Lead" if number % 2 else "Junior", "salary_avg": 5e7 if number % 2 else 1e7} for number in range(10)]
-    (figures,) = salary_model.metrics(salary_model.predictions(archive(spark, *rows).select("level", "salary_avg"))).collect()
+    rows = [
+        {"level": "Lead" if number % 2 else "Junior", "salary_avg": 5e7 if number % 2 else 1e7} for number in range(10)
+    ]
+    (figures,) = salary_model.metrics(
+        salary_model.predictions(archive(spark, *rows).select("level", "salary_avg"))
+    ).collect()
     assert (figures.n_train, figures.n_test, figures.mae) == (8, 2, pytest.approx(0, abs=1e-3))
     too_few = salary_model.predictions(archive(spark, *rows[:9], {}))
     assert too_few.isEmpty() and salary_model.metrics(too_few).isEmpty()

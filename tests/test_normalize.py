@@ -53,8 +53,26 @@ def test_the_first_hub_is_the_primary_city(spark, rules):
 
 
 def test_amounts(spark):
-    numbers = {"15M": 15e6, "20 triệu": 20e6, "1,500": 1500, "1000 usd": 1000, "2.5k": 2500, "15M-20M": 15, "1.7E+07": 17e6}
-    odd = {"-1": -1, "49.000.000": 49, "$700": 700, "5D": 5, "1e999": None, "NaN": None, "Infinity": None, "": None, None: None}
+    numbers = {
+        "15M": 15e6,
+        "20 triệu": 20e6,
+        "1,500": 1500,
+        "1000 usd": 1000,
+        "2.5k": 2500,
+        "15M-20M": 15,
+        "1.7E+07": 17e6,
+    }
+    odd = {
+        "-1": -1,
+        "49.000.000": 49,
+        "$700": 700,
+        "5D": 5,
+        "1e999": None,
+        "NaN": None,
+        "Infinity": None,
+        "": None,
+        None: None,
+    }
     assert_maps(spark, salary.parse_amount, {**numbers, **odd})
 
 
@@ -73,7 +91,9 @@ def test_currency_is_stated_or_follows_from_size_or_board(spark):
         ({}, (None, None)),
     ]
     raw = normalize.with_origin(raw_postings(spark, *(record for record, _ in cases)))
-    assert outcomes(normalize.with_salary_amounts(raw), "amount_min", "amount_currency") == [wanted for _, wanted in cases]
+    assert outcomes(
+        normalize.with_salary_amounts(raw), "amount_min", "amount_currency"
+    ) == [wanted for _, wanted in cases]
 
 
 def test_salary_ranges_are_ordered_completed_or_cleared(spark):
@@ -85,22 +105,51 @@ def test_salary_ranges_are_ordered_completed_or_cleared(spark):
         ({"salary_min": "501M", "currency": "VND"}, (None, None, None, 0, None, None)),
         ({"salary_min": "10", "salary_max": "20", "currency": "USD"}, (None, None, None, 0, None, None)),
         ({"salary_min": "-1e308", "salary_max": "1e308", "currency": "USD"}, (None, None, None, 0, None, None)),
-        ({"salary_min": "90000", "salary_max": "20000", "currency": "EUR", "file_name": "x"}, (None, None, None, 0, 9e4, "EUR")),
+        (
+            {"salary_min": "90000", "salary_max": "20000", "currency": "EUR", "file_name": "x"},
+            (None, None, None, 0, 9e4, "EUR"),
+        ),
     ]
     parsed = normalize.with_salary(normalize.with_origin(raw_postings(spark, *(record for record, _ in cases))))
-    shown = ("salary_min", "salary_avg", "salary_band", "salary_is_estimated", "salary_min_original", "currency_original")
+    shown = (
+        "salary_min",
+        "salary_avg",
+        "salary_band",
+        "salary_is_estimated",
+        "salary_min_original",
+        "currency_original",
+    )
     assert outcomes(parsed, *shown) == [wanted for _, wanted in cases]
 
 
 def test_experience_years_and_bands(spark):
-    years = {"2-3 years": 2.5, "0 - 0.5": 0.2, "1 - 2.5": 1.8, "1.25": 1.25, "1,5": 3, "9, 2 or 4": 5.5, "none": None, None: None}
+    years = {
+        "2-3 years": 2.5,
+        "0 - 0.5": 0.2,
+        "1 - 2.5": 1.8,
+        "1.25": 1.25,
+        "1,5": 3,
+        "9, 2 or 4": 5.5,
+        "none": None,
+        None: None,
+    }
     assert_maps(spark, experience.parse_years, years)
-    bands = {"0.9": "<1 year", "1": "1-2 years", "3": "3-4 years", "5": "5-8 years", "8": "5-8 years", "8.1": ">8 years", "": None}
+    bands = {
+        "0.9": "<1 year",
+        "1": "1-2 years",
+        "3": "3-4 years",
+        "5": "5-8 years",
+        "8": "5-8 years",
+        "8.1": ">8 years",
+        "": None,
+    }
     assert_maps(spark, lambda text: experience.career_stage(experience.parse_years(text), experience.BANDS), bands)
 
 
 def test_dates_prefer_one_order_and_fall_back_on_the_other(spark):
-    unreadable = dict.fromkeys(["2026-02-30", "2026-13-01", "0000-01-01", "1/1/0000", "13/13/2026", "2026-03-04x", "1/2/26", "", None])
+    unreadable = dict.fromkeys(
+        ["2026-02-30", "2026-13-01", "0000-01-01", "1/1/0000", "13/13/2026", "2026-03-04x", "1/2/26", "", None]
+    )
     either_way = {"2026-3-4": date(2026, 3, 4), " 2026-03-04T25:99 ": date(2026, 3, 4), "25-3-2026": date(2026, 3, 25)}
     either_way |= {"3/25/2026": date(2026, 3, 25), "0001-01-01": date(1, 1, 1), **unreadable}
     assert_maps(spark, partial(dates.parse_date, day_first=False), {"03/04/2026": date(2026, 3, 4), **either_way})
@@ -109,7 +158,9 @@ def test_dates_prefer_one_order_and_fall_back_on_the_other(spark):
 
 def test_times_do_not_depend_on_the_session_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    unreadable = dict.fromkeys(["2026-03-08", "2026-03-08 24:00:00", "2026-03-08 02:30:00\n", "2026-3-8 02:30:00", None])
+    unreadable = dict.fromkeys(
+        ["2026-03-08", "2026-03-08 24:00:00", "2026-03-08 02:30:00\n", "2026-3-8 02:30:00", None]
+    )
     assert_maps(spark, dates.parse_timestamp, {"2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30), **unreadable})
 
 
@@ -123,7 +174,14 @@ def test_a_stated_work_mode_wins_over_the_text(spark):
         {"job_description": "Remote first, HYBRID too"},
         {"location": "Remote"},
     )
-    assert column(normalize.with_work_mode(raw), "remote_option") == ["onsite", "hybrid", "unknown", "remote", "hybrid", "unknown"]
+    assert column(normalize.with_work_mode(raw), "remote_option") == [
+        "onsite",
+        "hybrid",
+        "unknown",
+        "remote",
+        "hybrid",
+        "unknown",
+    ]
 
 
 def test_level_is_stated_or_follows_from_title_or_years(spark, rules):

@@ -34,7 +34,9 @@ def local():
 @pytest.fixture(scope="module")
 def rows(spark, local):
     values = local.astype(object).where(local.notna(), None).to_dict("records")
-    return spark.createDataFrame(values, "id int, key string, x double, y double, constant double, absent double").checkpoint()
+    return spark.createDataFrame(
+        values, "id int, key string, x double, y double, constant double, absent double"
+    ).checkpoint()
 
 
 def groups(local):
@@ -68,7 +70,17 @@ def test_box_plots(rows, local, limits):
         q1, median, q3 = group["x"].quantile([0.25, 0.5, 0.75])
         usual = group["x"][group["x"].between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
         whiskers = {"whisker_low": min(usual.min(), q1), "whisker_high": max(usual.max(), q3)}
-        expected.append({"key": key, "n": len(group), "q1": q1, "median": median, "q3": q3, **whiskers, "outliers": len(group) - len(usual)})
+        expected.append(
+            {
+                "key": key,
+                "n": len(group),
+                "q1": q1,
+                "median": median,
+                "q3": q3,
+                **whiskers,
+                "outliers": len(group) - len(usual),
+            }
+        )
     assert_same_rows(quantiles.box_plots(quantiles.value_counts(rows, ["key"], F.col("x")), ["key"]), expected)
 
 
@@ -77,7 +89,12 @@ def test_correlations_use_the_rows_that_have_both_values(rows, local, limits, me
     names = ["x", "y", "constant", "absent"]
     matrix = local[["x", "y"]].corr(method)
     expected = [
-        {"feature_a": a, "feature_b": b, "n": int((local[a].notna() & local[b].notna()).sum()), "r": matrix.get(a, {}).get(b)}
+        {
+            "feature_a": a,
+            "feature_b": b,
+            "n": int((local[a].notna() & local[b].notna()).sum()),
+            "r": matrix.get(a, {}).get(b),
+        }
         for a in names
         for b in names
     ]
@@ -103,7 +120,9 @@ def test_histograms(rows, local):
 
 
 def test_density_curves_have_an_area_of_one_and_need_two_values(rows, local):
-    curves = pd.DataFrame(records(distributions.density_curves(quantiles.value_counts(rows, ["key"], F.col("x")), ["key"], 200)))
+    curves = pd.DataFrame(
+        records(distributions.density_curves(quantiles.value_counts(rows, ["key"], F.col("x")), ["key"], 200))
+    )
     assert set(groups(curves)) == set(groups(local)) - {"lone"}
     for curve in groups(curves.sort_values("point")).values():
         assert np.trapezoid(curve["density"], curve["at"]) == pytest.approx(1, abs=0.01)
@@ -137,7 +156,9 @@ def test_profiles_and_totals_of_an_empty_table(rows):
 
 def test_frequent_sets_include_those_exactly_at_the_threshold(spark):
     baskets = [["a", "b", "c"]] * 7 + [["a", "d"]] * 6 + [["e", "a"]] * 7 + [[]] * 680
-    found = terms.frequent_sets(spark.createDataFrame([(items,) for items in baskets], "items array<string>"), "items", 5, 100)
+    found = terms.frequent_sets(
+        spark.createDataFrame([(items,) for items in baskets], "items array<string>"), "items", 5, 100
+    )
     assert {"".join(row["items"]): row["is_maximal"] for row in records(found)} == {
         "ab": False,
         "ac": False,

@@ -60,9 +60,13 @@ def fields_on_b(page):
     tags = [tag.text for group in groups for tag in group.select("a.item")]
     return {
         "job_title": body.text_of("h1.job-title"),
-        "company_name": next((plain.tidy(logo.attributes.get("alt")) for logo in page.select(".company-name img")), None),
+        "company_name": next(
+            (plain.tidy(logo.attributes.get("alt")) for logo in page.select(".company-name img")), None
+        ),
         "salary_text": body.text_of(".section-salary .value"),
-        "location": body.text_of(".section-location .value" + (" a" if body.select(".section-location .value a") else "")),
+        "location": body.text_of(
+            ".section-location .value" + (" a" if body.select(".section-location .value a") else "")
+        ),
         "experience_text": body.text_of(".section-experience .value"),
         "deadline": body.text_of(".deadline-date"),
         "job_description": "\n".join(filter(None, map(plain.tidy, lines))) or None,
@@ -75,7 +79,9 @@ def terms_of(board, fields):
     if board == "boarda":
         numbers = [] if "love" in pay else re.findall(r"\d+", pay)
         forms = {r"(\d+) *- *(\d+)\+?": r"\1-\2 years", r"(\d+)\+": r"\1+ years", r"(\d+)": r"\1 years"}
-        years = [match.expand(said) for form, said in forms.items() for match in re.finditer(form + " *(?:year|năm)", demand)]
+        years = [
+            match.expand(said) for form, said in forms.items() for match in re.finditer(form + " *(?:year|năm)", demand)
+        ]
     else:
         numbers, years = re.findall(r"\d+(?:\.\d+)?", pay), [str(int(digits)) for digits in re.findall(r"\d+", demand)]
     currency, unit = ("USD", 1) if "usd" in pay or "$" in pay else ("VND", 1e6)
@@ -90,7 +96,9 @@ def terms_of(board, fields):
 
 def read_fetches(rows):
     """Each different fetch that is a job page, earliest first, with its fields."""
-    for row in sorted({row["fetch_id"]: row for row in rows}.values(), key=lambda row: (row["fetched_at"], row["fetch_id"])):
+    for row in sorted(
+        {row["fetch_id"]: row for row in rows}.values(), key=lambda row: (row["fetched_at"], row["fetch_id"])
+    ):
         page = plain.parse_page(row["html"])
         if row["board"] in job_pages.JOB_MARKERS and page.select(job_pages.JOB_MARKERS[row["board"]]):
             yield row, (fields_on_a if row["board"] == "boarda" else fields_on_b)(page)
@@ -111,12 +119,17 @@ def days_in(label):
     if not re.search(r"\d", age) or "phút" in age or "giờ" in age:
         return 0 if age else None
     count = int(re.search(r"\d+", age)[0])
-    return next((count * days for unit, days in (("ngày", 1), ("tuần", 7), ("tháng", 30)) if unit in age and count <= 9999), None)
+    return next(
+        (count * days for unit, days in (("ngày", 1), ("tuần", 7), ("tháng", 30)) if unit in age and count <= 9999),
+        None,
+    )
 
 
 def read_links(rows):
     links, numbers = {}, Counter()
-    for row in sorted({row["listing_id"]: row for row in rows}.values(), key=lambda row: (row["page_no"], row["listing_id"])):
+    for row in sorted(
+        {row["listing_id"]: row for row in rows}.values(), key=lambda row: (row["page_no"], row["listing_id"])
+    ):
         crawl = row["crawl_id"], row["board"]
         for link, label in cards_on(row["board"], plain.parse_page(row["html"])):
             if url := link.split("?")[0]:
@@ -124,7 +137,13 @@ def read_links(rows):
                     numbers[crawl] += 1
                     days = days_in(label)
                     posted = None if days is None else row["crawl_started"].date() - timedelta(days)
-                    first = {"url": url, "link_no": numbers[crawl], "sightings": 0, "days_ago": days, "posted_date": posted}
+                    first = {
+                        "url": url,
+                        "link_no": numbers[crawl],
+                        "sightings": 0,
+                        "days_ago": days,
+                        "posted_date": posted,
+                    }
                     links[*crawl, url] = row | first
                 links[*crawl, url]["sightings"] += 1
     return links
@@ -172,9 +191,12 @@ def test_crawl_records(spark, samples, fetches, links, board):
     for row, fields in fetches:
         if row["board"] == board and key_of(row) in links:
             days = re.search(r"(\d+) *day|$", (fields.get("posted_text") or "").lower())[1] or 0
-            posted = row["fetched_at"].date() - timedelta(int(days)) if board == "boarda" else links[key_of(row)]["posted_date"]
+            on_page = row["fetched_at"].date() - timedelta(int(days))
+            posted = on_page if board == "boarda" else links[key_of(row)]["posted_date"]
             mode = next((mode for mode in ("remote", "hybrid") if mentions(fields.get("mode_text"), mode)), "onsite")
-            expected.setdefault(key_of(row), row | fields | terms_of(board, fields) | {"posted_date": posted, "remote_option": mode})
+            expected.setdefault(
+                key_of(row), row | fields | terms_of(board, fields) | {"posted_date": posted, "remote_option": mode}
+            )
     found = getattr(queries, f"crawl_board_{board[-1]}")(spark, samples)
     assert found.columns == ["crawl_id", "url", *BOARD_COLUMNS[board]]
     assert_agrees(found, expected.values())
@@ -189,8 +211,17 @@ def test_coverage(spark, samples, fetches, links):
         new = {key[1:] for key in own} - seen
         seen |= new
         page_ids = {page["listing_id"] for page in pages if (page["crawl_id"], page["board"]) == crawl}
-        sets = {"pages": page_ids, "links": own, "new_links": new, "fetched": own & tried, "parsed": own & good, "pending": own - good}
-        expected.append({"crawl_id": crawl[0], "board": crawl[1], **{name: len(members) for name, members in sets.items()}})
+        sets = {
+            "pages": page_ids,
+            "links": own,
+            "new_links": new,
+            "fetched": own & tried,
+            "parsed": own & good,
+            "pending": own - good,
+        }
+        expected.append(
+            {"crawl_id": crawl[0], "board": crawl[1], **{name: len(members) for name, members in sets.items()}}
+        )
     assert_same_rows(queries.crawl_coverage(spark, samples), expected)
 
 
@@ -199,14 +230,18 @@ def test_retry_queue(spark, samples, fetches, links):
     for row in stored_rows(samples, "detail_pages"):
         attempts.get(key_of(row), {})[row["fetch_id"]] = row["fetched_at"]
     expected = [
-        links[key] | {"attempts": len(times), "last_attempt": max(times.values(), default=None)} for key, times in attempts.items()
+        links[key] | {
+            "attempts": len(times),
+            "last_attempt": max(times.values(), default=None),
+        } for key, times in attempts.items()
     ]
     assert_agrees(queries.crawl_retry_queue(spark, samples), expected)
 
 
 def test_comments_scripts_and_look_alikes_are_no_elements():
     markup = """<!DOCTYPE html><!-- <p class="x">comment</p> --><script>'<p class="x">script</p>'</script>
-        <p class="xx" title="a > b">other</p><div><div><p class="y x x" title="&quot;q&quot;">1 &lt; 2<br>ok<style>p {}</style></p></div></div>"""
+        <p class="xx" title="a > b">other</p>
+        <div><div><p class="y x x" title="&quot;q&quot;">1 &lt; 2<br>ok<style>p {}</style></p></div></div>"""
     picks = {"texts": Pick("div p.x"), "titles": Pick("p[title]", attribute="title"), "inside_void": Pick("br p")}
     assert pick_from_page(markup, picks) == {"texts": ["1 < 2 ok"], "titles": ["a > b", '"q"'], "inside_void": []}
 
@@ -217,10 +252,12 @@ def test_odd_job_pages(spark):
         "boarda": [
             '<div class="job-header"><h1></h1></div><p class="header-item"><span>Remote</span><span> </span></p>',
             '<p class="job-header"><h1>A</h1></p><section class="job-content"><h2>JOB\nDescription</h2></section>'
-            '<p class="address"><span>Ward 1, </span></p><p class="employer-info"><b class="fact"><i class="col">Company type</i></b></p>',
+            '<p class="address"><span>Ward 1, </span></p>'
+            '<p class="employer-info"><b class="fact"><i class="col">Company type</i></b></p>',
         ],
         "boardb": [
-            '<p class="company-name"><img><img alt="Second"></p><div class="job-body"></div><h1 class="job-title">Outside</h1>',
+            '<p class="company-name"><img><img alt="Second"></p>'
+            '<div class="job-body"></div><h1 class="job-title">Outside</h1>',
             '<div class="job-body"><div class="desc-item"><h3>Mô tả</h3></div>'
             '<div class="desc-item"><h3>MÔ TẢ</h3><p class="content">a<!-- -->b<br>&nbsp;</p></div>'
             '<p class="section-location"><b class="value">Hue <a></a></b></p></div>',
@@ -238,18 +275,32 @@ def test_odd_job_pages(spark):
 
 
 def test_a_huge_crawl_is_numbered_across_tasks(spark, limits):
-    cards = '<div class="job-card"><h3 data-url="job/{}?from=list"></h3><h3 data-url="?x"></h3><h3 data-url="ad"></h3></div>'
+    titles = "".join(f'<h3 data-url="{url}"></h3>' for url in ("job/{}?from=list", "?x", "ad"))
+    cards = f'<div class="job-card">{titles}</div>'
     crawl = {"crawl_id": 1, "board": "boarda", "crawl_started": datetime(2026, 4, 1)}
-    rows = [crawl | {"listing_id": number, "page_no": number % 7, "html": cards.format(number % 50)} for number in range(80)]
+    rows = [
+        crawl | {"listing_id": number, "page_no": number % 7, "html": cards.format(number % 50)} for number in range(80)
+    ]
     assert_agrees(listings.numbered_links(table(spark, "listing_pages", rows + rows[:9])), read_links(rows).values())
 
 
 def test_phrases(spark):
     ages = {"Đăng 3 ngày trước": 3, "CẬP NHẬT 2 TUẦN": 14, "1 tháng": 30, "99999 giờ": 0, "hôm qua": 0, "2 năm": None}
     assert_maps(spark, phrases.vietnamese_age_in_days, {**ages, "9" * 30 + " ngày": None, "Đăng": None, None: None})
-    assert_maps(spark, phrases.english_age_in_days, {"Posted 2 hours, 3 Days ago": 3, "10000 days": None, "now": 0, None: 0})
-    demands = {"5 years or 2 - 03+ Years": "2-03 years", "1 year, 4+năm": "4+ years", "7years": "7 years", "12 months": None}
+    assert_maps(
+        spark, phrases.english_age_in_days, {"Posted 2 hours, 3 Days ago": 3, "10000 days": None, "now": 0, None: 0}
+    )
+    demands = {
+        "5 years or 2 - 03+ Years": "2-03 years",
+        "1 year, 4+năm": "4+ years",
+        "7years": "7 years",
+        "12 months": None,
+    }
     assert_maps(spark, phrases.experience_phrase, demands)
     assert_maps(spark, phrases.first_integer, {"Dưới 01 năm": "1", "00": "0", "9" * 30: "9" * 30, "Không": None})
     on_b = partial(phrases.pay_range, decimals=True)
-    assert_maps(spark, lambda text: on_b(text)["salary_max"], {"7.5 - 9.5 - 12 triệu": 9.5e6, "Tới 1,500 USD": 1500, "Thoả thuận": None})
+    assert_maps(
+        spark,
+        lambda text: on_b(text)["salary_max"],
+        {"7.5 - 9.5 - 12 triệu": 9.5e6, "Tới 1,500 USD": 1500, "Thoả thuận": None},
+    )

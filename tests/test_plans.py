@@ -64,10 +64,18 @@ def test_similar_titles_meet_in_an_equi_join(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [cleaning.near_duplicate_drop, skills.description_tfidf, skills.skill_pay, market.salary_outliers, quality.dataset_summary],
+    [
+        cleaning.near_duplicate_drop,
+        skills.description_tfidf,
+        skills.skill_pay,
+        market.salary_outliers,
+        quality.dataset_summary,
+    ],
 )
 def test_queries_give_the_same_rows_when_nothing_fits_one_task_or_a_broadcast(spark, small_samples, configure, query):
-    configure({"spark.jobloom.rowsPerTask": 9, "spark.jobloom.broadcastBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(
+        {"spark.jobloom.rowsPerTask": 9, "spark.jobloom.broadcastBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    )
     assert_same_rows(query(spark, small_samples), run_sql(small_samples, sql.statement(query.__name__)))
 
 

@@ -46,11 +46,17 @@ def test_random_texts_agree_with_brute_force(spark, rules):
 
 
 def test_a_skill_at_the_end_of_a_long_description_is_found(spark, rules):
-    assert extracted(spark, rules.vocabulary, {"job_description": "lorem ipsum " * 20_000 + "Rust, K8s"}) == [["rust", "kubernetes"]]
+    assert extracted(
+        spark, rules.vocabulary, {"job_description": "lorem ipsum " * 20_000 + "Rust, K8s"}
+    ) == [["rust", "kubernetes"]]
 
 
 def test_features(spark, rules):
-    postings = archive(spark, {"tech_stack": "Vue, React, Java, Python, Docker", "job_description": "TOEIC 650"}, {"job_title": "Englishman"})
+    postings = archive(
+        spark,
+        {"tech_stack": "Vue, React, Java, Python, Docker", "job_description": "TOEIC 650"},
+        {"job_title": "Englishman"},
+    )
     featured = skills.with_skill_features(postings, rules.vocabulary)
     assert featured.dtypes == [*postings.dtypes, *FEATURE_COLUMNS.items()]
     assert skills.with_skill_features(featured, rules.vocabulary).dtypes == featured.dtypes
@@ -68,7 +74,9 @@ def test_vocabularies_may_be_empty_or_large(spark):
 
 
 def test_unknown_tags_count_once_per_posting(spark, rules):
-    postings = archive(spark, {"tech_stack": ".NET, Java 17, java 17, C, Golang", "company_name": "A"}, {"tech_stack": "Java 17"}, {})
+    postings = archive(
+        spark, {"tech_stack": ".NET, Java 17, java 17, C, Golang", "company_name": "A"}, {"tech_stack": "Java 17"}, {}
+    )
     assert sorted(map(tuple, skills.unknown_tokens(postings, rules.vocabulary).collect())) == [
         ("java 17", 2, 1, True),
         ("net", 1, 1, False),

@@ -24,7 +24,8 @@ SELECT b.*, job_title FROM dedup_best_row b JOIN text_keys USING (row_id)
 """
 DAILY_CALLS = """
 -- uses: timed_calls
-SELECT call_date, reason, count(*) AS calls, count(twp) AS with_twp FROM timed_calls WHERE called_at IS NOT NULL GROUP BY ALL
+SELECT call_date, reason, count(*) AS calls, count(twp) AS with_twp
+FROM timed_calls WHERE called_at IS NOT NULL GROUP BY ALL
 """
 SKILL_DEMAND = """
 -- uses: skill_matches
@@ -39,7 +40,7 @@ FROM identities JOIN posting_level USING (row_id)
 
 
 def deliveries(spark, samples, name, folder):
-    """Let a table's rows land in two shuffled deliveries, the second with a very old file time; yield the stream after each."""
+    """Let a table land in two shuffled deliveries, the second with a very old file time; yield a stream after each."""
     stored = pq.read_table(f"{samples}/{name}.parquet")
     shuffled = stored.take(pa.array(random.Random(1).sample(range(len(stored)), len(stored))))
     folder.mkdir()
@@ -52,10 +53,16 @@ def deliveries(spark, samples, name, folder):
 
 @pytest.mark.parametrize(
     ("job_type", "name", "statement"),
-    [(BestRecords, "raw_postings", BEST_RECORDS), (DailyCalls, "emergency_calls", DAILY_CALLS), (SkillDemand, "posting_archive", SKILL_DEMAND)],
+    [
+        (BestRecords, "raw_postings", BEST_RECORDS),
+        (DailyCalls, "emergency_calls", DAILY_CALLS),
+        (SkillDemand, "posting_archive", SKILL_DEMAND),
+    ],
     ids=["best records", "daily calls", "skill demand"],
 )
-def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(spark, rules, samples, tmp_path, monkeypatch, job_type, name, statement):
+def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(
+    spark, rules, samples, tmp_path, monkeypatch, job_type, name, statement
+):
     def job():
         return job_type(spark, str(tmp_path / "job"), *([] if job_type is DailyCalls else [rules]))
 
@@ -97,7 +104,9 @@ def test_files_are_ingested_once_across_a_restart(spark, rules, samples, tmp_pat
 
 def test_parts_are_folded_together_without_changing_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("jobloom.streaming.upsert.PARTS_PER_MERGE", 2)
-    table = UpsertTable(VersionedTable(spark, str(tmp_path)), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table = UpsertTable(
+        VersionedTable(spark, str(tmp_path)), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
+    )
     for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
         table.upsert(spark.range(0, batch_id + 1, 1, 1).withColumn("n", F.lit(1)), batch_id)
     assert [(part.first, part.last) for part in table.store.parts()] == [(6, 6), (4, 5), (0, 3)]

@@ -19,11 +19,15 @@ def random_texts():
 
 
 def test_tidy_and_slug_agree_with_the_standard_library(spark):
-    established = (chr(code) for code in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(code)) not in ("Cn", "Cs"))
+    established = (
+        chr(code) for code in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(code)) not in ("Cn", "Cs")
+    )
     texts = [*random_texts(), *(f"a{letter}b" for letter in established)]
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
     text = F.col("text")
-    for row in records(frame.select(text, tidy(text).alias("tidy"), slug(text).alias("slug"), is_filled(text).alias("filled"))):
+    for row in records(
+        frame.select(text, tidy(text).alias("tidy"), slug(text).alias("slug"), is_filled(text).alias("filled"))
+    ):
         expected = plain.tidy(row["text"]), plain.slug(row["text"]), plain.tidy(row["text"]) is not None
         assert (row["tidy"], row["slug"], row["filled"]) == expected, ascii(row["text"])
 
@@ -35,11 +39,27 @@ def test_tidying_and_slugging_twice_changes_nothing(spark):
 
 
 def test_title_key_drops_only_whole_seniority_words(spark):
-    titles = ["Senior  Java Dev", "JUNIOR java dev", "Mid/Senior Lead", "Leader of Internal Tools", "Data Lead Engineer", None]
-    assert evaluate(spark, title_key, titles) == ["java dev", "java dev", "", "leader of internal tools", "data engineer", ""]
+    titles = [
+        "Senior  Java Dev",
+        "JUNIOR java dev",
+        "Mid/Senior Lead",
+        "Leader of Internal Tools",
+        "Data Lead Engineer",
+        None,
+    ]
+    assert evaluate(spark, title_key, titles) == [
+        "java dev",
+        "java dev",
+        "",
+        "leader of internal tools",
+        "data engineer",
+        "",
+    ]
 
 
 def test_a_very_long_text_is_processed_whole(spark):
-    frame = spark.range(1).select("id", F.concat(F.repeat(F.lit("Lập trình "), 200_000), F.lit("\n hết!")).alias("text"))
+    frame = spark.range(1).select(
+        "id", F.concat(F.repeat(F.lit("Lập trình "), 200_000), F.lit("\n hết!")).alias("text")
+    )
     assert column(frame.withColumn("text", slug(F.col("text"))), "text", "id") == ["lap trinh " * 200_000 + "het"]
     assert column(frame.withColumn("text", tidy(F.col("text"))), "text", "id") == ["Lập trình " * 200_000 + "hết!"]
