@@ -22,13 +22,14 @@ def run(records: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
     The cleaned table is written first, and everything else is computed from what was written.
     """
     raw = cleaning.prepare_raw(records)
-    cleaned = output.write(CLEANED, cleaning.clean(raw, rules))
+    cleaned, repairs = output.write_all(
+        {CLEANED: lambda: cleaning.clean(raw, rules), "qa_salary_repairs": lambda: quality.salary_repairs(raw)}
+    ).values()
     reports = {
         "qa_summary": lambda: quality.summary(raw, cleaned),
         "qa_missingness": lambda: quality.missingness(raw, cleaned),
         "qa_categories": lambda: quality.categories(raw, cleaned, rules),
         "qa_anomalies": lambda: quality.anomalies(cleaned),
-        "qa_salary_repairs": lambda: quality.salary_repairs(raw),
     }
     written, _, _ = run_together(
         output.spark,
@@ -37,7 +38,7 @@ def run(records: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
         lambda: publish_salary_subset(cleaned, output),
     )
     counts = written["qa_summary"].where(F.col("metric").isin("raw_rows", "clean_rows", "dropped_rows")).take(3)
-    swapped, invalid = written["qa_salary_repairs"].agg(F.sum("swapped"), F.sum("invalid")).first()
+    swapped, invalid = repairs.agg(F.sum("swapped"), F.sum("invalid")).first()
     figures = {metric: int(value) for metric, value in counts}
     return JobResult(cleaned, {**figures, "swapped_salaries": swapped or 0, "invalid_salaries": invalid or 0})
 

@@ -18,6 +18,8 @@ SEEDING_POINTS = 4096
 MAX_STEPS = 300
 # A start has converged when at most this share of the rows would still change cluster.
 SETTLED_SHARE = 0.002
+# A start is given up when this many more steps at its present pace would not make it the best.
+CATCH_UP_STEPS = 30
 
 # Distances are compared to this many decimals, so that true ties always break the same way.
 _DECIMALS = 9
@@ -120,18 +122,25 @@ def _step(points: DataFrame, space: FeatureSpace, centres: np.ndarray, previous:
     return _means(total[:, :, :size], sizes, centres), sizes, total[:, 0, size + 1]
 
 
+def _explained(means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per start, what its means explain of a row; the mean squared distance is a constant less this."""
+    return np.rint((sizes * (means**2).sum(axis=2)).sum(axis=1) / sizes.sum(axis=1) * 10**_DECIMALS)
+
+
 def _refine(points: DataFrame, space: FeatureSpace, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Step every start over all points until it has converged: its final anchors, cluster means and sizes."""
+    """Step every start over all points until it has converged or fallen behind: its anchors, means and sizes."""
     anchors, moving = anchors.copy(), np.arange(len(anchors))
     means, sizes, _ = _step(points, space, anchors, anchors)
     for _ in range(MAX_STEPS):
         next_means, next_sizes, moved = _step(points, space, means[moving], anchors[moving])
-        unsettled = moved > SETTLED_SHARE * sizes[0].sum()
-        moving = moving[unsettled]
+        so_far, reached = _explained(means, sizes), _explained(next_means, next_sizes)
+        in_reach = reached + (reached - so_far[moving]) * CATCH_UP_STEPS >= so_far.max()
+        going_on = (moved > SETTLED_SHARE * sizes[0].sum()) & in_reach
+        moving = moving[going_on]
         if not len(moving):
             break
         anchors[moving] = means[moving]
-        means[moving], sizes[moving] = next_means[unsettled], next_sizes[unsettled]
+        means[moving], sizes[moving] = next_means[going_on], next_sizes[going_on]
     return anchors, means, sizes
 
 
@@ -156,7 +165,6 @@ def k_means(points: DataFrame, space: FeatureSpace, clusters: int, starts: int,
     finally:
         cached.unpersist()
 
-    # The total squared distance is a constant less what the means explain.
-    explained = np.rint((sizes * (means**2).sum(axis=2)).sum(axis=1) / sizes[0].sum() * 10**_DECIMALS)
+    explained = _explained(means, sizes)
     best = max(range(starts), key=lambda start: (np.count_nonzero(sizes[start]), explained[start]))
     return Clustering(space, anchors[best], means[best])

@@ -106,9 +106,9 @@ class SimilarityJoin:
         """The matches among fingerprinted rows or, for ``_two_sides``, between the sides."""
         members = _in_buckets(printed)
         earlier, later = _tiled(members) if crowding else (members.where(_on_side(members, side)) for side in _SIDES)
+        # Both sides use the same columns, so a self-join shuffles them only once.
         meet = (
-            (F.col("earlier.bucket") == F.col("later.bucket"))
-            & (F.col("earlier.block") == F.col("later.block"))
+            F.expr(" AND ".join(f"earlier.{name} = later.{name}" for name in ("bucket", "signature", "block")))
             & may_reach(self.threshold, "earlier", "later")
             & is_own_budget(self.threshold, "earlier", "later")
             & (F.col("earlier.key") < F.col("later.key"))

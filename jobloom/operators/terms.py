@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import let
 from jobloom.operators.joins import join_group_figures
-from jobloom.scratch import checkpointed, checkpointed_with_count
+from jobloom.scratch import checkpointed_with, checkpointed_with_count
 
 
 def _term_counts(words: Column) -> Column:
@@ -40,15 +41,29 @@ def tf_idf(documents: DataFrame, key: str, text: Column) -> DataFrame:
     return weighted.select(key, "term", "tf", "df", weight.alias("tfidf"))
 
 
+def _different_baskets(baskets: DataFrame, items: str) -> DataFrame:
+    """Each different basket once with its ``weight``, as the empty set ``items`` and the sorted ``rest``."""
+    counted = baskets.groupBy(F.sort_array(items).alias("rest")).agg(F.count("*").alias("weight"))
+    return counted.withColumn("items", F.slice("rest", 1, 0))
+
+
+def _extended(subsets: DataFrame) -> DataFrame:
+    """Every way to add one of a basket's later items to a subset of it."""
+    return subsets.select("*", F.posexplode("rest").alias("place", "item")).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "weight",
+    )
+
+
 def co_occurrences(baskets: DataFrame, items: str) -> DataFrame:
     """item_a <= item_b and the ``count`` of baskets with both; an item paired with itself gives its own count.
 
     Meant for items from a fixed vocabulary, which bounds a basket. Equal baskets are expanded once.
     """
-    different = baskets.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
     return (
-        different.select("items", "weight", F.posexplode("items").alias("place", "item_a"))
-        .select("weight", "item_a", F.explode(F.slice("items", F.col("place") + 1, F.size("items"))).alias("item_b"))
+        _extended(_different_baskets(baskets, items))
+        .select("weight", F.get("items", 0).alias("item_a"), F.explode(F.concat("items", "rest")).alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.sum("weight").alias("count"))
     )
@@ -58,15 +73,26 @@ def frequent_sets(baskets: DataFrame, items: str, min_count: int, one_in: int) -
     """The sets of two or more items found in at least ``min_count`` baskets and in one of every ``one_in``.
 
     Returns the sorted ``items``, their count and support, and is_maximal if no frequent set contains them.
+
+    Frequent sets are grown one item per pass and counted by a plain aggregate. Spark's FPGrowth is
+    not used because it gathers all baskets with a popular item in one task.
     """
-    baskets, total = checkpointed_with_count(baskets.select(F.col(items).alias("items")))
+    different, seen = checkpointed_with(_different_baskets(baskets, items), total=F.sum("weight"))
+    total = seen["total"] or 0
     needed = max(min_count, -(-total // one_in))
-    # FPGrowth takes a share and the ceiling of its product with the total; half a basket less keeps that exact.
-    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1)))
-    found = miner.fit(baskets).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
-    sets = checkpointed(found.select(F.sort_array("items").alias("items"), F.col("freq").alias("count")))
+    candidates, levels = _extended(_extended(different)), []
+    while True:
+        counts = candidates.groupBy("items").agg(F.sum("weight").alias("count"))
+        frequent, found = checkpointed_with_count(counts.where(F.col("count") >= needed))
+        levels.append(frequent)
+        # A set of n items can be frequent only if its n subsets of this level are.
+        if found < len(levels) + 2:
+            break
+        growing = candidates.where(F.size("rest") > 0)
+        candidates = _extended(join_group_figures(growing, frequent, ["items"], group_size="count", spread_by=["rest"]))
 
     # Any set inside a frequent set is inside one that is a single item larger.
+    sets = reduce(DataFrame.union, levels)
     subsets = sets.select(F.explode(F.transform("items", lambda item: F.array_remove("items", item))).alias("items"))
     return (
         sets.unionByName(subsets, allowMissingColumns=True)

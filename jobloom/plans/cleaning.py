@@ -1,7 +1,7 @@
 """From raw records to one cleaned row per posting.
 
 Duplicates are resolved on narrow rows of keys, dates and amounts. The long texts are shuffled
-once, by row_id, to meet the survivors, and only those are classified.
+once, by row_id, to meet the best copy of each posting, and only that is classified.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from jobloom.functions import origin
 from jobloom.functions.columns import empty_to_null, named
 from jobloom.functions.text import tidy
-from jobloom.operators.dedup import best_per_key
 from jobloom.operators.quantiles import MEDIAN, quantiles, value_counts
 from jobloom.plans import duplicates, normalize
 from jobloom.schemas import CLEANED_COLUMNS, RAW_COLUMNS
 from jobloom.scratch import checkpointed, staged
+from jobloom.session import run_together
 from jobloom.sources.rules import RuleBook
 
 _BOOKKEEPING = ("row_id", "file_name", "record_no")
@@ -59,21 +59,31 @@ def _with_row_id(records: DataFrame) -> DataFrame:
     return staged(records.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def _winners(raw: DataFrame, rules: RuleBook) -> DataFrame:
+    return duplicates.winners(duplicates.with_identity(raw, rules), *_PARSED_COLUMNS)
+
+
 def surviving_records(raw: DataFrame, rules: RuleBook) -> DataFrame:
     """The keys, job_id, locations, dates and salary of each prepared record that is no duplicate."""
-    judged = duplicates.with_verdicts(duplicates.winners(duplicates.with_identity(raw, rules), *_PARSED_COLUMNS))
-    kept = judged.where("kept").drop("kept", "duplicate_of", "quality", "copies")
-    # Ids have 64 bits, so among billions of postings two different ones can get the same.
-    return best_per_key(kept, ["job_id"], F.col("row_id")).drop("copies")
+    winners = _winners(raw, rules)
+    return winners.join(duplicates.redundant_rows(winners), "row_id", "left_anti")
 
 
 def clean_with_keys(raw: DataFrame, rules: RuleBook) -> DataFrame:
     """The cleaned columns of each surviving record, beside its title_key, company_key and working columns."""
-    survivors = surviving_records(raw, rules)
-    texts = raw.drop(*(name for name in survivors.columns if name != "row_id"))
+    winners = _winners(raw, rules)
+    redundant, postings = run_together(
+        raw.sparkSession, lambda: duplicates.redundant_rows(winners), lambda: _with_texts(winners, raw, rules)
+    )
+    return postings.join(redundant, "row_id", "left_anti")
+
+
+def _with_texts(winners: DataFrame, raw: DataFrame, rules: RuleBook) -> DataFrame:
+    """Give the winners their texts back, tidied, and classify them."""
+    texts = raw.drop(*(name for name in winners.columns if name != "row_id"))
     as_stated = {f"{name}_raw": tidy(F.col(name)) for name in ("location", "remote_option", "company_type")}
     return (
-        texts.join(survivors.hint("merge"), "row_id")
+        texts.join(winners.hint("merge"), "row_id")
         .withColumns({**as_stated, "experience_raw": F.col("experience_years"), "location": F.col("primary_city")})
         .transform(normalize.with_work_mode)
         .transform(normalize.with_experience)

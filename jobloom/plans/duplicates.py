@@ -9,7 +9,8 @@ from jobloom.functions.text import is_filled, tidy
 from jobloom.operators.dedup import best_per_key
 from jobloom.operators.similarity_join import SimilarityJoin
 from jobloom.plans import normalize
-from jobloom.scratch import checkpointed
+from jobloom.scratch import checkpointed, checkpointed_with_count
+from jobloom.session import run_together
 from jobloom.sources.rules import RuleBook
 
 # Records that agree in these are copies of one posting.
@@ -91,10 +92,29 @@ def near_duplicate_pairs(best: DataFrame, *, exact: bool = True) -> DataFrame:
     return _title_join(exact=exact).pairs(_in_blocks(best))
 
 
+def _near_duplicates(best: DataFrame) -> DataFrame:
+    return _title_join().duplicates(_in_blocks(best)).withColumnRenamed("id", "row_id")
+
+
 def with_verdicts(best: DataFrame) -> DataFrame:
     """Add ``kept`` to ``winners``, and for the others ``duplicate_of``, the row_id that stays in their place."""
-    dropped = _title_join().duplicates(_in_blocks(best)).withColumnRenamed("id", "row_id")
-    return best.join(dropped, "row_id", "left").withColumn("kept", F.isnull("duplicate_of"))
+    return best.join(_near_duplicates(best), "row_id", "left").withColumn("kept", F.isnull("duplicate_of"))
+
+
+def redundant_rows(best: DataFrame) -> DataFrame:
+    """The row_id of the ``winners`` that go: near duplicates, and all but the first of the rest that share a job_id.
+
+    Ids have 64 bits, so among billions of postings a few different ones do get the same.
+    """
+    holders = best.groupBy("job_id").count().where(F.col("count") > 1)
+    near, (shared_ids, any_shared) = run_together(
+        best.sparkSession, lambda: _near_duplicates(best).select("row_id"), lambda: checkpointed_with_count(holders)
+    )
+    if not any_shared:
+        return near
+    rivals = checkpointed(best.join(shared_ids, "job_id", "left_semi").join(near, "row_id", "left_anti"))
+    firsts = rivals.groupBy("job_id").agg(F.min("row_id").alias("row_id"))
+    return near.union(rivals.join(firsts, "row_id", "left_anti").select("row_id"))
 
 
 def cross_board_duplicates(postings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import empty_to_null
@@ -18,10 +18,14 @@ QUANTILE_ACCURACY = 1_000
 TITLE_COUNTERS = 10_000
 # Halfway between the share at which a title must be reported and that below which it must not.
 DOMINANT_SHARE = 0.0045
-# The tasks' title sketches are merged in this many groups first, so that no task merges them all.
+# The tasks' sketches are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def distinct_counts(raw: DataFrame) -> DataFrame:
     """Per source and in total: the rows, and about how many different companies, titles and descriptions."""
     counted = {"companies": "company_key", "titles": "title_key", "descriptions": "job_description"}
@@ -31,7 +35,7 @@ def distinct_counts(raw: DataFrame) -> DataFrame:
         for name, column in counted.items()
     )
     return with_total_row(
-        texts.groupBy("source").agg(F.count("*").alias("raw_rows"), *sketches),
+        texts.groupBy("source", _merge_group()).agg(F.count("*").alias("raw_rows"), *sketches),
         "source",
         F.coalesce(F.sum("raw_rows"), F.lit(0)).alias("raw_rows"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
@@ -51,9 +55,9 @@ def salary_quartiles(postings: DataFrame) -> DataFrame:
 def dominant_titles(raw: DataFrame) -> DataFrame:
     """The title keys with about half a percent of the rows or more, and their estimated_rows."""
     keys = normalize.with_text_keys(raw).select(empty_to_null(F.col("title_key")).alias("key"))
-    # Sketches skip nulls, and merging needs at least one sketch even if there are no records.
+    # Merging needs at least one sketch even if there are no records. Null keys are dropped from the result.
     keys = keys.union(raw.sparkSession.range(0, 1, 1, 1).select(F.lit(None)))
-    sketches = keys.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+    sketches = keys.groupBy(_merge_group()).agg(
         F.count("key").alias("counted"),
         F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(TITLE_COUNTERS)).alias("sketch"),
     )
@@ -66,4 +70,5 @@ def dominant_titles(raw: DataFrame) -> DataFrame:
         merged.select("counted", F.inline(leaders).alias("title_key", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("counted") * DOMINANT_SHARE)
         .drop("counted")
+        .dropna()
     )

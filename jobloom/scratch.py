@@ -20,10 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session without that setting falls back to a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark))
+        in_use = context.getCheckpointDir()
+        if in_use is None or (configured and not in_use.startswith(storage.qualified(spark, configured))):
+            context.setCheckpointDir(configured or _local_folder(spark))
         return context.getCheckpointDir()
 
 

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

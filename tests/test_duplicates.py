@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from jobloom.functions.similarity import Signer, letter_sketch, matched_characters
 from jobloom.operators.dedup import keep_first
@@ -14,7 +15,7 @@ from jobloom.operators.similarity_join import SimilarityJoin
 from jobloom.plans import cleaning, duplicates, normalize
 from jobloom.queries import cleaning as queries
 from tests import plain
-from tests.support import assert_same_rows, raw_postings, records
+from tests.support import assert_same_rows, column, raw_postings, records
 
 SIGNER = Signer(0.92)
 LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789 "
@@ -168,6 +169,13 @@ def test_cleaning_ignores_storage_order_and_later_copies(spark, rules, small_sam
     assert_same_rows(*(cleaning.clean(cleaning.prepare_raw(raw), rules) for raw in (stored, with_copies)))
 
 
+def test_of_kept_rows_that_share_an_id_the_first_stays(spark, rules, monkeypatch):
+    monkeypatch.setattr(duplicates, "_job_id", lambda: F.left("title_key", F.lit(4)))
+    titles = ["Full Stack Developer", "Full Stack Developer II", "Full Time Tester", "Data Analyst"]
+    raw = normalize.with_origin(raw_postings(spark, *({"job_title": title} for title in titles)))
+    assert column(cleaning.clean(raw, rules), "job_title", "job_id") == ["Data Analyst", "Full Stack Developer II"]
+
+
 def test_the_approximate_search_finds_nearly_all_pairs_and_no_others(spark, sample_root):
     folder = str(sample_root / "sf0.01")
     exact, approximate = (

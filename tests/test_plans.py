@@ -57,9 +57,15 @@ def test_copies_and_top_lists_are_reduced_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(calls.call_top_places))
 
 
-def test_similar_titles_meet_in_an_equi_join(plan_of):
+def test_cleaning_shuffles_the_long_texts_once(plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(cleaning._cleaned))
+    assert sum("job_description" in columns for columns in shuffled) == 1
+
+
+def test_similar_titles_meet_in_an_equi_join_over_one_shuffle(plan_of, configure):
+    configure({"spark.sql.adaptive.enabled": False})
     plan = plan_of(cleaning.near_duplicate_pairs)
-    assert "SortMergeJoin" in plan and not re.search("Cartesian|NestedLoop", plan)
+    assert "SortMergeJoin" in plan and "ReusedExchange" in plan and not re.search("Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize(
