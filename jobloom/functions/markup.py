@@ -2,16 +2,17 @@
 
 This is the one step of page parsing that runs in Python, since Spark has no HTML functions. It
 returns every match as it stands; choosing among matches and tidying them is left to Spark.
-Pages are taken as a browser writes them: tags balance and attribute values are in double quotes.
+Pages are taken as a browser writes them: balanced lower-case tags, attribute values in double quotes.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r'([^\s="/]+)(?:\s*=\s*"([^"]*)")?')
+_CLASS = re.compile(r'(?:[^"]*"[^"]*")*?[^"]*?\sclass="([^"]*)"')
 _SELECTOR_STEP = re.compile(r"(?=\S)([\w-]*)(?:\.([\w-]+))?(?:\[([\w-]+)\])?")
 
 
@@ -49,6 +51,11 @@ class Pick:
     separate_nodes: bool = False
     nearest_ancestor: str | None = None
 
+    @cached_property
+    def steps(self) -> list[tuple[str, str, str]]:
+        """The tag, class and attribute of each step; what a step leaves open is empty."""
+        return _SELECTOR_STEP.findall(self.selector)
+
     def arrow_type(self) -> pa.DataType:
         """The type of the list of this pick's matches."""
         if self.parts:
@@ -56,76 +63,80 @@ class Pick:
         return pa.list_(pa.list_(pa.string()) if self.separate_nodes else pa.string())
 
 
-@dataclass(slots=True)
-class _Element:
-    number: int
-    tag: str
-    attributes: dict[str, str]
-    parent: _Element | None
-    first_text: int
-    end_text: int | None = None
-    last_descendant: float = float("inf")
-
-
 class _Page:
-    """A page's text nodes in order, and its elements indexed by tag and by class."""
+    """A page's text nodes and elements, each numbered in order, with an index by tag and by class.
+
+    Element 0 is the page itself. An element's descendants are the numbers up to its end.
+    """
 
     def __init__(self, markup: str):
-        self.texts: list[str] = []
-        self.index: dict[str, list[_Element]] = defaultdict(list)
-        self.root = current = _Element(0, "", {}, None, 0)
-        count = 0
+        texts, index = [], defaultdict(list)
+        # Per element: its tag, its attributes as written, its parent and its first text node.
+        elements: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
+        # Per closed element: the numbers of the first element and the first text node after it.
+        ends: dict[int, tuple[int, int]] = {}
+        current = 0
         for text, _, closing, tag, attributes in _TOKEN.findall(markup):
-            tag = tag.lower()
             if text:
-                self.texts.append(text)
-            elif closing and tag == current.tag:
-                current.end_text, current.last_descendant = len(self.texts), count
-                current = current.parent
-            elif tag and not closing:
-                count += 1
-                element = _Element(count, tag, dict(_ATTRIBUTE.findall(attributes)), current, len(self.texts))
-                self.index[tag].append(element)
-                for name in element.attributes.get("class", "").split():
-                    self.index["." + name].append(element)
-                if tag not in _VOID_TAGS:
-                    current = element
-
-    def select(self, scope: _Element, selector: str) -> list[_Element]:
+                texts.append(text)
+            elif closing:
+                if tag == elements[current][0]:
+                    ends[current] = len(elements), len(texts)
+                    current = elements[current][2]
+            elif tag:
+                number = len(elements)
+                elements.append((tag, attributes, current, len(texts)))
+                index[tag].append(number)
+                if attributes and (classes := _CLASS.match(attributes)):
+                    for name in classes[1].split():
+                        index["." + name].append(number)
+                if tag in _VOID_TAGS:
+                    ends[number] = number + 1, len(texts)
+                else:
+                    current = number
+        self.texts, self.elements, self.index = texts, elements, index
+        self.ends = defaultdict(lambda: (len(elements), len(texts)), ends)
+
+    def attributes(self, element: int) -> dict[str, str]:
+        """An element's attributes, with entities not yet decoded."""
+        return dict(_ATTRIBUTE.findall(self.elements[element][1]))
+
+    def select(self, scope: int, pick: Pick) -> list[int]:
         """The elements inside ``scope`` that match, in page order."""
         matches = [scope]
-        for tag, class_name, attribute in _SELECTOR_STEP.findall(selector):
-            candidates, inside = self.index["." + class_name if class_name else tag], {}
+        for tag, class_name, attribute in pick.steps:
+            candidates, inside = self.index["." + class_name if class_name else tag], set()
             for outer in matches:
-                start = bisect_right(candidates, outer.number, key=lambda element: element.number)
-                end = bisect_right(candidates, outer.last_descendant, key=lambda element: element.number)
-                inside.update((element.number, element) for element in candidates[start:end])
-            matches = [
-                e for e in inside.values() if tag in ("", e.tag) and (not attribute or attribute in e.attributes)
-            ]
+                inside.update(
+                    candidates[bisect_right(candidates, outer) : bisect_left(candidates, self.ends[outer][0])]
+                )
+            matches = sorted(inside)
+            if tag and class_name:
+                matches = [element for element in matches if self.elements[element][0] == tag]
+            if attribute:
+                matches = [element for element in matches if attribute in self.attributes(element)]
         return matches
 
-    def read(self, element: _Element | None, pick: Pick):
+    def read(self, element: int, pick: Pick) -> dict | list | str | None:
         """The value that ``pick`` asks of one match."""
-        while element and pick.nearest_ancestor not in (None, element.tag):
-            element = element.parent
-        if element is None:
-            return None
+        while pick.nearest_ancestor and self.elements[element][0] != pick.nearest_ancestor:
+            if not element:
+                return None
+            element = self.elements[element][2]
         if pick.parts:
             return {
-                name: [self.read(match, part) for match in self.select(element, part.selector)]
+                name: [self.read(match, part) for match in self.select(element, part)]
                 for name, part in pick.parts.items()
             }
         if pick.attribute:
-            return unescape(element.attributes.get(pick.attribute, ""))
-        nodes = [unescape(text) for text in self.texts[element.first_text : element.end_text]]
-        return nodes if pick.separate_nodes else " ".join(nodes)
+            return unescape(self.attributes(element).get(pick.attribute, ""))
+        nodes = self.texts[self.elements[element][3] : self.ends[element][1]]
+        return list(map(unescape, nodes)) if pick.separate_nodes else unescape(" ".join(nodes))
 
 
 def pick_from_page(markup: str | None, picks: Mapping[str, Pick]) -> dict[str, list]:
     """The matches of each named pick in one page; a missing page has none."""
-    page = _Page(markup or "")
-    return page.read(page.root, Pick("", parts=picks))
+    return _Page(markup or "").read(0, Pick("", parts=picks))
 
 
 def pick_all(markup: Column, picks: Mapping[str, Pick]) -> Column:

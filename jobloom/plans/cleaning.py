@@ -69,11 +69,12 @@ def surviving_records(raw: DataFrame, rules: RuleBook) -> DataFrame:
     return winners.join(duplicates.redundant_rows(winners), "row_id", "left_anti")
 
 
-def clean_with_keys(raw: DataFrame, rules: RuleBook) -> DataFrame:
+def clean_with_keys(raw: DataFrame, rules: RuleBook, *, salaried_only: bool = False) -> DataFrame:
     """The cleaned columns of each surviving record, beside its title_key, company_key and working columns."""
     winners = _winners(raw, rules)
+    wanted = salaried(winners) if salaried_only else winners
     redundant, postings = run_together(
-        raw.sparkSession, lambda: duplicates.redundant_rows(winners), lambda: _with_texts(winners, raw, rules)
+        raw.sparkSession, lambda: duplicates.redundant_rows(winners), lambda: _with_texts(wanted, raw, rules)
     )
     return postings.join(redundant, "row_id", "left_anti")
 
@@ -95,10 +96,13 @@ def _with_texts(winners: DataFrame, raw: DataFrame, rules: RuleBook) -> DataFram
     )
 
 
-def clean(raw: DataFrame, rules: RuleBook) -> DataFrame:
-    """The cleaned table of prepared records: the ``CLEANED_COLUMNS``, then any extra input columns."""
+def clean(raw: DataFrame, rules: RuleBook, *, salaried_only: bool = False) -> DataFrame:
+    """The cleaned table of prepared records: the ``CLEANED_COLUMNS``, then any extra input columns.
+
+    With ``salaried_only``, duplicates are still sought among all records, but the others are not classified.
+    """
     extras = ["extras.*"] if "extras" in raw.columns else []
-    return clean_with_keys(raw, rules).select(*CLEANED_COLUMNS, *extras)
+    return clean_with_keys(raw, rules, salaried_only=salaried_only).select(*CLEANED_COLUMNS, *extras)
 
 
 def salaried(postings: DataFrame) -> DataFrame:

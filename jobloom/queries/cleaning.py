@@ -55,7 +55,8 @@ def clean_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the cleaned postings that have a usable salary."""
-    return clean_job.publish_salary_subset(_cleaned(spark, folder), scratch_output(spark, "salaries"))
+    paid = cleaning.clean(raw_with_origin(spark, folder), RuleBook.from_folder(spark, folder), salaried_only=True)
+    return clean_job.publish_salary_subset(paid, scratch_output(spark, "salaries"))
 
 
 def cross_board_duplicates(spark: SparkSession, folder: str) -> DataFrame:
