@@ -11,7 +11,7 @@ from jobloom.plans import cleaning, quality
 from jobloom.session import run_together
 from jobloom.sources.landing import Landing
 from jobloom.sources.rules import RuleBook
-from jobloom.sources.tables import OutputFolder
+from jobloom.sources.tables import OutputFolder, read_parquet
 
 CLEANED = "cleaned"
 
@@ -46,7 +46,7 @@ def run(records: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
 def run_on_files(files: Landing | DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
     """Load crawl CSV files, then clean their records; duplicates are found across all files."""
     loaded = load.load_csv(files, output)
-    cleaned = run(loaded.table, rules, output)
+    cleaned = run(read_parquet(output.spark, output.table_path(load.RAW_RECORDS)), rules, output)
     return JobResult(cleaned.table, {**loaded.figures, **cleaned.figures})
 
 

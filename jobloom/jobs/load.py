@@ -16,6 +16,7 @@ from jobloom.sources import csv_records, json_records
 from jobloom.sources.landing import Landing
 from jobloom.sources.tables import OutputFolder
 
+RAW_RECORDS = "raw_records"
 ORIGIN_COLUMNS = ("file_name", "record_no", "source", "crawl_date")
 
 
@@ -34,8 +35,8 @@ def load_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
         columns = {**{name: name for name in RAW_COLUMNS}, **extras}
         return csv_records.with_named_fields(normalize.with_origin(records.where(~overlong)), columns, *ORIGIN_COLUMNS)
 
-    tables = output.write_all({"raw_records": accepted, "quarantined_records": lambda: records.where(overlong)})
-    return JobResult(tables["raw_records"], figures)
+    tables = output.write_all({RAW_RECORDS: accepted, "quarantined_records": lambda: records.where(overlong)})
+    return JobResult(tables[RAW_RECORDS], figures)
 
 
 def load_json(files: Landing | DataFrame, output: OutputFolder) -> JobResult:

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.session import is_local
 from jobloom.sources import storage
 
 _choosing_folder = threading.Lock()
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     folder = "file:" + tempfile.mkdtemp(prefix="jobloom-")
     storage.remove_at_exit(spark, folder)

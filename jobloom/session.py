@@ -32,11 +32,19 @@ DEFAULT_SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with the library's settings; ``settings`` override them."""
     builder = SparkSession.builder.appName("jobloom").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 

@@ -53,7 +53,7 @@ def split_records(files: DataFrame) -> DataFrame:
         .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         # Files differ greatly in size, and the costly work on their records is still to come.
-        .repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name", "record_no")
+        .repartition("file_name", "record_no")
         .select("file_name", F.col("record_no").cast("long"), "header", _fields(F.col("record")).alias("fields"))
     )
 
