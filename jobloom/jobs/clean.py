@@ -19,7 +19,7 @@ CLEANED = "cleaned"
 def run(records: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
     """Clean a table of raw records, which may lack some raw columns and have others.
 
-    The cleaned table is written first, and everything else is computed from what was written.
+    The subset, the exports and the reports read the cleaned table as written, so it is computed once.
     """
     raw = cleaning.prepare_raw(records)
     cleaned, repairs = output.write_all(

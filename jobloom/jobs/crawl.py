@@ -12,6 +12,9 @@ from jobloom.sources import storage
 from jobloom.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, OutputFolder
 from jobloom.sources.versioned import VersionedTable
 
+# By default files are published when a job ends, and those that a killed run left behind would go out with them.
+_PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+
 
 def run(board: str, listing_pages: DataFrame, detail_pages: DataFrame, output: OutputFolder) -> JobResult:
     """Append each crawl's records to ``<board>/crawl=<board>_jobs_YYYYMMDD_HHMMSS``, ready for the load job.
@@ -43,4 +46,5 @@ def _append_missing(records: DataFrame, path: str) -> None:
         of_these_crawls = written.join(records.select("crawl").distinct(), "crawl", "left_semi")
         records = records.exceptAll(of_these_crawls.select(*records.columns))
     # Rebalancing gives a small crawl one file and splits a large one over several tasks.
-    records.hint("rebalance", "crawl").write.mode("append").partitionBy("crawl").options(**CSV_WRITE_OPTIONS).csv(path)
+    writer = records.hint("rebalance", "crawl").write.mode("append").partitionBy("crawl")
+    writer.options(**CSV_WRITE_OPTIONS, **_PUBLISH_PER_TASK).csv(path)

@@ -10,6 +10,7 @@ import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
+_PACKAGE = _FOLDER.parents[1]
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
@@ -19,7 +20,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The complete statement for a query."""
+    """The complete statement for a query, a shared part or a stream's table."""
     return completed(_text(name))
 
 
@@ -39,4 +40,4 @@ def completed(select: str) -> str:
 
 
 def _text(name: str) -> str:
-    return next(_FOLDER.rglob(f"{name}.sql")).read_text(encoding="utf-8")
+    return next(_PACKAGE.rglob(f"{name}.sql")).read_text(encoding="utf-8")

@@ -4,14 +4,13 @@ WITH texts AS (
 ), readings AS (
     SELECT
         row_id, is_deadline,
-        regexp_extract(written, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]|$)', ['y', 'm', 'd']) AS iso,
-        regexp_extract(written, '^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})$', ['a', 'b', 'y']) AS short,
-        try(make_date(nullif(try_cast(iso['y'] AS INT), 0), try_cast(iso['m'] AS INT),
-            try_cast(iso['d'] AS INT))) AS year_first,
-        try(make_date(nullif(try_cast(short['y'] AS INT), 0), try_cast(short['a'] AS INT),
-            try_cast(short['b'] AS INT))) AS month_first,
-        try(make_date(nullif(try_cast(short['y'] AS INT), 0), try_cast(short['b'] AS INT),
-            try_cast(short['a'] AS INT))) AS day_first
+        regexp_extract(written, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T]|$)', 1) AS long_form,
+        regexp_extract(written, '^[0-9]{1,2}[/-][0-9]{1,2}[/-][0-9]{4}$') AS short_form,
+        regexp_extract_all(long_form, '[0-9]+')::INT[] AS l,
+        regexp_extract_all(short_form, '[0-9]+')::INT[] AS s,
+        try(make_date(nullif(l[1], 0), l[2], l[3])) AS year_first,
+        try(make_date(nullif(s[3], 0), s[1], s[2])) AS month_first,
+        try(make_date(nullif(s[3], 0), s[2], s[1])) AS day_first
     FROM texts
 )
 SELECT

@@ -82,9 +82,8 @@ def test_pairs_in_a_crowded_block_agree_with_brute_force(spark, rules, limits):
     found = records(duplicates.near_duplicate_pairs(best))
     expected = [(earlier, later, plain.ratio(later, earlier)) for earlier, later in plain.similar_pairs(titles)]
     assert len(expected) > 100
-    assert sorted(
-        (titles[row["earlier_id"]], titles[row["later_id"]], row["similarity"]) for row in found
-    ) == sorted(expected)
+    named = [(titles[row["earlier_id"]], titles[row["later_id"]], row["similarity"]) for row in found]
+    assert sorted(named) == sorted(expected)
 
 
 def test_a_cluster_of_near_copies_is_resolved_exactly_from_few_of_its_pairs(spark, rules, configure, monkeypatch):
@@ -97,9 +96,8 @@ def test_a_cluster_of_near_copies_is_resolved_exactly_from_few_of_its_pairs(spar
         return pairs
 
     monkeypatch.setattr(SimilarityJoin, "_matches", counted_matches)
-    titles = [
-        f"backend developer java spring boot job code {code}" for code in range(1000, 1300)
-    ] + crowded_titles(40, seed=6)
+    cluster = [f"backend developer java spring boot job code {code}" for code in range(1000, 1300)]
+    titles = cluster + crowded_titles(40, seed=6)
     days = dict(zip(titles, random.Random(6).choices(range(1, 31), k=len(titles))))
     best = best_of(spark, rules, *({"job_title": title, "posted_date": f"2026-04-{days[title]}"} for title in titles))
     verdicts = records(duplicates.with_verdicts(best))

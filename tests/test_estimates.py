@@ -11,19 +11,12 @@ from jobloom.plans.market import plotting_sample
 from jobloom.queries import inputs, market, quality, sql
 from tests.support import archive, assert_same_rows, raw_postings, records, run_sql, stored_rows
 
-EXACT_DISTINCT_COUNTS = """
--- uses: text_keys, posting_origin
-SELECT grouping(source) = 1 AS is_total, source, count(*) AS raw_rows,
-    count(DISTINCT nullif(company_key, '')) AS companies,
-    count(DISTINCT nullif(title_key, '')) AS titles, count(DISTINCT job_description) AS descriptions
-FROM text_keys JOIN posting_origin USING (row_id) GROUP BY ROLLUP (source)
-"""
-
 
 def test_distinct_counts(spark, samples):
-    sides = records(
-        quality.approx_distinct_counts(spark, samples)
-    ), run_sql(samples, sql.completed(EXACT_DISTINCT_COUNTS))
+    sides = (
+        records(quality.approx_distinct_counts(spark, samples)),
+        run_sql(samples, sql.statement("exact_distinct_counts")),
+    )
     estimated, exact = (
         {(row.pop("is_total"), row.pop("source"), row.pop("raw_rows")): row for row in side} for side in sides
     )

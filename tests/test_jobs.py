@@ -18,6 +18,7 @@ from jobloom.schemas import ARCHIVE_COLUMNS, CLEANED_COLUMNS, FEATURE_COLUMNS
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.tables import OutputFolder, read_postings
 from jobloom.sources.versioned import VersionedTable
+from jobloom.streaming.jobs import FileIngest
 from tests import plain
 from tests.support import (
     archive,
@@ -130,12 +131,8 @@ def test_any_table_can_be_cleaned(spark, rules):
     cleaned = cleaning.clean(cleaning.prepare_raw(loose), rules)
     assert cleaned.dtypes == [*CLEANED_COLUMNS.items(), ("quality", "string")]
     (row,) = cleaned.collect()
-    assert (
-        row.source,
-        row.crawl_date,
-        row.salary_avg,
-        row.quality,
-    ) == ("boarda", datetime(2026, 4, 1), 22.5e6, "first")
+    assert (row.source, row.crawl_date) == ("boarda", datetime(2026, 4, 1))
+    assert (row.salary_avg, row.quality) == (22.5e6, "first")
 
 
 def test_rules_can_be_kept_as_json(spark, tmp_path):
@@ -179,6 +176,10 @@ def test_a_restarted_crawl_adds_only_the_missing_records(spark, run, small_sampl
     half = stored_rows(small_samples, "detail_pages")[::2]
     crawl(tables_with(small_samples, tmp_path / "half", detail_pages=half), "stopped")
     before = written("stopped")
+    # A run that is killed leaves the files of its finished tasks behind, unpublished.
+    part = next(iter(before))
+    left_behind = f"_temporary/0/task_1_0001_m_000000/{part.parent.name}/part-killed.csv"
+    write_files(tmp_path / "stopped" / board, {left_behind: part.read_text(encoding="utf-8")})
     figures = crawl(small_samples, "stopped")
     after = written("stopped")
 
@@ -191,9 +192,8 @@ def test_a_restarted_crawl_adds_only_the_missing_records(spark, run, small_sampl
     starts = {
         (board, page["crawl_started"]) for page in stored_rows(small_samples, "listing_pages") if page["board"] == board
     }
-    assert set(
-        spark.read.parquet(str(tmp_path / "loaded" / "raw_records")).select("source", "crawl_date").collect()
-    ) == starts
+    loaded = spark.read.parquet(str(tmp_path / "loaded" / "raw_records"))
+    assert set(loaded.select("source", "crawl_date").collect()) == starts
 
 
 def test_the_market_report_writes_every_table(spark, rules, small_samples, tmp_path):
@@ -232,9 +232,8 @@ def test_the_call_report_reads_a_csv_log_as_text(spark, run, tmp_path):
     assert (figures["description"], figures["time_stamp"], len(figures)) == (1, 2, 9)
     assert {path.name for path in (tmp_path / "out").iterdir()} == {*reports.CALL_TABLES, "call_column_counts"}
     timed = spark.read.parquet(str(tmp_path / "out" / "call_time_features"))
-    assert set(
-        timed.select("zip", "reason", "day_of_week").collect()
-    ) == {("00119", "EMS", "Mon"), (None, "Fire", None)}
+    found = set(timed.select("zip", "reason", "day_of_week").collect())
+    assert found == {("00119", "EMS", "Mon"), (None, "Fire", None)}
 
 
 def test_training_from_an_export_gives_the_same_metrics(spark, run, small_samples, tmp_path):
@@ -245,6 +244,19 @@ def test_training_from_an_export_gives_the_same_metrics(spark, run, small_sample
     assert run("train", input=tmp_path / "postings.csv", output=tmp_path / "model") == pytest.approx(figures)
 
 
+def test_json_exports_and_arriving_files_have_commands_too(spark, run, rules, small_samples, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.json": "[{}]", "b.json": "[", "boarda.csv": "job_title\nTester"})
+    assert run("load-json", folder=folder, output=tmp_path / "json") == {"loaded_files": 1, "quarantined_files": 1}
+    assert run("stream-files", watch=folder, rules=small_samples, output=tmp_path / "stream") == {"last_batch": 0}
+    assert FileIngest(spark, str(tmp_path / "stream"), rules).table().first().job_title == "Tester"
+
+
+def test_an_archive_can_start_from_nothing(spark, run, small_samples, tmp_path):
+    stored = f"{small_samples}/posting_archive.parquet"
+    assert run("archive", input=stored, output=tmp_path) == {"version": 0}
+    assert_same_rows(read_postings(spark, str(tmp_path)), spark.read.parquet(stored))
+
+
 def test_a_folder_without_csv_files_ends_the_command_with_a_message(run, capsys, small_samples, tmp_path):
     with pytest.raises(SystemExit, match="1"):
         run("rebuild", folder=tmp_path, rules=small_samples, output=tmp_path / "out")

@@ -202,9 +202,8 @@ def test_the_model_uses_the_features_that_there_are_and_needs_ten_salaries(spark
     rows = [
         {"level": "Lead" if number % 2 else "Junior", "salary_avg": 5e7 if number % 2 else 1e7} for number in range(10)
     ]
-    (figures,) = salary_model.metrics(
-        salary_model.predictions(archive(spark, *rows).select("level", "salary_avg"))
-    ).collect()
+    scored = salary_model.predictions(archive(spark, *rows).select("level", "salary_avg"))
+    (figures,) = salary_model.metrics(scored).collect()
     assert (figures.n_train, figures.n_test, figures.mae) == (8, 2, pytest.approx(0, abs=1e-3))
     too_few = salary_model.predictions(archive(spark, *rows[:9], {}))
     assert too_few.isEmpty() and salary_model.metrics(too_few).isEmpty()

@@ -91,9 +91,8 @@ def test_currency_is_stated_or_follows_from_size_or_board(spark):
         ({}, (None, None)),
     ]
     raw = normalize.with_origin(raw_postings(spark, *(record for record, _ in cases)))
-    assert outcomes(
-        normalize.with_salary_amounts(raw), "amount_min", "amount_currency"
-    ) == [wanted for _, wanted in cases]
+    parsed = normalize.with_salary_amounts(raw)
+    assert outcomes(parsed, "amount_min", "amount_currency") == [wanted for _, wanted in cases]
 
 
 def test_salary_ranges_are_ordered_completed_or_cleared(spark):

@@ -34,9 +34,8 @@ def local():
 @pytest.fixture(scope="module")
 def rows(spark, local):
     values = local.astype(object).where(local.notna(), None).to_dict("records")
-    return spark.createDataFrame(
-        values, "id int, key string, x double, y double, constant double, absent double"
-    ).checkpoint()
+    schema = "id int, key string, x double, y double, constant double, absent double"
+    return spark.createDataFrame(values, schema).checkpoint()
 
 
 def groups(local):

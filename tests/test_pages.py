@@ -230,10 +230,8 @@ def test_retry_queue(spark, samples, fetches, links):
     for row in stored_rows(samples, "detail_pages"):
         attempts.get(key_of(row), {})[row["fetch_id"]] = row["fetched_at"]
     expected = [
-        links[key] | {
-            "attempts": len(times),
-            "last_attempt": max(times.values(), default=None),
-        } for key, times in attempts.items()
+        links[key] | {"attempts": len(times), "last_attempt": max(times.values(), default=None)}
+        for key, times in attempts.items()
     ]
     assert_agrees(queries.crawl_retry_queue(spark, samples), expected)
 

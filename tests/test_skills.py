@@ -46,9 +46,8 @@ def test_random_texts_agree_with_brute_force(spark, rules):
 
 
 def test_a_skill_at_the_end_of_a_long_description_is_found(spark, rules):
-    assert extracted(
-        spark, rules.vocabulary, {"job_description": "lorem ipsum " * 20_000 + "Rust, K8s"}
-    ) == [["rust", "kubernetes"]]
+    posting = {"job_description": "lorem ipsum " * 20_000 + "Rust, K8s"}
+    assert extracted(spark, rules.vocabulary, posting) == [["rust", "kubernetes"]]
 
 
 def test_features(spark, rules):

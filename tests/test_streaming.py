@@ -18,26 +18,6 @@ from jobloom.streaming.upsert import UpsertTable
 from tests import plain
 from tests.support import assert_same_rows, run_sql, sample_files, tables_with, write_files
 
-BEST_RECORDS = """
--- uses: dedup_best_row, text_keys
-SELECT b.*, job_title FROM dedup_best_row b JOIN text_keys USING (row_id)
-"""
-DAILY_CALLS = """
--- uses: timed_calls
-SELECT call_date, reason, count(*) AS calls, count(twp) AS with_twp
-FROM timed_calls WHERE called_at IS NOT NULL GROUP BY ALL
-"""
-SKILL_DEMAND = """
--- uses: skill_matches
-SELECT skill, strftime(posted_date, '%Y-%m') AS month, count(*) AS postings, avg(experience_years) AS avg_experience
-FROM skill_matches JOIN posting_archive USING (job_id) GROUP BY ALL
-"""
-NORMALIZED_RECORDS = """
--- uses: identities, posting_level
-SELECT source, crawl_date, job_title, company_name, primary_city, level, salary_avg, posted_date, row_id
-FROM identities JOIN posting_level USING (row_id)
-"""
-
 
 def deliveries(spark, samples, name, folder):
     """Let a table land in two shuffled deliveries, the second with a very old file time; yield a stream after each."""
@@ -54,9 +34,9 @@ def deliveries(spark, samples, name, folder):
 @pytest.mark.parametrize(
     ("job_type", "name", "statement"),
     [
-        (BestRecords, "raw_postings", BEST_RECORDS),
-        (DailyCalls, "emergency_calls", DAILY_CALLS),
-        (SkillDemand, "posting_archive", SKILL_DEMAND),
+        (BestRecords, "raw_postings", "best_records"),
+        (DailyCalls, "emergency_calls", "daily_calls"),
+        (SkillDemand, "posting_archive", "skill_demand"),
     ],
     ids=["best records", "daily calls", "skill demand"],
 )
@@ -76,7 +56,7 @@ def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(
         patched.setattr(UpsertTable, "upsert", upsert_and_stop)
         job().catch_up(first)
     assert not job().table().isEmpty()
-    assert_same_rows(job().catch_up(next(arrivals)), run_sql(samples, sql.completed(statement)))
+    assert_same_rows(job().catch_up(next(arrivals)), run_sql(samples, sql.statement(statement)))
 
 
 def test_urls_are_queued_once_across_a_restart(spark, samples, tmp_path):
@@ -94,7 +74,7 @@ def test_files_are_ingested_once_across_a_restart(spark, rules, samples, tmp_pat
 
     loaded = plain.loaded_records(files)
     raw = [{"row_id": number, **row} for number, row in enumerate(loaded)]
-    expected = run_sql(tables_with(samples, tmp_path / "raw", raw_postings=raw), sql.completed(NORMALIZED_RECORDS))
+    expected = run_sql(tables_with(samples, tmp_path / "raw", raw_postings=raw), sql.statement("normalized_records"))
     for row in expected:
         record = loaded[row.pop("row_id")]
         row.update(file_name=record["file_name"], record_no=record["record_no"])
