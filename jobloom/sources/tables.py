@@ -48,7 +48,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     """
     path = f"{folder}/{name}.parquet"
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread_if_small(rows, path, *_UNIQUE_KEYS.get(name, ())) if spread else rows
+    return spread_if_small(rows, path, *_UNIQUE_KEYS.get(name, ())) if spread else rows
 
 
 def watch_table(spark: SparkSession, folder: str, name: str, *, files_per_batch: int = 1_000) -> DataFrame:
@@ -57,7 +57,8 @@ def watch_table(spark: SparkSession, folder: str, name: str, *, files_per_batch:
     return reader.parquet(folder)
 
 
-def _spread_if_small(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to all cores, if its files are too small to keep them busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     small = storage.size_in_bytes(rows.sparkSession, path) < cores * SMALL_INPUT_BYTES_PER_CORE
     return rows.repartition(cores, *unique_key) if small else rows
@@ -66,7 +67,7 @@ def _spread_if_small(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read any Parquet table for a job, or the current version of a versioned one."""
     store = VersionedTable(spark, path)
-    return _spread_if_small(store.read() if store.parts() else spark.read.parquet(path), path)
+    return spread_if_small(store.read() if store.parts() else spark.read.parquet(path), path)
 
 
 def is_csv(path: str) -> bool:
@@ -78,7 +79,7 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
     """Read cleaned postings, with or without features, from a Parquet table or a CSV export."""
     if not is_csv(path):
         return read_parquet(spark, path)
-    text = _spread_if_small(spark.read.options(**CSV_READ_OPTIONS).csv(path), path)
+    text = spread_if_small(spark.read.options(**CSV_READ_OPTIONS).csv(path), path)
     types = {**CLEANED_COLUMNS, **FEATURE_COLUMNS}
     return text.withColumns({name: _from_csv_field(name, types[name]) for name in text.columns if name in types})
 
