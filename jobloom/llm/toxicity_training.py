@@ -20,11 +20,11 @@ from jobloom.operators.ranking import top_per_group
 from jobloom.scratch import checkpointed_with, staged
 
 TERM_LENGTHS = range(3, 25)
-# A learned term occurs in this many toxic examples or more, and is this far on the way from the share of toxic
-# examples among all to nothing but toxic ones.
-MIN_TOXIC_EXAMPLES = 3
+# A learned term occurs in this many toxic examples or more. The toxic share of its uses is this far on the way
+# from chance to all of them; a use is a different word that the term covers in one example.
+MIN_TOXIC_EXAMPLES = 2
 MIN_PURITY = 0.5
-# Its log-likelihood ratio against chance; few of the corpus's words reach this by luck.
+# The log-likelihood ratio of that share against chance; few of the corpus's words reach this by luck.
 MIN_EVIDENCE = 8.0
 # A spelling whose purity is below this is an ordinary word.
 MIN_TRUST = 0.25
@@ -50,12 +50,15 @@ def fit_toxicity_model(
     ``max_terms`` words and stems with the most evidence may join the ``starter_terms``. Null labels are ignored, and
     of conflicting ones 1 wins. Without both toxic and clean examples the result is the untrained model.
     """
+    size = F.octet_length("text") + 1
     examples, seen = checkpointed_with(
-        _without_near_copies(_sample(documents, labels, max_examples)), rate=F.avg("toxic")
+        _without_near_copies(_sample(documents, labels, max_examples)),
+        rate=F.avg("toxic"),
+        rate_by_size=F.sum(F.col("toxic") * size) / F.sum(size),
     )
     if not 0 < (seen["rate"] or 0) < 1:
         return ToxicityModel.from_terms(starter_terms)
-    terms = tuple(sorted({*starter_terms, *_telling_terms(examples, seen["rate"], max_terms)}))
+    terms = tuple(sorted({*starter_terms, *_telling_terms(examples, seen["rate_by_size"], max_terms)}))
     return _calibrated(_with_learned_trust(ToxicityModel.from_terms(terms), examples, seen["rate"]), examples)
 
 
@@ -105,13 +108,15 @@ def _telling_terms(examples: DataFrame, rate: float, limit: int) -> list[str]:
     counts = (
         examples.mapInArrow(_possible_terms, "term string, words int, toxic int")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"), F.expr("sum(toxic * words) AS uses"))
+        .agg(*map(F.expr, ("sum(toxic) AS examples", "sum(toxic * words) AS toxic", "sum(words) AS uses")))
     )
-    toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
-    share = toxic / F.col("all")
+    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
+    share = toxic / F.col("uses")
     evidence = toxic * F.log(share / rate) + F.coalesce(clean * F.log((1 - share) / (1 - rate)), F.lit(0))
-    telling = (toxic >= MIN_TOXIC_EXAMPLES) & (share >= rate + MIN_PURITY * (1 - rate)) & (evidence >= MIN_EVIDENCE)
-    uses = dict(counts.where(telling).orderBy(evidence.desc(), "term").limit(limit).select("term", "uses").collect())
+    telling = counts.where(
+        (F.col("examples") >= MIN_TOXIC_EXAMPLES) & (share >= rate + MIN_PURITY * (1 - rate)) & (evidence >= MIN_EVIDENCE)
+    )
+    uses = dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", "toxic").collect())
 
     # A stem is needless if one word, or one longer stem, accounts for all its toxic uses.
     broader = {term: (term[:-2] if term.endswith(STEM_MARK) else term) + STEM_MARK for term in uses}
