@@ -71,7 +71,8 @@ class FuzzyLexicon(dict):
         key = frozenset(reached.items())
         if key not in self._states:
             state = self._states[key] = _State()
-            matches = [(self._ending[node], edits) for node, edits in key if node in self._ending]
+            ended = ((self._ending[node], edits) for node, edits in key if node in self._ending)
+            matches = [(number, edits) for number, edits in ended if edits <= allowed_edits(self._terms[number])]
             state.reached, state.match = key, min(matches, key=self._precedence, default=None)
             self._stored += len(key)
         return self._states[key]
