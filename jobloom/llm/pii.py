@@ -18,11 +18,10 @@ from jobloom.llm.expressions import record, running
 from jobloom.llm.logistic import fit_logistic, sigmoid
 from jobloom.llm.pii_candidates import KINDS, LABELERS, TRAITS, candidates
 
-# Before any votes are seen: how often a labeler is right, and how many candidates are personal.
-PRIOR_RELIABILITY = 0.9
+# The chance that a candidate is personal when no labeler has an opinion.
 PRIOR_SHARE = 0.4
-# These beliefs count as this many candidates, plus this part of those seen, so they hold at any corpus size.
-PRIOR_CANDIDATES = 20
+# A labeler's assumed reliability counts as this many votes, plus this part of those seen, at any corpus size.
+PRIOR_VOTES = 20
 PRIOR_PART = 0.25
 
 _UTF32_MARK = b"\x00\x00\xfe\xff"
@@ -32,24 +31,24 @@ def _logit(chances: np.ndarray) -> np.ndarray:
     return np.log(chances / (1 - chances))
 
 
-def _shrunk(hits: np.ndarray, trials: np.ndarray, prior: float) -> np.ndarray:
-    weight = PRIOR_CANDIDATES + PRIOR_PART * trials
+def _shrunk(hits: np.ndarray, trials: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    weight = PRIOR_VOTES + PRIOR_PART * trials
     return (hits + prior * weight) / (trials + weight)
 
 
 def estimate_reliabilities(
-    votes: np.ndarray, proven: np.ndarray, counts: np.ndarray
+    votes: np.ndarray, proven: np.ndarray, counts: np.ndarray, assumed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's chance of being right when it votes, and each vote pattern's chance of being personal.
 
     Expectation-maximisation for labelers that err independently. A pattern stands for ``counts`` candidates.
     Proven ones are known to be personal, which fixes what the two classes mean.
     """
-    reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
+    reliabilities = assumed
     while True:
         chances = np.where(proven, 1, sigmoid(_logit(PRIOR_SHARE) + votes @ _logit(reliabilities)))
         right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)
-        earlier, reliabilities = reliabilities, _shrunk(right, counts @ (votes != 0), PRIOR_RELIABILITY)
+        earlier, reliabilities = reliabilities, _shrunk(right, counts @ (votes != 0), assumed)
         if np.abs(reliabilities - earlier).max() < 1e-9:
             return reliabilities, chances
 
@@ -141,7 +140,8 @@ def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     table = np.array([[count, kind, *votes, *traits] for kind, votes, traits, count in patterns], int)
     counts, kinds, features = np.split(table.reshape(-1, 2 + len(LABELERS) + len(TRAITS)), [1, 2], axis=1)
     votes = features[:, : len(LABELERS)]
-    reliabilities, chances = estimate_reliabilities(votes, votes[:, LABELERS.index("proof")] > 0, counts.ravel())
+    proven, assumed = votes[:, list(LABELERS).index("proof")] > 0, np.array(list(LABELERS.values()))
+    reliabilities, chances = estimate_reliabilities(votes, proven, counts.ravel(), assumed)
 
     start = np.concatenate([np.full(len(KINDS), _logit(PRIOR_SHARE)), _logit(reliabilities), np.zeros(len(TRAITS))])
     inputs = np.hstack([kinds == np.arange(len(KINDS)), features])

@@ -157,7 +157,17 @@ FINDERS = {
     r"\p{Ll} \p{Lu}": [Finder(NAME, rf"(?<!\p{{L}})(?!{_NAME_OPENERS} )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,2}}+")],
 }
 
-LABELERS = ("shape", "proof", "known_start", "known_end", "placeholder", "stands_alone", "cue", "impersonal_cue")
+# The labelers, and how often each is taken to be right before any votes are seen.
+LABELERS = {
+    "shape": 0.8,
+    "proof": 0.99,
+    "known_start": 0.85,
+    "known_end": 0.85,
+    "placeholder": 0.98,
+    "stands_alone": 0.98,
+    "cue": 0.9,
+    "impersonal_cue": 0.98,
+}
 TRAITS = ("length", "has_separator", "assigned")
 
 

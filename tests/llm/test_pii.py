@@ -98,7 +98,7 @@ def test_reliabilities_are_recovered_without_labels():
     truth, accuracies = np.where(draw.random(50_000) < 0.4, 1, -1), np.array([0.97, 0.9, 0.8, 0.55, 0.85])
     votes = truth[:, None] * np.where(draw.random((50_000, 5)) < accuracies, 1, -1) * (draw.random((50_000, 5)) < 0.7)
     patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
-    reliabilities, chances = estimate_reliabilities(patterns, np.zeros(len(patterns), bool), counts)
+    reliabilities, chances = estimate_reliabilities(patterns, np.zeros(len(patterns), bool), counts, np.full(5, 0.9))
     assert list(np.argsort(reliabilities)) == list(np.argsort(accuracies))
     assert np.abs(reliabilities - accuracies).max() < 0.1
     assert ((chances[which] > 0.5) == (truth > 0)).mean() > ((votes.sum(axis=1) > 0) == (truth > 0)).mean() + 0.02
