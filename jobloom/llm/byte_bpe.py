@@ -8,24 +8,18 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
-from itertools import islice
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import cut_bytes, flat_bytes, map_slices, per_worker
-from jobloom.llm.fragments import SPLIT_PATTERN, FragmentEncoder
-
-# Byte b stands as the letter U+0100 + b, so that no piece holds a blank or a control character.
-_TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+from jobloom.llm.fragments import FragmentEncoder, from_letters, to_letters
 
 # Field numbers and enum values of SentencePiece's ModelProto.
 _MODEL = {"pieces": 1, "trainer_spec": 2, "normalizer_spec": 3}
@@ -41,10 +35,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def _piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(_TO_LETTERS)
-
-
 def _varint(number: int) -> bytes:
     return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
 
@@ -67,7 +57,7 @@ def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     if any(bytes([byte]) not in ranks for byte in range(256)) or b"" in ranks:
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes, and no empty token.")
     pieces = [
-        _message(_PIECE, piece=_piece(token).encode(), score=-float(ranks[token]))
+        _message(_PIECE, piece=to_letters(token).encode(), score=-float(ranks[token]))
         for token in sorted(ranks, key=ranks.get)
     ]
     pieces.append(_message(_PIECE, piece=b"<unk>", type=_UNKNOWN_PIECE))
@@ -87,15 +77,11 @@ class _Codec:
         self._piece_ranks = piece_ranks
         pieces = self._processor.id_to_piece(list(range(len(piece_ranks))))
         self._rank_of = dict(zip(pieces, piece_ranks))
-        self._tokens = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces], pa.large_binary())
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._fragments = FragmentEncoder(self._encode_fragments)
+        self._tokens = pa.array(map(from_letters, pieces), pa.large_binary())
+        self._fragments = FragmentEncoder(self._encode_pre_tokens)
 
-    def _encode_fragments(self, fragments: list[str]) -> Iterator[list[int]]:
-        pre_tokens = [[_piece(match.encode()) for match in self._split(fragment)] for fragment in fragments]
-        flat = [pre_token for own in pre_tokens for pre_token in own]
-        ranks = map(self._ranks, flat, self._processor.encode(flat, num_threads=1))
-        return ([rank for some in islice(ranks, len(own)) for rank in some] for own in pre_tokens)
+    def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
+        return list(map(self._ranks, pre_tokens, self._processor.encode(pre_tokens, num_threads=1)))
 
     def _ranks(self, pre_token: str, merged: list[int]) -> list[int]:
         """A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it."""
@@ -124,7 +110,7 @@ class ByteBpe:
         self._make_codec = lambda: _Codec(model, piece_ranks)
 
     def encode(self, documents: DataFrame) -> DataFrame:
-        """Add ``ids``: those of every match of ``SPLIT_PATTERN`` in the whole text. Null and empty texts have none."""
+        """Add ``ids``: those of every pre-token in the whole text. Null and empty texts have none."""
         codec = per_worker(documents.sparkSession, self._make_codec)
         return documents.withColumn("ids", map_slices(F.col("text"), codec, _Codec.encode, pa.list_(pa.int32())))
 

@@ -6,64 +6,94 @@ ids of a text are exactly the ids of its fragments in a row.
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
-from jobloom.llm.batches import cut_bytes, flat_bytes
+from jobloom.llm.batches import cut_bytes, flat_bytes, slices
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# What a worker may spend on remembered fragments, and what one entry costs besides its content.
-MEMO_BYTES = 128 << 20
-_ENTRY_BYTES = 120
-_FRAGMENTS_PER_CALL = 8192
+# What a worker may spend on remembered fragments and their ids.
+MEMO_BYTES = 48 << 20
+_BYTES_PER_CALL = 64 << 10
+_MEMO = pa.schema({"fragment": pa.large_binary(), "ids": pa.list_(pa.int32())})
 
-_BYTES = np.arange(256)
-_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
-_OTHER_ASCII = (_BYTES < 0x80) & ~_ALPHANUMERIC
-_BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
-# White space beyond ASCII starts with one of these four bytes in UTF-8.
-_NEVER_BLANK = (_BYTES > 0x20) & ~np.isin(_BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
+# Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others in order from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_TO_LETTERS = {byte: byte for byte in range(256)} | {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE)}
+_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
 
+# Two neighbouring bytes allow a cut of the kind that the one has as the first and the other as the second.
+_AFTER_WORD, _BEFORE_LAST_BLANK = 1, 2
+# White space beyond ASCII starts with one of these bytes in UTF-8.
+_MAYBE_BLANK = (0xC2, 0xE1, 0xE2, 0xE3)
+_AS_FIRST = bytes(
+    _AFTER_WORD * bytes([byte]).isalnum() | _BEFORE_LAST_BLANK * bytes([byte]).isspace() for byte in range(256)
+)
+_AS_SECOND = bytes(
+    _AFTER_WORD * (byte < 0x80 and not chr(byte).isalnum())
+    | _BEFORE_LAST_BLANK * (byte > 0x20 and byte not in _MAYBE_BLANK)
+    for byte in range(256)
+)
 
-def _fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+
+def to_letters(token: bytes) -> str:
+    """Some bytes as a byte-level vocabulary spells them, one visible character each."""
+    return token.decode("latin-1").translate(_TO_LETTERS)
+
+
+def from_letters(piece: str) -> bytes:
+    """The inverse of ``to_letters``."""
+    return piece.translate(_TO_BYTES).encode("latin-1")
+
+
+def _fragment_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     """Cuts at the ends of texts, after ASCII words and numbers, and before the last blank of a run."""
-    cut = np.zeros(len(data) + 1, bool)
+    first, second = (np.frombuffer(data.translate(table), np.uint8) for table in (_AS_FIRST, _AS_SECOND))
+    pairs, cut = first[:-1] & second[1:], np.zeros(len(data) + 1, bool)
     cut[text_offsets] = True
-    cut[:-2] |= _BLANK[data[:-1]] & _NEVER_BLANK[data[1:]] & ~cut[1:-1]
-    cut[1:-1] |= _ALPHANUMERIC[data[:-1]] & _OTHER_ASCII[data[1:]]
+    cut[:-2] |= (pairs == _BEFORE_LAST_BLANK) & ~cut[1:-1]
+    cut[1:-1] |= pairs == _AFTER_WORD
     return np.flatnonzero(cut)
 
 
 class FragmentEncoder:
-    """Encodes columns of texts through a tokenizer that splits by ``SPLIT_PATTERN``."""
+    """Encodes columns of texts. ``encode_pre_tokens`` gives the ids of matches of ``SPLIT_PATTERN``, in letters."""
 
-    def __init__(self, encode_fragments: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode_fragments = encode_fragments
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+    def __init__(self, encode_pre_tokens: Callable[[list[str]], list[list[int]]]):
+        self._encode_pre_tokens = encode_pre_tokens
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._memo = _MEMO.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that bound each text's. Null is the empty text."""
         data, text_offsets = flat_bytes(texts)
-        offsets = _fragment_offsets(data, text_offsets)
+        offsets = _fragment_offsets(data.tobytes(), text_offsets)
         fragments = cut_bytes(data, offsets).dictionary_encode()
-        packed = pa.array(self._packed_ids(fragments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        id_bytes, id_offsets = flat_bytes(packed.take(fragments.indices))
-        return id_bytes.view(np.int32), id_offsets[np.searchsorted(offsets, text_offsets)] // 4
-
-    def _packed_ids(self, fragments: Sequence[bytes]) -> list[bytes]:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, fragments))
-        for places in batched([at for at, ids in enumerate(packed) if ids is None], _FRAGMENTS_PER_CALL):
-            texts = [fragments[at].decode(errors="replace") for at in places]
-            for at, ids in zip(places, self._encode_fragments(texts)):
-                packed[at] = self._memo[fragments[at]] = array("i", ids).tobytes()
-                self._memo_bytes += _ENTRY_BYTES + len(fragments[at]) + len(packed[at])
-        return packed
+        ids = self._ids_of(fragments.dictionary).take(fragments.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(offsets, text_offsets)].astype(np.int64)
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The ids of different fragments. The memo is looked up in them, since they are the smaller side."""
+        if self._memo.nbytes > MEMO_BYTES:
+            self._memo = _MEMO.empty_table()
+        wanted = pc.index_in(self._memo["fragment"], fragments).fill_null(-1).to_numpy()
+        rows = np.full(len(fragments), -1)
+        rows[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = fragments.filter(rows < 0)
+        rows[rows < 0] = len(self._memo) + np.arange(len(new))
+        learned = (pa.table([part, self._encoded(part)], schema=_MEMO) for part in slices(new, _BYTES_PER_CALL))
+        self._memo = pa.concat_tables([self._memo, *learned]).combine_chunks()
+        return self._memo["ids"].take(rows).combine_chunks()
+
+    def _encoded(self, fragments: pa.Array) -> pa.Array:
+        matches = [self._split(each.decode(errors="replace")) for each in fragments.to_numpy(zero_copy_only=False)]
+        pre_tokens = [to_letters(match.encode()) for match in chain.from_iterable(matches)]
+        ids = pa.array(self._encode_pre_tokens(pre_tokens), pa.list_(pa.int32()))
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, matches)])), ids.values)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
 import re
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -20,7 +19,7 @@ from tokenizers import Tokenizer
 
 from jobloom.llm.batches import cut_bytes, per_worker
 from jobloom.llm.expressions import text_or_empty
-from jobloom.llm.fragments import FragmentEncoder
+from jobloom.llm.fragments import FragmentEncoder, from_letters
 from jobloom.llm.id_ranges import range_ends, range_of
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -50,6 +49,14 @@ class Costs:
         return max(1, self.window // 16)
 
 
+def _unpadded_spans(places: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
+    """The (start, end) positions in ``places`` that lie a power of two below ``window`` apart, by their end."""
+    position = np.full(places[-1] + window, -1, np.int32)
+    position[places] = np.arange(len(places))
+    starts = position[places[:, None] - (1 << np.arange((window - 1).bit_length()))]
+    return zip(starts[starts >= 0].tolist(), np.nonzero(starts >= 0)[0].tolist())
+
+
 def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, costs: Costs) -> np.ndarray:
     """The cuts, from the first to the last of the ascending ``places``, with the least padding and penalties.
 
@@ -57,13 +64,8 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, costs: Costs) -> np
     window wherever it starts. The best start is thus the cheapest place within reach, which a queue of
     ascending costs gives in constant time.
     """
-    unpadded_starts = defaultdict(list)
-    for power in range((costs.window - 1).bit_length()):
-        starts = np.searchsorted(places, places - (1 << power))
-        ends = np.flatnonzero(places - places[starts] == 1 << power)
-        for start, end in zip(starts[ends].tolist(), ends.tolist()):
-            unpadded_starts[end].append(start)
-
+    spans = _unpadded_spans(places, costs.window)
+    span_start, span_end = next(spans, (0, 0))
     at, window = places.tolist(), costs.window
     spent, came_from, within_reach = [0], [0], deque([0])
     for end, penalty in enumerate(penalties[1:].tolist(), 1):
@@ -71,9 +73,10 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, costs: Costs) -> np
             within_reach.popleft()
         best = within_reach[0]
         cost = spent[best] + window
-        for start in unpadded_starts.get(end, ()):
-            if (unpadded := spent[start] + at[end] - at[start] + costs.short_sequence) < cost:
-                best, cost = start, unpadded
+        while span_end == end:
+            if (unpadded := spent[span_start] + at[end] - at[span_start] + costs.short_sequence) < cost:
+                best, cost = span_start, unpadded
+            span_start, span_end = next(spans, (0, 0))
         cost += penalty
         while within_reach and spent[within_reach[-1]] >= cost:
             within_reach.pop()
@@ -91,16 +94,10 @@ class _Packer:
     """A worker's tokenizer, and what it knows about where sentences end."""
 
     def __init__(self, tokenizer_json: str, end_id: int, costs: Costs):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        self._encoder = FragmentEncoder(
-            lambda texts: (each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        )
-        tokens = tokenizer.decode_batch([[token] for token in range(max(tokenizer.get_vocab_size(), end_id + 1))])
+        model = Tokenizer.from_str(tokenizer_json).model
+        self._encoder = FragmentEncoder(lambda words: [[token.id for token in model.tokenize(word)] for word in words])
+        spelled = {number: piece for piece, number in json.loads(tokenizer_json)["model"]["vocab"].items()}
+        tokens = [from_letters(spelled.get(at, "")).decode(errors="replace") for at in range(max(end_id, *spelled) + 1)]
         self._is_stop = np.array([bool(_SENTENCE_END.search(token)) for token in tokens])
         self._is_break = np.array([bool(_LINE_OR_WIDE_STOP.search(token)) for token in tokens])
         self._starts_word = np.array([token.startswith(" ") for token in tokens])
