@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,10 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from jobloom.llm.batches import cut_bytes, flat_bytes, map_slices, per_worker
+from jobloom.llm.batches import cut_bytes, flat_bytes, per_worker, slices
 from jobloom.llm.fragments import FragmentEncoder, from_letters, to_letters
 
 # Field numbers and enum values of SentencePiece's ModelProto.
@@ -102,6 +105,16 @@ class _Codec:
         return cut_bytes(data, offsets[np.append(0, np.cumsum(counts))])
 
 
+class _Step(NamedTuple):
+    source: str
+    apply: Callable[[_Codec, pa.Array], pa.Array]
+    result: pa.Field
+
+
+_ENCODING = _Step("text", _Codec.encode, pa.field("ids", pa.list_(pa.int32())))
+_DECODING = _Step("ids", _Codec.decode, pa.field("decoded", pa.binary()))
+
+
 class ByteBpe:
     """A tokenizer for whole tables. A token's id is its rank, and there are no special tokens."""
 
@@ -111,11 +124,31 @@ class ByteBpe:
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``ids``: those of every pre-token in the whole text. Null and empty texts have none."""
-        codec = per_worker(documents.sparkSession, self._make_codec)
-        return documents.withColumn("ids", map_slices(F.col("text"), codec, _Codec.encode, pa.list_(pa.int32())))
+        return self._extended(documents, _ENCODING)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes that ``ids`` stand for; none for a null array. An unknown id is an error."""
+        return self._extended(rows.withColumn("ids", F.col("ids").cast("array<int>")), _DECODING)
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode``, with one worker and one copy of the model for both."""
+        return self._extended(documents, _ENCODING, _DECODING)
+
+    def _extended(self, rows: DataFrame, *steps: _Step) -> DataFrame:
+        """Ids are larger than their text, so they go back to Spark slice by slice and not batch by batch."""
         codec = per_worker(rows.sparkSession, self._make_codec)
-        ids = F.col("ids").cast("array<int>")
-        return rows.withColumn("decoded", map_slices(ids, codec, _Codec.decode, pa.binary()))
+        rows = rows.drop(*(step.result.name for step in steps))
+        nested = rows.select(F.struct("*").alias("row"))
+
+        def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                done = 0
+                for values in slices(batch["row"].field(steps[0].source)):
+                    part, done = batch.slice(done, len(values)), done + len(values)
+                    for step in steps:
+                        values = step.apply(codec(), values).cast(step.result.type)
+                        part = part.append_column(step.result, values)
+                    yield part
+
+        results = from_arrow_schema(pa.schema(step.result for step in steps))
+        return nested.mapInArrow(extended, StructType([*nested.schema, *results])).select("row.*", *results.names)

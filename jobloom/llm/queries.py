@@ -122,7 +122,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of multilingual BPE tokens, with digests of its ids and of what they decode to."""
     tokenizer = byte_bpe.ByteBpe(byte_bpe.read_ranks(_tokenizer_file(MULTILINGUAL_RANKS, None)))
-    return tokenizer.decode(tokenizer.encode(read_documents(spark, folder)).select("doc_id", "ids")).select(
+    return tokenizer.round_trip(read_documents(spark, folder).select("doc_id", "text")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
