@@ -1,13 +1,17 @@
-"""Train the baseline salary model."""
+"""Train the baseline salary model, store it, and use it on new postings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobloom.jobs.result import JobResult
 from jobloom.plans import salary_model
+from jobloom.plans.cleaning import salaried
 from jobloom.sources.tables import OutputFolder
 
+MODEL = "salary_model"
+
 
 def run(postings: DataFrame, output: OutputFolder) -> JobResult:
     """Write ``salary_predictions`` for all cleaned postings and ``salary_model_metrics``, the run's figures."""
@@ -15,3 +19,24 @@ def run(postings: DataFrame, output: OutputFolder) -> JobResult:
     metrics = output.write("salary_model_metrics", salary_model.metrics(scored))
     measured = metrics.first()
     return JobResult(metrics, measured.asDict() if measured else {})
+
+
+def store_model(postings: DataFrame, output: OutputFolder) -> JobResult:
+    """Fit the model on all salaried postings and write it as ``salary_model``: one row, or none if they are too few."""
+    training_rows = salaried(postings).count()
+    model = salary_model.SalaryModel.fit_all(salaried(postings), salary_model.BASELINE)
+    enough = output.spark.range(0, int(training_rows >= salary_model.MIN_SALARIED_POSTINGS), 1, 1)
+    stored = output.write(MODEL, enough.select(F.lit(model.to_json()).alias("model")))
+    return JobResult(stored, {"training_rows": training_rows})
+
+
+def score(postings: DataFrame, model_path: str, output: OutputFolder) -> JobResult:
+    """Write ``scored_postings``: the stored model's salary for each cleaned posting. An empty model gives no rows."""
+    stored = output.spark.read.parquet(model_path).first()
+    if stored:
+        scored = salary_model.SalaryModel.from_json(stored["model"]).score(postings)
+    else:
+        scored = postings.limit(0).withColumns({"predicted_salary": F.lit(0.0), "has_unseen_value": F.lit(False)})
+    table = output.write("scored_postings", scored.select("job_id", "salary_avg", "predicted_salary", "has_unseen_value"))
+    figures = table.agg(F.count("*").alias("scored_rows"), F.count_if("has_unseen_value").alias("with_unseen_values"))
+    return JobResult(table, figures.first().asDict())

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 ROWS_PER_TASK = "spark.jobloom.rowsPerTask"
 BROADCAST_BYTES = "spark.jobloom.broadcastBytes"
+MODEL_CATEGORIES = "spark.jobloom.modelCategories"
+WHOLE_FILE_BYTES = "spark.jobloom.wholeFileBytes"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -18,6 +20,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest CSV or JSON file that one task reads on its own. Larger ones are read by many."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 << 20)))
+
+
+def model_categories(spark: SparkSession) -> int:
+    """How many category values a model may have. Every process holds the model, so more of them need more memory."""
+    return int(spark.conf.get(MODEL_CATEGORIES, "250000"))
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """How many tasks this many rows need; at least one."""
     return max(1, -(-row_count // rows_per_task(spark)))

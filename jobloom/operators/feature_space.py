@@ -12,10 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.bounded import collect_at_most
+from jobloom.operators.bounded import MODEL_CATEGORIES, collect_at_most, model_categories
 
-# A model holds a few numbers per indicator and has to fit in one process.
-MAX_INDICATORS = 250_000
 _BLOCK_ROWS = 1024
 
 
@@ -26,6 +24,13 @@ class Block(NamedTuple):
     values: np.ndarray
     weights: np.ndarray
 
+    def squared_distances(self, other: Block) -> np.ndarray:
+        """From each of these points to each of the others, rounded so that true ties and zeros are exact."""
+        _, own, theirs = np.intersect1d(self.dimensions, other.dimensions, return_indices=True)
+        lengths = (self.values**2).sum(axis=1)[:, None] + (other.values**2).sum(axis=1)
+        squared = lengths - 2 * self.values[:, own] @ other.values[:, theirs].T
+        return np.where(squared > 1e-12 * lengths, squared, 0).round(6)
+
 
 @dataclass(frozen=True)
 class FeatureSpace:
@@ -38,7 +43,8 @@ class FeatureSpace:
     def of(cls, points: DataFrame, numbers: Sequence[str]) -> FeatureSpace:
         """The space with one indicator for every label that occurs in ``points``."""
         labels = points.select(F.explode("labels")).distinct()
-        return cls(sorted(row[0] for row in collect_at_most(labels, MAX_INDICATORS, "list of categories")), numbers)
+        found = collect_at_most(labels, model_categories(points.sparkSession), f"list of categories ({MODEL_CATEGORIES})")
+        return cls(sorted(label for (label,) in found), numbers)
 
     @property
     def names(self) -> list[str]:
@@ -86,6 +92,16 @@ class FeatureSpace:
         result.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
         return result
 
+    def per_point(self, measure: Callable[[Block], np.ndarray]) -> Column:
+        """The number that ``measure`` gives for each point of a block."""
+
+        @F.arrow_udf("double")
+        def measured(labels: pa.Array, numbers: pa.Array, weights: pa.Array) -> pa.Array:
+            batch = pa.record_batch({"labels": labels, "numbers": numbers, "weight": weights})
+            return pa.array(np.concatenate([np.empty(0), *map(measure, self.blocks(batch))]))
+
+        return measured("labels", "numbers", "weight")
+
     def linear_map(self, matrix: np.ndarray, offset: np.ndarray) -> Column:
         """Each point times ``matrix``, plus ``offset``, as an array. Unknown labels count for nothing.
 

@@ -1,7 +1,8 @@
-"""k-means with many starts, all advanced by the same passes over the data.
+"""k-means with many starts, all seeded and advanced by the same passes over the data.
 
-Running one fit after another reads the table once per start and step. Here the starts are first
-settled on a small sample, and then refined together on all points, which takes a handful of passes.
+Running one fit after another reads the table once per start and step. Here a few passes draw candidate
+centres from all points, by their distance from the candidates so far (Bahmani and others, "Scalable
+k-means++", 2012). Each start picks its centres among them, and all starts then converge together on all points.
 """
 
 from __future__ import annotations
@@ -9,17 +10,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.feature_space import Block, FeatureSpace
 
-SEEDING_POINTS = 4096
-MAX_STEPS = 300
-# A start has converged when at most this share of the rows would still change cluster.
-SETTLED_SHARE = 0.002
-# A start is given up when this many more steps at its present pace would not make it the best.
-CATCH_UP_STEPS = 30
+SEEDING_ROUNDS = 3
+DRAWS_PER_CLUSTER = 64
+# A start has converged when one more step would move no more than this share of the rows, and would lower
+# the total squared distance by no more than this share.
+SETTLED_ROWS = 0.002
+SETTLED_COST = 1e-4
 
 # Distances are compared to this many decimals, so that true ties always break the same way.
 _DECIMALS = 9
@@ -34,14 +36,21 @@ class Clustering:
     means: np.ndarray
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add each point's ``cluster`` number and its ``squared_distance`` to that cluster's mean."""
+        """Add each point's ``cluster``, its ``squared_distance`` to that cluster's mean, and those ``to_means``."""
         count, centres = len(self.anchors), np.vstack([self.anchors, self.means])
         # A point's squared distance to a centre, less its own squared length, is linear in the point.
-        scored = points.withColumn("_scores", self.space.linear_map(-2 * centres.T, (centres**2).sum(axis=1)))
+        scores = self.space.linear_map(-2 * centres.T, (centres**2).sum(axis=1))
         to_anchors = F.transform(F.slice("_scores", 1, count), lambda score: F.rint(score * 10**_DECIMALS))
+        to_means = F.transform(
+            F.slice("_scores", count + 1, count), lambda score: F.greatest(F.col("_length") + score, F.lit(0.0))
+        )
         cluster = (F.array_position(to_anchors, F.array_min(to_anchors)) - 1).cast("int")
-        distance = F.greatest(_squared_length() + F.col("_scores")[F.col("cluster") + count], F.lit(0.0))
-        return scored.withColumn("cluster", cluster).withColumn("squared_distance", distance).drop("_scores")
+        return (
+            points.withColumns({"_scores": scores, "_length": _squared_length()})
+            .withColumns({"cluster": cluster, "to_means": to_means})
+            .withColumn("squared_distance", F.get("to_means", "cluster"))
+            .drop("_scores", "_length")
+        )
 
 
 def _squared_length() -> Column:
@@ -60,21 +69,34 @@ def _memberships(nearest: np.ndarray, count: int, weights: np.ndarray) -> np.nda
     return (nearest.T[:, None, :] == np.arange(count)[:, None]) * weights
 
 
-def _sample(points: DataFrame, space: FeatureSpace, seed: int) -> Block | None:
-    """A priority sample (Duffield, Lund and Thorup, 2007): different points, weighted to stand for all."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("identity", F.lit(seed)), 11) + 1) / float(1 << 53)
-    drawn = points.withColumn("priority", F.col("weight") / uniform).orderBy(F.desc("priority"), "identity")
-    batches = drawn.limit(SEEDING_POINTS).toArrow().combine_chunks().to_batches()
-    if not batches or not len(batches[0]):
-        return None
-    (block,) = space.blocks(batches[0], SEEDING_POINTS)
-    floor = batches[0]["priority"].to_numpy().min() if len(block.weights) == SEEDING_POINTS else 0
-    return block._replace(weights=np.maximum(block.weights, floor))
+def _candidates(points: DataFrame, space: FeatureSpace, draws: int, seed: int) -> Block | None:
+    """Different points to start from, each weighted by the rows that are nearest to it.
+
+    The first round draws by weight and the others by weight times squared distance from what has been drawn, so a
+    far point that matters to the total is found however rare it is.
+    """
+    drawn, chosen, distance = [], None, F.lit(1.0)
+    for round_number in range(SEEDING_ROUNDS):
+        draw = F.xxhash64("identity", F.lit(seed), F.lit(round_number))
+        waiting_time = -F.log((F.shiftrightunsigned(draw, 12) + 0.5) / float(1 << 52))
+        eager = points.withColumn("priority", F.col("weight") * distance / waiting_time)
+        fresh = eager.orderBy(F.desc("priority"), "identity").limit(draws).toArrow()
+        drawn.append(fresh.filter(fresh["priority"].to_numpy() > 0).select(["labels", "numbers", "weight"]))
+        if len(drawn[-1]):
+            (chosen,) = space.blocks(pa.concat_tables(drawn).combine_chunks().to_batches()[0], SEEDING_ROUNDS * draws)
+            distance = space.per_point(lambda block, known=chosen: block.squared_distances(known).min(axis=1))
+        if len(drawn[-1]) < draws:
+            return chosen
+
+    def add(total: np.ndarray, block: Block) -> None:
+        total += np.bincount(block.squared_distances(chosen).argmin(axis=1), block.weights, len(total))
+
+    return chosen._replace(weights=space.sum_over(points, chosen.weights.shape, add))
 
 
-def _spread_out_centres(sample: Block, count: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out_centres(candidates: Block, count: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: of a few points drawn by squared distance, always take the one that helps most."""
-    values, weights = sample.values, sample.weights
+    values, weights = candidates.values, candidates.weights
     lengths = (values**2).sum(axis=1)
     chosen, distances = [], np.full(len(values), np.inf)
     for _ in range(count):
@@ -88,14 +110,12 @@ def _spread_out_centres(sample: Block, count: int, random: np.random.Generator)
     return values[chosen]
 
 
-def _settle_on_sample(sample: Block, centres: np.ndarray) -> np.ndarray:
-    previous = None
-    for _ in range(MAX_STEPS):
-        nearest = _nearest(sample.values, centres[None], (centres**2).sum(axis=1))
-        if np.array_equal(nearest, previous):
-            break
-        (members,) = _memberships(nearest, len(centres), sample.weights)
-        centres, previous = _means(members @ sample.values, members.sum(axis=1), centres), nearest
+def _settled_among(candidates: Block, centres: np.ndarray) -> np.ndarray:
+    seen = set()
+    while (nearest := _nearest(candidates.values, centres[None], (centres**2).sum(axis=1))).tobytes() not in seen:
+        seen.add(nearest.tobytes())
+        (members,) = _memberships(nearest, len(centres), candidates.weights)
+        centres = _means(members @ candidates.values, members.sum(axis=1), centres)
     return centres
 
 
@@ -105,7 +125,10 @@ def _means(sums: np.ndarray, sizes: np.ndarray, fallback: np.ndarray) -> np.ndar
 
 
 def _step(points: DataFrame, space: FeatureSpace, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One Lloyd step of every start: the new means, the cluster sizes, and the rows that ``previous`` put elsewhere."""
+    """One Lloyd step of every start.
+
+    It gives the new means, the cluster sizes, the mean squared distance, and the rows that ``previous`` put elsewhere.
+    """
     starts, count, size = centres.shape
     both = np.concatenate([centres, previous])
     squared_lengths = (both**2).sum(axis=2)
@@ -116,55 +139,48 @@ def _step(points: DataFrame, space: FeatureSpace, centres: np.ndarray, previous:
         total[:, :, block.dimensions] += (members.reshape(starts * count, -1) @ block.values).reshape(starts, count, -1)
         total[:, :, size] += members.sum(axis=2)
         total[:, 0, size + 1] += block.weights @ (now != before)
+        total[0, 0, size + 2] += block.weights @ (block.values**2).sum(axis=1)
 
-    total = space.sum_over(points, (starts, count, size + 2), add)
+    total = space.sum_over(points, (starts, count, size + 3), add)
     sizes = total[:, :, size]
-    return _means(total[:, :, :size], sizes, centres), sizes, total[:, 0, size + 1]
-
-
-def _explained(means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per start, what its means explain of a row; the mean squared distance is a constant less this."""
-    return np.rint((sizes * (means**2).sum(axis=2)).sum(axis=1) / sizes.sum(axis=1) * 10**_DECIMALS)
+    means = _means(total[:, :, :size], sizes, centres)
+    costs = (total[0, 0, size + 2] - (sizes * (means**2).sum(axis=2)).sum(axis=1)) / sizes[0].sum()
+    return means, sizes, np.maximum(costs, 0).round(_DECIMALS), total[:, 0, size + 1]
 
 
-def _refine(points: DataFrame, space: FeatureSpace, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Step every start over all points until it has converged or fallen behind: its anchors, means and sizes."""
+def _converged(points: DataFrame, space: FeatureSpace, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Step every start over all points until it has converged: its anchors, means, sizes and cost."""
     anchors, moving = anchors.copy(), np.arange(len(anchors))
-    means, sizes, _ = _step(points, space, anchors, anchors)
-    for _ in range(MAX_STEPS):
-        next_means, next_sizes, moved = _step(points, space, means[moving], anchors[moving])
-        so_far, reached = _explained(means, sizes), _explained(next_means, next_sizes)
-        in_reach = reached + (reached - so_far[moving]) * CATCH_UP_STEPS >= so_far.max()
-        going_on = (moved > SETTLED_SHARE * sizes[0].sum()) & in_reach
+    means, sizes, costs, _ = _step(points, space, anchors, anchors)
+    while len(moving):
+        next_means, next_sizes, next_costs, moved = _step(points, space, means[moving], anchors[moving])
+        gains = costs[moving] - next_costs
+        going_on = (moved > SETTLED_ROWS * sizes[0].sum()) & (gains > 0) | (gains > SETTLED_COST * next_costs)
         moving = moving[going_on]
-        if not len(moving):
-            break
         anchors[moving] = means[moving]
-        means[moving], sizes[moving] = next_means[going_on], next_sizes[going_on]
-    return anchors, means, sizes
+        means[moving], sizes[moving], costs[moving] = next_means[going_on], next_sizes[going_on], next_costs[going_on]
+    return anchors, means, sizes, costs
 
 
 def k_means(points: DataFrame, space: FeatureSpace, clusters: int, starts: int, seed: int) -> Clustering:
     """The best of ``starts`` converged clusterings of all points, by total squared distance.
 
     ``points`` holds each different point once: labels, numbers, its ``weight`` in rows and an
-    ``identity`` that seeds the draw. With fewer points than ``clusters``, each is a cluster.
+    ``identity`` that seeds the draws. With fewer points than ``clusters``, each is a cluster.
     """
-    sample = _sample(points, space, seed)
-    if sample is None:
-        return Clustering(space, np.zeros((1, len(space))), np.zeros((1, len(space))))
-    count, random = min(clusters, len(sample.values)), np.random.default_rng(seed)
-    seeded = np.zeros((starts, count, len(space)))
-    seeded[:, :, sample.dimensions] = [
-        _settle_on_sample(sample, _spread_out_centres(sample, count, random)) for _ in range(starts)
-    ]
-
-    cached = points.select("labels", "numbers", "weight").persist()
+    cached = points.select("identity", "labels", "numbers", "weight").persist()
     try:
-        anchors, means, sizes = _refine(cached, space, seeded)
+        candidates = _candidates(cached, space, DRAWS_PER_CLUSTER * clusters, seed)
+        if candidates is None:
+            return Clustering(space, np.zeros((1, len(space))), np.zeros((1, len(space))))
+        count, random = min(clusters, len(candidates.values)), np.random.default_rng(seed)
+        seeded = np.zeros((starts, count, len(space)))
+        seeded[:, :, candidates.dimensions] = [
+            _settled_among(candidates, _spread_out_centres(candidates, count, random)) for _ in range(starts)
+        ]
+        anchors, means, sizes, costs = _converged(cached, space, seeded)
     finally:
         cached.unpersist()
 
-    explained = _explained(means, sizes)
-    best = max(range(starts), key=lambda start: (np.count_nonzero(sizes[start]), explained[start]))
+    best = max(range(starts), key=lambda start: (np.count_nonzero(sizes[start]), -costs[start]))
     return Clustering(space, anchors[best], means[best])

@@ -7,6 +7,7 @@ directions, and the problem is solved within the directions gathered so far.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from jobloom.operators.feature_space import Block, FeatureSpace
 
 MAX_DENSE_DIMENSIONS = 1024
+# In a wide space, the search starts afresh from its best answer when it has gathered this many directions.
+MAX_DIRECTIONS = 64
 
 _CONVERGED = 1e-10
 # A variance this small, relative to the size of what it was computed from, is floating-point noise.
@@ -74,6 +77,8 @@ def principal_components(points: DataFrame, space: FeatureSpace, count: int) ->
         errors = images @ mixes - components * variances
         if basis.shape[1] == size or np.linalg.norm(errors[:, :count]) <= _CONVERGED * variance.sum():
             break
+        if basis.shape[1] >= MAX_DIRECTIONS:
+            basis, images = components, images @ mixes
         fresh = _new_directions(basis, errors)
         basis, images = np.hstack([basis, fresh]), np.hstack([images, _moments(points, space, fresh).covariance_times])
 
@@ -85,31 +90,51 @@ def principal_components(points: DataFrame, space: FeatureSpace, count: int) ->
     return LinearMap(matrix, -mean @ matrix)
 
 
-def least_squares(points: DataFrame, space: FeatureSpace) -> LinearMap:
-    """Fit the last number of the points on all their other dimensions, with an intercept and no penalty.
+class LeastSquares:
+    """Fits of the last number of the points on other dimensions, with an intercept and no penalty.
 
-    Indicators that add up to a constant make the problem singular. Of the equally good fits this
-    gives one with small coefficients, so a point with an unknown label gets a middling prediction.
+    Indicators that add up to a constant make the problem singular, so that many fits are equally good.
     """
-    size = len(space)
-    narrow = size <= MAX_DENSE_DIMENSIONS
-    axes = np.eye(size) if narrow else np.eye(1, size, size - 1).T
-    mean, variance, images = _moments(points, space, axes)
-    with_target = images[:, -1]
-
-    # Working in units of each input's deviation keeps rare categories from drowning in floating-point noise.
-    unit = np.divide(1, np.sqrt(variance), out=np.zeros(size), where=variance > 0)
-    unit[-1] = 0
-    basis, images = (axes, images * unit) if narrow else (np.empty((size, 0)), np.empty((size, 0)))
-    while True:
-        directions = basis * unit[:, None]
-        mix = np.linalg.lstsq(directions.T @ images, directions.T @ with_target, rcond=_NOISE)[0]
-        error = (with_target - images @ mix) * unit
-        if basis.shape[1] == size or np.linalg.norm(error) <= _CONVERGED * np.sqrt(variance[-1] + mean[-1] ** 2):
-            break
-        fresh = _new_directions(basis, error[:, None])
-        basis = np.hstack([basis, fresh])
-        images = np.hstack([images, _moments(points, space, fresh * unit[:, None]).covariance_times])
 
-    coefficients = directions @ mix
-    return LinearMap(coefficients[:, None], np.array([mean[-1] - mean @ coefficients]))
+    def __init__(self, points: DataFrame, space: FeatureSpace):
+        self._points, self._space, size = points, space, len(space)
+        self._narrow = size <= MAX_DENSE_DIMENSIONS
+        axes = np.eye(size) if self._narrow else np.eye(1, size, size - 1).T
+        self._mean, variance, self._images = _moments(points, space, axes)
+        self._with_target = self._images[:, -1]
+        self._tolerance = _CONVERGED * np.sqrt(variance[-1] + self._mean[-1] ** 2)
+        # Working in units of each input's deviation keeps rare categories from drowning in floating-point noise.
+        self._unit = np.divide(1, np.sqrt(variance), out=np.zeros(size), where=variance > 0)
+        self._unit[-1] = 0
+
+    def _coefficients(self, unit: np.ndarray) -> np.ndarray:
+        """The fit that is smallest when measured in these units. A dimension whose unit is 0 is left out."""
+        size = len(unit)
+        basis, images = (np.eye(size), self._images * unit) if self._narrow else (np.empty((size, 0)),) * 2
+        while True:
+            directions = basis * unit[:, None]
+            mix = np.linalg.lstsq(directions.T @ images, directions.T @ self._with_target, rcond=_NOISE)[0]
+            error = (self._with_target - images @ mix) * (unit > 0)
+            if basis.shape[1] == size or np.linalg.norm(error * self._unit) <= self._tolerance:
+                return directions @ mix
+            if basis.shape[1] >= MAX_DIRECTIONS:
+                basis, images = (each @ mix[:, None] / np.linalg.norm(mix) for each in (basis, images))
+            fresh = _new_directions(basis, (error * unit)[:, None])
+            basis = np.hstack([basis, fresh])
+            images = np.hstack([images, _moments(self._points, self._space, fresh * unit[:, None]).covariance_times])
+
+    def fit(self) -> LinearMap:
+        """Of the best fits on all other dimensions, the one whose coefficients have the smallest sum of squares."""
+        if self._narrow:
+            coefficients, used = self._coefficients(self._unit), np.flatnonzero(self._unit)
+            unit = self._unit[used, None]
+            spread, axes = np.linalg.eigh(self._images[np.ix_(used, used)] * unit * unit.T)
+            idle = np.linalg.qr(axes[:, spread <= _NOISE * spread.max(initial=0)] * unit)[0]
+            coefficients[used] -= idle @ (idle.T @ coefficients[used])
+        else:
+            coefficients = self._coefficients(np.sign(self._unit))
+        return LinearMap(coefficients[:-1, None], np.array([self._mean[-1] - self._mean @ coefficients]))
+
+    def explained_variance(self, inputs: Sequence[bool]) -> float:
+        """How much of the last number's variance the best fit on the chosen other dimensions explains."""
+        return float(self._coefficients(self._unit * np.append(inputs, False)) @ self._with_target)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import named
 from jobloom.operators.bounded import tasks_for
 from jobloom.scratch import checkpointed, checkpointed_with_count
 
@@ -89,3 +90,14 @@ def leading_values(rows: DataFrame, column: str, count: int, weight: Column | No
 def fold_rare(rows: DataFrame, column: str, keep: int, other: str, weight: Column | None = None) -> Column:
     """``column`` with all but its ``keep`` most frequent values, and null, replaced by ``other``."""
     return F.when(F.col(column).isin(leading_values(rows, column, keep, weight)), F.col(column)).otherwise(other)
+
+
+def with_content_key(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique text key that follows from each row's content alone: its hash, and a number among equal rows.
+
+    Whatever is decided by this key comes out the same however the rows are stored, split or ordered.
+    """
+    content = F.md5(F.to_json(F.struct(*map(named, sorted(rows.columns)))))
+    hashed = rows.select(F.struct("*"), content, F.monotonically_increasing_id()).toDF("row", "content", "place")
+    numbered = with_row_number(hashed, ["content"], ["place"], "copy")
+    return numbered.select("row.*", F.concat_ws("-", "content", "copy").alias(name))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import empty_to_null
+from jobloom.functions.columns import constant, empty_to_null
 from jobloom.scratch import checkpointed
 
 MISSING = "Missing"
@@ -54,3 +54,8 @@ def with_total_row(partial: DataFrame, key: str, *figures: Column) -> DataFrame:
 def row_count(rows: DataFrame) -> Column:
     """The number of ``rows``, for use in an expression over any table."""
     return rows.agg(F.count("*")).scalar()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few rows that were worked out in Python, as a constant of the plan."""
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))

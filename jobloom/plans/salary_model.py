@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from jobloom.functions.columns import constant
 from jobloom.operators.encoding import fill_values, indicator_labels, with_gaps_filled
 from jobloom.operators.feature_space import FeatureSpace
-from jobloom.operators.linear import LinearMap, least_squares
+from jobloom.operators.linear import LeastSquares, LinearMap
+from jobloom.operators.ranking import with_content_key
 from jobloom.operators.sampling import holdout_condition
+from jobloom.operators.tallies import small_table
 from jobloom.scratch import checkpointed, checkpointed_with
 from jobloom.session import run_together
 
@@ -46,13 +49,14 @@ class FeatureSet:
 
 BASELINE = FeatureSet(texts=("location", "company_type", "level"), numbers=("experience_years",))
 WITH_SKILLS = replace(BASELINE, texts=(*BASELINE.texts, "remote_option"), lists=("skills_extracted",))
+ALL_FEATURES = replace(WITH_SKILLS, texts=(*WITH_SKILLS.texts, "job_title_group"))
 
 
 def split_postings(postings: DataFrame, features: FeatureSet, seed: int = 42) -> DataFrame:
     """job_id, the salary, the available inputs, and a ``split`` of train, test or unlabelled."""
-    key = F.col("job_id") if "job_id" in postings.columns else F.monotonically_increasing_id()
-    inputs = postings.select(key.alias("job_id"), TARGET, *features.available_in(postings).columns)
-    inputs, seen = checkpointed_with(inputs, salaried=F.count(TARGET))
+    columns = TARGET, *features.available_in(postings).columns
+    keyed = postings if "job_id" in postings.columns else with_content_key(postings.select(*columns), "job_id")
+    inputs, seen = checkpointed_with(keyed.select("job_id", *columns), salaried=F.count(TARGET))
     held_out = holdout_condition(inputs.where(F.isnotnull(TARGET)), "job_id", TEST_SHARE, seed)
     split = F.when(F.isnull(TARGET), "unlabelled").when(held_out, "test").otherwise("train")
     return inputs.withColumn("split", split).where(F.lit(seen["salaried"] >= MIN_SALARIED_POSTINGS))
@@ -70,6 +74,20 @@ def _list_label(column: str, entry: Column) -> Column:
     return F.concat(F.lit(f"{column}="), entry)
 
 
+def _regression(training: DataFrame, features: FeatureSet) -> tuple[dict, FeatureSpace, LeastSquares]:
+    """The fill values and dimensions of some salaried rows, and the problem of fitting their salaries."""
+    fills = fill_values(training, features.texts, features.numbers)
+    # Least squares cannot tell equal inputs from one input with their mean salary and their number as weight.
+    points = checkpointed(
+        _as_points(training, features, fills)
+        .groupBy("labels", "numbers")
+        .agg(F.avg(TARGET).alias(TARGET), F.count("*").alias("weight"))
+        .select("labels", F.array_append("numbers", F.col(TARGET)).alias("numbers"), "weight")
+    )
+    space = FeatureSpace.of(points, [name for name in features.numbers if name in fills])
+    return fills, space, LeastSquares(points, replace(space, numbers=[*space.numbers, TARGET]))
+
+
 @dataclass(frozen=True)
 class SalaryModel:
     """Ordinary least squares, with the fill values and categories that it learned from its training rows."""
@@ -82,23 +100,48 @@ class SalaryModel:
     @classmethod
     def fit(cls, split: DataFrame, features: FeatureSet) -> SalaryModel:
         """Fit the rows of ``split_postings`` that are marked train; no other row plays a part."""
-        features, training = features.available_in(split), split.where(F.col("split") == "train")
-        fills = fill_values(training, features.texts, features.numbers)
-        # Least squares cannot tell equal inputs from one input with their mean salary and their number as weight.
-        points = checkpointed(
-            _as_points(training, features, fills)
-            .groupBy("labels", "numbers")
-            .agg(F.avg(TARGET).alias(TARGET), F.count("*").alias("weight"))
-            .select("labels", F.array_append("numbers", F.col(TARGET)).alias("numbers"), "weight")
+        return cls.fit_all(split.where(F.col("split") == "train"), features)
+
+    @classmethod
+    def fit_all(cls, salaried: DataFrame, features: FeatureSet) -> SalaryModel:
+        """Fit all these rows. Of equally good fits, take the one with the smallest coefficients."""
+        features = features.available_in(salaried)
+        fills, space, regression = _regression(salaried, features)
+        return cls(features, fills, space, regression.fit())
+
+    def to_json(self) -> str:
+        """Everything that scoring needs, as text that a person can read too."""
+        return json.dumps(
+            {
+                "features": asdict(self.features),
+                "fills": self.fills,
+                "space": asdict(self.space),
+                "coefficients": self.weights.matrix[:, 0].tolist(),
+                "intercept": self.weights.offset[0],
+            },
+            ensure_ascii=False,
         )
-        space = FeatureSpace.of(points, [name for name in features.numbers if name in fills])
-        matrix, offset = least_squares(points, replace(space, numbers=[*space.numbers, TARGET]))
-        return cls(features, fills, space, LinearMap(matrix[:-1], offset))
+
+    @classmethod
+    def from_json(cls, text: str) -> SalaryModel:
+        """The model that ``to_json`` wrote."""
+        stored = json.loads(text)
+        features = FeatureSet(**{kind: tuple(names) for kind, names in stored["features"].items()})
+        weights = LinearMap(np.array(stored["coefficients"])[:, None], np.array([stored["intercept"]]))
+        return cls(features, stored["fills"], FeatureSpace(**stored["space"]), weights)
 
     def score(self, postings: DataFrame) -> DataFrame:
-        """Add predicted_salary, in VND. Gaps in the inputs come back filled."""
-        points = _as_points(postings, self.features, self.fills)
-        return points.withColumn("predicted_salary", self.space.linear_map(*self.weights)[0]).drop("labels", "numbers")
+        """Add predicted_salary, in VND, and has_unseen_value: whether a value of the row was in no training row.
+
+        Such a value adds nothing to the prediction. Gaps in the inputs come back filled, and so do missing inputs.
+        """
+        absent = {name: F.lit(None) for name in self.features.columns if name not in postings.columns}
+        is_indicator = np.arange(len(self.space)) < len(self.space.indicators)
+        sums = self.space.linear_map(np.c_[self.weights.matrix, is_indicator], np.append(self.weights.offset, 0))
+        scored = _as_points(postings.withColumns(absent), self.features, self.fills).withColumn("numbers", sums)
+        salary, known_labels = F.get("numbers", 0), F.get("numbers", 1)
+        results = {"predicted_salary": salary, "has_unseen_value": known_labels < F.size("labels")}
+        return scored.withColumns(results).drop("labels", "numbers")
 
     def effects(self, split: DataFrame) -> DataFrame:
         """feature, value, training_rows and effect: what a text value adds in VND over its column's most frequent one.
@@ -153,3 +196,30 @@ def compare_feature_sets(postings: DataFrame) -> DataFrame:
 
     fits = partial(judged, "baseline", BASELINE), partial(judged, "with_skills", WITH_SKILLS)
     return reduce(DataFrame.union, run_together(postings.sparkSession, *fits))
+
+
+def feature_importance(postings: DataFrame) -> DataFrame:
+    """For each group of features: the r2 of pay on it alone and on all groups, and what is lost without it.
+
+    All fits are on, and judged by, all salaried postings. The figures are null unless two salaries differ.
+    Needs skills_extracted.
+    """
+    salaried, seen = checkpointed_with(
+        postings.select(TARGET, *ALL_FEATURES.columns).dropna(subset=TARGET),
+        postings=F.count("*"),
+        variance=F.when(F.min(TARGET) < F.max(TARGET), F.var_pop(TARGET)),
+    )
+    rows = {
+        column: {"feature_group": column.removesuffix("_extracted"), "postings": seen["postings"]}
+        for column in ALL_FEATURES.columns
+    }
+    if seen["variance"]:
+        _, space, regression = _regression(salaried, ALL_FEATURES)
+        owners = np.array([name.partition("=")[0] for name in space.names], object)
+        together = regression.explained_variance(np.ones(len(owners), bool)) / seen["variance"]
+        for column, row in rows.items():
+            alone, without = (regression.explained_variance(used) for used in (owners == column, owners != column))
+            row |= {"r2_alone": alone / seen["variance"], "r2_all": together}
+            row["r2_loss"] = together - without / seen["variance"]
+    schema = "feature_group string, postings bigint, r2_alone double, r2_all double, r2_loss double"
+    return small_table(postings.sparkSession, rows.values(), schema)

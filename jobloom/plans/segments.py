@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from jobloom.functions.columns import constant, text_list
 from jobloom.operators.encoding import fill_values, indicator_labels, standardized, with_gaps_filled
 from jobloom.operators.feature_space import FeatureSpace
+from jobloom.operators.joins import join_group_figures
 from jobloom.operators.kmeans import k_means
 from jobloom.operators.linear import LinearMap, principal_components
+from jobloom.operators.neighbour_layout import neighbour_layout
 from jobloom.plans.market import NUMERIC_FEATURES
 from jobloom.scratch import checkpointed
 from jobloom.session import run_together
@@ -43,6 +45,11 @@ def _cluster_name() -> Column:
     return F.mode("skill_domain", deterministic=True).alias("cluster_name")
 
 
+def _identity() -> Column:
+    """What tells different points apart, from their features before these are standardised."""
+    return F.xxhash64("labels", *NUMERIC_FEATURES).alias("identity")
+
+
 class Segmentation:
     """The stages of segmenting postings with features. Each is computed on first use and then shared."""
 
@@ -53,7 +60,8 @@ class Segmentation:
     @cached_property
     def _filled(self) -> DataFrame:
         fills = fill_values(self._features, TEXT_FEATURES, ["experience_years"])
-        return with_gaps_filled(self._features.withColumn("traits", F.struct(*PROFILE_TRAITS)), fills)
+        as_stated = {"traits": F.struct(*PROFILE_TRAITS), "stated_role": F.col("job_title_group")}
+        return with_gaps_filled(self._features.withColumns(as_stated), fills)
 
     @cached_property
     def _numbers(self) -> dict[str, Column]:
@@ -67,8 +75,7 @@ class Segmentation:
     @cached_property
     def _different_points(self) -> DataFrame:
         """Each point once, weighted: the features are coarse, so a large table has far fewer points than rows."""
-        identity = F.xxhash64("labels", *NUMERIC_FEATURES).alias("identity")
-        return checkpointed(self._points.groupBy(identity, "labels", "numbers").agg(F.count("*").alias("weight")))
+        return checkpointed(self._points.groupBy(_identity(), "labels", "numbers").agg(F.count("*").alias("weight")))
 
     @cached_property
     def _space(self) -> FeatureSpace:
@@ -114,6 +121,52 @@ class Segmentation:
         """Each posting's cluster_id and its squared_distance to that cluster's mean."""
         return self._clustered.select("job_id", "cluster_id", "squared_distance")
 
+    def silhouettes(self) -> DataFrame:
+        """How clearly each posting belongs to its cluster, from -1 to 1, and which other cluster it borders on.
+
+        The mean squared distance to a cluster's postings is that to its mean plus its own scatter, so no pairs
+        of postings are compared. With a single cluster all three figures are null.
+        """
+        figures = F.count("*").alias("size"), F.avg("squared_distance").alias("scatter")
+        described = self._clustered.groupBy("cluster", "cluster_id").agg(*figures)
+        clusters = constant(
+            [row.asDict() for row in described.take(self._clusters)], f"array<{described.schema.simpleString()}>"
+        )
+
+        def distance_to(cluster: Column) -> Column:
+            mean = F.get("to_means", cluster["cluster"]) + cluster["scatter"]
+            return F.struct(F.round(mean, 9), cluster["cluster_id"].alias("cluster_id"), mean.alias("mean"))
+
+        own = F.get(F.filter(clusters, lambda cluster: cluster["cluster"] == F.col("cluster")), 0)
+        others = F.filter(clusters, lambda cluster: cluster["cluster"] != F.col("cluster"))
+        inside, outside = F.col("inside"), F.col("neighbour.mean")
+        silhouette = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
+        judged = self._clustered.withColumns(
+            {
+                "inside": F.try_divide(distance_to(own)["mean"] * own["size"], own["size"] - 1),
+                "neighbour": F.array_min(F.transform(others, distance_to)),
+            }
+        ).select(
+            "job_id",
+            "cluster_id",
+            F.col("neighbour.cluster_id").alias("neighbour_cluster"),
+            F.when(outside.isNotNull(), silhouette).alias("silhouette"),
+        )
+        means = [mean for _, mean in sorted(judged.groupBy("cluster_id").avg("silhouette").take(self._clusters))]
+        return judged.withColumn("cluster_silhouette", F.get(constant(means, "array<double>"), "cluster_id"))
+
+    def neighbour_map(self) -> DataFrame:
+        """Each posting's role family, skill domain and place x, y on a plane where similar postings are neighbours."""
+        numbers = list(self._numbers)
+        # The last label is the skill domain. Within it, a differing flag sets postings farthest apart.
+        flags = [F.get("numbers", at) for at, name in enumerate(numbers) if name.startswith(("has_", "requires_"))]
+        order = [F.element_at("labels", -1), *flags[::-1], "labels", "numbers"]
+        places = neighbour_layout(self._different_points, self._space, order, self._seed)
+        role = F.col("stated_role").alias("job_title_group")
+        postings = self._points.select("job_id", role, "skill_domain", _identity())
+        placed = join_group_figures(postings, places, ["identity"], group_size="weight", spread_by=["job_id"])
+        return placed.drop("identity", "weight")
+
     def projection(self) -> DataFrame:
         """Each posting's scores x and y on the first two principal components."""
         return self._on_plane(self._points).select("job_id", "x", "y")

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.functions.skills import Vocabulary
-from jobloom.plans import normalize
+from jobloom.plans import cleaning, normalize
 from jobloom.plans.skills import with_skill_features, with_skills
 from jobloom.scratch import scratch_folder
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.tables import OutputFolder, read_table
 
+Filter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records as they are stored."""
@@ -32,14 +40,19 @@ def vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     return RuleBook.from_folder(spark, folder).vocabulary
 
 
-def archive_with_skills(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive with skills_extracted."""
-    return with_skills(archive(spark, folder, spread=True), vocabulary(spark, folder))
+def archive_with_skills(spark: SparkSession, folder: str, only: Filter = _all_rows) -> DataFrame:
+    """The archive with skills_extracted. Filters do not pass the extraction, so ``only`` is applied before it."""
+    return with_skills(only(archive(spark, folder, spread=True)), vocabulary(spark, folder))
+
+
+def archive_with_features(spark: SparkSession, folder: str, only: Filter = _all_rows) -> DataFrame:
+    """The archive, or ``only`` a part of it, with all skill features."""
+    return with_skill_features(only(archive(spark, folder, spread=True)), vocabulary(spark, folder))
 
 
-def archive_with_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive with all skill features."""
-    return with_skill_features(archive(spark, folder, spread=True), vocabulary(spark, folder))
+def cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records, cleaned."""
+    return cleaning.clean(raw_with_origin(spark, folder), RuleBook.from_folder(spark, folder))
 
 
 def scratch_output(spark: SparkSession, job: str) -> OutputFolder:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.jobs import train
 from jobloom.plans import salary_model
 from jobloom.plans.cleaning import salaried
 from jobloom.plans.segments import Segmentation
-from jobloom.plans.skills import with_skills
-from jobloom.queries.inputs import archive, archive_with_features, vocabulary
+from jobloom.queries.inputs import archive, archive_with_features, archive_with_skills, cleaned, scratch_output
+from jobloom.session import run_together
 
 
 def _segmentation(spark: SparkSession, folder: str) -> Segmentation:
@@ -35,6 +36,16 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return _segmentation(spark, folder).profiles()
 
 
+def cluster_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
+    """How clearly each posting belongs to its cluster, and which other cluster it borders on."""
+    return _segmentation(spark, folder).silhouettes()
+
+
+def neighbour_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Every posting's place on a plane on which similar postings stay neighbours and groups show as islands."""
+    return _segmentation(spark, folder).neighbour_map()
+
+
 def project_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Every posting's place on the plane of the first two principal components."""
     return _segmentation(spark, folder).projection()
@@ -63,5 +74,18 @@ def salary_model_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_model_with_skills(spark: SparkSession, folder: str) -> DataFrame:
     """Whether work mode and skills improve the salary model over the baseline."""
-    postings = with_skills(salaried(archive(spark, folder, spread=True)), vocabulary(spark, folder))
-    return salary_model.compare_feature_sets(postings)
+    return salary_model.compare_feature_sets(archive_with_skills(spark, folder, salaried))
+
+
+def salary_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """What each group of features explains of pay on its own, and what is lost without it."""
+    return salary_model.feature_importance(archive_with_skills(spark, folder, salaried))
+
+
+def score_new_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the salary model of the archive, then use the stored model to estimate the pay of the cleaned crawl."""
+    output = scratch_output(spark, "scoring")
+    _, postings = run_together(
+        spark, lambda: train.store_model(archive(spark, folder), output), lambda: cleaned(spark, folder)
+    )
+    return train.score(postings, output.table_path(train.MODEL), output).table

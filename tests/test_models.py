@@ -8,11 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from jobloom.jobs import train
 from jobloom.operators import linear
 from jobloom.plans import salary_model
 from jobloom.plans.segments import PROFILE_TRAITS, Segmentation
 from jobloom.plans.skills import with_skill_features
 from jobloom.queries import inputs, models, sql
+from jobloom.sources.tables import OutputFolder
 from tests.support import archive, assert_same_rows, records, run_sql, stored_rows
 
 
@@ -49,19 +51,63 @@ def lloyd_cost(points, random_state):
     return squared_distances(points, centres).min(axis=1).sum()
 
 
-def test_clusters_have_converged_and_are_as_good_as_twenty_plain_runs(segments, points):
+def assert_converged_and_as_good_as_twenty_plain_runs(segments, points):
     assigned = by_job(segments.assignments())
     distances = squared_distances(points.to_numpy(), points.groupby(assigned["cluster_id"]).mean().to_numpy())
     own = distances[np.arange(len(points)), assigned["cluster_id"]]
     sizes = assigned["cluster_id"].value_counts().sort_index()
 
     assert list(sizes.index) == [0, 1, 2, 3] and sizes.is_monotonic_decreasing
-    np.testing.assert_allclose(assigned["squared_distance"], own)
+    np.testing.assert_allclose(assigned["squared_distance"], own, atol=1e-9)
     assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.99
     random_state = np.random.default_rng(0)
     assert own.sum() <= 1.03 * min(lloyd_cost(points.to_numpy(), random_state) for _ in range(20))
 
 
+def test_clusters_of_the_samples(segments, points):
+    assert_converged_and_as_good_as_twenty_plain_runs(segments, points)
+
+
+def test_one_rare_far_posting_among_many_gets_its_own_cluster(spark, rules):
+    draw = random.Random(7)
+    rows = [
+        {
+            "location": f"Town {draw.randrange(12)}",
+            "level": draw.choice(["Junior", "Middle", "Senior", "Lead"]),
+            "experience_years": draw.randrange(20) / 2,
+            "tech_stack": ", ".join(draw.sample(["java", "python", "sql", "react", "aws"], draw.randrange(4))),
+        }
+        for _ in range(20_000)
+    ]
+    rows[77]["tech_stack"] = "flutter, selenium, ai, docker"
+    segments = Segmentation(with_skill_features(archive(spark, *rows), rules.vocabulary))
+    assert_converged_and_as_good_as_twenty_plain_runs(segments, dense(segments.encoded()))
+    assert segments.silhouettes().where("cluster_id = 3").select("job_id", "silhouette").collect() == [(f"{77:016x}", 0)]
+
+
+def test_silhouettes_agree_with_all_pairwise_distances(segments, points):
+    found, distances = by_job(segments.silhouettes()), squared_distances(points.to_numpy(), points.to_numpy())
+    members = found["cluster_id"].to_numpy()[:, None] == np.arange(4)
+    means = distances @ members / (members.sum(axis=0) - members)
+    inside, others = means[members], np.where(members, np.inf, means)
+    expected = (others.min(axis=1) - inside) / np.maximum(others.min(axis=1), inside)
+    assert found["cluster_id"].equals(by_job(segments.assignments())["cluster_id"])
+    np.testing.assert_array_equal(found["neighbour_cluster"], others.argmin(axis=1))
+    np.testing.assert_allclose(found["silhouette"], expected, atol=1e-9)
+    np.testing.assert_allclose(found["cluster_silhouette"], found.groupby("cluster_id")["silhouette"].transform("mean"))
+
+
+def test_most_neighbours_on_the_map_are_true_neighbours(segments, points):
+    placed = by_job(segments.neighbour_map())
+    true, on_map = (squared_distances(each.to_numpy(), each.to_numpy()) for each in (points, placed[["x", "y"]]))
+    for distances in (true, on_map):
+        np.fill_diagonal(distances, np.inf)
+    nearest = np.argsort(on_map, axis=1, kind="stable")[:, :10]
+    placed["share"] = (np.take_along_axis(true, nearest, 1) <= np.sort(true)[:, [29]] + 1e-9).mean(axis=1)
+    domains = placed.groupby("skill_domain")["share"].agg(["mean", "size"])
+    assert placed["share"].mean() >= 0.7 and domains["mean"][domains["size"] >= 100].min() >= 0.6
+
+
 def plain_scores(points):
     centred = (points - points.mean()).to_numpy()
     components = np.linalg.svd(centred, full_matrices=False)[2][:2]
@@ -94,6 +140,13 @@ def test_profiles_and_map_follow_from_the_clustering(spark, samples, segments):
 def test_clusters_do_not_depend_on_storage_order(spark, small_samples):
     reordered = inputs.archive_with_features(spark, small_samples).repartition(3, "company_name")
     assert_same_rows(Segmentation(reordered).assignments(), models.cluster_postings(spark, small_samples))
+    assert_same_rows(Segmentation(reordered).neighbour_map(), models.neighbour_map(spark, small_samples))
+
+
+def test_equal_postings_are_one_cluster_and_one_place(spark, rules):
+    segments = Segmentation(with_skill_features(archive(spark, {}, {}), rules.vocabulary))
+    assert segments.silhouettes().drop("job_id").collect() == [(0, None, None, None)] * 2
+    assert segments.neighbour_map().drop("job_id").collect() == [(None, "General", 0, 0)] * 2
 
 
 def test_fewer_different_points_than_clusters(spark, rules):
@@ -164,6 +217,7 @@ def many_places(spark, count=600):
 
 def test_wide_spaces_give_the_same_results_without_a_square_matrix(spark, rules, monkeypatch):
     monkeypatch.setattr(linear, "MAX_DENSE_DIMENSIONS", 4)
+    monkeypatch.setattr(linear, "MAX_DIRECTIONS", 24)
     postings = many_places(spark)
     scored = by_job(salary_model.predictions(postings))
     expected, determined = plain_predictions(by_job(postings), scored["split"] == "train", ["location", "level"])
@@ -207,3 +261,60 @@ def test_the_model_uses_the_features_that_there_are_and_needs_ten_salaries(spark
     assert (figures.n_train, figures.n_test, figures.mae) == (8, 2, pytest.approx(0, abs=1e-3))
     too_few = salary_model.predictions(archive(spark, *rows[:9], {}))
     assert too_few.isEmpty() and salary_model.metrics(too_few).isEmpty()
+
+
+def test_postings_without_ids_give_the_same_metrics_in_any_order(spark):
+    postings = many_places(spark, 80).drop("job_id")
+    doubled = postings.union(postings)
+    orders = (doubled.coalesce(1), doubled.repartition(5, "salary_avg"))
+    assert_same_rows(*(salary_model.metrics(salary_model.predictions(rows)) for rows in orders))
+
+
+@pytest.mark.parametrize("dense_dimensions", [1024, 4])
+def test_the_stored_model_is_the_smallest_best_fit(spark, tmp_path, monkeypatch, dense_dimensions):
+    monkeypatch.setattr(linear, "MAX_DENSE_DIMENSIONS", dense_dimensions)
+    old, output = many_places(spark, 40), OutputFolder(spark, str(tmp_path))
+    new = archive(spark, {"location": "Nowhere", "level": "Lead", "experience_years": 3.0}, {"level": "Junior"})
+    train.store_model(old, output)
+    scored = by_job(train.score(new.drop("company_type"), output.table_path(train.MODEL), output).table)
+
+    known = by_job(old)
+    years = known["experience_years"].fillna(known["experience_years"].median())
+    design = pd.get_dummies(known[["location", "level"]]).assign(years=years).astype(float)
+    weights = pd.Series(np.linalg.pinv(design - design.mean(), rcond=1e-10) @ known["salary_avg"], design.columns)
+    base, usual = known["salary_avg"].mean() - design.mean() @ weights, f"location_{known['location'].mode().min()}"
+    expected = [
+        base + weights["level_Lead"] + 3 * weights["years"],
+        base + weights["level_Junior"] + weights[usual] + known["experience_years"].median() * weights["years"],
+    ]
+    assert scored["predicted_salary"].tolist() == pytest.approx(expected, rel=1e-6)
+    assert scored["has_unseen_value"].tolist() == [True, False]
+
+
+def test_too_few_salaries_store_no_model_and_score_nothing(spark, tmp_path):
+    postings, output = many_places(spark, 9), OutputFolder(spark, str(tmp_path))
+    assert train.store_model(postings, output).table.isEmpty()
+    assert train.score(postings, output.table_path(train.MODEL), output).table.isEmpty()
+
+
+def test_feature_importance_agrees_with_dense_fits(spark, samples):
+    paid = by_job(stored_rows(samples, "posting_archive")).dropna(subset="salary_avg")
+    skills = pd.get_dummies(by_job(run_sql(samples, sql.statement("skill_matches")))["skill"]).groupby("job_id").sum()
+    groups = {name: pd.get_dummies(paid[name].fillna(paid[name].mode().min())) for name in salary_model.ALL_FEATURES.texts}
+    groups["experience_years"] = paid["experience_years"].fillna(paid["experience_years"].median())
+    groups["skills"] = skills.reindex(paid.index, fill_value=0)
+
+    def r2(names):
+        design, pay = np.column_stack([np.ones(len(paid)), *map(groups.get, names)]), paid["salary_avg"].to_numpy()
+        return 1 - np.mean((design @ np.linalg.lstsq(design, pay, rcond=1e-10)[0] - pay) ** 2) / pay.var()
+
+    found = {row.pop("feature_group"): row for row in records(models.salary_feature_importance(spark, samples))}
+    assert found.keys() == groups.keys()
+    for name, row in found.items():
+        expected = [len(paid), r2([name]), r2(groups), r2(groups) - r2(groups.keys() - {name})]
+        assert list(row.values()) == pytest.approx(expected, abs=1e-8)
+
+
+def test_equal_salaries_have_no_feature_importance(spark, rules):
+    postings = with_skill_features(archive(spark, *[{"salary_avg": 1e7}] * 3, {}), rules.vocabulary)
+    assert salary_model.feature_importance(postings).drop("feature_group").collect() == [(3, None, None, None)] * 7
