@@ -44,7 +44,7 @@ def _single_spaced(text: Column, word_character: str, other_character: str) -> C
 
 def tidy(text: Column) -> Column:
     """Compose accents, turn every run of Unicode white space into one space and trim. Blank becomes null."""
-    composed = _nfc(F.coalesce(text, F.lit("")))
+    composed = F.when(_beyond_ascii(text), _nfc(text)).otherwise(text)
     return empty_to_null(_single_spaced(composed, r"\P{IsWhite_Space}", r"\p{IsWhite_Space}"))
 
 

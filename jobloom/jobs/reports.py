@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from jobloom.functions.columns import constant
 from jobloom.jobs.result import JobResult
 from jobloom.operators.profiles import non_null_counts
-from jobloom.plans import calls, demand, market, pay
-from jobloom.plans.cleaning import salaried
+from jobloom.plans import calls, cleaning, demand, market, pay
 from jobloom.plans.segments import Segmentation
-from jobloom.plans.skills import SEARCHED_COLUMNS, with_skill_features
+from jobloom.plans.skills import SEARCHED_COLUMNS, with_skill_features, with_skills
 from jobloom.schemas import CALL_COLUMNS
 from jobloom.scratch import staged
 from jobloom.session import run_together
@@ -49,11 +48,18 @@ CALL_TABLES = {
 }
 
 
-def market_report(postings: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
+def market_report(
+    postings: DataFrame,
+    rules: RuleBook,
+    output: OutputFolder,
+    months: tuple[str, str] = (demand.EARLIER_MONTH, demand.LATER_MONTH),
+) -> JobResult:
     """Write the market tables of cleaned postings, and return the size of each and of the inputs.
 
-    Skills are extracted once, and both cluster tables describe the same clustering.
+    Skills are extracted once, and both cluster tables describe the same clustering. A skill's growth is
+    measured from the first of the two ``months``, written like 2026-02, to the second.
     """
+    plans = {**MARKET_TABLES, "skill_hotness": lambda rows: demand.skill_hotness(rows, *months)}
     full_features = with_skill_features(postings, rules.vocabulary)
     features = staged(full_features.drop(*SEARCHED_COLUMNS))
 
@@ -63,10 +69,10 @@ def market_report(postings: DataFrame, rules: RuleBook, output: OutputFolder) ->
         return output.write_all({"cluster_profiles": segments.profiles, "cluster_map": segments.cluster_map})
 
     def chart_tables() -> dict[str, DataFrame]:
-        return output.write_all({name: partial(plan, features) for name, plan in MARKET_TABLES.items()})
+        return output.write_all({name: partial(plan, features) for name, plan in plans.items()})
 
     clusters, charts = run_together(output.spark, cluster_tables, chart_tables)
-    inputs = {"cleaned": postings, "features": full_features, "salaried": salaried(postings)}
+    inputs = {"cleaned": postings, "features": full_features, "salaried": cleaning.salaried(postings)}
     overview = _overview(output.spark, {**inputs, **charts, **clusters})
     return JobResult(overview, {"tables": len(charts) + len(clusters)})
 
@@ -80,6 +86,14 @@ def _overview(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame
     return tagged.groupBy("dataset").agg(row_count, F.max("width").alias("column_count"))
 
 
+def change_report(records: DataFrame, earlier: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
+    """Clean a new crawl's raw records and write ``market_change``, their comparison with earlier cleaned postings."""
+    later = cleaning.clean(cleaning.prepare_raw(records), rules)
+    sides = (with_skills(side, rules.vocabulary) for side in (earlier, later))
+    report = output.write("market_change", market.market_change(*sides))
+    return JobResult(report, {"categories": report.count()})
+
+
 def call_report(log: DataFrame, output: OutputFolder) -> JobResult:
     """Write the tables of the emergency-call analysis, and return the totals per reason.
 

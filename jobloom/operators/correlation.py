@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from jobloom.operators.joins import join_group_figures
 from jobloom.operators.ranking import with_running_total
 from jobloom.scratch import checkpointed
 
+_MOMENTS = ("rows", "mean", "squared deviations", "products of deviations", "lowest", "highest")
+
 
 def _varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
@@ -56,10 +61,50 @@ def _full_matrix(upper_half: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _pair_moments(values: np.ndarray) -> np.ndarray:
+    """For each cell (a, b) of a matrix with NaN for null, over the rows that have both: the ``_MOMENTS`` of a."""
+    present = ~np.isnan(values)
+    moments = np.zeros((len(_MOMENTS), values.shape[1], values.shape[1]))
+    for b in range(values.shape[1]):
+        own, both = values[present[:, b]], present[present[:, b]]
+        n = both.sum(axis=0)
+        x, y = (np.where(both, side, 0) for side in (own, own[:, [b]]))
+        mean = x.sum(axis=0) / np.maximum(n, 1)
+        x, y = (x - mean) * both, (y - y.sum(axis=0) / np.maximum(n, 1)) * both
+        extremes = own.min(axis=0, where=both, initial=np.inf), own.max(axis=0, where=both, initial=-np.inf)
+        moments[:, :, b] = n, mean, (x * x).sum(axis=0), (x * y).sum(axis=0), *extremes
+    return moments
+
+
+def _merged_moments(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
+    n, gap = one[0] + other[0], other[1] - one[1]
+    share = other[0] / np.maximum(n, 1)
+    squares, products = one[2:4] + other[2:4] + one[0] * share * gap * np.array([gap, gap.T])
+    return np.array([n, one[1] + share * gap, squares, products, np.fmin(one[4], other[4]), np.fmax(one[5], other[5])])
+
+
 def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """feature_a, feature_b, n and r for every ordered pair of columns, each over the rows that have both."""
-    figures = F.count("*").alias("n"), _pearson(F.col("x"), F.col("y")).alias("r")
-    return _full_matrix(_value_pairs(rows, columns).groupBy("a", "b").agg(*figures), columns)
+    """feature_a, feature_b, n and r for every ordered pair of columns, each over the rows that have both.
+
+    One pass reduces the rows of each task to a fixed block of centred moments, and the blocks are merged.
+    """
+    nothing = _pair_moments(np.empty((0, len(columns))))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (_pair_moments(batch.to_tensor(null_to_nan=True).to_numpy()) for batch in batches)
+        yield pa.record_batch({"moments": [reduce(_merged_moments, blocks, nothing).tobytes()]})
+
+    def correlated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (np.frombuffer(own.as_py()).reshape(nothing.shape) for batch in batches for own in batch["moments"])
+        n, _, squares, products, low, high = reduce(_merged_moments, blocks, nothing)
+        a, b = np.triu_indices(len(columns))
+        spread = np.where((low < high) & (low < high).T, np.sqrt(squares * squares.T), 0)[a, b]
+        r = pa.array(products[a, b] / np.where(spread > 0, spread, 1), mask=spread == 0)
+        yield pa.record_batch({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": n[a, b].astype(np.int64), "r": r})
+
+    partial = rows.select(*(F.col(name).cast("double") for name in columns)).mapInArrow(summed, "moments binary")
+    return _full_matrix(partial.repartition(1).mapInArrow(correlated, "a int, b int, n long, r double"), columns)
 
 
 def spearman_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

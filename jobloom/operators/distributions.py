@@ -15,18 +15,23 @@ from jobloom.scratch import checkpointed
 CURVE_MARGIN = 3
 
 
-def _with_shape(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_shape(counts: DataFrame, keys: Sequence[str], *, with_bandwidth: bool = True) -> DataFrame:
     """Add each group's n, low, high and, if it has two different values, its bandwidth by Scott's rule."""
     counts = checkpointed(counts)
-    value, weight, n = F.col("value"), F.col("weight"), F.sum("weight")
-    squared_deviations = F.sum(weight * value * value) - F.sum(weight * value) ** 2 / n
-    varies = (F.min(value) < F.max(value)) & (squared_deviations > 0)
-    shapes = counts.groupBy(*keys).agg(
-        n.alias("n"),
+    value, weight, n = F.col("value"), F.col("weight"), F.col("n")
+    ranges = counts.groupBy(*keys).agg(
+        F.sum(weight).alias("n"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
-        F.when(varies, F.sqrt(squared_deviations / (n - 1)) * n**-0.2).alias("bandwidth"),
+        (F.sum(weight * value) / F.sum(weight)).alias("mean"),
     )
+    ranged = join_group_figures(counts, ranges, keys, group_size="n", spread_by=["value"])
+    if not with_bandwidth:
+        return ranged
+    # Deviations are taken from the mean first, since the sums of large, nearly equal values would cancel.
+    deviation = F.sqrt(F.sum(weight * (value - F.col("mean")) ** 2) / (n - 1))
+    bandwidth = F.when(F.col("low") < F.col("high"), F.nullifzero(deviation) * n**-0.2)
+    shapes = ranged.groupBy(*keys, "n", "low", "high").agg(bandwidth.alias("bandwidth"))
     return join_group_figures(counts, shapes, keys, group_size="n", spread_by=["value"])
 
 
@@ -37,15 +42,12 @@ def _density_at(point: Column) -> Column:
     return F.sum(height * F.exp(distance * distance * -0.5))
 
 
-def _in_bins(counts: DataFrame, keys: Sequence[str], bins: int, padding: float) -> DataFrame:
+def _in_bins(shaped: DataFrame, bins: int, padding: float) -> DataFrame:
     """Add the binned range, from ``start`` over ``span``, and each value's ``own_bin``."""
     margin = F.when(F.col("low") == F.col("high"), padding).otherwise(0.0)
     own_bin = F.floor((F.col("value") - F.col("start")) * bins / F.col("span"))
-    return (
-        _with_shape(counts, keys)
-        .withColumns({"start": F.col("low") - margin, "span": F.col("high") - F.col("low") + margin * 2})
-        .withColumn("own_bin", F.least(own_bin, F.lit(bins - 1)))
-    )
+    spanned = shaped.withColumns({"start": F.col("low") - margin, "span": F.col("high") - F.col("low") + margin * 2})
+    return spanned.withColumn("own_bin", F.least(own_bin, F.lit(bins - 1)))
 
 
 def _per_bin(binned: DataFrame, keys: Sequence[str], bins: int, *figures: Column) -> DataFrame:
@@ -65,14 +67,15 @@ def histogram(counts: DataFrame, keys: Sequence[str], bins: int, padding: float
 
     The maximum falls in the last bin. A group with one value gets ``padding`` on either side of it.
     """
-    filled = _in_bins(counts, keys, bins, padding).groupBy(*keys, "start", "span", "own_bin")
+    binned = _in_bins(_with_shape(counts, keys, with_bandwidth=False), bins, padding)
+    filled = binned.groupBy(*keys, "start", "span", "own_bin")
     return _per_bin(filled.agg(F.sum("weight").alias("weight")), keys, bins)
 
 
 def histogram_with_density(counts: DataFrame, keys: Sequence[str], bins: int, padding: float = 0.5) -> DataFrame:
     """``histogram`` plus the kernel ``density`` at each bin's midpoint, null for a group with one value."""
     density = _density_at((F.col("bin_from") + F.col("bin_to")) / 2)
-    return _per_bin(_in_bins(counts, keys, bins, padding), keys, bins, density.alias("density"))
+    return _per_bin(_in_bins(_with_shape(counts, keys), bins, padding), keys, bins, density.alias("density"))
 
 
 def density_curves(counts: DataFrame, keys: Sequence[str], points: int) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import day_name, parse_timestamp
 from jobloom.operators.correlation import line_fit
+from jobloom.operators.dendrogram import MERGE_SCHEMA, average_linkage
 from jobloom.operators.ranking import top_per_group
-from jobloom.operators.tallies import tally, with_total_row
+from jobloom.operators.tallies import small_table, tally, with_total_row
 from jobloom.schemas import CALL_COLUMNS
 
 TIME_FEATURES = ("reason", "called_at", "call_date", "hour", "month", "day_of_week")
@@ -97,9 +100,13 @@ def daily_counts(calls: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("calls"), F.count("twp").alias("with_twp"), *services)
 
 
+def _column_name(unit: str, value: int) -> str:
+    return f"{unit[0]}{value:02d}"
+
+
 def _weekday_matrix(calls: DataFrame, column: str, values: range) -> DataFrame:
     matrix = _timed(calls, "reason").groupBy("day_of_week").pivot(column, list(values)).count()
-    return matrix.toDF("day_of_week", *(f"{column[0]}{value:02d}" for value in values))
+    return matrix.toDF("day_of_week", *(_column_name(column, value) for value in values))
 
 
 def weekday_hour_matrix(calls: DataFrame) -> DataFrame:
@@ -110,3 +117,20 @@ def weekday_hour_matrix(calls: DataFrame) -> DataFrame:
 def weekday_month_matrix(calls: DataFrame) -> DataFrame:
     """Calls per weekday in the columns m01 to m12; a cell without calls is null."""
     return _weekday_matrix(calls, "month", range(1, 13))
+
+
+def dendrograms(calls: DataFrame) -> DataFrame:
+    """The trees that join alike rows, and alike columns, of the two weekday matrices. Empty columns are left out."""
+    cells = _timed(calls, "reason").groupBy("day_of_week", "hour", "month").count().take(7 * 24 * 12)
+    merges = []
+    for matrix in ("hour", "month"):
+        counts = Counter()
+        for cell in cells:
+            counts[cell["day_of_week"], _column_name(matrix, cell[matrix])] += cell["count"]
+        days, periods = (sorted({key[axis] for key in counts}) for axis in (0, 1))
+        axes = {
+            "rows": {day: [counts[day, period] for period in periods] for day in days},
+            "columns": {period: [counts[day, period] for day in days] for period in periods},
+        }
+        merges += [{"matrix": matrix, "axis": axis, **merge} for axis in axes for merge in average_linkage(axes[axis])]
+    return small_table(calls.sparkSession, merges, f"matrix string, axis string, {MERGE_SCHEMA}")

@@ -18,6 +18,7 @@ TOP_SKILLS = 15
 MIN_BUNDLE_POSTINGS = 5
 BUNDLE_ONE_IN = 100
 MIN_SALARIED_POSTINGS = 10
+EARLIER_MONTH, LATER_MONTH = "2026-02", "2026-03"
 
 
 def per_skill(postings: DataFrame, *columns: str | Column) -> DataFrame:
@@ -54,7 +55,7 @@ def skill_bundles(postings: DataFrame) -> DataFrame:
     )
 
 
-def skill_hotness(postings: DataFrame, earlier_month: str = "2026-02", later_month: str = "2026-03") -> DataFrame:
+def skill_hotness(postings: DataFrame, earlier_month: str = EARLIER_MONTH, later_month: str = LATER_MONTH) -> DataFrame:
     """The leading skills' frequency, mean experience, growth between two months, and a bubble size to plot."""
     month = F.col("month")
     return (
@@ -71,12 +72,17 @@ def skill_hotness(postings: DataFrame, earlier_month: str = "2026-02", later_mon
     )
 
 
+def dated(postings: DataFrame) -> DataFrame:
+    """The postings that the monthly figures count."""
+    return postings.where(F.isnotnull("posted_date"))
+
+
 def _monthly_shares(postings: DataFrame) -> DataFrame:
     """skill, month (its first day), postings and share, for every skill in every month with any posting."""
-    dated = postings.select(F.trunc("posted_date", "month").alias("month"), "skills_extracted").dropna(subset="month")
+    monthly = dated(postings).select(F.trunc("posted_date", "month").alias("month"), "skills_extracted")
     # A null skill on every posting counts the month's postings in the same pass.
     with_marker = F.array_append("skills_extracted", F.lit(None).cast("string"))
-    counts = dated.select("month", F.explode(with_marker).alias("skill")).groupBy("month", "skill").count()
+    counts = monthly.select("month", F.explode(with_marker).alias("skill")).groupBy("month", "skill").count()
     # The calendar bounds the months, and the vocabulary the rows of one month.
     cells = with_empty_cells(counts, "month", "skill", "count")
     market = F.max(F.when(F.isnull("skill"), F.col("count"))).over(Window.partitionBy("month"))

@@ -13,11 +13,12 @@ from jobloom.functions.classify import UNKNOWN_LEVEL
 from jobloom.functions.columns import flag, text_list
 from jobloom.functions.places import OTHER_PLACES
 from jobloom.operators.correlation import line_fit, pearson_matrix, spearman_matrix
+from jobloom.operators.dendrogram import MERGE_SCHEMA, average_linkage
 from jobloom.operators.distributions import density_curves
 from jobloom.operators.quantiles import MEDIAN, quantiles, value_counts
 from jobloom.operators.ranking import fold_rare, leading_values, with_row_number
 from jobloom.operators.sampling import sample_rows
-from jobloom.operators.tallies import MISSING, tally, with_empty_cells
+from jobloom.operators.tallies import MISSING, small_table, tally, with_empty_cells
 from jobloom.schemas import FAMILY_FLAGS
 from jobloom.scratch import checkpointed
 
@@ -114,12 +115,27 @@ def level_profile(features: DataFrame) -> DataFrame:
     return demands.join(pay.drop("n"), "level", "left")
 
 
+def of_listed_levels(postings: DataFrame) -> DataFrame:
+    """The postings that ``level_skill_matrix`` counts."""
+    return postings.where(F.col("level").isin(*CHARTED_LEVELS, UNKNOWN_LEVEL))
+
+
+def with_a_role(postings: DataFrame) -> DataFrame:
+    """The postings that ``role_framework_flows`` may count."""
+    return postings.where(F.isnotnull("job_title_group"))
+
+
+def with_a_role_and_years(postings: DataFrame) -> DataFrame:
+    """The postings that ``breadth_fit_by_role`` counts."""
+    return with_a_role(postings).where(F.isnotnull("experience_years"))
+
+
 def level_skill_matrix(features: DataFrame) -> DataFrame:
     """For each level, the share of postings that ask for each technical skill family and for English."""
     shown = [name for name in (*FAMILY_FLAGS, "requires_english") if name not in ("has_backend", "has_frontend")]
     order = position_in((*CHARTED_LEVELS, UNKNOWN_LEVEL), F.col("level")).alias("level_order")
-    shares = features.groupBy("level").agg(F.count("*").alias("postings"), *(F.avg(name).alias(name) for name in shown))
-    return shares.select("level", order, "postings", *shown).where(F.col("level_order") > 0)
+    figures = F.count("*").alias("postings"), *(F.avg(name).alias(name) for name in shown)
+    return of_listed_levels(features).groupBy("level").agg(*figures).select("level", order, "postings", *shown)
 
 
 def role_framework_flows(features: DataFrame) -> DataFrame:
@@ -152,7 +168,7 @@ def experience_density(postings: DataFrame) -> DataFrame:
 def breadth_fit_by_role(features: DataFrame) -> DataFrame:
     """For the leading role families, the line of the number of skills asked for on the years asked for."""
     return (
-        features.dropna(subset=["experience_years", "job_title_group"])
+        with_a_role_and_years(features)
         .groupBy("job_title_group")
         .agg(F.count("*").alias("postings"), *line_fit(F.col("experience_years"), F.col("skills_count")))
         .orderBy(F.desc("postings"), "job_title_group")
@@ -166,7 +182,57 @@ def feature_spearman(features: DataFrame) -> DataFrame:
     return matrix.withColumn("shown_rho", F.when(F.abs("rho") >= WEAKEST_SHOWN_CORRELATION, F.col("rho")))
 
 
+def feature_dendrogram(features: DataFrame) -> DataFrame:
+    """The tree that joins features whose rank correlations with all features are alike, without constant ones."""
+    cells = feature_spearman(features).select("feature_a", "feature_b", "rho").take(len(NUMERIC_FEATURES) ** 2)
+    rho = {(one, other): value for one, other, value in cells}
+    names = [name for name in NUMERIC_FEATURES if rho[name, name] is not None]
+    merges = average_linkage({one: [rho[one, other] or 0 for other in names] for one in names})
+    return small_table(features.sparkSession, merges, MERGE_SCHEMA)
+
+
 def numeric_pearson(features: DataFrame) -> DataFrame:
     """Linear correlations of the numeric features and the three salary columns."""
     columns = (*NUMERIC_FEATURES, "salary_min", "salary_max", "salary_avg")
     return pearson_matrix(features, columns).withColumnRenamed("n", "postings")
+
+
+def market_change(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Postings, share and median pay on both sides per skill, level, place and company type. Needs skills_extracted.
+
+    Null is a category of its own. A category that one side lacks has no postings there, and an empty side no shares.
+    """
+    fields = ("level", "location", "company_type")
+    old, new = (
+        side.select(F.lit(name).alias("side"), "skills_extracted", *fields, "salary_avg")
+        for name, side in (("old", old), ("new", new))
+    )
+
+    def entry(field: str, category: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), category.alias("category"))
+
+    skills = F.transform("skills_extracted", lambda skill: entry("skill", skill))
+    entries = F.inline_outer(F.concat(skills, F.array(*(entry(field, F.col(field)) for field in fields))))
+    keys = ["side", "field", "category"]
+    counts = checkpointed(
+        old.union(new)
+        .select("side", entries, F.col("salary_avg").alias("value"))
+        .groupBy(*keys, "value")
+        .agg(F.count("*").alias("weight"))
+    )
+    totals = dict(counts.where(F.col("field") == "level").groupBy("side").sum("weight").take(2))
+    both = counts.unionByName(quantiles(counts.dropna(subset="value"), keys, MEDIAN), allowMissingColumns=True)
+
+    def postings(side: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("weight"))), F.lit(0))
+
+    def share(side: str) -> Column:
+        return F.try_divide(postings(side), F.lit(totals.get(side, 0)))
+
+    sides = ("old", "new")
+    return both.groupBy("field", "category").agg(
+        *(postings(side).alias(f"{side}_postings") for side in sides),
+        *(share(side).alias(f"{side}_share") for side in sides),
+        (share("new") - share("old")).alias("share_change"),
+        *(F.max(F.when(F.col("side") == side, F.col("median"))).alias(f"{side}_median_salary") for side in sides),
+    )

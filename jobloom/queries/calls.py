@@ -58,3 +58,8 @@ def call_weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def call_weekday_month_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The weekday by month heat map."""
     return calls.weekday_month_matrix(_calls(spark, folder))
+
+
+def call_dendrograms(spark: SparkSession, folder: str) -> DataFrame:
+    """The trees of the weekdays, hours and months with alike patterns of calls, for the clustered heat maps."""
+    return calls.dendrograms(_calls(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.jobs import reports
 from jobloom.plans import estimates, market, pay
-from jobloom.queries.inputs import archive, archive_with_features, scratch_output
+from jobloom.queries.inputs import archive, archive_with_features, raw_records, scratch_output
 from jobloom.sources.rules import RuleBook
 
 
@@ -16,6 +16,12 @@ def market_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.market_report(archive(spark, folder, spread=True), rules, scratch_output(spark, "market")).table
 
 
+def market_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw records, and write how their demand and pay differ from the archive's."""
+    sides = raw_records(spark, folder), archive(spark, folder, spread=True)
+    return reports.change_report(*sides, RuleBook.from_folder(spark, folder), scratch_output(spark, "change")).table
+
+
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Postings by source, place, level, role family and company type."""
     return market.category_counts(archive(spark, folder))
@@ -43,12 +49,12 @@ def level_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def level_skill_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """For each level, the share of postings that ask for each skill family and for English."""
-    return market.level_skill_matrix(archive_with_features(spark, folder))
+    return market.level_skill_matrix(archive_with_features(spark, folder, market.of_listed_levels))
 
 
 def role_framework_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The flows from leading role families to leading frameworks."""
-    return market.role_framework_flows(archive_with_features(spark, folder))
+    return market.role_framework_flows(archive_with_features(spark, folder, market.with_a_role))
 
 
 def experience_density(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +64,7 @@ def experience_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def breadth_fit_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """How the number of skills asked for grows with experience in the six leading role families."""
-    return market.breadth_fit_by_role(archive_with_features(spark, folder))
+    return market.breadth_fit_by_role(archive_with_features(spark, folder, market.with_a_role_and_years))
 
 
 def feature_spearman(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +72,11 @@ def feature_spearman(spark: SparkSession, folder: str) -> DataFrame:
     return market.feature_spearman(archive_with_features(spark, folder))
 
 
+def feature_dendrogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of the skill families and traits that correlate alike, for the clustered correlation map."""
+    return market.feature_dendrogram(archive_with_features(spark, folder))
+
+
 def numeric_pearson(spark: SparkSession, folder: str) -> DataFrame:
     """Linear correlations of all numeric features with each other and with pay."""
     return market.numeric_pearson(archive_with_features(spark, folder))

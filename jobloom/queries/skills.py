@@ -64,12 +64,12 @@ def skill_hotness(spark: SparkSession, folder: str) -> DataFrame:
 
 def skill_monthly_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Every skill's demand month by month, as a count, a share of the market and a change."""
-    return demand.monthly_demand(archive_with_skills(spark, folder))
+    return demand.monthly_demand(archive_with_skills(spark, folder, demand.dated))
 
 
 def skill_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each skill's trend in market share, extended to the next month."""
-    return demand.demand_forecast(archive_with_skills(spark, folder))
+    return demand.demand_forecast(archive_with_skills(spark, folder, demand.dated))
 
 
 def skill_pay(spark: SparkSession, folder: str) -> DataFrame:
