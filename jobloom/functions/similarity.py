@@ -1,7 +1,7 @@
 """The Ratcliff-Obershelp ratio of two slugs, and fingerprints that tell which slugs can reach a given ratio.
 
 The ratio is 2M / (len(a) + len(b)) for M matched characters. Reaching it therefore leaves a known
-budget of unmatched characters, and both fingerprints use only that: neither ever loses a pair.
+budget of unmatched characters, and the fingerprints use only that: none ever loses a pair.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ _BUDGET_SHIFT = 44
 _ANY_KEY = -1
 # Keeps a budget that is a whole number from being floored to one less by floating-point error.
 _SLACK = 1e-9
+_DIGIT_PAIR_BITS = {pair: 1 << bit for bit, pair in enumerate(combinations("0123456789", 2))}
+_SKETCH_FIELDS = ("length", "letters_low", "letters_high", "digits_rising", "digits_falling")
 
 
 def matched_characters(later: str, earlier: str) -> int:
@@ -46,16 +50,20 @@ def matched_characters(later: str, earlier: str) -> int:
     return matched
 
 
-def similarity(later: Column, earlier: Column) -> Column:
+def ratio(later: str, earlier: str) -> float:
     """The Ratcliff-Obershelp ratio of two non-empty texts. It is not symmetric."""
+    return 2 * matched_characters(later, earlier) / (len(later) + len(earlier))
+
+
+def similarity(later: Column, earlier: Column) -> Column:
+    """The ``ratio`` of two columns."""
 
     @F.arrow_udf("double")
-    def ratio(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        pairs = zip(ours.to_pylist(), theirs.to_pylist())
-        return pa.array([2 * matched_characters(a, b) / (len(a) + len(b)) for a, b in pairs], pa.float64())
+    def ratios(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(list(map(ratio, ours.to_pylist(), theirs.to_pylist())), pa.float64())
 
     # Otherwise a filter on the result is pushed below the projection and every ratio is computed twice.
-    return ratio.asNondeterministic()(later, earlier)
+    return ratios.asNondeterministic()(later, earlier)
 
 
 def _erasures(budget: int, strength: int) -> tuple[bytes, ...]:
@@ -131,22 +139,36 @@ def letter_sketch(key: str) -> int:
     return bits & ((1 << 126) - 1)
 
 
+def sketch(key: str) -> tuple[int, ...]:
+    """The key's length, the halves of its letter sketch, and the pairs of digits that stand wholly in each order.
+
+    Where two keys have a pair of digits in opposite orders, one of those digits is unmatched in both.
+    That tells apart most serial numbers that are made of the same digits.
+    """
+    letters, rising, falling = letter_sketch(key), 0, 0
+    for smaller, larger in combinations([digit for digit in "0123456789" if digit in key], 2):
+        rising |= _DIGIT_PAIR_BITS[smaller, larger] * (key.rindex(smaller) < key.index(larger))
+        falling |= _DIGIT_PAIR_BITS[smaller, larger] * (key.rindex(larger) < key.index(smaller))
+    return len(key), letters & _WORD, letters >> 63, rising, falling
+
+
+def within_budget(threshold: float, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The positions of those columns of ``others`` whose ``sketch`` does not rule out a match with ``own``."""
+    spare = ((others[0] + own[0]) * (1 - threshold) + _SLACK).astype(int)
+    spare -= np.bitwise_count(others[1] ^ own[1]) + np.bitwise_count(others[2] ^ own[2])
+    near = np.flatnonzero(spare >= 0)
+    return near[(spare[near] >= 2) | (others[3, near] & own[4] | others[4, near] & own[3] == 0)] if len(near) else near
+
+
 def fingerprint(key: Column, strength: Column, signer: Signer) -> Column:
-    """A struct of the key's ``signatures`` and the two halves of its letter sketch."""
+    """A struct of the key's ``signatures`` and the fields of its ``sketch``."""
 
-    @F.arrow_udf("struct<signatures array<bigint>, sketch_low bigint, sketch_high bigint>")
+    @F.arrow_udf(f"struct<signatures array<bigint>, {', '.join(f'{name} bigint' for name in _SKETCH_FIELDS)}>")
     def fingerprints(keys: pa.Array, strengths: pa.Array) -> pa.Array:
         texts = keys.to_pylist()
-        signed = [signer.signatures(text, level) for text, level in zip(texts, strengths.to_pylist())]
-        sketches = [letter_sketch(text) for text in texts]
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(signed, pa.list_(pa.int64())),
-                pa.array([bits & _WORD for bits in sketches], pa.int64()),
-                pa.array([bits >> 63 for bits in sketches], pa.int64()),
-            ],
-            ["signatures", "sketch_low", "sketch_high"],
-        )
+        signed = pa.array(list(map(signer.signatures, texts, strengths.to_pylist())), pa.list_(pa.int64()))
+        sketches = np.array([sketch(text) for text in texts], np.int64).reshape(-1, len(_SKETCH_FIELDS))
+        return pa.StructArray.from_arrays([signed, *sketches.T.copy()], ["signatures", *_SKETCH_FIELDS])
 
     return fingerprints(key, strength)
 
@@ -162,10 +184,8 @@ def is_own_budget(threshold: float, one: str, other: str) -> Column:
 
 
 def may_reach(threshold: float, one: str, other: str) -> Column:
-    """Whether two aliased rows, each with a ``length`` and a letter sketch, differ by no more than their budget."""
-    budget = _budget(threshold, one, other)
-    low, high = (
-        F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{other}.{half}")))
-        for half in ("sketch_low", "sketch_high")
-    )
-    return (low + high <= budget) & (F.abs(F.col(f"{one}.length") - F.col(f"{other}.length")) <= budget)
+    """Whether two aliased rows, each with the fields of a ``sketch``, differ by no more than their budget."""
+    letters = " + ".join(f"bit_count({one}.letters_{half} ^ {other}.letters_{half})" for half in ("low", "high"))
+    swapped = f"{one}.digits_rising & {other}.digits_falling | {one}.digits_falling & {other}.digits_rising"
+    unmatched = f"greatest({letters}, abs({one}.length - {other}.length)) + IF(({swapped}) = 0, 0, 2)"
+    return F.expr(unmatched) <= _budget(threshold, one, other)

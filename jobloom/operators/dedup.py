@@ -44,8 +44,7 @@ def keep_first(pairs: DataFrame) -> DataFrame:
         range_count = tasks_for(pairs.sparkSession, pair_count)
         if range_count == 1:
             return reduce(DataFrame.union, dropped, _sweep_ranges(pairs.withColumn("unchallenged", F.lit(True)), 1))
-        first_rows = pairs.select(F.col("earlier_id").alias("id")).distinct()
-        swept = _sweep_ranges(_mark_unchallenged(pairs, first_rows), range_count)
+        swept = _sweep_ranges(_mark_unchallenged(pairs), range_count)
         verdicts, seen = checkpointed_with(swept, waiting=F.count_if(F.isnull("duplicate_of")))
         dropped.append(verdicts.dropna())
         if not seen["waiting"]:
@@ -55,17 +54,10 @@ def keep_first(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(waiting, "later_id", "left_semi").join(gone, "earlier_id", "left_anti")
 
 
-def certain_to_stay(ids: DataFrame, their_pairs: DataFrame) -> DataFrame:
-    """Those ``ids`` that stay whatever becomes of other rows, given all pairs in which they are the later row."""
-    pairs, pair_count = checkpointed_with_count(their_pairs)
-    in_doubt = _sweep_ranges(_mark_unchallenged(pairs, ids), tasks_for(pairs.sparkSession, pair_count))
-    return ids.join(in_doubt, "id", "left_anti")
-
-
-def _mark_unchallenged(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Flag the pairs whose earlier row has no earlier partner; ``pairs`` can show that only for ``known`` ids."""
-    free = known.join(pairs.select(F.col("later_id").alias("id")).distinct(), "id", "left_anti")
-    return pairs.join(free.selectExpr("id AS earlier_id", "true AS unchallenged"), "earlier_id", "left")
+def _mark_unchallenged(pairs: DataFrame) -> DataFrame:
+    """Flag the pairs whose earlier row has no earlier partner."""
+    free = pairs.select("earlier_id").distinct().subtract(pairs.select("later_id").distinct())
+    return pairs.join(free.withColumn("unchallenged", F.lit(True)), "earlier_id", "left")
 
 
 def _sweep_ranges(pairs: DataFrame, range_count: int) -> DataFrame:

@@ -2,34 +2,33 @@
 
 1. Each row gets signatures that every similar row is certain to share. The larger its block, the
    more and the more selective they are, so large blocks fall apart into small buckets.
-2. A bucket that is still crowded is cut into tiles, so no task compares more than a fixed number of pairs.
-3. Rows meet by an equi-join on the tile. A bit sketch and the caller's condition reject most
-   meetings inside the join, without producing a row.
+2. A bucket that is still crowded is divided by date, and then cut into tiles, so no task compares more
+   than a fixed number of pairs.
+3. Rows meet by an equi-join on the tile. Bit sketches, dates and amounts reject most meetings inside
+   the join, without producing a row.
 4. The exact ratio is computed once for each pair that is left.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.similarity import Signer, fingerprint, is_own_budget, may_reach, similarity
 from jobloom.operators.bounded import rows_per_task
-from jobloom.operators.dedup import certain_to_stay, keep_first
 from jobloom.operators.joins import join_group_figures
-from jobloom.operators.ranking import top_per_group
 from jobloom.scratch import checkpointed, checkpointed_with
 
 # The signature strength rises by one for each of these block sizes that a block exceeds.
-STRENGTH_STEPS = (32, 2_000, 50_000, 1_000_000)
-# Peeling goes on while each pass spares at least this share of the remaining meetings.
-WORTHWHILE_SAVING = 0.25
+STRENGTH_STEPS = (32, 2_000, 10_000, 200_000)
 
 _SIDES = ("earlier", "later")
+# Two periods that no date has: the one in which all rows of a bucket meet, and that of the rows without a date.
+_ANY_PERIOD, _UNDATED = -(1 << 40), 1 << 40
 
 
 def _strip_rows(spark: SparkSession) -> int:
@@ -37,134 +36,123 @@ def _strip_rows(spark: SparkSession) -> int:
     return 2 * math.isqrt(rows_per_task(spark))
 
 
+def order_key(text: Column) -> Column:
+    """A slug with a bar after it. The bar sorts last, so a fuller text comes before its own prefix."""
+    return F.concat(text, F.lit("|"))
+
+
+def _text_of(key: str) -> Column:
+    return F.left(key, F.length(key) - 1)
+
+
+def block_sizes(rows: DataFrame, above: int) -> DataFrame:
+    """The ``block_rows`` of every block that has more than so many."""
+    return rows.groupBy("block").agg(F.count("*").alias("block_rows")).where(F.col("block_rows") > above)
+
+
+class Tolerance(NamedTuple):
+    """Two rows match if their texts have a Ratcliff-Obershelp ratio of at least ``threshold``, unless they are over
+    ``max_days`` apart or their amounts differ by over ``max_gap`` of the larger. A null agrees with anything.
+    """
+
+    threshold: float
+    max_days: int
+    max_gap: float
+
+
 @dataclass(frozen=True)
 class SimilarityJoin:
-    """Matches the rows of one block whose texts have a Ratcliff-Obershelp ratio of at least ``threshold``.
+    """Matches the rows of one block that are within ``tolerance``.
 
-    A row has a unique ``id``, a ``block``, a non-empty slug ``text``, and a ``key`` that orders its
-    block without ties. ``compatible`` is a further condition on the ``carried`` columns of the
-    aliases ``earlier`` and ``later``. Without ``exact``, long texts get fewer signatures, which is
+    A row has a unique ``id``, a ``block``, the ``order_key`` of a non-empty slug as a ``key`` that is unique in the
+    block, a ``day`` number and a positive ``amount``. Without ``exact``, long texts get fewer signatures, which is
     faster and misses about one in a hundred of their weakest pairs.
     """
 
-    threshold: float
-    compatible: Column
-    carried: Sequence[str]
+    tolerance: Tolerance
     exact: bool = True
 
     def pairs(self, rows: DataFrame) -> DataFrame:
         """block, earlier_id, earlier_key, later_id, later_key and similarity of every match."""
-        printed, crowding = self._fingerprinted(rows)
-        return self._matches(printed, crowding)
-
-    def duplicates(self, rows: DataFrame) -> DataFrame:
-        """id and duplicate_of of each row that matches an earlier row that stays; see ``keep_first``.
-
-        In a large cluster of near copies almost every row matches almost every other, but a row that
-        goes decides nothing. So rows that are certain to go are peeled off first, without forming
-        the pairs among them, for as long as that clearly lessens the work in the crowded buckets.
-        """
-        printed, crowding = self._fingerprinted(rows)
-        if not crowding:
-            return keep_first(self._matches(printed, crowding))
-
-        rest, before, left = printed, math.inf, crowding
-        while 0 < left <= before * (1 - WORTHWHILE_SAVING):
-            rest = checkpointed(rest.join(self._certain_to_go(rest, left), "id", "left_anti"))
-            before, left = left, _crowding(rest)
-        dropped = checkpointed(keep_first(self._matches(rest, left)))
-
-        # The partner that removed a peeled row stays, but need not be its first one that does.
-        kept = _in_large_blocks(rest).join(dropped, "id", "left_anti")
-        sides = _two_sides(kept, printed.join(rest, "id", "left_anti"))
-        peeled = self._matches(sides, crowding).groupBy("later_id").agg(F.min_by("earlier_id", "earlier_key"))
-        return dropped.union(peeled)
-
-    def _certain_to_go(self, printed: DataFrame, crowding: float) -> DataFrame:
-        """The ids that match a row which leads all its crowded buckets and can be seen to stay."""
-        printed = _in_large_blocks(printed)
-        front = checkpointed(printed.join(_front(printed), "id", "left_semi"))
-        staying = certain_to_stay(front.select("id"), self._matches(_two_sides(printed, front), crowding))
-        sides = _two_sides(front.join(staying, "id", "left_semi"), printed)
-        return self._matches(sides, crowding).select(F.col("later_id").alias("id"))
-
-    def _fingerprinted(self, rows: DataFrame) -> tuple[DataFrame, float]:
-        """The rows that are not alone in their block, with their fingerprints; and their ``_crowding``."""
-        sizes = rows.groupBy("block").agg(F.count("*").alias("block_rows")).where(F.col("block_rows") > 1)
-        strength = sum((F.col("block_rows") > step).cast("int") for step in STRENGTH_STEPS)
-        printed, seen = checkpointed_with(
-            join_group_figures(rows, sizes, ["block"], group_size="block_rows", spread_by=["key"])
-            .withColumn("print", fingerprint(F.col("text"), strength, Signer(self.threshold, self.exact)))
-            .withColumn("length", F.length("text"))
-            .select("block", "block_rows", "id", "key", "text", "length", "print.*", *self.carried),
-            largest_block=F.max("block_rows"),
-        )
-        may_crowd = (seen["largest_block"] or 0) > _strip_rows(rows.sparkSession)
-        return printed, _crowding(printed) if may_crowd else 0
+        sized = join_group_figures(rows, block_sizes(rows, 1), ["block"], group_size="block_rows", spread_by=["key"])
+        printed, seen = checkpointed_with(self.fingerprinted(sized), largest_block=F.max("block_rows"))
+        return self._matches(printed, may_crowd=(seen["largest_block"] or 0) > _strip_rows(rows.sparkSession))
 
-    def _matches(self, printed: DataFrame, crowding: float) -> DataFrame:
-        """The matches among fingerprinted rows or, for ``_two_sides``, between the sides."""
-        members = _in_buckets(printed)
-        earlier, later = _tiled(members) if crowding else (members.where(_on_side(members, side)) for side in _SIDES)
+    def fingerprinted(self, sized: DataFrame) -> DataFrame:
+        """Add signatures and sketches to rows that have their ``block_rows``."""
+        strength = sum((F.col("block_rows") > step).cast("int") for step in STRENGTH_STEPS)
+        signer = Signer(self.tolerance.threshold, self.exact)
+        printed = sized.withColumn("print", fingerprint(_text_of("key"), strength, signer))
+        return printed.select(*sized.columns, "print.*")
+
+    def pairs_between(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """The ``pairs`` of an earlier row from one table of ``fingerprinted`` rows and a later one from another."""
+        earlier, later = (rows.withColumn("side", F.lit(side)) for rows, side in zip((earlier, later), _SIDES))
+        return self._matches(checkpointed(earlier.unionByName(later)), may_crowd=True)
+
+    def _matches(self, printed: DataFrame, *, may_crowd: bool) -> DataFrame:
+        members, (threshold, max_days, max_gap) = _in_buckets(printed), self.tolerance
+        if may_crowd and not _crowded_buckets(members).isEmpty():
+            earlier, later = _tiled(self._by_period(members))
+        else:
+            earlier, later = (members.where(_on_side(members, side)) for side in _SIDES)
+        one, other = F.col("earlier.amount"), F.col("later.amount")
+        days_apart = F.abs(F.col("earlier.day") - F.col("later.day"))
+        clash = (days_apart > max_days) | (F.abs(one - other) / F.greatest(one, other) > max_gap)
         # Both sides use the same columns, so a self-join shuffles them only once.
         meet = (
             F.expr(" AND ".join(f"earlier.{name} = later.{name}" for name in ("bucket", "signature", "block")))
-            & may_reach(self.threshold, "earlier", "later")
-            & is_own_budget(self.threshold, "earlier", "later")
+            & may_reach(threshold, "earlier", "later")
+            & is_own_budget(threshold, "earlier", "later")
             & (F.col("earlier.key") < F.col("later.key"))
-            & self.compatible
+            & ~clash.eqNullSafe(True)
         )
-        both_sides = (f"{side}.{name} AS {side}_{name}" for side in _SIDES for name in ("id", "key", "text"))
+        both_sides = (f"{side}.{name} AS {side}_{name}" for side in _SIDES for name in ("id", "key"))
         return (
             earlier.alias("earlier")
             .join(later.hint("merge").alias("later"), meet)
             .selectExpr("earlier.block", *both_sides)
             .distinct()
-            .withColumn("similarity", similarity(F.col("later_text"), F.col("earlier_text")))
-            .where(F.col("similarity") >= self.threshold)
-            .drop("earlier_text", "later_text")
+            .withColumn("similarity", similarity(_text_of("later_key"), _text_of("earlier_key")))
+            .where(F.col("similarity") >= threshold)
         )
 
-
-def _two_sides(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Both inputs as one table, in which a row may take only its own ``side`` of a pair."""
-    return checkpointed(
-        earlier.withColumn("side", F.lit("earlier")).unionByName(later.withColumn("side", F.lit("later")))
-    )
+    def _by_period(self, members: DataFrame) -> DataFrame:
+        """Both sides in one table. In a crowded bucket, dated rows meet only those of neighbouring periods."""
+        sized = _with_bucket_figures(members, _crowded_buckets(members))
+        period, anywhere = F.floor(F.col("day") / max(1, self.tolerance.max_days)), F.array(F.lit(_ANY_PERIOD))
+        nearby = F.array(period - 1, period, period + 1, F.lit(_UNDATED))
+        visits = {
+            "earlier": F.when(period.isNull(), anywhere).otherwise(nearby),
+            "later": F.array_append(anywhere, F.coalesce(period, F.lit(_UNDATED))),
+        }
+        earlier, later = (
+            sized.where(_on_side(members, side))
+            .withColumn("period", F.explode(F.when(F.isnull("bucket_rows"), anywhere).otherwise(periods)))
+            .withColumns({"bucket": F.xxhash64("bucket", "period"), "side": F.lit(side)})
+            for side, periods in visits.items()
+        )
+        return earlier.union(later).drop("period", "bucket_rows")
 
 
 def _on_side(rows: DataFrame, side: str) -> Column:
     return F.col("side") == side if "side" in rows.columns else F.lit(True)
 
 
-def _in_large_blocks(printed: DataFrame) -> DataFrame:
-    """The rows whose block is large enough to have a crowded bucket."""
-    return printed.where(F.col("block_rows") > _strip_rows(printed.sparkSession))
-
-
 def _in_buckets(printed: DataFrame) -> DataFrame:
     signed = printed.withColumn("signature", F.explode("signatures"))
     return signed.withColumn("bucket", F.xxhash64("block", "signature")).drop("signatures")
 
 
 def _crowded_buckets(members: DataFrame, *figures: Column) -> DataFrame:
-    sizes = _in_large_blocks(members).groupBy("bucket").agg(F.count("*").alias("bucket_rows"), *figures)
-    return sizes.where(F.col("bucket_rows") > _strip_rows(members.sparkSession))
-
-
-def _crowding(printed: DataFrame) -> float:
-    """How many meetings take place in the buckets that are too large for one tile."""
-    return _crowded_buckets(_in_buckets(printed)).agg(F.sum(F.col("bucket_rows") ** 2)).first()[0] or 0
+    """The buckets that are too large for one tile; only a large block can have any."""
+    limit = _strip_rows(members.sparkSession)
+    buckets = members.where(F.col("block_rows") > limit).groupBy("bucket")
+    return buckets.agg(F.count("*").alias("bucket_rows"), *figures).where(F.col("bucket_rows") > limit)
 
 
-def _front(printed: DataFrame) -> DataFrame:
-    """The ids among the first few of every crowded bucket that they are in; they have few earlier partners."""
-    members = _in_buckets(printed)
-    crowded = join_group_figures(
-        members, _crowded_buckets(members), ["bucket"], group_size="bucket_rows", spread_by=["key"]
-    )
-    leading = top_per_group(crowded, ["bucket"], ["key"], max(2, _strip_rows(printed.sparkSession) // 8))
-    return leading.groupBy("id").count().join(crowded.groupBy("id").count(), ["id", "count"]).select("id")
+def _with_bucket_figures(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    return join_group_figures(members, crowded, ["bucket"], group_size="bucket_rows", spread_by=["key"], how="left")
 
 
 def _tiled(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -174,14 +162,14 @@ def _tiled(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     side likewise, so any two rows of a bucket still meet exactly once.
     """
     crowded = _crowded_buckets(members, *(F.count_if(_on_side(members, side)).alias(f"{side}_rows") for side in _SIDES))
-    sized = join_group_figures(members, crowded, ["bucket"], group_size="bucket_rows", spread_by=["key"], how="left")
+    sized = _with_bucket_figures(members, crowded)
 
     def strips(side: str) -> Column:
         return F.greatest(F.ceil(F.col(f"{side}_rows") / _strip_rows(members.sparkSession)), F.lit(1))
 
     def tiles(own: str, other: str) -> DataFrame:
         return (
-            sized.where(_on_side(members, own))
+            sized.where(_on_side(members, own) & ~F.col(f"{other}_rows").eqNullSafe(0))
             .withColumn(f"{own}_strip", F.pmod(F.xxhash64("key"), strips(own)))
             .withColumn(f"{other}_strip", F.explode(F.sequence(F.lit(0), strips(other) - 1)))
             .withColumn("bucket", F.xxhash64("bucket", "earlier_strip", "later_strip"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import is_filled, tidy
 from jobloom.operators.dedup import best_per_key
-from jobloom.operators.similarity_join import SimilarityJoin
+from jobloom.operators.joins import join_group_figures
+from jobloom.operators.near_duplicates import near_duplicates
+from jobloom.operators.similarity_join import SimilarityJoin, Tolerance, order_key
 from jobloom.plans import normalize
 from jobloom.scratch import checkpointed, checkpointed_with_count
 from jobloom.session import run_together
@@ -18,9 +20,7 @@ POSTING_KEY = ("source", "title_key", "company_key", "primary_city")
 # Postings that agree in these are near duplicates if title, date and pay are close too.
 BLOCK_KEY = ("source", "company_key", "primary_city")
 
-MIN_TITLE_SIMILARITY = 0.92
-MAX_DAYS_APART = 14
-MAX_PAY_GAP = 0.3
+NEAR = Tolerance(threshold=0.92, max_days=14, max_gap=0.3)
 # A description earns one more quality point as it grows to this many characters.
 FULL_DESCRIPTION = 5_000
 
@@ -72,28 +72,19 @@ def _in_blocks(best: DataFrame) -> DataFrame:
     return best.where(F.col("title_key") != "").select(
         F.col("row_id").alias("id"),
         F.struct(*BLOCK_KEY).alias("block"),
-        F.col("title_key").alias("text"),
-        # The bar sorts after every slug character, so a fuller title comes before its own prefix and is the one kept.
-        F.concat("title_key", F.lit("|")).alias("key"),
-        "posted_date",
-        "salary_avg",
+        order_key(F.col("title_key")).alias("key"),
+        F.unix_date("posted_date").alias("day"),
+        F.col("salary_avg").alias("amount"),
     )
 
 
-def _title_join(*, exact: bool = True) -> SimilarityJoin:
-    days_apart = F.abs(F.datediff("earlier.posted_date", "later.posted_date"))
-    one, other = F.col("earlier.salary_avg"), F.col("later.salary_avg")
-    clash = (days_apart > MAX_DAYS_APART) | (F.abs(one - other) / F.greatest(one, other) > MAX_PAY_GAP)
-    return SimilarityJoin(MIN_TITLE_SIMILARITY, ~clash.eqNullSafe(True), ["posted_date", "salary_avg"], exact)
-
-
 def near_duplicate_pairs(best: DataFrame, *, exact: bool = True) -> DataFrame:
     """The pairs among ``winners`` with the same block, nearly the same title, and no clash in date or pay."""
-    return _title_join(exact=exact).pairs(_in_blocks(best))
+    return SimilarityJoin(NEAR, exact).pairs(_in_blocks(best))
 
 
 def _near_duplicates(best: DataFrame) -> DataFrame:
-    return _title_join().duplicates(_in_blocks(best)).withColumnRenamed("id", "row_id")
+    return near_duplicates(_in_blocks(best), NEAR).withColumnRenamed("id", "row_id")
 
 
 def with_verdicts(best: DataFrame) -> DataFrame:
@@ -117,6 +108,37 @@ def redundant_rows(best: DataFrame) -> DataFrame:
     return near.union(rivals.join(firsts, "row_id", "left_anti").select("row_id"))
 
 
+def lineage(identified: DataFrame) -> DataFrame:
+    """Each record's ``outcome``, and the kept_row_id, job_id and number of ``records`` of the posting it ends in.
+
+    The outcome is 'kept', or the first reason for dropping it: 'exact_duplicate', 'near_duplicate' or 'same_id'.
+    """
+    columns = ("row_id", "file_name", *POSTING_KEY, "quality", "salary_avg", "posted_date", "job_id")
+    records = checkpointed(identified.select(*columns))
+    best = winners(records, "job_id")
+    traced = with_verdicts(best).select(
+        *POSTING_KEY, "copies", F.col("row_id").alias("winner"), F.coalesce("duplicate_of", "row_id").alias("survivor")
+    )
+    traced = checkpointed(traced)
+    survivors = traced.groupBy("survivor").agg(F.sum("copies").alias("records"), F.count("*").alias("winners"))
+    # Only a few survivors ever share an id.
+    same_id = Window.partitionBy("job_id")
+    postings = survivors.join(best.selectExpr("row_id AS survivor", "job_id"), "survivor").withColumns(
+        {"kept_row_id": F.min("survivor").over(same_id), "records": F.sum("records").over(same_id)}
+    )
+    per_key = join_group_figures(traced, postings, ["survivor"], group_size="winners", spread_by=["winner"])
+    row_id = F.col("row_id")
+    outcome = (
+        F.when(row_id == F.col("kept_row_id"), "kept")
+        .when(row_id != F.col("winner"), "exact_duplicate")
+        .when(row_id != F.col("survivor"), "near_duplicate")
+        .otherwise("same_id")
+    )
+    named = records.select("row_id", "file_name", *POSTING_KEY)
+    per_record = join_group_figures(named, per_key, POSTING_KEY, group_size="copies", spread_by=["row_id"])
+    return per_record.select("row_id", "file_name", outcome.alias("outcome"), "kept_row_id", "job_id", "records")
+
+
 def cross_board_duplicates(postings: DataFrame) -> DataFrame:
     """The jobs that several boards advertise, with the range of their dates and pay. Needs the text keys."""
     named = postings.where(F.isnotnull("source") & (F.col("title_key") != "") & (F.col("company_key") != ""))

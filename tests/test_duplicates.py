@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jobloom.functions.similarity import Signer, letter_sketch, matched_characters
+from jobloom.functions.similarity import Signer, letter_sketch, matched_characters, sketch, within_budget
 from jobloom.operators.dedup import keep_first
 from jobloom.operators.similarity_join import SimilarityJoin
 from jobloom.plans import cleaning, duplicates, normalize
@@ -86,24 +88,46 @@ def test_pairs_in_a_crowded_block_agree_with_brute_force(spark, rules, limits):
     assert sorted(named) == sorted(expected)
 
 
-def test_a_cluster_of_near_copies_is_resolved_exactly_from_few_of_its_pairs(spark, rules, configure, monkeypatch):
-    configure({"spark.jobloom.rowsPerTask": 1600})
+def serial_titles(count, seed):
+    return [f"java developer remote {code:05d}" for code in random.Random(seed).sample(range(100_000), count)]
+
+
+@given(st.text("0123 a", min_size=1, max_size=9), st.text("0123 a", min_size=1, max_size=9))
+def test_sketches_never_rule_out_a_match(one, other):
+    assert len(within_budget(plain.ratio(one, other), np.array(sketch(one)), np.array([sketch(other)]).T))
+
+
+def test_the_order_of_digits_halves_the_serial_numbers_to_verify():
+    def left_by(sketches):
+        return sum(len(within_budget(0.92, own, sketches[:at].T)) for at, own in enumerate(sketches))
+
+    sketches = np.array([sketch(title) for title in serial_titles(300, seed=1)])
+    assert left_by(sketches) < left_by(sketches * [1, 1, 1, 0, 0]) / 2
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 250, 40])
+def test_clusters_of_near_copies_are_resolved_exactly_from_few_of_their_pairs(
+    spark, rules, configure, monkeypatch, rows_per_task
+):
+    configure({"spark.jobloom.rowsPerTask": rows_per_task})
     pair_counts = []
 
-    def counted_matches(join, *arguments, matches=SimilarityJoin._matches):
-        pairs = matches(join, *arguments)
+    def counted_matches(join, *arguments, matches=SimilarityJoin._matches, **options):
+        pairs = matches(join, *arguments, **options).checkpoint()
         pair_counts.append(pairs.count())
         return pairs
 
     monkeypatch.setattr(SimilarityJoin, "_matches", counted_matches)
     cluster = [f"backend developer java spring boot job code {code}" for code in range(1000, 1300)]
-    titles = cluster + crowded_titles(40, seed=6)
-    days = dict(zip(titles, random.Random(6).choices(range(1, 31), k=len(titles))))
+    titles = cluster + crowded_titles(40, seed=6) + serial_titles(160, seed=6)
+    days = dict(zip(titles, random.Random(6).choices([None, *range(1, 31)], k=len(titles))))
     best = best_of(spark, rules, *({"job_title": title, "posted_date": f"2026-04-{days[title]}"} for title in titles))
     verdicts = records(duplicates.with_verdicts(best))
 
     pairs = [
-        (earlier, later) for earlier, later in plain.similar_pairs(titles) if abs(days[earlier] - days[later]) <= 14
+        pair
+        for pair in plain.similar_pairs(titles)
+        if None in map(days.get, pair) or abs(days[pair[0]] - days[pair[1]]) <= 14
     ]
     dropped = {titles[row["row_id"]]: titles[row["duplicate_of"]] for row in verdicts if not row["kept"]}
     assert len(verdicts) == len(titles)
@@ -111,6 +135,32 @@ def test_a_cluster_of_near_copies_is_resolved_exactly_from_few_of_its_pairs(spar
     assert sum(pair_counts) < len(pairs) / 10
 
 
+def test_crowded_buckets_are_divided_by_date_without_losing_a_pair(spark, rules, configure):
+    configure({"spark.jobloom.rowsPerTask": 16})
+    titles = serial_titles(150, seed=2)
+    days = random.Random(2).choices([*[None] * 10, *(date(2026, 4, 1) + timedelta(n) for n in range(70))], k=150)
+    best = best_of(spark, rules, *({"job_title": title, "posted_date": str(day)} for title, day in zip(titles, days)))
+    numbered = [(titles.index(one), titles.index(other)) for one, other in plain.similar_pairs(titles)]
+    expected = [(a, b) for a, b in numbered if None in (days[a], days[b]) or abs(days[a] - days[b]).days <= 14]
+    found = duplicates.near_duplicate_pairs(best).select("earlier_id", "later_id").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_lineage_names_the_first_reason_for_dropping_a_record(spark, rules, monkeypatch, limits):
+    monkeypatch.setattr(duplicates, "_job_id", lambda: F.left("title_key", F.lit(4)))
+    titles = ["Full Time Tester", "Full Stack Developer", "Senior Full Stack Developer", "Full Stack Developer II"]
+    raw = raw_postings(spark, *({"job_title": title} for title in titles), {}, {})
+    traced = duplicates.lineage(duplicates.with_identity(normalize.with_origin(raw), rules))
+    assert sorted(traced.drop("file_name").collect()) == [
+        (0, "kept", 0, "full", 4),
+        (1, "near_duplicate", 0, "full", 4),
+        (2, "exact_duplicate", 0, "full", 4),
+        (3, "same_id", 0, "full", 4),
+        (4, "kept", 4, "", 2),
+        (5, "exact_duplicate", 4, "", 2),
+    ]
+
+
 def test_dates_pay_and_blocks_keep_similar_titles_apart(spark, rules):
     differences = {
         "14 days": ({"posted_date": "2026-04-15"}, True),
