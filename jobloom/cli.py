@@ -6,27 +6,48 @@ import argparse
 import json
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from jobloom.jobs import archive, clean, crawl, features, load, reports, train
+from jobloom.plans import demand
 from jobloom.plans.crawls import BOARD_COLUMNS
 from jobloom.session import build_session
+from jobloom.sources.csv_tables import read_call_log, read_postings
 from jobloom.sources.landing import Landing
 from jobloom.sources.rules import RuleBook
-from jobloom.sources.tables import OutputFolder, read_call_log, read_parquet, read_postings, watch_table
+from jobloom.sources.tables import OutputFolder, read_parquet, watch_table
 from jobloom.sources.versioned import VersionedTable
 from jobloom.streaming import jobs as streams
 
+
+def _month(text: str) -> str:
+    return datetime.strptime(text, "%Y-%m").strftime("%Y-%m")
+
+
 OPTIONS = {
     "table": {"help": "a Parquet table of raw records"},
     "files": {"nargs": "+", "default": (), "help": "input files; they win over --folder"},
     "folder": {"help": "a folder of input files"},
     "input": {"required": True, "help": "a Parquet table, or a file or export folder that ends in .csv"},
     "watch": {"required": True, "help": "the folder in which new files arrive"},
-    "rules": {"required": True, "help": "the folder of the rule tables"},
+    "rules": {"help": "the folder of the rule tables; by default the example rules that ship with jobloom"},
     "output": {"required": True, "help": "the folder for the results"},
     "no-csv": {"action": "store_true", "help": "write Parquet only, without the CSV exports"},
+    "cleaned-csv": {"help": "where to export the cleaned table; by default jobs_cleaned.csv in --output"},
+    "salary-csv": {"help": "where to export the salary subset; by default jobs_salary_subset.csv in --output"},
+    "qa-csv": {"help": "the file for the quality summary, beside which the other three reports go"},
+    "months": {
+        "nargs": 2,
+        "type": _month,
+        "metavar": ("EARLIER", "LATER"),
+        "default": (demand.EARLIER_MONTH, demand.LATER_MONTH),
+        "help": "the two months, like 2026-02, between which the growth of skills is measured",
+    },
+    "raw": {"required": True, "help": "a Parquet table of raw records"},
+    "earlier": {"required": True, "help": "the earlier cleaned postings to compare with"},
+    "model": {"required": True, "help": "the salary_model that store-model wrote"},
     "initial": {"help": "the cleaned table from which a new archive starts"},
     "board": {"required": True, "choices": sorted(BOARD_COLUMNS)},
     "listing-pages": {"required": True, "help": "the Parquet table of stored listing pages"},
@@ -40,7 +61,11 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
 
 
 def _rules(spark: SparkSession, args: Namespace) -> RuleBook:
-    return RuleBook.from_folder(spark, args.rules)
+    return RuleBook.from_folder(spark, args.rules) if args.rules else RuleBook.starter(spark)
+
+
+def _csv_paths(args: Namespace) -> clean.CsvPaths:
+    return clean.CsvPaths(args.cleaned_csv, args.salary_csv, args.qa_csv)
 
 
 def _output(spark: SparkSession, args: Namespace) -> OutputFolder:
@@ -58,6 +83,11 @@ def _load(spark: SparkSession, args: Namespace) -> dict:
     return load.load_csv(_landing(spark, args), _output(spark, args)).figures
 
 
+def _audit(spark: SparkSession, args: Namespace) -> dict:
+    """List every crawl CSV file with its malformed records and its missing and unknown columns."""
+    return load.audit_csv(_landing(spark, args), _output(spark, args)).figures
+
+
 def _load_json(spark: SparkSession, args: Namespace) -> dict:
     """Load the boards' JSON exports into one typed table."""
     return load.load_json(_landing(spark, args), _output(spark, args)).figures
@@ -65,9 +95,10 @@ def _load_json(spark: SparkSession, args: Namespace) -> dict:
 
 def _clean(spark: SparkSession, args: Namespace) -> dict:
     """Clean a raw table or CSV files; write the cleaned table, the salary subset and the quality reports."""
+    settings = _rules(spark, args), _output(spark, args), _csv_paths(args)
     if args.table:
-        return clean.run(read_parquet(spark, args.table), _rules(spark, args), _output(spark, args)).figures
-    return clean.run_on_files(_landing(spark, args), _rules(spark, args), _output(spark, args)).figures
+        return clean.run(read_parquet(spark, args.table), *settings).figures
+    return clean.run_on_files(_landing(spark, args), *settings).figures
 
 
 def _features(spark: SparkSession, args: Namespace) -> dict:
@@ -77,7 +108,7 @@ def _features(spark: SparkSession, args: Namespace) -> dict:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> dict:
     """Load, clean and add features in one run."""
-    return features.rebuild(_landing(spark, args), _rules(spark, args), _output(spark, args)).figures
+    return features.rebuild(_landing(spark, args), _rules(spark, args), _output(spark, args), _csv_paths(args)).figures
 
 
 def _archive(spark: SparkSession, args: Namespace) -> dict:
@@ -88,7 +119,14 @@ def _archive(spark: SparkSession, args: Namespace) -> dict:
 
 def _market_report(spark: SparkSession, args: Namespace) -> dict:
     """Write the tables of the market analysis."""
-    return reports.market_report(read_postings(spark, args.input), _rules(spark, args), _output(spark, args)).figures
+    postings = read_postings(spark, args.input)
+    return reports.market_report(postings, _rules(spark, args), _output(spark, args), tuple(args.months)).figures
+
+
+def _change_report(spark: SparkSession, args: Namespace) -> dict:
+    """Clean a table of raw records and compare its demand and pay with earlier postings."""
+    sides = read_parquet(spark, args.raw), read_postings(spark, args.earlier)
+    return reports.change_report(*sides, _rules(spark, args), _output(spark, args)).figures
 
 
 def _call_report(spark: SparkSession, args: Namespace) -> dict:
@@ -101,6 +139,16 @@ def _train(spark: SparkSession, args: Namespace) -> dict:
     return train.run(read_postings(spark, args.input), _output(spark, args)).figures
 
 
+def _store_model(spark: SparkSession, args: Namespace) -> dict:
+    """Fit the salary model on all salaried postings and store it."""
+    return train.store_model(read_postings(spark, args.input), _output(spark, args)).figures
+
+
+def _score(spark: SparkSession, args: Namespace) -> dict:
+    """Estimate the pay of cleaned postings by a stored model."""
+    return train.score(read_postings(spark, args.input), args.model, _output(spark, args)).figures
+
+
 def _run_stream(job: streams.StreamJob, args: Namespace, table: str | None) -> dict:
     if table:
         arrivals = watch_table(job.spark, args.watch, table)
@@ -136,17 +184,23 @@ def _stream_skills(spark: SparkSession, args: Namespace) -> dict:
     return _run_stream(streams.SkillDemand(spark, args.output, _rules(spark, args)), args, "posting_archive")
 
 
+_EXPORTS = ("no-csv", "cleaned-csv", "salary-csv", "qa-csv")
+
 COMMANDS = {
     "crawl": (_crawl, ("board", "listing-pages", "detail-pages")),
     "load": (_load, ("files", "folder")),
+    "audit": (_audit, ("files", "folder")),
     "load-json": (_load_json, ("files", "folder")),
-    "clean": (_clean, ("table", "files", "folder", "rules", "no-csv")),
+    "clean": (_clean, ("table", "files", "folder", "rules", *_EXPORTS)),
     "features": (_features, ("input", "rules", "no-csv")),
-    "rebuild": (_rebuild, ("files", "folder", "rules", "no-csv")),
+    "rebuild": (_rebuild, ("files", "folder", "rules", *_EXPORTS)),
     "archive": (_archive, ("input", "initial")),
-    "market-report": (_market_report, ("input", "rules")),
+    "market-report": (_market_report, ("input", "rules", "months")),
+    "change-report": (_change_report, ("raw", "earlier", "rules")),
     "call-report": (_call_report, ("input",)),
     "train": (_train, ("input",)),
+    "store-model": (_store_model, ("input",)),
+    "score": (_score, ("input", "model")),
     "stream-files": (_stream_files, ("watch", "rules", "every")),
     "stream-urls": (_stream_urls, ("watch", "every")),
     "stream-best-records": (_stream_best_records, ("watch", "rules", "every")),

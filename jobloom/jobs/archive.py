@@ -7,21 +7,32 @@ from pyspark.sql import DataFrame
 from jobloom.jobs.result import JobResult
 from jobloom.plans import archive
 from jobloom.schemas import ARCHIVE_COLUMNS
-from jobloom.scratch import staged
+from jobloom.scratch import checkpointed, staged
 from jobloom.sources.versioned import VersionedTable
 
+# An archive of this many parts is rewritten as one before the next merge.
+MAX_PARTS = 64
+
 
 def run(cleaned: DataFrame, store: VersionedTable, initial: DataFrame | None = None) -> JobResult:
     """Write the archive's next version, and return it with each row's outcome.
 
-    An archive that was never written starts from ``initial``, which stays untouched. Until the new
-    version is complete readers see the one before, and running again after a stop finishes the merge.
+    A merge writes only the new postings and the ids of those that they replace, and of the old postings it reads
+    only the keys that were stored with them. An archive that was never written starts from ``initial``, which
+    stays untouched. Until the new version is complete readers see the one before, and running again after a
+    stop finishes the merge.
     """
     new = staged(cleaned.select(*ARCHIVE_COLUMNS))
-    if store.parts():
-        old = store.read()
-    else:
-        old = new.limit(0) if initial is None else initial
-    matched = archive.matched_postings(old, new)
-    stored = store.replace(archive.merged(old, new, matched))
-    return JobResult(archive.with_outcomes(stored, new, matched), {"version": store.latest_version()})
+    new_keys = checkpointed(archive.match_keys(new))
+    if initial is not None and not store.parts():
+        store.append(initial.select(*ARCHIVE_COLUMNS), keys=archive.match_keys(initial))
+    if len(store.parts()) >= MAX_PARTS:
+        store.replace(store.read(), keys=_stored_keys(store))
+    old_keys = _stored_keys(store) if store.parts() else new_keys.limit(0)
+    replaced = checkpointed(archive.with_a_version_in(old_keys, new_keys))
+    store.append(new, keys=new_keys, removed=replaced.select("job_id"))
+    return JobResult(archive.with_outcomes(store.read(), new_keys, replaced), {"version": store.latest_version()})
+
+
+def _stored_keys(store: VersionedTable) -> DataFrame:
+    return store.read_beside("keys") if store.has_beside("keys") else archive.match_keys(store.read())

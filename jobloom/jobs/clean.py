@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.jobs import load
 from jobloom.jobs.result import JobResult
 from jobloom.plans import cleaning, quality
+from jobloom.scratch import staged
 from jobloom.session import run_together
 from jobloom.sources.landing import Landing
 from jobloom.sources.rules import RuleBook
@@ -16,42 +21,72 @@ from jobloom.sources.tables import OutputFolder, read_parquet
 CLEANED = "cleaned"
 
 
-def run(records: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
+@dataclass(frozen=True)
+class CsvPaths:
+    """Where the CSV exports go; by default into the output folder. The other reports lie beside the summary."""
+
+    cleaned: str | None = None
+    salary_subset: str | None = None
+    qa_summary: str | None = None
+
+    def within(self, output: OutputFolder) -> dict[str, str]:
+        """The path of each export, by the name of its table."""
+        summary = self.qa_summary or output.table_path("jobs_cleaned_qa.csv")
+        stem = summary.removesuffix(".csv")
+        return {
+            CLEANED: self.cleaned or output.table_path("jobs_cleaned.csv"),
+            "salary_subset": self.salary_subset or output.table_path("jobs_salary_subset.csv"),
+            "qa_summary": summary,
+            **{f"qa_{report}": f"{stem}_{report}.csv" for report in ("missingness", "categories", "anomalies")},
+        }
+
+
+def run(records: DataFrame, rules: RuleBook, output: OutputFolder, csv: CsvPaths = CsvPaths()) -> JobResult:
     """Clean a table of raw records, which may lack some raw columns and have others.
 
-    The subset, the exports and the reports read the cleaned table as written, so it is computed once.
+    The records are scanned twice: into a narrow table from which duplicates and the raw side of the reports
+    are worked out, and for the texts of those that stay. All else reads the cleaned table as written.
     """
-    raw = cleaning.prepare_raw(records)
+    raw, paths = cleaning.prepare_raw(records), csv.within(output)
+    parsed = staged(cleaning.parse(raw, rules))
     cleaned, repairs = output.write_all(
-        {CLEANED: lambda: cleaning.clean(raw, rules), "qa_salary_repairs": lambda: quality.salary_repairs(raw)}
+        {
+            CLEANED: lambda: cleaning.clean(raw, rules, parsed=parsed),
+            "qa_salary_repairs": lambda: quality.salary_repairs(parsed),
+        }
     ).values()
-    reports = {
-        "qa_summary": lambda: quality.summary(raw, cleaned),
-        "qa_missingness": lambda: quality.missingness(raw, cleaned),
-        "qa_categories": lambda: quality.categories(raw, cleaned, rules),
-        "qa_anomalies": lambda: quality.anomalies(cleaned),
-    }
-    written, _, _ = run_together(
+
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        report = output.write(name, build())
+        output.export_report(report, paths[name])
+        return report
+
+    summary, *_ = run_together(
         output.spark,
-        lambda: output.write_all(reports),
-        lambda: output.export_csv(CLEANED, cleaned),
-        lambda: publish_salary_subset(cleaned, output),
+        partial(publish, "qa_summary", lambda: quality.summary(parsed, cleaned)),
+        partial(publish, "qa_missingness", lambda: quality.missingness(parsed, cleaned)),
+        partial(publish, "qa_categories", lambda: quality.categories(parsed, cleaned)),
+        partial(publish, "qa_anomalies", lambda: quality.anomalies(cleaned)),
+        lambda: output.export_csv(cleaned, paths[CLEANED]),
+        lambda: publish_salary_subset(cleaned, output, csv),
     )
-    counts = written["qa_summary"].where(F.col("metric").isin("raw_rows", "clean_rows", "dropped_rows")).take(3)
+    counts = summary.where(F.col("metric").isin("raw_rows", "clean_rows", "dropped_rows")).take(3)
     swapped, invalid = repairs.agg(F.sum("swapped"), F.sum("invalid")).first()
     figures = {metric: int(value) for metric, value in counts}
     return JobResult(cleaned, {**figures, "swapped_salaries": swapped or 0, "invalid_salaries": invalid or 0})
 
 
-def run_on_files(files: Landing | DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
+def run_on_files(
+    files: Landing | DataFrame, rules: RuleBook, output: OutputFolder, csv: CsvPaths = CsvPaths()
+) -> JobResult:
     """Load crawl CSV files, then clean their records; duplicates are found across all files."""
     loaded = load.load_csv(files, output)
-    cleaned = run(read_parquet(output.spark, output.table_path(load.RAW_RECORDS)), rules, output)
+    cleaned = run(read_parquet(output.spark, output.table_path(load.RAW_RECORDS)), rules, output, csv)
     return JobResult(cleaned.table, {**loaded.figures, **cleaned.figures})
 
 
-def publish_salary_subset(cleaned: DataFrame, output: OutputFolder) -> DataFrame:
+def publish_salary_subset(cleaned: DataFrame, output: OutputFolder, csv: CsvPaths = CsvPaths()) -> DataFrame:
     """Write the cleaned postings with a usable salary as ``salary_subset``, and export them."""
     subset = output.write("salary_subset", cleaning.salaried(cleaned))
-    output.export_csv("salary_subset", subset)
+    output.export_csv(subset, csv.within(output)["salary_subset"])
     return subset

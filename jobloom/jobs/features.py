@@ -20,15 +20,17 @@ def run(postings: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult
     seen = Observation()
     figures = F.count("*").alias("feature_rows"), F.avg("skills_count").alias("mean_skills")
     features = output.write(FEATURES, with_skill_features(postings, rules.vocabulary).observe(seen, *figures))
-    output.export_csv(FEATURES, features)
+    output.export_csv(features, output.table_path(f"{FEATURES}.csv"))
     return JobResult(features, seen.get)
 
 
-def rebuild(files: Landing | DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
+def rebuild(
+    files: Landing | DataFrame, rules: RuleBook, output: OutputFolder, csv: clean.CsvPaths = clean.CsvPaths()
+) -> JobResult:
     """Load, clean and add features in one run.
 
     Each stage reads what the one before has written, so after a stop ``run`` can go on from the cleaned table.
     """
-    cleaned = clean.run_on_files(files, rules, output)
+    cleaned = clean.run_on_files(files, rules, output, csv)
     features = run(cleaned.table, rules, output)
     return JobResult(features.table, {**cleaned.figures, **features.figures})

@@ -5,47 +5,62 @@ The files are real ones, or the rows of a table of file_name and content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import text_list
 from jobloom.jobs.result import JobResult
 from jobloom.plans import normalize
 from jobloom.schemas import RAW_COLUMNS
-from jobloom.scratch import checkpointed_with
+from jobloom.scratch import checkpointed_with, staged
 from jobloom.sources import csv_records, json_records
 from jobloom.sources.landing import Landing
 from jobloom.sources.tables import OutputFolder
 
 RAW_RECORDS = "raw_records"
 ORIGIN_COLUMNS = ("file_name", "record_no", "source", "crawl_date")
+OTHER_FIELDS = "other_fields"
+TOO_MANY_FIELDS = "too many fields"
 
 
 def load_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
     """Merge the CSV files among ``files`` into ``raw_records``, every field as text and unknown columns last.
 
-    Records with more fields than their header go to ``quarantined_records``.
+    Fields that cannot be assigned to columns go to ``quarantined_records``, with a ``reason``. A record with more
+    fields than its header is only there. One whose header has no known name, as in a file that lacks its header,
+    also leaves an empty raw record.
     """
-    overlong = csv_records.is_overlong()
-    records, figures = checkpointed_with(
-        csv_records.read_records(files), loaded_records=F.count_if(~overlong), quarantined_records=F.count_if(overlong)
-    )
+    overlong, headless = csv_records.is_overlong(), ~F.arrays_overlap(F.array_compact("header"), text_list(RAW_COLUMNS))
+    reason, seen = F.when(overlong, TOO_MANY_FIELDS).when(headless, "no known column"), Observation()
+    loadable = ~F.col("reason").eqNullSafe(TOO_MANY_FIELDS)
+    figures = F.count_if(loadable).alias("loaded_records"), F.count("reason").alias("quarantined_records")
+    records = staged(csv_records.read_records(files).withColumn("reason", reason).observe(seen, *figures))
 
     def accepted() -> DataFrame:
-        extras = csv_records.extra_columns(records, RAW_COLUMNS, reserved=(*ORIGIN_COLUMNS, "row_id"))
+        reserved = (*ORIGIN_COLUMNS, "row_id", OTHER_FIELDS)
+        extras, left_over = csv_records.extra_columns(records.where(F.isnull("reason")), RAW_COLUMNS, reserved)
         columns = {**{name: name for name in RAW_COLUMNS}, **extras}
-        return csv_records.with_named_fields(normalize.with_origin(records.where(~overlong)), columns, *ORIGIN_COLUMNS)
+        others = csv_records.fields_beyond(columns).alias(OTHER_FIELDS)
+        rows = normalize.with_origin(records.where(loadable))
+        return csv_records.with_named_fields(rows, columns, *ORIGIN_COLUMNS, last=[others] if left_over else [])
+
+    tables = output.write_all({RAW_RECORDS: accepted, "quarantined_records": lambda: records.dropna(subset="reason")})
+    return JobResult(tables[RAW_RECORDS], seen.get)
+
 
-    tables = output.write_all({RAW_RECORDS: accepted, "quarantined_records": lambda: records.where(overlong)})
-    return JobResult(tables[RAW_RECORDS], figures)
+def audit_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
+    """Write ``file_audit``: every CSV file's records, its malformed ones, and its missing and unknown columns."""
+    records = csv_records.read_records(files, headers=True)
+    audit = output.write("file_audit", csv_records.file_audit(records, RAW_COLUMNS))
+    figures = audit.agg(F.count("*").alias("files"), F.count_if(F.col("records") == 0).alias("files_without_records"))
+    return JobResult(audit, figures.first().asDict())
 
 
 def load_json(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
     """Load the JSON exports among ``files`` into ``json_records``; invalid ones go to ``quarantined_files``."""
-    if isinstance(files, Landing):
-        files = files.files(".json")
     parsed, figures = checkpointed_with(
-        json_records.parse_files(files),
-        loaded_files=F.count("objects"),
+        json_records.read_objects(files),
+        loaded_files=F.count_if((F.col("record_no") == 1) & F.isnotnull("objects")),
         quarantined_files=F.count_if(F.isnull("objects")),
     )
     tables = output.write_all(

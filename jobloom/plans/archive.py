@@ -1,48 +1,30 @@
-"""Merging newly cleaned postings into the archive of earlier ones."""
+"""Matching newly cleaned postings with their earlier versions in the archive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import join_group_figures
 from jobloom.plans import normalize
-from jobloom.schemas import ARCHIVE_COLUMNS
-from jobloom.scratch import checkpointed
 
 
-def _handles(postings: DataFrame, is_new: bool) -> DataFrame:
-    """Two rows per posting, one for each handle by which it can be matched: its id and its keys."""
-    by_keys = F.to_json(F.array("source", "location", "title_key", "company_key"))
-    by_id = F.to_json(F.array("job_id"))
-    keyed = normalize.with_text_keys(postings)
-    return keyed.select("job_id", F.lit(is_new).alias("is_new"), F.explode(F.array(by_id, by_keys)).alias("handle"))
+def match_keys(postings: DataFrame) -> DataFrame:
+    """Each posting's job_id and its ``match_key``, a digest of its source, location and both text keys."""
+    keys = F.to_json(F.array("source", "location", "title_key", "company_key"))
+    return normalize.with_text_keys(postings).select("job_id", F.unhex(F.md5(keys)).alias("match_key"))
 
 
-def matched_postings(old: DataFrame, new: DataFrame) -> DataFrame:
-    """job_id and is_new of every posting that has a version on the other side.
+def with_a_version_in(keys: DataFrame, other_keys: DataFrame) -> DataFrame:
+    """Those of some ``match_keys`` that share the job_id or the match_key with any of the others.
 
-    Two postings are versions of each other if they share the job_id, or else source, location and
-    both text keys. No pairs are formed, however many old rows share a handle.
+    No pairs are formed, however many rows share a key, and Spark splits a join on a very common one.
     """
-    handles = checkpointed(_handles(old, False).union(_handles(new, True)))
-    shared = (
-        handles.groupBy("handle")
-        .agg(F.count("*").alias("holders"), F.count_if("is_new").alias("new_holders"))
-        .where((F.col("new_holders") > 0) & (F.col("new_holders") < F.col("holders")))
-    )
-    matched = join_group_figures(handles, shared, ["handle"], group_size="holders", spread_by=["job_id"])
-    return checkpointed(matched.select("job_id", "is_new").distinct())
+    by_id, by_key = (keys.join(other_keys.select(name).distinct(), name, "left_semi") for name in keys.columns)
+    return by_id.unionByName(by_key).distinct()
 
 
-def merged(old: DataFrame, new: DataFrame, matched: DataFrame) -> DataFrame:
-    """The archive after the merge: the old postings without a new version, and all new ones."""
-    kept = old.join(matched.where(~F.col("is_new")), "job_id", "left_anti")
-    return kept.select(*ARCHIVE_COLUMNS).union(new.select(*ARCHIVE_COLUMNS))
-
-
-def with_outcomes(archive: DataFrame, new: DataFrame, matched: DataFrame) -> DataFrame:
+def with_outcomes(archive: DataFrame, new_keys: DataFrame, replaced_keys: DataFrame) -> DataFrame:
     """Add to the merged archive each row's ``outcome``: kept, updated or inserted."""
-    arrivals = new.select("job_id").join(matched.where("is_new"), "job_id", "left")
-    outcomes = arrivals.select("job_id", F.when(F.col("is_new"), "updated").otherwise("inserted").alias("outcome"))
-    return archive.join(outcomes, "job_id", "left").withColumn("outcome", F.coalesce("outcome", F.lit("kept")))
+    updated = with_a_version_in(new_keys, replaced_keys).select("job_id", F.lit("updated").alias("outcome"))
+    outcomes = new_keys.select("job_id").join(updated, "job_id", "left").fillna({"outcome": "inserted"})
+    return archive.join(outcomes, "job_id", "left").fillna({"outcome": "kept"})

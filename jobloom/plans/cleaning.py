@@ -13,6 +13,7 @@ from jobloom.functions import origin
 from jobloom.functions.columns import empty_to_null, named
 from jobloom.functions.text import tidy
 from jobloom.operators.quantiles import MEDIAN, quantiles, value_counts
+from jobloom.operators.ranking import with_content_key
 from jobloom.plans import duplicates, normalize
 from jobloom.schemas import CLEANED_COLUMNS, RAW_COLUMNS
 from jobloom.scratch import checkpointed, staged
@@ -22,6 +23,7 @@ from jobloom.sources.rules import RuleBook
 _BOOKKEEPING = ("row_id", "file_name", "record_no")
 _FREE_TEXT = ("job_title", "company_name", "tech_stack", "company_industry", "job_description")
 _PARSED_COLUMNS = ("job_id", "posted_date", "deadline", *normalize.LOCATION_COLUMNS, *normalize.SALARY_COLUMNS)
+_CAREER_COLUMNS = ("remote_option", "experience_years", "experience_band", "level", "level_inferred")
 
 
 def prepare_raw(records: DataFrame) -> DataFrame:
@@ -52,26 +54,40 @@ def prepare_raw(records: DataFrame) -> DataFrame:
 
 
 def _with_row_id(records: DataFrame) -> DataFrame:
-    """Add a unique row_id that sorts by file name and record number or, without those, by stored order."""
+    """Add a unique row_id that sorts by file name and record number or, without those, follows from the content."""
     if {"file_name", "record_no"} <= set(records.columns):
         number = F.lpad(F.col("record_no").cast("string"), 19, "0")
         return records.withColumn("row_id", F.concat("file_name", F.lit("\0"), number))
-    return staged(records.withColumn("row_id", F.monotonically_increasing_id()))
+    return staged(with_content_key(records, "row_id"))
 
 
-def _winners(raw: DataFrame, rules: RuleBook) -> DataFrame:
-    return duplicates.winners(duplicates.with_identity(raw, rules), *_PARSED_COLUMNS)
+def parse(raw: DataFrame, rules: RuleBook) -> DataFrame:
+    """One narrow row per prepared record, with all that finding duplicates and the quality reports need of it.
+
+    The struct ``stated`` has the first character of each raw column, which shows whether it was filled.
+    """
+    stated = F.struct(*(F.left(name, F.lit(1)).alias(name) for name in RAW_COLUMNS))
+    identity = ("row_id", "crawl_date", *duplicates.POSTING_KEY, "quality", *_PARSED_COLUMNS)
+    return (
+        duplicates.with_identity(raw.withColumn("stated", stated), rules)
+        .transform(normalize.with_work_mode)
+        .transform(normalize.with_experience)
+        .transform(normalize.with_level, rules)
+        .select(*dict.fromkeys(identity), *_CAREER_COLUMNS, *normalize.SALARY_AUDIT_COLUMNS, "job_title", "stated")
+    )
 
 
 def surviving_records(raw: DataFrame, rules: RuleBook) -> DataFrame:
     """The keys, job_id, locations, dates and salary of each prepared record that is no duplicate."""
-    winners = _winners(raw, rules)
+    winners = duplicates.winners(duplicates.with_identity(raw, rules), *_PARSED_COLUMNS)
     return winners.join(duplicates.redundant_rows(winners), "row_id", "left_anti")
 
 
-def clean_with_keys(raw: DataFrame, rules: RuleBook, *, salaried_only: bool = False) -> DataFrame:
+def clean_with_keys(
+    raw: DataFrame, rules: RuleBook, *, parsed: DataFrame | None = None, salaried_only: bool = False
+) -> DataFrame:
     """The cleaned columns of each surviving record, beside its title_key, company_key and working columns."""
-    winners = _winners(raw, rules)
+    winners = duplicates.winners(parse(raw, rules) if parsed is None else parsed, *_PARSED_COLUMNS, *_CAREER_COLUMNS)
     wanted = salaried(winners) if salaried_only else winners
     redundant, postings = run_together(
         raw.sparkSession, lambda: duplicates.redundant_rows(winners), lambda: _with_texts(wanted, raw, rules)
@@ -81,28 +97,28 @@ def clean_with_keys(raw: DataFrame, rules: RuleBook, *, salaried_only: bool = Fa
 
 def _with_texts(winners: DataFrame, raw: DataFrame, rules: RuleBook) -> DataFrame:
     """Give the winners their texts back, tidied, and classify them."""
-    texts = raw.drop(*(name for name in winners.columns if name != "row_id"))
-    as_stated = {f"{name}_raw": tidy(F.col(name)) for name in ("location", "remote_option", "company_type")}
+    as_stated = {f"{name}_raw": F.col(name) for name in ("location", "remote_option", "company_type")}
+    texts = raw.withColumns({**as_stated, "experience_raw": F.col("experience_years")})
     return (
-        texts.join(winners.hint("merge"), "row_id")
-        .withColumns({**as_stated, "experience_raw": F.col("experience_years"), "location": F.col("primary_city")})
-        .transform(normalize.with_work_mode)
-        .transform(normalize.with_experience)
-        .transform(normalize.with_level, rules)
+        texts.drop(*(name for name in winners.columns if name != "row_id"))
+        .join(winners.hint("merge"), "row_id")
         .transform(normalize.with_role, rules)
         .transform(normalize.with_company_type, rules)
-        .transform(normalize.with_tidied, *_FREE_TEXT)
-        .withColumn("job_title_raw", F.col("job_title"))
+        .transform(normalize.with_tidied, *_FREE_TEXT, *as_stated)
+        .withColumns({"job_title_raw": F.col("job_title"), "location": F.col("primary_city")})
     )
 
 
-def clean(raw: DataFrame, rules: RuleBook, *, salaried_only: bool = False) -> DataFrame:
+def clean(
+    raw: DataFrame, rules: RuleBook, *, parsed: DataFrame | None = None, salaried_only: bool = False
+) -> DataFrame:
     """The cleaned table of prepared records: the ``CLEANED_COLUMNS``, then any extra input columns.
 
-    With ``salaried_only``, duplicates are still sought among all records, but the others are not classified.
+    A caller that has stored the result of ``parse`` passes it as ``parsed``. With ``salaried_only``, duplicates
+    are still sought among all records, but the others are not classified.
     """
     extras = ["extras.*"] if "extras" in raw.columns else []
-    return clean_with_keys(raw, rules, salaried_only=salaried_only).select(*CLEANED_COLUMNS, *extras)
+    return clean_with_keys(raw, rules, parsed=parsed, salaried_only=salaried_only).select(*CLEANED_COLUMNS, *extras)
 
 
 def salaried(postings: DataFrame) -> DataFrame:

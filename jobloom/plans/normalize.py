@@ -29,6 +29,7 @@ SALARY_COLUMNS = (
     "salary_max_original",
     "currency_original",
 )
+SALARY_AUDIT_COLUMNS = ("amount_min", "amount_max", "amount_currency", "salary_swapped", "salary_invalid")
 
 
 def _slug_of(column: str) -> Column:
@@ -100,7 +101,7 @@ def with_salary_amounts(records: DataFrame) -> DataFrame:
 
 
 def with_salary(records: DataFrame) -> DataFrame:
-    """The ``SALARY_COLUMNS``, and the audit flags salary_swapped and salary_invalid. Needs source."""
+    """The ``SALARY_COLUMNS``, and the ``SALARY_AUDIT_COLUMNS`` that tell how they came about. Needs source."""
     first, second, rate = F.col("amount_min"), F.col("amount_max"), F.col("_rate")
     # Least and greatest skip nulls, so a lone amount serves as both ends.
     low, high = F.least(first, second), F.greatest(first, second)

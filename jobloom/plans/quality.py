@@ -1,4 +1,7 @@
-"""Quality reports that compare prepared raw records with the cleaned table."""
+"""Quality reports that compare prepared raw records with the cleaned table.
+
+Some take the records as ``cleaning.parse`` gives them, so that a job need not read and normalise them again.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import classify, dates
-from jobloom.functions.columns import constant, flag
+from jobloom.functions.columns import flag
 from jobloom.functions.text import is_filled, slug
 from jobloom.operators.distributions import histogram
 from jobloom.operators.profiles import missing_ratios
 from jobloom.operators.quantiles import value_counts
 from jobloom.operators.ranking import top_per_group
-from jobloom.operators.tallies import or_missing, row_count, tally, with_total_row
+from jobloom.operators.tallies import or_missing, row_count, small_table, tally, with_total_row
 from jobloom.plans import normalize
 from jobloom.schemas import RAW_COLUMNS
 from jobloom.scratch import checkpointed
+from jobloom.sources.rules import RuleBook
 
 TOP_RAW_TITLES = 25
 TOP_LOCATION_LABELS = 8
@@ -48,36 +52,31 @@ def summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     return figures.unpivot([], None, "metric", "value")
 
 
-def salary_repairs(raw: DataFrame) -> DataFrame:
+def salary_repairs(parsed: DataFrame) -> DataFrame:
     """Per source: how many records quote pay, and how many of them had to be swapped, completed or cleared."""
     quoted = F.isnotnull("amount_min") | F.isnotnull("amount_max")
-    return (
-        normalize.with_salary(raw)
-        .groupBy("source")
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.count_if(quoted).alias("quoted"),
-            F.count_if(quoted & F.isnull("amount_currency")).alias("without_currency"),
-            F.count_if("salary_swapped").alias("swapped"),
-            F.sum("salary_is_estimated").alias("one_sided"),
-            F.count_if("salary_invalid").alias("invalid"),
-            F.sum("has_salary").alias("usable"),
-        )
+    return parsed.groupBy("source").agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if(quoted).alias("quoted"),
+        F.count_if(quoted & F.isnull("amount_currency")).alias("without_currency"),
+        F.count_if("salary_swapped").alias("swapped"),
+        F.sum("salary_is_estimated").alias("one_sided"),
+        F.count_if("salary_invalid").alias("invalid"),
+        F.sum("has_salary").alias("usable"),
     )
 
 
-def missingness(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+def missingness(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each column's share of missing values before and after cleaning."""
-    before = missing_ratios(raw.select(*RAW_COLUMNS, "source", "crawl_date")).toDF("column_name", "missing_ratio_raw")
+    before = missing_ratios(parsed.select("stated.*", "source", "crawl_date")).toDF("column_name", "missing_ratio_raw")
     after = missing_ratios(cleaned).toDF("column_name", "missing_ratio_clean")
     return before.join(after, "column_name", "full")
 
 
-def categories(raw: DataFrame, cleaned: DataFrame, rules: RuleBook) -> DataFrame:
+def categories(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Locations, work modes, levels and roles, counted before and after duplicates are removed."""
-    every_record = normalize.with_locations(normalize.with_work_mode(normalize.with_experience(raw)), rules)
     before = tally(
-        normalize.with_level(every_record, rules),
+        parsed,
         {
             "location": or_missing(F.array_join("location_list", " | ")),
             "remote_option": F.col("remote_option"),
@@ -89,7 +88,7 @@ def categories(raw: DataFrame, cleaned: DataFrame, rules: RuleBook) -> DataFrame
         **{name: name for name in ("remote_option", "level", "job_title_group")},
     }
     after = tally(cleaned, {field: or_missing(F.col(column)) for field, column in clean_fields.items()})
-    titles = tally(raw, {"job_title_group": or_missing(F.col("job_title"))})
+    titles = tally(parsed, {"job_title_group": or_missing(F.col("job_title"))})
     stages = {
         "raw": before,
         "clean": after,
@@ -129,8 +128,7 @@ def role_rule_coverage(raw: DataFrame, rules: RuleBook) -> DataFrame:
     searched = classify.role_text(*(slug(F.col(name)) for name in normalize.ROLE_TEXTS))
     titled = raw.where(is_filled(F.col("job_title")))
     firing = titled.select(classify.firing_role_rules(searched, rules.roles).alias("firing"))
-    table = constant(rules.roles, "array<struct<priority bigint, label string>>")
-    every_rule = raw.sparkSession.range(0, 1, 1, 1).select(F.inline(table))
+    every_rule = small_table(raw.sparkSession, rules.roles, "priority bigint, label string")
     return (
         firing.select(F.posexplode("firing").alias("place", "priority"))
         .unionByName(every_rule, allowMissingColumns=True)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.jobs import archive as archive_job
 from jobloom.jobs import clean as clean_job
 from jobloom.plans import cleaning, duplicates
-from jobloom.queries.inputs import archive, raw_records, raw_with_origin, scratch_output
+from jobloom.queries.inputs import archive, cleaned, raw_records, raw_with_origin, scratch_output
 from jobloom.scratch import scratch_folder
+from jobloom.sources.csv_tables import describe_export
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.versioned import VersionedTable
 
@@ -17,10 +21,6 @@ def _identified(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.with_identity(raw_with_origin(spark, folder), RuleBook.from_folder(spark, folder))
 
 
-def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean(raw_with_origin(spark, folder), RuleBook.from_folder(spark, folder))
-
-
 def _pairs(spark: SparkSession, folder: str, *, exact: bool) -> DataFrame:
     pairs = duplicates.near_duplicate_pairs(duplicates.winners(_identified(spark, folder)), exact=exact)
     return pairs.selectExpr("earlier_id AS earlier_row_id", "later_id AS later_row_id", "similarity")
@@ -53,6 +53,21 @@ def clean_postings(spark: SparkSession, folder: str) -> DataFrame:
     return clean_job.run(raw_records(spark, folder), rules, scratch_output(spark, "clean")).table
 
 
+def publish_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the cleaning job, and describe its six CSV exports as they read back."""
+    output = scratch_output(spark, "exports")
+    clean_job.run(raw_records(spark, folder), RuleBook.from_folder(spark, folder), output)
+    paths = clean_job.CsvPaths().within(output)
+    paths["clean_postings"] = paths.pop(clean_job.CLEANED)
+    described = (describe_export(spark, path).select(F.lit(name).alias("dataset"), "*") for name, path in paths.items())
+    return reduce(DataFrame.union, described)
+
+
+def posting_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record with the cleaned posting that stands for it, and why it was dropped if it was."""
+    return duplicates.lineage(_identified(spark, folder))
+
+
 def salary_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the cleaned postings that have a usable salary."""
     paid = cleaning.clean(raw_with_origin(spark, folder), RuleBook.from_folder(spark, folder), salaried_only=True)
@@ -68,7 +83,7 @@ def cross_board_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def merge_into_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the cleaned postings into a copy of the archive, and show each row's outcome."""
     store = VersionedTable(spark, scratch_folder(spark, "archive"))
-    merged = archive_job.run(_cleaned(spark, folder), store, initial=archive(spark, folder)).table
+    merged = archive_job.run(cleaned(spark, folder), store, initial=archive(spark, folder)).table
     described = ("source", "job_title", "job_title_group", "company_name", "location", "company_type", "level")
     return merged.select("job_id", "outcome", *described, "salary_avg", "posted_date")
 

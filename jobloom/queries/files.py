@@ -24,7 +24,7 @@ def load_crawl_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV file's malformed records and its missing and unknown columns, to notice when a source changes."""
-    return csv_records.file_audit(csv_records.split_records(_files(spark, folder)), RAW_COLUMNS)
+    return csv_records.file_audit(csv_records.split_records(_files(spark, folder), headers=True), RAW_COLUMNS)
 
 
 def load_json_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +37,9 @@ def files_to_features(spark: SparkSession, folder: str) -> DataFrame:
     rules = RuleBook.from_folder(spark, folder)
     rebuilt = features.rebuild(_files(spark, folder), rules, scratch_output(spark, "rebuild"))
     return rebuilt.table.select(*CLEANED_COLUMNS, *FEATURE_COLUMNS)
+
+
+def run_with_starter_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``files_to_features``, but by the example rules that ship with the library, so no rule table is needed."""
+    rebuilt = features.rebuild(_files(spark, folder), RuleBook.starter(spark), scratch_output(spark, "starter"))
+    return rebuilt.table.select(*CLEANED_COLUMNS, *FEATURE_COLUMNS)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators import profiles
-from jobloom.plans import cleaning, estimates, quality
-from jobloom.queries.inputs import archive, raw_records, raw_with_origin, scratch_output
+from jobloom.plans import cleaning, estimates, normalize, quality
+from jobloom.queries.inputs import archive, cleaned, raw_records, raw_with_origin, scratch_output
 from jobloom.schemas import RAW_COLUMNS
+from jobloom.scratch import staged
 from jobloom.sources.rules import RuleBook
 
 
-def _raw_and_cleaned(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    raw = raw_with_origin(spark, folder)
-    return raw, cleaning.clean(raw, RuleBook.from_folder(spark, folder))
+def _parsed_and_cleaned(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    raw, rules = raw_with_origin(spark, folder), RuleBook.from_folder(spark, folder)
+    parsed = staged(cleaning.parse(raw, rules))
+    return parsed, cleaning.clean(raw, rules, parsed=parsed)
 
 
 def _raw_and_survivors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -28,29 +30,27 @@ def _published(name: str, report: DataFrame) -> DataFrame:
 
 def qa_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaning job's eleven headline figures."""
-    return _published("qa_summary", quality.summary(*_raw_and_cleaned(spark, folder)))
+    return _published("qa_summary", quality.summary(*_parsed_and_cleaned(spark, folder)))
 
 
 def qa_missingness(spark: SparkSession, folder: str) -> DataFrame:
     """Write each column's share of missing values before and after cleaning."""
-    return _published("qa_missingness", quality.missingness(*_raw_and_cleaned(spark, folder)))
+    return _published("qa_missingness", quality.missingness(*_parsed_and_cleaned(spark, folder)))
 
 
 def qa_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Write the counts of locations, work modes, levels and roles before and after cleaning."""
-    raw, rules = raw_with_origin(spark, folder), RuleBook.from_folder(spark, folder)
-    return _published("qa_categories", quality.categories(raw, cleaning.clean(raw, rules), rules))
+    return _published("qa_categories", quality.categories(*_parsed_and_cleaned(spark, folder)))
 
 
 def qa_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Write short lists of cleaned postings with an odd place, no level or no role family."""
-    _, cleaned = _raw_and_cleaned(spark, folder)
-    return _published("qa_anomalies", quality.anomalies(cleaned))
+    return _published("qa_anomalies", quality.anomalies(cleaned(spark, folder)))
 
 
 def qa_salary_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Per source, how many quoted salaries were swapped, one-sided, without a currency or implausible."""
-    return quality.salary_repairs(raw_with_origin(spark, folder))
+    return quality.salary_repairs(normalize.with_salary(raw_with_origin(spark, folder)))
 
 
 def role_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:

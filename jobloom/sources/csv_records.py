@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import empty_to_null, let, text_list
-from jobloom.operators.bounded import collect_at_most
+from jobloom.operators.bounded import collect_at_most, whole_file_bytes
 from jobloom.operators.joins import join_group_figures
 from jobloom.operators.ranking import with_running_total
 from jobloom.scratch import checkpointed
 from jobloom.sources.landing import Landing, with_suffix
 
-MAX_COLUMN_NAMES = 2_000
-# A file up to this size is cut into records by one task.
-WHOLE_FILE_BYTES = 64 << 20
+# Only so many unknown header names become columns of their own; the fields of the others share one.
+MAX_EXTRA_COLUMNS = 500
+MAX_DIFFERENT_HEADERS = 1_000
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -42,24 +42,26 @@ def _fields(record: Column) -> Column:
     return F.transform(F.transform(written, unquoted), lambda field: empty_to_null(field))
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per data record of the .csv files: file_name, record_no, the file's ``header`` and the ``fields``."""
+def split_records(files: DataFrame, *, headers: bool = False) -> DataFrame:
+    """One row per data record of the .csv files: file_name, record_no, the file's ``header`` and the ``fields``.
+
+    With ``headers``, every file, even an empty one, also has its header as record 0.
+    """
     records = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
     return (
         with_suffix(files, ".csv")
         .select("file_name", records.alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
+        .withColumn("header", F.coalesce(_fields(F.get("records", 0)), F.array()))
         # The outer form keeps the optimizer from splitting each file a second time to see whether it is empty.
         .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        # Files differ greatly in size, and the costly work on their records is still to come.
-        .repartition("file_name", "record_no")
-        .select("file_name", F.col("record_no").cast("long"), "header", _fields(F.col("record")).alias("fields"))
+        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
+        .where(F.col("record_no") >= (0 if headers else 1))
+        .select("file_name", "record_no", "header", _fields(F.col("record")).alias("fields"))
     )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """As ``split_records``, but from ``Landing.lines``, so that no task has to see a whole file.
+def _assemble_records(lines: DataFrame) -> DataFrame:
+    """As ``split_records`` with headers, but from ``Landing.lines``, so that no task has to see a whole file.
 
     Whether a line ends inside quotes depends on the lines before it. Each line is therefore tried
     both ways. It either ends the same in both, which makes it an anchor, or it keeps or flips the
@@ -90,22 +92,32 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     ).select("file_name", "total", "record_no", _fields(F.col("record")).alias("fields"))
 
     headers = records.where(F.col("record_no") == 0).select("file_name", "total", F.col("fields").alias("header"))
-    data = records.where(F.col("record_no") > 0).drop("total")
-    headed = join_group_figures(data, headers, ["file_name"], group_size="total", spread_by=["record_no"])
+    numbered = records.drop("total")
+    headed = join_group_figures(numbered, headers, ["file_name"], group_size="total", spread_by=["record_no"])
     return headed.select("file_name", "record_no", "header", "fields")
 
 
-def read_records(source: Landing | DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of real files, or of a table of file_name and content. Fails if there is no CSV file."""
+def read_records(source: Landing | DataFrame, *, headers: bool = False) -> DataFrame:
+    """``split_records`` for real files, or for a table of file_name and content. Fails if there is no CSV file."""
     if isinstance(source, DataFrame):
         if with_suffix(source, ".csv").isEmpty():
             raise FileNotFoundError("There is no .csv file in the table of files.")
-        return split_records(source)
+        return split_records(source, headers=headers)
     if not source.has_files(".csv"):
         raise FileNotFoundError(f"There is no .csv file among the inputs in {source.root}.")
-    records = split_records(source.files(".csv", whole_file_bytes))
-    large = source.lines(".csv", whole_file_bytes)
-    return records if large.isEmpty() else records.union(assemble_records(large))
+    limit = whole_file_bytes(source.spark)
+    small, large = source.files(".csv", limit), source.lines(".csv", limit)
+    records = split_records(small.union(source.empty_files(".csv")) if headers else small, headers=headers)
+    if large.isEmpty():
+        return records
+    return records.union(_assemble_records(large).where(F.col("record_no") >= (0 if headers else 1)))
+
+
+def header_names(records: DataFrame) -> list[str]:
+    """The column names, in order, of the parts of one table, from records that include the headers."""
+    headers = records.where(F.col("record_no") == 0).select(F.array_compact("header")).distinct()
+    different = sorted(collect_at_most(headers, MAX_DIFFERENT_HEADERS, "list of this table's different headers"))
+    return list(dict.fromkeys(name for (header,) in different for name in header))
 
 
 def is_overlong() -> Column:
@@ -113,8 +125,10 @@ def is_overlong() -> Column:
     return F.size("fields") > F.size("header")
 
 
-def with_named_fields(records: DataFrame, columns: dict[str, str], *kept: str | Column) -> DataFrame:
-    """``kept``, then a text column for each entry of ``columns``, which maps header names to column names."""
+def with_named_fields(
+    records: DataFrame, columns: dict[str, str], *kept: str | Column, last: Sequence[Column] = ()
+) -> DataFrame:
+    """``kept``, a text column for each entry of ``columns``, which maps header names to column names, and ``last``."""
 
     def in_order(fields: Column) -> Column:
         return F.transform(
@@ -122,30 +136,44 @@ def with_named_fields(records: DataFrame, columns: dict[str, str], *kept: str |
         )
 
     ordered = records.withColumn("ordered", let(F.col("fields"), in_order))
-    return ordered.select(*kept, *(F.get("ordered", place).alias(name) for place, name in enumerate(columns.values())))
+    named = (F.get("ordered", place).alias(name) for place, name in enumerate(columns.values()))
+    return ordered.select(*kept, *named, *last)
 
 
-def extra_columns(records: DataFrame, known: Sequence[str], reserved: Iterable[str]) -> dict[str, str]:
-    """The header names beyond ``known``, sorted, each with a column name that clashes with no other."""
-    names = records.select(F.explode(F.array_except("header", text_list(known)))).dropna().distinct()
+def extra_columns(records: DataFrame, known: Sequence[str], reserved: Iterable[str]) -> tuple[dict[str, str], bool]:
+    """The header names beyond ``known`` that get a column, and whether any are left over.
+
+    They are those that most files have, sorted, each with a column name that clashes with no other.
+    """
+    headers = records.select("file_name", "header").distinct()
+    names = headers.select(F.explode(F.array_except("header", text_list(known))).alias("name")).dropna()
+    commonest = names.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_EXTRA_COLUMNS + 1)
     taken, extras = {name.lower() for name in (*known, *reserved)}, {}
-    for (name,) in sorted(collect_at_most(names, MAX_COLUMN_NAMES, "list of unknown CSV columns")):
+    for name, _ in sorted(commonest[:MAX_EXTRA_COLUMNS]):
         column = name
         while column.lower() in taken:
             column = f"extra_{column}"
         taken.add(column.lower())
         extras[name] = column
-    return extras
+    return extras, len(commonest) > MAX_EXTRA_COLUMNS
+
+
+def fields_beyond(names: Iterable[str]) -> Column:
+    """A record's filled fields under any other header names, as a JSON object; null if there are none."""
+    others = F.array_except(F.array_compact("header"), text_list(names))
+    values = F.transform(others, lambda name: F.get("fields", F.array_position("header", name).cast("int") - 1))
+    filled = F.map_filter(F.map_from_arrays(others, values), lambda _, value: value.isNotNull())
+    return F.nullif(F.to_json(filled), F.lit("{}"))
 
 
 def file_audit(records: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """Per file with records: how many are too long or too short, and which columns it lacks or adds."""
+    """Per file: its records, how many are too long or too short, and which columns it lacks or adds. Needs headers."""
     return (
         records.groupBy("file_name", "header")
         .agg(
-            F.count("*").alias("records"),
+            F.max("record_no").alias("records"),
             F.count_if(is_overlong()).alias("overlong_records"),
-            F.count_if(F.size("fields") < F.size("header")).alias("short_records"),
+            F.count_if(F.array_size("fields") < F.size("header")).alias("short_records"),
             F.array_except(text_list(expected), "header").alias("missing_columns"),
             F.array_except(F.array_compact("header"), text_list(expected)).alias("unknown_columns"),
         )

@@ -2,27 +2,109 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import let
+from jobloom.operators.bounded import whole_file_bytes
+from jobloom.operators.joins import join_group_figures
+from jobloom.operators.ranking import with_running_total
 from jobloom.schemas import JSON_RECORD_COLUMNS, ddl
-from jobloom.sources.landing import with_suffix
+from jobloom.scratch import checkpointed
+from jobloom.sources.landing import Landing, with_suffix
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BLANKS = r"[ \t\r\n]*+"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per .json file: file_name and its ``objects``, null unless it is one valid array of objects."""
+def _objects(content: Column) -> Column:
+    """The objects of a text, or null unless it is one valid array of objects."""
     # Members are read as variants, since Spark would otherwise turn a number or an array into text unasked.
     members = ddl(dict.fromkeys(JSON_RECORD_COLUMNS, "variant"))
-    # Spark overlooks whatever follows a first JSON value. As the first of two array entries, a file has to end well.
-    wrapped = F.concat(F.lit("["), "content", F.lit(",[]]"))
-    parsed = with_suffix(files, ".json").select(
-        "file_name", F.from_json(wrapped, f"array<array<struct<{members}>>>", _STRICT_JSON).alias("entries")
+    # Spark overlooks whatever follows a first JSON value. So the text is made the first of two array entries, and
+    # has ended well only if the second, which no file can guess, is read too.
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), content, F.lit(f',[{{"job_id":"{marker}"}}]]'))
+
+    def checked(entries: Column) -> Column:
+        objects, closing = F.get(entries, 0), F.get(F.get(entries, 1), 0)["job_id"].try_cast("string")
+        return F.when((closing == marker) & F.forall(objects, lambda entry: entry.isNotNull()), objects)
+
+    return let(F.from_json(wrapped, f"array<array<struct<{members}>>>", _STRICT_JSON), checked)
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per .json file: file_name, the ``record_no`` of its first object, and its ``objects``, null if invalid."""
+    first = F.lit(1).cast("long").alias("record_no")
+    return with_suffix(files, ".json").select("file_name", first, _objects(F.col("content")).alias("objects"))
+
+
+def _assemble_objects(pieces: DataFrame) -> DataFrame:
+    """As ``parse_files``, but from the texts between closing braces, and with a row per object of a valid file.
+
+    Running counts of quotes and then of braces tell which brace ends an object, so no task has to see a whole file.
+    """
+    pieces = checkpointed(pieces)
+    unescaped = F.concat(F.regexp_replace("line", r"(?s)\\.", ""), F.lit("}"))
+
+    def opened(text: Column) -> Column:
+        bare = F.regexp_replace(text, '"[^"]*+"?', "")
+        return F.regexp_count(bare, F.lit(r"\{")) - F.regexp_count(bare, F.lit("}"))
+
+    def counting(rows: DataFrame, name: str, amount: Column) -> DataFrame:
+        return with_running_total(rows, ["file_name"], ["position"], amount).withColumnRenamed("running", name)
+
+    marks = pieces.select(
+        "file_name",
+        "position",
+        F.regexp_count(unescaped, F.lit('"')).alias("own_quotes"),
+        F.array(opened(unescaped), opened(F.concat(F.lit('"'), unescaped))).alias("opened"),
+    )
+    marks = counting(marks, "quotes", F.col("own_quotes"))
+    marks = counting(marks, "depth", F.get("opened", ((F.col("quotes") - F.col("own_quotes")) % 2).cast("int")))
+    closes = ((F.col("depth") == 0) & (F.col("quotes") % 2 == 0)).cast("int")
+    parts = (
+        pieces.join(counting(marks, "closed", closes), ["file_name", "position"])
+        .groupBy("file_name", "file_bytes", "total", (F.col("closed") - closes + 1).alias("record_no"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "}").alias("text"),
+            F.sum(F.col("line_bytes") + 1).alias("bytes"),
+        )
+    )
+    return _all_or_nothing(checkpointed(parts.withColumn("objects", _objects(_as_array())).drop("text")))
+
+
+def _as_array() -> Column:
+    """A part of a file as a whole array: an object with what precedes it, or what follows the last object."""
+    text, is_first, is_tail = F.col("text"), F.col("record_no") == 1, F.col("record_no") > F.col("total")
+    start = (
+        F.when(is_first, text)
+        .when(is_tail & text.rlike(rf"\A{_BLANKS}\]"), F.concat(F.lit("["), text))
+        .when(~is_tail & text.rlike(rf"\A{_BLANKS},"), F.regexp_replace(text, rf"\A{_BLANKS},", "["))
     )
-    objects = F.get("entries", 0)
-    valid = (F.size("entries") == 2) & F.forall(objects, lambda entry: entry.isNotNull())
-    return parsed.select("file_name", F.when(valid, objects).alias("objects"))
+    return F.when(is_tail, start).otherwise(F.concat(start, F.lit("}]")))
+
+
+def _all_or_nothing(parts: DataFrame) -> DataFrame:
+    # A brace was counted after every piece. That is one too many, less any byte order mark, unless one ends the file.
+    ends_well = (F.sum("bytes") - F.max("file_bytes")).isin(1, -2)
+    valid = F.every(F.isnotnull("objects")) & ends_well & (F.max("record_no") > F.max("total"))
+    verdicts = parts.groupBy("file_name").agg(valid.alias("valid"), F.count("*").alias("parts"))
+    judged = join_group_figures(parts, verdicts, ["file_name"], group_size="parts", spread_by=["record_no"])
+    kept = judged.where(F.col("valid") | (F.col("record_no") == 1))
+    return kept.select("file_name", "record_no", F.when(F.col("valid"), F.col("objects")).alias("objects"))
+
+
+def read_objects(source: Landing | DataFrame) -> DataFrame:
+    """``parse_files`` for real files, of which large ones are read by many tasks, or for a table of files."""
+    if isinstance(source, DataFrame):
+        return parse_files(source)
+    limit = whole_file_bytes(source.spark)
+    parsed = parse_files(source.files(".json", limit).union(source.empty_files(".json")))
+    large = source.lines(".json", limit, separator="}")
+    return parsed if large.isEmpty() else parsed.union(_assemble_objects(large))
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -36,8 +118,8 @@ def _typed(name: str, kind: str) -> Column:
 
 def typed_records(parsed: DataFrame) -> DataFrame:
     """One row per object of the valid files: file_name, record_no and the known members."""
-    objects = parsed.select("file_name", F.posexplode("objects").alias("place", "object"))
-    record_no = (F.col("place") + 1).cast("long").alias("record_no")
+    objects = parsed.select("file_name", "record_no", F.posexplode("objects").alias("place", "object"))
+    record_no = (F.col("record_no") + F.col("place")).alias("record_no")
     return objects.select("file_name", record_no, *(_typed(name, kind) for name, kind in JSON_RECORD_COLUMNS.items()))
 
 

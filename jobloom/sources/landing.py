@@ -3,72 +3,127 @@
 from __future__ import annotations
 
 import os.path
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.scratch import scratch_folder
 from jobloom.sources import storage
 from jobloom.sources.tables import ANY_FILE_AGE
 
+MAX_FILES_PER_BATCH = 10_000
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_HIDDEN_FILE = re.compile(r"/(?=[._][^/]*$)")
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Real files to read. A file is named by its path from ``root``.
+    """Real files to read. A file is named by its path from ``root``, so that names are unique.
 
-    Names are thus unique, and the part files in a crawl's output folder carry the crawl's name.
-    As everywhere in Spark, empty files and names that start with a dot or an underscore are passed over.
+    Folders whose names start with a dot or an underscore hold unfinished work and are passed over.
     """
 
     spark: SparkSession
     paths: Sequence[str]
     root: str
+    _readable: dict[str, tuple[list[str], str]] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, *, files: Sequence[str] = (), folder: str | None = None) -> Landing:
-        """The listed ``files`` or, if there are none, everything below ``folder``."""
+        """The listed ``files`` or, if there are none, everything below ``folder``. No name is a pattern."""
         if files:
             paths = sorted({storage.qualified(spark, path) for path in files})
+            if missing := [path for path in paths if not storage.exists(spark, path)]:
+                raise FileNotFoundError(f"There is no input file {missing[0]}.")
             return cls(spark, paths, os.path.commonprefix(paths).rpartition("/")[0])
         if not folder or not storage.exists(spark, folder):
             raise FileNotFoundError(f"No input files are listed, and there is no input folder {folder}.")
-        return cls(spark, [folder], storage.qualified(spark, folder))
+        root = storage.qualified(spark, folder)
+        return cls(spark, [root], root)
+
+    def _sources(self, suffix: str) -> tuple[list[str], str]:
+        """The paths to scan, and the folder of copies among them.
+
+        Spark refuses files whose own names start with a dot or an underscore, so those are read from copies.
+        """
+        if suffix not in self._readable:
+            if self.paths == [self.root]:
+                visible, hidden = self.paths, storage.hidden_files(self.spark, self.root, suffix)
+            else:
+                hidden = [path for path in self.paths if _HIDDEN_FILE.search(path) and path.endswith(suffix)]
+                visible = sorted(set(self.paths) - set(hidden))
+            folder = scratch_folder(self.spark, "landing")
+            copies = [folder + _HIDDEN_FILE.sub("/=", path.removeprefix(self.root)) for path in hidden]
+            for path, copy in zip(hidden, copies):
+                storage.copy_file(self.spark, path, copy)
+            self._readable[suffix] = [*visible, *copies], folder
+        return self._readable[suffix]
 
     def _scan(self, suffix: str, **options) -> DataFrame:
-        return self.spark.read.text(list(self.paths), pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, **options)
+        patterns = [storage.literal(path) for path in self._sources(suffix)[0]]
+        return self.spark.read.text(patterns, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, **options)
 
-    def _file_name(self) -> Column:
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    def _file_name(self, suffix: str, uri: str = "_metadata.file_path") -> Column:
         # Spark writes a local path with one slash or with three.
-        uniform = F.regexp_replace(path, "^([a-z0-9]+):///", "$1:/")
-        return F.substr(uniform, F.lit(len(self.root.rstrip("/")) + 2)).alias("file_name")
+        path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([a-z0-9]+):///", "$1:/")
+        copies = self._sources(suffix)[1]
+        of_copy = F.regexp_replace(F.substr(path, F.lit(len(copies) + 2)), r"(^|/)=([^/]*)\z", "$1$2")
+        own = F.substr(path, F.lit(len(self.root.rstrip("/")) + 2))
+        return F.when(path.startswith(copies), of_copy).otherwise(own).alias("file_name")
 
     def has_files(self, suffix: str) -> bool:
         """Whether any file, even an empty one, ends in ``suffix``."""
         scan = self._scan(suffix)
         return not scan.isEmpty() or bool(scan.inputFiles())
 
-    def files(self, suffix: str, max_bytes: int | None = None) -> DataFrame:
-        """file_name and content of the files that end in ``suffix``, optionally only up to a size."""
-        scan = self._scan(suffix, wholetext=True)
-        if max_bytes is not None:
-            scan = scan.where(F.col("_metadata.file_size") <= max_bytes)
-        return scan.select(self._file_name(), F.make_valid_utf8("value").alias("content"))
-
-    def lines(self, suffix: str, above_bytes: int) -> DataFrame:
-        """file_name, an ordering ``position`` and ``line`` of the larger files, each read by many tasks."""
-        scan = self._scan(suffix, lineSep="\n").where(F.col("_metadata.file_size") > above_bytes)
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        return scan.select(self._file_name(), position.alias("position"), F.make_valid_utf8("value").alias("line"))
-
-    def watch(self, suffix: str, files_per_batch: int = 10_000) -> DataFrame:
-        """``files`` as a stream over the root folder: each file once, however old it is when it lands."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-        scan = reader.text(self.root, wholetext=True, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        return scan.select(self._file_name(), F.make_valid_utf8("value").alias("content"))
+    def files(self, suffix: str, max_bytes: int) -> DataFrame:
+        """file_name and content of the files that end in ``suffix`` and have from 1 to ``max_bytes`` bytes."""
+        scan = self._scan(suffix, wholetext=True).where(F.col("_metadata.file_size") <= max_bytes)
+        return scan.select(self._file_name(suffix), F.make_valid_utf8("value").alias("content"))
+
+    def empty_files(self, suffix: str) -> DataFrame:
+        """file_name and content of the files without a byte: those that the listing has and no scan shows."""
+        patterns = [storage.literal(path) for path in self._sources(suffix)[0]]
+        scan = self.spark.read.load(patterns, "binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+        unseen = listed.select(self._file_name(suffix, "uri")).subtract(scan.select(self._file_name(suffix)))
+        return unseen.withColumn("content", F.lit(""))
+
+    def lines(self, suffix: str, above_bytes: int, separator: str = "\n") -> DataFrame:
+        """file_name, an ordering ``position`` and ``line`` of the larger files, each read by many tasks.
+
+        ``line_bytes`` and ``file_bytes`` are the sizes as stored.
+        """
+        scan = self._scan(suffix, lineSep=separator).where(F.col("_metadata.file_size") > above_bytes)
+        return scan.select(
+            self._file_name(suffix),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            F.make_valid_utf8("value").alias("line"),
+            F.octet_length("value").alias("line_bytes"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+        )
+
+    def watch(self, suffix: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+        """A stream of the ``root`` and ``path`` of each file that lands, however old it is; see ``of_arrivals``.
+
+        A name that starts with a dot or an underscore marks a file that is still being written.
+        """
+        limit = min(files_per_batch, MAX_FILES_PER_BATCH)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=limit, pathGlobFilter=f"*{suffix}", **ANY_FILE_AGE)
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        scan = reader.load(storage.literal(self.root), "binaryFile", schema, recursiveFileLookup=True)
+        return scan.select(F.lit(self.root).alias("root"), "path")
+
+    @classmethod
+    def of_arrivals(cls, batch: DataFrame) -> Landing | None:
+        """The files in one batch of ``watch``, if there are any."""
+        rows = batch.take(MAX_FILES_PER_BATCH)
+        return cls(batch.sparkSession, [row["path"] for row in rows], rows[0]["root"]) if rows else None
 
 
 def with_suffix(files: DataFrame, suffix: str) -> DataFrame:

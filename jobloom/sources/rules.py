@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import cached_property, partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.functions.skills import Vocabulary
 from jobloom.operators.bounded import collect_at_most
+from jobloom.operators.tallies import small_table
 from jobloom.schemas import TABLE_SCHEMAS
 from jobloom.sources import storage
 from jobloom.sources.tables import read_table
@@ -27,6 +30,11 @@ class RuleBook:
         """Rules stored as ``<table>.parquet`` or, easier to edit by hand, as a JSON array in ``<table>.json``."""
         return cls(partial(_read_rule_table, spark, folder))
 
+    @classmethod
+    def starter(cls, spark: SparkSession) -> RuleBook:
+        """The example rules in the package's folder ``starter_rules``, a copy of which can start one's own."""
+        return cls(partial(_starter_table, spark))
+
     def _rows(self, table: str) -> list[dict]:
         return [row.asDict() for row in collect_at_most(self._read(table), MAX_RULE_ROWS, f"rule table {table}")]
 
@@ -65,3 +73,8 @@ def _read_rule_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if storage.exists(spark, as_json):
         return spark.read.schema(TABLE_SCHEMAS[name]).json(as_json, multiLine=True, mode="FAILFAST")
     return read_table(spark, folder, name)
+
+
+def _starter_table(spark: SparkSession, name: str) -> DataFrame:
+    text = resources.files("jobloom").joinpath("starter_rules", f"{name}.json").read_text(encoding="utf-8")
+    return small_table(spark, json.loads(text), TABLE_SCHEMAS[name])

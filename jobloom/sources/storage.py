@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -34,10 +36,35 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches ``path`` alone, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _matching(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last name of every path that a glob pattern matches."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().getName() for status in _matching(spark, pattern)]
+
+
+def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The files in ``folder`` and its visible sub-folders that end in ``suffix`` and start with a dot or underscore."""
+    found, level = [], literal(folder)
+    while len(_matching(spark, f"{level}/*")):
+        found += [each.getPath().toString() for each in _matching(spark, f"{level}/[._]*{suffix}") if each.isFile()]
+        level += "/[^._]*"
+    return found
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write a file's bytes to ``target``, in place of what that file held. Missing folders are made."""
+    (source_system, source_path), (target_system, target_path) = _locate(spark, source), _locate(spark, target)
+    streams = source_system.open(source_path), target_system.create(target_path, True)
+    getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(*streams, spark._jsc.hadoopConfiguration(), True)
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:

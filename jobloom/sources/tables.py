@@ -1,4 +1,4 @@
-"""Reading Parquet tables and CSV exports, and writing a job's outputs."""
+"""Reading Parquet tables, and writing a job's outputs."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import named
-from jobloom.schemas import CALL_COLUMNS, CLEANED_COLUMNS, FEATURE_COLUMNS, TABLE_SCHEMAS
+from jobloom.schemas import TABLE_SCHEMAS
+from jobloom.scratch import scratch_folder
 from jobloom.session import run_together
 from jobloom.sources import storage
 from jobloom.sources.versioned import VersionedTable
@@ -70,33 +71,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spread_if_small(store.read() if store.parts() else spark.read.parquet(path), path)
 
 
-def is_csv(path: str) -> bool:
-    """Whether ``path`` names a CSV file, or an export folder of CSV parts."""
-    return path.rstrip("/").endswith(".csv")
-
-
-def read_postings(spark: SparkSession, path: str) -> DataFrame:
-    """Read cleaned postings, with or without features, from a Parquet table or a CSV export."""
-    if not is_csv(path):
-        return read_parquet(spark, path)
-    text = spread_if_small(spark.read.options(**CSV_READ_OPTIONS).csv(path), path)
-    types = {**CLEANED_COLUMNS, **FEATURE_COLUMNS}
-    return text.withColumns({name: _from_csv_field(name, types[name]) for name in text.columns if name in types})
-
-
-def _from_csv_field(name: str, kind: str) -> Column:
-    if name in LIST_SEPARATORS:
-        return F.coalesce(F.split(name, rf"\Q{LIST_SEPARATORS[name]}\E"), F.array())
-    return F.col(name).try_cast(kind)
-
-
-def read_call_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read the emergency-call log as text. CSV columns are taken by position, whatever their header says."""
-    if is_csv(path):
-        return spark.read.schema(TABLE_SCHEMAS["emergency_calls"]).options(**CSV_READ_OPTIONS).csv(path)
-    return spark.read.parquet(path).select(*(F.col(name).cast("string") for name in CALL_COLUMNS))
-
-
 @dataclass(frozen=True)
 class OutputFolder:
     """Where a job puts its tables, one sub-folder each. Writing a table again replaces it."""
@@ -109,16 +83,16 @@ class OutputFolder:
         """Where the table of that name lies."""
         return f"{self.path}/{name}"
 
-    def _replaceable(self, name: str) -> str:
-        """The table's path, after making sure that nothing but an earlier output lies there."""
-        path = self.table_path(name)
-        if storage.is_file(self.spark, path) or storage.matching_names(self.spark, f"{path}/{_NOT_FROM_SPARK}"):
+    def _replaceable(self, path: str) -> str:
+        """``path``, after making sure that nothing but an earlier output lies there."""
+        foreign = storage.matching_names(self.spark, f"{storage.literal(path)}/{_NOT_FROM_SPARK}")
+        if foreign or storage.is_file(self.spark, path):
             raise FileExistsError(f"{path} is in the way and is not the output of an earlier run.")
         return path
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        rows.write.mode("overwrite").parquet(self._replaceable(name))
+        rows.write.mode("overwrite").parquet(self._replaceable(self.table_path(name)))
         return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
 
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -129,12 +103,23 @@ class OutputFolder:
 
         return dict(zip(builders, run_together(self.spark, *(partial(build_and_write, name) for name in builders))))
 
-    def export_csv(self, name: str, rows: DataFrame) -> None:
-        """Unless exports are off, write ``<name>.csv``: CSV parts with headers, null as empty and lists joined."""
-        if not self.csv_exports:
-            return
-        fields = [_to_csv_field(column, kind) for column, kind in rows.dtypes]
-        rows.select(*fields).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self._replaceable(f"{name}.csv"))
+    def export_csv(self, rows: DataFrame, path: str) -> None:
+        """Unless exports are off, write a folder of CSV parts with headers, null as empty and lists joined."""
+        if self.csv_exports:
+            _csv_writer(rows).mode("overwrite").csv(self._replaceable(path))
+
+    def export_report(self, report: DataFrame, path: str) -> None:
+        """As ``export_csv``, but as one file that a person can open; for reports, not for tables of postings."""
+        if self.csv_exports:
+            folder = scratch_folder(self.spark, "report")
+            _csv_writer(report.coalesce(1)).option("maxRecordsPerFile", 0).csv(folder)
+            storage.remove_at_exit(self.spark, folder)
+            (part,) = storage.matching_names(self.spark, f"{folder}/part-*")
+            storage.copy_file(self.spark, f"{folder}/{part}", path)
+
+
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.select(*(_to_csv_field(name, kind) for name, kind in rows.dtypes)).write.options(**CSV_WRITE_OPTIONS)
 
 
 def _to_csv_field(name: str, kind: str) -> Column:

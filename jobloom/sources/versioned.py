@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.sources import storage
 
@@ -34,7 +35,7 @@ class VersionedTable:
     path: str
 
     def parts(self) -> list[Part]:
-        """The parts that make up the table now, newest first. All other sub-folders may be expired."""
+        """The parts that make up the table now, newest first. Other parts and their side tables may be expired."""
         names = filter(None, map(_PART_NAME.fullmatch, storage.matching_names(self.spark, f"{self.path}/versions-*")))
         found = (Part(int(name[2]), int(name[1]), f"{self.path}/{name[0]}") for name in names)
         current: list[Part] = []
@@ -48,23 +49,51 @@ class VersionedTable:
         return max((part.last for part in self.parts()), default=-1)
 
     def read(self) -> DataFrame:
-        """The rows of all current parts."""
-        paths = [part.path for part in self.parts()]
-        if not paths:
-            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        return self.spark.read.parquet(*paths)
+        """The rows of all current parts, less those that a later part has removed."""
+        return self._current([part.path for part in self.parts()])
+
+    def has_beside(self, name: str) -> bool:
+        """Whether every current part has the side table ``name``."""
+        return len(self._beside(name)) == len(self.parts())
 
-    def write_part(self, rows: DataFrame, first: int, last: int) -> DataFrame:
-        """Store ``rows`` as the contribution of the versions ``first`` to ``last``, and return them as stored."""
-        path = f"{self.path}/versions-{first:010d}-{last:010d}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def read_beside(self, name: str) -> DataFrame:
+        """As ``read``, but of the parts' side tables of that name."""
+        return self._current(self._beside(name))
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def _beside(self, name: str) -> list[str]:
+        paths = (f"{self.path}/_{name}/{part.path.rpartition('/')[2]}" for part in self.parts())
+        return [path for path in paths if storage.exists(self.spark, path)]
+
+    def _current(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+        rows, removals = self.spark.read.parquet(*paths), self._beside("removed")
+        if not removals:
+            return rows
+        version = F.regexp_extract("_metadata.file_path", f"{_PART_NAME.pattern}/[^/]*$", 2).cast("long")
+        removed = self.spark.read.parquet(*removals)
+        (key,) = removed.columns
+        gone = (F.col(key) == F.col("_key")) & (F.col("_version") < F.col("_removed_in"))
+        removed = removed.select(key, version).toDF("_key", "_removed_in")
+        return rows.withColumn("_version", version).join(removed, gone, "left_anti").drop("_version")
+
+    def write_part(self, rows: DataFrame, first: int, last: int, **beside: DataFrame) -> DataFrame:
+        """Store ``rows`` as the contribution of the versions ``first`` to ``last``, and return them as stored.
+
+        Side tables are written first, so they count exactly when the part does. The side table ``removed``
+        has one key column, and takes the rows with these keys out of all earlier parts.
+        """
+        name = f"versions-{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+        for side, side_rows in beside.items():
+            side_rows.write.parquet(f"{self.path}/_{side}/{name}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+
+    def append(self, rows: DataFrame, **beside: DataFrame) -> DataFrame:
         """Add ``rows`` as the next version."""
         version = self.latest_version() + 1
-        return self.write_part(rows, version, version)
+        return self.write_part(rows, version, version, **beside)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **beside: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its next version."""
-        return self.write_part(rows, 0, self.latest_version() + 1)
+        return self.write_part(rows, 0, self.latest_version() + 1, **beside)

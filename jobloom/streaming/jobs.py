@@ -19,6 +19,7 @@ from jobloom.plans import calls, demand, duplicates, listings, normalize
 from jobloom.plans.skills import with_skills
 from jobloom.schemas import RAW_COLUMNS
 from jobloom.sources import csv_records
+from jobloom.sources.landing import Landing
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.versioned import VersionedTable
 from jobloom.streaming.upsert import UpsertTable
@@ -51,7 +52,10 @@ class StreamJob(ABC):
 
 
 class FileIngest(StreamJob):
-    """Appends the normalised records of arriving crawl files, and quarantines those with too many fields."""
+    """Appends the normalised records of arriving crawl files, and quarantines those with too many fields.
+
+    Arrivals are those of ``Landing.watch``, whose large files are read by many tasks, or rows of file_name and content.
+    """
 
     COLUMNS = (
         "file_name",
@@ -70,13 +74,24 @@ class FileIngest(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
 
+    def _store(self) -> UpsertTable:
+        return UpsertTable(VersionedTable(self.spark, self.table_path), merge=lambda rows: rows)
+
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        if "content" in batch.columns:
+            records = csv_records.split_records(batch)
+        elif landed := Landing.of_arrivals(batch):
+            records = csv_records.read_records(landed)
+        else:
+            return
         rejected = F.when(csv_records.is_overlong(), F.col("fields")).alias("rejected_fields")
         columns = {name: name for name in RAW_COLUMNS}
-        # Good and bad records go through one sink, so that one commit covers both.
+        # Good and bad records are stored together, so that one commit covers both.
         stored = (
-            csv_records.split_records(arrivals)
-            .transform(csv_records.with_named_fields, columns, "file_name", "record_no", rejected)
+            csv_records.with_named_fields(records, columns, "file_name", "record_no", rejected)
             .transform(normalize.with_origin)
             .transform(normalize.with_salary)
             .transform(normalize.with_dates)
@@ -86,14 +101,14 @@ class FileIngest(StreamJob):
             .transform(normalize.with_tidied, "job_title", "company_name")
             .select(*self.COLUMNS, "rejected_fields")
         )
-        return stored.writeStream.format("parquet").option("path", self.table_path)
+        self._store().upsert(stored, batch_id)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).where(F.isnull("rejected_fields")).select(*self.COLUMNS)
+        return self._store().read().where(F.isnull("rejected_fields")).select(*self.COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """file_name, record_no and rejected_fields of the records that were set aside."""
-        return self.spark.read.parquet(self.table_path).select("file_name", "record_no", "rejected_fields").dropna()
+        return self._store().read().select("file_name", "record_no", "rejected_fields").dropna()
 
 
 class UrlQueue(StreamJob):

@@ -1,7 +1,7 @@
 """The batch jobs from the command line: what they write, and how they behave when run again."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from jobloom import cli
 from jobloom.jobs import archive as archive_job
+from jobloom.jobs import clean as clean_job
 from jobloom.jobs import reports
 from jobloom.plans import cleaning
 from jobloom.plans.crawls import BOARD_COLUMNS
+from jobloom.queries import cleaning as cleaning_queries
 from jobloom.queries import files, sql
-from jobloom.schemas import ARCHIVE_COLUMNS, CLEANED_COLUMNS, FEATURE_COLUMNS
+from jobloom.schemas import ARCHIVE_COLUMNS, CLEANED_COLUMNS, FEATURE_COLUMNS, SKILL_FAMILIES
+from jobloom.sources.csv_tables import read_postings
 from jobloom.sources.rules import RuleBook
-from jobloom.sources.tables import OutputFolder, read_postings
+from jobloom.sources.tables import OutputFolder
 from jobloom.sources.versioned import VersionedTable
 from jobloom.streaming.jobs import FileIngest
 from tests import plain
@@ -80,7 +83,7 @@ def test_a_rerun_replaces_the_outputs_and_features_can_go_on_from_the_export(spa
 
     features = spark.read.parquet(str(output / "features"))
     assert features.columns == [*CLEANED_COLUMNS, "recruiter.note", *FEATURE_COLUMNS]
-    run("features", "--no-csv", input=output / "cleaned.csv", rules=small_samples, output=tmp_path / "again")
+    run("features", "--no-csv", input=output / "jobs_cleaned.csv", rules=small_samples, output=tmp_path / "again")
     assert [path.name for path in (tmp_path / "again").iterdir()] == ["features"]
     assert_same_rows(spark.read.parquet(str(tmp_path / "again" / "features")), features)
     assert_same_rows(read_postings(spark, str(output / "features.csv")), features)
@@ -108,7 +111,7 @@ def test_exports_read_back_exactly_except_that_empty_text_is_null(spark, tmp_pat
     postings = spark.createDataFrame(
         rows, "experience_raw string, location_list array<string>, crawl_date timestamp_ntz, salary_avg double"
     )
-    OutputFolder(spark, str(tmp_path)).export_csv("postings", postings)
+    OutputFolder(spark, str(tmp_path)).export_csv(postings, f"{tmp_path}/postings.csv")
     expected = postings.replace("", None, "experience_raw")
     assert_same_rows(read_postings(spark, str(tmp_path / "postings.csv")), expected)
     parts = [plain.csv_table(path.read_bytes().decode()) for path in (tmp_path / "postings.csv").glob("*.csv")]
@@ -124,7 +127,7 @@ def test_files_that_no_earlier_run_wrote_are_not_replaced(spark, tmp_path, name)
 
 
 def test_any_table_can_be_cleaned(spark, rules):
-    rows = [("Tester", 900, " BoardA feed", "2026-04-01", "first"), ("Tester", 900, "boarda", "never", "second")]
+    rows = [("Tester", 900, " BoardA feed", "2026-04-01", "first"), ("Tester", 800, "boarda", "never", "second")]
     loose = spark.createDataFrame(
         rows, "job_title string, salary_min int, source string, crawl_date string, quality string"
     )
@@ -135,6 +138,65 @@ def test_any_table_can_be_cleaned(spark, rules):
     assert (row.salary_avg, row.quality) == (22.5e6, "first")
 
 
+def test_records_without_ids_are_cleaned_alike_however_they_are_stored(spark, rules, tmp_path, monkeypatch):
+    tied = [("Tester", f"note {number % 40}") for number in range(50)]
+    results = []
+    for number, (rows, small_bytes) in enumerate([(tied, 1 << 20), (tied, 0), (tied[::-1], 0)]):
+        monkeypatch.setattr("jobloom.sources.tables.SMALL_INPUT_BYTES_PER_CORE", small_bytes)
+        spark.createDataFrame(rows, "job_title string, `a.note` string").write.parquet(f"{tmp_path}/{number}")
+        results.append(records(cleaning.clean(cleaning.prepare_raw(read_postings(spark, f"{tmp_path}/{number}")), rules)))
+    assert len(results[0]) == 1 and results[0] == results[1] == results[2]
+
+
+def test_the_cleaning_job_reads_the_raw_records_twice(spark, rules, small_samples, tmp_path):
+    stored, seen = spark.read.parquet(f"{small_samples}/raw_postings.parquet"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    clean_job.run(stored.mapInArrow(counted, stored.schema), rules, OutputFolder(spark, str(tmp_path)))
+    assert seen.value == 2 * stored.count()
+
+
+def test_out_of_the_box_with_exports_at_paths_of_their_own(spark, run, tmp_path):
+    crawl = 'job_title,location,tech_stack\nSenior Backend Developer,Saigon,"Go, k8s"\n" Chef ""é"",\nde\\",,\n'
+    shared = Path(write_files(tmp_path / "shared", {"notes.txt": "keep", "qa.csv": "an earlier, longer report" * 99}))
+    paths = {"cleaned_csv": tmp_path / "a/b/all.csv", "salary_csv": shared / "paid.csv", "qa_csv": shared / "qa.csv"}
+    run("rebuild", folder=write_files(tmp_path / "in", {"boarda.csv": crawl}), output=tmp_path / "out", **paths)
+
+    features = spark.read.parquet(f"{tmp_path}/out/features").where("level = 'Senior'")
+    found = features.select("location", "job_title_group", "main_language", "skill_domain").collect()
+    assert found == [("Ho Chi Minh", "Back-end", "golang", "Cloud/DevOps")]
+    reports = {path.name: plain.csv_table(path.read_bytes().decode()) for path in shared.glob("qa*")}
+    assert set(reports) == {"qa.csv", "qa_missingness.csv", "qa_categories.csv", "qa_anomalies.csv"}
+    assert reports["qa.csv"][0] == ["metric", "value"] and len(reports["qa.csv"][1]) == 11
+    assert ' Chef "é",\nde\\' in [category for _, _, category, _ in reports["qa_categories.csv"][1]]
+    assert (shared / "notes.txt").read_text() == "keep"
+    assert read_postings(spark, str(paths["cleaned_csv"])).count() == 2
+    paid = read_postings(spark, str(paths["salary_csv"]))
+    assert paid.columns == list(CLEANED_COLUMNS) and paid.isEmpty()
+
+
+def test_the_starter_rules_are_consistent_and_label_most_sample_postings(spark, small_samples):
+    starter = RuleBook.starter(spark)
+    assert {family for term in starter._rows("skill_terms") for family in term["families"]} == set(SKILL_FAMILIES)
+    assert {alias["skill"] for alias in starter._rows("skill_aliases")} <= set(starter.vocabulary.skills)
+    labelled = ("job_title_group != 'Other IT Roles'", "location_bucket != 'Others'", "skills_count > 0")
+    postings = files.run_with_starter_rules(spark, small_samples)
+    assert min(postings.selectExpr(*(f"avg(int({condition}))" for condition in labelled)).first()) > 0.7
+
+
+def test_the_six_exports_read_back_as_their_tables(spark, small_samples):
+    described = {row["dataset"]: row for row in records(cleaning_queries.publish_csv_exports(spark, small_samples))}
+    assert len(described) == 6 and described["qa_anomalies"]["file_name"] == "jobs_cleaned_qa_anomalies.csv"
+    for name, export in described.items():
+        rows = run_sql(small_samples, sql.statement(name))
+        empty = sum(value in (None, "", []) for row in rows for value in row.values())
+        assert (set(export["header"]), export["row_count"], export["empty_fields"]) == (set(rows[0]), len(rows), empty)
+
+
 def test_rules_can_be_kept_as_json(spark, tmp_path):
     folder = write_files(tmp_path, {"place_aliases.json": '[\n{"spelling": "sg", "city": "Ho Chi Minh"}\n]'})
     assert RuleBook.from_folder(spark, folder).places == {"sg": "Ho Chi Minh"}
@@ -164,6 +226,24 @@ def test_merging_replaces_versions_survives_a_stop_and_is_idempotent(spark, tmp_
     assert_same_rows(read_postings(spark, str(tmp_path)), merged)
 
 
+def test_a_small_merge_writes_only_what_changed(spark, tmp_path, monkeypatch):
+    store = VersionedTable(spark, str(tmp_path))
+    archive_job.run(archive(spark, *({"job_title": f"Job {number}"} for number in range(500))), store)
+    change = archive(spark, {"job_id": "new", "job_title": "Senior Job 7"})
+    with pytest.raises(PySparkException):
+        store.append(change.withColumn("level", F.raise_error("stopped").cast("string")), removed=store.read()[["job_id"]])
+    assert store.read().count() == 500
+
+    archive_job.run(change, store)
+    assert [spark.read.parquet(part.path).count() for part in store.parts()] == [1, 500]
+    merged = records(store.read())
+    assert len(merged) == 500 and "Job 7" not in {row["job_title"] for row in merged}
+    monkeypatch.setattr(archive_job, "MAX_PARTS", 2)
+    archive_job.run(change, store)
+    assert len(store.parts()) == 2
+    assert_same_rows(store.read(), merged)
+
+
 @pytest.mark.parametrize("board", ["boarda", "boardb"])
 def test_a_restarted_crawl_adds_only_the_missing_records(spark, run, small_samples, tmp_path, board):
     def crawl(folder, output):
@@ -219,6 +299,13 @@ def test_the_market_report_writes_every_table(spark, rules, small_samples, tmp_p
     assert {row.dataset: (row.row_count, row.column_count) for row in overview.collect()} == sizes
 
 
+def test_the_months_of_skill_growth_can_be_chosen(spark, run, small_samples, tmp_path):
+    days = [date(2027, 5, 1), date(2027, 6, 1), date(2027, 6, 30), date(2027, 6, 30)]
+    archive(spark, *({"tech_stack": "Java", "posted_date": day} for day in days)).write.parquet(f"{tmp_path}/in")
+    run("market-report", "--months", "2027-5", "2027-06", input=tmp_path / "in", output=tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/skill_hotness").select("skill", "growth").collect() == [("java", 2)]
+
+
 def test_the_call_report_reads_a_csv_log_as_text(spark, run, tmp_path):
     # Made-up calls.
     log = (
@@ -238,7 +325,7 @@ def test_the_call_report_reads_a_csv_log_as_text(spark, run, tmp_path):
 
 def test_training_from_an_export_gives_the_same_metrics(spark, run, small_samples, tmp_path):
     stored = f"{small_samples}/posting_archive.parquet"
-    OutputFolder(spark, str(tmp_path)).export_csv("postings", spark.read.parquet(stored))
+    OutputFolder(spark, str(tmp_path)).export_csv(spark.read.parquet(stored), f"{tmp_path}/postings.csv")
     figures = run("train", input=stored, output=tmp_path / "model")
     assert figures["n_test"] > 0
     assert run("train", input=tmp_path / "postings.csv", output=tmp_path / "model") == pytest.approx(figures)

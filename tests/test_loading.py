@@ -6,9 +6,11 @@ import random
 import pytest
 
 from jobloom.jobs import load
+from jobloom.operators.bounded import WHOLE_FILE_BYTES
 from jobloom.queries import files as queries
 from jobloom.schemas import JSON_RECORD_COLUMNS, RAW_COLUMNS
 from jobloom.sources import csv_records
+from jobloom.sources.csv_tables import read_call_log, read_postings
 from jobloom.sources.landing import Landing
 from jobloom.sources.tables import OutputFolder
 from tests import plain
@@ -53,7 +55,6 @@ def test_file_audit(spark, samples):
             "unknown_columns": [column for column in dict.fromkeys(header) if column and column not in RAW_COLUMNS],
         }
         for name, (header, rows) in tables.items()
-        if rows
     ]
     assert_same_rows(queries.crawl_file_audit(spark, samples), expected)
 
@@ -90,11 +91,11 @@ def test_scrambled_csv_splits_as_the_csv_module_does(spark):
 
 
 def test_large_files_are_read_in_splits_with_the_same_result(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 400, "spark.jobloom.rowsPerTask": 200})
+    configure({"spark.sql.files.maxPartitionBytes": 400, "spark.jobloom.rowsPerTask": 200, WHOLE_FILE_BYTES: 100})
     files = {name: f"\N{ZERO WIDTH NO-BREAK SPACE}{content}\n" for name, content in scrambled_files(4, 3000).items()}
     files["small.csv"] = "a,b\n1,2"
     landing = Landing.of(spark, folder=write_files(tmp_path, files))
-    assert_same_rows(csv_records.read_records(landing, whole_file_bytes=100), expected_fields(files))
+    assert_same_rows(csv_records.read_records(landing), expected_fields(files))
 
 
 def test_real_files_with_differing_columns(spark, tmp_path):
@@ -117,7 +118,7 @@ def test_real_files_with_differing_columns(spark, tmp_path):
     assert {(row["source"], row["a.b`c"]) for row in records(loaded)} == {
         ("boardb", "note"),
         ("boardb", None),
-        ("nested fair", None),
+        ("fair", None),
     }
     (rejected,) = spark.read.parquet(output.table_path("quarantined_records")).collect()
     assert (rejected.file_name, rejected.record_no) == (next(iter(files)), 2)
@@ -142,7 +143,70 @@ def test_no_csv_file_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
     assert csv_records.read_records(Landing.of(spark, folder=write_files(tmp_path, {"empty.csv": ""}))).isEmpty()
 
 
-def test_json_files_are_valid_as_a_whole_and_members_have_their_type(spark, tmp_path):
+def test_the_origin_comes_from_a_files_own_name_and_no_name_is_skipped(spark, tmp_path):
+    sources = {
+        "boarda_vs_others/boardb_jobs_20260401_080000.csv": "boardb",
+        "may [2026]/fair.csv": "fair",
+        "boarda/crawl=boardc_jobs_20260401_080000/part-0.csv": "boardc",
+        "_boardc_jobs.csv": "boardc",
+        "deep/er/.x.csv": "x",
+        "jobs[1].csv": "jobs 1",
+        "jobs{a,b}*.csv": "jobs a b",
+    }
+    folder = write_files(tmp_path / "in[0]", dict.fromkeys([*sources, "_temporary/part-1.csv"], "job_title\nx"))
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    for listed in ([], [f"{folder}/{name}" for name in sources]):
+        loaded, _ = load.load_csv(Landing.of(spark, files=listed, folder=folder), output)
+        assert sorted(loaded.select("file_name", "source").collect()) == sorted(sources.items())
+    alone, _ = load.load_csv(Landing.of(spark, files=[f"{folder}/_boardc_jobs.csv"]), output)
+    assert alone.select("file_name", "job_title").collect() == [("_boardc_jobs.csv", "x")]
+    with pytest.raises(FileNotFoundError, match="no input file"):
+        Landing.of(spark, files=[f"{folder}/jobs1.csv"])
+
+
+def test_no_number_of_headerless_files_or_unknown_names_stops_a_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_EXTRA_COLUMNS", 1)
+    files = {f"{n}.csv": ",".join(f"v{n}.{k}" for k in range(13)) + "\nTester,Java" for n in range(300)}
+    files |= {"a.csv": "job_title,common,rare\nA,1,2", "b.csv": "job_title,common\nB,3"}
+    stored = table(spark, "crawl_files", [{"file_name": name, "content": content} for name, content in files.items()])
+    output = OutputFolder(spark, str(tmp_path))
+    loaded, figures = load.load_csv(stored, output)
+
+    assert figures == {"loaded_records": 302, "quarantined_records": 300}
+    assert loaded.columns[-3:] == ["level", "common", "other_fields"]
+    filled = loaded.select("job_title", "common", "other_fields").dropna(subset="job_title")
+    assert sorted(filled.collect()) == [("A", "1", '{"rare":"2"}'), ("B", "3", None)]
+    quarantined = spark.read.parquet(output.table_path("quarantined_records"))
+    assert quarantined.select("reason", "fields").distinct().collect() == [("no known column", ["Tester", "Java"])]
+
+
+def test_the_audit_of_real_files_lists_those_without_records(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"empty é.csv": "", "header.csv": "job_title\n", "one.csv": "job_title\nx"})
+    audit, _ = load.audit_csv(Landing.of(spark, folder=folder), OutputFolder(spark, str(tmp_path / "out")))
+    found = audit.selectExpr("file_name", "records", "size(missing_columns)").collect()
+    assert sorted(found) == [("empty é.csv", 0, 15), ("header.csv", 0, 14), ("one.csv", 1, 14)]
+
+
+@pytest.mark.parametrize("read", [read_postings, read_call_log])
+def test_one_large_csv_input_is_parsed_once_and_by_many_tasks(spark, tmp_path, configure, monkeypatch, read):
+    configure({"spark.sql.files.maxPartitionBytes": 1000, WHOLE_FILE_BYTES: 1000})
+    splits = []
+
+    def counted(lines, assemble=csv_records._assemble_records):
+        splits.append(lines.select("position.file_block_start").distinct().count())
+        return assemble(lines)
+
+    monkeypatch.setattr(csv_records, "_assemble_records", counted)
+    rows = [(str(number), f'one,\n"two"\r\n{number}') for number in range(300)]
+    content = "job_id,job_title\n" + "".join(f'{key},"{text.replace('"', '""')}"\n' for key, text in rows)
+    found = read(spark, write_files(tmp_path, {"big.csv": content}) + "/big.csv")
+    assert sorted(row[:2] for row in found.collect()) == sorted(rows)
+    assert len(splits) == 1 and splits[0] > 5 and all(path.endswith(".parquet") for path in found.inputFiles())
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0])
+def test_json_files_are_valid_as_a_whole_and_members_have_their_type(spark, tmp_path, configure, whole_file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": 200, WHOLE_FILE_BYTES: whole_file_bytes})
     good = {
         "types.json": json.dumps(
             [
@@ -163,6 +227,7 @@ def test_json_files_are_valid_as_a_whole_and_members_have_their_type(spark, tmp_
             ]
         ),
         "none.json": " [ ]\n",
+        "_braces.json": json.dumps([{"job_title": f'}}}},{{"\\{"}" * n}', "x": [{"y": {}}]} for n in range(20)], indent=1),
     }
     # Made-up, deliberately invalid exports.
     broken = [
@@ -175,6 +240,9 @@ def test_json_files_are_valid_as_a_whole_and_members_have_their_type(spark, tmp_
         "[{'a': 1}]",
         '[{"a": NaN}]',
         " ",
+        "",
+        '[{"job_id":"x"}],[]] junk',
+        *("[{}]}", "[{},]", "[{}{}]", "[{}", "[{}}]", "[,{}]", '[{"a":"}]', "[{}],[{}]", "}"),
     ]
     bad = {f"bad{number}.json": content for number, content in enumerate(broken)}
     output = OutputFolder(spark, str(tmp_path / "out"))

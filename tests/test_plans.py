@@ -5,7 +5,8 @@ import re
 import pytest
 
 from jobloom import scratch
-from jobloom.queries import calls, cleaning, fields, market, pages, quality, skills, sql
+from jobloom.operators.correlation import pearson_matrix
+from jobloom.queries import calls, cleaning, fields, inputs, market, pages, quality, skills, sql
 from tests.support import assert_same_rows, run_sql
 
 ROW_BY_ROW = [
@@ -46,6 +47,16 @@ def test_scans_read_only_what_is_needed(plan_of):
     assert "PushedFilters: [IsNotNull(salary_avg)]" in plan_of(market.approx_salary_quantiles)
 
 
+def test_rows_are_filtered_before_their_skills_are_extracted(plan_of):
+    assert "IsNotNull(job_title_group), IsNotNull(experience_years)" in plan_of(market.breadth_fit_by_role)
+    assert "PushedFilters: [In(level" in plan_of(market.level_skill_matrix)
+
+
+def test_pearson_does_not_multiply_the_rows(spark, capsys):
+    pearson_matrix(spark.range(9).selectExpr("id", "id * 2 AS twice"), ["id", "twice"]).explain()
+    assert "Generate" not in capsys.readouterr().out.partition("MapInArrow")[2]
+
+
 def test_costly_expressions_are_computed_once(plan_of):
     assert len(re.findall(r"\) ArrowEvalPython", plan_of(pages.detail_fields_a))) == 1
     assert len(re.findall(r"\) ArrowEvalPython", plan_of(cleaning.near_duplicate_pairs))) == 1
@@ -58,7 +69,7 @@ def test_copies_and_top_lists_are_reduced_before_the_shuffle(plan_of):
 
 
 def test_cleaning_shuffles_the_long_texts_once(plan_of):
-    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(cleaning._cleaned))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(inputs.cleaned))
     assert sum("job_description" in columns for columns in shuffled) == 1
 
 
