@@ -16,6 +16,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """As ``text_or_empty``, with the replacement character for bytes that are not UTF-8, which Python refuses."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def unused_name() -> str:
     """A name for a temporary column that no input can have."""
     return f"_{uuid.uuid4().hex}"

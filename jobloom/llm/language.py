@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import map_slices, per_worker
-from jobloom.llm.expressions import text_or_empty, unused_name, with_fields
+from jobloom.llm.expressions import readable_text, unused_name, with_fields
 from jobloom.operators.bounded import collect_at_most
 from jobloom.operators.ranking import top_per_group
 from jobloom.scratch import staged
@@ -29,6 +29,10 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 _TEXTS_PER_PRODUCT = 128
 
 
+def _has_a_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 @dataclass(frozen=True)
 class SpectrumKernel:
     """The blended spectrum of n-grams of 1 to ``longest`` characters, hashed to two to the power of ``bits`` features.
@@ -80,15 +84,15 @@ class LanguageModel:
             fits = self.kernel.products([texts[at] for at in lettered], self.weights).astype(float)
             support = np.maximum(fits, 0)
             names[lettered] = np.array(self.languages, object)[fits.argmax(axis=1)]
-            scores[lettered] = np.round(support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-9), 4)
+            scores[lettered] = np.round(support.max(axis=1) / np.maximum(support.sum(axis=1), 1), 4)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], type=_PREDICTION)
 
     def _prediction(self, documents: DataFrame) -> Column:
         model = per_worker(documents.sparkSession, lambda: self)
-        return map_slices(text_or_empty(), model, LanguageModel._predict, _PREDICTION)
+        return map_slices(readable_text(), model, LanguageModel._predict, _PREDICTION)
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and ``score``, its share from 0 to 1 of the positive fits of all languages.
+        """Add ``lang_pred`` and ``score``: that language's fit from 0 to 1, which is low for mixed and foreign texts.
 
         Only the text is read, all of it. Ties go to the language that sorts first. A null text, one without
         a letter, and any text under a model that had no examples is 'und' with the score 0.
@@ -96,9 +100,14 @@ class LanguageModel:
         return with_fields(documents, self._prediction(documents))
 
     def keep_identified(
-        self, documents: DataFrame, *, min_score: float = 0.5, wanted: Sequence[str] | None = None
+        self, documents: DataFrame, *, min_score: float = 0.25, wanted: Sequence[str] | None = None
     ) -> DataFrame:
-        """The unchanged rows that are, with at least ``min_score``, in a wanted language: by default any known one."""
+        """The unchanged rows that are, with at least ``min_score``, in a wanted language: by default any known one.
+
+        A model that had no examples cannot judge, and keeps every text with a letter.
+        """
+        if not self.languages:
+            return documents.where(_has_a_letter())
         name = unused_name()
         found = F.col(name)
         accepted = found["lang_pred"].isin(*self.languages if wanted is None else wanted)
@@ -120,7 +129,7 @@ def fit_language_model(
     language. About ``landmarks`` of them, and at least four per language, become landmarks. ``ridge`` is the
     penalty per example. The same texts give the same model, however they are stored.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    usable = labelled.where(F.col("lang").isNotNull() & _has_a_letter()).select("lang", readable_text().alias("text"))
     known = collect_at_most(usable.select("lang").distinct(), MAX_LANGUAGES, "list of languages")
     languages = tuple(sorted(row["lang"] for row in known))
     if not languages:

@@ -125,7 +125,8 @@ def default_templates() -> list[Template]:
     """Every licence's SPDX tag, notices, text and grant."""
     templates = []
     for identifier, (family, *names) in LICENSES.items():
-        wordings = [f"SPDX-License-Identifier: {identifier}", *(form.format(name) for name in names for form in NOTICES)]
+        wordings = [f"SPDX-License-Identifier: {identifier}"]
+        wordings += [notice.format(name) for name in names for notice in NOTICES]
         if identifier in TEXTS:
             wordings += [TEXTS[identifier], TEXTS[identifier].partition("\n\n")[0]]
         templates += [Template(identifier, family, text) for text in dict.fromkeys(wordings)]

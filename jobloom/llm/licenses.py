@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.columns import constant, let
 from jobloom.llm.expressions import record, shingle_hashes, text_or_empty, with_fields
 from jobloom.llm.license_templates import Template, default_templates
+from jobloom.operators.tallies import small_table
 
 # The templates are constants of the plan, so their total length is bounded.
 MAX_TEMPLATE_CHARACTERS = 8 << 20
@@ -32,8 +33,7 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates with their bigrams, which the very expression that reads the documents works out."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The licence templates have more than {MAX_TEMPLATE_CHARACTERS:,} characters.")
-    given = constant([each._asdict() for each in templates], "array<struct<license:string,family:string,text:string>>")
-    rows = spark.range(0, 1, 1, 1).select(F.inline(given))
+    rows = small_table(spark, map(Template._asdict, templates), "license string, family string, text string")
     return [row.asDict() for row in rows.select("license", "family", bigrams(F.col("text")).alias("bigrams")).collect()]
 
 

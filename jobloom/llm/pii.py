@@ -122,7 +122,7 @@ def masked(text: Column, spans: Column) -> Column:
             mask = F.concat(between(_before(reach, at), span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["end"] > _before(reach, at), mask)
 
-        rest = between(F.array_max(reach), F.length(text))
+        rest = between(F.array_max(reach), F.shiftright(F.length(wide), 2))
         return F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), rest)
 
     known = record(wide=F.encode(text, "UTF-32"), reach=running(spans["end"], F.greatest))

@@ -79,14 +79,14 @@ CARD = Kind(
     "card",
     "card visa mastercard amex credit debit karte carte tarjeta",
     well_formed=r"^(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})$",
-    known_start=r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
+    known_start=r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65).{11,22}$",
     placeholder=_ONE_DIGIT_REPEATED,
 )
 PHONE = Kind(
     "phone",
     "phone telephone tel call mobile cell fax whatsapp telefon téléphone teléfono",
     well_formed=r"^\+?(?:[ ().-]{0,2}+[0-9]){8,15}+$",
-    known_start=rf"^\+{_any_of(CALLING_CODES)}",
+    known_start=rf"^\+{_any_of(CALLING_CODES)}.{{6,20}}$",
     placeholder=_ONE_DIGIT_REPEATED,
 )
 NATIONAL_ID = Kind(
@@ -137,6 +137,7 @@ class Finder:
 
 
 _LOCAL_PART = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
 _NAME_OPENERS = _any_of("Dear Hello Hi Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Contact Call Ask Thanks The")
 
 # The finders, grouped by a cheap pattern without which a text cannot have any of their matches.
@@ -154,7 +155,7 @@ FINDERS = {
         Finder(NATIONAL_ID, r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
         Finder(SECRET, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
     ],
-    r"\p{Ll} \p{Lu}": [Finder(NAME, rf"(?<!\p{{L}})(?!{_NAME_OPENERS} )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,2}}+")],
+    r"\p{Ll} \p{Lu}": [Finder(NAME, rf"(?<!\p{{L}})(?!{_NAME_OPENERS} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+")],
 }
 
 # The labelers, and how often each is taken to be right before any votes are seen.

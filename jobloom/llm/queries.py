@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import constant, text_list
+from jobloom.functions.columns import text_list
 from jobloom.llm import byte_bpe, language, licenses, packing, pii, simhash, toxicity, url_filter, vector_search
 from jobloom.llm.pii_candidates import KINDS
 from jobloom.llm.toxicity_training import fit_toxicity_model
+from jobloom.operators.tallies import small_table
 from jobloom.sources.tables import spread_if_small
 
 URL_RULES = (
@@ -70,10 +71,9 @@ def training_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by the ``URL_RULES``. A page that no rule fits is allowed."""
-    rules = constant(URL_RULES, "array<struct<host:string,path:string,verdict:string>>")
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    judged = url_filter.judge_urls(pages, spark.range(0, 1, 1, 1).select(F.inline(rules)))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,9 +84,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, the verdict, and the terms that led to it."""
     documents = read_documents(spark, folder)
-    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     rated = toxicity_model(documents, folder).rate(documents)
-    return rated.select("doc_id", _toxicity_held_out().alias("held_out"), "score", predicted.alias("predicted"), "terms")
+    return rated.select("doc_id", _toxicity_held_out().alias("held_out"), "score", predicted, "terms")
 
 
 def _listed(spans: Column) -> Column:
@@ -140,7 +140,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's best-matching licence, if any, and the identifiers of all licences that it states."""
     scanned = licenses.scan_licenses(read_documents(spark, folder))
-    return scanned.select("doc_id", "license", "family", "dice", F.array_join("licenses.license", ",").alias("licenses"))
+    identifiers = F.array_join("licenses.license", ",").alias("licenses")
+    return scanned.select("doc_id", "license", "family", "dice", identifiers)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

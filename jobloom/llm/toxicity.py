@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import map_slices, per_worker
-from jobloom.llm.expressions import text_or_empty, unused_name, with_fields
+from jobloom.llm.expressions import readable_text, unused_name, with_fields
 from jobloom.llm.lexicon import MAX_EDITS, FuzzyLexicon
 from jobloom.llm.logistic import sigmoid
 
@@ -85,7 +85,8 @@ class _Reader:
         strongest = density = 0.0
         if places:
             quoted = _quoted(tokens)
-            totals = np.cumsum([0, *(self._trust[hits[at]] * _context_weight(tokens, at, at in quoted) for at in places)])
+            worths = (self._trust[hits[at]] * _context_weight(tokens, at, at in quoted) for at in places)
+            totals = np.cumsum([0, *worths])
             strongest = np.max(totals[np.searchsorted(places, np.add(places, PASSAGE_WORDS))] - totals[:-1])
             density = 100 * totals[-1] / (len(tokens) + 50)
         return {"matches": sorted(set(hits.values())), "features": [1.0, np.log1p(strongest), np.log1p(density)]}
@@ -117,7 +118,7 @@ class ToxicityModel:
         def apply(reader: _Reader, texts: pa.Array) -> pa.Array:
             return pa.array([method(reader, text.as_py()) for text in texts], kind)
 
-        return map_slices(text_or_empty(), per_worker(spark, lambda: _Reader(self)), apply, kind)
+        return map_slices(readable_text(), per_worker(spark, lambda: _Reader(self)), apply, kind)
 
     def read(self, documents: DataFrame) -> DataFrame:
         """Add what training needs: the ``matches``, as positions in the flattened ``trust``, and the ``features``."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import let
-from jobloom.llm.expressions import shingle_hashes, text_or_empty
+from jobloom.llm.expressions import readable_text, shingle_hashes
 from jobloom.llm.lexicon import STEM_MARK
 from jobloom.llm.logistic import fit_logistic
 from jobloom.llm.toxicity import STARTER_TERMS, ToxicityModel, tokens_of
@@ -67,7 +67,7 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     verdicts = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     present = verdicts.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(size)
-    texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", readable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return staged(top_per_group(texts, ["doc_id"], ["text"], 1).drop("position"))
 
 
@@ -113,9 +113,8 @@ def _telling_terms(examples: DataFrame, rate: float, limit: int) -> list[str]:
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     share = toxic / F.col("uses")
     evidence = toxic * F.log(share / rate) + F.coalesce(clean * F.log((1 - share) / (1 - rate)), F.lit(0))
-    telling = counts.where(
-        (F.col("examples") >= MIN_TOXIC_EXAMPLES) & (share >= rate + MIN_PURITY * (1 - rate)) & (evidence >= MIN_EVIDENCE)
-    )
+    pure = share >= rate + MIN_PURITY * (1 - rate)
+    telling = counts.where((F.col("examples") >= MIN_TOXIC_EXAMPLES) & pure & (evidence >= MIN_EVIDENCE))
     uses = dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", "toxic").collect())
 
     # A stem is needless if one word, or one longer stem, accounts for all its toxic uses.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import constant
 from jobloom.llm.bloom_cascade import build_cascade, cascade_bytes, key_of
-from jobloom.llm.expressions import record
+from jobloom.llm.expressions import record, unused_name
 from jobloom.operators.bounded import broadcast_bytes, collect_at_most
 from jobloom.scratch import checkpointed_with_count, staged
 
@@ -55,12 +55,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     universe_size = pages.count() * len(shapes)
     parts = max(1, -(-cascade_bytes(rule_count, universe_size) // max(broadcast_bytes(spark), 1024)))
 
-    # Until the last step, ``rule`` holds the best candidate so far and ``verdict`` the cascade's answers.
-    judged = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")), "rule": F.lit(None)})
-    listed = rules.select(_key(F.struct("*")).alias("key")).select("key.*")
+    judged, best = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}), unused_name()
+    judged = judged.withColumn(best, F.lit(None))
     for part in range(parts):
-        judged = _with_best_rule(staged(judged) if part else judged, candidates, listed, universe_size, part, parts)
-    return judged.withColumns({"rule": F.col("rule.text"), "verdict": F.coalesce("rule.verdict", F.lit(default))})
+        own_rules = rules.where(_part_of(F.struct("*"), parts) == part)
+        own_candidates = F.filter(candidates, lambda rule: _part_of(rule, parts) == part)
+        so_far = staged(judged) if part else judged
+        judged = _with_best_rule(so_far, best, own_candidates, own_rules, universe_size // parts)
+    outcome = {"rule": F.col(best)["text"], "verdict": F.coalesce(F.col(best)["verdict"], F.lit(default))}
+    return judged.withColumns(outcome).drop(best)
 
 
 def _shapes(rules: DataFrame) -> list[dict]:
@@ -80,14 +83,15 @@ def _key(rule: Column) -> Column:
     return key_of(rule["verdict"], rule["host"], rule["path"])
 
 
-def _with_best_rule(
-    pages: DataFrame, candidates: Column, listed: DataFrame, universe_size: int, part: int, parts: int
-) -> DataFrame:
-    candidates = F.filter(candidates, lambda rule: F.pmod(_key(rule)["low"], parts) == part)
-    keys = F.transform(candidates, _key)
-    cascade = build_cascade(
-        listed.where(F.pmod("low", parts) == part), pages.select(F.inline(keys)), universe_size // parts
-    )
-    best = F.array_max(F.filter(candidates, lambda _, at: F.get("verdict", at)))
-    answered = pages.withColumn("verdict", cascade.are_listed(pages.sparkSession, keys))
-    return answered.withColumn("rule", F.greatest("rule", best))
+def _part_of(rule: Column, parts: int) -> Column:
+    return F.pmod(F.hash(rule["host"], rule["path"]), parts)
+
+
+def _with_best_rule(pages: DataFrame, best: str, candidates: Column, rules: DataFrame, universe_size: int) -> DataFrame:
+    """Update the column ``best`` with those of each page's ``candidates`` that are among the ``rules``."""
+    keys, answers = F.transform(candidates, _key), unused_name()
+    listed = rules.select(_key(F.struct("*")).alias("key")).select("key.*")
+    cascade = build_cascade(listed, pages.select(F.inline(keys)), universe_size)
+    fitting = F.filter(candidates, lambda _, at: F.get(answers, at))
+    answered = pages.withColumn(answers, cascade.are_listed(pages.sparkSession, keys))
+    return answered.withColumn(best, F.greatest(best, F.array_max(fitting))).drop(answers)

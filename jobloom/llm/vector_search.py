@@ -11,8 +11,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobloom.llm.kd_tree import NO_SCORE, Search, build_tree, exact_number_type
 from jobloom.operators.ranking import top_per_group
+from jobloom.operators.tallies import small_table
 from jobloom.scratch import checkpointed, checkpointed_with
 
+# A wave has this many times as many shards as all waves before it.
+WAVE_GROWTH = 7
+
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -33,9 +37,10 @@ def top_k(
     padded with zeros. A repeated row of ``vectors`` can be found as often as it occurs; queries that share an id
     share one list. A query with fewer than ``k`` candidates gets them all, and an empty table gives no rows.
 
-    Rows are dealt to shards evenly, whatever their ids and values. A query first searches one shard. Its k-th
-    score there then travels with it to all other shards, where it prunes boxes from the start. A task holds one
-    shard and one block of queries, each of about ``tile_values`` components; nothing is broadcast.
+    Rows are dealt to shards evenly, whatever their ids and values. A query visits the shards in growing waves,
+    and its k-th score so far travels with it: that prunes boxes from the start, and keeps the hits of a wave few
+    however many shards it has. A task holds one shard and one block of queries, each of about ``tile_values``
+    components.
     """
     vectors, vector_values = _usable(vectors)
     queries, query_values = _usable(queries.select("vec_id", "vector").distinct())
@@ -55,14 +60,15 @@ def top_k(
         ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
-    no_floor = {"floor_score": F.lit(None).cast("long"), "floor_id": F.lit(None).cast("long")}
-    at_home = queries.withColumns({"shard": F.col("home"), **no_floor})
-    first_hits = checkpointed(best(searched(at_home, query_values // shards)))
-    floors = first_hits.where(F.col("rank") == k).selectExpr("query_id", "score AS floor_score", "vec_id AS floor_id")
-    elsewhere = queries.join(floors, "query_id", "left").withColumn(
-        "shard", F.explode(F.array_remove(_numbers_below(shards), F.col("home")))
-    )
-    return best(first_hits.drop("rank").unionByName(searched(elsewhere, query_values)))
+    found, visited = small_table(vectors.sparkSession, [], "query_id long, rank int, vec_id long, score long"), 0
+    while visited < shards:
+        wave = min(shards - visited, max(1, WAVE_GROWTH * visited))
+        floors = found.where(F.col("rank") == k).selectExpr("query_id", "score AS floor_score", "vec_id AS floor_id")
+        visits = queries.join(floors, "query_id", "left").withColumn("step", F.explode(_numbers_below(wave)))
+        visits = visits.withColumn("shard", (F.col("home") + visited + F.col("step")) % shards)
+        found = checkpointed(best(found.drop("rank").unionByName(searched(visits, query_values * wave // shards))))
+        visited += wave
+    return found
 
 
 def _numbers_below(count: int) -> Column:

@@ -30,7 +30,7 @@ def prose(seed, words=80, lang="aa"):
 def documents(spark, rows):
     """A corpus from texts, which are numbered from 0, or from (doc_id, text) or (doc_id, text, lang)."""
     given = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-    full = [(doc_id, text, *(lang or [None]), None, None if text is None else len(text)) for doc_id, text, *lang in given]
+    full = [(doc_id, text, *(lang or [None]), None, len(text or "")) for doc_id, text, *lang in given]
     return spark.createDataFrame(full, SCHEMA).coalesce(3)
 
 

@@ -136,8 +136,9 @@ def licenses(text, templates, threshold):
     text, found = text or "", {}
     breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"(?<=[.!?;])\s+|\n")
     for pairs in map(word_pairs, {text, *(part for mark in breaks for part in re.split(mark, text))}):
-        compared = [(-2 * len(pairs & own) / (len(pairs) + len(own)), -len(pairs & own), name) for name, own in templates]
-        unlikeness, _, name = min(compared)
+        unlikeness, _, name = min(
+            (-2 * len(pairs & own) / (len(pairs) + len(own)), -len(pairs & own), name) for name, own in templates
+        )
         if -unlikeness >= threshold:
             found[name] = max(found.get(name, 0), -unlikeness)
     return found

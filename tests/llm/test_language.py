@@ -66,3 +66,9 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 def test_without_examples_nothing_is_identified(spark):
     untrained = fit_language_model(documents(spark, []))
     assert by_id(untrained.identify(documents(spark, ["words"])), "lang_pred") == {0: "und"}
+    assert by_id(untrained.keep_identified(documents(spark, ["words", "12", None])), "text") == {0: "words"}
+
+
+def test_mixed_texts_are_kept_and_foreign_ones_are_not(spark, model):
+    texts = [f"{prose(70)} {prose(71, lang='bb')}", "совсем другой язык и другие буквы", "完全不同的文字"]
+    assert list(by_id(model.keep_identified(documents(spark, texts)), "text")) == [0]

@@ -38,8 +38,9 @@ def test_pruning_loses_nothing_on_damaged_licences(spark, threshold):
 
 
 def test_wordings_and_near_relatives_are_told_apart(spark):
+    comment = textwrap.indent(f"Copyright 2026 Nobody\n\n{TEXTS['MIT']}", " * ", lambda _: True)
     expected = {
-        textwrap.indent(f"Copyright 2026 Nobody\n\n{TEXTS['MIT']}", " * ", lambda _: True) + f"\n\n{prose(1, 900)}": "MIT",
+        f"{comment}\n\n{prose(1, 900)}": "MIT",
         TEXTS["BSD-2-Clause"]: "BSD-2-Clause",
         TEXTS["BSD-3-Clause"]: "BSD-3-Clause",
         TEXTS["LGPL-3.0"].upper(): "LGPL-3.0",
@@ -55,7 +56,7 @@ def test_wordings_and_near_relatives_are_told_apart(spark):
 def test_own_templates_ties_and_odd_rows(spark):
     templates = [Template(name, "house", "for internal use only") for name in ("B", "A")]
     table = with_clashing_columns(documents(spark, [None, "", *[(None, "For internal use only!")] * 2]))
-    found = [(row["license"], row["family"], row["dice"], row["a.b"]) for row in records(scan_licenses(table, templates))]
+    found = scan_licenses(table, templates).select("license", "family", "dice", "`a.b`").collect()
     assert found == [(None, None, None, "mine")] * 2 + [("A", "house", 1, "mine")] * 2
     assert scan_licenses(table, []).where("license IS NOT NULL").isEmpty()
     assert scan_licenses(documents(spark, [])).isEmpty()

@@ -46,8 +46,8 @@ def test_slots_agree_exactly_where_the_plain_tuples_do(spark):
 
 
 def test_likeness_falls_with_the_edit_distance(spark):
-    words = prose(1, 3000).split()
-    edits = [" ".join("X" if n % every == 0 else word for n, word in enumerate(words, 1)) for every in (9999, 40, 8, 3, 1)]
+    words, spacings = prose(1, 3000).split(), (9999, 40, 8, 3, 1)
+    edits = [" ".join("X" if n % every == 0 else word for n, word in enumerate(words, 1)) for every in spacings]
     found = likenesses(spark, [(" ".join(words), edited) for edited in edits], slots=256)
     assert found == sorted(set(found), reverse=True) and (found[0], found[-1]) == (1, 0)
 

@@ -29,6 +29,8 @@ MASKED = {
 UNTOUCHED = [
     "commit 9b0b3c6a43eb78aa99cbd7049c572391",
     "order 1234567890123456 has shipped",
+    "version 10.0.19041.1237, build 2026.1.300.5",
+    "serial 000-12-3456, tracking 12345678901234567890",
     "999.1.2.300 and 3.14159265358979323",
     "The Apache License and the General Public License, 2026-01-05",
     prose(1),
@@ -54,11 +56,13 @@ def test_sample_documents(spark, samples):
         spans = expected[row["doc_id"]]
         assert row["base_sha256"] == plain.sha256(listed(spans))
         assert all(listed([span]) in row["spans"].split(",") for span in spans)
-        assert all(row[f"n_{kind}"] == [own for own, *_ in spans].count(kind) for kind in ("email", "ip", "card", "phone"))
+        kinds = [kind for kind, *_ in spans]
+        assert all(row[f"n_{kind}"] == kinds.count(kind) for kind in ("email", "ip", "card", "phone"))
 
 
 def test_proven_spans_in_scrambled_text(spark, classifier):
-    parts = [*"@@..+-_ ()\né🍜٣", " ", "a", "x.y", "1", "25", "0255", "256", "1.2.3.4", "4111", "1111", "+49 30", "a@b.c"]
+    parts = [*"@@..+-_ ()\né🍜٣", " ", "a", "x.y", "1", "25", "0255", "256", "1.2.3.4"]
+    parts += ["4111", "1111", "+49 30", "a@b.c"]
     draw = random.Random(2)
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(4000)]
     texts += ["".join(draw.choices("0123456789 -", k=draw.randrange(15, 26))) for _ in range(1500)]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from jobloom.llm import order_minhash, queries
@@ -58,3 +59,14 @@ def test_expression_operators_neither_shuffle_nor_leave_the_jvm(spark, small_sam
     monkeypatch.setattr("jobloom.sources.tables.SMALL_INPUT_BYTES_PER_CORE", 0)
     query(spark, small_samples).explain()
     assert not re.search("Exchange|Join|Python|Arrow", capsys.readouterr().out)
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    folder = stored(spark, tmp_path, CLEAN)
+    # Deliberately corrupted text: two bytes that no UTF-8 text has, and a made-up address after them.
+    broken = F.expr("concat(text, cast(X'FFC3' AS string), ' ann@example.org')")
+    docs = queries.read_documents(spark, folder).withColumn("text", broken)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).checkpoint()
+    assert docs.where(F.col("text").endswith(" [EMAIL]")).count() == len(CLEAN)
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).where("start = 0").count() == len(CLEAN)

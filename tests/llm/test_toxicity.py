@@ -100,7 +100,7 @@ def test_without_both_kinds_of_examples_the_model_stays_untrained(spark, rows):
 def test_held_out_sample_documents(spark, sample_root):
     folder = str(sample_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(folder, "labels")}
-    rows = [row for row in records(queries.toxicity_scores(spark, folder)) if row["held_out"] and row["doc_id"] in truth]
+    rows = [row for row in records(queries.toxicity_scores(spark, folder).where("held_out")) if row["doc_id"] in truth]
     caught = sum(row["predicted"] and truth[row["doc_id"]] for row in rows)
     assert caught >= 0.97 * sum(row["predicted"] for row in rows)
     assert caught >= 0.9 * sum(truth[row["doc_id"]] for row in rows)

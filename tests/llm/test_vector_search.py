@@ -23,7 +23,7 @@ def test_sample_embeddings(spark, samples):
     vectors = [
         (row["vec_id"], [math.floor(1024 * value) for value in row["embedding"]])
         for row in stored_rows(samples, "embeddings")
-        if row["embedding"] is not None and all(value is not None and math.isfinite(value) for value in row["embedding"])
+        if row["embedding"] is not None and all(x is not None and math.isfinite(x) for x in row["embedding"])
     ]
     expected = plain.top_k(vectors, [row for row in vectors if row[0] % 100 == 0], 10)
     assert_same_rows(queries.nearest_vectors(spark, samples), expected)
@@ -32,7 +32,7 @@ def test_sample_embeddings(spark, samples):
 @pytest.mark.parametrize("largest", [2, 10**9])
 def test_ties_copies_and_huge_values_over_many_tiles(spark, largest):
     draw = random.Random(largest)
-    vectors = [(n - 300, [draw.randint(-largest, largest) for _ in range(3)] if n % 3 else [2, 1, 1]) for n in range(600)]
+    vectors = [(n, draw.choices(range(-largest, largest + 1), k=3) if n % 3 else [2, 1, 1]) for n in range(-300, 300)]
     found = top_k(table(spark, vectors), table(spark, vectors[::7]), 5, leaf_size=4, tile_values=120)
     assert_same_rows(found, plain.top_k(vectors, vectors[::7], 5))
 
