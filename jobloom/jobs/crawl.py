@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.jobs.result import JobResult
 from jobloom.plans import crawls, job_pages
-from jobloom.scratch import checkpointed_with
+from jobloom.scratch import checkpointed_with, staged
 from jobloom.sources import storage
 from jobloom.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, OutputFolder
 from jobloom.sources.versioned import VersionedTable
@@ -26,7 +26,7 @@ def run(board: str, listing_pages: DataFrame, detail_pages: DataFrame, output: O
     fields, figures = checkpointed_with(
         job_pages.read_pages(detail_pages, board), skipped_pages=F.count_if(~F.col("is_job_page"))
     )
-    records = crawls.records(board, listing_pages, fields.where("is_job_page"))
+    records = staged(crawls.records(board, listing_pages, fields.where("is_job_page")))
     found = crawls.with_crawl_name(records, board, listing_pages)
     store = VersionedTable(output.spark, output.table_path(f"{board}_records"))
     if store.parts():

@@ -37,6 +37,7 @@ def score(postings: DataFrame, model_path: str, output: OutputFolder) -> JobResu
         scored = salary_model.SalaryModel.from_json(stored["model"]).score(postings)
     else:
         scored = postings.limit(0).withColumns({"predicted_salary": F.lit(0.0), "has_unseen_value": F.lit(False)})
-    table = output.write("scored_postings", scored.select("job_id", "salary_avg", "predicted_salary", "has_unseen_value"))
+    shown = scored.select("job_id", "salary_avg", "predicted_salary", "has_unseen_value")
+    table = output.write("scored_postings", shown)
     figures = table.agg(F.count("*").alias("scored_rows"), F.count_if("has_unseen_value").alias("with_unseen_values"))
     return JobResult(table, figures.first().asDict())

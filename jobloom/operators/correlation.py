@@ -87,7 +87,7 @@ def _merged_moments(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """feature_a, feature_b, n and r for every ordered pair of columns, each over the rows that have both.
 
-    One pass reduces the rows of each task to a fixed block of centred moments, and the blocks are merged.
+    One pass reduces the rows of each task to a fixed block of centred moments, and the blocks are merged in two steps.
     """
     nothing = _pair_moments(np.empty((0, len(columns))))
 
@@ -95,16 +95,23 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         blocks = (_pair_moments(batch.to_tensor(null_to_nan=True).to_numpy()) for batch in batches)
         yield pa.record_batch({"moments": [reduce(_merged_moments, blocks, nothing).tobytes()]})
 
-    def correlated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         blocks = (np.frombuffer(own.as_py()).reshape(nothing.shape) for batch in batches for own in batch["moments"])
-        n, _, squares, products, low, high = reduce(_merged_moments, blocks, nothing)
+        return reduce(_merged_moments, blocks, nothing)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"moments": [total(batches).tobytes()]})
+
+    def correlated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, _, squares, products, low, high = total(batches)
         a, b = np.triu_indices(len(columns))
         spread = np.where((low < high) & (low < high).T, np.sqrt(squares * squares.T), 0)[a, b]
         r = pa.array(products[a, b] / np.where(spread > 0, spread, 1), mask=spread == 0)
         yield pa.record_batch({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": n[a, b].astype(np.int64), "r": r})
 
     partial = rows.select(*(F.col(name).cast("double") for name in columns)).mapInArrow(summed, "moments binary")
-    return _full_matrix(partial.repartition(1).mapInArrow(correlated, "a int, b int, n long, r double"), columns)
+    few = partial.hint("rebalance").mapInArrow(merged, "moments binary")
+    return _full_matrix(few.repartition(1).mapInArrow(correlated, "a int, b int, n long, r double"), columns)
 
 
 def spearman_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -43,7 +43,8 @@ class FeatureSpace:
     def of(cls, points: DataFrame, numbers: Sequence[str]) -> FeatureSpace:
         """The space with one indicator for every label that occurs in ``points``."""
         labels = points.select(F.explode("labels")).distinct()
-        found = collect_at_most(labels, model_categories(points.sparkSession), f"list of categories ({MODEL_CATEGORIES})")
+        limit = model_categories(points.sparkSession)
+        found = collect_at_most(labels, limit, f"list of categories, which {MODEL_CATEGORIES} bounds,")
         return cls(sorted(label for (label,) in found), numbers)
 
     @property

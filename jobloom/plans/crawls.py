@@ -56,7 +56,9 @@ def _crawl_starts(listing_pages: DataFrame) -> DataFrame:
 
 
 def _with_crawl_start(rows: DataFrame, listing_pages: DataFrame) -> DataFrame:
-    return join_group_figures(rows, _crawl_starts(listing_pages), _CRAWL, group_size="pages", spread_by=["url"])
+    """Add ``started`` to stored rows; they are read twice, since a large crawl is split by its number of rows."""
+    sized = _crawl_starts(listing_pages).join(rows.groupBy(*_CRAWL).count(), list(_CRAWL))
+    return join_group_figures(rows, sized, _CRAWL, group_size="count", spread_by=["url"])
 
 
 def with_crawl_name(records: DataFrame, board: str, listing_pages: DataFrame) -> DataFrame:

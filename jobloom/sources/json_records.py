@@ -36,7 +36,7 @@ def _objects(content: Column) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per .json file: file_name, the ``record_no`` of its first object, and its ``objects``, null if invalid."""
+    """One row per .json file: file_name, the ``record_no`` of its first object, and ``objects``, null if invalid."""
     first = F.lit(1).cast("long").alias("record_no")
     return with_suffix(files, ".json").select("file_name", first, _objects(F.col("content")).alias("objects"))
 

@@ -144,7 +144,8 @@ def test_records_without_ids_are_cleaned_alike_however_they_are_stored(spark, ru
     for number, (rows, small_bytes) in enumerate([(tied, 1 << 20), (tied, 0), (tied[::-1], 0)]):
         monkeypatch.setattr("jobloom.sources.tables.SMALL_INPUT_BYTES_PER_CORE", small_bytes)
         spark.createDataFrame(rows, "job_title string, `a.note` string").write.parquet(f"{tmp_path}/{number}")
-        results.append(records(cleaning.clean(cleaning.prepare_raw(read_postings(spark, f"{tmp_path}/{number}")), rules)))
+        raw = cleaning.prepare_raw(read_postings(spark, f"{tmp_path}/{number}"))
+        results.append(records(cleaning.clean(raw, rules)))
     assert len(results[0]) == 1 and results[0] == results[1] == results[2]
 
 
@@ -230,8 +231,9 @@ def test_a_small_merge_writes_only_what_changed(spark, tmp_path, monkeypatch):
     store = VersionedTable(spark, str(tmp_path))
     archive_job.run(archive(spark, *({"job_title": f"Job {number}"} for number in range(500))), store)
     change = archive(spark, {"job_id": "new", "job_title": "Senior Job 7"})
+    failing = change.withColumn("level", F.raise_error("stopped").cast("string"))
     with pytest.raises(PySparkException):
-        store.append(change.withColumn("level", F.raise_error("stopped").cast("string")), removed=store.read()[["job_id"]])
+        store.append(failing, removed=store.read().select("job_id"))
     assert store.read().count() == 500
 
     archive_job.run(change, store)

@@ -227,7 +227,7 @@ def test_json_files_are_valid_as_a_whole_and_members_have_their_type(spark, tmp_
             ]
         ),
         "none.json": " [ ]\n",
-        "_braces.json": json.dumps([{"job_title": f'}}}},{{"\\{"}" * n}', "x": [{"y": {}}]} for n in range(20)], indent=1),
+        "_braces.json": json.dumps([{"job_title": '},{"\\' + "}" * n, "x": [{"y": {}}]} for n in range(20)], indent=1),
     }
     # Made-up, deliberately invalid exports.
     broken = [

@@ -82,7 +82,8 @@ def test_one_rare_far_posting_among_many_gets_its_own_cluster(spark, rules):
     rows[77]["tech_stack"] = "flutter, selenium, ai, docker"
     segments = Segmentation(with_skill_features(archive(spark, *rows), rules.vocabulary))
     assert_converged_and_as_good_as_twenty_plain_runs(segments, dense(segments.encoded()))
-    assert segments.silhouettes().where("cluster_id = 3").select("job_id", "silhouette").collect() == [(f"{77:016x}", 0)]
+    alone = segments.silhouettes().where("cluster_id = 3")
+    assert alone.select("job_id", "silhouette").collect() == [(f"{77:016x}", 0)]
 
 
 def test_silhouettes_agree_with_all_pairwise_distances(segments, points):
@@ -300,7 +301,8 @@ def test_too_few_salaries_store_no_model_and_score_nothing(spark, tmp_path):
 def test_feature_importance_agrees_with_dense_fits(spark, samples):
     paid = by_job(stored_rows(samples, "posting_archive")).dropna(subset="salary_avg")
     skills = pd.get_dummies(by_job(run_sql(samples, sql.statement("skill_matches")))["skill"]).groupby("job_id").sum()
-    groups = {name: pd.get_dummies(paid[name].fillna(paid[name].mode().min())) for name in salary_model.ALL_FEATURES.texts}
+    texts = ("level", "location", "company_type", "remote_option", "job_title_group")
+    groups = {name: pd.get_dummies(paid[name].fillna(paid[name].mode().min())) for name in texts}
     groups["experience_years"] = paid["experience_years"].fillna(paid["experience_years"].median())
     groups["skills"] = skills.reindex(paid.index, fill_value=0)
 

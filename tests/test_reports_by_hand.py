@@ -137,7 +137,8 @@ def test_flow_nodes_are_numbered_by_first_appearance(spark):
     flows = [*[("B", "y")] * 2, ("A", "y"), ("A", "x"), (None, "z"), ("C", None)]
     rows = postings(spark, *({"job_title_group": role, "main_framework": framework} for role, framework in flows))
     columns = "job_title_group main_framework postings source_node target_node"
-    assert_rows(market.role_framework_flows(rows), columns, ("B", "y", 2, 0, 2), ("A", "x", 1, 1, 3), ("A", "y", 1, 1, 2))
+    expected = ("B", "y", 2, 0, 2), ("A", "x", 1, 1, 3), ("A", "y", 1, 1, 2)
+    assert_rows(market.role_framework_flows(rows), columns, *expected)
 
 
 def test_the_density_of_two_values(spark):
@@ -211,7 +212,8 @@ def test_the_density_of_large_nearly_equal_salaries(spark):
 
 def test_a_salary_on_a_fence_is_no_outlier(spark):
     # The quartiles are 20 and 30, so the fences are 5 and 45.
-    rows = postings(spark, *({"pay": each} for each in (4, 5, 20, 22, 25, 27, 30, 45, 46)), {"pay": 9, "level": "Unknown"})
+    juniors = ({"pay": each} for each in (4, 5, 20, 22, 25, 27, 30, 45, 46))
+    rows = postings(spark, *juniors, {"pay": 9, "level": "Unknown"})
     columns = "field category position postings whisker_low q1 median q3 whisker_high outliers"
     assert_rows(pay.salary_boxplots(rows), columns, ("level", "Junior", 2, 9, 5.0, 20.0, 25.0, 30.0, 45.0, 2))
     expected = ("0", 5 * M, 45 * M, "low"), ("8", 5 * M, 45 * M, "high")
@@ -258,7 +260,8 @@ def test_the_quality_summary_and_salary_repairs(crawl):
 
 def test_blank_text_is_not_missing_but_empty_text_is(crawl):
     shown = quality.missingness(*crawl[1:]).where("column_name IN ('level', 'location', 'location_list', 'crawl_date')")
-    expected = ("level", 0.75, 0.0), ("location", 0.5, 2 / 3), ("location_list", None, 2 / 3), ("crawl_date", 0.25, 1 / 3)
+    expected = [("level", 0.75, 0.0), ("location", 0.5, 2 / 3)]
+    expected += [("location_list", None, 2 / 3), ("crawl_date", 0.25, 1 / 3)]
     assert_rows(shown, "column_name missing_ratio_raw missing_ratio_clean", *expected)
 
 
@@ -280,7 +283,8 @@ def test_label_shift_and_rule_coverage(spark, crawl):
     expected += [("after", label, count, 3) for label, count in (("Ha Noi | Hue", 1), ("Ha Noi", 1), ("Missing", 2))]
     shown = quality.label_shift(raw, starter).where("field = 'location'")
     assert_rows(shown, "stage label row_count distinct_labels", *expected)
-    assert_rows(quality.role_rule_coverage(raw, starter).where("matched > 0"), "label matched decided", ("Testing", 2, 2))
+    firing = quality.role_rule_coverage(raw, starter).where("matched > 0")
+    assert_rows(firing, "label matched decided", ("Testing", 2, 2))
 
 
 def test_source_summary_and_feasibility(crawl):
@@ -319,7 +323,8 @@ def test_call_totals_and_places(log):
     totals = calls.reason_totals(log)
     expected = [(False, "EMS", 4, 2, 1), (False, "Fire", 1, 1, 0), (False, "ems", 1, 1, 1), (False, None, 1, 0, 0)]
     assert_rows(totals, "is_total reason calls distinct_titles untimed_calls", *expected, (True, None, 7, 4, 2))
-    assert_rows(totals.where("is_total"), "first_call last_call", (datetime(2026, 1, 5, 7, 10), datetime(2026, 3, 3, 8)))
+    span = datetime(2026, 1, 5, 7, 10), datetime(2026, 3, 3, 8)
+    assert_rows(totals.where("is_total"), "first_call last_call", span)
     expected = [("twp", "F", 1, 2), *(("twp", name, position, 1) for position, name in enumerate("BCDE", 2))]
     expected += [("zip", f"0{position}", position, 1) for position in range(1, 6)]
     assert_rows(calls.top_places(log), "field place position calls", *expected)
@@ -338,7 +343,8 @@ def test_calls_over_time_skip_missing_months_and_days(log):
 
 def test_call_matrices_and_their_trees(log):
     assert_rows(calls.weekday_hour_matrix(log), "day_of_week h07 h08 h23", ("Mon", 2, None, 1), ("Tue", 1, None, None))
-    assert_rows(calls.weekday_month_matrix(log), "day_of_week m01 m02 m03", ("Mon", 3, None, None), ("Tue", None, None, 1))
+    by_month = ("Mon", 3, None, None), ("Tue", None, None, 1)
+    assert_rows(calls.weekday_month_matrix(log), "day_of_week m01 m02 m03", *by_month)
     expected = [("hour", "rows", ["Mon"], ["Tue"], 2**0.5), ("hour", "columns", ["h07"], ["h23"], 2**0.5)]
     expected += [("month", "rows", ["Mon"], ["Tue"], 10**0.5), ("month", "columns", ["m01"], ["m03"], 10**0.5)]
     assert_rows(calls.dendrograms(log), "matrix axis left_members right_members height", *expected)
