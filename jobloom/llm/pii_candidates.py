@@ -154,6 +154,7 @@ FINDERS = {
         Finder(PHONE, r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9]))(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"),
         Finder(NATIONAL_ID, r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
         Finder(SECRET, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
+        Finder(SECRET, r"""(?<=[=:][ "']{0,2})(?=[^\s"',;=:0-9]*+[0-9])[^\s"',;=:]{6,}+"""),
     ],
     r"\p{Ll} \p{Lu}": [Finder(NAME, rf"(?<!\p{{L}})(?!{_NAME_OPENERS} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+")],
 }

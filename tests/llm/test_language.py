@@ -69,6 +69,6 @@ def test_without_examples_nothing_is_identified(spark):
     assert by_id(untrained.keep_identified(documents(spark, ["words", "12", None])), "text") == {0: "words"}
 
 
-def test_mixed_texts_are_kept_and_foreign_ones_are_not(spark, model):
-    texts = [f"{prose(70)} {prose(71, lang='bb')}", "совсем другой язык и другие буквы", "完全不同的文字"]
+def test_a_few_words_of_another_language_do_no_harm_but_foreign_texts_go(spark, model):
+    texts = [f"{prose(70)} {prose(71, 3, 'bb')}", "совсем другой язык и другие буквы", "完全不同的文字"]
     assert list(by_id(model.keep_identified(documents(spark, texts)), "text")) == [0]

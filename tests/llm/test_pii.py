@@ -23,6 +23,7 @@ MASKED = {
     "call (212) 555-0100, ssn 123-45-6780": "call [PHONE], ssn [NATIONAL_ID]",
     "ann [at] example [dot] org": "[EMAIL]",
     'token = "9b0b3c6a43eb78aa99cbd7049c572391"': 'token = "[SECRET]"',
+    "log in with password=hunter2x, then wait": "log in with password=[SECRET], then wait",
     "Dear John Smith, hello": "Dear [NAME], hello",
     "root@10.0.0.7 is one span in another": "[EMAIL] is one span in another",
 }
@@ -31,6 +32,7 @@ UNTOUCHED = [
     "order 1234567890123456 has shipped",
     "version 10.0.19041.1237, build 2026.1.300.5",
     "serial 000-12-3456, tracking 12345678901234567890",
+    "colour=ff00a1, opens: 08.30-17.00",
     "999.1.2.300 and 3.14159265358979323",
     "The Apache License and the General Public License, 2026-01-05",
     prose(1),
