@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -16,6 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 SLICE_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's allocator keeps for reuse; an idle worker would hold it for as long as it lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def per_worker[Tool](spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
     """A function that, inside a task, gives the Python worker's own ``make()``.
 
@@ -25,6 +31,8 @@ def per_worker[Tool](spark: SparkSession, make: Callable[[], Tool]) -> Callable[
 
     def own_tool() -> Tool:
         if "tool" not in shared.value:
+            # The tool of the worker's previous job may still be waiting to be collected.
+            gc.collect()
             shared.value["tool"] = cloudpickle.loads(shared.value["recipe"])()
         return shared.value["tool"]
 
@@ -47,6 +55,7 @@ def map_slices[Tool](
 
     @F.arrow_udf(from_arrow_type(result_type))
     def mapped(batch: pa.Array) -> pa.Array:
+        release_memory()
         results = [apply(tool(), part).cast(result_type) for part in slices(batch)]
         return pa.chunked_array(results, result_type).combine_chunks()
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from jobloom.llm.batches import cut_bytes, flat_bytes, slices
+from jobloom.llm.batches import cut_bytes, flat_bytes, release_memory, slices
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -73,6 +73,7 @@ class FragmentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that bound each text's. Null is the empty text."""
+        release_memory()
         data, text_offsets = flat_bytes(texts)
         offsets = _fragment_offsets(data.tobytes(), text_offsets)
         fragments = cut_bytes(data, offsets).dictionary_encode()
@@ -83,14 +84,14 @@ class FragmentEncoder:
         """The ids of different fragments. The memo is looked up in them, since they are the smaller side."""
         if self._memo.nbytes > MEMO_BYTES:
             self._memo = _MEMO.empty_table()
-        wanted = pc.index_in(self._memo["fragment"], fragments).fill_null(-1).to_numpy()
-        rows = np.full(len(fragments), -1)
-        rows[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = fragments.filter(rows < 0)
-        rows[rows < 0] = len(self._memo) + np.arange(len(new))
-        learned = (pa.table([part, self._encoded(part)], schema=_MEMO) for part in slices(new, _BYTES_PER_CALL))
-        self._memo = pa.concat_tables([self._memo, *learned]).combine_chunks()
-        return self._memo["ids"].take(rows).combine_chunks()
+        wanted = pc.index_in(self._memo["fragment"], fragments)
+        known, known_ids = wanted.drop_null().to_numpy(), self._memo["ids"].filter(wanted.is_valid())
+        new = np.setdiff1d(np.arange(len(fragments)), known, assume_unique=True)
+        parts = slices(fragments.take(new), _BYTES_PER_CALL)
+        learned = pa.Table.from_batches([pa.record_batch([part, self._encoded(part)], _MEMO) for part in parts], _MEMO)
+        self._memo = pa.concat_tables([self._memo, learned])
+        ids = pa.chunked_array([*known_ids.chunks, *learned["ids"].chunks], known_ids.type).combine_chunks()
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _encoded(self, fragments: pa.Array) -> pa.Array:
         matches = [self._split(each.decode(errors="replace")) for each in fragments.to_numpy(zero_copy_only=False)]

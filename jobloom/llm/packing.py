@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobloom.llm.batches import cut_bytes, per_worker
+from jobloom.llm.batches import cut_bytes, per_worker, release_memory
 from jobloom.llm.expressions import text_or_empty
 from jobloom.llm.fragments import FragmentEncoder, from_letters
 from jobloom.llm.id_ranges import range_ends, range_of
@@ -188,6 +188,7 @@ def pack(
             pieces = packer().pieces(stretch, max(next_sequence, stretch["range"][0].as_py() << 32))
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+        release_memory()
 
     ends = range_ends(documents, range_bytes)
     doc_id = F.col("doc_id").cast("long")
