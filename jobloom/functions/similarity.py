@@ -189,3 +189,9 @@ def may_reach(threshold: float, one: str, other: str) -> Column:
     swapped = f"{one}.digits_rising & {other}.digits_falling | {one}.digits_falling & {other}.digits_rising"
     unmatched = f"greatest({letters}, abs({one}.length - {other}.length)) + IF(({swapped}) = 0, 0, 2)"
     return F.expr(unmatched) <= _budget(threshold, one, other)
+
+
+def few_edits_apart(threshold: float, one: str, other: str) -> Column:
+    """Whether the edit distance of two aliased rows' ``key`` is within their budget, as it is not for swapped words."""
+    budget = _budget(threshold, one, other).cast("int")
+    return F.call_function("levenshtein", F.col(f"{one}.key"), F.col(f"{other}.key"), budget) >= 0

@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.similarity import ratio, sketch, within_budget
@@ -24,7 +24,9 @@ from jobloom.operators.ranking import with_row_number
 from jobloom.operators.similarity_join import SimilarityJoin, Tolerance, block_sizes
 from jobloom.scratch import checkpointed, checkpointed_with, checkpointed_with_count
 
-MAX_SWEEP_ROWS = 50_000
+MAX_SWEEP_ROWS = 25_000
+# More rows than this that a sweep drops for one row are a cluster, whose pairs are not worth forming.
+FEW_FOLLOWERS = 3
 # Ranges are settled one after the other while each takes at least this share of the remaining rows with it.
 WORTHWHILE_SAVING = 0.25
 
@@ -109,14 +111,16 @@ def _range_by_range(printed: DataFrame, tolerance: Tolerance) -> Iterator[DataFr
 
 
 def _all_ranges_at_once(ranged: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Sweep all ranges side by side, and find the pairs of only those rows that some sweep has kept.
+    """Sweep all ranges side by side, and find the later partners of all rows but those dropped in clusters.
 
-    The verdicts from these pairs are exact once every row that they leave standing is such a row. Until then,
-    the ranges with other rows left standing are swept again, without the rows that earlier ranges remove.
+    The verdicts from these pairs are exact once every row that they leave standing has had its partners found. Until
+    then, the ranges with other rows left standing are swept again, without the rows that earlier ranges remove.
     """
     leaders, pairs, to_sweep = [], [], ranged
+    followers = F.count("*").over(Window.partitionBy("duplicate_of"))
     while True:
-        leaders.append(checkpointed(_without(to_sweep, _swept(to_sweep, tolerance), *leaders)))
+        followed = _swept(to_sweep, tolerance).withColumn("followers", followers)
+        leaders.append(checkpointed(_without(to_sweep, followed.where(F.col("followers") > FEW_FOLLOWERS), *leaders)))
         pairs.append(checkpointed(SimilarityJoin(tolerance).pairs_between(leaders[-1], ranged)))
         dropped = checkpointed(keep_first(reduce(DataFrame.union, pairs)))
         strays = _without(ranged, dropped, *leaders)

@@ -4,8 +4,8 @@
    more and the more selective they are, so large blocks fall apart into small buckets.
 2. A bucket that is still crowded is divided by date, and then cut into tiles, so no task compares more
    than a fixed number of pairs.
-3. Rows meet by an equi-join on the tile. Bit sketches, dates and amounts reject most meetings inside
-   the join, without producing a row.
+3. Rows meet by an equi-join on the tile. Bit sketches, dates, amounts and a bounded edit distance
+   reject most meetings inside the join, without producing a row.
 4. The exact ratio is computed once for each pair that is left.
 """
 
@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.similarity import Signer, fingerprint, is_own_budget, may_reach, similarity
+from jobloom.functions.similarity import Signer, few_edits_apart, fingerprint, is_own_budget, may_reach, similarity
 from jobloom.operators.bounded import rows_per_task
 from jobloom.operators.joins import join_group_figures
 from jobloom.scratch import checkpointed, checkpointed_with
@@ -106,6 +106,7 @@ class SimilarityJoin:
             & is_own_budget(threshold, "earlier", "later")
             & (F.col("earlier.key") < F.col("later.key"))
             & ~clash.eqNullSafe(True)
+            & few_edits_apart(threshold, "earlier", "later")
         )
         both_sides = (f"{side}.{name} AS {side}_{name}" for side in _SIDES for name in ("id", "key"))
         return (

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from jobloom.functions import origin
 from jobloom.functions.columns import empty_to_null, named
-from jobloom.functions.text import tidy
 from jobloom.operators.quantiles import MEDIAN, quantiles, value_counts
 from jobloom.operators.ranking import with_content_key
 from jobloom.plans import duplicates, normalize

@@ -109,7 +109,7 @@ class Segmentation:
 
     def imputed(self) -> DataFrame:
         """job_id and the features, with gaps filled by the most frequent value or the median."""
-        return self._filled.drop("traits")
+        return self._filled.drop("traits", "stated_role")
 
     def encoded(self) -> DataFrame:
         """The points in long form: job_id, feature and value, without the indicators that are 0."""
