@@ -66,14 +66,14 @@ def parse(raw: DataFrame, rules: RuleBook) -> DataFrame:
     The struct ``stated`` has the first character of each raw column, which shows whether it was filled.
     """
     stated = F.struct(*(F.left(name, F.lit(1)).alias(name) for name in RAW_COLUMNS))
-    identity = ("row_id", "crawl_date", *duplicates.POSTING_KEY, "quality", *_PARSED_COLUMNS)
-    return (
-        duplicates.with_identity(raw.withColumn("stated", stated), rules)
-        .transform(normalize.with_work_mode)
-        .transform(normalize.with_experience)
-        .transform(normalize.with_level, rules)
-        .select(*dict.fromkeys(identity), *_CAREER_COLUMNS, *normalize.SALARY_AUDIT_COLUMNS, "job_title", "stated")
-    )
+    identity = dict.fromkeys(("row_id", "crawl_date", *duplicates.POSTING_KEY, "quality", *_PARSED_COLUMNS))
+    parsed = _with_career(duplicates.with_identity(raw.withColumn("stated", stated), rules), rules)
+    return parsed.select(*identity, *_CAREER_COLUMNS, *normalize.SALARY_AUDIT_COLUMNS, "job_title", "stated")
+
+
+def _with_career(records: DataFrame, rules: RuleBook) -> DataFrame:
+    """The ``_CAREER_COLUMNS``."""
+    return normalize.with_level(normalize.with_experience(normalize.with_work_mode(records)), rules)
 
 
 def surviving_records(raw: DataFrame, rules: RuleBook) -> DataFrame:
@@ -86,7 +86,10 @@ def clean_with_keys(
     raw: DataFrame, rules: RuleBook, *, parsed: DataFrame | None = None, salaried_only: bool = False
 ) -> DataFrame:
     """The cleaned columns of each surviving record, beside its title_key, company_key and working columns."""
-    winners = duplicates.winners(parse(raw, rules) if parsed is None else parsed, *_PARSED_COLUMNS, *_CAREER_COLUMNS)
+    if parsed is None:
+        winners = duplicates.winners(duplicates.with_identity(raw, rules), *_PARSED_COLUMNS)
+    else:
+        winners = duplicates.winners(parsed, *_PARSED_COLUMNS, *_CAREER_COLUMNS)
     wanted = salaried(winners) if salaried_only else winners
     redundant, postings = run_together(
         raw.sparkSession, lambda: duplicates.redundant_rows(winners), lambda: _with_texts(wanted, raw, rules)
@@ -95,13 +98,12 @@ def clean_with_keys(
 
 
 def _with_texts(winners: DataFrame, raw: DataFrame, rules: RuleBook) -> DataFrame:
-    """Give the winners their texts back, tidied, and classify them."""
+    """Give the winners their texts back, tidied, and classify what has not been yet."""
     as_stated = {f"{name}_raw": F.col(name) for name in ("location", "remote_option", "company_type")}
     texts = raw.withColumns({**as_stated, "experience_raw": F.col("experience_years")})
+    postings = texts.drop(*(name for name in winners.columns if name != "row_id")).join(winners.hint("merge"), "row_id")
     return (
-        texts.drop(*(name for name in winners.columns if name != "row_id"))
-        .join(winners.hint("merge"), "row_id")
-        .transform(normalize.with_role, rules)
+        normalize.with_role(postings if "level" in winners.columns else _with_career(postings, rules), rules)
         .transform(normalize.with_company_type, rules)
         .transform(normalize.with_tidied, *_FREE_TEXT, *as_stated)
         .withColumns({"job_title_raw": F.col("job_title"), "location": F.col("primary_city")})

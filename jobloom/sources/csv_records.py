@@ -143,10 +143,9 @@ def with_named_fields(
 def extra_columns(records: DataFrame, known: Sequence[str], reserved: Iterable[str]) -> tuple[dict[str, str], bool]:
     """The header names beyond ``known`` that get a column, and whether any are left over.
 
-    They are those that most files have, sorted, each with a column name that clashes with no other.
+    They are those that most records have, sorted, each with a column name that clashes with no other.
     """
-    headers = records.select("file_name", "header").distinct()
-    names = headers.select(F.explode(F.array_except("header", text_list(known))).alias("name")).dropna()
+    names = records.select(F.explode(F.array_except("header", text_list(known))).alias("name")).dropna()
     commonest = names.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_EXTRA_COLUMNS + 1)
     taken, extras = {name.lower() for name in (*known, *reserved)}, {}
     for name, _ in sorted(commonest[:MAX_EXTRA_COLUMNS]):
