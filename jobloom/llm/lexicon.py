@@ -6,11 +6,15 @@ from collections.abc import Sequence
 
 # A term that ends in this mark is a stem: it stands for every word that starts with it.
 STEM_MARK = "…"
+# In a word, this mark stands for any one letter.
+MASK = "*"
 MAX_EDITS = 2
-# States and remembered words beyond this number are forgotten, and worked out again when needed.
+# States and transitions beyond this number are forgotten, and worked out again when needed.
 _MEMO_ENTRIES = 400_000
 
 Match = tuple[int, int]
+# Two letters half swapped: the one that must come next, and the trie node and the edits that this leads to.
+Swap = tuple[str, int, int]
 
 
 def allowed_edits(term: str) -> int:
@@ -21,12 +25,14 @@ def allowed_edits(term: str) -> int:
 class _State(dict):
     """A state of the automaton, as the mapping from the next character to the next state."""
 
-    __slots__ = ("reached", "match")
+    __slots__ = ("reached", "swaps", "match")
 
 
-class FuzzyLexicon(dict):
+class FuzzyLexicon:
     """Maps a lower-case word to the number of the term it stands for and the edits between them, or to None.
 
+    An edit adds, drops or replaces a letter, or swaps two neighbours.
+
     The terms form a trie, and a word runs through its intersection with a Levenshtein automaton. A state is the
     set of trie nodes that the characters so far can reach, each with the fewest edits that takes. States are
     built when first met, so a lookup costs one step per character whatever the size of the lexicon. Of several
@@ -34,7 +40,6 @@ class FuzzyLexicon(dict):
     """
 
     def __init__(self, terms: Sequence[str]):
-        super().__init__()
         self._terms = terms
         self._children: list[dict[str, int]] = [{}]
         self._budgets = [0]
@@ -56,11 +61,11 @@ class FuzzyLexicon(dict):
         return path[-1]
 
     def _forget_states(self) -> None:
-        self._states: dict[frozenset[Match], _State] = {}
+        self._states: dict[tuple[frozenset[Match], frozenset[Swap]], _State] = {}
         self._stored = 0
         self._start = self._state([(0, 0)])
 
-    def _state(self, moves: list[Match]) -> _State:
+    def _state(self, moves: list[Match], swaps: frozenset[Swap] = frozenset()) -> _State:
         """The state of these nodes, and of those that follow when letters of a term are left out."""
         reached: dict[int, int] = {}
         while moves:
@@ -68,13 +73,14 @@ class FuzzyLexicon(dict):
             if edits <= self._budgets[node] and edits < reached.get(node, MAX_EDITS + 1):
                 reached[node] = edits
                 moves += [(child, edits + (letter != STEM_MARK)) for letter, child in self._children[node].items()]
-        key = frozenset(reached.items())
+        key = frozenset(reached.items()), swaps
         if key not in self._states:
             state = self._states[key] = _State()
-            ended = ((self._ending[node], edits) for node, edits in key if node in self._ending)
+            ended = ((self._ending[node], edits) for node, edits in reached.items() if node in self._ending)
             matches = [(number, edits) for number, edits in ended if edits <= allowed_edits(self._terms[number])]
-            state.reached, state.match = key, min(matches, key=self._precedence, default=None)
-            self._stored += len(key)
+            state.reached, state.swaps = key
+            state.match = min(matches, key=self._precedence, default=None)
+            self._stored += len(reached) + len(swaps)
         return self._states[key]
 
     def _precedence(self, match: Match) -> tuple:
@@ -82,16 +88,19 @@ class FuzzyLexicon(dict):
         return match[1], term.endswith(STEM_MARK), -len(term), match[0]
 
     def _step(self, state: _State, character: str) -> _State:
-        """The character is surplus, which is free after a stem, or it matches or replaces a letter."""
+        """The character is surplus, which is free after a stem, or it matches, replaces or is swapped with a letter."""
         moves = [(node, edits + (node not in self._stem_ends)) for node, edits in state.reached]
+        moves += [(node, edits) for owed, node, edits in state.swaps if owed == character]
+        swaps = []
         for node, edits in state.reached:
-            moves += [(child, edits + (letter != character)) for letter, child in self._children[node].items()]
+            for letter, child in self._children[node].items():
+                moves.append((child, edits + (character not in (letter, MASK))))
+                if (after := self._children[child].get(character)) and edits < self._budgets[after]:
+                    swaps.append((letter, after, edits + 1))
         self._stored += 1
-        return self._state(moves)
+        return self._state(moves, frozenset(swaps))
 
-    def __missing__(self, word: str) -> Match | None:
-        if len(self) > _MEMO_ENTRIES:
-            self.clear()
+    def __getitem__(self, word: str) -> Match | None:
         if self._stored > _MEMO_ENTRIES:
             self._forget_states()
         state = self._start
@@ -101,6 +110,4 @@ class FuzzyLexicon(dict):
             state = state[character]
             if not state.reached:
                 break
-        if len(word) <= 32:
-            self[word] = state.match
         return state.match

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.batches import map_slices, per_worker
 from jobloom.llm.expressions import readable_text, unused_name, with_fields
-from jobloom.llm.lexicon import MAX_EDITS, FuzzyLexicon
 from jobloom.llm.logistic import sigmoid
+from jobloom.llm.spellings import ORDINARY_WORDS, WAYS, Spellings
 
 # Common English insults. Terms of other languages, and further ones, are learned from labels.
 STARTER_TERMS = (
@@ -34,34 +34,47 @@ CONTEXT_WORDS = 5
 # An opening quotation mark counts only if it is closed within the line and within this many words.
 LONGEST_QUOTATION = 60
 PASSAGE_WORDS = 200
-# How far a term is trusted when it is spelled with no, one and two edits, until labels say more.
-TRUST_BY_EDITS = (0.9, 0.7, 0.4)
+# How far a term is trusted when it is spelled with no, one and two edits, and in disguise, until labels say more.
+TRUST_BY_SPELLING = (0.9, 0.7, 0.4, 0.8)
 # The intercept, and the weights of the strongest passage and of the density, until labels say more.
 STARTER_COEFFICIENTS = (-4.0, 4.0, 3.0)
 THRESHOLD = 0.7
 
-_MARKS = frozenset('"“”„«»\n')
-_TOKEN = re.compile(r'[^\W_]+(?:[*@$!][^\W_]+)*+|["“”„«»\n]')
+# The marks that open and close a quotation, with its style. A line that starts with > is quoted up to its end.
+_OPENS = {**dict.fromkeys('"“”„«»', "double"), "‘": "single", ">": "line"}
+_CLOSES = {**dict.fromkeys('"“”„«»', "double"), "’": "single", "'": "single", "\n": "line"}
+_MARKS = frozenset(_OPENS | _CLOSES)
+_OPENING_APOSTROPHE = re.compile(r"'(?<!\w')(?=\w)")
+# The soft hyphen and the characters without width.
+_INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]")
+_SPACED_LETTERS = "|".join(rf"(?:[{gap}][^\W_]\b){{3,}}+" for gap in " .-")
+_TOKEN = re.compile(
+    rf"""[@$]?[^\W_](?:(?=\W)(?:{_SPACED_LETTERS})|[^\W_]*+(?:(?:\*++|[@$!])[^\W_]++)*+)"""
+    r"""|["“”„«»‘\n]|['’](?!\w)|^>""",
+    re.MULTILINE,
+)
 
 _READING = pa.struct({"matches": pa.list_(pa.int32()), "features": pa.list_(pa.float64())})
 _RATING = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())})
 
 
 def tokens_of(text: str) -> list[str]:
-    """The lower-case words, quotation marks and line ends of a text. A word may have masked letters inside."""
-    return _TOKEN.findall(unicodedata.normalize("NFKC", text).lower())
+    """The lower-case words, quotation marks and line ends of a text. A word may be masked or spaced out."""
+    visible = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text).lower())
+    return _TOKEN.findall(_OPENING_APOSTROPHE.sub("‘", visible))
 
 
 def _quoted(tokens: list[str]) -> set[int]:
-    inside, opened = set(), None
-    for at in (at for at, token in enumerate(tokens) if token in _MARKS):
-        if tokens[at] == "\n":
-            opened = None
-        elif opened is None or at - opened > LONGEST_QUOTATION:
-            opened = at
-        else:
-            inside.update(range(opened, at))
-            opened = None
+    """The positions of the tokens that lie within a quotation."""
+    inside, opened = set(), {}
+    for at, mark in ((at, token) for at, token in enumerate((*tokens, "\n")) if token in _MARKS):
+        start = opened.pop(_CLOSES.get(mark), None)
+        if start is not None and (mark == "\n" or at - start <= LONGEST_QUOTATION):
+            inside.update(range(start, at))
+        elif mark in _OPENS:
+            opened[_OPENS[mark]] = at
+        if mark == "\n":
+            opened.clear()
     return inside
 
 
@@ -72,15 +85,16 @@ def _context_weight(tokens: list[str], at: int, quoted: bool) -> float:
 
 
 class _Reader:
-    """A worker's automaton for one model. A match is numbered by its term and its edits."""
+    """A worker's automaton for one model. A match is numbered by its term and the way it is spelled."""
 
     def __init__(self, model: ToxicityModel):
-        self._model, self._lexicon, self._trust = model, FuzzyLexicon(model.terms), model.trust.ravel().tolist()
+        self._model, self._trust = model, model.trust.ravel().tolist()
+        self._spellings = Spellings(model.terms, model.ordinary_words)
 
     def read(self, text: str) -> dict:
         tokens = tokens_of(text)
-        found = enumerate(map(self._lexicon.__getitem__, tokens))
-        hits = {at: match[0] * (MAX_EDITS + 1) + match[1] for at, match in found if match}
+        found = enumerate(map(self._spellings.__getitem__, tokens))
+        hits = {at: match[0] * WAYS + match[1] for at, match in found if match}
         places = [at for at, match in hits.items() if self._trust[match]]
         strongest = density = 0.0
         if places:
@@ -93,26 +107,28 @@ class _Reader:
 
     def rate(self, text: str) -> dict:
         reading = self.read(text)
-        terms = {self._model.terms[match // (MAX_EDITS + 1)] for match in reading["matches"] if self._trust[match]}
+        terms = {self._model.terms[match // WAYS] for match in reading["matches"] if self._trust[match]}
         return {"score": round(sigmoid(self._model.coefficients @ reading["features"]), 6), "terms": sorted(terms)}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the ``trust`` from 0 to 1 in each term at each number of edits, and a logistic calibration.
+    """A lexicon, the ``trust`` from 0 to 1 in each way to spell each term, and a logistic calibration.
 
     A hit is worth its trust times the weight of its context. The score rises with the worth of the strongest
     passage, so abuse is found anywhere in a long text, and with the worth per word of the whole text.
+    The ``ordinary_words`` are never taken for a misspelled term.
     """
 
     terms: tuple[str, ...]
     trust: np.ndarray
     coefficients: np.ndarray
+    ordinary_words: frozenset[str] = ORDINARY_WORDS
 
     @classmethod
     def from_terms(cls, terms: tuple[str, ...] = STARTER_TERMS) -> ToxicityModel:
         """The model for a list of lower-case words and stems, without any labels."""
-        return cls(terms, np.tile(TRUST_BY_EDITS, (len(terms), 1)), np.array(STARTER_COEFFICIENTS))
+        return cls(terms, np.tile(TRUST_BY_SPELLING, (len(terms), 1)), np.array(STARTER_COEFFICIENTS))
 
     def _per_text(self, spark: SparkSession, method: Callable[[_Reader, str], dict], kind: pa.DataType) -> Column:
         def apply(reader: _Reader, texts: pa.Array) -> pa.Array:

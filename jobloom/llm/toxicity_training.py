@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import let
 from jobloom.llm.expressions import readable_text, shingle_hashes
-from jobloom.llm.lexicon import STEM_MARK
+from jobloom.llm.lexicon import MASK, STEM_MARK
 from jobloom.llm.logistic import fit_logistic
 from jobloom.llm.toxicity import STARTER_TERMS, ToxicityModel, tokens_of
 from jobloom.operators.ranking import top_per_group
@@ -95,7 +95,8 @@ def _possible_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for start in range(0, len(batch), _EXAMPLES_PER_BATCH):
             columns = {"term": [], "words": [], "toxic": []}
             for example in batch.slice(start, _EXAMPLES_PER_BATCH).to_pylist():
-                words = [word for word in set(tokens_of(example["text"])) if len(word) in TERM_LENGTHS]
+                tokens = set(tokens_of(example["text"]))
+                words = [word for word in tokens if len(word) in TERM_LENGTHS and MASK not in word]
                 stems = [word[:end] + STEM_MARK for word in words for end in range(TERM_LENGTHS.start, len(word) + 1)]
                 covered = Counter(words + stems)
                 columns["term"] += covered
@@ -124,12 +125,16 @@ def _telling_terms(examples: DataFrame, rate: float, limit: int) -> list[str]:
 
 
 def _with_learned_trust(model: ToxicityModel, examples: DataFrame, rate: float) -> ToxicityModel:
-    """Trust each term, at each number of edits, as far as the examples that have it so are toxic beyond chance."""
+    """Trust each way to spell a term as far as the examples that have it so are toxic beyond chance.
+
+    No other way is trusted more than the term as listed, so a harmless word stays harmless in disguise.
+    """
     matches = model.read(examples).select("toxic", F.explode("matches").alias("match"))
     trust = model.trust.flatten()
     for match, toxic, count in matches.groupBy("match").agg(F.sum("toxic"), F.count("*")).collect():
         trust[match] = ((toxic - rate * count) / (1 - rate) + PRIOR_EXAMPLES * trust[match]) / (count + PRIOR_EXAMPLES)
-    return replace(model, trust=np.where(trust < MIN_TRUST, 0, trust).reshape(model.trust.shape))
+    trust = np.where(trust < MIN_TRUST, 0, trust).reshape(model.trust.shape)
+    return replace(model, trust=np.minimum(trust, trust[:, :1]))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobloom.llm import lexicon, queries
-from jobloom.llm.lexicon import STEM_MARK, FuzzyLexicon, allowed_edits
+from jobloom.llm.lexicon import MASK, STEM_MARK, FuzzyLexicon, allowed_edits
 from jobloom.llm.toxicity import STARTER_TERMS, THRESHOLD, ToxicityModel
 from jobloom.llm.toxicity_training import fit_toxicity_model
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
@@ -21,15 +21,16 @@ from tests.support import assert_same_rows, records, stored_rows
 def distance(one, other):
     if not one or not other:
         return len(one + other)
-    replaced = distance(one[1:], other[1:]) + (one[0] != other[0])
-    return min(replaced, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
+    replaced = distance(one[1:], other[1:]) + (other[0] not in (one[0], MASK))
+    swapped = distance(one[2:], other[2:]) + 1 if len(one) > 1 and one[1::-1] == other[:2] else replaced
+    return min(replaced, swapped, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
 
 
 def plain_match(terms, word):
     found = []
     for number, term in enumerate(terms):
         is_stem = term.endswith(STEM_MARK)
-        edits = (0 if word.startswith(term[:-1]) else 9) if is_stem else distance(term, word)
+        edits = distance(term[:-1], word[: len(term) - 1]) if is_stem else distance(term, word)
         if edits <= allowed_edits(term):
             found.append((edits, is_stem, -len(term), number))
     return (min(found)[3], min(found)[0]) if found else None
@@ -39,10 +40,11 @@ TERMS = st.builds(str.__add__, st.text("abc", min_size=2, max_size=10), st.sampl
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(TERMS, max_size=12), st.lists(st.text("abcd", max_size=11), max_size=30))
+@given(st.lists(TERMS, max_size=12), st.lists(st.text("abcd*", max_size=11), max_size=30))
 def test_the_automaton_agrees_with_edit_distance(terms, words):
     automaton = FuzzyLexicon(terms)
-    for word in (*words, *(term.strip(STEM_MARK)[1:] + ending for term in terms for ending in ("", "d", "ad"))):
+    swapped = [term[0] + term[2:0:-1] + term[3:] for term in (term.strip(STEM_MARK) for term in terms)]
+    for word in (*words, *swapped, *(term.strip(STEM_MARK)[1:] + end for term in terms for end in ("", "d", "ad"))):
         assert automaton[word] == plain_match(terms, word)
 
 
@@ -68,6 +70,45 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert [scores[number] >= THRESHOLD for number in range(len(expected))] == list(expected.values())
 
 
+def flagged(spark, texts):
+    scores = by_id(ToxicityModel.from_terms().rate(documents(spark, texts)), "score")
+    return [text for number, text in enumerate(texts) if scores[number] >= THRESHOLD]
+
+
+def test_disguises_are_seen_through(spark):
+    swapped_and_stretched = ["stpuid", "idoit", "stuuuupid", "idiooooot", "assssshole"]
+    look_alikes = ["5tup1d", "1d10t", "105er", "$cum", "@idiot", "stüpíd", "\u0455tu\u0440id"]
+    masked_and_spaced = ["f**k", "b***h", "s.t.u.p.i.d", "i d i o t", "m-o-r-o-n", "stu\u200bp\u200bid", "id\xadi\xadot"]
+    texts = [f"Go away, you {word}." for word in (*swapped_and_stretched, *look_alikes, *masked_and_spaced)]
+    assert flagged(spark, texts) == texts
+
+
+def test_everyday_words_close_to_a_term_are_left_alone(spark):
+    texts = [
+        "Come closer, you will lose the lower one.",
+        "You can use this idiom if you pitch a batch.",
+        "You are ducking, and your banker wanders under the moon.",
+        "Your codes are 10537 and 1 0 5 3 7, and your product is a*b*c*d.",
+        "you " + "a" * 200_000 + " b" * 100_000 + " c" + "*" * 100_000,
+    ]
+    assert flagged(spark, texts) == []
+
+
+def test_single_quotes_and_quoted_lines_count_but_apostrophes_do_not(spark):
+    quoted = [
+        "A fan shouted 'you stupid idiot' at the referee.",
+        "A fan shouted ‘you’re a stupid idiot!’ at the referee.",
+        "Please do not talk like this:\n> you stupid idiot",
+    ]
+    abusive = [
+        "Don't, you stupid idiot, it isn't yours.",
+        "The dogs' bowl, you stupid idiot, not the cats' bowl.",
+        "> I like it\nyou stupid idiot",
+        "2 > 1, you stupid idiot",
+    ]
+    assert flagged(spark, quoted + abusive) == abusive
+
+
 def test_odd_rows(spark):
     model = ToxicityModel.from_terms()
     table = with_clashing_columns(documents(spark, [None, "", (None, "fine"), (None, "fine"), "you stupid idiot"]))
