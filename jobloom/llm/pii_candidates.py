@@ -25,10 +25,13 @@ def _any_of(entries: str) -> str:
     return "(?:" + "|".join(map(re.escape, entries.split())) + ")"
 
 
-# Gazetteers: common top-level domains, country calling codes, prefixes of access keys, given names and surnames.
+# Gazetteers: common top-level domains, country calling codes, countries of bank accounts, prefixes of access keys,
+# forms of address, given names and surnames.
 DOMAINS = "com org net edu gov info io co us uk ca au de fr es it nl ch at be pl ru br mx in cn jp vn"
 CALLING_CODES = "1 7 20 27 30 31 32 33 34 39 41 43 44 45 46 47 48 49 52 54 55 61 62 65 81 82 84 86 90 91"
+IBAN_COUNTRIES = "AE AT BE BG BR CH CZ DE DK ES FI FR GB GR HR HU IE IT LU NL NO PL PT RO SA SE SK TR UA"
 KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp- eyJ"
+TITLES = "Mr Mr. Mrs Mrs. Ms Ms. Mx Mx. Dr Dr. Prof Prof. Herr Frau Madame Monsieur Señor Señora"
 GIVEN_NAMES = (
     "Alice Ana Andrew Anna Barbara Camille Carlos Carmen Charles Daniel David Elizabeth Emily Emma Hans James Jane "
     "Javier Jean Jennifer John José Joseph Juan Julia Karen Klaus Laura Linda Lukas Maria Marie Mary María Michael "
@@ -56,11 +59,16 @@ class Kind:
     known_start: str | None = None
     known_end: str | None = None
     placeholder: str | None = None
+    introduction: str | None = None
     unknown_start_vote: int = 0
 
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
+_IPV6 = f"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}+:(?::{_HEXTET}){{1,5}}+)"
 _ONE_DIGIT_REPEATED = r"^[^0-9]*+([0-9])(?:[^0-9]*+\1)++$"
+_YEARS_OR_ROUND_NUMBERS = r"^(?:(?:1[5-9][0-9]{2}|20[0-9]{2}|[0-9]{2}00)(?:[ -]|$)){2,4}$"
+_DATE = r"(?:(?:19|20)[0-9]{2}[./-][01][0-9][./-][0-3][0-9]|[0-3][0-9][./-][0-3][0-9][./-](?:19|20)[0-9]{2})\b"
 
 EMAIL = Kind(
     "email",
@@ -72,15 +80,18 @@ EMAIL = Kind(
 IP = Kind(
     "ip",
     "ip address host client server login connection",
-    well_formed=rf"^{_OCTET}(?:\.{_OCTET}){{3}}$",
+    well_formed=rf"^(?:{_OCTET}(?:\.{_OCTET}){{3}}|(?=[23Ff][^:]{{3}}){_IPV6})$",
     placeholder=r"^(?:127\.|0\.0\.0\.0$|255\.255\.)",
 )
 CARD = Kind(
     "card",
     "card visa mastercard amex credit debit karte carte tarjeta",
-    well_formed=r"^(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})$",
+    well_formed=(
+        f"(?!{_YEARS_OR_ROUND_NUMBERS})"
+        r"^(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})$"
+    ),
     known_start=r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65).{11,22}$",
-    placeholder=_ONE_DIGIT_REPEATED,
+    placeholder=f"{_ONE_DIGIT_REPEATED}|{_YEARS_OR_ROUND_NUMBERS}",
 )
 PHONE = Kind(
     "phone",
@@ -88,6 +99,7 @@ PHONE = Kind(
     well_formed=r"^\+?(?:[ ().-]{0,2}+[0-9]){8,15}+$",
     known_start=rf"^\+{_any_of(CALLING_CODES)}.{{6,20}}$",
     placeholder=_ONE_DIGIT_REPEATED,
+    introduction=r"(?i)\b(?:tel|phone|fax)[.:]++ ?$",
 )
 NATIONAL_ID = Kind(
     "national_id",
@@ -95,6 +107,14 @@ NATIONAL_ID = Kind(
     well_formed=r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$",
     placeholder=_ONE_DIGIT_REPEATED,
 )
+BANK_ACCOUNT = Kind(
+    "bank_account",
+    "iban account transfer konto compte cuenta",
+    well_formed=r"^(?=.*[0-9 ]{8})(?: ?[A-Z0-9]){15,34}+$",
+    known_start=f"^{_any_of(IBAN_COUNTRIES)}",
+    introduction=r"\bIBAN:? ?$",
+    unknown_start_vote=-1,
+)
 SECRET = Kind(
     "secret",
     "token secret password passwd key apikey bearer authorization credential",
@@ -107,9 +127,10 @@ NAME = Kind(
     known_start=f"^{_any_of(GIVEN_NAMES)} ",
     known_end=f" {_any_of(SURNAMES)}$",
     placeholder=f" {_any_of('License Licence Street Avenue University Institute Foundation Company Inc Ltd')}$",
+    introduction=rf"\b(?:{_any_of(TITLES)}|[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo) $",
     unknown_start_vote=-1,
 )
-KINDS = (EMAIL, IP, CARD, PHONE, NATIONAL_ID, SECRET, NAME)
+KINDS = (EMAIL, IP, CARD, PHONE, NATIONAL_ID, BANK_ACCOUNT, SECRET, NAME)
 
 
 def _digits(value: Column) -> Column:
@@ -138,7 +159,8 @@ class Finder:
 
 _LOCAL_PART = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
-_NAME_OPENERS = _any_of("Dear Hello Hi Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Contact Call Ask Thanks The")
+_NAME_OPENERS = _any_of(f"{TITLES} Dear Hello Hi Contact Call Ask Thanks The")
+_AFTER_PHONE_CUE = rf"(?<=(?iu:\b{_any_of(PHONE.cues)})[.:]{{0,2}} ?)"
 
 # The finders, grouped by a cheap pattern without which a text cannot have any of their matches.
 FINDERS = {
@@ -152,24 +174,24 @@ FINDERS = {
         Finder(CARD, r"(?<![0-9])[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
         Finder(PHONE, r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
         Finder(PHONE, r"(?:\+[0-9]{1,3}[ .-]?|(?<![0-9]))(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"),
+        Finder(PHONE, rf"(?=0)(?!{_DATE}){_AFTER_PHONE_CUE}0[1-9](?:[ ./-]?[0-9]){{6,11}}+(?![0-9])"),
+        Finder(IP, rf"(?<![\w:]){_IPV6}(?![\w:])"),
+        Finder(BANK_ACCOUNT, r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}[0-9])?(?!\w)"),
         Finder(NATIONAL_ID, r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
         Finder(SECRET, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
-        Finder(SECRET, r"""(?<=[=:][ "']{0,2})(?=[^\s"',;=:0-9]*+[0-9])[^\s"',;=:]{6,}+"""),
+        Finder(SECRET, rf"""(?<=[=:][ "']{{0,2}})(?!{_DATE})(?=[^\s"',;=:0-9]*+[0-9])[^\s"',;=:]{{6,}}+"""),
     ],
     r"\p{Ll} \p{Lu}": [Finder(NAME, rf"(?<!\p{{L}})(?!{_NAME_OPENERS} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+")],
+    rf" \p{{Lu}}(?<=\b{_any_of(TITLES)} .)": [
+        Finder(NAME, rf"(?<=\b{_any_of(TITLES)} )(?!{_NAME_OPENERS} ){_CAPITALISED}(?:-{_CAPITALISED})?+(?! \p{{Lu}})")
+    ],
 }
 
-# The labelers, and how often each is taken to be right before any votes are seen.
-LABELERS = {
-    "shape": 0.8,
-    "proof": 0.99,
-    "known_start": 0.85,
-    "known_end": 0.85,
-    "placeholder": 0.98,
-    "stands_alone": 0.98,
-    "cue": 0.9,
-    "impersonal_cue": 0.98,
-}
+# The labelers that know one kind and those that serve all, with how often each is taken to be right before any
+# votes are seen.
+_OF_A_KIND = {"shape": 0.8, "known_start": 0.85, "known_end": 0.85, "placeholder": 0.98, "cue": 0.9, "introduced": 0.98}
+_OF_ALL_KINDS = {"proof": 0.99, "stands_alone": 0.98, "impersonal_cue": 0.98}
+LABELERS = _OF_A_KIND | _OF_ALL_KINDS
 TRAITS = ("length", "has_separator", "assigned")
 
 
@@ -182,20 +204,28 @@ def _after(cues: str, words_between: int) -> str:
     return rf"(?iu)(?<!\p{{L}}){_any_of(cues)}(?:\P{{L}}++\p{{L}}++){{0,{words_between}}}\P{{L}}*+$"
 
 
-def _votes(kind: Kind, value: Column, proven: Column, before: Column, after: Column) -> Column:
+def _votes(found: Column) -> Column:
     """1 for personal, -1 for not and 0 for no opinion, from each of the ``LABELERS``."""
+    value, before, after = found["value"], found["before"], found["after"]
+
+    def for_kind(kind: Kind) -> Column:
+        votes = {
+            "shape": _vote(value, kind.well_formed, 1, -1),
+            "known_start": _vote(value, kind.known_start, 1, kind.unknown_start_vote),
+            "known_end": _vote(value, kind.known_end, 1),
+            "placeholder": _vote(value, kind.placeholder, -1),
+            "cue": _vote(before, _after(kind.cues, 2), 1),
+            "introduced": _vote(before, kind.introduction, 1),
+        }
+        return F.when(found["kind"] == KINDS.index(kind), F.array(*(votes[name] for name in _OF_A_KIND)))
+
     glued = before.rlike(r"(?:[\p{L}\p{N}]|[0-9][.,])\z") | after.rlike(r"^(?:[\p{L}\p{N}]|[.,][0-9])")
-    votes = {
-        "shape": _vote(value, kind.well_formed, 1, -1),
-        "proof": proven.cast("int"),
-        "known_start": _vote(value, kind.known_start, 1, kind.unknown_start_vote),
-        "known_end": _vote(value, kind.known_end, 1),
-        "placeholder": _vote(value, kind.placeholder, -1),
+    shared = {
+        "proof": found["proven"].cast("int"),
         "stands_alone": -glued.cast("int"),
-        "cue": _vote(before, _after(kind.cues, 2), 1),
         "impersonal_cue": _vote(before, _after(IMPERSONAL_CUES, 1), -1),
     }
-    return F.array(*(votes[name] for name in LABELERS))
+    return F.concat(F.coalesce(*map(for_kind, KINDS)), F.array(*(shared[name] for name in _OF_ALL_KINDS)))
 
 
 def _traits(value: Column, before: Column) -> Column:
@@ -209,21 +239,13 @@ def _found_by(finder: Finder, text: Column) -> Column:
 
     def candidate(values: Column, gaps: Column, end: Column, at: Column) -> Column:
         value = F.get(values, at)
-        around = record(
+        return record(
+            kind=F.lit(KINDS.index(finder.kind)),
+            value=value,
+            end=end,
+            proven=finder.proof(value),
             before=F.right(F.get(gaps, at), F.lit(CONTEXT_CHARACTERS)),
             after=F.left(F.get(gaps, at + 1), F.lit(2)),
-            proven=finder.proof(value),
-        )
-        return let(
-            around,
-            lambda seen: record(
-                kind=F.lit(KINDS.index(finder.kind)),
-                start=end - F.length(value),
-                end=end,
-                proven=seen["proven"],
-                votes=_votes(finder.kind, value, seen["proven"], seen["before"], seen["after"]),
-                traits=_traits(value, seen["before"]),
-            ),
         )
 
     def placed(values: Column, gaps: Column) -> Column:
@@ -242,9 +264,15 @@ def candidates(text: Column) -> Column:
     def together(lists: list[Column]) -> Column:
         return F.flatten(F.array_compact(F.array(*lists)))
 
-    return together(
-        [
-            F.when(text.rlike(sign), together([_found_by(finder, text) for finder in finders]))
-            for sign, finders in FINDERS.items()
-        ]
-    )
+    def labelled(found: Column) -> Column:
+        return record(
+            kind=found["kind"],
+            start=found["end"] - F.length(found["value"]),
+            end=found["end"],
+            proven=found["proven"],
+            votes=_votes(found),
+            traits=_traits(found["value"], found["before"]),
+        )
+
+    groups = [F.when(text.rlike(sign), together([_found_by(own, text) for own in FINDERS[sign]])) for sign in FINDERS]
+    return F.transform(together(groups), labelled)

@@ -15,6 +15,12 @@ from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 from tests.support import records, stored_rows
 
 MASKED = {
+    "Mr. Tobias Lindqvist signed": "Mr. [NAME] signed",
+    "My name is Kofi Mensah.": "My name is [NAME].",
+    "Prof. Dr. Okafor will see you": "Prof. Dr. [NAME] will see you",
+    "client 2001:db8:85a3::8a2e:370:7334 logged in": "client [IP] logged in",
+    "IBAN DE89 3704 0044 0532 0130 00 please": "IBAN [BANK_ACCOUNT] please",
+    "Tel: 030 12345678, fax 01 99 00 53 00": "Tel: [PHONE], fax [PHONE]",
     "Write to ann@example.org or +1 (212) 555-0100.": "Write to [EMAIL] or [PHONE].",
     "🍜é \ufeff10.0.0.7\ufeff, 4111 1111 1111 1111": "🍜é \ufeff[IP]\ufeff, [CARD]",
     "a mistyped card 4111 1111 1111 1112": "a mistyped card [CARD]",
@@ -28,6 +34,10 @@ MASKED = {
     "root@10.0.0.7 is one span in another": "[EMAIL] is one span in another",
 }
 UNTOUCHED = [
+    "the years 1990 1991 1992 1993 were dry",
+    "steps of 4000 5000 6000 8000 in the table",
+    "The key: 2024-03-01 was the deadline for the call 01.02.2024",
+    "at 12:30:45 std::vector held aa:bb:cc:dd:ee:ff:00:11",
     "commit 9b0b3c6a43eb78aa99cbd7049c572391",
     "order 1234567890123456 has shipped",
     "version 10.0.19041.1237, build 2026.1.300.5",

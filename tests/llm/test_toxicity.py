@@ -78,8 +78,8 @@ def flagged(spark, texts):
 def test_disguises_are_seen_through(spark):
     swapped_and_stretched = ["stpuid", "idoit", "stuuuupid", "idiooooot", "assssshole"]
     look_alikes = ["5tup1d", "1d10t", "105er", "$cum", "@idiot", "stüpíd", "\u0455tu\u0440id"]
-    masked_and_spaced = ["f**k", "b***h", "s.t.u.p.i.d", "i d i o t", "m-o-r-o-n", "stu\u200bp\u200bid", "id\xadi\xadot"]
-    texts = [f"Go away, you {word}." for word in (*swapped_and_stretched, *look_alikes, *masked_and_spaced)]
+    broken_up = ["f**k", "b***h", "s.t.u.p.i.d", "i d i o t", "m-o-r-o-n", "stu\u200bp\u200bid", "id\xadi\xadot"]
+    texts = [f"Go away, you {word}." for word in (*swapped_and_stretched, *look_alikes, *broken_up)]
     assert flagged(spark, texts) == texts
 
 
