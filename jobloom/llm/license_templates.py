@@ -13,6 +13,16 @@ class Template(NamedTuple):
     text: str
 
 
+# The conditions that Creative Commons licences combine, with their family and their full name.
+_CREATIVE_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
+}
+
 # SPDX identifiers with their family and the names by which notices call them.
 LICENSES = {
     "MIT": ("permissive", "the MIT License"),
@@ -28,33 +38,23 @@ LICENSES = {
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND-4.0": (
-        "restricted",
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "restricted",
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "restricted",
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "restricted",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
+    **{
+        f"CC-{code}-{version}": (family, f"CC {code} {version}", f"a Creative Commons {terms} {version} {area} License")
+        for code, (family, terms) in _CREATIVE_COMMONS.items()
+        for version, area in (("3.0", "Unported"), ("4.0", "International"))
+    },
     "LicenseRef-All-Rights-Reserved": ("restricted",),
 }
 
 # The usual one-line notices.
-NOTICES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.")
+NOTICES = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "Distributed under {}.",
+    "This work is licensed under {}.",
+    "This project is licensed under {}.",
+    "Text is available under {}.",
+)
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:

@@ -15,8 +15,8 @@ from jobloom.operators.tallies import small_table
 # The templates are constants of the plan, so their total length is bounded.
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
-# What separates paragraphs (also inside comments), lines and sentences.
-_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?;])\s++|\n")
+# What separates paragraphs (also inside comments), lines, and sentences or their parts.
+_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?;])\s++| [-–—] |\n")
 _TEMPLATES = "array<struct<license:string,family:string,bigrams:array<long>>>"
 
 
@@ -37,6 +37,19 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     return [row.asDict() for row in rows.select("license", "family", bigrams(F.col("text")).alias("bigrams")).collect()]
 
 
+def _stretches(text: Column, known: Column) -> Column:
+    """The runs of lines in which about half of the bigrams, or more, are ``known`` from the templates.
+
+    Such a run holds a licence of several paragraphs whole, however much else the text contains.
+    """
+
+    def kept(line: Column) -> Column:
+        is_foreign = let(bigrams(line), lambda own: 2 * F.size(F.array_intersect(known, own)) + 1 < F.size(own))
+        return F.when(is_foreign, F.lit("\n")).otherwise(line)
+
+    return F.split(F.array_join(F.transform(F.split(text, r"\n"), kept), " "), r"\n")
+
+
 def _best_match(passage: Column, templates: Column, threshold: float, least: float) -> Column:
     """The template that is most like a passage's bigrams, or null if none reaches the threshold."""
 
@@ -71,8 +84,9 @@ def license_matches(spark: SparkSession, text: Column, templates: Sequence[Templ
 
         return F.filter(constant(prepared, _TEMPLATES), reachable)
 
-    def matched(candidates: Column) -> Column:
-        passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, mark) for mark in _PASSAGE_BREAKS)))
+    def matched(known: Column, candidates: Column) -> Column:
+        parts = (F.split(text, mark) for mark in _PASSAGE_BREAKS)
+        passages = F.array_distinct(F.concat(F.array(text), _stretches(text, known), *parts))
         needed = F.transform(F.when(F.size(candidates) > 0, passages).otherwise(F.array()), bigrams)
         best = F.transform(needed, lambda passage: _best_match(passage, candidates, threshold, least))
         return F.sort_array(F.array_compact(best))
@@ -84,7 +98,10 @@ def license_matches(spark: SparkSession, text: Column, templates: Sequence[Templ
 
         return F.transform(F.array_distinct(matches["license"]), first_of)
 
-    return let(let(let(F.array_intersect(vocabulary, bigrams(text)), within_reach), matched), once_each)
+    def found(known: Column) -> Column:
+        return let(within_reach(known), lambda candidates: matched(known, candidates))
+
+    return let(let(F.array_intersect(vocabulary, bigrams(text)), found), once_each)
 
 
 def scan_licenses(
@@ -92,9 +109,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add all ``licenses`` that a text states, and the ``license``, ``family`` and ``dice`` of the best match.
 
-    The whole text and each of its paragraphs, lines and sentences is compared with the templates, and counts for
-    the one it is most like. Ties go to more shared bigrams, then to the identifier that sorts first. Without a
-    match, as for null and empty texts, the list is empty and the other three are null. Repeated rows get the same.
+    The whole text, each run of lines that read like a licence, and each paragraph, line and sentence is compared
+    with the templates, and counts for the one it is most like. Ties go to more shared bigrams, then to the
+    identifier that sorts first. Without a match, as for null and empty texts, the list is empty and the other three
+    are null. Repeated rows get the same.
     """
     templates = default_templates() if templates is None else templates
 

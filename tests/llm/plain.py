@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import tiktoken
@@ -134,8 +135,11 @@ def word_pairs(text):
 def licenses(text, templates, threshold):
     """The best Dice coefficient per licence, for templates given as (licence, word pairs), without any pruning."""
     text, found = text or "", {}
-    breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"(?<=[.!?;])\s+|\n")
-    for pairs in map(word_pairs, {text, *(part for mark in breaks for part in re.split(mark, text))}):
+    breaks = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"(?<=[.!?;])\s+| [-–—] |\n")
+    vocabulary = set().union(*(own for _, own in templates))
+    runs = groupby(text.split("\n"), lambda line: len(word_pairs(line) & vocabulary) >= len(word_pairs(line)) // 2)
+    stretches = [" ".join(lines) for is_like_a_licence, lines in runs if is_like_a_licence]
+    for pairs in map(word_pairs, {text, *stretches, *(part for mark in breaks for part in re.split(mark, text))}):
         unlikeness, _, name = min(
             (-2 * len(pairs & own) / (len(pairs) + len(own)), -len(pairs & own), name) for name, own in templates
         )

@@ -1,6 +1,7 @@
 """The licence scan, against comparing every passage with every template."""
 
 import random
+import re
 import textwrap
 
 import pytest
@@ -46,13 +47,27 @@ def test_wordings_and_near_relatives_are_told_apart(spark):
         TEXTS["LGPL-3.0"].upper(): "LGPL-3.0",
         "Licenced under the GNU General Public Licence version 2": "GPL-2.0",
         f"{prose(2, 100_000)}. Licensed under CC BY-NC 4.0. Thanks.": "CC-BY-NC-4.0",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "This project is licensed under the Zlib License - see the LICENSE file for details.": None,
+        "Text is available under CC BY-SA 3.0; additional terms may apply.": "CC-BY-SA-3.0",
         "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
-        "The driver was released under the supervision of a nurse, and lost the license.": None,
+        "The patient was released under the supervision of a nurse, and lost the license.": None,
     }
     found = by_id(scan_licenses(documents(spark, list(expected))), "license")
     assert [found[number] for number in range(len(expected))] == list(expected.values())
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_long_text(spark):
+    def header(name):
+        paragraphs = re.sub(r"\n(?=\d\.|THIS)", "\n\n", TEXTS[name]).replace("the copyright holder", "Nobody Ltd")
+        return textwrap.indent(f"Copyright 2026 Nobody Ltd\n\n{paragraphs}", "# ", lambda _: True)
+
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    texts = [f"{prose(1, 500)}\n{header(name)}\n{prose(2, 900)}" for name in names]
+    found = by_id(scan_licenses(documents(spark, [*texts, "\n".join(texts)])), "licenses")
+    assert [sorted(match["license"] for match in found[number]) for number in range(3)] == [names[:1], names[1:], names]
+
+
 def test_own_templates_ties_and_odd_rows(spark):
     templates = [Template(name, "house", "for internal use only") for name in ("B", "A")]
     table = with_clashing_columns(documents(spark, [None, "", *[(None, "For internal use only!")] * 2]))
