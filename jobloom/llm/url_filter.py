@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         )
     )
     shapes = _shapes(rules)
-    candidates = F.transform(constant(shapes, "array<struct<verdict:string,labels:int,length:int>>"), _candidate)
+    candidates = F.transform(_possible(shapes), _candidate)
     universe_size = pages.count() * len(shapes)
     parts = max(1, -(-cascade_bytes(rule_count, universe_size) // max(broadcast_bytes(spark), 1024)))
 
@@ -71,6 +71,13 @@ def _shapes(rules: DataFrame) -> list[dict]:
     return [row.asDict() for row in collect_at_most(shapes.distinct(), MAX_RULE_SHAPES, "list of rule shapes")]
 
 
+def _possible(shapes: list[dict]) -> Column:
+    """The shapes that the row's url is long enough for, so that its own size bounds its keys however many there are."""
+    known = constant(shapes, "array<struct<verdict:string,labels:int,length:int>>")
+    labels = 1 + F.length("host") - F.length(F.replace("host", F.lit(".")))
+    return F.filter(known, lambda shape: (shape["length"] <= F.length("path")) & (shape["labels"] <= labels))
+
+
 def _candidate(shape: Column) -> Column:
     """The only rule of that shape that could fit the row's url. The order of its fields is their precedence."""
     host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
