@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
+from functools import lru_cache
 
 # A term that ends in this mark is a stem: it stands for every word that starts with it.
 STEM_MARK = "…"
 # In a word, this mark stands for any one letter.
 MASK = "*"
 MAX_EDITS = 2
+# Latin letters, with the digits, symbols, and Cyrillic and Greek letters that look like them.
+LOOK_ALIKES = {
+    **{"a": "4@аα", "b": "8", "c": "с", "e": "3еε", "h": "н", "i": "1!іι", "j": "ј", "k": "кκ", "l": "1", "m": "м"},
+    **{"o": "0оο", "p": "рρ", "s": "5$ѕ", "t": "7тτ", "u": "υ", "v": "ν", "x": "х", "y": "у"},
+}
 # States and transitions beyond this number are forgotten, and worked out again when needed.
 _MEMO_ENTRIES = 400_000
 
@@ -22,6 +29,13 @@ def allowed_edits(term: str) -> int:
     return 0 if term.endswith(STEM_MARK) or len(term) <= 4 else 1 if len(term) < 8 else MAX_EDITS
 
 
+@lru_cache(1 << 14)
+def passes_for(character: str, letter: str) -> bool:
+    """Whether a character is that letter, perhaps with an accent, or its look-alike, or the mask."""
+    unaccented = unicodedata.normalize("NFD", character)[0]
+    return letter in (character, unaccented) or character in LOOK_ALIKES.get(letter, "") + MASK
+
+
 class _State(dict):
     """A state of the automaton, as the mapping from the next character to the next state."""
 
@@ -31,7 +45,7 @@ class _State(dict):
 class FuzzyLexicon:
     """Maps a lower-case word to the number of the term it stands for and the edits between them, or to None.
 
-    An edit adds, drops or replaces a letter, or swaps two neighbours.
+    An edit adds, drops or replaces a letter, or swaps two neighbours. What ``passes_for`` a letter needs none.
 
     The terms form a trie, and a word runs through its intersection with a Levenshtein automaton. A state is the
     set of trie nodes that the characters so far can reach, each with the fewest edits that takes. States are
@@ -94,7 +108,7 @@ class FuzzyLexicon:
         swaps = []
         for node, edits in state.reached:
             for letter, child in self._children[node].items():
-                moves.append((child, edits + (character not in (letter, MASK))))
+                moves.append((child, edits + (not passes_for(character, letter))))
                 if (after := self._children[child].get(character)) and edits < self._budgets[after]:
                     swaps.append((letter, after, edits + 1))
         self._stored += 1

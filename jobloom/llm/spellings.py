@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Collection, Sequence
 
-from jobloom.llm.lexicon import MASK, MAX_EDITS, FuzzyLexicon
+from jobloom.llm.lexicon import MAX_EDITS, STEM_MARK, FuzzyLexicon, Match, passes_for
 
 # The ways to spell a term are numbered by their edits, and a disguise comes last.
 DISGUISED = MAX_EDITS + 1
@@ -21,25 +20,15 @@ ORDINARY_WORDS = frozenset(
     "wander witch wordless worthiness zucker".split()
 )
 
-# Digits, symbols, and Cyrillic and Greek letters, with the Latin letters that they pass for; and what may be put
-# between letters. The digit 1 passes for both i and l.
-_LOOK_ALIKES = str.maketrans("034578@$!аеіјкмнорстухѕαεικνορτυ", "oeastbasiaeijkmhopctyxsaeikvoptu", " .-")
-_ACCENTS = dict.fromkeys(range(0x300, 0x370))
-_STRETCHED = re.compile(r"([^\W\d_])\1\1++")
+_STRETCHED = re.compile(r"(.)\1\1++")
+_FILLER = re.compile(r"^[@$]|[ .-]")
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 32
 
 
-def undisguised(word: str) -> set[str]:
-    """What else a lower-case word may stand for, without accents, look-alikes, spacing and stretched letters."""
-    plain = word
-    if not (word.isascii() and word.isalpha()):
-        if not any(map(str.isalpha, word)):
-            return set()
-        plain = unicodedata.normalize("NFD", word).translate(_ACCENTS).translate(_LOOK_ALIKES)
-    forms = {plain.replace("1", "i"), plain.replace("1", "l"), word.lstrip("@$")}
-    if _STRETCHED.search(plain):
-        forms = {_STRETCHED.sub(kept, form) for form in forms for kept in (r"\1", r"\1\1")}
-    return forms - {word}
+def _forms(word: str) -> dict[str, None]:
+    """A word as it stands, then without what precedes or spaces its letters, and with stretched ones shortened."""
+    joined = _FILLER.sub("", word)
+    return dict.fromkeys([word, _STRETCHED.sub(r"\1", joined), _STRETCHED.sub(r"\1\1", joined)])
 
 
 class Spellings(dict):
@@ -53,20 +42,24 @@ class Spellings(dict):
         super().__init__()
         self._terms, self._ordinary, self._lexicon = terms, ordinary, FuzzyLexicon(terms)
 
-    def _nearest(self, word: str) -> tuple[int, int] | None:
+    def _nearest(self, word: str) -> Match | None:
         nearest, fewest = None, MAX_EDITS + 1
-        for form in (word, *sorted(undisguised(word))):
-            if fewest and (match := self._lexicon[form]):
+        for form in _forms(word):
+            if match := self._lexicon[form]:
                 number, edits = match
-                edits += form[0] != self._terms[number][0]
+                letters = self._terms[number].removesuffix(STEM_MARK)
+                edits += not passes_for(form[0], letters[0])
+                as_listed = form == word and word.startswith(letters)
                 if edits < fewest:
-                    nearest, fewest = (number, edits or DISGUISED * (form != word or MASK in word)), edits
-        return None if nearest and nearest[1] and word in self._ordinary else nearest
+                    nearest, fewest = (number, edits or DISGUISED * (not as_listed)), edits
+        is_innocent = word in self._ordinary or not any(map(str.isalpha, word))
+        return None if nearest and nearest[1] and is_innocent else nearest
 
-    def __missing__(self, word: str) -> tuple[int, int] | None:
+    def __missing__(self, word: str) -> Match | None:
         if len(self) > _REMEMBERED_WORDS:
             self.clear()
-        nearest = self._nearest(word)
+        may_match = self._lexicon[word] or not word.isalnum() or _STRETCHED.search(word)
+        nearest = self._nearest(word) if may_match else None
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = nearest
         return nearest

@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +49,10 @@ _OPENING_APOSTROPHE = re.compile(r"'(?<!\w')(?=\w)")
 # The soft hyphen and the characters without width.
 _INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]")
 _SPACED_LETTERS = "|".join(rf"(?:[{gap}][^\W_]\b){{3,}}+" for gap in " .-")
-_TOKEN = re.compile(
-    rf"""[@$]?[^\W_](?:(?=\W)(?:{_SPACED_LETTERS})|[^\W_]*+(?:(?:\*++|[@$!])[^\W_]++)*+)"""
-    r"""|["“”„«»‘\n]|['’](?!\w)|^>""",
-    re.MULTILINE,
-)
+_PLAIN_WORD = r"[^\W_]{2,}+(?![*@$!])"
+_ANY_WORD = rf"[@$]?[^\W_](?:{_SPACED_LETTERS}|[^\W_]*+(?:(?:\*++|[@$!])[^\W_]++)*+)"
+# Skipping the usual gap and trying a plain word first changes no token, and is much faster.
+_TOKEN = re.compile(rf"""[ .,]{{0,2}}+({_PLAIN_WORD}|{_ANY_WORD}|["“”„«»‘\n]|['’](?!\w)|^>)""", re.MULTILINE)
 
 _READING = pa.struct({"matches": pa.list_(pa.int32()), "features": pa.list_(pa.float64())})
 _RATING = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())})
@@ -93,8 +93,8 @@ class _Reader:
 
     def read(self, text: str) -> dict:
         tokens = tokens_of(text)
-        found = enumerate(map(self._spellings.__getitem__, tokens))
-        hits = {at: match[0] * WAYS + match[1] for at, match in found if match}
+        found = list(map(self._spellings.__getitem__, tokens))
+        hits = {at: found[at][0] * WAYS + found[at][1] for at in compress(count(), found)}
         places = [at for at, match in hits.items() if self._trust[match]]
         strongest = density = 0.0
         if places:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobloom.llm import lexicon, queries
-from jobloom.llm.lexicon import MASK, STEM_MARK, FuzzyLexicon, allowed_edits
+from jobloom.llm.lexicon import STEM_MARK, FuzzyLexicon, allowed_edits, passes_for
 from jobloom.llm.toxicity import STARTER_TERMS, THRESHOLD, ToxicityModel
 from jobloom.llm.toxicity_training import fit_toxicity_model
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, records, stored_rows
 def distance(one, other):
     if not one or not other:
         return len(one + other)
-    replaced = distance(one[1:], other[1:]) + (other[0] not in (one[0], MASK))
+    replaced = distance(one[1:], other[1:]) + (not passes_for(other[0], one[0]))
     swapped = distance(one[2:], other[2:]) + 1 if len(one) > 1 and one[1::-1] == other[:2] else replaced
     return min(replaced, swapped, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
 
@@ -40,7 +40,7 @@ TERMS = st.builds(str.__add__, st.text("abc", min_size=2, max_size=10), st.sampl
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(TERMS, max_size=12), st.lists(st.text("abcd*", max_size=11), max_size=30))
+@given(st.lists(TERMS, max_size=12), st.lists(st.text("abcd*4á", max_size=11), max_size=30))
 def test_the_automaton_agrees_with_edit_distance(terms, words):
     automaton = FuzzyLexicon(terms)
     swapped = [term[0] + term[2:0:-1] + term[3:] for term in (term.strip(STEM_MARK) for term in terms)]
