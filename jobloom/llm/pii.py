@@ -42,9 +42,10 @@ def estimate_reliabilities(
     """Each labeler's chance of being right when it votes, and each vote pattern's chance of being personal.
 
     Expectation-maximisation for labelers that err independently. A pattern stands for ``counts`` candidates.
-    Proven ones are known to be personal, which fixes what the two classes mean.
+    Proven ones are known to be personal, which fixes what the two classes mean. A lone vote is neither confirmed nor
+    contradicted, so it says nothing about its labeler and is left out of the estimate.
     """
-    reliabilities = assumed
+    reliabilities, counts = assumed, counts * (np.count_nonzero(votes, axis=1) > 1)
     while True:
         chances = np.where(proven, 1, sigmoid(_logit(PRIOR_SHARE) + votes @ _logit(reliabilities)))
         right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)

@@ -109,6 +109,12 @@ def test_odd_rows(spark, classifier):
     assert classifier.find(documents(spark, [])).isEmpty()
 
 
+def test_a_labeler_that_always_votes_alone_stays_trusted():
+    votes, counts = np.array([[1, 0, 0], [0, 1, 1]]), np.array([1_000_000, 10])
+    reliabilities, chances = estimate_reliabilities(votes, np.zeros(2, bool), counts, np.full(3, 0.9))
+    assert reliabilities[0] == pytest.approx(0.9) and chances[0] > 0.8
+
+
 def test_reliabilities_are_recovered_without_labels():
     draw = np.random.default_rng(0)
     truth, accuracies = np.where(draw.random(50_000) < 0.4, 1, -1), np.array([0.97, 0.9, 0.8, 0.55, 0.85])
