@@ -1,4 +1,4 @@
-"""Joining rows to the figures of their group when one group may hold much of the table."""
+"""Joins in which one key may hold much of a table, and neither side is known to be small."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import named
+from jobloom.operators.bloom import possibly_among
 from jobloom.operators.bounded import broadcast_bytes, rows_per_task
-from jobloom.scratch import checkpointed_with
+from jobloom.scratch import checkpointed_with, staged
 
 MAX_HOT_GROUPS = 100_000
 
@@ -56,3 +58,26 @@ def join_group_figures(
     salted = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
     repeated = with_salt_count(figures).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.join(repeated.hint("merge"), ["_group", "_salt"], how).drop("_group", "_salt", "_salts")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of ``rows`` to a dictionary of any size, which has few entries per ``key``.
+
+    The dictionary is measured, and broadcast if small. Otherwise a Bloom filter sheds most rows that an inner join
+    would lose, and the rest are counted by key. That narrows the dictionary to the entries in use, and tells
+    ``join_group_figures`` which keys to salt. A null key finds nothing.
+    """
+    table = table.where(F.isnotnull(key))
+    table, measured = checkpointed_with(table, size=F.sum(_row_bytes(table)), entries=F.count("*"))
+    if (measured["size"] or 0) <= broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(table), key, how)
+    columns = rows.join(table, key, how).columns
+    if how == "inner":
+        rows = possibly_among(rows, table, key, measured["entries"])
+    rows = staged(rows.withColumn("_place", F.monotonically_increasing_id()))
+    # Keys without an entry are counted too, since one of them may be the hot one.
+    uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
+    in_use = uses.join(table.withColumn("_known", F.lit(True)).hint("merge"), key, "left")
+    in_use = in_use.where(F.col("_known") | (F.col("_uses") > rows_per_task(rows.sparkSession)))
+    joined = join_group_figures(rows, in_use, [key], group_size="_uses", spread_by=["_place"], how=how)
+    return (joined.where("_known") if how == "inner" else joined).select(*map(named, columns))
