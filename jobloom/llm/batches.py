@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
@@ -63,6 +64,37 @@ def map_slices[Tool](
     return mapped.asNondeterministic()(values)
 
 
+def extend_by_slices(
+    rows: DataFrame,
+    source: str,
+    compute: Callable[[pa.Array], pa.RecordBatch],
+    added: pa.Schema,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """Add the ``added`` columns of what ``compute`` gives for slices of ``source``, in place of any of their names.
+
+    Unlike with ``map_slices``, results go back to Spark slice by slice, so they may be much larger than their source.
+    """
+    nested = rows.drop(*added.names).select(F.struct("*").alias("row"))
+
+    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for values in slices(batch["row"].field(source), limit):
+                results = compute(values).select(added.names).cast(added)
+                yield pa.record_batch([batch["row"].slice(done, len(values)), *results.columns], ["row", *added.names])
+                done += len(values)
+        release_memory()
+
+    schema = StructType([*nested.schema, *from_arrow_schema(added)])
+    return nested.mapInArrow(extended, schema).select("row.*", *added.names)
+
+
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """The offsets that bound each list's entries in ``lists.flatten()``. Null is empty."""
+    return np.append(0, pc.list_value_length(lists).fill_null(0).to_numpy().cumsum())
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts or binaries in a row, and the offsets that bound each. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,10 +18,8 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from jobloom.llm.batches import cut_bytes, flat_bytes, per_worker, slices
+from jobloom.llm.batches import cut_bytes, extend_by_slices, flat_bytes, list_bounds, per_worker
 from jobloom.llm.fragments import FragmentEncoder, from_letters, to_letters
 
 # Field numbers and enum values of SentencePiece's ModelProto.
@@ -81,7 +79,7 @@ class _Codec:
         pieces = self._processor.id_to_piece(list(range(len(piece_ranks))))
         self._rank_of = dict(zip(pieces, piece_ranks))
         self._tokens = pa.array(map(from_letters, pieces), pa.large_binary())
-        self._fragments = FragmentEncoder(self._encode_pre_tokens)
+        self._fragments = FragmentEncoder.of_pre_tokens(self._encode_pre_tokens)
 
     def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
         return list(map(self._ranks, pre_tokens, self._processor.encode(pre_tokens, num_threads=1)))
@@ -101,8 +99,7 @@ class _Codec:
         if pieces.null_count:
             raise ValueError("An id to decode is null or not in the vocabulary.")
         data, offsets = flat_bytes(self._tokens.take(pieces))
-        counts = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        return cut_bytes(data, offsets[np.append(0, np.cumsum(counts))])
+        return cut_bytes(data, offsets[list_bounds(id_lists)])
 
 
 class _Step(NamedTuple):
@@ -116,7 +113,11 @@ _DECODING = _Step("ids", _Codec.decode, pa.field("decoded", pa.binary()))
 
 
 class ByteBpe:
-    """A tokenizer for whole tables. A token's id is its rank, and there are no special tokens."""
+    """A tokenizer for whole tables. A token's id is its rank, and there are no special tokens.
+
+    Every row is treated alone and whole, however long or often repeated, and an empty table stays empty. Input
+    columns with the names of the added ones are replaced; all others stay.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         model, piece_ranks = sentencepiece_model(ranks), sorted(ranks.values())
@@ -135,20 +136,12 @@ class ByteBpe:
         return self._extended(documents, _ENCODING, _DECODING)
 
     def _extended(self, rows: DataFrame, *steps: _Step) -> DataFrame:
-        """Ids are larger than their text, so they go back to Spark slice by slice and not batch by batch."""
         codec = per_worker(rows.sparkSession, self._make_codec)
-        rows = rows.drop(*(step.result.name for step in steps))
-        nested = rows.select(F.struct("*").alias("row"))
-
-        def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                done = 0
-                for values in slices(batch["row"].field(steps[0].source)):
-                    part, done = batch.slice(done, len(values)), done + len(values)
-                    for step in steps:
-                        values = step.apply(codec(), values).cast(step.result.type)
-                        part = part.append_column(step.result, values)
-                    yield part
-
-        results = from_arrow_schema(pa.schema(step.result for step in steps))
-        return nested.mapInArrow(extended, StructType([*nested.schema, *results])).select("row.*", *results.names)
+
+        def results(values: pa.Array) -> pa.RecordBatch:
+            columns = {}
+            for step in steps:
+                columns[step.result.name] = values = step.apply(codec(), values)
+            return pa.record_batch(columns)
+
+        return extend_by_slices(rows, steps[0].source, results, pa.schema(step.result for step in steps))

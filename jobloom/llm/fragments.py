@@ -6,18 +6,25 @@ ids of a text are exactly the ids of its fragments in a row.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from jobloom.llm.batches import cut_bytes, flat_bytes, release_memory, slices
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPLIT = regex.compile(SPLIT_PATTERN)
+# Up to here every code point has long been assigned, so all versions of Unicode agree on what is a letter.
+_LAST_SETTLED_CHARACTER = "\u036f"
 
 # What a worker may spend on remembered fragments and their ids.
 MEMO_BYTES = 48 << 20
@@ -53,29 +60,75 @@ def from_letters(piece: str) -> bytes:
     return piece.translate(_TO_BYTES).encode("latin-1")
 
 
-def _fragment_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
+def _fragment_offsets(data: np.ndarray, text_offsets: np.ndarray, joined: np.ndarray | None) -> np.ndarray:
     """Cuts at the ends of texts, after ASCII words and numbers, and before the last blank of a run."""
-    first, second = (np.frombuffer(data.translate(table), np.uint8) for table in (_AS_FIRST, _AS_SECOND))
+    first, second = (np.frombuffer(data.tobytes().translate(table), np.uint8) for table in (_AS_FIRST, _AS_SECOND))
     pairs, cut = first[:-1] & second[1:], np.zeros(len(data) + 1, bool)
     cut[text_offsets] = True
     cut[:-2] |= (pairs == _BEFORE_LAST_BLANK) & ~cut[1:-1]
     cut[1:-1] |= pairs == _AFTER_WORD
+    if joined is not None:
+        before = np.flatnonzero(cut[1:-1])
+        cut[before + 1] = ~joined[data[before], data[before + 1]]
+        cut[text_offsets] = True
     return np.flatnonzero(cut)
 
 
+def _pre_tokens(fragment: str) -> list[str]:
+    """The matches of ``SPLIT_PATTERN``, in letters.
+
+    ``regex`` is faster than the tokenizers' own splitter, but may take a newly assigned code point for a letter.
+    """
+    if fragment.isascii() or max(fragment) <= _LAST_SETTLED_CHARACTER:
+        return [to_letters(match.encode()) for match in _SPLIT.findall(fragment)]
+    return [letters for letters, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(fragment)]
+
+
+def read_tokenizer(path: str) -> str:
+    """A ``tokenizers`` file, which must split texts as ``FragmentEncoder`` expects."""
+    content = Path(path).read_text(encoding="utf-8")
+    settings = json.loads(content)
+    splitter = settings.get("pre_tokenizer") or {}
+    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    added_words = any(not token["special"] for token in settings.get("added_tokens", ()))
+    if not byte_level or splitter.get("add_prefix_space") or settings.get("normalizer") or added_words:
+        raise ValueError(f"{path} is no byte-level tokenizer without normaliser, prefix space and added words.")
+    return content
+
+
 class FragmentEncoder:
-    """Encodes columns of texts. ``encode_pre_tokens`` gives the ids of matches of ``SPLIT_PATTERN``, in letters."""
+    """Encodes columns of texts. ``encode_fragments`` gives a list of ids for each fragment.
 
-    def __init__(self, encode_pre_tokens: Callable[[list[str]], list[list[int]]]):
-        self._encode_pre_tokens = encode_pre_tokens
-        self._split = regex.compile(SPLIT_PATTERN).findall
+    A vocabulary that does not split by ``SPLIT_PATTERN`` passes ``joined``, a 256 x 256 table of the bytes that
+    are neighbours in one of its tokens. Texts are never cut between those.
+    """
+
+    def __init__(self, encode_fragments: Callable[[list[str]], pa.Array], joined: np.ndarray | None = None):
+        self._encode_fragments, self._joined = encode_fragments, joined
         self._memo = _MEMO.empty_table()
 
+    @classmethod
+    def of_pre_tokens(cls, encode_pre_tokens: Callable[[list[str]], list[list[int]]]) -> FragmentEncoder:
+        """For a function that gives the ids of matches of ``SPLIT_PATTERN``, in letters."""
+
+        def encode_fragments(fragments: list[str]) -> pa.Array:
+            matches = list(map(_pre_tokens, fragments))
+            ids = pa.array(encode_pre_tokens(list(chain.from_iterable(matches))), pa.list_(pa.int32()))
+            return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, matches)])), ids.values)
+
+        return cls(encode_fragments)
+
+    @classmethod
+    def of_tokenizer(cls, tokenizer_json: str) -> FragmentEncoder:
+        """For what ``read_tokenizer`` has read. The strings of special tokens are ordinary text."""
+        model = Tokenizer.from_str(tokenizer_json).model
+        return cls.of_pre_tokens(lambda words: [[token.id for token in model.tokenize(word)] for word in words])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that bound each text's. Null is the empty text."""
         release_memory()
         data, text_offsets = flat_bytes(texts)
-        offsets = _fragment_offsets(data.tobytes(), text_offsets)
+        offsets = _fragment_offsets(data, text_offsets, self._joined)
         fragments = cut_bytes(data, offsets).dictionary_encode()
         ids = self._ids_of(fragments.dictionary).take(fragments.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(offsets, text_offsets)].astype(np.int64)
@@ -94,7 +147,5 @@ class FragmentEncoder:
         return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _encoded(self, fragments: pa.Array) -> pa.Array:
-        matches = [self._split(each.decode(errors="replace")) for each in fragments.to_numpy(zero_copy_only=False)]
-        pre_tokens = [to_letters(match.encode()) for match in chain.from_iterable(matches)]
-        ids = pa.array(self._encode_pre_tokens(pre_tokens), pa.list_(pa.int32()))
-        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, matches)])), ids.values)
+        binaries = fragments.to_numpy(zero_copy_only=False)
+        return self._encode_fragments([fragment.decode(errors="replace") for fragment in binaries])

@@ -8,18 +8,16 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from jobloom.llm.batches import cut_bytes, per_worker, release_memory
 from jobloom.llm.expressions import text_or_empty
-from jobloom.llm.fragments import FragmentEncoder, from_letters
+from jobloom.llm.fragments import FragmentEncoder, from_letters, read_tokenizer
 from jobloom.llm.id_ranges import range_ends, range_of
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -94,8 +92,7 @@ class _Packer:
     """A worker's tokenizer, and what it knows about where sentences end."""
 
     def __init__(self, tokenizer_json: str, end_id: int, costs: Costs):
-        model = Tokenizer.from_str(tokenizer_json).model
-        self._encoder = FragmentEncoder(lambda words: [[token.id for token in model.tokenize(word)] for word in words])
+        self._encoder = FragmentEncoder.of_tokenizer(tokenizer_json)
         spelled = {number: piece for piece, number in json.loads(tokenizer_json)["model"]["vocab"].items()}
         tokens = [from_letters(spelled.get(at, "")).decode(errors="replace") for at in range(max(end_id, *spelled) + 1)]
         self._is_stop = np.array([bool(_SENTENCE_END.search(token)) for token in tokens])
@@ -151,18 +148,6 @@ def _stretches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Rec
         yield pa.concat_batches([rows for _, rows in parts])
 
 
-def _read_tokenizer(path: str) -> str:
-    """A ``tokenizers`` file, which must split texts as ``FragmentEncoder`` expects."""
-    content = Path(path).read_text(encoding="utf-8")
-    settings = json.loads(content)
-    splitter = settings.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added_words = any(not token["special"] for token in settings.get("added_tokens", ()))
-    if not byte_level or splitter.get("add_prefix_space") or settings.get("normalizer") or added_words:
-        raise ValueError(f"{path} is no byte-level tokenizer without normaliser, prefix space and added words.")
-    return content
-
-
 def pack(
     documents: DataFrame, tokenizer_path: str, *, end_id: int, costs: Costs = Costs(), range_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -179,7 +164,7 @@ def pack(
     The corpus is cut into ranges of ids with about ``range_bytes`` of text, one task each, and a task
     optimises at most twice that much at a time. Reruns give the same pieces.
     """
-    tokenizer_json = _read_tokenizer(tokenizer_path)
+    tokenizer_json = read_tokenizer(tokenizer_path)
     packer = per_worker(documents.sparkSession, lambda: _Packer(tokenizer_json, end_id, costs))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

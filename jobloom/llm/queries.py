@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import text_list
 from jobloom.llm import byte_bpe, language, licenses, packing, pii, simhash, toxicity, url_filter, vector_search
+from jobloom.llm.main_text import MainTextExtractor
 from jobloom.llm.pii_candidates import KINDS
+from jobloom.llm.token_alignment import TokenAligner, link_counts, with_link_support
 from jobloom.llm.toxicity_training import fit_toxicity_model
 from jobloom.operators.tallies import small_table
+from jobloom.scratch import staged
 from jobloom.sources.tables import spread_if_small
 
 URL_RULES = (
@@ -23,6 +26,7 @@ URL_RULES = (
 )
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 0
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 QUERY_EVERY, NEIGHBOURS = 100, 10
@@ -157,3 +161,21 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_documents(spark, folder)
     identified = language_model(documents).identify(documents)
     return identified.select("doc_id", _language_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two tokenizers group together, and how usual their links are in the corpus."""
+    aligner = TokenAligner(*(_tokenizer_file(name, None) for name in ALIGNED_TOKENIZERS))
+    aligned = aligner.align(read_documents(spark, folder).select("doc_id", "text"), ("n_a", "n_b", "links", "groups"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    linked, links = staged(aligned.select("doc_id", "n_a", "n_b", "links", digest)), F.size("links").cast("long")
+    return with_link_support(linked, link_counts(linked)).select(
+        "doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text, without menus, adverts, comments and the like."""
+    path = f"{folder}/pages.parquet"
+    pages = MainTextExtractor.starter(spark).extract(spread_if_small(spark.read.parquet(path), path))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -146,3 +146,33 @@ def licenses(text, templates, threshold):
         if -unlikeness >= threshold:
             found[name] = max(found.get(name, 0), -unlikeness)
     return found
+
+
+def letter_runs(text):
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-z\u00c0-\u00ff]+", text or "")]
+
+
+def spelling_groups(counts):
+    """Near words by trying every deletion, and every letter replaced by a blank."""
+    near, blanked = {word: set() for word in counts}, {}
+    for word in counts:
+        for at in range(len(word)):
+            blanked.setdefault((word[:at], word[at + 1 :]), set()).add(word)
+    for (before, after), words in blanked.items():
+        for word in words:
+            near[word] |= words - {word}
+            if before + after in counts:
+                near[word].add(before + after)
+                near[before + after].add(word)
+
+    def form(word):
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        return best if counts.get(best, 0) >= 10 * counts[word] else None
+
+    def root(word):
+        return word if form(word) is None else root(form(word))
+
+    return [
+        dict(word=word, form=form(word), root=root(word), n=n, n_near=len(near[word]), form_n=counts.get(form(word)))
+        for word, n in counts.items()
+    ]

@@ -1,27 +1,21 @@
 """Byte-level BPE on SentencePiece, against tiktoken and by round trips."""
 
-import random
+from itertools import batched
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from tokenizers import Tokenizer
 
 from jobloom.llm import fragments, queries
 from jobloom.llm.byte_bpe import ByteBpe, read_ranks
 from tests.llm import plain
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import awkward_texts, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, records, stored_rows
 
 BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
 
 
-def awkward_texts(count):
-    # Made-up strings of everything that makes cutting a text into pre-tokens hard.
-    parts = [*"aZ0é中🍜'.,-_<▁", "'s", "'ll", " ", " ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0"]
-    parts += ["\u2003", "\u3000", "\u0301", "\ufeff", "²", "the", "<|endoftext|>", "<unk>"]
-    draw = random.Random(count)
-    return ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(count)]
-
-
 @pytest.fixture(scope="module")
 def ranks():
     return read_ranks(plain.tokenizer_file(queries.MULTILINGUAL_RANKS))
@@ -56,6 +50,16 @@ def test_awkward_null_repeated_and_long_texts(spark, ranks):
     assert_as_tiktoken(spark, ranks, [*awkward_texts(6000), None, "", (None, "x"), (None, "x"), *long_ones])
 
 
+def test_every_code_point_is_split_as_both_libraries_split_it(spark, ranks):
+    # Planes 4 to 13 are unassigned throughout, and the last two are private.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000), *range(0x40000, 0x110000, 997)]
+    texts = [" ".join(f"a{chr(point)}'s" for point in some) for some in batched(points, 2000)]
+    assert_as_tiktoken(spark, ranks, texts)
+    path = plain.tokenizer_file(queries.PACKING_TOKENIZER)
+    ids, _ = fragments.FragmentEncoder.of_tokenizer(fragments.read_tokenizer(path)).encode(pa.array(texts))
+    assert ids.tolist() == [number for each in Tokenizer.from_file(path).encode_batch(texts) for number in each.ids]
+
+
 def test_forgetting_fragments_changes_nothing(spark, ranks, monkeypatch, configure):
     monkeypatch.setattr(fragments, "MEMO_BYTES", 0)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
