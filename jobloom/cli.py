@@ -53,6 +53,8 @@ OPTIONS = {
     "listing-pages": {"required": True, "help": "the Parquet table of stored listing pages"},
     "detail-pages": {"required": True, "help": "the Parquet table of stored job pages"},
     "every": {"help": "keep running at this interval, such as '1 minute'; by default, stop once caught up"},
+    "quiet-seconds": {"type": int, "default": 0, "help": "leave a file alone until it has not changed for this long"},
+    "merged-csv": {"help": "where to export the merged table; by default jobs_merged_raw.csv in --output"},
 }
 
 
@@ -93,6 +95,11 @@ def _load_json(spark: SparkSession, args: Namespace) -> dict:
     return load.load_json(_landing(spark, args), _output(spark, args)).figures
 
 
+def _merge(spark: SparkSession, args: Namespace) -> dict:
+    """Merge crawl CSV files and JSON exports into one raw table."""
+    return load.merge_sources(_landing(spark, args), _output(spark, args), args.merged_csv).figures
+
+
 def _clean(spark: SparkSession, args: Namespace) -> dict:
     """Clean a raw table or CSV files; write the cleaned table, the salary subset and the quality reports."""
     settings = _rules(spark, args), _output(spark, args), _csv_paths(args)
@@ -153,7 +160,7 @@ def _run_stream(job: streams.StreamJob, args: Namespace, table: str | None) -> d
     if table:
         arrivals = watch_table(job.spark, args.watch, table)
     else:
-        arrivals = Landing.of(job.spark, folder=args.watch).watch(".csv")
+        arrivals = Landing.of(job.spark, folder=args.watch).watch(".csv", quiet_seconds=args.quiet_seconds)
     query = job.start(arrivals, args.every)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress["batchId"]}
@@ -191,6 +198,7 @@ COMMANDS = {
     "load": (_load, ("files", "folder")),
     "audit": (_audit, ("files", "folder")),
     "load-json": (_load_json, ("files", "folder")),
+    "merge": (_merge, ("files", "folder", "no-csv", "merged-csv")),
     "clean": (_clean, ("table", "files", "folder", "rules", *_EXPORTS)),
     "features": (_features, ("input", "rules", "no-csv")),
     "rebuild": (_rebuild, ("files", "folder", "rules", *_EXPORTS)),
@@ -201,7 +209,7 @@ COMMANDS = {
     "train": (_train, ("input",)),
     "store-model": (_store_model, ("input",)),
     "score": (_score, ("input", "model")),
-    "stream-files": (_stream_files, ("watch", "rules", "every")),
+    "stream-files": (_stream_files, ("watch", "rules", "every", "quiet-seconds")),
     "stream-urls": (_stream_urls, ("watch", "every")),
     "stream-best-records": (_stream_best_records, ("watch", "rules", "every")),
     "stream-calls": (_stream_calls, ("watch", "every")),

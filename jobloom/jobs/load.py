@@ -5,46 +5,62 @@ The files are real ones, or the rows of a table of file_name and content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import text_list
 from jobloom.jobs.result import JobResult
 from jobloom.plans import normalize
 from jobloom.schemas import RAW_COLUMNS
-from jobloom.scratch import checkpointed_with, staged
+from jobloom.scratch import staged
+from jobloom.session import run_together
 from jobloom.sources import csv_records, json_records
 from jobloom.sources.landing import Landing
 from jobloom.sources.tables import OutputFolder
 
-RAW_RECORDS = "raw_records"
+RAW_RECORDS, MERGED_RECORDS = "raw_records", "merged_records"
+QUARANTINED_RECORDS, QUARANTINED_FILES = "quarantined_records", "quarantined_files"
 ORIGIN_COLUMNS = ("file_name", "record_no", "source", "crawl_date")
 OTHER_FIELDS = "other_fields"
 TOO_MANY_FIELDS = "too many fields"
 
 
+def _with_reason(records: DataFrame) -> DataFrame:
+    """Add why a record's fields cannot be assigned to columns; null if they can."""
+    headless = ~F.arrays_overlap(F.array_compact("header"), text_list(RAW_COLUMNS))
+    reason = F.when(csv_records.is_overlong(), TOO_MANY_FIELDS).when(headless, "no known column")
+    return records.withColumn("reason", reason)
+
+
+def _raw_records(records: DataFrame, extras: Mapping[str, str], *last: Column) -> DataFrame:
+    columns = {**{name: name for name in RAW_COLUMNS}, **extras}
+    loadable = normalize.with_origin(records).where(~csv_records.is_overlong())
+    return csv_records.with_named_fields(loadable, columns, *ORIGIN_COLUMNS, last=last)
+
+
 def load_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
     """Merge the CSV files among ``files`` into ``raw_records``, every field as text and unknown columns last.
 
     Fields that cannot be assigned to columns go to ``quarantined_records``, with a ``reason``. A record with more
     fields than its header is only there. One whose header has no known name, as in a file that lacks its header,
     also leaves an empty raw record.
+
+    A first reading keeps only those records and each file's first, which tell the columns. The second is written.
     """
-    overlong, headless = csv_records.is_overlong(), ~F.arrays_overlap(F.array_compact("header"), text_list(RAW_COLUMNS))
-    reason, seen = F.when(overlong, TOO_MANY_FIELDS).when(headless, "no known column"), Observation()
+    records, seen = csv_records.read_records(files), Observation()
     loadable = ~F.col("reason").eqNullSafe(TOO_MANY_FIELDS)
-    figures = F.count_if(loadable).alias("loaded_records"), F.count("reason").alias("quarantined_records")
-    records = staged(csv_records.read_records(files).withColumn("reason", reason).observe(seen, *figures))
+    figures = F.count_if(loadable).alias("loaded_records"), F.count("reason").alias(QUARANTINED_RECORDS)
+    notable = staged(_with_reason(records).observe(seen, *figures).where("reason IS NOT NULL OR record_no = 1"))
 
     def accepted() -> DataFrame:
-        reserved = (*ORIGIN_COLUMNS, "row_id", OTHER_FIELDS)
-        extras, left_over = csv_records.extra_columns(records.where(F.isnull("reason")), RAW_COLUMNS, reserved)
-        columns = {**{name: name for name in RAW_COLUMNS}, **extras}
-        others = csv_records.fields_beyond(columns).alias(OTHER_FIELDS)
-        rows = normalize.with_origin(records.where(loadable))
-        return csv_records.with_named_fields(rows, columns, *ORIGIN_COLUMNS, last=[others] if left_over else [])
-
-    tables = output.write_all({RAW_RECORDS: accepted, "quarantined_records": lambda: records.dropna(subset="reason")})
+        headed = notable.where("record_no = 1").where(F.arrays_overlap("header", text_list(RAW_COLUMNS)))
+        extras, left_over = csv_records.extra_columns(headed, RAW_COLUMNS, (*ORIGIN_COLUMNS, "row_id", OTHER_FIELDS))
+        others = csv_records.fields_beyond([*RAW_COLUMNS, *extras]).alias(OTHER_FIELDS)
+        return _raw_records(records, extras, *[others] * left_over)
+
+    tables = output.write_all({RAW_RECORDS: accepted, QUARANTINED_RECORDS: lambda: notable.dropna(subset="reason")})
     return JobResult(tables[RAW_RECORDS], seen.get)
 
 
@@ -58,15 +74,39 @@ def audit_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
 
 def load_json(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
     """Load the JSON exports among ``files`` into ``json_records``; invalid ones go to ``quarantined_files``."""
-    parsed, figures = checkpointed_with(
-        json_records.read_objects(files),
-        loaded_files=F.count_if((F.col("record_no") == 1) & F.isnotnull("objects")),
-        quarantined_files=F.count_if(F.isnull("objects")),
-    )
+    exports, valid = json_records.JsonExports(files), F.col("valid")
+    figures = exports.verdicts.agg(F.count_if(valid).alias("loaded_files"), F.count_if(~valid).alias(QUARANTINED_FILES))
+    tables = output.write_all({"json_records": exports.records, QUARANTINED_FILES: exports.unreadable_files})
+    return JobResult(tables["json_records"], figures.first().asDict())
+
+
+def merge_sources(files: Landing | DataFrame, output: OutputFolder, csv_path: str | None = None) -> JobResult:
+    """Bring the records of CSV files and JSON exports into one table, ``merged_records``, that cleaning can read.
+
+    It has the origin, the ``file_format``, the raw columns as text and job_url, and is exported to ``csv_path``.
+    ``records_per_crawl`` counts it by source and crawl time. What cannot be read is quarantined as when loading.
+    """
+    exports = json_records.JsonExports(files)
+    records = csv_records.read_records(files, required=exports.verdicts.isEmpty())
+
+    def merged() -> DataFrame:
+        of_json = normalize.with_origin(json_records.as_raw_records(exports.records()))
+        both = _raw_records(records, {}).unionByName(of_json, allowMissingColumns=True)
+        file_format = F.substring_index("file_name", ".", -1).alias("file_format")
+        return both.select("file_name", "record_no", file_format, "source", "crawl_date", *RAW_COLUMNS, "job_url")
+
     tables = output.write_all(
         {
-            "json_records": lambda: json_records.typed_records(parsed),
-            "quarantined_files": lambda: json_records.unreadable_files(parsed),
+            MERGED_RECORDS: merged,
+            QUARANTINED_RECORDS: lambda: _with_reason(records).dropna(subset="reason"),
+            QUARANTINED_FILES: exports.unreadable_files,
         }
     )
-    return JobResult(tables["json_records"], figures)
+    per_crawl = tables[MERGED_RECORDS].groupBy("source", "crawl_date").agg(F.count("*").alias("records"))
+    *counts, _, _ = run_together(
+        output.spark,
+        *(table.count for table in tables.values()),
+        lambda: output.write("records_per_crawl", per_crawl),
+        lambda: output.export_csv(tables[MERGED_RECORDS], csv_path or output.table_path("jobs_merged_raw.csv")),
+    )
+    return JobResult(tables[MERGED_RECORDS], dict(zip(tables, counts)))

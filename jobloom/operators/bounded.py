@@ -8,6 +8,8 @@ ROWS_PER_TASK = "spark.jobloom.rowsPerTask"
 BROADCAST_BYTES = "spark.jobloom.broadcastBytes"
 MODEL_CATEGORIES = "spark.jobloom.modelCategories"
 WHOLE_FILE_BYTES = "spark.jobloom.wholeFileBytes"
+EXTRA_CSV_COLUMNS = "spark.jobloom.extraCsvColumns"
+INLINE_RULES = "spark.jobloom.inlineRules"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -25,6 +27,16 @@ def whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 << 20)))
 
 
+def extra_csv_columns(spark: SparkSession) -> int:
+    """How many unknown CSV header names become columns of their own. The fields of any others share one."""
+    return int(spark.conf.get(EXTRA_CSV_COLUMNS, "500"))
+
+
+def inline_rules(spark: SparkSession) -> int:
+    """How many phrases a rule table may have to be a constant of the plan. A larger one is searched by an index."""
+    return int(spark.conf.get(INLINE_RULES, "1000"))
+
+
 def model_categories(spark: SparkSession) -> int:
     """How many category values a model may have. Every process holds the model, so more of them need more memory."""
     return int(spark.conf.get(MODEL_CATEGORIES, "250000"))

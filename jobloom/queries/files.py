@@ -32,6 +32,11 @@ def load_json_records(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_json(_files(spark, folder), scratch_output(spark, "load")).table
 
 
+def merge_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the CSV files and the JSON exports into one raw table, so that the postings of both reach cleaning."""
+    return load.merge_sources(_files(spark, folder), scratch_output(spark, "merge")).table
+
+
 def files_to_features(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild everything from the CSV files, and return the cleaned postings with their skill features."""
     rules = RuleBook.from_folder(spark, folder)

@@ -7,27 +7,57 @@ regular expressions inside the JVM, and each file's own header says which field
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import empty_to_null, let, text_list
-from jobloom.operators.bounded import collect_at_most, whole_file_bytes
-from jobloom.operators.joins import join_group_figures
-from jobloom.operators.ranking import with_running_total
-from jobloom.scratch import checkpointed
+from jobloom.operators.bounded import collect_at_most, extra_csv_columns
 from jobloom.sources.landing import Landing, with_suffix
+from jobloom.sources.pieces import Summary, Syntax
 
-# Only so many unknown header names become columns of their own; the fields of the others share one.
-MAX_EXTRA_COLUMNS = 500
 MAX_DIFFERENT_HEADERS = 1_000
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+# The same grammar, but only for finding ends: a quote opens at the start of a field and is plain text elsewhere.
+_UP_TO_LINE_END = re.compile(rf'(?:[^"\n]++|(?<=[^,\n])"|"{_QUOTED}")*+'.encode())
+_HEADER_BYTES = 4096
+
+
+def _record_ends(text: bytes) -> Iterator[tuple[int, bool]]:
+    """The offset after each record that a line end closes, and whether it is more than an empty line."""
+    start = 0
+    while text.startswith(b"\n", end := _UP_TO_LINE_END.match(text, start).end()):
+        yield end + 1, not text.startswith((b"\n", b"\r\n"), start)
+        start = end + 1
+
+
+def _summarise(text: bytes, quoted: bool) -> Summary:
+    records = end = 0
+    for end, is_filled in _record_ends(b'"' * quoted + text):
+        records += is_filled
+    return Summary(int(end - quoted < len(text)), records, end - quoted)
+
+
+def _header(file: pa.NativeFile) -> bytes:
+    """A file's start, up to the end of its first record."""
+    size = _HEADER_BYTES
+    while True:
+        text = file.read_at(size, 0).removeprefix(BOM_UTF8)
+        end = next((end for end, is_filled in _record_ends(text) if is_filled), None)
+        if end or size >= file.size():
+            return text[:end]
+        size *= 4
+
+
+CSV = Syntax(".csv", b"\n", _summarise, _header)
 
 
 def _fields(record: Column) -> Column:
@@ -43,74 +73,36 @@ def _fields(record: Column) -> Column:
 
 
 def split_records(files: DataFrame, *, headers: bool = False) -> DataFrame:
-    """One row per data record of the .csv files: file_name, record_no, the file's ``header`` and the ``fields``.
+    """One row per data record of .csv files or their pieces: file_name, record_no, ``header`` and ``fields``.
 
     With ``headers``, every file, even an empty one, also has its header as record 0.
     """
-    records = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
+    records, skipped = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), ""), F.col("skipped")
+    record_no = (F.coalesce("place", F.lit(0)) + F.greatest(skipped - 1, F.lit(0))).alias("record_no")
     return (
-        with_suffix(files, ".csv")
-        .select("file_name", records.alias("records"))
+        with_suffix(files, CSV.suffix)
+        .select("file_name", skipped, records.alias("records"))
         .withColumn("header", F.coalesce(_fields(F.get("records", 0)), F.array()))
         # The outer form keeps the optimizer from splitting each file a second time to see whether it is empty.
-        .select("file_name", "header", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
-        .where(F.col("record_no") >= (0 if headers else 1))
-        .select("file_name", "record_no", "header", _fields(F.col("record")).alias("fields"))
+        .select("file_name", skipped, "header", F.posexplode_outer("records").alias("place", "record"))
+        .where((F.col("place") > 0) | F.lit(headers) & (skipped == 0))
+        .select("file_name", record_no, "header", _fields(F.col("record")).alias("fields"))
     )
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """As ``split_records`` with headers, but from ``Landing.lines``, so that no task has to see a whole file.
+def read_records(source: Landing | DataFrame, *, headers: bool = False, required: bool = True) -> DataFrame:
+    """``split_records`` for real files, or for a table of file_name and content.
 
-    Whether a line ends inside quotes depends on the lines before it. Each line is therefore tried
-    both ways. It either ends the same in both, which makes it an anchor, or it keeps or flips the
-    state. Counting flips since the last anchor then tells where the records end.
+    Where one is ``required``, it is an error if there is no CSV file.
     """
-    lines = checkpointed(lines)
-    opens, stays_open = (text.rlike(_ENDS_IN_QUOTES) for text in (F.col("line"), F.concat(F.lit('"'), "line")))
-    marks = lines.select(
-        "file_name",
-        "position",
-        opens.alias("opens"),
-        (opens == stays_open).alias("anchor"),
-        F.col("line").isin("", "\r").alias("blank"),
-    )
-
-    def counting(rows: DataFrame, name: str, condition: Column, *within: str) -> DataFrame:
-        counted = with_running_total(rows, ["file_name", *within], ["position"], condition.cast("int"))
-        return counted.withColumnRenamed("running", name)
-
-    marks = counting(counting(marks, "anchors", F.col("anchor")), "flips", F.col("opens"), "anchors")
-    ends_record = F.col("flips") % 2 == 0
-    marks = counting(marks.where(~(ends_record & F.col("blank"))), "ended", ends_record)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
-    records = checkpointed(
-        lines.join(marks, ["file_name", "position"])
-        .groupBy("file_name", "total", (F.col("ended") - ends_record.cast("int")).alias("record_no"))
-        .agg(F.regexp_extract(F.concat(text, F.lit("\n")), _RECORD, 1).alias("record"))
-    ).select("file_name", "total", "record_no", _fields(F.col("record")).alias("fields"))
-
-    headers = records.where(F.col("record_no") == 0).select("file_name", "total", F.col("fields").alias("header"))
-    numbered = records.drop("total")
-    headed = join_group_figures(numbered, headers, ["file_name"], group_size="total", spread_by=["record_no"])
-    return headed.select("file_name", "record_no", "header", "fields")
-
-
-def read_records(source: Landing | DataFrame, *, headers: bool = False) -> DataFrame:
-    """``split_records`` for real files, or for a table of file_name and content. Fails if there is no CSV file."""
     if isinstance(source, DataFrame):
-        if with_suffix(source, ".csv").isEmpty():
+        if required and with_suffix(source, CSV.suffix).isEmpty():
             raise FileNotFoundError("There is no .csv file in the table of files.")
         return split_records(source, headers=headers)
-    if not source.has_files(".csv"):
+    files = source.listing(CSV.suffix)
+    if required and files.isEmpty():
         raise FileNotFoundError(f"There is no .csv file among the inputs in {source.root}.")
-    limit = whole_file_bytes(source.spark)
-    small, large = source.files(".csv", limit), source.lines(".csv", limit)
-    records = split_records(small.union(source.empty_files(".csv")) if headers else small, headers=headers)
-    if large.isEmpty():
-        return records
-    return records.union(_assemble_records(large).where(F.col("record_no") >= (0 if headers else 1)))
+    return split_records(source.pieces(files, CSV), headers=headers)
 
 
 def header_names(records: DataFrame) -> list[str]:
@@ -143,18 +135,19 @@ def with_named_fields(
 def extra_columns(records: DataFrame, known: Sequence[str], reserved: Iterable[str]) -> tuple[dict[str, str], bool]:
     """The header names beyond ``known`` that get a column, and whether any are left over.
 
-    They are those that most records have, sorted, each with a column name that clashes with no other.
+    They are those that most of these records have, sorted, each with a column name that clashes with no other.
     """
     names = records.select(F.explode(F.array_except("header", text_list(known))).alias("name")).dropna()
-    commonest = names.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_EXTRA_COLUMNS + 1)
+    limit = extra_csv_columns(records.sparkSession)
+    commonest = names.groupBy("name").count().orderBy(F.desc("count"), "name").take(limit + 1)
     taken, extras = {name.lower() for name in (*known, *reserved)}, {}
-    for name, _ in sorted(commonest[:MAX_EXTRA_COLUMNS]):
+    for name, _ in sorted(commonest[:limit]):
         column = name
         while column.lower() in taken:
             column = f"extra_{column}"
         taken.add(column.lower())
         extras[name] = column
-    return extras, len(commonest) > MAX_EXTRA_COLUMNS
+    return extras, len(commonest) > limit
 
 
 def fields_beyond(names: Iterable[str]) -> Column:

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import let
-from jobloom.operators.bounded import whole_file_bytes
-from jobloom.operators.joins import join_group_figures
-from jobloom.operators.ranking import with_running_total
-from jobloom.schemas import JSON_RECORD_COLUMNS, ddl
+from jobloom.functions.columns import empty_to_null, let
+from jobloom.schemas import JSON_RECORD_COLUMNS, RAW_COLUMNS, ddl
 from jobloom.scratch import checkpointed
 from jobloom.sources.landing import Landing, with_suffix
+from jobloom.sources.pieces import Summary, Syntax
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_BLANKS = r"[ \t\r\n]*+"
+_ESCAPE = re.compile(rb"\\.", re.DOTALL)
+
+
+def _summarise(text: bytes, quoted: bool) -> Summary:
+    data = np.frombuffer(_ESCAPE.sub(b"  ", text), np.uint8)
+    quotes, braces = np.flatnonzero(data == ord('"')), np.flatnonzero((data == ord("{")) | (data == ord("}")))
+    braces = braces[np.searchsorted(quotes, braces) % 2 == quoted]
+    closes = data[braces] == ord("}")
+    nesting = np.where(closes, -1, 1).cumsum()
+    lowest = nesting[closes].min(initial=len(braces))
+    ends = braces[closes & (nesting == lowest)] + 1
+    return Summary((len(quotes) + quoted) % 2, len(ends), ends.max(initial=0), lowest, len(braces) - 2 * closes.sum())
+
+
+JSON = Syntax(".json", b"}", _summarise, opening=lambda _: b"[{}", closing=b"]", must_balance=True)
 
 
 def _objects(content: Column) -> Column:
@@ -35,76 +50,8 @@ def _objects(content: Column) -> Column:
     return let(F.from_json(wrapped, f"array<array<struct<{members}>>>", _STRICT_JSON), checked)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per .json file: file_name, the ``record_no`` of its first object, and ``objects``, null if invalid."""
-    first = F.lit(1).cast("long").alias("record_no")
-    return with_suffix(files, ".json").select("file_name", first, _objects(F.col("content")).alias("objects"))
-
-
-def _assemble_objects(pieces: DataFrame) -> DataFrame:
-    """As ``parse_files``, but from the texts between closing braces, and with a row per object of a valid file.
-
-    Running counts of quotes and then of braces tell which brace ends an object, so no task has to see a whole file.
-    """
-    pieces = checkpointed(pieces)
-    unescaped = F.concat(F.regexp_replace("line", r"(?s)\\.", ""), F.lit("}"))
-
-    def opened(text: Column) -> Column:
-        bare = F.regexp_replace(text, '"[^"]*+"?', "")
-        return F.regexp_count(bare, F.lit(r"\{")) - F.regexp_count(bare, F.lit("}"))
-
-    def counting(rows: DataFrame, name: str, amount: Column) -> DataFrame:
-        return with_running_total(rows, ["file_name"], ["position"], amount).withColumnRenamed("running", name)
-
-    marks = pieces.select(
-        "file_name",
-        "position",
-        F.regexp_count(unescaped, F.lit('"')).alias("own_quotes"),
-        F.array(opened(unescaped), opened(F.concat(F.lit('"'), unescaped))).alias("opened"),
-    )
-    marks = counting(marks, "quotes", F.col("own_quotes"))
-    marks = counting(marks, "depth", F.get("opened", ((F.col("quotes") - F.col("own_quotes")) % 2).cast("int")))
-    closes = ((F.col("depth") == 0) & (F.col("quotes") % 2 == 0)).cast("int")
-    parts = (
-        pieces.join(counting(marks, "closed", closes), ["file_name", "position"])
-        .groupBy("file_name", "file_bytes", "total", (F.col("closed") - closes + 1).alias("record_no"))
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "}").alias("text"),
-            F.sum(F.col("line_bytes") + 1).alias("bytes"),
-        )
-    )
-    return _all_or_nothing(checkpointed(parts.withColumn("objects", _objects(_as_array())).drop("text")))
-
-
-def _as_array() -> Column:
-    """A part of a file as a whole array: an object with what precedes it, or what follows the last object."""
-    text, is_first, is_tail = F.col("text"), F.col("record_no") == 1, F.col("record_no") > F.col("total")
-    start = (
-        F.when(is_first, text)
-        .when(is_tail & text.rlike(rf"\A{_BLANKS}\]"), F.concat(F.lit("["), text))
-        .when(~is_tail & text.rlike(rf"\A{_BLANKS},"), F.regexp_replace(text, rf"\A{_BLANKS},", "["))
-    )
-    return F.when(is_tail, start).otherwise(F.concat(start, F.lit("}]")))
-
-
-def _all_or_nothing(parts: DataFrame) -> DataFrame:
-    # A brace was counted after every piece. That is one too many, less any byte order mark, unless one ends the file.
-    ends_well = (F.sum("bytes") - F.max("file_bytes")).isin(1, -2)
-    valid = F.every(F.isnotnull("objects")) & ends_well & (F.max("record_no") > F.max("total"))
-    verdicts = parts.groupBy("file_name").agg(valid.alias("valid"), F.count("*").alias("parts"))
-    judged = join_group_figures(parts, verdicts, ["file_name"], group_size="parts", spread_by=["record_no"])
-    kept = judged.where(F.col("valid") | (F.col("record_no") == 1))
-    return kept.select("file_name", "record_no", F.when(F.col("valid"), F.col("objects")).alias("objects"))
-
-
-def read_objects(source: Landing | DataFrame) -> DataFrame:
-    """``parse_files`` for real files, of which large ones are read by many tasks, or for a table of files."""
-    if isinstance(source, DataFrame):
-        return parse_files(source)
-    limit = whole_file_bytes(source.spark)
-    parsed = parse_files(source.files(".json", limit).union(source.empty_files(".json")))
-    large = source.lines(".json", limit, separator="}")
-    return parsed if large.isEmpty() else parsed.union(_assemble_objects(large))
+def _parsed(pieces: DataFrame) -> DataFrame:
+    return with_suffix(pieces, JSON.suffix).select("file_name", "skipped", _objects(F.col("content")).alias("objects"))
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -116,13 +63,46 @@ def _typed(name: str, kind: str) -> Column:
     return F.when(right_type, value).alias(name)
 
 
-def typed_records(parsed: DataFrame) -> DataFrame:
-    """One row per object of the valid files: file_name, record_no and the known members."""
-    objects = parsed.select("file_name", "record_no", F.posexplode("objects").alias("place", "object"))
-    record_no = (F.col("record_no") + F.col("place")).alias("record_no")
-    return objects.select("file_name", record_no, *(_typed(name, kind) for name, kind in JSON_RECORD_COLUMNS.items()))
+class JsonExports:
+    """The .json files among real files, or in a table of file_name and content.
 
+    A file gives records only if all of it is valid. So it is read twice, rather than kept somewhere meanwhile.
+    """
 
-def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The file_name of every file that is not valid."""
-    return parsed.where(F.col("objects").isNull()).select("file_name")
+    def __init__(self, source: Landing | DataFrame):
+        self._source = source
+        self._listing = source.listing(JSON.suffix) if isinstance(source, Landing) else None
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """Each file_name, and whether that file is ``valid``."""
+        pieces = self._source if self._listing is None else self._source.pieces(self._listing, JSON)
+        return checkpointed(_parsed(pieces).groupBy("file_name").agg(F.every(F.isnotnull("objects")).alias("valid")))
+
+    def unreadable_files(self) -> DataFrame:
+        """The file_name of every file that is not valid."""
+        return self.verdicts.where("NOT valid").select("file_name")
+
+    def records(self) -> DataFrame:
+        """One row per object of the valid files: file_name, record_no and the known members."""
+        pieces, skipped = self._source, F.col("skipped")
+        if self._listing is not None:
+            valid = self._listing.join(self.unreadable_files().hint("merge"), "file_name", "left_anti")
+            pieces = self._source.pieces(checkpointed(valid), JSON)
+        objects = _parsed(pieces).select("file_name", skipped, F.posexplode_outer("objects").alias("place", "object"))
+        record_no = (F.greatest(skipped, F.lit(1)) + F.col("place")).alias("record_no")
+        members = (_typed(name, kind) for name, kind in JSON_RECORD_COLUMNS.items())
+        return objects.where(F.col("place") >= F.least(skipped, F.lit(1))).select("file_name", record_no, *members)
+
+
+def as_raw_records(records: DataFrame) -> DataFrame:
+    """JSON records in the shape of crawled ones: file_name, record_no, the raw columns as text, and job_url."""
+    has_range = F.isnotnull("salary_min") | F.isnotnull("salary_max")
+    columns = {
+        **{name: F.col(name) if name in JSON_RECORD_COLUMNS else F.lit(None) for name in (*RAW_COLUMNS, "job_url")},
+        **{end: F.when(has_range, F.col(end)).otherwise(F.col("salary_avg")) for end in ("salary_min", "salary_max")},
+        "tech_stack": F.array_join("skills_extracted", ", "),
+        "currency": F.col("salary_currency"),
+    }
+    texts = (empty_to_null(value.cast("string")).alias(name) for name, value in columns.items())
+    return records.select("file_name", "record_no", *texts)

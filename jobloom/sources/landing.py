@@ -1,37 +1,55 @@
-"""The files of a landing folder, as rows of ``file_name`` and ``content``."""
+"""The files of a landing folder: which there are, and their text in pieces that fit a task."""
 
 from __future__ import annotations
 
 import os.path
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from jobloom.scratch import scratch_folder
-from jobloom.sources import storage
-from jobloom.sources.tables import ANY_FILE_AGE
+from jobloom.operators.joins import look_up
+from jobloom.scratch import checkpointed, checkpointed_with
+from jobloom.sources import direct, pieces, storage
+from jobloom.sources.pieces import Syntax
 
-MAX_FILES_PER_BATCH = 10_000
+FILES_PER_BATCH = 100_000
 
+_ENTRIES = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "modified": pa.int64()})
+_ENTRIES_PER_BATCH = 10_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_HIDDEN_FILE = re.compile(r"/(?=[._][^/]*$)")
+
+
+def _entries_of(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted files and the visible folders at, or directly below, some paths."""
+    found = (
+        (path, entry.is_file, entry.size, (entry.mtime_ns or 0) // 10**9)
+        for batch in batches
+        for parent in batch["path"].to_pylist()
+        for path, entry in direct.entries(parent)
+        if (path.endswith(suffix) if entry.is_file else not entry.base_name.startswith((".", "_")))
+    )
+    for some in batched(found, _ENTRIES_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), _ENTRIES)
 
 
 @dataclass(frozen=True)
 class Landing:
     """Real files to read. A file is named by its path from ``root``, so that names are unique.
 
-    Folders whose names start with a dot or an underscore hold unfinished work and are passed over.
+    A file counts whatever its name starts with, but folders whose names start with a dot or an underscore hold
+    unfinished work and are passed over. Executors list the folders and read the files. In a store that Arrow cannot
+    open, Spark's own reader takes over: it reads each file in one task, and a name that it would skip is an error.
     """
 
     spark: SparkSession
     paths: Sequence[str]
     root: str
-    _readable: dict[str, tuple[list[str], str]] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, *, files: Sequence[str] = (), folder: str | None = None) -> Landing:
@@ -46,88 +64,70 @@ class Landing:
         root = storage.qualified(spark, folder)
         return cls(spark, [root], root)
 
-    def _sources(self, suffix: str) -> tuple[list[str], str]:
-        """The paths to scan, and the folder of copies among them.
-
-        Spark refuses files whose own names start with a dot or an underscore, so those are read from copies.
-        """
-        if suffix not in self._readable:
-            if self.paths == [self.root]:
-                visible, hidden = self.paths, storage.hidden_files(self.spark, self.root, suffix)
-            else:
-                hidden = [path for path in self.paths if _HIDDEN_FILE.search(path) and path.endswith(suffix)]
-                visible = sorted(set(self.paths) - set(hidden))
-            folder = scratch_folder(self.spark, "landing")
-            copies = [folder + _HIDDEN_FILE.sub("/=", path.removeprefix(self.root)) for path in hidden]
-            for path, copy in zip(hidden, copies):
-                storage.copy_file(self.spark, path, copy)
-            self._readable[suffix] = [*visible, *copies], folder
-        return self._readable[suffix]
-
-    def _scan(self, suffix: str, **options) -> DataFrame:
-        patterns = [storage.literal(path) for path in self._sources(suffix)[0]]
-        return self.spark.read.text(patterns, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, **options)
-
-    def _file_name(self, suffix: str, uri: str = "_metadata.file_path") -> Column:
-        # Spark writes a local path with one slash or with three.
-        path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([a-z0-9]+):///", "$1:/")
-        copies = self._sources(suffix)[1]
-        of_copy = F.regexp_replace(F.substr(path, F.lit(len(copies) + 2)), r"(^|/)=([^/]*)\z", "$1$2")
-        own = F.substr(path, F.lit(len(self.root.rstrip("/")) + 2))
-        return F.when(path.startswith(copies), of_copy).otherwise(own).alias("file_name")
-
-    def has_files(self, suffix: str) -> bool:
-        """Whether any file, even an empty one, ends in ``suffix``."""
-        scan = self._scan(suffix)
-        return not scan.isEmpty() or bool(scan.inputFiles())
-
-    def files(self, suffix: str, max_bytes: int) -> DataFrame:
-        """file_name and content of the files that end in ``suffix`` and have from 1 to ``max_bytes`` bytes."""
-        scan = self._scan(suffix, wholetext=True).where(F.col("_metadata.file_size") <= max_bytes)
-        return scan.select(self._file_name(suffix), F.make_valid_utf8("value").alias("content"))
-
-    def empty_files(self, suffix: str) -> DataFrame:
-        """file_name and content of the files without a byte: those that the listing has and no scan shows."""
-        patterns = [storage.literal(path) for path in self._sources(suffix)[0]]
+    @cached_property
+    def _is_direct(self) -> bool:
+        return direct.can_reach(self.paths[0])
+
+    def listing(self, suffix: str) -> DataFrame:
+        """The files that end in ``suffix`` now: file_name, path, size, and when they were ``modified`` in Unix time."""
+        found = self._walked(suffix) if self._is_direct else checkpointed(self._scanned(suffix).drop("content"))
+        file_name = F.substr("path", F.lit(len(self.root.rstrip("/")) + 2)).alias("file_name")
+        return found.select(file_name, "path", "size", "modified")
+
+    def _walked(self, suffix: str) -> DataFrame:
+        """One job for each depth of folders, whose tasks share the folders of that depth."""
+        parents, count, levels = self.spark.createDataFrame(pa.table({"path": self.paths})), len(self.paths), []
+        while count:
+            dealt = parents.repartition(min(count, self.spark.sparkContext.defaultParallelism))
+            listed = dealt.mapInArrow(partial(_entries_of, suffix), from_arrow_schema(_ENTRIES))
+            level, seen = checkpointed_with(listed, folders=F.count_if(~F.col("is_file")))
+            parents, count = level.where("NOT is_file").select("path"), seen["folders"]
+            levels.append(level.where("is_file"))
+        return reduce(DataFrame.union, levels)
+
+    def _scanned(self, suffix: str) -> DataFrame:
+        """The files that have any content, by Spark's own reader."""
+        if self.paths == [self.root]:
+            hidden = storage.hidden_files(self.spark, self.root, suffix)
+        else:
+            hidden = [path for path in self.paths if path.endswith(suffix) and path.rpartition("/")[2][0] in "._"]
+        if hidden:
+            raise OSError(f"Spark skips a name like that of {hidden[0]}, and Arrow cannot open its store. Rename it.")
+        patterns = list(map(storage.literal, self.paths))
         scan = self.spark.read.load(patterns, "binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        unseen = listed.select(self._file_name(suffix, "uri")).subtract(scan.select(self._file_name(suffix)))
-        return unseen.withColumn("content", F.lit(""))
-
-    def lines(self, suffix: str, above_bytes: int, separator: str = "\n") -> DataFrame:
-        """file_name, an ordering ``position`` and ``line`` of the larger files, each read by many tasks.
-
-        ``line_bytes`` and ``file_bytes`` are the sizes as stored.
-        """
-        scan = self._scan(suffix, lineSep=separator).where(F.col("_metadata.file_size") > above_bytes)
-        return scan.select(
-            self._file_name(suffix),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-            F.make_valid_utf8("value").alias("line"),
-            F.octet_length("value").alias("line_bytes"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-        )
-
-    def watch(self, suffix: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-        """A stream of the ``root`` and ``path`` of each file that lands, however old it is; see ``of_arrivals``.
-
-        A name that starts with a dot or an underscore marks a file that is still being written.
-        """
-        limit = min(files_per_batch, MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.options(maxFilesPerTrigger=limit, pathGlobFilter=f"*{suffix}", **ANY_FILE_AGE)
-        schema = "path string, modificationTime timestamp, length long, content binary"
-        scan = reader.load(storage.literal(self.root), "binaryFile", schema, recursiveFileLookup=True)
-        return scan.select(F.lit(self.root).alias("root"), "path")
+        return scan.withColumns({"size": F.col("length"), "modified": F.unix_seconds("modificationTime")})
 
-    @classmethod
-    def of_arrivals(cls, batch: DataFrame) -> Landing | None:
-        """The files in one batch of ``watch``, if there are any."""
-        rows = batch.take(MAX_FILES_PER_BATCH)
-        return cls(batch.sparkSession, [row["path"] for row in rows], rows[0]["root"]) if rows else None
+    def pieces(self, files: DataFrame, syntax: Syntax) -> DataFrame:
+        """file_name, ``skipped`` and ``content`` of the pieces of some files of a ``listing``; see ``Syntax``."""
+        if self._is_direct:
+            read = pieces.read_ranges(pieces.record_ranges(files, syntax), syntax)
+        else:
+            oldest = F.timestamp_seconds(F.lit(files.agg(F.min("modified")).first()[0]).cast("long"))
+            recent = self._scanned(syntax.suffix).where(F.col("modificationTime") >= oldest)
+            read = look_up(recent, files.selectExpr("path", "file_name", "0L AS skipped"), "path")
+        return read.select("file_name", "skipped", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+
+    def watch(self, suffix: str, files_per_batch: int = FILES_PER_BATCH, quiet_seconds: int = 0) -> Watch:
+        """The arrivals of a stream that takes each file that lands here, however old it is."""
+        return Watch(self, suffix, files_per_batch, quiet_seconds)
+
+
+@dataclass(frozen=True)
+class Watch:
+    """A watched folder. About ``files_per_batch`` files are committed together.
+
+    A file that has changed within the last ``quiet_seconds`` may be half written, and waits for a later look.
+    """
+
+    landing: Landing
+    suffix: str
+    files_per_batch: int
+    quiet_seconds: int
 
 
 def with_suffix(files: DataFrame, suffix: str) -> DataFrame:
-    """The files whose names end in ``suffix``, without a leading byte order mark."""
-    content = F.col("content")
+    """Pieces, or whole files as pieces, whose names end in ``suffix``, without a leading byte order mark."""
+    content, skipped = F.col("content"), F.col("skipped") if "skipped" in files.columns else F.lit(0).cast("long")
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return files.where(F.col("file_name").endswith(suffix)).select("file_name", unmarked.alias("content"))
+    wanted = files.where(F.col("file_name").endswith(suffix))
+    return wanted.select("file_name", skipped.alias("skipped"), unmarked.alias("content"))

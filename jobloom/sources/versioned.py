@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -56,12 +57,12 @@ class VersionedTable:
         """Whether every current part has the side table ``name``."""
         return len(self._beside(name)) == len(self.parts())
 
-    def read_beside(self, name: str) -> DataFrame:
-        """As ``read``, but of the parts' side tables of that name."""
-        return self._current(self._beside(name))
+    def read_beside(self, name: str, parts: Sequence[Part] = ()) -> DataFrame:
+        """As ``read``, but of the side tables of that name: those of some ``parts``, or else of all."""
+        return self._current(self._beside(name, parts))
 
-    def _beside(self, name: str) -> list[str]:
-        paths = (f"{self.path}/_{name}/{part.path.rpartition('/')[2]}" for part in self.parts())
+    def _beside(self, name: str, parts: Sequence[Part] = ()) -> list[str]:
+        paths = (f"{self.path}/_{name}/{part.path.rpartition('/')[2]}" for part in parts or self.parts())
         return [path for path in paths if storage.exists(self.spark, path)]
 
     def _current(self, paths: list[str]) -> DataFrame:

@@ -19,9 +19,10 @@ from jobloom.plans import calls, demand, duplicates, listings, normalize
 from jobloom.plans.skills import with_skills
 from jobloom.schemas import RAW_COLUMNS
 from jobloom.sources import csv_records
-from jobloom.sources.landing import Landing
+from jobloom.sources.landing import Watch
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.versioned import VersionedTable
+from jobloom.streaming.ledger import FileLedger
 from jobloom.streaming.upsert import UpsertTable
 
 
@@ -40,12 +41,12 @@ class StreamJob(ABC):
     def table(self) -> DataFrame:
         """The stored result after the last complete batch."""
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, arrivals: DataFrame | Watch, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute' or, without one, until everything that has arrived is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self._writer(arrivals).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+    def catch_up(self, arrivals: DataFrame | Watch) -> DataFrame:
         """Process everything that has arrived, and return the table."""
         self.start(arrivals).awaitTermination()
         return self.table()
@@ -54,7 +55,8 @@ class StreamJob(ABC):
 class FileIngest(StreamJob):
     """Appends the normalised records of arriving crawl files, and quarantines those with too many fields.
 
-    Arrivals are those of ``Landing.watch``, whose large files are read by many tasks, or rows of file_name and content.
+    Arrivals are a stream of file_name and content, or those of ``Landing.watch``. A watched folder gives the very
+    files and records that the batch loader finds in it, including records that are added to a file later.
     """
 
     COLUMNS = (
@@ -77,20 +79,25 @@ class FileIngest(StreamJob):
     def _store(self) -> UpsertTable:
         return UpsertTable(VersionedTable(self.spark, self.table_path), merge=lambda rows: rows)
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._append)
-
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        if "content" in batch.columns:
-            records = csv_records.split_records(batch)
-        elif landed := Landing.of_arrivals(batch):
-            records = csv_records.read_records(landed)
-        else:
-            return
+    def _writer(self, arrivals: DataFrame | Watch) -> DataStreamWriter:
+        def append(files: DataFrame, batch_id: int) -> None:
+            self._store().upsert(self._normalized(files), batch_id)
+
+        def look(*_) -> None:
+            landing, ledger = arrivals.landing, FileLedger(self._store())
+            ledger.catch_up(arrivals, lambda files: self._normalized(landing.pieces(files, csv_records.CSV)))
+
+        if isinstance(arrivals, Watch):
+            # The stream only sets the pace. What has been done is in the ledger.
+            return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream.foreachBatch(look)
+        return arrivals.writeStream.foreachBatch(append)
+
+    def _normalized(self, pieces: DataFrame) -> DataFrame:
+        records = csv_records.split_records(pieces)
         rejected = F.when(csv_records.is_overlong(), F.col("fields")).alias("rejected_fields")
         columns = {name: name for name in RAW_COLUMNS}
         # Good and bad records are stored together, so that one commit covers both.
-        stored = (
+        return (
             csv_records.with_named_fields(records, columns, "file_name", "record_no", rejected)
             .transform(normalize.with_origin)
             .transform(normalize.with_salary)
@@ -101,7 +108,6 @@ class FileIngest(StreamJob):
             .transform(normalize.with_tidied, "job_title", "company_name")
             .select(*self.COLUMNS, "rejected_fields")
         )
-        self._store().upsert(stored, batch_id)
 
     def table(self) -> DataFrame:
         return self._store().read().where(F.isnull("rejected_fields")).select(*self.COLUMNS)
@@ -110,6 +116,10 @@ class FileIngest(StreamJob):
         """file_name, record_no and rejected_fields of the records that were set aside."""
         return self._store().read().select("file_name", "record_no", "rejected_fields").dropna()
 
+    def ledger(self) -> DataFrame:
+        """file_name, size and records of every file that has been taken from the watched folder."""
+        return FileLedger(self._store()).entries()
+
 
 class UrlQueue(StreamJob):
     """Appends each job url of arriving listing pages to a fetch queue, once per crawl."""

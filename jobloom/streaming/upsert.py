@@ -25,8 +25,11 @@ class UpsertTable:
     store: VersionedTable
     merge: Callable[[DataFrame], DataFrame]
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch unless it has been applied before; for use with ``foreachBatch``."""
+    def upsert(self, batch: DataFrame, batch_id: int, **beside: DataFrame) -> None:
+        """Apply a batch unless it has been applied before; for use with ``foreachBatch``.
+
+        The rows ``beside`` are added to the side tables of their names, in the same commit.
+        """
         parts = self.store.parts()
         if parts and batch_id <= parts[0].last:
             # A stateful stream commits its state only if the batch is computed.
@@ -39,7 +42,8 @@ class UpsertTable:
         rows = self.merge(batch)
         if absorbed:
             rows = self.merge(rows.unionByName(batch.sparkSession.read.parquet(*(part.path for part in absorbed))))
-        self.store.write_part(rows, absorbed[-1].first if absorbed else batch_id, batch_id)
+            beside = {name: new.unionByName(self.store.read_beside(name, absorbed)) for name, new in beside.items()}
+        self.store.write_part(rows, absorbed[-1].first if absorbed else batch_id, batch_id, **beside)
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""

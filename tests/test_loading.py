@@ -2,14 +2,16 @@
 
 import json
 import random
+import re
 
 import pytest
 
-from jobloom.jobs import load
-from jobloom.operators.bounded import WHOLE_FILE_BYTES
+from jobloom.jobs import clean, load
+from jobloom.operators.bounded import EXTRA_CSV_COLUMNS, WHOLE_FILE_BYTES
 from jobloom.queries import files as queries
 from jobloom.schemas import JSON_RECORD_COLUMNS, RAW_COLUMNS
-from jobloom.sources import csv_records
+from jobloom.scratch import shared_folder
+from jobloom.sources import csv_records, direct, pieces, storage
 from jobloom.sources.csv_tables import read_call_log, read_postings
 from jobloom.sources.landing import Landing
 from jobloom.sources.tables import OutputFolder
@@ -164,8 +166,8 @@ def test_the_origin_comes_from_a_files_own_name_and_no_name_is_skipped(spark, tm
         Landing.of(spark, files=[f"{folder}/jobs1.csv"])
 
 
-def test_no_number_of_headerless_files_or_unknown_names_stops_a_load(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_EXTRA_COLUMNS", 1)
+def test_no_number_of_headerless_files_or_unknown_names_stops_a_load(spark, tmp_path, configure):
+    configure({EXTRA_CSV_COLUMNS: 1})
     files = {f"{n}.csv": ",".join(f"v{n}.{k}" for k in range(13)) + "\nTester,Java" for n in range(300)}
     files |= {"a.csv": "job_title,common,rare\nA,1,2", "b.csv": "job_title,common\nB,3"}
     stored = table(spark, "crawl_files", [{"file_name": name, "content": content} for name, content in files.items()])
@@ -192,11 +194,11 @@ def test_one_large_csv_input_is_parsed_once_and_by_many_tasks(spark, tmp_path, c
     configure({"spark.sql.files.maxPartitionBytes": 1000, WHOLE_FILE_BYTES: 1000})
     splits = []
 
-    def counted(lines, assemble=csv_records._assemble_records):
-        splits.append(lines.select("position.file_block_start").distinct().count())
-        return assemble(lines)
+    def counted(ranges, syntax, read_ranges=pieces.read_ranges):
+        splits.append(ranges.count())
+        return read_ranges(ranges, syntax)
 
-    monkeypatch.setattr(csv_records, "_assemble_records", counted)
+    monkeypatch.setattr(pieces, "read_ranges", counted)
     rows = [(str(number), f'one,\n"two"\r\n{number}') for number in range(300)]
     content = "job_id,job_title\n" + "".join(f'{key},"{text.replace('"', '""')}"\n' for key, text in rows)
     found = read(spark, write_files(tmp_path, {"big.csv": content}) + "/big.csv")
@@ -249,3 +251,83 @@ def test_json_files_are_valid_as_a_whole_and_members_have_their_type(spark, tmp_
     loaded, _ = load.load_json(Landing.of(spark, folder=write_files(tmp_path / "in", good | bad)), output)
     assert_same_rows(loaded, list(expected_json_rows(good | bad)))
     assert {row.file_name for row in spark.read.parquet(output.table_path("quarantined_files")).collect()} == set(bad)
+
+
+@pytest.mark.parametrize("split_bytes", [6, 23])
+def test_a_split_may_start_anywhere_in_a_scrambled_file(spark, tmp_path, configure, split_bytes):
+    configure({WHOLE_FILE_BYTES: split_bytes})
+    files = scrambled_files(400, 120)
+    files["late header.csv"] = '\N{ZERO WIDTH NO-BREAK SPACE}\r\n' + "\n" * 5000 + '"a\nb",c\n1,2\n\n3,4\n5,6\n7,8'
+    files["marked.csv"] = '\N{ZERO WIDTH NO-BREAK SPACE}"a\n",c\n' + "\N{ZERO WIDTH NO-BREAK SPACE}🍜,2\n" * 9
+    landing = Landing.of(spark, folder=write_files(tmp_path, files))
+    assert_same_rows(csv_records.read_records(landing), expected_fields(files))
+    assert csv_records.read_records(landing, headers=True).where("record_no = 0").count() == len(files)
+
+
+def test_damaged_json_files_are_judged_alike_in_small_splits(spark, tmp_path, configure):
+    configure({WHOLE_FILE_BYTES: 16})
+    # Made-up exports, most of them deliberately damaged at one place.
+    draw, files = random.Random(2), {}
+    for number in range(500):
+        titles = ("".join(draw.choices('{}"\\,é', k=draw.randrange(5))) for _ in range(draw.randrange(6)))
+        text = json.dumps([{"job_title": title, "x": [{}] * len(title)} for title in titles], ensure_ascii=False)
+        at = draw.randrange(len(text))
+        files[f"{number}.json"] = text[:at] + draw.choice([text[at]] * 4 + [*'{}",', ""]) + text[at + 1 :]
+    landing = Landing.of(spark, folder=write_files(tmp_path / "in", files))
+    loaded, _ = load.load_json(landing, OutputFolder(spark, str(tmp_path / "out")))
+    assert_same_rows(loaded, list(expected_json_rows(files)))
+
+
+def test_the_text_of_large_hidden_files_is_neither_copied_nor_stored_nor_shuffled(spark, tmp_path, configure, capsys):
+    configure({WHOLE_FILE_BYTES: 1 << 20})
+    titles = [random.Random(number).randbytes(1000).hex() for number in range(2500)]
+    files = {"_a.csv": "\n".join(["job_title", *titles]), ".b.json": json.dumps([{"job_title": t} for t in titles])}
+    landing = Landing.of(spark, folder=write_files(tmp_path / "in", files))
+    stored_before = storage.size_in_bytes(spark, shared_folder(spark))
+    for job in (load.load_csv, load.load_json):
+        loaded = job(landing, OutputFolder(spark, str(tmp_path / "out"))).table
+        assert sorted(loaded.select("record_no", "job_title").collect()) == list(enumerate(titles, 1))
+    assert storage.size_in_bytes(spark, shared_folder(spark)) - stored_before < len(files["_a.csv"]) / 50
+    csv_records.read_records(landing).explain("formatted")
+    assert not re.search(r"\) Exchange\nInput.*(content|record)", capsys.readouterr().out)
+
+
+def test_a_store_that_only_spark_can_open(spark, tmp_path, monkeypatch):
+    assert not direct.can_reach("unheard-of://host/folder")
+    monkeypatch.setattr(direct, "can_reach", lambda _: False)
+    files = {"a 50%+ é.csv": "a,b\n1,2", "deep/b.csv": 'a\n"1\n2"'}
+    landing = Landing.of(spark, folder=write_files(tmp_path, files))
+    assert_same_rows(csv_records.read_records(landing), expected_fields(files))
+    with pytest.raises(OSError, match="_c.csv"):
+        csv_records.read_records(Landing.of(spark, folder=write_files(tmp_path, {"deep/_c.csv": "a\n1"})))
+
+
+def expected_merge(files):
+    def as_raw(row):
+        row = row | {"tech_stack": ", ".join(row["skills_extracted"] or ()), "currency": row["salary_currency"]}
+        if row["salary_min"] is None and row["salary_max"] is None:
+            row["salary_min"] = row["salary_max"] = row["salary_avg"]
+        texts = {name: None if row.get(name) in (None, "") else str(row[name]) for name in (*RAW_COLUMNS, "job_url")}
+        return {"file_name": row["file_name"], "record_no": row["record_no"], "file_format": "json", **texts}
+
+    of_csv = [row | {"file_format": "csv", "job_url": None} for row in plain.loaded_records(files)]
+    return [*of_csv, *map(as_raw, expected_json_rows(files))]
+
+
+def test_sample_files_of_both_formats_are_merged(spark, samples):
+    merged = queries.merge_raw_sources(spark, samples).drop("source", "crawl_date")
+    assert_same_rows(merged, expected_merge(sample_files(samples)))
+
+
+def test_json_alone_can_be_merged_and_cleaned(spark, rules, tmp_path):
+    posting = {"job_title": "Tester", "source": "other", "salary_avg": 20_000_000, "level": "", "skills_extracted": []}
+    files = {"boardb_20260401_080000.json": json.dumps([posting]), "cut.json": "[{"}
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    merged, figures = load.merge_sources(Landing.of(spark, folder=write_files(tmp_path / "in", files)), output)
+    assert figures == {"merged_records": 1, "quarantined_records": 0, "quarantined_files": 1}
+    assert_same_rows(merged.drop("source", "crawl_date"), expected_merge(files))
+    assert read_postings(spark, output.table_path("jobs_merged_raw.csv")).columns == merged.columns
+    cleaned = clean.run(merged, rules, OutputFolder(spark, output.path, csv_exports=False)).table
+    assert cleaned.select("source", "salary_avg").collect() == [("boardb", 2e7)]
+    with pytest.raises(FileNotFoundError):
+        load.merge_sources(Landing.of(spark, folder=write_files(tmp_path / "none", {"a.txt": ""})), output)

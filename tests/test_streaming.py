@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from jobloom.jobs import load
+from jobloom.operators.bounded import WHOLE_FILE_BYTES
 from jobloom.queries import pages, sql
 from jobloom.sources.landing import Landing
-from jobloom.sources.tables import watch_table
+from jobloom.sources.tables import OutputFolder, watch_table
 from jobloom.sources.versioned import VersionedTable
 from jobloom.streaming.jobs import BestRecords, DailyCalls, FileIngest, SkillDemand, UrlQueue
 from jobloom.streaming.upsert import UpsertTable
@@ -82,6 +84,49 @@ def test_files_are_ingested_once_across_a_restart(spark, rules, samples, tmp_pat
     assert ("late fair.csv", 2, ["one", "too many"]) in job.quarantine().collect()
 
 
+def test_a_watched_folder_gives_what_the_batch_loader_finds(spark, rules, tmp_path, configure, monkeypatch):
+    configure({WHOLE_FILE_BYTES: 24})
+    monkeypatch.setattr("jobloom.streaming.upsert.PARTS_PER_MERGE", 2)
+    growing = 'job_title\n"A\n1"\nA2\n'
+    landings = (
+        {"_x.csv": growing, "empty.csv": "", "_temporary/no.csv": "job_title\nno", "y.csv.tmp": "job_title\nno"},
+        {"deep/.x.csv": "job_title\nB1", "_x.csv": f"{growing}too,many\nA4\n"},
+        {},
+        {"empty.csv": "job_title\nC1\n"},
+    )
+    for files in landings:
+        landing = Landing.of(spark, folder=write_files(tmp_path / "in", files))
+        job = FileIngest(spark, str(tmp_path / "job"), rules)
+        job.catch_up(landing.watch(".csv"))
+
+    loaded = load.load_csv(landing, OutputFolder(spark, str(tmp_path / "batch"))).table
+    assert_same_rows(*(rows.select(*load.ORIGIN_COLUMNS) for rows in (job.table(), loaded)))
+    assert sorted(row.job_title for row in job.table().collect()) == ["A 1", "A2", "A4", "B1", "C1"]
+    assert sorted(job.ledger().collect()) == [("_x.csv", 31, 4), ("deep/.x.csv", 12, 1), ("empty.csv", 13, 1)]
+    assert VersionedTable(spark, job.table_path).latest_version() == 2
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_stop_around_the_commit_neither_loses_nor_repeats_a_file(spark, rules, tmp_path, monkeypatch, committed):
+    def write_and_stop(store, rows, *versions, write_part=VersionedTable.write_part, **beside):
+        write_part(store, rows if committed else rows.where("raise_error('stopped') IS NULL"), *versions, **beside)
+        raise RuntimeError("stopped")
+
+    watch = Landing.of(spark, folder=write_files(tmp_path / "in", {".x.csv": "job_title\nA"})).watch(".csv")
+    job = FileIngest(spark, str(tmp_path / "job"), rules)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(VersionedTable, "write_part", write_and_stop)
+        job.catch_up(watch)
+    assert job.catch_up(watch).select("file_name", "job_title").collect() == [(".x.csv", "A")]
+
+
+def test_a_file_that_has_just_changed_waits(spark, rules, tmp_path):
+    folder = write_files(tmp_path / "in", {"old.csv": "job_title\nA", "fresh.csv": "job_title\nB"})
+    os.utime(f"{folder}/old.csv", (1e9, 1e9))
+    watch = Landing.of(spark, folder=folder).watch(".csv", quiet_seconds=3600)
+    assert [row.job_title for row in FileIngest(spark, str(tmp_path / "job"), rules).catch_up(watch).collect()] == ["A"]
+
+
 def test_parts_are_folded_together_without_changing_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("jobloom.streaming.upsert.PARTS_PER_MERGE", 2)
     table = UpsertTable(
