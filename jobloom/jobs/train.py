@@ -41,3 +41,9 @@ def score(postings: DataFrame, model_path: str, output: OutputFolder) -> JobResu
     table = output.write("scored_postings", shown)
     figures = table.agg(F.count("*").alias("scored_rows"), F.count_if("has_unseen_value").alias("with_unseen_values"))
     return JobResult(table, figures.first().asDict())
+
+
+def premiums(postings: DataFrame, output: OutputFolder) -> JobResult:
+    """Write ``employer_premiums``: what each employer pays above or below the market for like postings."""
+    table = output.write("employer_premiums", salary_model.employer_premiums(postings))
+    return JobResult(table, {"employers": table.count()})

@@ -32,6 +32,45 @@ class Block(NamedTuple):
         return np.where(squared > 1e-12 * lengths, squared, 0).round(6)
 
 
+def summed_over(
+    points: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]
+) -> np.ndarray:
+    """One pass over all points: each task lets ``add`` fill an array of ``shape``, and Spark sums the arrays."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            add(total, batch)
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "amount": total.ravel()[cells]})
+
+    needed = points.select(*(name for name in ("labels", "shares", "numbers", "weight") if name in points.columns))
+    summed = needed.mapInArrow(partial_sums, "cell bigint, amount double").groupBy("cell").sum("amount").toArrow()
+    result = np.zeros(shape)
+    result.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
+    return result
+
+
+def mean_points(points: DataFrame, key: str, number_count: int) -> DataFrame:
+    """For each ``key``, the total weight and the mean of its points, in which each label has one of the ``shares``."""
+    # Every point is counted once more under a null label, which carries its numbers.
+    weight, label = F.col("weight"), F.col("label")
+    sums = F.array(*(F.sum(weight * F.get("numbers", at)) for at in range(number_count))).cast("array<double>")
+    per_label = (
+        points.withColumn("label", F.explode(F.array_append("labels", F.lit(None).cast("string"))))
+        .groupBy(key, "label")
+        .agg(F.sum(weight).alias("weight"), sums.alias("sums"))
+    )
+    gathered = per_label.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.when(label.isNotNull(), F.struct(label, weight)))).alias("counts"),
+        F.flatten(F.collect_list(F.when(label.isNull(), F.col("sums")))).alias("sums"),
+        F.max(weight).alias("weight"),
+    )
+    shares, numbers = (F.transform(name, lambda total: total / weight) for name in ("counts.weight", "sums"))
+    labels = F.col("counts.label").alias("labels")
+    return gathered.select(key, labels, shares.alias("shares"), numbers.alias("numbers"), weight)
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
     """The dimensions of a table of points: its indicators, then its numbers."""
@@ -55,43 +94,40 @@ class FeatureSpace:
     def __len__(self) -> int:
         return len(self.indicators) + len(self.numbers)
 
-    def _unpack(self, labels: pa.Array, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row and dimension of each known label, and the numbers as a matrix."""
+    def unpack(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The row, dimension and value of each known label, and the numbers as a matrix.
+
+        A label's value is 1, unless the points are means and have ``shares``.
+        """
+        labels, numbers = batch["labels"], batch["numbers"]
         slots = pc.index_in(labels.flatten(), pa.array(self.indicators, pa.string())).fill_null(-1).to_numpy()
         owners = np.repeat(np.arange(len(labels)), pc.list_value_length(labels).to_numpy())
+        shares = batch["shares"].flatten().to_numpy() if "shares" in batch.schema.names else np.ones(len(slots))
         matrix = numbers.flatten().to_numpy(zero_copy_only=False).reshape(len(numbers), len(self.numbers))
-        return owners[slots >= 0], slots[slots >= 0], matrix
+        return owners[slots >= 0], slots[slots >= 0], shares[slots >= 0], matrix
 
     def blocks(self, batch: pa.RecordBatch, size: int = _BLOCK_ROWS) -> Iterator[Block]:
         """A batch of labels, numbers and weight, as dense blocks of at most ``size`` points."""
-        owners, slots, numbers = self._unpack(batch["labels"], batch["numbers"])
+        owners, slots, shares, numbers = self.unpack(batch)
         weights = batch["weight"].to_numpy().astype(float)
         for start in range(0, len(batch), size):
             rows, entries = slice(start, start + size), slice(*np.searchsorted(owners, [start, start + size]))
             used, columns = np.unique(slots[entries], return_inverse=True)
             flags = np.zeros((len(weights[rows]), len(used)))
-            flags[owners[entries] - start, columns] = 1
+            flags[owners[entries] - start, columns] = shares[entries]
             dimensions = np.concatenate([used, np.arange(len(self.indicators), len(self))])
             yield Block(dimensions, np.hstack([flags, numbers[rows]]), weights[rows])
 
     def sum_over(
         self, points: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, Block], None]
     ) -> np.ndarray:
-        """One pass over all points: each task lets ``add`` fill an array of ``shape``, and Spark sums the arrays."""
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape)
-            for batch in batches:
-                for block in self.blocks(batch):
-                    add(total, block)
-            cells = np.flatnonzero(total)
-            yield pa.record_batch({"cell": cells, "amount": total.ravel()[cells]})
-
-        partial = points.select("labels", "numbers", "weight").mapInArrow(partial_sums, "cell bigint, amount double")
-        summed = partial.groupBy("cell").sum("amount").toArrow()
-        result = np.zeros(shape)
-        result.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
-        return result
+        """As ``summed_over``, but block by block."""
+
+        def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for block in self.blocks(batch):
+                add(total, block)
+
+        return summed_over(points, shape, add_batch)
 
     def per_point(self, measure: Callable[[Block], np.ndarray]) -> Column:
         """The number that ``measure`` gives for each point of a block."""
@@ -111,7 +147,7 @@ class FeatureSpace:
 
         @F.arrow_udf("array<double>")
         def mapped(labels: pa.Array, numbers: pa.Array) -> pa.Array:
-            owners, slots, values = self._unpack(labels, numbers)
+            owners, slots, _, values = self.unpack(pa.record_batch({"labels": labels, "numbers": numbers}))
             result = np.tile(offset.astype(float), (len(values), 1))
             np.add.at(result, owners, matrix[slots])
             for column, factors in zip(values.T, matrix[len(self.indicators) :]):

@@ -1,8 +1,7 @@
 """Principal components and ordinary least squares, both from the covariance of all points.
 
-For a narrow space one pass gives the whole covariance matrix. A wide one, such as a place column
-with thousands of values, is never squared: each pass multiplies the covariance with a few new
-directions, and the problem is solved within the directions gathered so far.
+In a narrow space the covariance matrix is written out and decomposed. A wide one is only ever multiplied with a few
+directions at a time, which ``Covariance`` mostly does without going back to the points.
 """
 
 from __future__ import annotations
@@ -11,17 +10,20 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from jobloom.operators.feature_space import Block, FeatureSpace
+from jobloom.operators.covariance import NOISE, Covariance
+from jobloom.operators.feature_space import FeatureSpace, mean_points
+from jobloom.scratch import checkpointed
 
 MAX_DENSE_DIMENSIONS = 1024
 # In a wide space, the search starts afresh from its best answer when it has gathered this many directions.
 MAX_DIRECTIONS = 64
 
 _CONVERGED = 1e-10
-# A variance this small, relative to the size of what it was computed from, is floating-point noise.
-_NOISE = 1e-11
+_SOLVED = 1e-12
 
 
 class LinearMap(NamedTuple):
@@ -31,29 +33,6 @@ class LinearMap(NamedTuple):
     offset: np.ndarray
 
 
-class _Moments(NamedTuple):
-    mean: np.ndarray
-    variance: np.ndarray
-    covariance_times: np.ndarray
-
-
-def _moments(points: DataFrame, space: FeatureSpace, directions: np.ndarray) -> _Moments:
-    """The weighted mean and variance of every dimension, and the covariance matrix times ``directions``."""
-
-    def add(total: np.ndarray, block: Block) -> None:
-        weighted = block.values.T * block.weights
-        total[-1, 0] += block.weights.sum()
-        total[block.dimensions, 0] += weighted.sum(axis=1)
-        total[block.dimensions, 1] += (weighted * block.values.T).sum(axis=1)
-        total[block.dimensions, 2:] += weighted @ (block.values @ directions[block.dimensions])
-
-    sums = space.sum_over(points, (len(space) + 1, 2 + directions.shape[1]), add)
-    means = sums[:-1] / max(sums[-1, 0], 1)
-    mean, mean_square = means[:, 0], means[:, 1]
-    variance = np.where(mean_square - mean**2 > _NOISE * mean_square, mean_square - mean**2, 0)
-    return _Moments(mean, variance, (means[:, 2:] - np.outer(mean, mean @ directions)) * (variance > 0)[:, None])
-
-
 def _new_directions(basis: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Orthonormal directions that, with the orthonormal ``basis``, also span ``candidates``."""
     return np.linalg.qr(np.hstack([basis, candidates]))[0][:, basis.shape[1] :]
@@ -69,7 +48,8 @@ def principal_components(points: DataFrame, space: FeatureSpace, count: int) ->
         basis = np.eye(size)
     else:
         basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, 4 * count)))[0]
-    mean, variance, images = _moments(points, space, basis)
+    covariance = Covariance(points, space, dense=size <= MAX_DENSE_DIMENSIONS)
+    mean, variance, images = covariance.mean, covariance.variance, covariance.times(basis)
     while True:
         variances, mixes = np.linalg.eigh(basis.T @ images)
         variances, mixes = variances[::-1][: 4 * count], mixes[:, ::-1][:, : 4 * count]
@@ -80,11 +60,11 @@ def principal_components(points: DataFrame, space: FeatureSpace, count: int) ->
         if basis.shape[1] >= MAX_DIRECTIONS:
             basis, images = components, images @ mixes
         fresh = _new_directions(basis, errors)
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, _moments(points, space, fresh).covariance_times])
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, covariance.times(fresh)])
 
     names, matrix = space.names, np.zeros((size, count))
     for number, (spread, component) in enumerate(zip(variances[:count], components.T)):
-        if spread > _NOISE * variance.sum():
+        if spread > NOISE * variance.sum():
             largest = np.flatnonzero(np.isclose(np.abs(component), np.abs(component).max(), rtol=1e-9, atol=0))
             matrix[:, number] = component * np.sign(component[min(largest, key=names.__getitem__)])
     return LinearMap(matrix, -mean @ matrix)
@@ -97,44 +77,85 @@ class LeastSquares:
     """
 
     def __init__(self, points: DataFrame, space: FeatureSpace):
-        self._points, self._space, size = points, space, len(space)
-        self._narrow = size <= MAX_DENSE_DIMENSIONS
-        axes = np.eye(size) if self._narrow else np.eye(1, size, size - 1).T
-        self._mean, variance, self._images = _moments(points, space, axes)
-        self._with_target = self._images[:, -1]
-        self._tolerance = _CONVERGED * np.sqrt(variance[-1] + self._mean[-1] ** 2)
+        size, narrow = len(space), len(space) <= MAX_DENSE_DIMENSIONS
+        self._covariance = Covariance(points, space, dense=narrow)
+        self._matrix = self._covariance.times(np.eye(size)) if narrow else None
+        self._with_target, variance = self._covariance.times(np.eye(1, size, size - 1)[0]), self._covariance.variance
         # Working in units of each input's deviation keeps rare categories from drowning in floating-point noise.
         self._unit = np.divide(1, np.sqrt(variance), out=np.zeros(size), where=variance > 0)
         self._unit[-1] = 0
 
-    def _coefficients(self, unit: np.ndarray) -> np.ndarray:
-        """The fit that is smallest when measured in these units. A dimension whose unit is 0 is left out."""
-        size = len(unit)
-        basis, images = (np.eye(size), self._images * unit) if self._narrow else (np.empty((size, 0)),) * 2
-        while True:
-            directions = basis * unit[:, None]
-            mix = np.linalg.lstsq(directions.T @ images, directions.T @ self._with_target, rcond=_NOISE)[0]
-            error = (self._with_target - images @ mix) * (unit > 0)
-            if basis.shape[1] == size or np.linalg.norm(error * self._unit) <= self._tolerance:
-                return directions @ mix
-            if basis.shape[1] >= MAX_DIRECTIONS:
-                basis, images = (each @ mix[:, None] / np.linalg.norm(mix) for each in (basis, images))
-            fresh = _new_directions(basis, (error * unit)[:, None])
-            basis = np.hstack([basis, fresh])
-            images = np.hstack([images, _moments(self._points, self._space, fresh * unit[:, None]).covariance_times])
-
-    def fit(self) -> LinearMap:
-        """Of the best fits on all other dimensions, the one whose coefficients have the smallest sum of squares."""
-        if self._narrow:
-            coefficients, used = self._coefficients(self._unit), np.flatnonzero(self._unit)
+    def _solve(self, wanted: np.ndarray, unit: np.ndarray, scale: float | None = None) -> np.ndarray:
+        """Coefficients whose covariances with the inputs are as ``wanted``. A dimension whose unit is 0 is left out.
+
+        A wide problem is solved by conjugate gradients, until what is missing is negligible beside ``scale``.
+        """
+        missing = wanted * unit
+        if self._matrix is not None:
+            return unit * np.linalg.lstsq(self._matrix * np.outer(unit, unit), missing, rcond=NOISE)[0]
+        solution, step, tolerance = np.zeros(len(unit)), missing, _SOLVED * (scale or np.linalg.norm(missing))
+        while (error := missing @ missing) > tolerance**2:
+            image = unit * self._covariance.times(unit * step)
+            if step @ image <= NOISE * (step @ step):
+                break
+            length = error / (step @ image)
+            solution, missing = solution + length * step, missing - length * image
+            step = missing + (missing @ missing) / error * step
+        return unit * solution
+
+    def _idle_part(self, coefficients: np.ndarray) -> np.ndarray | None:
+        """A change of ``coefficients`` that shortens them and moves no fitted value, if there is one."""
+        deviation = np.sqrt(self._covariance.variance)
+        change = coefficients * self._unit**2
+        negligible = _CONVERGED * np.linalg.norm(change * deviation)
+        # What is left may be tiny beside what was taken away, so its errors are taken away in turn.
+        for _ in range(2):
+            change -= self._solve(self._covariance.times(change), self._unit, np.linalg.norm(change * deviation))
+        size = np.linalg.norm(change * deviation)
+        return change if size > negligible and change @ self._covariance.times(change) <= NOISE * size**2 else None
+
+    def fit(self, *, smallest: bool = True) -> LinearMap:
+        """A best fit on all other dimensions: if ``smallest``, that with the least sum of squared coefficients."""
+        coefficients, mean = self._solve(self._with_target, self._unit), self._covariance.mean
+        if smallest and self._matrix is not None:
+            used = np.flatnonzero(self._unit)
             unit = self._unit[used, None]
-            spread, axes = np.linalg.eigh(self._images[np.ix_(used, used)] * unit * unit.T)
-            idle = np.linalg.qr(axes[:, spread <= _NOISE * spread.max(initial=0)] * unit)[0]
+            spread, axes = np.linalg.eigh(self._matrix[np.ix_(used, used)] * unit * unit.T)
+            idle = np.linalg.qr(axes[:, spread <= NOISE * spread.max(initial=0)] * unit)[0]
             coefficients[used] -= idle @ (idle.T @ coefficients[used])
-        else:
-            coefficients = self._coefficients(np.sign(self._unit))
-        return LinearMap(coefficients[:-1, None], np.array([self._mean[-1] - self._mean @ coefficients]))
+        elif smallest:
+            idle = np.empty((len(coefficients), 0))
+            while (change := self._idle_part(coefficients)) is not None:
+                idle = np.hstack([idle, _new_directions(idle, change[:, None])])
+                coefficients -= idle @ (idle.T @ coefficients)
+        return LinearMap(coefficients[:-1, None], np.array([mean[-1] - mean @ coefficients]))
 
     def explained_variance(self, inputs: Sequence[bool]) -> float:
         """How much of the last number's variance the best fit on the chosen other dimensions explains."""
-        return float(self._coefficients(self._unit * np.append(inputs, False)) @ self._with_target)
+        return float(self._solve(self._with_target, self._unit * np.append(inputs, False)) @ self._with_target)
+
+
+def group_effects(points: DataFrame, space: FeatureSpace, key: str, penalty: float) -> DataFrame:
+    """Fit the last number with one more term for each ``key``, whose square costs ``penalty``; null keys have none.
+
+    Returns each key with the ``weight`` of its points, their ``mean`` last number and its ``effect``. The groups
+    may be any number, for they never become dimensions: given the other terms, an effect is its group's shrunken mean
+    residual. Putting that into the sum of squares leaves an ordinary problem, in which each group adds its mean
+    point with a negative weight.
+    """
+    weight = F.col("weight")
+    shrinkage = weight / (weight + penalty)
+    means = checkpointed(mean_points(points.where(F.isnotnull(key)), key, len(space.numbers)))
+    own = points.withColumn("shares", F.array_repeat(F.lit(1.0), F.size("labels")))
+    fit = LeastSquares(own.unionByName(means.withColumn("weight", -weight * shrinkage)), space).fit(smallest=False)
+    factors = np.append(-fit.matrix[:, 0], 1)
+
+    @F.arrow_udf("double")
+    def residual(labels: pa.Array, shares: pa.Array, numbers: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"labels": labels, "shares": shares, "numbers": numbers})
+        owners, slots, values, matrix = space.unpack(batch)
+        of_labels = np.bincount(owners, values * factors[slots], len(batch))
+        return pa.array(of_labels + matrix @ factors[len(space.indicators) :] - fit.offset[0])
+
+    effect = (residual("labels", "shares", "numbers") * shrinkage).alias("effect")
+    return means.select(key, weight, F.element_at("numbers", -1).alias("mean"), effect)

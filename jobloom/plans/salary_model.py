@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import constant
+from jobloom.functions.columns import constant, empty_to_null
+from jobloom.functions.text import slug
 from jobloom.operators.encoding import fill_values, indicator_labels, with_gaps_filled
 from jobloom.operators.feature_space import FeatureSpace
-from jobloom.operators.linear import LeastSquares, LinearMap
+from jobloom.operators.linear import LeastSquares, LinearMap, group_effects
 from jobloom.operators.ranking import with_content_key
 from jobloom.operators.sampling import holdout_condition
 from jobloom.operators.tallies import small_table
@@ -26,6 +27,8 @@ TARGET = "salary_avg"
 TEST_SHARE = Fraction(1, 5)
 # With fewer salaried postings than this, no model is fitted and the results are empty.
 MIN_SALARIED_POSTINGS = 10
+# An employer's premium is drawn towards zero as if it had this many more postings at the market's pay.
+PREMIUM_PENALTY = 5
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,7 @@ class FeatureSet:
 
 BASELINE = FeatureSet(texts=("location", "company_type", "level"), numbers=("experience_years",))
 WITH_SKILLS = replace(BASELINE, texts=(*BASELINE.texts, "remote_option"), lists=("skills_extracted",))
+WITH_ROLE = replace(BASELINE, texts=(*BASELINE.texts, "job_title_group"))
 ALL_FEATURES = replace(WITH_SKILLS, texts=(*WITH_SKILLS.texts, "job_title_group"))
 
 
@@ -74,16 +78,22 @@ def _list_label(column: str, entry: Column) -> Column:
     return F.concat(F.lit(f"{column}="), entry)
 
 
-def _regression(training: DataFrame, features: FeatureSet) -> tuple[dict, FeatureSpace, LeastSquares]:
-    """The fill values and dimensions of some salaried rows, and the problem of fitting their salaries."""
-    fills = fill_values(training, features.texts, features.numbers)
-    # Least squares cannot tell equal inputs from one input with their mean salary and their number as weight.
-    points = checkpointed(
+def _weighted_points(
+    training: DataFrame, features: FeatureSet, fills: Mapping[str, str | float], *keys: str
+) -> DataFrame:
+    """Least squares cannot tell equal inputs from one input with their mean salary and their number as weight."""
+    return checkpointed(
         _as_points(training, features, fills)
-        .groupBy("labels", "numbers")
+        .groupBy(*keys, "labels", "numbers")
         .agg(F.avg(TARGET).alias(TARGET), F.count("*").alias("weight"))
-        .select("labels", F.array_append("numbers", F.col(TARGET)).alias("numbers"), "weight")
+        .select(*keys, "labels", F.array_append("numbers", F.col(TARGET)).alias("numbers"), "weight")
     )
+
+
+def _regression(training: DataFrame, features: FeatureSet) -> tuple[dict, FeatureSpace, LeastSquares]:
+    """The fill values and dimensions of some salaried rows, and the problem of fitting their salaries."""
+    fills = fill_values(training, features.texts, features.numbers)
+    points = _weighted_points(training, features, fills)
     space = FeatureSpace.of(points, [name for name in features.numbers if name in fills])
     return fills, space, LeastSquares(points, replace(space, numbers=[*space.numbers, TARGET]))
 
@@ -223,3 +233,20 @@ def feature_importance(postings: DataFrame) -> DataFrame:
             row["r2_loss"] = together - without / seen["variance"]
     schema = "feature_group string, postings bigint, r2_alone double, r2_all double, r2_loss double"
     return small_table(postings.sparkSession, rows.values(), schema)
+
+
+def employer_premiums(postings: DataFrame) -> DataFrame:
+    """Each company_key's salaried postings, their mean_salary, and its ``premium`` in VND over the market.
+
+    The market is what role, level, place, company type and experience explain; it is fitted together with the
+    premiums. Postings without a company take part in the market alone.
+    """
+    company = empty_to_null(slug(F.col("company_name"))).alias("company_key")
+    paid = postings.dropna(subset=TARGET).select(company, TARGET, *WITH_ROLE.columns)
+    paid, seen = checkpointed_with(paid, postings=F.count("*"))
+    fills = fill_values(paid, WITH_ROLE.texts, WITH_ROLE.numbers)
+    points = _weighted_points(paid, WITH_ROLE, fills, "company_key")
+    space = FeatureSpace.of(points, [*(name for name in WITH_ROLE.numbers if name in fills), TARGET])
+    effects = group_effects(points, space, "company_key", PREMIUM_PENALTY)
+    enough = F.lit(seen["postings"] >= MIN_SALARIED_POSTINGS)
+    return effects.toDF("company_key", "postings", "mean_salary", "premium").where(enough)
