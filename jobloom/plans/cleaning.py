@@ -1,7 +1,8 @@
 """From raw records to one cleaned row per posting.
 
-Duplicates are resolved on narrow rows of keys, dates and amounts. The long texts are shuffled
-once, by row_id, to meet the best copy of each posting, and only that is classified.
+Duplicates are resolved on narrow rows of keys, dates and amounts. A Bloom filter of the best copies' ids
+then sheds most other records at the scan. The long texts of the rest are shuffled once, by row_id, to
+meet the best copy of each posting, and only that is classified.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions import origin
 from jobloom.functions.columns import empty_to_null, named
+from jobloom.operators.bloom import possibly_among
 from jobloom.operators.quantiles import MEDIAN, quantiles, value_counts
 from jobloom.operators.ranking import with_content_key
 from jobloom.plans import duplicates, normalize
@@ -100,7 +102,8 @@ def clean_with_keys(
 def _with_texts(winners: DataFrame, raw: DataFrame, rules: RuleBook) -> DataFrame:
     """Give the winners their texts back, tidied, and classify what has not been yet."""
     as_stated = {f"{name}_raw": F.col(name) for name in ("location", "remote_option", "company_type")}
-    texts = raw.withColumns({**as_stated, "experience_raw": F.col("experience_years")})
+    texts = possibly_among(raw, winners, "row_id", winners.count())
+    texts = texts.withColumns({**as_stated, "experience_raw": F.col("experience_years")})
     postings = texts.drop(*(name for name in winners.columns if name != "row_id")).join(winners.hint("merge"), "row_id")
     return (
         normalize.with_role(postings if "level" in winners.columns else _with_career(postings, rules), rules)

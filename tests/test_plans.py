@@ -6,8 +6,9 @@ import pytest
 
 from jobloom import scratch
 from jobloom.operators.correlation import pearson_matrix
+from jobloom.plans import cleaning as cleaning_plan
 from jobloom.queries import calls, cleaning, fields, inputs, market, pages, quality, skills, sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, raw_postings, run_sql
 
 ROW_BY_ROW = [
     fields.text_keys,
@@ -73,6 +74,19 @@ def test_cleaning_shuffles_the_long_texts_once(plan_of):
     assert sum("job_description" in columns for columns in shuffled) == 1
 
 
+def test_the_texts_of_most_duplicates_are_shed_before_that_shuffle(spark, rules, monkeypatch):
+    passed = []
+
+    def counted(*arguments, possibly_among=cleaning_plan.possibly_among):
+        passed.append(possibly_among(*arguments))
+        return passed[-1]
+
+    monkeypatch.setattr(cleaning_plan, "possibly_among", counted)
+    raw = raw_postings(spark, *({"company_name": f"Firm {number % 100}"} for number in range(2100)))
+    assert cleaning_plan.clean(cleaning_plan.prepare_raw(raw), rules).count() == 100
+    assert 100 <= passed[0].count() < 200
+
+
 def test_similar_titles_meet_in_an_equi_join_over_one_shuffle(plan_of, configure):
     configure({"spark.sql.adaptive.enabled": False})
     plan = plan_of(cleaning.near_duplicate_pairs)
