@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import text_list, text_map
+from jobloom.functions.columns import text_list
 from jobloom.functions.text import slug, tidy, without_words
 
 # The cities that reports show by name.
@@ -20,17 +18,21 @@ _FILLER_WORDS = ("moi", "new", "tp", "thanh pho")
 _NO_PLACE = r"remote|hybrid|work depending on project|^[0-9]+ noi khac$"
 
 
-def city_list(location: Column, aliases: Mapping[str, str]) -> Column:
-    """The different cities that a location text names, in order; empty if none."""
+def spellings(location: Column) -> Column:
+    """The slugs of the places that a location text names, in order; empty if none."""
     pieces = F.split(F.coalesce(tidy(location), F.lit("")), r"[,&/|]| -(?= )")
     unbracketed = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"\([^)]*\)", " "))
-    spellings = F.array_remove(F.transform(unbracketed, lambda piece: without_words(slug(piece), _FILLER_WORDS)), "")
+    return F.array_remove(F.transform(unbracketed, lambda piece: without_words(slug(piece), _FILLER_WORDS)), "")
+
+
+def city_list(written: Column, aliases: Column) -> Column:
+    """The different cities that some ``spellings`` stand for, in order, by the map ``aliases``."""
 
     def label(spelling: Column) -> Column:
         no_place = F.when(spelling.rlike(_NO_PLACE), OTHER_PLACES)
-        return F.coalesce(no_place, text_map(aliases)[spelling], F.initcap(spelling))
+        return F.coalesce(no_place, aliases[spelling], F.initcap(spelling))
 
-    return F.array_distinct(F.transform(spellings, label))
+    return F.array_distinct(F.transform(written, label))
 
 
 def primary_city(cities: Column) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, groupby
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import constant, text_list, text_map
@@ -37,17 +37,23 @@ class Vocabulary:
 
     def family_bits(self, families: Sequence[str]) -> dict[str, int]:
         """For each skill, a number whose bit i tells whether it belongs to the i-th family."""
-        return {
-            term["skill"]: sum(1 << bit for bit, family in enumerate(families) if family in term["families"])
-            for term in self.terms
-        }
+        bits = {family: 1 << bit for bit, family in enumerate(families)}
+        return {term["skill"]: sum(map(bits.get, bits.keys() & (term.get("families") or ()))) for term in self.terms}
 
     def preferred(self, rank: str) -> list[str]:
         """The skills that have the given rank column, best first."""
-        ranked = sorted((term[rank], term["skill"]) for term in self.terms if term[rank] is not None)
+        ranked = sorted((term[rank], term["skill"]) for term in self.terms if term.get(rank) is not None)
         return [skill for _, skill in ranked]
 
 
+@dataclass(frozen=True)
+class VocabularyTables:
+    """``skill_terms`` and ``skill_aliases`` as tables, for a vocabulary of any size."""
+
+    terms: DataFrame
+    aliases: DataFrame
+
+
 def fold(text: Column) -> Column:
     """Like a slug, but keeps the punctuation that skill names use, as in c++, c#, .net and ci/cd."""
     return slug(text, also_keep=_SKILL_PUNCTUATION)
@@ -94,12 +100,19 @@ def _spelling(piece: Column) -> Column:
     return F.btrim(fold(piece), F.lit(" .-"))
 
 
-def tokens(tag_list: Column, vocabulary: Vocabulary) -> Column:
-    """The folded items of a separated list, with aliases replaced; of single characters only r counts."""
-    aliases = text_map(vocabulary.aliases)
-    spellings = F.transform(F.split(tag_list, _TAG_SEPARATORS), _spelling)
-    standard = F.transform(spellings, lambda spelling: F.coalesce(aliases[spelling], spelling))
-    return F.filter(standard, lambda token: (F.length(token) > 1) | (token == "r"))
+def spellings(tag_list: Column) -> Column:
+    """The folded items of a separated list."""
+    return F.transform(F.split(tag_list, _TAG_SEPARATORS), _spelling)
+
+
+def is_token(spelling: Column) -> Column:
+    """Whether a list item counts: of single characters only r does."""
+    return (F.length(spelling) > 1) | (spelling == "r")
+
+
+def tokens(written: Column, aliases: Column) -> Column:
+    """Those ``spellings`` that count, after replacing any that are in the map ``aliases``."""
+    return F.filter(F.transform(written, lambda spelling: F.coalesce(aliases[spelling], spelling)), is_token)
 
 
 def listed_skills(text: Column, vocabulary: Vocabulary) -> Column:

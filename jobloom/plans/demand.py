@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.dates import month_label
 from jobloom.operators.correlation import line_fit
-from jobloom.operators.joins import join_group_figures
+from jobloom.operators.joins import join_group_figures, look_up
 from jobloom.operators.quantiles import MEDIAN, quantiles, value_counts
 from jobloom.operators.ranking import top_ranked
 from jobloom.operators.tallies import row_count, with_empty_cells
@@ -37,11 +37,11 @@ def skill_pairs(postings: DataFrame) -> DataFrame:
     """How often two skills are asked for together, and their lift over chance."""
     counts = checkpointed(co_occurrences(postings, "skills_extracted").toDF("skill_a", "skill_b", "postings"))
     is_single = F.col("skill_a") == F.col("skill_b")
-    # One entry per skill of the vocabulary.
-    alone = counts.where(is_single).agg(F.map_from_entries(F.collect_list(F.struct("skill_a", "postings")))).scalar()
+    pairs, alone = counts.where(~is_single), counts.where(is_single).drop("skill_b")
+    for end in "ab":
+        pairs = look_up(pairs, alone.toDF(f"skill_{end}", f"postings_{end}"), f"skill_{end}")
     lift = F.col("postings") / F.col("postings_a") / F.col("postings_b") * row_count(postings)
-    pairs = counts.where(~is_single).withColumns({f"postings_{end}": alone[F.col(f"skill_{end}")] for end in "ab"})
-    return pairs.withColumn("lift", lift)
+    return pairs.select(*counts.columns, "postings_a", "postings_b", lift.alias("lift"))
 
 
 def skill_bundles(postings: DataFrame) -> DataFrame:

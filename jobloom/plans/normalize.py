@@ -1,6 +1,7 @@
-"""The row-by-row steps of cleaning. None shuffles, so they serve batch jobs and streams alike.
+"""The row-by-row steps of cleaning. They serve batch jobs and streams alike.
 
-Each step reads raw columns, and adds or replaces the cleaned columns that it names.
+Each step reads raw columns, and adds or replaces the cleaned columns that it names. None shuffles, unless its
+rule table is too large even to be broadcast.
 """
 
 from __future__ import annotations
@@ -11,10 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import classify, dates, experience, origin, places, salary
-from jobloom.functions.columns import flag
+from jobloom.functions.columns import flag, text_list, text_map
 from jobloom.functions.text import is_filled, slug, tidy, title_key
+from jobloom.operators.bounded import collect_at_most
+from jobloom.operators.phrase_search import with_translations
+from jobloom.operators.rule_index import with_first_label
 from jobloom.sources.rules import RuleBook
 
+# Company rules may search so many different lists of columns.
+MAX_SEARCHES = 100
+
 ROLE_TEXTS = ("job_title", "tech_stack", "job_description")
 LOCATION_COLUMNS = ("location_list", "primary_city", "location_bucket", "is_multi_location")
 SALARY_COLUMNS = (
@@ -61,8 +68,16 @@ def with_text_keys(records: DataFrame) -> DataFrame:
 
 def with_locations(records: DataFrame, rules: RuleBook) -> DataFrame:
     """The ``LOCATION_COLUMNS``."""
+    written = F.col("location_list")
+    records = records.withColumn("location_list", places.spellings(F.col("location")))
+    if rules.is_large("place_aliases"):
+        records = with_translations(records, written, rules.table("place_aliases"), "_cities")
+        aliases = F.col("_cities")
+    else:
+        aliases = text_map(rules.places)
     return (
-        records.withColumn("location_list", places.city_list(F.col("location"), rules.places))
+        records.withColumn("location_list", places.city_list(written, aliases))
+        .drop("_cities")
         .withColumn("primary_city", places.primary_city(F.col("location_list")))
         .withColumns(
             {
@@ -156,8 +171,14 @@ def with_work_mode(records: DataFrame) -> DataFrame:
 
 def with_role(records: DataFrame, rules: RuleBook) -> DataFrame:
     """job_title_group, null only without a title, and primary_language_hint."""
-    family = classify.role_family(classify.role_text(*map(_slug_of, ROLE_TEXTS)), rules.roles)
-    return _with_slugs(records, ROLE_TEXTS).withColumns(
+    records, searched = _with_slugs(records, ROLE_TEXTS), classify.role_text(*map(_slug_of, ROLE_TEXTS))
+    if rules.is_large("role_rules"):
+        table = rules.table("role_rules").withColumn("min_hits", F.lit(1))
+        records = with_first_label(records, [(searched, table)], "job_title_group")
+        family = F.coalesce("job_title_group", F.lit(classify.OTHER_ROLES))
+    else:
+        family = classify.role_family(searched, rules.roles)
+    return records.withColumns(
         {
             "job_title_group": F.when(is_filled(F.col("job_title")), family),
             "primary_language_hint": classify.language_hint(_slug_of("job_title")),
@@ -165,13 +186,20 @@ def with_role(records: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
+def _with_company_label(records: DataFrame, rules: RuleBook, name: str) -> DataFrame:
+    if not rules.is_large("company_rules"):
+        slugged = _with_slugs(records, sorted({column for rule in rules.companies for column in rule["searched"]}))
+        return slugged.withColumn(name, classify.company_type(_slug_of, rules.companies))
+    table, searches = rules.table("company_rules").withColumn("none_of", text_list([])), []
+    for (columns,) in sorted(collect_at_most(table.select("searched").distinct(), MAX_SEARCHES, "list of searches")):
+        records, own_rules = _with_slugs(records, columns), table.where(F.col("searched") == text_list(columns))
+        searches.append((F.concat_ws(" ", *map(_slug_of, columns)), own_rules))
+    return with_first_label(records, searches, name)
+
+
 def with_company_type(records: DataFrame, rules: RuleBook) -> DataFrame:
     """company_type, and company_type_inferred if the record did not state one."""
-    searched = sorted({column for rule in rules.companies for column in rule["searched"]})
     found = F.col("_company_type")
     inferred = flag(found.isNotNull() & ~is_filled(F.col("company_type")))
-    return (
-        _with_slugs(records, searched)
-        .withColumn("_company_type", classify.company_type(_slug_of, rules.companies))
-        .withColumns({"company_type": found, "company_type_inferred": inferred})
-    )
+    labelled = _with_company_label(records, rules, "_company_type")
+    return labelled.withColumns({"company_type": found, "company_type_inferred": inferred})

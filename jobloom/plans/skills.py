@@ -1,13 +1,32 @@
-"""Skill features of cleaned postings. A row's features depend on no other row, so nothing is shuffled."""
+"""Skill features of cleaned postings. A row's features depend on no other row.
+
+A small vocabulary is a constant of the plan. A large one stays a table and is searched through ``phrase_search``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import constant, flag, text_list
-from jobloom.functions.skills import ENGLISH_WORDS, Vocabulary, fold, listed_skills, terms_in, tokens
+from jobloom.functions.columns import constant, flag, text_list, text_map
+from jobloom.functions.skills import (
+    ENGLISH_WORDS,
+    Vocabulary,
+    VocabularyTables,
+    fold,
+    is_token,
+    listed_skills,
+    spellings,
+    terms_in,
+    tokens,
+)
+from jobloom.operators.phrase_search import WORDS, with_entries, with_translations
+from jobloom.operators.tallies import row_count
 from jobloom.schemas import FAMILY_FLAGS, FEATURE_COLUMNS, SKILL_FAMILIES
+from jobloom.scratch import checkpointed
+from jobloom.sources.rules import RuleBook
+
+AnyVocabulary = Vocabulary | VocabularyTables
 
 # The texts in which skills are sought, in order.
 SEARCHED_COLUMNS = ("tech_stack", "job_title", "job_description")
@@ -23,24 +42,73 @@ SKILL_DOMAINS = {
 }
 NO_DOMAIN = "General"
 
+_RANKS = {"_language": "language_rank", "_framework": "framework_rank"}
+_WORKING_COLUMNS = ("_terms", "_in_text", "_families", *_RANKS)
+
+
+def _matched_by_constants(postings: DataFrame, text: Column, vocabulary: Vocabulary) -> DataFrame:
+    skills, bits_of = F.col("skills_extracted"), constant(vocabulary.family_bits(SKILL_FAMILIES), "map<string,int>")
+
+    def preferred(rank: str) -> Column:
+        return F.get(F.filter(text_list(vocabulary.preferred(rank)), lambda skill: F.array_contains(skills, skill)), 0)
 
-def _with_matches(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add skills_extracted, and from the running text all known ``_terms`` and the skills ``_in_text``."""
-    text = F.concat_ws(",", *(name for name in SEARCHED_COLUMNS if name in postings.columns))
     longest_first = text_list(sorted(vocabulary.skills, key=lambda skill: -len(skill)))
+    families = F.aggregate(skills, F.lit(0), lambda bits, skill: bits.bitwiseOR(bits_of[skill]))
     return (
         postings.withColumn("_terms", terms_in(fold(text), [*vocabulary.skills, *ENGLISH_WORDS]))
         .withColumn("_in_text", F.array_intersect(longest_first, "_terms"))
         .withColumn("skills_extracted", F.array_union("_in_text", listed_skills(text, vocabulary)))
+        .withColumns({"_families": families, **{name: preferred(rank) for name, rank in _RANKS.items()}})
     )
 
 
-def with_skills(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _matched_by_tables(postings: DataFrame, text: Column, vocabulary: VocabularyTables) -> DataFrame:
+    bits = sum(flag(F.array_contains("families", family)) * (1 << bit) for bit, family in enumerate(SKILL_FAMILIES))
+    terms = vocabulary.terms.select("skill", F.struct("skill", bits.alias("bits"), *_RANKS.values()).alias("term"))
+    usable = terms.where(is_token(F.col("skill")))
+    unaliased = usable.toDF("spelling", "term").join(vocabulary.aliases, "spelling", "left_anti")
+    spelled = unaliased.union(vocabulary.aliases.join(usable, "skill").select("spelling", "term"))
+
+    found = postings.withColumns({"_folded": fold(text), "_spellings": spellings(text)})
+    found = with_entries(found, F.col("_folded"), terms.toDF("phrase", "term"), WORDS, "_named")
+    found = with_translations(found, F.col("_spellings"), spelled, "_term_of")
+
+    def ordered_by(first: Column, term: Column) -> Column:
+        return F.when(first.isNotNull(), F.struct(first, term.alias("term")))
+
+    def preferred(rank: str) -> Column:
+        return F.array_min(F.transform("_all", lambda term: ordered_by(term[rank], term)))["term"]["skill"]
+
+    named = F.sort_array(F.transform("_named.term", lambda term: ordered_by(-F.length(term["skill"]), term)))["term"]
+    listed = F.array_compact(F.transform("_spellings", lambda spelling: F.col("_term_of")[spelling]))
+    results = {
+        "_terms": terms_in(F.col("_folded"), ENGLISH_WORDS),
+        "_in_text": F.col("_named.phrase"),
+        "skills_extracted": F.array_distinct("_all.skill"),
+        "_families": F.aggregate("_all.bits", F.lit(0), lambda so_far, more: so_far.bitwiseOR(more)),
+        **{name: preferred(rank) for name, rank in _RANKS.items()},
+    }
+    found = found.withColumn("_all", F.concat(named, listed)).withColumns(results)
+    return found.drop("_folded", "_spellings", "_named", "_term_of", "_all")
+
+
+def _with_matches(postings: DataFrame, vocabulary: AnyVocabulary) -> DataFrame:
+    """Add skills_extracted and the ``_WORKING_COLUMNS``.
+
+    These are the ``_terms`` of the running text, which include any ``ENGLISH_WORDS``; the skills ``_in_text``; a bit
+    for each of the ``_families``; and the preferred ``_language`` and ``_framework``.
+    """
+    text = F.concat_ws(",", *(name for name in SEARCHED_COLUMNS if name in postings.columns))
+    matched = _matched_by_constants if isinstance(vocabulary, Vocabulary) else _matched_by_tables
+    return matched(postings, text, vocabulary)
+
+
+def with_skills(postings: DataFrame, vocabulary: AnyVocabulary) -> DataFrame:
     """Add skills_extracted: those in the running text, longest first, then those found only as list items."""
-    return _with_matches(postings, vocabulary).drop("_terms", "_in_text")
+    return _with_matches(postings, vocabulary).drop(*_WORKING_COLUMNS)
 
 
-def skill_matches(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def skill_matches(postings: DataFrame, vocabulary: AnyVocabulary) -> DataFrame:
     """One row per posting and skill: job_id, skill, whether it is in_text, and its position."""
     matches = _with_matches(postings, vocabulary).select(
         "job_id", "skills_extracted", F.size("_in_text").alias("named")
@@ -50,41 +118,84 @@ def skill_matches(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def with_skill_features(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def with_skill_features(postings: DataFrame, vocabulary: AnyVocabulary) -> DataFrame:
     """All columns of ``postings``, then the ``FEATURE_COLUMNS``, which replace any earlier ones."""
-    skills, families = F.col("skills_extracted"), F.col("_families")
-    bits_of = constant(vocabulary.family_bits(SKILL_FAMILIES), "map<string,int>")
-    flags = {family: F.getbit(families, F.lit(bit)).cast("int") for bit, family in enumerate(SKILL_FAMILIES)}
-
-    def preferred(rank: str) -> Column:
-        return F.get(F.filter(text_list(vocabulary.preferred(rank)), lambda skill: F.array_contains(skills, skill)), 0)
-
+    flags = {family: F.getbit("_families", F.lit(bit)).cast("int") for bit, family in enumerate(SKILL_FAMILIES)}
     domains = (F.when(sum(map(flags.get, members)) > 0, domain) for domain, members in SKILL_DOMAINS.items())
     features = {
-        "skills_count": F.size(skills),
+        "skills_count": F.size("skills_extracted"),
         **dict(zip(FAMILY_FLAGS, flags.values())),
-        "main_language": preferred("language_rank"),
-        "main_framework": preferred("framework_rank"),
+        "main_language": F.col("_language"),
+        "main_framework": F.col("_framework"),
         "requires_english": flag(F.arrays_overlap("_terms", text_list(ENGLISH_WORDS))),
         "skill_domain": F.coalesce(*domains, F.lit(NO_DOMAIN)),
     }
-    return (
-        _with_matches(postings.drop(*FEATURE_COLUMNS), vocabulary)
-        .withColumn("_families", F.aggregate(skills, F.lit(0), lambda bits, skill: bits.bitwiseOR(bits_of[skill])))
-        .withColumns(features)
-        .drop("_terms", "_in_text", "_families")
-    )
+    return _with_matches(postings.drop(*FEATURE_COLUMNS), vocabulary).withColumns(features).drop(*_WORKING_COLUMNS)
+
 
+def _with_tags(postings: DataFrame, vocabulary: AnyVocabulary) -> DataFrame:
+    """Add ``tags``: the different tokens of the stack, with aliases replaced."""
+    written = F.col("tags")
+    postings = postings.withColumn("tags", spellings(F.coalesce("tech_stack", F.lit(""))))
+    if isinstance(vocabulary, Vocabulary):
+        aliases = text_map(vocabulary.aliases)
+    else:
+        postings, aliases = with_translations(postings, written, vocabulary.aliases, "_aliases"), F.col("_aliases")
+    return postings.withColumn("tags", F.array_distinct(tokens(written, aliases))).drop("_aliases")
 
-def unknown_tokens(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+
+def unknown_tokens(postings: DataFrame, vocabulary: AnyVocabulary) -> DataFrame:
     """The stack tags that are no known skill, with how many postings and companies use them."""
-    unknown = F.array_except(tokens(F.col("tech_stack"), vocabulary), text_list(vocabulary.skills))
-    return (
-        postings.select("company_name", unknown.alias("tokens"))
-        .select("company_name", F.explode("tokens").alias("token"))
+    used = (
+        _with_tags(postings.select("company_name", "tech_stack"), vocabulary)
+        .select("company_name", F.explode("tags").alias("token"))
         .groupBy("token")
         .agg(F.count("*").alias("postings"), F.count_distinct("company_name").alias("companies"))
-        .withColumn("holds_known_skill", F.size(terms_in(F.col("token"), vocabulary.skills)) > 0)
+    )
+    searched = _with_matches(used.withColumn("tech_stack", F.col("token")), vocabulary)
+    unknown = searched.where(~F.array_contains("_in_text", F.col("token")))
+    return unknown.select(*used.columns, (F.size("_in_text") > 0).alias("holds_known_skill"))
+
+
+def tag_mentions(postings: DataFrame, rules: RuleBook) -> DataFrame:
+    """For every stack ``tag`` of any posting: whether it ``is_known`` as a skill, and three counts of postings.
+
+    They are ``tagged`` with it, have ``mentioned`` it as whole words in their title or description, or have
+    ``mentioned_only``. The tags are the dictionary, so it grows with the postings.
+    """
+    tagged = _with_tags(postings.select(*SEARCHED_COLUMNS), rules.vocabulary)
+    tags = checkpointed(tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("tagged")))
+    # No tag holds a bar, so none reaches from the title into the description.
+    texts = tagged.select("tags", F.concat_ws("|", *map(fold, map(F.col, SEARCHED_COLUMNS[1:]))).alias("text"))
+    found = with_entries(texts, F.col("text"), tags.select(F.col("tag").alias("phrase")), WORDS, "found")
+    mentions = (
+        found.select(F.inline(F.transform("found.phrase", lambda tag: F.struct(tag, F.array_contains("tags", tag)))))
+        .toDF("tag", "has_tag")
+        .groupBy("tag")
+        .agg(F.count("*").alias("mentioned"), F.count_if(~F.col("has_tag")).alias("mentioned_only"))
+    )
+    known = rules.table("skill_terms").select(F.col("skill").alias("tag"), F.lit(True).alias("is_known"))
+    joined = tags.join(known, "tag", "left").join(mentions, "tag", "left").fillna(0).fillna(False)
+    return joined.select("tag", "is_known", "tagged", "mentioned", "mentioned_only")
+
+
+def coverage(postings: DataFrame, rules: RuleBook) -> DataFrame:
+    """Every skill of the rules, with its families, ranks and aliases, and the number and share of its postings.
+
+    ``listed_only`` of these name it in no running text, but by an alias or as a list item.
+    """
+    reach = (
+        skill_matches(postings, rules.vocabulary)
+        .groupBy("skill")
+        .agg(F.count("*").alias("postings"), F.count_if(~F.col("in_text")).alias("listed_only"))
+    )
+    aliases = rules.table("skill_aliases").groupBy("skill").agg(F.collect_list("spelling").alias("aliases"))
+    entries = rules.table("skill_terms").join(aliases, "skill", "left").join(reach, "skill", "left")
+    return entries.fillna(0, ["postings", "listed_only"]).withColumns(
+        {
+            "aliases": F.sort_array(F.coalesce("aliases", F.array())),
+            "share": F.try_divide("postings", row_count(postings)),
+        }
     )
 
 

@@ -1,21 +1,22 @@
-"""The hand-kept rule tables. They are small, so they are compiled into the plans as constants."""
+"""The rule tables. Small ones are compiled into the plans as constants; large ones stay tables."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from jobloom.functions.skills import Vocabulary
-from jobloom.operators.bounded import collect_at_most
+from jobloom.functions.skills import Vocabulary, VocabularyTables
+from jobloom.operators.bounded import collect_at_most, inline_rules
 from jobloom.operators.tallies import small_table
 from jobloom.schemas import TABLE_SCHEMAS
 from jobloom.sources import storage
 from jobloom.sources.tables import read_table
 
+# The most rows of a table that is needed as a constant: level rules, and for reports all role rules or skills.
 MAX_RULE_ROWS = 20_000
 
 
@@ -23,7 +24,8 @@ class RuleBook:
     """The six rule tables, each read on first use through ``read(table_name)``."""
 
     def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
+        self.table = cache(read)
+        self._first_rows = cache(self._read_first_rows)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> RuleBook:
@@ -35,8 +37,21 @@ class RuleBook:
         """The example rules in the package's folder ``starter_rules``, a copy of which can start one's own."""
         return cls(partial(_starter_table, spark))
 
+    def _read_first_rows(self, table: str) -> tuple[list[Row], int]:
+        """At most one row more than may be a constant, and how many phrases may."""
+        limit = inline_rules(self.table(table).sparkSession)
+        return self.table(table).take(limit + 1), limit
+
+    def is_large(self, table: str) -> bool:
+        """Whether a table has too many phrases to try them one by one."""
+        rows, limit = self._first_rows(table)
+        return sum(max(len(row.asDict().get("any_of") or ()), 1) for row in rows) > limit
+
     def _rows(self, table: str) -> list[dict]:
-        return [row.asDict() for row in collect_at_most(self._read(table), MAX_RULE_ROWS, f"rule table {table}")]
+        rows, limit = self._first_rows(table)
+        if len(rows) > limit:
+            rows = collect_at_most(self.table(table), MAX_RULE_ROWS, f"rule table {table}")
+        return [row.asDict() for row in rows]
 
     def _by_priority(self, table: str) -> list[dict]:
         return sorted(self._rows(table), key=lambda rule: rule["priority"])
@@ -62,11 +77,18 @@ class RuleBook:
         return self._by_priority("company_rules")
 
     @cached_property
-    def vocabulary(self) -> Vocabulary:
-        """The known skills and their other spellings."""
+    def constant_vocabulary(self) -> Vocabulary:
+        """The known skills and their other spellings, for what needs them all at hand."""
         aliases = {row["spelling"]: row["skill"] for row in self._rows("skill_aliases")}
         return Vocabulary(self._rows("skill_terms"), aliases)
 
+    @cached_property
+    def vocabulary(self) -> Vocabulary | VocabularyTables:
+        """The known skills and their other spellings, in the form that suits their number."""
+        if self.is_large("skill_terms") or self.is_large("skill_aliases"):
+            return VocabularyTables(self.table("skill_terms"), self.table("skill_aliases"))
+        return self.constant_vocabulary
+
 
 def _read_rule_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     as_json = f"{folder}/{name}.json"
