@@ -46,16 +46,18 @@ def indicator_labels(texts: Sequence[str]) -> Column:
     return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in texts)).cast("array<string>"))
 
 
-def standardized(rows: DataFrame, numbers: Sequence[str]) -> dict[str, Column]:
-    """Each column less its mean, over its population standard deviation.
+def scales(rows: DataFrame, numbers: Sequence[str]) -> dict[str, list[float | None]]:
+    """Each column's mean and population standard deviation, which is None for a constant one.
 
-    A constant column gives 0, and one that is null throughout is left out.
+    A column that is null throughout is left out.
     """
     long = rows.unpivot([], list(numbers), "name", "number").dropna()
     spread = F.when(F.min("number") < F.max("number"), F.stddev_pop("number"))
     moments = {name: rest for name, *rest in long.groupBy("name").agg(F.avg("number"), spread).take(len(numbers))}
+    return {name: moments[name] for name in numbers if name in moments}
 
-    def scaled(name: str, mean: float, deviation: float | None) -> Column:
-        return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
 
-    return {name: scaled(name, *moments[name]) for name in numbers if name in moments}
+def standardized(known_scales: Mapping[str, Sequence[float | None]]) -> Column:
+    """An array of each column of some ``scales`` less its mean, over its deviation. A constant column gives 0."""
+    scaled = ((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in known_scales.items())
+    return F.array(*scaled).cast("array<double>")

@@ -1,7 +1,8 @@
 """Laying points out on a plane so that near points stay neighbours, for any number of points.
 
-The points are ordered so that alike ones follow each other, and cut into islands of bounded size. Each island
-is laid out on its own by t-SNE (van der Maaten and Hinton, 2008), and the islands lie along a winding path.
+The points of an island are ordered so that alike ones follow each other, and cut into tiles of bounded size. Each
+tile is laid out on its own by t-SNE (van der Maaten and Hinton, 2008). An island's tiles touch each other along a
+winding path, and between two islands lies at least twice the width of the larger.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.feature_space import FeatureSpace
-from jobloom.operators.ranking import with_running_total
+from jobloom.operators.joins import join_group_figures
+from jobloom.operators.ranking import with_row_number, with_running_total
+from jobloom.scratch import checkpointed_with
 
-ISLAND_POINTS = 600
+TILE_POINTS = 600
 # A point is drawn to another by a force that halves with every so many rows that are nearer to it.
 HALVING_ROWS = 6
 _STEPS, _EARLY_STEPS, _EARLY_EXAGGERATION = 350, 100, 4
+_TILE_WIDTH = 2.1
 
 
 def _affinities(squared_distances: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -53,23 +57,47 @@ def lay_out(squared_distances: np.ndarray, weights: np.ndarray, seed: int) -> np
     return centred / np.linalg.norm(centred, axis=1).max()
 
 
+def _charted(points: DataFrame) -> DataFrame:
+    """Each island's ``points``, its ``tiles``, how many of them lie ``abreast``, and the ``corner`` where they start.
+
+    The islands follow each other from the largest down, in rows that make the whole about square.
+    """
+    islands, seen = checkpointed_with(
+        points.groupBy("island")
+        .agg(F.count("*").alias("points"))
+        .withColumn("tiles", F.ceil(F.col("points") / TILE_POINTS))
+        .withColumn("abreast", F.ceil(F.sqrt("tiles"))),
+        height=F.max("abreast"),
+        width=F.ceil(F.sqrt(F.sum("abreast") * F.max("abreast"))),
+    )
+    along, width = F.col("running") - F.col("abreast"), F.lit(seen["width"])
+    steps = along % width, F.floor(along / width) * F.lit(seen["height"])
+    corner = F.array(*(3 * _TILE_WIDTH * step for step in steps)).alias("corner")
+    in_line = with_running_total(islands, [], [F.desc("points"), "island"], F.col("abreast"))
+    return in_line.select(*islands.columns, corner)
+
+
 def neighbour_layout(points: DataFrame, space: FeatureSpace, order: Sequence[Column | str], seed: int) -> DataFrame:
-    """The identity, weight, ``x`` and ``y`` of different points. ``order`` should put alike points together."""
-
-    def placed(island: pa.Table) -> pa.Table:
-        (members,) = island.sort_by("running").combine_chunks().to_batches()
-        (block,) = space.blocks(members, len(members))
-        side = int(np.ceil(np.sqrt(members["islands"][0].as_py())))
-        row, column = divmod(members["island"][0].as_py(), side)
-        centre = 2.5 * np.array([side - 1 - column if row % 2 else column, row])
+    """The identity, weight, ``x`` and ``y`` of different points, each of which has an ``island``.
+
+    ``order`` should put alike points together.
+    """
+
+    def placed(tile: pa.Table) -> pa.Table:
+        (members,) = tile.sort_by("place").combine_chunks().to_batches()
+        (block,), (first,) = space.blocks(members, len(members)), members[:1].to_pylist()
+        row, column = divmod(first["tile"], first["abreast"])
+        centre = first["corner"] + _TILE_WIDTH * np.array([first["abreast"] - 1 - column if row % 2 else column, row])
         x, y = (centre + lay_out(block.squared_distances(block), block.weights, seed)).T
         return pa.table({"identity": members["identity"], "weight": members["weight"], "x": x.copy(), "y": y.copy()})
 
+    numbered = with_row_number(points, ["island"], [*order, "identity"], "place")
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        with_running_total(points, [], [*order, "identity"], F.lit(1))
-        .withColumn("islands", F.ceil(F.col("total") / ISLAND_POINTS))
-        .withColumn("island", F.floor((F.col("running") - 1) / F.col("total") * F.col("islands")).cast("int"))
-        .repartitionById(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "island")
-        .groupBy("island")
+        join_group_figures(numbered, _charted(points), ["island"], group_size="points", spread_by=["identity"])
+        .withColumn("tile", F.floor((F.col("place") - 1) / F.col("points") * F.col("tiles")))
+        .withColumn("task", ((F.pmod("island", F.lit(tasks)) + F.col("tile")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "island", "tile")
         .applyInArrow(placed, "identity long, weight long, x double, y double")
     )

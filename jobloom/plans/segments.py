@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import constant, text_list
-from jobloom.operators.encoding import fill_values, indicator_labels, standardized, with_gaps_filled
+from jobloom.operators.encoding import fill_values, indicator_labels, scales, standardized, with_gaps_filled
 from jobloom.operators.feature_space import FeatureSpace
-from jobloom.operators.joins import join_group_figures
-from jobloom.operators.kmeans import k_means
+from jobloom.operators.joins import join_group_figures, look_up
+from jobloom.operators.kmeans import Clustering, k_means
 from jobloom.operators.linear import LinearMap, principal_components
+from jobloom.operators.neighbour_graph import neighbour_graph, with_islands
 from jobloom.operators.neighbour_layout import neighbour_layout
+from jobloom.operators.ranking import top_per_group
 from jobloom.plans.market import NUMERIC_FEATURES
 from jobloom.scratch import checkpointed
 from jobloom.session import run_together
@@ -38,6 +44,9 @@ PROFILE_TRAITS = (
     "has_frontend",
     "has_backend",
 )
+NEIGHBOURS = 10
+# Groups closer than this are one island. One differing text feature makes 1.41; two, or one flag, make at least 2.
+ISLAND_STRAIT = 1.9
 
 
 def _cluster_name() -> Column:
@@ -50,6 +59,46 @@ def _identity() -> Column:
     return F.xxhash64("labels", *NUMERIC_FEATURES).alias("identity")
 
 
+@dataclass(frozen=True)
+class SegmentModel:
+    """All that placing later postings needs: how to encode them, and each cluster's name and centre by its id."""
+
+    fills: Mapping[str, str | float]
+    scales: Mapping[str, Sequence[float | None]]
+    space: FeatureSpace
+    names: Sequence[str]
+    centres: Sequence[Sequence[float]]
+
+    def to_json(self) -> str:
+        """The model as text that a person can read too."""
+        return json.dumps(asdict(self), ensure_ascii=False)
+
+    @classmethod
+    def from_json(cls, text: str) -> SegmentModel:
+        """The model that ``to_json`` wrote."""
+        stored = json.loads(text)
+        return cls(**stored | {"space": FeatureSpace(**stored["space"])})
+
+    def assign(self, features: DataFrame) -> DataFrame:
+        """Each posting's role family and domain, with the id, name and squared_distance of the nearest cluster.
+
+        Ties go to the smaller id. A value that the model has not seen sets no indicator. No clusters give no rows.
+        """
+        centres = np.array(self.centres or np.zeros((1, len(self.space))))
+        is_indicator = np.arange(len(self.space)) < len(self.space.indicators)
+        unseen = F.size("labels") - self.space.linear_map(is_indicator[:, None].astype(float), np.zeros(1))[0]
+        filled = with_gaps_filled(features.withColumn("stated_role", F.col("job_title_group")), self.fills)
+        points = filled.withColumns({"labels": indicator_labels(TEXT_FEATURES), "numbers": standardized(self.scales)})
+        return Clustering(self.space, centres, centres).assign(points.where(F.lit(bool(self.names)))).select(
+            "job_id",
+            F.col("stated_role").alias("job_title_group"),
+            "skill_domain",
+            F.col("cluster").alias("cluster_id"),
+            F.get(text_list(self.names), "cluster").alias("cluster_name"),
+            F.greatest(F.col("squared_distance") - unseen, F.lit(0.0)).alias("squared_distance"),
+        )
+
+
 class Segmentation:
     """The stages of segmenting postings with features. Each is computed on first use and then shared."""
 
@@ -57,19 +106,22 @@ class Segmentation:
         self._features = checkpointed(features.select("job_id", *TEXT_FEATURES, *NUMERIC_FEATURES))
         self._clusters, self._starts, self._seed = clusters, starts, seed
 
+    @cached_property
+    def _fills(self) -> dict[str, str | float]:
+        return fill_values(self._features, TEXT_FEATURES, ["experience_years"])
+
     @cached_property
     def _filled(self) -> DataFrame:
-        fills = fill_values(self._features, TEXT_FEATURES, ["experience_years"])
         as_stated = {"traits": F.struct(*PROFILE_TRAITS), "stated_role": F.col("job_title_group")}
-        return with_gaps_filled(self._features.withColumns(as_stated), fills)
+        return with_gaps_filled(self._features.withColumns(as_stated), self._fills)
 
     @cached_property
-    def _numbers(self) -> dict[str, Column]:
-        return standardized(self._filled, NUMERIC_FEATURES)
+    def _numbers(self) -> dict[str, list[float | None]]:
+        return scales(self._filled, NUMERIC_FEATURES)
 
     @cached_property
     def _points(self) -> DataFrame:
-        numbers = F.array(*self._numbers.values()).cast("array<double>")
+        numbers = standardized(self._numbers)
         return self._filled.withColumns({"labels": indicator_labels(TEXT_FEATURES), "numbers": numbers})
 
     @cached_property
@@ -81,12 +133,15 @@ class Segmentation:
     def _space(self) -> FeatureSpace:
         return FeatureSpace.of(self._different_points, list(self._numbers))
 
+    @cached_property
+    def _clustering(self) -> Clustering:
+        return k_means(self._different_points, self._space, self._clusters, self._starts, self._seed)
+
     @cached_property
     def _clustered(self) -> DataFrame:
         """The points with their squared_distance and a cluster_id that counts from the largest cluster."""
-        fitted = k_means(self._different_points, self._space, self._clusters, self._starts, self._seed)
         assigned = checkpointed(
-            fitted.assign(self._points.select("job_id", "skill_domain", "traits", "labels", "numbers"))
+            self._clustering.assign(self._points.select("job_id", "skill_domain", "traits", "labels", "numbers"))
         )
         sizes = assigned.groupBy("cluster").agg(-F.count("*"), F.min("job_id")).take(self._clusters)
         largest_first = [cluster for cluster, *_ in sorted(sizes, key=lambda row: row[1:])]
@@ -161,12 +216,41 @@ class Segmentation:
         # The last label is the skill domain. Within it, a differing flag sets postings farthest apart.
         flags = [F.get("numbers", at) for at, name in enumerate(numbers) if name.startswith(("has_", "requires_"))]
         order = [F.element_at("labels", -1), *flags[::-1], "labels", "numbers"]
-        places = neighbour_layout(self._different_points, self._space, order, self._seed)
+        islands = with_islands(self._different_points, self._space, NEIGHBOURS, ISLAND_STRAIT, self._seed)
+        places = neighbour_layout(islands, self._space, order, self._seed)
         role = F.col("stated_role").alias("job_title_group")
         postings = self._points.select("job_id", role, "skill_domain", _identity())
         placed = join_group_figures(postings, places, ["identity"], group_size="weight", spread_by=["job_id"])
         return placed.drop("identity", "weight")
 
+    def similar_postings(self, count: int = NEIGHBOURS) -> DataFrame:
+        """For each posting its ``count`` nearest others: position, neighbour_id and distance.
+
+        The graph is searched among the different points. All postings at one point share a list of candidates,
+        which has one to spare since a posting is not its own neighbour.
+        """
+        postings = self._points.select("job_id", _identity())
+        few = top_per_group(postings, ["identity"], ["job_id"], count + 1)
+        members = few.groupBy(F.col("identity").alias("other")).agg(F.collect_list("job_id").alias("members"))
+        graph = neighbour_graph(self._different_points, self._space, count, self._seed, F.element_at("labels", -1))
+        links = graph.select("identity", F.explode("near")).select("identity", "col.distance", "col.identity")
+        links = links.union(graph.select("identity", F.lit(0.0), "identity")).toDF("identity", "distance", "other")
+        offers = F.transform("members", lambda member: F.struct("distance", member.alias("neighbour_id")))
+        best = F.slice(F.sort_array(F.flatten(F.collect_list(offers))), 1, count + 1).alias("best")
+        lists = look_up(links, members, "other").groupBy("identity").agg(best)
+        lists = lists.join(self._different_points.select("identity", "weight"), "identity")
+        listed = join_group_figures(postings, lists, ["identity"], group_size="weight", spread_by=["job_id"])
+        others = F.slice(F.filter("best", lambda offer: offer["neighbour_id"] != F.col("job_id")), 1, count)
+        return listed.select("job_id", F.posexplode(others)).selectExpr(
+            "job_id", "pos + 1 AS position", "col.neighbour_id", "col.distance"
+        )
+
+    def model(self) -> SegmentModel:
+        """The clusters, in a form that can be stored and applied to other postings."""
+        clusters = sorted(self._clustered.groupBy("cluster_id", "cluster").agg(_cluster_name()).take(self._clusters))
+        centres = [self._clustering.means[cluster].tolist() for _, cluster, _ in clusters]
+        return SegmentModel(self._fills, self._numbers, self._space, [name for *_, name in clusters], centres)
+
     def projection(self) -> DataFrame:
         """Each posting's scores x and y on the first two principal components."""
         return self._on_plane(self._points).select("job_id", "x", "y")

@@ -4,6 +4,7 @@ import math
 from decimal import Decimal
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -60,6 +61,21 @@ def column(frame, name, order="row_id"):
     return [row[name] for row in sorted(records(frame), key=lambda row: row[order])]
 
 
+def by_job(rows):
+    """A DataFrame or list of dicts as a pandas table, ordered and indexed by job_id."""
+    return pd.DataFrame(rows if isinstance(rows, list) else records(rows)).set_index("job_id").sort_index()
+
+
+def dense(encoded):
+    """Points in long form as a table with a column per feature."""
+    return by_job(encoded).pivot(columns="feature", values="value").fillna(0)
+
+
+def squared_distances(points, centres):
+    """From each row of one matrix to each row of another."""
+    return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+
+
 def run_sql(folder, statement):
     """The rows, as dicts, that DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as database:

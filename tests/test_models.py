@@ -15,15 +15,7 @@ from jobloom.plans.segments import PROFILE_TRAITS, Segmentation
 from jobloom.plans.skills import with_skill_features
 from jobloom.queries import inputs, models, sql
 from jobloom.sources.tables import OutputFolder
-from tests.support import archive, assert_same_rows, records, run_sql, stored_rows
-
-
-def by_job(rows):
-    return pd.DataFrame(rows if isinstance(rows, list) else records(rows)).set_index("job_id").sort_index()
-
-
-def dense(encoded):
-    return by_job(encoded).pivot(columns="feature", values="value").fillna(0)
+from tests.support import archive, assert_same_rows, by_job, dense, records, run_sql, squared_distances, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +28,6 @@ def points(samples):
     return dense(run_sql(samples, sql.statement("encode_features")))
 
 
-def squared_distances(points, centres):
-    return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
-
-
 def lloyd_cost(points, random_state):
     centres = points[[random_state.integers(len(points))]]
     while len(centres) < 4:
