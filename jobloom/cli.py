@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from jobloom.jobs import archive, clean, crawl, features, load, reports, train
+from jobloom.jobs import archive, clean, crawl, curate, features, load, reports, segment, train
 from jobloom.plans import demand
 from jobloom.plans.crawls import BOARD_COLUMNS
 from jobloom.session import build_session
@@ -47,7 +47,7 @@ OPTIONS = {
     },
     "raw": {"required": True, "help": "a Parquet table of raw records"},
     "earlier": {"required": True, "help": "the earlier cleaned postings to compare with"},
-    "model": {"required": True, "help": "the salary_model that store-model wrote"},
+    "model": {"required": True, "help": "the model that store-model or store-segments wrote"},
     "initial": {"help": "the cleaned table from which a new archive starts"},
     "board": {"required": True, "choices": sorted(BOARD_COLUMNS)},
     "listing-pages": {"required": True, "help": "the Parquet table of stored listing pages"},
@@ -118,6 +118,12 @@ def _rebuild(spark: SparkSession, args: Namespace) -> dict:
     return features.rebuild(_landing(spark, args), _rules(spark, args), _output(spark, args), _csv_paths(args)).figures
 
 
+def _from_pages(spark: SparkSession, args: Namespace) -> dict:
+    """Read the stored pages of all boards, clean their records and add features in one run."""
+    pages = (read_parquet(spark, path) for path in (args.listing_pages, args.detail_pages))
+    return features.from_pages(*pages, _rules(spark, args), _output(spark, args), _csv_paths(args)).figures
+
+
 def _archive(spark: SparkSession, args: Namespace) -> dict:
     """Upsert cleaned postings into the archive in the output folder."""
     initial = read_postings(spark, args.initial) if args.initial else None
@@ -156,6 +162,47 @@ def _score(spark: SparkSession, args: Namespace) -> dict:
     return train.score(read_postings(spark, args.input), args.model, _output(spark, args)).figures
 
 
+def _premiums(spark: SparkSession, args: Namespace) -> dict:
+    """Find what each employer pays above or below the market."""
+    return train.premiums(read_postings(spark, args.input), _output(spark, args)).figures
+
+
+def _store_segments(spark: SparkSession, args: Namespace) -> dict:
+    """Cluster cleaned postings and store the clusters."""
+    return segment.store_model(read_postings(spark, args.input), _rules(spark, args), _output(spark, args)).figures
+
+
+def _segment(spark: SparkSession, args: Namespace) -> dict:
+    """Clean a table of raw records and place each posting in a stored cluster."""
+    return segment.assign(read_parquet(spark, args.raw), _rules(spark, args), args.model, _output(spark, args)).figures
+
+
+def _neighbours(spark: SparkSession, args: Namespace) -> dict:
+    """Find each cleaned posting's most similar others, and lay all out on a map."""
+    return segment.neighbours(read_postings(spark, args.input), _rules(spark, args), _output(spark, args)).figures
+
+
+def _link_employers(spark: SparkSession, args: Namespace) -> dict:
+    """Recognise the employers of earlier postings in a table of raw records."""
+    sides = read_parquet(spark, args.raw), read_postings(spark, args.earlier)
+    return curate.link_employers(*sides, _output(spark, args)).figures
+
+
+def _review_roles(spark: SparkSession, args: Namespace) -> dict:
+    """List the cleaned postings whose role family differs from what the other postings suggest."""
+    return curate.review_roles(read_postings(spark, args.input), _output(spark, args)).figures
+
+
+def _audit_skills(spark: SparkSession, args: Namespace) -> dict:
+    """Show how many cleaned postings each entry of the skill dictionary reaches."""
+    return curate.audit_skills(read_postings(spark, args.input), _rules(spark, args), _output(spark, args)).figures
+
+
+def _mine_tags(spark: SparkSession, args: Namespace) -> dict:
+    """Count how often titles and descriptions mention each stack tag."""
+    return curate.mine_tags(read_postings(spark, args.input), _rules(spark, args), _output(spark, args)).figures
+
+
 def _run_stream(job: streams.StreamJob, args: Namespace, table: str | None) -> dict:
     if table:
         arrivals = watch_table(job.spark, args.watch, table)
@@ -202,6 +249,7 @@ COMMANDS = {
     "clean": (_clean, ("table", "files", "folder", "rules", *_EXPORTS)),
     "features": (_features, ("input", "rules", "no-csv")),
     "rebuild": (_rebuild, ("files", "folder", "rules", *_EXPORTS)),
+    "from-pages": (_from_pages, ("listing-pages", "detail-pages", "rules", *_EXPORTS)),
     "archive": (_archive, ("input", "initial")),
     "market-report": (_market_report, ("input", "rules", "months")),
     "change-report": (_change_report, ("raw", "earlier", "rules")),
@@ -209,6 +257,14 @@ COMMANDS = {
     "train": (_train, ("input",)),
     "store-model": (_store_model, ("input",)),
     "score": (_score, ("input", "model")),
+    "premiums": (_premiums, ("input",)),
+    "store-segments": (_store_segments, ("input", "rules")),
+    "segment": (_segment, ("raw", "model", "rules")),
+    "neighbours": (_neighbours, ("input", "rules")),
+    "link-employers": (_link_employers, ("raw", "earlier")),
+    "review-roles": (_review_roles, ("input",)),
+    "audit-skills": (_audit_skills, ("input", "rules")),
+    "mine-tags": (_mine_tags, ("input", "rules")),
     "stream-files": (_stream_files, ("watch", "rules", "every", "quiet-seconds")),
     "stream-urls": (_stream_urls, ("watch", "every")),
     "stream-best-records": (_stream_best_records, ("watch", "rules", "every")),

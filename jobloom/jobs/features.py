@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import named
 from jobloom.jobs import clean
 from jobloom.jobs.result import JobResult
+from jobloom.plans import crawls
 from jobloom.plans.skills import with_skill_features
 from jobloom.sources.landing import Landing
 from jobloom.sources.rules import RuleBook
@@ -15,11 +20,12 @@ from jobloom.sources.tables import OutputFolder
 FEATURES = "features"
 
 
-def run(postings: DataFrame, rules: RuleBook, output: OutputFolder) -> JobResult:
-    """Write ``features``: all columns of the cleaned postings, then their skill features."""
+def run(postings: DataFrame, rules: RuleBook, output: OutputFolder, last: Sequence[str] = ()) -> JobResult:
+    """Write ``features``: the columns of the cleaned postings, then their skill features, then those named ``last``."""
     seen = Observation()
     figures = F.count("*").alias("feature_rows"), F.avg("skills_count").alias("mean_skills")
-    features = output.write(FEATURES, with_skill_features(postings, rules.vocabulary).observe(seen, *figures))
+    featured = with_skill_features(postings, rules.vocabulary).observe(seen, *figures)
+    features = output.write(FEATURES, featured.select(*map(named, featured.drop(*last).columns), *last))
     output.export_csv(features, output.table_path(f"{FEATURES}.csv"))
     return JobResult(features, seen.get)
 
@@ -34,3 +40,21 @@ def rebuild(
     cleaned = clean.run_on_files(files, rules, output, csv)
     features = run(cleaned.table, rules, output)
     return JobResult(features.table, {**cleaned.figures, **features.figures})
+
+
+def from_pages(
+    listing_pages: DataFrame,
+    detail_pages: DataFrame,
+    rules: RuleBook,
+    output: OutputFolder,
+    csv: clean.CsvPaths = clean.CsvPaths(),
+) -> JobResult:
+    """From the stored pages of all boards: write each ``<board>_raw``, then clean them together and add features.
+
+    Every posting keeps the crawl_id and url of the record that stands for it.
+    """
+    pages, boards = (listing_pages, detail_pages), crawls.BOARD_COLUMNS
+    raw = output.write_all({f"{board}_raw": partial(crawls.raw_records, board, *pages) for board in boards})
+    cleaned = clean.run(reduce(DataFrame.union, raw.values()), rules, output, csv)
+    features = run(cleaned.table, rules, output, last=("crawl_id", "url"))
+    return JobResult(features.table, {**cleaned.figures, **features.figures})

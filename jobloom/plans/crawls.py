@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import phrases
@@ -11,7 +11,7 @@ from jobloom.operators.dedup import best_per_key
 from jobloom.operators.joins import join_group_figures
 from jobloom.plans import job_pages, listings
 from jobloom.schemas import RAW_COLUMNS
-from jobloom.scratch import checkpointed
+from jobloom.scratch import checkpointed, staged
 
 _CRAWL = ("crawl_id", "board")
 
@@ -67,6 +67,33 @@ def with_crawl_name(records: DataFrame, board: str, listing_pages: DataFrame) ->
     return dated.select(*records.columns, crawl_name(F.col("board"), F.col("started")).alias("crawl"))
 
 
+def raw_records(board: str, listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """A board's ``records`` as cleaning reads them: row_id, source, crawl_date, all raw columns as text, crawl_id, url.
+
+    The row_id sorts by crawl time, then by crawl, then by the order in which the crawl first saw the links.
+    """
+    fields = job_pages.read_pages(detail_pages, board).where("is_job_page")
+    links = listings.numbered_links(listing_pages.where(F.col("board") == board)).select(*listings.LINK_KEY, "link_no")
+    found = staged(records(board, listing_pages, fields).join(links, ["crawl_id", "url"]))
+    kinds = dict(found.dtypes)
+
+    def as_text(name: str) -> Column:
+        if kinds.get(name) == "double":
+            return F.when(F.isnotnull(name), F.regexp_replace(F.format_string("%.20f", name), r"\.?0+$", ""))
+        return (F.col(name) if name in kinds else F.lit(None)).cast("string")
+
+    started = F.left(F.col("started").cast("string"), F.lit(len("YYYY-MM-DD HH:MM:SS")))
+    numbers = (F.lpad(F.hex(F.col(name).bitwiseXOR(-(1 << 63))), 16, "0") for name in ("crawl_id", "link_no"))
+    return _with_crawl_start(found, listing_pages).select(
+        F.concat_ws(" ", started, *numbers, "board").alias("row_id"),
+        F.col("board").alias("source"),
+        started.cast("timestamp_ntz").alias("crawl_date"),
+        *(as_text(name).alias(name) for name in RAW_COLUMNS),
+        "crawl_id",
+        "url",
+    )
+
+
 def _links_with_attempts(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Each listed url with its attempts, its last_attempt and whether one was ``good``; null if never fetched."""
     listed = listings.cards(listing_pages).select(*listings.LINK_KEY).distinct()

@@ -1,15 +1,23 @@
-"""Market segments and salary models, over the archive."""
+"""What is learned from the archive: market segments, salary models, role families and employers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.jobs import train
+from jobloom.jobs import curate, segment, train
 from jobloom.plans import salary_model
 from jobloom.plans.cleaning import salaried
 from jobloom.plans.segments import Segmentation
-from jobloom.queries.inputs import archive, archive_with_features, archive_with_skills, cleaned, scratch_output
+from jobloom.queries.inputs import (
+    archive,
+    archive_with_features,
+    archive_with_skills,
+    cleaned,
+    raw_records,
+    scratch_output,
+)
 from jobloom.session import run_together
+from jobloom.sources.rules import RuleBook
 
 
 def _segmentation(spark: SparkSession, folder: str) -> Segmentation:
@@ -46,6 +54,18 @@ def neighbour_map(spark: SparkSession, folder: str) -> DataFrame:
     return _segmentation(spark, folder).neighbour_map()
 
 
+def similar_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every posting, the ten most similar others by role, level, place and skills."""
+    return _segmentation(spark, folder).similar_postings()
+
+
+def segment_new_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clusters of the archive, then clean the crawl and place each posting in one of the stored clusters."""
+    rules, output = RuleBook.from_folder(spark, folder), scratch_output(spark, "segments")
+    segment.store_model(archive(spark, folder, spread=True), rules, output)
+    return segment.assign(raw_records(spark, folder), rules, output.table_path(segment.MODEL), output).table
+
+
 def project_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Every posting's place on the plane of the first two principal components."""
     return _segmentation(spark, folder).projection()
@@ -89,3 +109,19 @@ def score_new_postings(spark: SparkSession, folder: str) -> DataFrame:
         spark, lambda: train.store_model(archive(spark, folder), output), lambda: cleaned(spark, folder)
     )
     return train.score(postings, output.table_path(train.MODEL), output).table
+
+
+def employer_pay_premiums(spark: SparkSession, folder: str) -> DataFrame:
+    """What each employer pays above or below the market for the same role, level, place, type and experience."""
+    return salary_model.employer_premiums(archive(spark, folder))
+
+
+def link_known_employers(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the directory of the archive's employers, and recognise them in the company names of the raw records."""
+    output = scratch_output(spark, "employers")
+    return curate.link_employers(raw_records(spark, folder), archive(spark, folder), output).table
+
+
+def role_label_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The role family that the other postings suggest for each posting, and whether its own label needs a review."""
+    return curate.review_roles(archive(spark, folder, spread=True), scratch_output(spark, "roles")).table

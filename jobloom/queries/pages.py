@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.jobs import crawl
+from jobloom.jobs import crawl, features
 from jobloom.plans import crawls, job_pages, listings
 from jobloom.queries.inputs import scratch_output
+from jobloom.schemas import ARCHIVE_COLUMNS
+from jobloom.sources.rules import RuleBook
 from jobloom.sources.tables import read_table
 
 
@@ -33,6 +35,14 @@ def crawl_board_b(spark: SparkSession, folder: str) -> DataFrame:
     return _crawl(spark, folder, "boardb")
 
 
+def pages_to_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole chain from both boards' pages, and return the cleaned postings with their links and skills."""
+    pages = _listing_pages(spark, folder), _detail_pages(spark, folder)
+    table = features.from_pages(*pages, RuleBook.from_folder(spark, folder), scratch_output(spark, "pages")).table
+    skills = "skills_extracted", "main_language", "main_framework", "requires_english", "skill_domain"
+    return table.select("job_id", "crawl_id", "url", *ARCHIVE_COLUMNS[1:], *skills)
+
+
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl: how many listed jobs were new, were fetched and gave a record, and how many must be retried."""
     return crawls.coverage(_listing_pages(spark, folder), _detail_pages(spark, folder))

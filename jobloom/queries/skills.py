@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import slug
-from jobloom.jobs import features
+from jobloom.jobs import curate, features
 from jobloom.operators.terms import tf_idf
 from jobloom.plans import demand, skills
 from jobloom.plans.cleaning import salaried
@@ -32,9 +32,21 @@ def unknown_skill_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return skills.unknown_tokens(archive(spark, folder, spread=True), vocabulary(spark, folder))
 
 
+def tag_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stack tag of the archive, the demand that titles and descriptions state but the tags miss."""
+    return skills.tag_mentions(archive(spark, folder, spread=True), RuleBook.from_folder(spark, folder))
+
+
+def starter_skill_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the skill dictionary that ships with the library, and show each entry's reach in the archive."""
+    output = scratch_output(spark, "starter-skills")
+    return curate.audit_skills(archive(spark, folder, spread=True), RuleBook.starter(spark), output).table
+
+
 def dummy_features(spark: SparkSession, folder: str) -> DataFrame:
     """0/1 model inputs for every skill, for remote work and for the two main cities."""
-    return skills.dummy_features(archive(spark, folder, spread=True), vocabulary(spark, folder))
+    rules = RuleBook.from_folder(spark, folder)
+    return skills.dummy_features(archive(spark, folder, spread=True), rules.constant_vocabulary)
 
 
 def description_tfidf(spark: SparkSession, folder: str) -> DataFrame:

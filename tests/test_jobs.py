@@ -15,7 +15,7 @@ from jobloom.jobs import reports
 from jobloom.plans import cleaning
 from jobloom.plans.crawls import BOARD_COLUMNS
 from jobloom.queries import cleaning as cleaning_queries
-from jobloom.queries import files, sql
+from jobloom.queries import files, pages, sql
 from jobloom.schemas import ARCHIVE_COLUMNS, CLEANED_COLUMNS, FEATURE_COLUMNS, SKILL_FAMILIES
 from jobloom.sources.csv_tables import read_postings
 from jobloom.sources.rules import RuleBook
@@ -278,6 +278,32 @@ def test_a_restarted_crawl_adds_only_the_missing_records(spark, run, small_sampl
     assert set(loaded.select("source", "crawl_date").collect()) == starts
 
 
+def test_the_chain_from_pages_equals_crawling_then_cleaning_then_adding_features(spark, samples, tmp_path):
+    starts = {}
+    for page in sorted(stored_rows(samples, "listing_pages"), key=lambda page: page["crawl_started"]):
+        starts.setdefault((page["crawl_id"], page["board"]), page["crawl_started"].replace(microsecond=0))
+    link_no = {tuple(link[:3]): link.link_no for link in pages.listing_links(spark, samples).collect()}
+    crawled = sorted(
+        (starts[row["crawl_id"], board], row["crawl_id"], link_no[row["crawl_id"], board, row["url"]], board, row)
+        for board, crawl in (("boarda", pages.crawl_board_a), ("boardb", pages.crawl_board_b))
+        for row in records(crawl(spark, samples))
+    )
+    raw = [
+        {name: str(value) for name, value in row.items() if value is not None}
+        | {"row_id": number, "file_name": f"{board}_{started:%Y%m%d_%H%M%S}.csv"}
+        for number, (started, *_, board, row) in enumerate(crawled)
+    ]
+    with_raw = tables_with(samples, tmp_path / "raw", raw_postings=raw)
+    cleaned = {row["job_id"]: row for row in run_sql(with_raw, sql.statement("clean_postings"))}
+    with_cleaned = tables_with(samples, tmp_path / "cleaned", posting_archive=list(cleaned.values()))
+    for row in run_sql(with_cleaned, sql.statement("skill_features")):
+        cleaned[row["job_id"]] |= row
+    for row in run_sql(with_raw, sql.statement("posting_lineage")):
+        cleaned[row["job_id"]] |= {name: crawled[row["kept_row_id"]][-1][name] for name in ("crawl_id", "url")}
+    found = pages.pages_to_features(spark, samples)
+    assert_same_rows(found, [{name: row[name] for name in found.columns} for row in cleaned.values()])
+
+
 def test_the_market_report_writes_every_table(spark, rules, small_samples, tmp_path):
     postings = read_postings(spark, f"{small_samples}/posting_archive.parquet")
     overview = reports.market_report(postings, rules, OutputFolder(spark, str(tmp_path))).table
