@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+_REMEMBERED_CALLS = 1 << 14
+
 
 def per_worker[Tool](spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
     """A function that, inside a task, gives the Python worker's own ``make()``.
@@ -24,3 +26,27 @@ def per_worker[Tool](spark: SparkSession, make: Callable[[], Tool]) -> Callable[
         return shared.value["tool"]
 
     return own_tool
+
+
+class _Memo(dict):
+    """Arrives empty wherever it is sent."""
+
+    def __reduce__(self) -> tuple:
+        return dict, ()
+
+
+def remembering[Result](function: Callable[..., Result]) -> Callable[..., Result]:
+    """A bounded cache for a function that tasks call.
+
+    Unlike those of ``functools``, it travels by value, so executors need not have the library installed.
+    """
+    memo = _Memo()
+
+    def remembered(*arguments) -> Result:
+        if (result := memo.get(arguments)) is None:
+            if len(memo) >= _REMEMBERED_CALLS:
+                memo.clear()
+            result = memo[arguments] = function(*arguments)
+        return result
+
+    return remembered

@@ -6,17 +6,18 @@ Spark's own readers cannot start at a given byte, and pass over every name that
 from __future__ import annotations
 
 import re
-from functools import cache
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 
+from jobloom.operators.workers import remembering
+
 # Hadoop's names for stores that Arrow knows by another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _QUALIFIED = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
 
 
-@cache
+@remembering
 def _store(scheme: str, authority: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}/")
 
