@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -13,14 +14,17 @@ class Template(NamedTuple):
     text: str
 
 
+# The notice that grants nothing. It often stands above a licence that does.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The conditions that Creative Commons licences combine, with their family and their full name.
 _CREATIVE_COMMONS = {
     "BY": ("permissive", "Attribution"),
     "BY-SA": ("copyleft", "Attribution-ShareAlike"),
-    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-ND": ("restricted", "Attribution-{}"),
     "BY-NC": ("restricted", "Attribution-NonCommercial"),
     "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
-    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-{}"),
 }
 
 # SPDX identifiers with their family and the names by which notices call them.
@@ -39,11 +43,15 @@ LICENSES = {
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
     **{
-        f"CC-{code}-{version}": (family, f"CC {code} {version}", f"a Creative Commons {terms} {version} {area} License")
+        f"CC-{code}-{version}": (
+            family,
+            f"CC {code} {version}",
+            f"a Creative Commons {terms.format(unchanged)} {version} {area} License",
+        )
         for code, (family, terms) in _CREATIVE_COMMONS.items()
-        for version, area in (("3.0", "Unported"), ("4.0", "International"))
+        for version, area, unchanged in (("3.0", "Unported", "NoDerivs"), ("4.0", "International", "NoDerivatives"))
     },
-    "LicenseRef-All-Rights-Reserved": ("restricted",),
+    ALL_RIGHTS_RESERVED: ("restricted",),
 }
 
 # The usual one-line notices.
@@ -51,6 +59,8 @@ NOTICES = (
     "Licensed under {}.",
     "Released under {}.",
     "Distributed under {}.",
+    "is licensed under {}.",
+    "is released under {}.",
     "This work is licensed under {}.",
     "This project is licensed under {}.",
     "Text is available under {}.",
@@ -117,17 +127,25 @@ MPL was not distributed with this file, You can obtain one at""",
     "LGPL-2.1": _GNU_HEADER.format(name="Lesser General Public License", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(name="Lesser General Public License", version="3"),
     "AGPL-3.0": _GNU_HEADER.format(name="Affero General Public License", version="3"),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 
 
+def long_texts() -> dict[str, str]:
+    """The published texts of the long licences, which lie in the folder ``license_texts``, by identifier."""
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+
+
 def default_templates() -> list[Template]:
-    """Every licence's SPDX tag, notices, text and grant."""
-    templates = []
+    """Every licence's SPDX tag, notices, text and grant, and a long one's terms without the advice after them."""
+    templates, bodies = [], long_texts()
     for identifier, (family, *names) in LICENSES.items():
         wordings = [f"SPDX-License-Identifier: {identifier}"]
         wordings += [notice.format(name) for name in names for notice in NOTICES]
         if identifier in TEXTS:
             wordings += [TEXTS[identifier], TEXTS[identifier].partition("\n\n")[0]]
+        if identifier in bodies:
+            wordings.append(bodies[identifier].partition("END OF TERMS AND CONDITIONS")[0])
         templates += [Template(identifier, family, text) for text in dict.fromkeys(wordings)]
     return templates

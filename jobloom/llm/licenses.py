@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import constant, let
 from jobloom.llm.expressions import record, shingle_hashes, text_or_empty, with_fields
-from jobloom.llm.license_templates import Template, default_templates
+from jobloom.llm.license_templates import ALL_RIGHTS_RESERVED, Template, default_templates
 from jobloom.operators.tallies import small_table
 
 # The templates are constants of the plan, so their total length is bounded.
@@ -17,6 +17,8 @@ MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 # What separates paragraphs (also inside comments), lines, and sentences or their parts.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?;])\s++| [-–—] |\n")
+_DENIAL = r"(?:not|n['’]t|never|no longer) (?:licensed|released|distributed|available) under(?:(?![.!?;]\s| [-–—] ).)*+"
+_SPDX_TAG = "SPDX-License-Identifier:"
 _TEMPLATES = "array<struct<license:string,family:string,bigrams:array<long>>>"
 
 
@@ -24,8 +26,10 @@ def bigrams(text: Column) -> Column:
     """The hashes of a text's different pairs of neighbouring words.
 
     Case, punctuation, comment marks, line breaks, web addresses and the spelling 'licence' make no difference.
+    A clause that denies a licence is left out.
     """
-    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"https?://\S++", " ")
+    lowered = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(lowered, rf"(?=[hn])(?:https?://\S++|{_DENIAL})", " ")
     return F.array_distinct(shingle_hashes(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]++"), 0), 2))
 
 
@@ -50,6 +54,13 @@ def _stretches(text: Column, known: Column) -> Column:
     return F.split(F.array_join(F.transform(F.split(text, r"\n"), kept), " "), r"\n")
 
 
+def _single_tags(text: Column) -> Column:
+    """An SPDX tag of its own for each identifier in an expression such as 'MIT OR Apache-2.0'."""
+    expressions = F.array_join(F.regexp_extract_all(text, F.lit(f"{_SPDX_TAG}(.*+)"), 1), " ")
+    identifiers = F.regexp_extract_all(expressions, F.lit(r"[\w.-]++"), 0)
+    return F.transform(identifiers, lambda identifier: F.concat(F.lit(_SPDX_TAG), identifier))
+
+
 def _best_match(passage: Column, templates: Column, threshold: float, least: float) -> Column:
     """The template that is most like a passage's bigrams, or null if none reaches the threshold."""
 
@@ -86,7 +97,7 @@ def license_matches(spark: SparkSession, text: Column, templates: Sequence[Templ
 
     def matched(known: Column, candidates: Column) -> Column:
         parts = (F.split(text, mark) for mark in _PASSAGE_BREAKS)
-        passages = F.array_distinct(F.concat(F.array(text), _stretches(text, known), *parts))
+        passages = F.array_distinct(F.concat(F.array(text), _stretches(text, known), _single_tags(text), *parts))
         needed = F.transform(F.when(F.size(candidates) > 0, passages).otherwise(F.array()), bigrams)
         best = F.transform(needed, lambda passage: _best_match(passage, candidates, threshold, least))
         return F.sort_array(F.array_compact(best))
@@ -94,14 +105,17 @@ def license_matches(spark: SparkSession, text: Column, templates: Sequence[Templ
     def once_each(matches: Column) -> Column:
         def first_of(name: Column) -> Column:
             match = F.element_at(matches, F.array_position(matches["license"], name).cast("int"))
-            return record(license=name, family=match["family"], dice=-match["unlikeness"])
+            shortness = F.array_min(F.filter(matches, lambda other: other["license"] == name)["shortness"])
+            entry = record(license=name, family=match["family"], dice=-match["unlikeness"])
+            return record(void=name == ALL_RIGHTS_RESERVED, shortness=shortness, doubt=match["unlikeness"], entry=entry)
 
-        return F.transform(F.array_distinct(matches["license"]), first_of)
+        return F.sort_array(F.transform(F.array_distinct(matches["license"]), first_of))["entry"]
 
     def found(known: Column) -> Column:
         return let(within_reach(known), lambda candidates: matched(known, candidates))
 
-    return let(let(F.array_intersect(vocabulary, bigrams(text)), found), once_each)
+    all_bigrams = F.flatten(F.transform(F.array_append(_single_tags(text), text), bigrams))
+    return let(let(F.array_intersect(vocabulary, all_bigrams), found), once_each)
 
 
 def scan_licenses(
@@ -111,8 +125,11 @@ def scan_licenses(
 
     The whole text, each run of lines that read like a licence, and each paragraph, line and sentence is compared
     with the templates, and counts for the one it is most like. Ties go to more shared bigrams, then to the
-    identifier that sorts first. Without a match, as for null and empty texts, the list is empty and the other three
-    are null. Repeated rows get the same.
+    identifier that sorts first. A licence's ``dice`` is that of its likest passage. The best licence is the one
+    with the most shared bigrams in a passage; 'All rights reserved' is best only where nothing is granted.
+
+    Without a match, as for null and empty texts, the list is empty and the other three are null. Repeated rows get
+    the same, an empty table stays empty, and input columns of these four names are replaced.
     """
     templates = default_templates() if templates is None else templates
 

@@ -128,7 +128,8 @@ def smallest_within_reach(ids, fingerprints, radius):
 
 
 def word_pairs(text):
-    words = re.findall(r"[^\W_]+", re.sub(r"https?://\S+", " ", text.lower().replace("licenc", "licens")))
+    denial = r"(not|n['’]t|never|no longer) (licensed|released|distributed|available) under.*?(?=[.!?;]\s| [-–—] |$)"
+    words = re.findall(r"[^\W_]+", re.sub(rf"(?m)https?://\S+|{denial}", " ", text.lower().replace("licenc", "licens")))
     return set(zip(words, words[1:])) or {tuple(words)}
 
 
@@ -139,6 +140,8 @@ def licenses(text, templates, threshold):
     vocabulary = set().union(*(own for _, own in templates))
     runs = groupby(text.split("\n"), lambda line: len(word_pairs(line) & vocabulary) >= len(word_pairs(line)) // 2)
     stretches = [" ".join(lines) for is_like_a_licence, lines in runs if is_like_a_licence]
+    tagged = re.findall(r"[\w.-]+", " ".join(re.findall("SPDX-License-Identifier:(.*)", text)), re.ASCII)
+    stretches += [f"SPDX-License-Identifier: {identifier}" for identifier in tagged]
     for pairs in map(word_pairs, {text, *stretches, *(part for mark in breaks for part in re.split(mark, text))}):
         unlikeness, _, name = min(
             (-2 * len(pairs & own) / (len(pairs) + len(own)), -len(pairs & own), name) for name, own in templates

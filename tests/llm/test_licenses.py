@@ -7,7 +7,7 @@ import textwrap
 import pytest
 
 from jobloom.llm import queries
-from jobloom.llm.license_templates import TEXTS, Template, default_templates
+from jobloom.llm.license_templates import TEXTS, Template, default_templates, long_texts
 from jobloom.llm.licenses import scan_licenses
 from tests.llm import plain
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
@@ -35,7 +35,7 @@ def test_pruning_loses_nothing_on_damaged_licences(spark, threshold):
     for row in records(scan_licenses(documents(spark, texts), threshold=threshold)):
         found = {match["license"]: match["dice"] for match in row["licenses"]}
         assert found == pytest.approx(plain.licenses(row["text"], PAIRS, threshold))
-        assert row["dice"] == max(found.values(), default=None)
+        assert row["dice"] == found.get(row["license"]) == next(iter(found.values()), None)
 
 
 def test_wordings_and_near_relatives_are_told_apart(spark):
@@ -68,6 +68,29 @@ def test_a_licence_of_several_paragraphs_is_found_inside_a_long_text(spark):
     assert [sorted(match["license"] for match in found[number]) for number in range(3)] == [names[:1], names[1:], names]
 
 
+def test_licences_as_they_are_really_stated(spark):
+    bsd = TEXTS["BSD-3-Clause"].replace("the copyright holder", "the University").replace("COPYRIGHT HOLDER", "REGENT")
+    reserved = "LicenseRef-All-Rights-Reserved"
+    expected = {
+        f"Copyright (c) The Regents.\nAll rights reserved.\n\n{bsd}": ["BSD-3-Clause", reserved],
+        "Copyright 2026 Nobody. All rights reserved.": [reserved],
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": ["CC-BY-ND-3.0"],
+        "This software is licensed under the MIT License.": ["MIT"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR ISC)": ["GPL-2.0", "ISC"],
+        "This project is not licensed under the MIT License.": [],
+        "It isn't released under the MIT License. Licensed under the GPLv3.": ["GPL-3.0"],
+    }
+    found = by_id(scan_licenses(documents(spark, list(expected))), "licenses")
+    assert [[match["license"] for match in found[number]] for number in range(len(expected))] == list(expected.values())
+
+
+def test_the_long_licences_are_found_whole_and_without_their_ends(spark):
+    cases = [(name, text[: round(len(text) * kept)]) for name, text in long_texts().items() for kept in (1, 0.85)]
+    found = by_id(scan_licenses(documents(spark, [text for _, text in cases])), "license")
+    assert [found[number] for number in range(14)] == [name for name, _ in cases]
+
+
 def test_own_templates_ties_and_odd_rows(spark):
     templates = [Template(name, "house", "for internal use only") for name in ("B", "A")]
     table = with_clashing_columns(documents(spark, [None, "", *[(None, "For internal use only!")] * 2]))
