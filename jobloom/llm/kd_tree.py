@@ -9,6 +9,8 @@ from itertools import count
 import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
+# Products of this size or more are all given as this, with their sign.
+SATURATED = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -33,12 +35,14 @@ def build_tree(ids: np.ndarray, points: np.ndarray, leaf_size: int) -> Node:
     return Node(low, high, ids.min(), halves)
 
 
-def exact_number_type(points: np.ndarray, queries: np.ndarray) -> type:
-    """The fastest type in which all inner products between these integer vectors are exact."""
-    largest = np.abs(points.astype(float)).max(axis=0) @ np.abs(queries.astype(float)).max(axis=0)
-    if largest >= 2.0**63:
-        raise OverflowError("Inner products of these vectors may exceed 64 bits; quantise them more coarsely.")
-    return np.float64 if largest < 2.0**52 else np.int64
+def exact_number_type(root: Node, queries: np.ndarray) -> type:
+    """The fastest type in which all inner products of these integer vectors with a tree's are exact."""
+    largest = np.abs(np.array([root.low, root.high], float)).max(axis=0) @ np.abs(queries.astype(float)).max(axis=0)
+    return np.float64 if largest < 2.0**52 else np.int64 if largest < 2.0**62 else object
+
+
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    return (products.clip(-SATURATED, SATURATED) if products.dtype == object else products).astype(np.int64)
 
 
 class Search:
@@ -60,7 +64,7 @@ class Search:
         waiting, arrival = [], count()
 
         def offer(node: Node, rows: np.ndarray) -> None:
-            bounds = (self._positive[rows] @ node.high + self._negative[rows] @ node.low).astype(np.int64)
+            bounds = _as_scores(self._positive[rows] @ node.high + self._negative[rows] @ node.low)
             hopeful = self._may_improve(rows, bounds, node.smallest_id)
             if hopeful.any():
                 rows, bounds = rows[hopeful], bounds[hopeful]
@@ -81,7 +85,7 @@ class Search:
         return (bounds > kth) | (bounds == kth) & (smallest_id < self.ids[rows, -1])
 
     def _scan(self, leaf: Node, rows: np.ndarray) -> None:
-        scores = (self._queries[rows] @ leaf.points.T).astype(np.int64)
+        scores = _as_scores(self._queries[rows] @ leaf.points.T)
         self.products += scores.size
         is_other = self._own_ids[rows, None] != leaf.ids
         scores[~is_other] = NO_SCORE

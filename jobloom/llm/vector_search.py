@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from jobloom.llm.kd_tree import NO_SCORE, Search, build_tree, exact_number_type
+from jobloom.llm.kd_tree import NO_SCORE, SATURATED, Search, build_tree, exact_number_type
 from jobloom.operators.ranking import top_per_group
-from jobloom.operators.tallies import small_table
-from jobloom.scratch import checkpointed, checkpointed_with
+from jobloom.scratch import checkpointed, checkpointed_with, scratch_folder
 
 # A wave has this many times as many shards as all waves before it.
 WAVE_GROWTH = 7
@@ -36,52 +39,42 @@ def top_k(
     a row with its own id. Rows with a null id, vector or component take no part, and shorter vectors count as
     padded with zeros. A repeated row of ``vectors`` can be found as often as it occurs; queries that share an id
     share one list. A query with fewer than ``k`` candidates gets them all, and an empty table gives no rows.
+    Other columns are ignored. Reading a returned score that does not fit 64 bits is an error; no other product is.
 
-    Rows are dealt to shards evenly, whatever their ids and values. A query visits the shards in growing waves,
-    and its k-th score so far travels with it: that prunes boxes from the start, and keeps the hits of a wave few
-    however many shards it has. A task holds one shard and one block of queries, each of about ``tile_values``
-    components.
+    Rows are dealt to shards evenly, whatever their ids and values, and each shard's tree is built once and stored.
+    The queries are then broadcast block by block, and visit the trees in growing waves. Their k-th scores so far
+    travel with them: that prunes boxes from the start, and keeps the hits of a wave few however many shards it has.
+    A shard and a block each have about ``tile_values`` components.
     """
-    vectors, vector_values = _usable(vectors)
-    queries, query_values = _usable(queries.select("vec_id", "vector").distinct())
-    shards = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-vector_values // tile_values))
-    vectors = vectors.withColumn("shard", F.pmod("ticket", shards))
-    queries = queries.withColumnRenamed("vec_id", "query_id").withColumn("home", F.pmod("ticket", shards))
-
-    def searched(visits: DataFrame, values_per_shard: int) -> DataFrame:
-        blocks = max(1, -(-values_per_shard // tile_values))
-        tiles = vectors.withColumn("block", F.explode(_numbers_below(blocks))).groupBy("shard", "block")
-        visitors = visits.withColumn("block", F.pmod(F.xxhash64("ticket"), blocks)).groupBy("shard", "block")
-        return tiles.cogroup(visitors).applyInArrow(
-            lambda shard, block: _search_tile(shard, block, k, leaf_size), from_arrow_schema(_HITS)
-        )
-
-    def best(hits: DataFrame) -> DataFrame:
-        ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
-
-    found, visited = small_table(vectors.sparkSession, [], "query_id long, rank int, vec_id long, score long"), 0
+    spark = vectors.sparkSession
+    (vectors, sizes), (queries, query_sizes) = _usable(vectors), _usable(queries.select("vec_id", "vector").distinct())
+    width, cores = max(sizes["width"] or 1, query_sizes["width"] or 1), spark.sparkContext.defaultParallelism
+    shards, blocks = (-(-side["rows"] * width // tile_values) for side in (sizes, query_sizes))
+    shards, blocks = max(shards, cores), max(blocks, 1)
+
+    dealt, waves, visited = vectors.withColumn("shard", F.pmod("ticket", shards)), [], 0
     while visited < shards:
-        wave = min(shards - visited, max(1, WAVE_GROWTH * visited))
-        floors = found.where(F.col("rank") == k).selectExpr("query_id", "score AS floor_score", "vec_id AS floor_id")
-        visits = queries.join(floors, "query_id", "left").withColumn("step", F.explode(_numbers_below(wave)))
-        visits = visits.withColumn("shard", (F.col("home") + visited + F.col("step")) % shards)
-        found = checkpointed(best(found.drop("rank").unionByName(searched(visits, query_values * wave // shards))))
+        wave = WAVE_GROWTH * visited or min(cores, -(-shards // 2))
+        members = dealt.where(F.col("shard").between(visited, visited + wave - 1))
+        members = members.repartitionById(min(wave, shards - visited), F.col("shard")).groupBy("shard")
+        waves.append(checkpointed(members.applyInArrow(lambda shard: _tree(shard, width, leaf_size), "tree binary")))
         visited += wave
-    return found
-
 
-def _numbers_below(count: int) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.lit(count - 1))
+    folder = scratch_folder(spark, "hits")
+    for block in range(blocks):
+        found = _best_hits(queries.where(F.pmod("ticket", blocks) == block).toArrow(), waves, width, k)
+        found.write.parquet(f"{folder}/{block}")
+    too_large = F.raise_error("A score exceeds 64 bits; quantise the vectors more coarsely.")
+    hits = spark.read.schema(found.schema).parquet(folder, recursiveFileLookup=True)
+    return hits.withColumn("score", F.when(F.abs("score") == SATURATED, too_large).otherwise(F.col("score")))
 
 
-def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows that take part, each with a stored random ``ticket``, and the size of their matrix."""
+def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """The rows that take part, each with a stored random ``ticket``, and their number and largest width."""
     whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull())
-    ticket = F.xxhash64(F.monotonically_increasing_id()).alias("ticket")
+    ticket = F.hash(F.monotonically_increasing_id()).alias("ticket")
     usable = rows.where(whole).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), ticket)
-    usable, measured = checkpointed_with(usable, rows=F.count("*"), width=F.max(F.size("vector")))
-    return usable, measured["rows"] * (measured["width"] or 1)
+    return checkpointed_with(usable, rows=F.count("*"), width=F.max(F.size("vector")))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -90,14 +83,31 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _search_tile(shard: pa.Table, block: pa.Table, k: int, leaf_size: int) -> pa.Table:
-    if not len(shard) or not len(block):
-        return _HITS.empty_table()
-    width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, block)))
-    points, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
-    number_type, query_ids = exact_number_type(points, queries), block["query_id"].to_numpy()
-    floor = block["floor_score"].fill_null(NO_SCORE).to_numpy(), block["floor_id"].fill_null(0).to_numpy()
-    search = Search(query_ids, queries.astype(number_type), k, floor)
-    search.visit(build_tree(shard["vec_id"].to_numpy(), points.astype(number_type), leaf_size))
-    hits = [query_ids[np.nonzero(search.found)[0]], search.ids[search.found], search.scores[search.found]]
-    return pa.table(hits, schema=_HITS)
+def _tree(shard: pa.Table, width: int, leaf_size: int) -> pa.Table:
+    root = build_tree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
+    return pa.table({"tree": [cloudpickle.dumps(root)]})
+
+
+def _best_hits(block: pa.Table, waves: list[DataFrame], width: int, k: int) -> DataFrame:
+    """Lead one block of queries past all trees."""
+    ids, vectors, floors, found = block["vec_id"].to_numpy(), _matrix(block["vector"], width), {}, None
+    for trees in waves:
+        if found is not None:
+            floors = {query: (score, hit) for query, _, hit, score in found.where(F.col("rank") == k).collect()}
+        floor = np.array([floors.get(query, (NO_SCORE, 0)) for query in ids], np.int64).reshape(-1, 2).T
+        asked = trees.sparkSession.sparkContext.broadcast((ids, vectors, tuple(floor)))
+        hits = trees.mapInArrow(partial(_search, asked, k), from_arrow_schema(_HITS))
+        known = hits if found is None else hits.union(found.drop("rank"))
+        ranked = top_per_group(known, ["query_id"], [F.desc("score"), "vec_id"], k)
+        found = checkpointed(ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score"))
+        asked.unpersist()
+    return found
+
+
+def _search(asked: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, queries, floor = asked.value
+    for root in (cloudpickle.loads(tree.as_py()) for batch in batches for tree in batch["tree"] if len(ids)):
+        search = Search(ids, queries.astype(exact_number_type(root, queries)), k, floor)
+        search.visit(root)
+        hits = [ids[np.nonzero(search.found)[0]], search.ids[search.found], search.scores[search.found]]
+        yield pa.record_batch(hits, _HITS)

@@ -5,10 +5,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jobloom.llm import queries
-from jobloom.llm.kd_tree import NO_SCORE, Search, build_tree, exact_number_type
+from jobloom.llm.kd_tree import NO_SCORE, Search, build_tree
 from jobloom.llm.vector_search import quantised, top_k
 from tests.llm import plain
 from tests.llm.corpus import with_clashing_columns
@@ -66,6 +67,8 @@ def test_boxes_prune_and_a_known_kth_score_prunes_more():
     assert searched(free.scores[:, 1]).products < 0.8 * free.products < 0.1 * 50 * len(points)
 
 
-def test_scores_beyond_64_bits_are_refused():
-    with pytest.raises(OverflowError):
-        exact_number_type(np.array([[2**40]]), np.array([[2**40]]))
+def test_only_a_returned_score_beyond_64_bits_is_refused(spark):
+    rows = [(0, [2**40, 1]), (1, [3, 2**40]), (2, [2**22, 5]), (3, [-(2**40), 0])]
+    assert_same_rows(top_k(table(spark, rows), table(spark, rows[:1]), 2), plain.top_k(rows[:3], rows[:1], 2))
+    with pytest.raises(PySparkException, match="exceeds 64 bits"):
+        top_k(table(spark, rows), table(spark, rows[:1]), 3).collect()
