@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import constant, let, text_list
-from jobloom.llm.expressions import record, running
+from jobloom.llm.expressions import record, running, unused_name
 from jobloom.llm.logistic import fit_logistic, sigmoid
 from jobloom.llm.pii_candidates import KINDS, LABELERS, TRAITS, candidates
+from jobloom.scratch import staged
 
 # The chance that a candidate is personal when no labeler has an opinion.
 PRIOR_SHARE = 0.4
@@ -68,8 +69,8 @@ class SpanClassifier:
         own = F.get(constant(self.kind_weights, "array<double>"), candidate["kind"])
         return 1 / (1 + F.exp(-F.aggregate(terms, own, lambda total, term: total + term)))
 
-    def spans(self, text: Column, threshold: float = 0.5) -> Column:
-        """The personal data of a whole text, by start: ``kind``, ``start``, ``end``, ``proven`` and ``chance``.
+    def spans(self, found: Column, threshold: float = 0.5) -> Column:
+        """The personal data among ``candidates``, by start: ``kind``, ``start``, ``end``, ``proven`` and ``chance``.
 
         Offsets count code points from 0, and the end is exclusive. Proven spans always stay: e-mail addresses,
         IPv4 addresses, card numbers of 16 to 19 digits with a valid check digit, and international phone numbers
@@ -89,18 +90,33 @@ class SpanClassifier:
                 lambda reach: F.filter(spans, lambda own, at: own["proven"] | (own["end"] > _before(reach, at))),
             )
 
-        accepted = F.filter(
-            F.transform(candidates(text), judged), lambda own: ~own["doubt"] | (own["span"]["chance"] > threshold)
-        )
+        accepted = F.filter(F.transform(found, judged), lambda own: ~own["doubt"] | (own["span"]["chance"] > threshold))
         return let(F.array_sort(accepted)["span"], outermost)
 
-    def find(self, documents: DataFrame) -> DataFrame:
-        """Add each text's ``spans``. Null and empty texts have none, and repeated rows have the same."""
-        return documents.withColumn("spans", self.spans(F.col("text")))
+    def find(self, documents: DataFrame, stored: str | None = None) -> DataFrame:
+        """Add the ``spans`` of each whole text, in place of any column of that name.
 
-    def redact(self, documents: DataFrame) -> DataFrame:
-        """Replace every span in ``text`` by its kind, like ``[EMAIL]``. Other texts, and null, stay as they are."""
-        return documents.withColumn("text", let(self.spans(F.col("text")), lambda spans: masked(F.col("text"), spans)))
+        Null and empty texts have none, repeated rows have the same, and an empty table stays empty.
+        """
+        return documents.withColumn("spans", self.spans(_candidates(stored)))
+
+    def redact(self, documents: DataFrame, stored: str | None = None) -> DataFrame:
+        """Replace every span in ``text`` by its kind, like ``[EMAIL]``. Other texts, null and other columns stay."""
+        spans = self.spans(_candidates(stored))
+        return documents.withColumn("text", let(spans, lambda bound: masked(F.col("text"), bound)))
+
+
+def store_candidates(documents: DataFrame, *kept: str) -> tuple[DataFrame, str]:
+    """The ``kept`` columns and the texts' candidates, stored, with the name of that column.
+
+    Passing that name as ``stored`` lets fitting and finding share one search of the texts.
+    """
+    name = unused_name()
+    return staged(documents.select(*kept, _candidates(None).alias(name))), name
+
+
+def _candidates(stored: str | None) -> Column:
+    return F.col(stored) if stored else candidates(F.col("text"))
 
 
 def _before(reach: Column, at: Column) -> Column:
@@ -130,13 +146,13 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(known, rebuilt)).otherwise(text)
 
 
-def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
+def fit_span_classifier(documents: DataFrame, stored: str | None = None) -> SpanClassifier:
     """Learn from the candidates of all documents. A corpus without any gives the classifier of the prior beliefs.
 
     Only the counts of the different patterns of kind, votes and traits leave the cluster; their number is
     bounded by the labelers and does not grow with the corpus.
     """
-    found = documents.select(F.inline_outer(candidates(F.col("text")))).where(F.col("kind").isNotNull())
+    found = documents.select(F.inline_outer(_candidates(stored))).where(F.col("kind").isNotNull())
     patterns = sorted(found.groupBy("kind", "votes", "traits").count().collect())
     table = np.array([[count, kind, *votes, *traits] for kind, votes, traits, count in patterns], int)
     counts, kinds, features = np.split(table.reshape(-1, 2 + len(LABELERS) + len(TRAITS)), [1, 2], axis=1)

@@ -42,6 +42,11 @@ SURNAMES = (
     "Lee López Martin Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Rodriguez Schmidt Schneider Singh Smith "
     "Taylor Tran Wagner Wang Weber Williams Wilson"
 )
+# Words that end the name of a thing, a place or an organisation.
+IMPERSONAL_ENDS = (
+    "License Licence Street Avenue Road Square Bridge River Lake Bay Island Valley Park County City Airport Station "
+    "University College School Institute Museum Hospital Foundation Company Inc Ltd Support Service Services Team Sales"
+)
 # Words after which a number or code names a thing and not a person.
 IMPERSONAL_CUES = (
     "version release build revision commit checksum digest hash md5 sha sha1 sha256 uuid isbn doi sku ean order "
@@ -126,8 +131,11 @@ NAME = Kind(
     "mr mrs ms dr prof dear name signed sincerely herr frau madame monsieur señor señora",
     known_start=f"^{_any_of(GIVEN_NAMES)} ",
     known_end=f" {_any_of(SURNAMES)}$",
-    placeholder=f" {_any_of('License Licence Street Avenue University Institute Foundation Company Inc Ltd')}$",
-    introduction=rf"\b(?:{_any_of(TITLES)}|[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo) $",
+    placeholder=f" {_any_of(IMPERSONAL_ENDS)}$",
+    introduction=(
+        rf"\b(?:{_any_of(TITLES)}|[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo"
+        r"|[Pp]lease contact|[Rr]egards,|[Ss]incerely,)\s$"
+    ),
     unknown_start_vote=-1,
 )
 KINDS = (EMAIL, IP, CARD, PHONE, NATIONAL_ID, BANK_ACCOUNT, SECRET, NAME)
@@ -137,15 +145,16 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def _is_card_number(value: Column) -> Column:
-    """16 to 19 digits that pass the Luhn check."""
-
+def _passes_luhn(value: Column) -> Column:
     def luhn_term(digit: Column, at: Column) -> Column:
         return F.when(at % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
     terms = F.transform(F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0), luhn_term)
-    total = F.aggregate(terms, F.lit(0), lambda earlier, term: earlier + term)
-    return F.length(_digits(value)).between(16, 19) & (total % 10 == 0)
+    return F.aggregate(terms, F.lit(0), lambda earlier, term: earlier + term) % 10 == 0
+
+
+def _is_card_number(value: Column) -> Column:
+    return F.length(_digits(value)).between(16, 19) & _passes_luhn(value)
 
 
 @dataclass(frozen=True)
@@ -190,7 +199,7 @@ FINDERS = {
 # The labelers that know one kind and those that serve all, with how often each is taken to be right before any
 # votes are seen.
 _OF_A_KIND = {"shape": 0.8, "known_start": 0.85, "known_end": 0.85, "placeholder": 0.98, "cue": 0.9, "introduced": 0.98}
-_OF_ALL_KINDS = {"proof": 0.99, "stands_alone": 0.98, "impersonal_cue": 0.98}
+_OF_ALL_KINDS = {"proof": 0.99, "stands_alone": 0.98, "impersonal_cue": 0.98, "check_digit": 0.7}
 LABELERS = _OF_A_KIND | _OF_ALL_KINDS
 TRAITS = ("length", "has_separator", "assigned")
 
@@ -207,6 +216,8 @@ def _after(cues: str, words_between: int) -> str:
 def _votes(found: Column) -> Column:
     """1 for personal, -1 for not and 0 for no opinion, from each of the ``LABELERS``."""
     value, before, after = found["value"], found["before"], found["after"]
+    # Any number of the right length looks like a card, so without its check digit only the context speaks for it.
+    mistyped = (found["kind"] == KINDS.index(CARD)) & ~found["proven"] & ~_passes_luhn(value)
 
     def for_kind(kind: Kind) -> Column:
         votes = {
@@ -217,6 +228,8 @@ def _votes(found: Column) -> Column:
             "cue": _vote(before, _after(kind.cues, 2), 1),
             "introduced": _vote(before, kind.introduction, 1),
         }
+        if kind is CARD:
+            votes |= {name: F.least(votes[name], (~mistyped).cast("int")) for name in ("shape", "known_start")}
         return F.when(found["kind"] == KINDS.index(kind), F.array(*(votes[name] for name in _OF_A_KIND)))
 
     glued = before.rlike(r"(?:[\p{L}\p{N}]|[0-9][.,])\z") | after.rlike(r"^(?:[\p{L}\p{N}]|[.,][0-9])")
@@ -224,6 +237,7 @@ def _votes(found: Column) -> Column:
         "proof": found["proven"].cast("int"),
         "stands_alone": -glued.cast("int"),
         "impersonal_cue": _vote(before, _after(IMPERSONAL_CUES, 1), -1),
+        "check_digit": -mistyped.cast("int"),
     }
     return F.concat(F.coalesce(*map(for_kind, KINDS)), F.array(*(shared[name] for name in _OF_ALL_KINDS)))
 

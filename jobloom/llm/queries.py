@@ -105,15 +105,15 @@ def _listed(spans: Column) -> Column:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and digest of proven personal data, and all spans that the classifier accepts."""
-    documents = read_documents(spark, folder)
+    documents, stored = pii.store_candidates(read_documents(spark, folder), "doc_id")
     proven = F.filter("spans", lambda span: span["proven"])
 
     def count(kind: str) -> Column:
         return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return (
-        pii.fit_span_classifier(documents)
-        .find(documents)
+        pii.fit_span_classifier(documents, stored)
+        .find(documents, stored)
         .select(
             "doc_id",
             *map(count, ("email", "ip", "card", "phone")),

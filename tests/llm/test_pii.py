@@ -30,6 +30,7 @@ MASKED = {
     "ann [at] example [dot] org": "[EMAIL]",
     'token = "9b0b3c6a43eb78aa99cbd7049c572391"': 'token = "[SECRET]"',
     "log in with password=hunter2x, then wait": "log in with password=[SECRET], then wait",
+    "Please contact Priya Raman today": "Please contact [NAME] today",
     "Dear John Smith, hello": "Dear [NAME], hello",
     "root@10.0.0.7 is one span in another": "[EMAIL] is one span in another",
 }
@@ -43,6 +44,8 @@ UNTOUCHED = [
     "version 10.0.19041.1237, build 2026.1.300.5",
     "serial 000-12-3456, tracking 12345678901234567890",
     "colour=ff00a1, opens: 08.30-17.00",
+    "it came to 4111111111111112 in all",
+    "The Charles River froze",
     "999.1.2.300 and 3.14159265358979323",
     "The Apache License and the General Public License, 2026-01-05",
     prose(1),
