@@ -10,10 +10,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
+from jobloom.operators.workers import remembering
+
 # Elements whose content is code or markup for other purposes, and is skipped up to their end tag.
 RAW_TEXT = "script style title textarea noscript noframes iframe".split()
 # Elements whose text is not displayed as text.
@@ -50,6 +51,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_TELLING_ATTRIBUTES = (*_NAMING_ATTRIBUTES, "hidden", "style")
+_SHORT_ATTRIBUTES = 200
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; any of over seven is beyond Unicode.
@@ -97,11 +101,18 @@ class _Block(NamedTuple):
     element: _Element
 
 
-@lru_cache(maxsize=4096)
+def _telling(attributes: str) -> str:
+    """Long attributes mostly hold addresses and data, which are not worth remembering."""
+    if len(attributes) < _SHORT_ATTRIBUTES:
+        return attributes
+    return " ".join(found[0] for found in _ATTRIBUTE.finditer(attributes) if found[1].lower() in _TELLING_ATTRIBUTES)
+
+
+@remembering
 def _hints(attributes: str) -> tuple[bool, bool, bool]:
     """Whether these attributes hide an element, name it as furniture, and name it as the article."""
     values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES))
     words = {word.lower() for word in _NAME_PART.findall(names)}
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     return hidden, not words.isdisjoint(FURNITURE_WORDS), not words.isdisjoint(ARTICLE_WORDS)
@@ -146,7 +157,7 @@ class _Page:
             self._after_line_break = True
         if tag in VOID or tag in UNSEEN and attributes.endswith("/"):
             return
-        hidden, furniture, article = _hints("" if tag in ("html", "body") else attributes)
+        hidden, furniture, article = _hints("" if tag in ("html", "body") else _telling(attributes))
         parent = self._current
         # The header of an article holds its headline; that of a page holds the name of the site.
         heads_article = parent.article and (tag == "header" or "header" in attributes) or tag in HEADINGS

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import random
 
-PAGE_COUNT = 450
+PAGE_COUNT = 480
 
 
 class _PageWriter:
     def __init__(self, number: int):
-        self._draw, self._manner = random.Random(number), ("tags", "names", "bare")[number % 3]
+        self._draw, self._manner = random.Random(number), ("tags", "bare", "names", "bare")[number % 4]
         self._written, self.main_blocks = 0, []
 
     def _words(self, fewest: int, most: int) -> str:
@@ -27,6 +27,10 @@ class _PageWriter:
     def _links(self, most_words: int) -> str:
         return f"<ul>{''.join(f'<li>{self._link(1, most_words)}</li>' for _ in range(self._draw.randint(2, 7)))}</ul>"
 
+    def _teasers(self) -> str:
+        teasers = (f"<h3>{self._link(3, 10)}</h3><p>{self._words(8, 30)}</p>" for _ in range(self._draw.randint(2, 5)))
+        return "".join(teasers)
+
     def _part(self, tag: str, name: str, inside: str, chance: float = 1) -> str:
         if self._draw.random() >= chance:
             return ""
@@ -47,7 +51,7 @@ class _PageWriter:
             return self._main("h2", 1, 8) + self._main("p", 15, 90)
         if kind == "list":
             return f"<ul>{''.join(self._main('li', 1, 15) for _ in range(self._draw.randint(2, 4)))}</ul>"
-        return self._main("p", 1, 12) if kind == "line" else self._main("p", 12, 140)
+        return self._main("p", 1, 12) if kind == "line" else self._main("p", 12, self._draw.choice((30, 60, 140)))
 
     def _aside(self, tag: str, name: str, most_words: int, chance: float) -> str:
         """Boilerplate without links. Only markup gives away a long one, so in a bare page it is a short line."""
@@ -61,7 +65,8 @@ class _PageWriter:
         for _ in range(self._draw.randint(0, 9)):
             body += f"<p>{self._words(1, 2)} {self._link(6, 12)}</p>" * (self._draw.random() < 0.08)
             body += self._aside("aside", "advert", 50, 0.1 * marked) + self._passage()
-        body += self._part("div", "share", f"{self._link()} | {self._link()} | {self._link()}", 0.3)
+        sharing = self._draw.choice((self._links(2), self._links(6), f"{self._link()} | {self._link()}"))
+        body += self._part("div", "share", sharing, 0.6)
         body += "".join(self._aside("div", "comment", 150, 0.3) for _ in range(3))
         if self._draw.random() < 0.2:
             return headline + self._part("article", "post", body)
@@ -79,6 +84,7 @@ class _PageWriter:
         below = (
             *(self._aside("div", name, 60, 0.3) for name in ("comment", "box", "comment", "box")),
             self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(10)}", 0.6),
+            self._part("aside", "related", self._teasers(), 0.25),
             self._aside("form", "signup", 20, 0.3),
             self._part("footer", "footer", f"{self._links(2)}<p>{self._words(2, 10)}</p>", 0.9),
         )

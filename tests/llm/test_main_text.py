@@ -17,8 +17,8 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, column, stored_rows
 
 ONE = "The harbour was closed on Monday after a storm had torn several boats from their moorings and flooded the quay."
-TWO = "Repairs are expected to take until spring, the council said, and the ferry will leave from the old pier meanwhile."
-CHATTER = "I have lived here for forty years and never seen anything like it, and nobody in charge seems to care at all."
+TWO = "Repairs are expected to take until spring, the council said, and the ferry will leave from the old pier."
+CHATTER = "I have lived here for forty years and never seen anything like it, and nobody in charge seems to care."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>Local news</a><li><a href=/sport>Sport</a></ul>"
 STORY = f"<h1>Storm hits harbour</h1><p>{ONE}<p>Nobody was hurt.<p>{TWO}</p>"
 
@@ -33,6 +33,7 @@ LAYOUTS = {
     f"<div class='ad-slot'>{CHATTER}</div><p>Nobody was hurt.</p><aside>{CHATTER}</aside><p hidden>{ONE}<p>{TWO}"
     f"<form><p>{CHATTER}</p><button>Send</button></form>{MENU}<footer>Filed under weather</footer></article>",
     "line breaks": f"{MENU}<div><h1>Storm hits harbour</h1>{ONE}<br><br>Nobody was<br>hurt.<br> <br>{TWO}</div>",
+    "teasers": f"{STORY}{f'<h3><a href=/x>What else happened</a></h3><p>{CHATTER}</p>' * 3}{MENU}",
     "the article alone": STORY,
 }
 
