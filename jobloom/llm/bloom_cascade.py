@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.batches import map_slices, per_worker
+from jobloom.llm.batches import map_slices
+from jobloom.operators.workers import per_worker
 from jobloom.scratch import checkpointed_with_count
 
 # Each level after the first lets through one wrong key in two to this power.

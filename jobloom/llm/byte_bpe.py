@@ -12,15 +12,15 @@ from collections.abc import Callable, Mapping
 from pathlib import Path
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.batches import cut_bytes, extend_by_slices, flat_bytes, list_bounds, per_worker
+from jobloom.llm.batches import cut_bytes, extend_by_slices, flat_bytes, list_bounds
 from jobloom.llm.fragments import FragmentEncoder, from_letters, to_letters
+from jobloom.operators.workers import per_worker
 
 # Field numbers and enum values of SentencePiece's ModelProto.
 _MODEL = {"pieces": 1, "trainer_spec": 2, "normalizer_spec": 3}

@@ -2,37 +2,47 @@
 
 The kernel of two texts counts the character n-grams, of all lengths up to a limit, that both contain, and is
 normalised to 1 for a text with itself. A few examples serve as Nyström landmarks: each language's score, against
-all other languages, is a weighted sum of a text's kernel values with the landmarks.
+all other languages, is a weighted sum of a text's kernel values with the landmarks. Presence cannot tell
+how much of a text is in which language, so a text is scored in consecutive windows, which count by their letters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.batches import map_slices, per_worker
+from jobloom.llm.batches import map_slices
 from jobloom.llm.expressions import readable_text, unused_name, with_fields
 from jobloom.operators.bounded import collect_at_most
 from jobloom.operators.ranking import top_per_group
+from jobloom.operators.workers import per_worker
 from jobloom.scratch import staged
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
+WINDOW_CHARACTERS = 500
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 _TEXTS_PER_PRODUCT = 128
+_NO_LETTER_STARTS = bytes(byte for byte in range(0xC0) if not bytes([byte]).isalpha())
 
 
 def _has_a_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def windows(text: str) -> list[str]:
+    """A whole text in as few consecutive parts, of even length, as ``WINDOW_CHARACTERS`` allows."""
+    count = -(-len(text) // WINDOW_CHARACTERS)
+    return [text[len(text) * part // count : len(text) * (part + 1) // count] for part in range(count)]
+
+
 @dataclass(frozen=True)
 class SpectrumKernel:
     """The blended spectrum of n-grams of 1 to ``longest`` characters, hashed to two to the power of ``bits`` features.
@@ -76,12 +86,20 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
+    def _mean_fits(self, texts: Sequence[str]) -> np.ndarray:
+        """The fits of each text's windows, weighted by the characters that the kernel does not read as blanks."""
+        cut = list(map(windows, texts))
+        parts, starts = list(chain.from_iterable(cut)), np.cumsum([0, *map(len, cut[:-1])])
+        sizes = np.array([[len(part.encode().translate(None, _NO_LETTER_STARTS))] for part in parts], float)
+        fits = self.kernel.products(parts, self.weights)
+        return np.add.reduceat(sizes * fits, starts) / np.add.reduceat(sizes, starts)
+
     def _predict(self, texts: pa.Array) -> pa.Array:
         texts = texts.to_pylist()
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = [at for at, text in enumerate(texts) if any(map(str.isalpha, text))]
         if lettered and self.languages:
-            fits = self.kernel.products([texts[at] for at in lettered], self.weights).astype(float)
+            fits = self._mean_fits([texts[at] for at in lettered])
             support = np.maximum(fits, 0)
             names[lettered] = np.array(self.languages, object)[fits.argmax(axis=1)]
             scores[lettered] = np.round(support.max(axis=1) / np.maximum(support.sum(axis=1), 1), 4)
@@ -95,7 +113,8 @@ class LanguageModel:
         """Add ``lang_pred`` and ``score``: that language's fit from 0 to 1, which is low for mixed and foreign texts.
 
         Only the text is read, all of it. Ties go to the language that sorts first. A null text, one without
-        a letter, and any text under a model that had no examples is 'und' with the score 0.
+        a letter, and any text under a model that had no examples is 'und' with the score 0. Repeated rows get the
+        same, an empty table stays empty, and input columns of these names, such as a toxicity score, are replaced.
         """
         return with_fields(documents, self._prediction(documents))
 

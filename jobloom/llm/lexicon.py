@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Sequence
-from functools import lru_cache
+
+from jobloom.operators.workers import remembering
 
 # A term that ends in this mark is a stem: it stands for every word that starts with it.
 STEM_MARK = "…"
@@ -29,7 +30,7 @@ def allowed_edits(term: str) -> int:
     return 0 if term.endswith(STEM_MARK) or len(term) <= 4 else 1 if len(term) < 8 else MAX_EDITS
 
 
-@lru_cache(1 << 14)
+@remembering
 def passes_for(character: str, letter: str) -> bool:
     """Whether a character is that letter, perhaps with an accent, or its look-alike, or the mask."""
     unaccented = unicodedata.normalize("NFD", character)[0]

@@ -67,7 +67,10 @@ def signature(text: Column, *, k: int = 2, tuple_size: int = 2, slots: int = 64,
 
 
 def with_signatures(documents: DataFrame, **parameters: int | str) -> DataFrame:
-    """Add each text's ``signature``. It depends on the text alone, so repeated rows get the same."""
+    """Add the ``signature`` of each whole text, in place of any column of that name. Null is the empty text.
+
+    It depends on the text alone, so repeated rows get the same. An empty table stays empty.
+    """
     return documents.withColumn("signature", signature(F.col("text"), **parameters))
 
 

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.batches import cut_bytes, per_worker, release_memory
+from jobloom.llm.batches import cut_bytes, release_memory
 from jobloom.llm.expressions import text_or_empty
 from jobloom.llm.fragments import FragmentEncoder, from_letters, read_tokenizer
 from jobloom.llm.id_ranges import range_ends, range_of
+from jobloom.operators.workers import per_worker
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import slices
-from jobloom.llm.components import merge_roots
+from jobloom.operators.components import merge_roots
 from jobloom.operators.joins import join_group_figures
 from jobloom.scratch import checkpointed, checkpointed_with_count
 

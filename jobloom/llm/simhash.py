@@ -10,14 +10,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.components import connected_components
+from jobloom.functions.columns import named
 from jobloom.llm.expressions import record, text_or_empty, unused_name
 from jobloom.llm.pivot_tables import spanning_links
+from jobloom.operators.bounded import broadcast_bytes
+from jobloom.operators.components import connected_components
 from jobloom.operators.joins import join_group_figures
-from jobloom.scratch import checkpointed
+from jobloom.scratch import checkpointed, checkpointed_with
 
 SEED = 42
 _SHINGLES_PER_STEP = 1 << 16
+_KEY_BYTES = 100
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -77,17 +80,33 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, max_d
     Fingerprints that differ in at most ``max_distance`` bits are linked, and the component id is the smallest id
     that any chain of links reaches. Texts without words all share one fingerprint. A null id never names a
     group that has another, and an empty table gives no rows. Copies are merged before any comparison, and only
-    ids and fingerprints are shuffled.
+    ids and fingerprints are shuffled. Long texts are read whole, and other columns are ignored.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     return grouped.select("own.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep exactly one row, that of the smallest id, of each of the ``near_duplicate_groups``, with all its columns."""
+    """Keep exactly one row, that of the smallest id, of each of the ``near_duplicate_groups``, with all its columns.
+
+    Among rows of equal id and text, a hash of all their columns decides. If the rows that go are few enough to
+    be broadcast, only texts that are repeated under one id are shuffled.
+    """
     key, copy = unused_name(), unused_name()
-    firsts = _grouped(documents, shingle_words, max_distance).where("own = first").select(F.col("own").alias(key))
-    numbered = documents.withColumn(key, _seniority()).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
+    rows = _grouped(documents, shingle_words, max_distance).selectExpr(f"own AS {key}", "own = first AS stays")
+    is_repeat = F.col("stays") & (F.col("count") > 1)
+    keys, seen = checkpointed_with(
+        rows.groupBy(key, "stays").count(), going=F.count_if(~F.col("stays")), repeats=F.count_if(is_repeat)
     )
-    return numbered.where(F.col(copy) == 1).join(firsts.distinct(), key, "left_semi").drop(key, copy)
+    keyed, content = documents.withColumn(key, _seniority()), F.to_json(F.struct(*map(named, documents.columns)))
+
+    def once_each(some: DataFrame) -> DataFrame:
+        numbered = some.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(content))))
+        return numbered.where(F.col(copy) == 1).drop(copy)
+
+    if (seen["going"] + seen["repeats"]) * _KEY_BYTES > broadcast_bytes(documents.sparkSession):
+        return once_each(keyed).join(keys.where("stays"), key, "left_semi").drop(key)
+    kept = keyed.join(F.broadcast(keys.where(~F.col("stays") | is_repeat)), key, "left_anti")
+    if seen["repeats"]:
+        kept = kept.union(once_each(keyed.join(F.broadcast(keys.where(is_repeat)), key, "left_semi")))
+    return kept.drop(key)

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from jobloom.llm.batches import cut_bytes, extend_by_slices, flat_bytes, list_bounds, per_worker, slices
+from jobloom.llm.batches import cut_bytes, extend_by_slices, flat_bytes, list_bounds, slices
 from jobloom.llm.fragments import FragmentEncoder, from_letters, read_tokenizer
 from jobloom.llm.shared_cuts import leaf_groups
+from jobloom.operators.workers import per_worker
 
 ALIGNMENT = pa.schema(
     {

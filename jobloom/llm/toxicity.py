@@ -6,17 +6,18 @@ import re
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import compress, count
+from itertools import compress, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.batches import map_slices, per_worker
+from jobloom.llm.batches import map_slices
 from jobloom.llm.expressions import readable_text, unused_name, with_fields
 from jobloom.llm.logistic import sigmoid
 from jobloom.llm.spellings import ORDINARY_WORDS, WAYS, Spellings
+from jobloom.operators.workers import per_worker
 
 # Common English insults. Terms of other languages, and further ones, are learned from labels.
 STARTER_TERMS = (
@@ -26,14 +27,14 @@ STARTER_TERMS = (
 # Words that aim a term at the reader, and words that report or discuss it: English, German, French and Spanish.
 ADDRESSING = frozenset("you your yours yourself u ur dich dir dein deine toi vous tú eres usted".split())
 REPORTING = frozenset(
-    "said says wrote writes called calling quote quoted quoting reported word term phrase slur insult "
-    "sagte schrieb nannte wort écrit traité mot dijo escribió llamó palabra".split()
+    "said says wrote writes called calling quote quoted quoting reported "
+    "sagte schrieb nannte écrit traité dijo escribió llamó".split()
 )
+# Nouns that mention a term, unless they follow an addressing word and so belong to the reader.
+MENTIONING = frozenset("word term phrase slur insult wort mot palabra".split())
 # What a hit is multiplied by between quotation marks, near a reporting word and, if neither, near an addressing one.
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.4, 1.5
 CONTEXT_WORDS = 5
-# An opening quotation mark counts only if it is closed within the line and within this many words.
-LONGEST_QUOTATION = 60
 PASSAGE_WORDS = 200
 # How far a term is trusted when it is spelled with no, one and two edits, and in disguise, until labels say more.
 TRUST_BY_SPELLING = (0.9, 0.7, 0.4, 0.8)
@@ -64,12 +65,17 @@ def tokens_of(text: str) -> list[str]:
     return _TOKEN.findall(_OPENING_APOSTROPHE.sub("‘", visible))
 
 
+def words_of(text: str) -> set[str]:
+    """The different ``tokens_of`` a text that are no marks."""
+    return set(tokens_of(text)) - _MARKS
+
+
 def _quoted(tokens: list[str]) -> set[int]:
-    """The positions of the tokens that lie within a quotation."""
+    """The positions of the tokens that lie within a quotation, of any length, that is closed within its line."""
     inside, opened = set(), {}
     for at, mark in ((at, token) for at, token in enumerate((*tokens, "\n")) if token in _MARKS):
         start = opened.pop(_CLOSES.get(mark), None)
-        if start is not None and (mark == "\n" or at - start <= LONGEST_QUOTATION):
+        if start is not None:
             inside.update(range(start, at))
         elif mark in _OPENS:
             opened[_OPENS[mark]] = at
@@ -80,7 +86,8 @@ def _quoted(tokens: list[str]) -> set[int]:
 
 def _context_weight(tokens: list[str], at: int, quoted: bool) -> float:
     window = tokens[max(0, at - CONTEXT_WORDS) : at + CONTEXT_WORDS + 1]
-    weight = (QUOTED if quoted else 1) * (1 if REPORTING.isdisjoint(window) else REPORTED)
+    mentioned = any(word in MENTIONING and before not in ADDRESSING for before, word in pairwise(["", *window]))
+    weight = (QUOTED if quoted else 1) * (REPORTED if mentioned or not REPORTING.isdisjoint(window) else 1)
     return ADDRESSED if weight == 1 and not ADDRESSING.isdisjoint(window) else weight
 
 
@@ -144,12 +151,12 @@ class ToxicityModel:
         """Add the ``score``, from 0 to 1, and the lexicon ``terms`` behind it.
 
         Only the text is read, all of it, so repeated rows score alike. Null and empty texts get the low
-        score of any text without a hit.
+        score of any text without a hit. An empty table stays empty, and input columns of these names are replaced.
         """
         return with_fields(documents, self._per_text(documents.sparkSession, _Reader.rate, _RATING))
 
     def keep_civil(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The unchanged rows that score below ``threshold``."""
+        """The unchanged rows that score below ``threshold``, with all their columns, whatever these are named."""
         name = unused_name()
         rated = documents.withColumn(name, self._per_text(documents.sparkSession, _Reader.rate, _RATING))
         return rated.where(F.col(name)["score"] < threshold).drop(name)

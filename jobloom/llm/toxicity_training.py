@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
+from functools import partial
+from itertools import compress, pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +18,13 @@ from jobloom.functions.columns import let
 from jobloom.llm.expressions import readable_text, shingle_hashes
 from jobloom.llm.lexicon import MASK, STEM_MARK
 from jobloom.llm.logistic import fit_logistic
-from jobloom.llm.toxicity import STARTER_TERMS, ToxicityModel, tokens_of
+from jobloom.llm.toxicity import STARTER_TERMS, ToxicityModel, words_of
+from jobloom.operators.bounded import collect_at_most
 from jobloom.operators.ranking import top_per_group
 from jobloom.scratch import checkpointed_with, staged
 
-TERM_LENGTHS = range(3, 25)
+# Every worker holds the lexicon, so learning more terms than this is an error.
+MAX_TERMS = 500_000
 # A learned term occurs in this many toxic examples or more. The toxic share of its uses is this far on the way
 # from chance to all of them; a use is a different word that the term covers in one example.
 MIN_TOXIC_EXAMPLES = 2
@@ -33,6 +38,7 @@ PRIOR_EXAMPLES = 1.0
 PRIOR_PULL = 0.5
 
 _FAMILY_HASHES = 3
+_SHORT_STEM = 24
 _EXAMPLES_PER_BATCH = 64
 
 
@@ -42,12 +48,11 @@ def fit_toxicity_model(
     *,
     starter_terms: tuple[str, ...] = STARTER_TERMS,
     max_examples: int = 20_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` of them are used, chosen by a hash of their id, and near copies count once. The
-    ``max_terms`` words and stems with the most evidence may join the ``starter_terms``. Null labels are ignored, and
+    At most ``max_examples`` of them are used, chosen by a hash of their id, and near copies count once. Every
+    word and stem with enough evidence joins the ``starter_terms``, whatever its length. Null labels are ignored, and
     of conflicting ones 1 wins. Without both toxic and clean examples the result is the untrained model.
     """
     size = F.octet_length("text") + 1
@@ -58,8 +63,13 @@ def fit_toxicity_model(
     )
     if not 0 < (seen["rate"] or 0) < 1:
         return ToxicityModel.from_terms(starter_terms)
-    terms = tuple(sorted({*starter_terms, *_telling_terms(examples, seen["rate_by_size"], max_terms)}))
-    return _calibrated(_with_learned_trust(ToxicityModel.from_terms(terms), examples, seen["rate"]), examples)
+    terms = tuple(sorted({*starter_terms, *_telling_terms(examples, seen["rate_by_size"])}))
+    model = _with_learned_trust(ToxicityModel.from_terms(terms), examples, seen["rate"])
+    # A term without trust must leave the trie, or it would claim the misspellings of the terms near it.
+    while not model.trust[:, 0].all():
+        trusted = tuple(compress(model.terms, model.trust[:, 0]))
+        model = _with_learned_trust(ToxicityModel.from_terms(trusted), examples, seen["rate"])
+    return _calibrated(model, examples)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -88,26 +98,49 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(kept.select("doc_id")), "doc_id", "left_semi")
 
 
-def _possible_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _long_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = {word for text in batch["text"] for word in words_of(text.as_py()) if len(word) > _SHORT_STEM}
+        yield pa.record_batch({"word": pa.array(words, pa.string())})
+
+
+def _long_stems(examples: DataFrame) -> dict[str, set[str]]:
+    """The long stems at which two words of the toxic examples part, by their first ``_SHORT_STEM`` characters.
+
+    Any other long stem covers the same toxic words as a longer term. So a huge word need not give all its prefixes.
+    """
+    words = examples.where("toxic = 1").mapInArrow(_long_words, "word string").distinct().toArrow()["word"]
+    stems: dict[str, set[str]] = {}
+    for stem in map(commonprefix, pairwise(sorted(words.to_pylist()))):
+        if len(stem) > _SHORT_STEM:
+            stems.setdefault(stem[:_SHORT_STEM], set()).add(stem)
+    return stems
+
+
+def _stems(word: str, long_stems: Mapping[str, set[str]]) -> list[str]:
+    short = [word[:end] + STEM_MARK for end in range(1, min(len(word), _SHORT_STEM) + 1)]
+    return short + [stem + STEM_MARK for stem in long_stems.get(word[:_SHORT_STEM], ()) if word.startswith(stem)]
+
+
+def _possible_terms(long_stems: Mapping[str, set[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each example's words and their stems, with how many of its different words each covers."""
     schema = pa.schema({"term": pa.string(), "words": pa.int32(), "toxic": pa.int32()})
     for batch in batches:
         for start in range(0, len(batch), _EXAMPLES_PER_BATCH):
             columns = {"term": [], "words": [], "toxic": []}
             for example in batch.slice(start, _EXAMPLES_PER_BATCH).to_pylist():
-                tokens = set(tokens_of(example["text"]))
-                words = [word for word in tokens if len(word) in TERM_LENGTHS and MASK not in word]
-                stems = [word[:end] + STEM_MARK for word in words for end in range(TERM_LENGTHS.start, len(word) + 1)]
-                covered = Counter(words + stems)
+                words = [word for word in words_of(example["text"]) if MASK not in word]
+                covered = Counter(words + [stem for word in words for stem in _stems(word, long_stems)])
                 columns["term"] += covered
                 columns["words"] += covered.values()
                 columns["toxic"] += [example["toxic"]] * len(covered)
             yield pa.record_batch(columns, schema=schema)
 
 
-def _telling_terms(examples: DataFrame, rate: float, limit: int) -> list[str]:
+def _telling_terms(examples: DataFrame, rate: float) -> list[str]:
+    long_stems = _long_stems(examples)
     counts = (
-        examples.mapInArrow(_possible_terms, "term string, words int, toxic int")
+        examples.mapInArrow(partial(_possible_terms, long_stems), "term string, words int, toxic int")
         .groupBy("term")
         .agg(*map(F.expr, ("sum(toxic) AS examples", "sum(toxic * words) AS toxic", "sum(words) AS uses")))
     )
@@ -116,11 +149,11 @@ def _telling_terms(examples: DataFrame, rate: float, limit: int) -> list[str]:
     evidence = toxic * F.log(share / rate) + F.coalesce(clean * F.log((1 - share) / (1 - rate)), F.lit(0))
     pure = share >= rate + MIN_PURITY * (1 - rate)
     telling = counts.where((F.col("examples") >= MIN_TOXIC_EXAMPLES) & pure & (evidence >= MIN_EVIDENCE))
-    uses = dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", "toxic").collect())
+    uses = dict(collect_at_most(telling.select("term", "toxic"), MAX_TERMS, "learned lexicon"))
 
     # A stem is needless if one word, or one longer stem, accounts for all its toxic uses.
-    broader = {term: (term[:-2] if term.endswith(STEM_MARK) else term) + STEM_MARK for term in uses}
-    needless = {stem for term, stem in broader.items() if uses.get(stem) == uses[term]}
+    broader = ((term, stem) for term in uses for stem in _stems(term.removesuffix(STEM_MARK), long_stems))
+    needless = {stem for term, stem in broader if stem != term and uses.get(stem) == uses[term]}
     return [term for term in uses if term not in needless]
 
 

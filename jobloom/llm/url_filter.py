@@ -38,7 +38,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``rules`` has a ``host``, a ``path`` (null: any) and a ``verdict`` of 'allow' or 'block'; other rows of it
     are ignored. A rule fits its host and all subdomains where the url's path starts with its own. The longest
     fitting rule decides, and among equally long ones a block. Where none fits, as for a null or malformed
-    url, ``rule`` is null and the verdict is ``default``. Repeated rows are judged alike.
+    url, ``rule`` is null and the verdict is ``default``. Repeated rows are judged alike, an empty table stays
+    empty, and input columns of the four added names are replaced.
 
     Every url is cut into the keys of all rules that could fit it. A Bloom filter cascade over the keys of the
     whole corpus then tells exactly which of them are listed, so ``pages`` must give the same urls whenever it

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from jobloom.llm import queries
-from jobloom.llm.language import SpectrumKernel, fit_language_model
+from jobloom.llm.language import SpectrumKernel, fit_language_model, windows
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, records, stored_rows
 
@@ -72,3 +72,21 @@ def test_without_examples_nothing_is_identified(spark):
 def test_a_few_words_of_another_language_do_no_harm_but_foreign_texts_go(spark, model):
     texts = [f"{prose(70)} {prose(71, 3, 'bb')}", "совсем другой язык и другие буквы", "完全不同的文字"]
     assert list(by_id(model.keep_identified(documents(spark, texts)), "text")) == [0]
+
+
+def test_a_mixed_text_is_in_the_language_of_most_of_it(spark, model):
+    mixed = [" ".join([prose(80, 300, "bb"), prose(81, words), prose(82, 300, "cc")]) for words in (3500, 40_000)]
+    rows = records(model.identify(documents(spark, mixed)).orderBy("doc_id"))
+    assert [row["lang_pred"] for row in rows] == ["aa", "aa"] and 0.65 < rows[0]["score"] < 0.9 < rows[1]["score"]
+
+
+def test_the_query_equals_scoring_window_by_window(spark, small_samples):
+    model = queries.language_model(queries.read_documents(spark, small_samples))
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(small_samples, "documents")}
+    for row in records(queries.language_predictions(spark, small_samples).where("lang_pred != 'und'")):
+        parts = windows(texts[row["doc_id"]])
+        assert "".join(parts) == texts[row["doc_id"]]
+        each = [model.weights[present].sum(axis=0) / present.sum() ** 0.5 for present in model.kernel.presence(parts)]
+        fits = np.average(each, 0, [sum(c.isalpha() or not c.isascii() for c in part) for part in parts])
+        assert row["lang_pred"] == model.languages[fits.argmax()]
+        assert row["score"] == pytest.approx(max(*fits, 0) / max(fits.clip(0).sum(), 1), abs=1e-3)

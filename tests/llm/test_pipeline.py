@@ -46,6 +46,19 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert plain.checked_padding(records(corpus_pipeline.run(spark, folder)), expected, 1024) < 0.05
 
 
+def test_every_stage_takes_null_empty_long_and_repeated_texts(spark, tmp_path, limits):
+    long = prose(7, 100_000)
+    rows = [*CLEAN[:3], (7, None, "aa"), (8, "", None), (9, long, "aa"), (9, long, "aa")]
+    folder = stored(spark, tmp_path, rows)
+    docs, (*filters, (_, pack)) = queries.read_documents(spark, folder).drop("n_chars"), corpus_pipeline.STAGES
+    for (_, stage), kept in zip(filters, [[9, 9], [7, 8, 9, 9], [7, 9], [7, 8, 9, 9]]):
+        result = stage(spark, docs, folder)
+        texts = sorted(result.where("doc_id >= 7").select("doc_id", "text").collect())
+        assert result.dtypes == docs.dtypes and texts == [rows[doc_id - 4][:2] for doc_id in kept]
+    starts = records(pack(spark, docs, folder).where("start = 0"))
+    assert sorted(row["doc_id"] for row in starts) == [row[0] for row in rows]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored(spark, tmp_path, [])).isEmpty()
 

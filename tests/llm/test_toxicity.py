@@ -3,14 +3,16 @@
 All insults and sentences here are made up for the tests.
 """
 
+import math
 from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobloom.llm import lexicon, queries
+from jobloom.llm import lexicon, queries, toxicity
 from jobloom.llm.lexicon import STEM_MARK, FuzzyLexicon, allowed_edits, passes_for
+from jobloom.llm.spellings import Spellings
 from jobloom.llm.toxicity import STARTER_TERMS, THRESHOLD, ToxicityModel
 from jobloom.llm.toxicity_training import fit_toxicity_model
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
@@ -63,6 +65,8 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
         f"{prose(1, 60_000)} You stupid idiot, you moron, you loser.": True,
         'An unclosed " mark does not excuse you, stupid idiot.': True,
         'She said "you stupid idiot" and regretted it.': False,
+        f'"{prose(2, 100)} you stupid idiot {prose(3, 100)}"': False,
+        "Keep your word, idiot": True,
         "The word idiot once was a medical term.": False,
         "Thank you for the kind note.": False,
     }
@@ -133,6 +137,33 @@ def test_stems_are_learned_and_a_much_copied_toxic_text_does_not_taint_its_words
     assert scores[0] >= THRESHOLD and max(scores[1], scores[2]) < 0.2
 
 
+def test_terms_of_any_length_are_learned(spark):
+    long = "donaudampfschiffskapitaensdepp"
+    insults = ["xq xq", f"{long}a {long}b", f"{long}c {long}d", "z" * 2000]
+    texts = [f"{prose(n)} {insults[n // 5 % 4] * (n % 5 == 0)}" for n in range(400)]
+    marked = labels(spark, [(n, int(n % 5 == 0)) for n in range(400)] + [(400, 0)])
+    model = fit_toxicity_model(documents(spark, [*texts, "filler " * 50_000]), marked)
+    assert {"xq", long + STEM_MARK, insults[3]} <= set(model.terms) and f"x{STEM_MARK}" not in model.terms
+
+
+def test_a_trained_model_sees_typos_and_the_query_equals_summing_every_passage(spark, sample_root):
+    folder = str(sample_root / "sf0.1")
+    model = queries.toxicity_model(queries.read_documents(spark, folder), folder)
+    misspelled = documents(spark, ["you are pathetik", "you are pathtic", "you are worthles"])
+    assert model.trust[:, 0].all() and model.keep_civil(misspelled).isEmpty()
+
+    spellings, scores = Spellings(model.terms), by_id(queries.toxicity_scores(spark, folder), "score")
+    for row in stored_rows(folder, "documents"):
+        tokens = toxicity.tokens_of(row["text"] or "")
+        quoted = toxicity._quoted(tokens)
+        hits = [(at, spellings[token]) for at, token in enumerate(tokens) if spellings[token]]
+        worths = {at: model.trust[hit] * toxicity._context_weight(tokens, at, at in quoted) for at, hit in hits}
+        passages = [sum(worth for at, worth in worths.items() if 0 <= at - start < 200) for start in worths]
+        density = 100 * sum(worths.values()) / (len(tokens) + 50)
+        logit = model.coefficients @ [1, math.log1p(max(passages, default=0)), math.log1p(density)]
+        assert scores[row["doc_id"]] == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-6)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, 1)], [(0, 0), (7, 1)]])
 def test_without_both_kinds_of_examples_the_model_stays_untrained(spark, rows):
     assert fit_toxicity_model(documents(spark, [None, "text"]), labels(spark, rows)).terms == STARTER_TERMS
