@@ -4,6 +4,8 @@
 
 The folder of tables holds ``documents.parquet`` and, for the toxicity model, ``labels.parquet``. Every stage takes
 the session, the documents that the stage before it kept, and that folder. Empty input gives empty output.
+Every stage reads each text whole, however long, and all but the last pass extra columns on unchanged, whatever their
+names.
 """
 
 from __future__ import annotations
@@ -20,32 +22,43 @@ from jobloom.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and letterless texts, and those that no language of the corpus clearly fits."""
+    """Drop null and letterless texts, and those that no language of the corpus clearly fits. Repeats fare alike."""
     return queries.language_model(docs).keep_identified(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay."""
+    """Drop the documents that score as toxic. Null and empty texts stay, and repeats fare alike."""
     return queries.toxicity_model(docs, sf_dir).keep_civil(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies, once."""
+    """Keep the document with the smallest id of each group of exact and near copies, once.
+
+    Null and empty texts are copies of each other, so one of them stays.
+    """
     return simhash.drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the names of its kinds, and count the characters of changed texts anew."""
-    original = unused_name()
-    redacted = pii.fit_span_classifier(docs).redact(docs.withColumn(original, F.col("text")))
-    length = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
-    return redacted.withColumn("n_chars", length).drop(original)
+    """Replace personal data by the names of its kinds. Null and empty texts stay as they are, and no row goes.
+
+    If there is a column ``n_chars``, it is counted anew for the texts that change.
+    """
+    original, (docs, stored) = unused_name(), pii.store_candidates(docs, "*")
+    redacted = pii.fit_span_classifier(docs, stored).redact(docs.withColumn(original, F.col("text")), stored)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+        redacted = redacted.withColumn("n_chars", length)
+    return redacted.drop(original, stored)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and return the pieces of the training sequences, with their ids."""
+    """Tokenise the documents and return the pieces of the training sequences, with their ids.
+
+    A null or empty text is one end-of-document token, a long one spans many sequences, and repeats are each packed.
+    """
     return queries.training_pieces(docs)
 
 
