@@ -27,16 +27,16 @@ OTHER_FIELDS = "other_fields"
 TOO_MANY_FIELDS = "too many fields"
 
 
-def _with_reason(records: DataFrame) -> DataFrame:
-    """Add why a record's fields cannot be assigned to columns; null if they can."""
+def _notable_records(files: DataFrame) -> DataFrame:
+    """Each file's first record, and those whose fields cannot be assigned to columns, with the ``reason``."""
     headless = ~F.arrays_overlap(F.array_compact("header"), text_list(RAW_COLUMNS))
     reason = F.when(csv_records.is_overlong(), TOO_MANY_FIELDS).when(headless, "no known column")
-    return records.withColumn("reason", reason)
+    return csv_records.notable_records(files, headless).withColumn("reason", reason)
 
 
-def _raw_records(records: DataFrame, extras: Mapping[str, str], *last: Column) -> DataFrame:
+def _raw_records(files: DataFrame, extras: Mapping[str, str], *last: Column) -> DataFrame:
     columns = {**{name: name for name in RAW_COLUMNS}, **extras}
-    loadable = normalize.with_origin(records).where(~csv_records.is_overlong())
+    loadable = normalize.with_origin(csv_records.split_records(files)).where(~csv_records.is_overlong())
     return csv_records.with_named_fields(loadable, columns, *ORIGIN_COLUMNS, last=last)
 
 
@@ -49,19 +49,17 @@ def load_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
 
     A first reading keeps only those records and each file's first, which tell the columns. The second is written.
     """
-    records, seen = csv_records.read_records(files), Observation()
-    loadable = ~F.col("reason").eqNullSafe(TOO_MANY_FIELDS)
-    figures = F.count_if(loadable).alias("loaded_records"), F.count("reason").alias(QUARANTINED_RECORDS)
-    notable = staged(_with_reason(records).observe(seen, *figures).where("reason IS NOT NULL OR record_no = 1"))
+    pieces, loaded, quarantined = csv_records.read_files(files), Observation(), Observation()
+    notable = staged(_notable_records(pieces).observe(quarantined, F.count("reason").alias(QUARANTINED_RECORDS)))
 
     def accepted() -> DataFrame:
         headed = notable.where("record_no = 1").where(F.arrays_overlap("header", text_list(RAW_COLUMNS)))
         extras, left_over = csv_records.extra_columns(headed, RAW_COLUMNS, (*ORIGIN_COLUMNS, "row_id", OTHER_FIELDS))
         others = csv_records.fields_beyond([*RAW_COLUMNS, *extras]).alias(OTHER_FIELDS)
-        return _raw_records(records, extras, *[others] * left_over)
+        return _raw_records(pieces, extras, *[others] * left_over).observe(loaded, F.count("*").alias("loaded_records"))
 
     tables = output.write_all({RAW_RECORDS: accepted, QUARANTINED_RECORDS: lambda: notable.dropna(subset="reason")})
-    return JobResult(tables[RAW_RECORDS], seen.get)
+    return JobResult(tables[RAW_RECORDS], loaded.get | quarantined.get)
 
 
 def audit_csv(files: Landing | DataFrame, output: OutputFolder) -> JobResult:
@@ -87,18 +85,18 @@ def merge_sources(files: Landing | DataFrame, output: OutputFolder, csv_path: st
     ``records_per_crawl`` counts it by source and crawl time. What cannot be read is quarantined as when loading.
     """
     exports = json_records.JsonExports(files)
-    records = csv_records.read_records(files, required=exports.verdicts.isEmpty())
+    pieces = csv_records.read_files(files, required=exports.verdicts.isEmpty())
 
     def merged() -> DataFrame:
         of_json = normalize.with_origin(json_records.as_raw_records(exports.records()))
-        both = _raw_records(records, {}).unionByName(of_json, allowMissingColumns=True)
+        both = _raw_records(pieces, {}).unionByName(of_json, allowMissingColumns=True)
         file_format = F.substring_index("file_name", ".", -1).alias("file_format")
         return both.select("file_name", "record_no", file_format, "source", "crawl_date", *RAW_COLUMNS, "job_url")
 
     tables = output.write_all(
         {
             MERGED_RECORDS: merged,
-            QUARANTINED_RECORDS: lambda: _with_reason(records).dropna(subset="reason"),
+            QUARANTINED_RECORDS: lambda: _notable_records(pieces).dropna(subset="reason"),
             QUARANTINED_FILES: exports.unreadable_files,
         }
     )

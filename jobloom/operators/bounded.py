@@ -24,7 +24,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def whole_file_bytes(spark: SparkSession) -> int:
     """The largest CSV or JSON file that one task reads on its own. Larger ones are read by many."""
-    return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 << 20)))
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(8 << 20)))
 
 
 def extra_csv_columns(spark: SparkSession) -> int:

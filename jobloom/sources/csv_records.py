@@ -66,17 +66,16 @@ def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, f'^"({_QUOTED})', 1), F.lit('""'), F.lit('"'))
         after = F.regexp_replace(field, f'^"{_QUOTED}"?', "")
-        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+        bare = F.replace(field, F.lit('"'))
+        is_simple = field.endswith('"') & (F.octet_length(field) - F.octet_length(bare) == 2)
+        return F.when(~field.startswith('"'), field).when(is_simple, bare).otherwise(F.concat(inside, after))
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.transform(F.transform(written, unquoted), lambda field: empty_to_null(field))
 
 
-def split_records(files: DataFrame, *, headers: bool = False) -> DataFrame:
-    """One row per data record of .csv files or their pieces: file_name, record_no, ``header`` and ``fields``.
-
-    With ``headers``, every file, even an empty one, also has its header as record 0.
-    """
+def _written_records(files: DataFrame, headers: bool) -> DataFrame:
+    """file_name, record_no, ``header`` and each ``record`` as it is written."""
     records, skipped = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), ""), F.col("skipped")
     record_no = (F.coalesce("place", F.lit(0)) + F.greatest(skipped - 1, F.lit(0))).alias("record_no")
     return (
@@ -86,23 +85,51 @@ def split_records(files: DataFrame, *, headers: bool = False) -> DataFrame:
         # The outer form keeps the optimizer from splitting each file a second time to see whether it is empty.
         .select("file_name", skipped, "header", F.posexplode_outer("records").alias("place", "record"))
         .where((F.col("place") > 0) | F.lit(headers) & (skipped == 0))
-        .select("file_name", record_no, "header", _fields(F.col("record")).alias("fields"))
+        .select("file_name", record_no, "header", "record")
     )
 
 
-def read_records(source: Landing | DataFrame, *, headers: bool = False, required: bool = True) -> DataFrame:
-    """``split_records`` for real files, or for a table of file_name and content.
+def _with_fields(written: DataFrame) -> DataFrame:
+    return written.withColumn("fields", _fields(F.col("record"))).drop("record")
+
+
+def split_records(files: DataFrame, *, headers: bool = False) -> DataFrame:
+    """One row per data record of .csv files or their pieces: file_name, record_no, ``header`` and ``fields``.
+
+    With ``headers``, every file, even an empty one, also has its header as record 0.
+    """
+    return _with_fields(_written_records(files, headers))
+
+
+def notable_records(files: DataFrame, odd_header: Column) -> DataFrame:
+    """Those ``split_records`` that are first in their file, overlong, or under an ``odd_header``.
+
+    The fields of all others are only counted, which is much cheaper than taking them apart.
+    """
+    record = F.regexp_replace("record", f'"(?<![^,]"){_QUOTED}"?+', "")
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    notable = (commas >= F.size("header")) | (F.col("record_no") == 1) | odd_header
+    return _with_fields(_written_records(files, headers=False).where(notable))
+
+
+def read_files(source: Landing | DataFrame, *, required: bool = True) -> DataFrame:
+    """The pieces of real CSV files, or a table of file_name and content as it is.
 
     Where one is ``required``, it is an error if there is no CSV file.
     """
     if isinstance(source, DataFrame):
         if required and with_suffix(source, CSV.suffix).isEmpty():
             raise FileNotFoundError("There is no .csv file in the table of files.")
-        return split_records(source, headers=headers)
+        return source
     files = source.listing(CSV.suffix)
     if required and files.isEmpty():
         raise FileNotFoundError(f"There is no .csv file among the inputs in {source.root}.")
-    return split_records(source.pieces(files, CSV), headers=headers)
+    return source.pieces(files, CSV)
+
+
+def read_records(source: Landing | DataFrame, *, headers: bool = False) -> DataFrame:
+    """``split_records`` for real files, or for a table of file_name and content. Fails if there is no CSV file."""
+    return split_records(read_files(source), headers=headers)
 
 
 def header_names(records: DataFrame) -> list[str]:

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobloom.jobs import clean, load
 from jobloom.operators.bounded import EXTRA_CSV_COLUMNS, WHOLE_FILE_BYTES
@@ -89,7 +90,10 @@ def expected_fields(files):
 def test_scrambled_csv_splits_as_the_csv_module_does(spark):
     files = scrambled_files(1500, 40)
     stored = table(spark, "crawl_files", [{"file_name": name, "content": content} for name, content in files.items()])
-    assert_same_rows(csv_records.split_records(stored), expected_fields(files))
+    expected = expected_fields(files)
+    assert_same_rows(csv_records.split_records(stored), expected)
+    notable = [row for row in expected if row["record_no"] == 1 or len(row["fields"]) > len(row["header"])]
+    assert_same_rows(csv_records.notable_records(stored, F.lit(False)), notable)
 
 
 def test_large_files_are_read_in_splits_with_the_same_result(spark, tmp_path, configure):
@@ -145,6 +149,12 @@ def test_no_csv_file_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
     assert csv_records.read_records(Landing.of(spark, folder=write_files(tmp_path, {"empty.csv": ""}))).isEmpty()
 
 
+def test_files_without_records_load_as_an_empty_table(spark, tmp_path):
+    landing = Landing.of(spark, folder=write_files(tmp_path / "in", {"empty.csv": "", "header.csv": "job_title\n"}))
+    loaded, figures = load.load_csv(landing, OutputFolder(spark, str(tmp_path / "out")))
+    assert loaded.isEmpty() and figures == {"loaded_records": 0, "quarantined_records": 0}
+
+
 def test_the_origin_comes_from_a_files_own_name_and_no_name_is_skipped(spark, tmp_path):
     sources = {
         "boarda_vs_others/boardb_jobs_20260401_080000.csv": "boardb",
