@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import text_list
+from jobloom.functions.columns import text_list, text_map
 from jobloom.functions.text import slug, tidy, without_words
 
 # The cities that reports show by name.
@@ -25,7 +27,7 @@ def spellings(location: Column) -> Column:
     return F.array_remove(F.transform(unbracketed, lambda piece: without_words(slug(piece), _FILLER_WORDS)), "")
 
 
-def city_list(written: Column, aliases: Column) -> Column:
+def cities_of(written: Column, aliases: Column) -> Column:
     """The different cities that some ``spellings`` stand for, in order, by the map ``aliases``."""
 
     def label(spelling: Column) -> Column:
@@ -35,6 +37,11 @@ def city_list(written: Column, aliases: Column) -> Column:
     return F.array_distinct(F.transform(written, label))
 
 
+def city_list(location: Column, aliases: Mapping[str, str]) -> Column:
+    """The different cities that a location text names, in order; empty if none."""
+    return cities_of(spellings(location), text_map(aliases))
+
+
 def primary_city(cities: Column) -> Column:
     """The first hub in a list of cities, else its first entry."""
     return F.coalesce(F.get(F.array_intersect(cities, text_list(HUBS)), 0), F.get(cities, 0))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions import classify, dates, experience, origin, places, salary
-from jobloom.functions.columns import flag, text_list, text_map
+from jobloom.functions.columns import flag, text_list
 from jobloom.functions.text import is_filled, slug, tidy, title_key
 from jobloom.operators.bounded import collect_at_most
 from jobloom.operators.phrase_search import with_translations
@@ -66,18 +66,18 @@ def with_text_keys(records: DataFrame) -> DataFrame:
     return records.withColumns({"title_key": title_key(F.col("job_title")), "company_key": slug(F.col("company_name"))})
 
 
+def _with_city_list(records: DataFrame, rules: RuleBook, name: str) -> DataFrame:
+    if not rules.is_large("place_aliases"):
+        return records.withColumn(name, places.city_list(F.col("location"), rules.places))
+    spelled = records.withColumn(name, places.spellings(F.col("location")))
+    translated = with_translations(spelled, F.col(name), rules.table("place_aliases"), "_cities")
+    return translated.withColumn(name, places.cities_of(F.col(name), F.col("_cities"))).drop("_cities")
+
+
 def with_locations(records: DataFrame, rules: RuleBook) -> DataFrame:
     """The ``LOCATION_COLUMNS``."""
-    written = F.col("location_list")
-    records = records.withColumn("location_list", places.spellings(F.col("location")))
-    if rules.is_large("place_aliases"):
-        records = with_translations(records, written, rules.table("place_aliases"), "_cities")
-        aliases = F.col("_cities")
-    else:
-        aliases = text_map(rules.places)
     return (
-        records.withColumn("location_list", places.city_list(written, aliases))
-        .drop("_cities")
+        _with_city_list(records, rules, "location_list")
         .withColumn("primary_city", places.primary_city(F.col("location_list")))
         .withColumns(
             {
