@@ -8,7 +8,7 @@ how much of a text is in which language, so a text is scored in consecutive wind
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import map_slices
-from jobloom.llm.expressions import readable_text, unused_name, with_fields
+from jobloom.llm.expressions import readable_text, with_fields
 from jobloom.operators.bounded import collect_at_most
 from jobloom.operators.ranking import top_per_group
 from jobloom.operators.workers import per_worker
@@ -94,20 +94,24 @@ class LanguageModel:
         fits = self.kernel.products(parts, self.weights)
         return np.add.reduceat(sizes * fits, starts) / np.add.reduceat(sizes, starts)
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
+    def _fits(self, texts: pa.Array) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """Which texts can be judged, their fit to each language, and these fits as shares that add up to at most 1."""
         texts = texts.to_pylist()
+        judged = [at for at, text in enumerate(texts) if self.languages and any(map(str.isalpha, text))]
+        fits = self._mean_fits([texts[at] for at in judged]) if judged else np.zeros((0, len(self.languages)))
+        support = np.maximum(fits, 0)
+        return judged, fits, support / np.maximum(support.sum(axis=1, keepdims=True), 1)
+
+    def _predict(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lettered = [at for at, text in enumerate(texts) if any(map(str.isalpha, text))]
-        if lettered and self.languages:
-            fits = self._mean_fits([texts[at] for at in lettered])
-            support = np.maximum(fits, 0)
-            names[lettered] = np.array(self.languages, object)[fits.argmax(axis=1)]
-            scores[lettered] = np.round(support.max(axis=1) / np.maximum(support.sum(axis=1), 1), 4)
+        judged, fits, shares = self._fits(texts)
+        if judged:
+            names[judged] = np.array(self.languages, object)[fits.argmax(axis=1)]
+            scores[judged] = shares.max(axis=1).round(4)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], type=_PREDICTION)
 
-    def _prediction(self, documents: DataFrame) -> Column:
-        model = per_worker(documents.sparkSession, lambda: self)
-        return map_slices(readable_text(), model, LanguageModel._predict, _PREDICTION)
+    def _per_text(self, documents: DataFrame, judge: Callable[..., pa.Array], kind: pa.DataType) -> Column:
+        return map_slices(readable_text(), per_worker(documents.sparkSession, lambda: self), judge, kind)
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``: that language's fit from 0 to 1, which is low for mixed and foreign texts.
@@ -116,22 +120,25 @@ class LanguageModel:
         a letter, and any text under a model that had no examples is 'und' with the score 0. Repeated rows get the
         same, an empty table stays empty, and input columns of these names, such as a toxicity score, are replaced.
         """
-        return with_fields(documents, self._prediction(documents))
+        return with_fields(documents, self._per_text(documents, LanguageModel._predict, _PREDICTION))
 
     def keep_identified(
         self, documents: DataFrame, *, min_score: float = 0.5, wanted: Sequence[str] | None = None
     ) -> DataFrame:
-        """The unchanged rows that are, with at least ``min_score``, in a wanted language: by default any known one.
+        """The unchanged rows in which the wanted languages, by default all known, together reach ``min_score``.
 
         A model that had no examples cannot judge, and keeps every text with a letter.
         """
         if not self.languages:
             return documents.where(_has_a_letter())
-        name = unused_name()
-        found = F.col(name)
-        accepted = found["lang_pred"].isin(*self.languages if wanted is None else wanted)
-        sure = (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
-        return documents.withColumn(name, self._prediction(documents)).where(accepted & sure).drop(name)
+        is_wanted = np.isin(self.languages, self.languages if wanted is None else list(wanted))
+
+        def accepted(model: LanguageModel, texts: pa.Array) -> pa.Array:
+            (judged, _, shares), verdicts = model._fits(texts), np.zeros(len(texts), bool)
+            verdicts[judged] = shares @ is_wanted >= min_score
+            return pa.array(verdicts)
+
+        return documents.where(self._per_text(documents, accepted, pa.bool_()))
 
 
 def fit_language_model(

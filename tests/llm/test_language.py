@@ -80,6 +80,11 @@ def test_a_mixed_text_is_in_the_language_of_most_of_it(spark, model):
     assert [row["lang_pred"] for row in rows] == ["aa", "aa"] and 0.65 < rows[0]["score"] < 0.9 < rows[1]["score"]
 
 
+def test_a_text_in_several_known_languages_stays(spark, model):
+    table = documents(spark, [" ".join(prose(83, 400, lang) for lang in SYLLABLES)])
+    assert model.keep_identified(table).count() == 1 and model.keep_identified(table, wanted=["aa"]).isEmpty()
+
+
 def test_the_query_equals_scoring_window_by_window(spark, small_samples):
     model = queries.language_model(queries.read_documents(spark, small_samples))
     texts = {row["doc_id"]: row["text"] for row in stored_rows(small_samples, "documents")}
