@@ -74,8 +74,12 @@ class SpectrumKernel:
 
     def products(self, texts: Sequence[str], matrix: np.ndarray) -> np.ndarray:
         """The texts' unit vectors times ``matrix``, computed a batch at a time."""
-        batches = batched(texts, _TEXTS_PER_PRODUCT)
-        return np.vstack([self.unit_rows(self.presence(batch)) @ matrix for batch in batches])
+
+        def product(present: np.ndarray) -> np.ndarray:
+            lengths = np.sqrt(list(map(np.count_nonzero, present)), dtype=np.float32)
+            return present.astype(np.float32) @ matrix / lengths[:, None]
+
+        return np.vstack([product(self.presence(batch)) for batch in batched(texts, _TEXTS_PER_PRODUCT)])
 
 
 @dataclass(frozen=True)
