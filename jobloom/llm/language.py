@@ -30,6 +30,8 @@ WINDOW_CHARACTERS = 500
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 _TEXTS_PER_PRODUCT = 128
+# Up to this many columns, a product is faster over the few features that are present than over all.
+_FEW_COLUMNS = 16
 _NO_LETTER_STARTS = bytes(byte for byte in range(0xC0) if not bytes([byte]).isalpha())
 
 
@@ -55,14 +57,15 @@ class SpectrumKernel:
 
     def presence(self, texts: Sequence[str]) -> np.ndarray:
         """Which features each whole text has."""
-        present = np.zeros((len(texts), 1 << self.bits), bool)
-        for row, text in zip(present, texts):
-            codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-            codes = np.where((codes < ord("a")) | (codes > ord("z")) & (codes < 0x80), ord(" "), codes)
-            grams = np.zeros(len(codes) + 1, np.uint32)
-            for start in range(min(self.longest, len(codes))):
-                grams = ((grams[:-1] ^ (grams[:-1] >> 15)) + codes[start:]) * np.uint32(0x9E3779B1)
-                row[grams >> (32 - self.bits)] = True
+        present, padded = np.zeros((len(texts), 1 << self.bits), bool), [f" {text.lower()} " for text in texts]
+        codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        codes = np.where((codes < ord("a")) | (codes > ord("z")) & (codes < 0x80), ord(" "), codes)
+        rows = np.repeat(np.arange(len(texts)) << self.bits, list(map(len, padded)))
+        grams = np.zeros(len(codes) + 1, np.uint32)
+        for start in range(min(self.longest, len(codes))):
+            grams = ((grams[:-1] ^ (grams[:-1] >> 15)) + codes[start:]) * np.uint32(0x9E3779B1)
+            within_one_text = rows[start:] == rows[: len(grams)]
+            present.ravel()[(rows[start:] + (grams >> (32 - self.bits)))[within_one_text]] = True
         return present
 
     @staticmethod
@@ -76,8 +79,12 @@ class SpectrumKernel:
         """The texts' unit vectors times ``matrix``, computed a batch at a time."""
 
         def product(present: np.ndarray) -> np.ndarray:
-            lengths = np.sqrt(list(map(np.count_nonzero, present)), dtype=np.float32)
-            return present.astype(np.float32) @ matrix / lengths[:, None]
+            if matrix.shape[1] > _FEW_COLUMNS:
+                return self.unit_rows(present) @ matrix
+            cells = np.flatnonzero(present)
+            bounds = np.searchsorted(cells, np.arange(len(present) + 1) << self.bits)
+            sums = np.add.reduceat(matrix.take(cells & (len(matrix) - 1), axis=0), bounds[:-1])
+            return sums / np.sqrt(np.diff(bounds).astype(np.float32))[:, None]
 
         return np.vstack([product(self.presence(batch)) for batch in batched(texts, _TEXTS_PER_PRODUCT)])
 
