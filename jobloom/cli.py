@@ -20,6 +20,7 @@ from jobloom.sources.rules import RuleBook
 from jobloom.sources.tables import OutputFolder, read_parquet, watch_table
 from jobloom.sources.versioned import VersionedTable
 from jobloom.streaming import jobs as streams
+from jobloom.streaming import ledger
 
 
 def _month(text: str) -> str:
@@ -218,6 +219,13 @@ def _stream_files(spark: SparkSession, args: Namespace) -> dict:
     return _run_stream(streams.FileIngest(spark, args.output, _rules(spark, args)), args, None)
 
 
+def _stream_backlog(spark: SparkSession, args: Namespace) -> dict:
+    """Show which files the stream-files job in the output folder has yet to read, and which have shrunk or gone."""
+    backlog = streams.file_backlog(Landing.of(spark, folder=args.watch), args.output)
+    files = dict(_output(spark, args).write("backlog", backlog).groupBy("state").count().collect())
+    return {f"{state}_files": files.get(state, 0) for state in ledger.STATES}
+
+
 def _stream_urls(spark: SparkSession, args: Namespace) -> dict:
     """Queue the job urls of arriving listing pages."""
     return _run_stream(streams.UrlQueue(spark, args.output), args, "listing_pages")
@@ -266,6 +274,7 @@ COMMANDS = {
     "audit-skills": (_audit_skills, ("input", "rules")),
     "mine-tags": (_mine_tags, ("input", "rules")),
     "stream-files": (_stream_files, ("watch", "rules", "every", "quiet-seconds")),
+    "stream-backlog": (_stream_backlog, ("watch",)),
     "stream-urls": (_stream_urls, ("watch", "every")),
     "stream-best-records": (_stream_best_records, ("watch", "rules", "every")),
     "stream-calls": (_stream_calls, ("watch", "every")),

@@ -38,6 +38,10 @@ def _entries_of(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(list(zip(*some)), _ENTRIES)
 
 
+def _as_text(read: DataFrame) -> DataFrame:
+    return read.select("file_name", "skipped", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+
+
 @dataclass(frozen=True)
 class Landing:
     """Real files to read. A file is named by its path from ``root``, so that names are unique.
@@ -105,7 +109,18 @@ class Landing:
             oldest = F.timestamp_seconds(F.lit(files.agg(F.min("modified")).first()[0]).cast("long"))
             recent = self._scanned(syntax.suffix).where(F.col("modificationTime") >= oldest)
             read = look_up(recent, files.selectExpr("path", "file_name", "0L AS skipped"), "path")
-        return read.select("file_name", "skipped", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+        return _as_text(read)
+
+    def resume(self, files: DataFrame, syntax: Syntax) -> tuple[DataFrame, DataFrame]:
+        """The ``pieces`` of files from their ``start`` on, and the files as they are to be resumed once they grow.
+
+        That is with the ``start`` and ``skipped`` of their last piece, which is certain to begin with a record.
+        """
+        if not self._is_direct:
+            return self.pieces(files, syntax), files
+        ranges = pieces.record_ranges(files, syntax)
+        last = ranges.where(F.col("end") == F.col("size")).select("file_name", "start", "skipped")
+        return _as_text(pieces.read_ranges(ranges, syntax)), files.drop("start", "skipped").join(last, "file_name")
 
     def watch(self, suffix: str, files_per_batch: int = FILES_PER_BATCH, quiet_seconds: int = 0) -> Watch:
         """The arrivals of a stream that takes each file that lands here, however old it is."""

@@ -30,7 +30,9 @@ _BATCH_BYTES, _BATCH_ROWS = 4 << 20, 10_000
 _LOOK_AHEAD_BYTES = 64 << 10
 
 _FILE = {"file_name": pa.string(), "path": pa.string(), "size": pa.int64()}
-_SUMMARIES = pa.schema({**_FILE, "start": pa.int64(), "summaries": pa.list_(pa.list_(pa.int64()))})
+# What is to be read of a file: all from its ``origin`` on, before which lie ``skipped`` records.
+_TAIL = {**_FILE, "origin": pa.int64(), "skipped": pa.int64()}
+_SUMMARIES = pa.schema({**_TAIL, "start": pa.int64(), "summaries": pa.list_(pa.list_(pa.int64()))})
 _RANGES = pa.schema({**_FILE, "start": pa.int64(), "end": pa.int64(), "skipped": pa.int64()})
 _PIECES = pa.schema({"file_name": pa.string(), "skipped": pa.int64(), "content": pa.binary()})
 
@@ -95,17 +97,18 @@ def _aligned(file: pa.NativeFile, start: int, end: int, size: int, terminator: b
 
 
 def _summarised(syntax: Syntax, splits: Iterator[tuple]) -> Iterator[tuple]:
-    for file_name, path, size, start, end in splits:
+    for file_name, path, size, origin, skipped, start, end in splits:
         with direct.open_file(path) as file:
             start, text = _aligned(file, start, end, size, syntax.terminator)
         if text:
-            yield file_name, path, size, start, [list(syntax.summarise(text, quoted)) for quoted in (False, True)]
+            summaries = [list(syntax.summarise(text, quoted)) for quoted in (False, True)]
+            yield file_name, path, size, origin, skipped, start, summaries
 
 
 def _scanned(syntax: Syntax, summarised: Iterator[tuple]) -> Iterator[tuple]:
     """The prefix scan, which holds one split's numbers at a time."""
-    for (file_name, path, size), splits in groupby(summarised, key=lambda split: split[:3]):
-        quoted = nesting = cut = records = 0
+    for (file_name, path, size, cut, records), splits in groupby(summarised, key=lambda split: split[: len(_TAIL)]):
+        quoted = nesting = 0
         for *_, start, summaries in splits:
             summary = Summary(*summaries[quoted])
             if summary.records and nesting + summary.lowest == 0 and start + summary.last_record_end < size:
@@ -129,16 +132,20 @@ def record_ranges(files: DataFrame, syntax: Syntax) -> DataFrame:
     """Byte ranges of whole records that cover the files of a listing, dealt out evenly to tasks.
 
     A file of up to ``whole_file_bytes`` is one range. ``skipped`` counts the records of its file before a range.
+    If the files come with the ``start`` and ``skipped`` of an earlier range, nothing before that is looked at.
     """
     spark, limit = files.sparkSession, max(whole_file_bytes(files.sparkSession), 2 * len(BOM_UTF8))
-    work, largest = files.agg(F.sum(F.col("size") + _OPEN_BYTES), F.max("size")).first()
+    if "start" not in files.columns:
+        files = files.selectExpr(*_FILE, "0L AS start", "0L AS skipped")
+    tails, size = files.withColumnRenamed("start", "origin"), F.col("size")
+    length = size - F.col("origin")
+    work, largest = tails.agg(F.sum(length + _OPEN_BYTES), F.max(length)).first()
     tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // _TASK_BYTES)
-    size, zero = F.col("size"), F.lit(0).cast("long")
-    ranges = files.where(size <= limit).select(*_FILE, zero, size, zero).toDF(*_RANGES.names)
+    ranges = tails.where(length <= limit).select(*_FILE, "origin", size, "skipped").toDF(*_RANGES.names)
     if (largest or 0) > limit:
-        large = files.where(size > limit).withColumn("step", F.ceil(size / F.ceil(size / limit)))
-        splits = large.withColumn("start", F.explode(F.sequence(zero, size - 1, "step")))
-        splits = splits.select(*_FILE, "start", F.least(F.col("start") + F.col("step"), size).alias("end"))
+        large = tails.where(length > limit).withColumn("step", F.ceil(length / F.ceil(length / limit)))
+        splits = large.withColumn("start", F.explode(F.sequence("origin", size - 1, "step")))
+        splits = splits.select(*_TAIL, "start", F.least(F.col("start") + F.col("step"), size).alias("end"))
         summarised = _map_rows(splits.repartition(tasks), partial(_summarised, syntax), _SUMMARIES)
         in_order = summarised.repartition("file_name").sortWithinPartitions("file_name", "start")
         ranges = ranges.union(checkpointed(_map_rows(in_order, partial(_scanned, syntax), _RANGES)))

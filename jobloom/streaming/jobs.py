@@ -19,19 +19,21 @@ from jobloom.plans import calls, demand, duplicates, listings, normalize
 from jobloom.plans.skills import with_skills
 from jobloom.schemas import RAW_COLUMNS
 from jobloom.sources import csv_records
-from jobloom.sources.landing import Watch
+from jobloom.sources.landing import Landing, Watch
 from jobloom.sources.rules import RuleBook
 from jobloom.sources.versioned import VersionedTable
 from jobloom.streaming.ledger import FileLedger
 from jobloom.streaming.upsert import UpsertTable
 
+_TABLE = "table"
+
 
 class StreamJob(ABC):
     """A stream into ``<folder>/table``, with its progress in ``<folder>/progress``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.table_path = f"{folder}/table"
+        self.table_path = f"{folder}/{_TABLE}"
 
     @abstractmethod
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -52,6 +54,15 @@ class StreamJob(ABC):
         return self.table()
 
 
+def _appended(spark: SparkSession, folder: str) -> UpsertTable:
+    return UpsertTable(VersionedTable(spark, f"{folder}/{_TABLE}"), merge=lambda rows: rows)
+
+
+def file_backlog(landing: Landing, folder: str) -> DataFrame:
+    """How far the ``FileIngest`` in ``folder``, running or not, has got with each file; see ``FileLedger.backlog``."""
+    return FileLedger(_appended(landing.spark, folder)).backlog(landing.listing(csv_records.CSV.suffix))
+
+
 class FileIngest(StreamJob):
     """Appends the normalised records of arriving crawl files, and quarantines those with too many fields.
 
@@ -77,15 +88,14 @@ class FileIngest(StreamJob):
         self.rules = rules
 
     def _store(self) -> UpsertTable:
-        return UpsertTable(VersionedTable(self.spark, self.table_path), merge=lambda rows: rows)
+        return _appended(self.spark, self.folder)
 
     def _writer(self, arrivals: DataFrame | Watch) -> DataStreamWriter:
         def append(files: DataFrame, batch_id: int) -> None:
             self._store().upsert(self._normalized(files), batch_id)
 
         def look(*_) -> None:
-            landing, ledger = arrivals.landing, FileLedger(self._store())
-            ledger.catch_up(arrivals, lambda files: self._normalized(landing.pieces(files, csv_records.CSV)))
+            FileLedger(self._store()).catch_up(arrivals, csv_records.CSV, self._normalized)
 
         if isinstance(arrivals, Watch):
             # The stream only sets the pace. What has been done is in the ledger.
@@ -118,7 +128,7 @@ class FileIngest(StreamJob):
 
     def ledger(self) -> DataFrame:
         """file_name, size and records of every file that has been taken from the watched folder."""
-        return FileLedger(self._store()).entries()
+        return FileLedger(self._store()).entries().select("file_name", "size", "records")
 
 
 class UrlQueue(StreamJob):

@@ -16,36 +16,59 @@ from pyspark.sql import functions as F
 from jobloom.operators.joins import look_up
 from jobloom.scratch import checkpointed_with, staged
 from jobloom.sources.landing import Watch
+from jobloom.sources.pieces import Syntax
 from jobloom.streaming.upsert import UpsertTable
 
 _SIDE_TABLE = "ledger"
-_SCHEMA = "file_name string, size long, records long"
+_SCHEMA = "file_name string, size long, records long, start long, skipped long"
+
+STATES = NEW, GROWN, TAKEN, SHRUNK, GONE = "new", "grown", "taken", "shrunk", "gone"
 
 
 @dataclass(frozen=True)
 class FileLedger:
     """Appends the records of landing files to ``table`` exactly once, wherever a run stops.
 
-    A file may grow by whole records, as a running crawler's does. What it held before is taken not to change.
+    A file may grow by whole records, as a running crawler's does. What it held before is taken not to change, so
+    only its header and its last piece are read again, however large it has become.
     """
 
     table: UpsertTable
 
     def entries(self) -> DataFrame:
-        """Each file_name that has been taken in, with its ``size`` and number of ``records`` at the time."""
+        """Each file_name that has been taken in, with its ``size`` and number of ``records`` at the time.
+
+        Reading goes on at the byte ``start``, before which lie ``skipped`` records, the header among them.
+        """
         store = self.table.store
         if not store.has_beside(_SIDE_TABLE):
             raise FileExistsError(f"{store.path} holds rows of which no ledger tells the files.")
         entries = store.read_beside(_SIDE_TABLE) if store.parts() else store.spark.createDataFrame([], _SCHEMA)
-        return entries.groupBy("file_name").agg(F.max("size").alias("size"), F.max("records").alias("records"))
+        return entries.groupBy("file_name").agg(*(F.max(name).alias(name) for name in entries.columns[1:]))
+
+    def _compared(self, listing: DataFrame, how: str) -> DataFrame:
+        entries = self.entries().withColumnsRenamed({"size": "taken_size", "records": "taken"})
+        growth = F.col("size") - F.col("taken_size")
+        state = F.when(F.isnull("taken_size"), NEW).when(F.isnull("size"), GONE)
+        state = state.when(growth > 0, GROWN).when(growth < 0, SHRUNK).otherwise(TAKEN)
+        return listing.join(entries.hint("merge"), "file_name", how).withColumn("state", state)
 
     def pending(self, listing: DataFrame) -> DataFrame:
-        """The listed files that are new or have grown, with how many of their records have been ``taken``."""
-        known = listing.join(self.entries().toDF("file_name", "taken_size", "taken").hint("merge"), "file_name", "left")
-        return known.where(F.isnull("taken_size") | (F.col("size") > F.col("taken_size"))).drop("taken_size")
+        """The listed files that are new or have grown, with the records ``taken`` so far and where to go on."""
+        changed = self._compared(listing, "left").where(F.col("state").isin(NEW, GROWN))
+        return changed.drop("taken_size", "state").fillna(0, ["start", "skipped"])
+
+    def backlog(self, listing: DataFrame) -> DataFrame:
+        """Each file that is listed or was ever taken in: its ``state``, size, taken_records and waiting_bytes.
+
+        A file that has shrunk was rewritten or cut off. Its earlier rows stay, and what it holds now is not read.
+        """
+        waiting = F.greatest(F.col("size") - F.coalesce("taken_size", F.lit(0)), F.lit(0)).alias("waiting_bytes")
+        taken = F.coalesce("taken", F.lit(0)).alias("taken_records")
+        return self._compared(listing, "full").select("file_name", "state", "size", taken, waiting)
 
-    def catch_up(self, watch: Watch, read: Callable[[DataFrame], DataFrame]) -> None:
-        """Append what ``read`` makes of the pending files: one row per record, with file_name and record_no."""
+    def catch_up(self, watch: Watch, syntax: Syntax, parse: Callable[[DataFrame], DataFrame]) -> None:
+        """Append what ``parse`` makes of the pending pieces: one row per record, with file_name and record_no."""
         listing = watch.landing.listing(watch.suffix)
         if watch.quiet_seconds:
             listing = listing.where(F.col("modified") < time.time() - watch.quiet_seconds)
@@ -53,13 +76,15 @@ class FileLedger:
         batches = -(-seen["files"] // watch.files_per_batch)
         for batch in range(batches):
             files = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch)
-            rows = read(files)
+            pieces, moved_on = watch.landing.resume(files, syntax)
+            rows = parse(pieces)
             if seen["grown"]:
                 rows = look_up(rows, files.select("file_name", "taken").dropna(), "file_name", "left")
                 rows = rows.where(F.col("record_no") > F.coalesce("taken", F.lit(0))).drop("taken")
-            self._commit(files, staged(rows))
+            self._commit(moved_on, staged(rows))
 
     def _commit(self, files: DataFrame, rows: DataFrame) -> None:
         counted = files.join(rows.groupBy("file_name").agg(F.max("record_no").alias("last")), "file_name", "left")
-        entries = counted.select("file_name", "size", F.coalesce("last", "taken", F.lit(0)).alias("records"))
+        records = F.coalesce("last", "taken", F.lit(0)).alias("records")
+        entries = counted.select("file_name", "size", records, "start", "skipped")
         self.table.upsert(rows, self.table.store.latest_version() + 1, **{_SIDE_TABLE: entries})

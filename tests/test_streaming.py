@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from jobloom.jobs import load
 from jobloom.operators.bounded import WHOLE_FILE_BYTES
 from jobloom.queries import pages, sql
+from jobloom.sources import direct
 from jobloom.sources.landing import Landing
 from jobloom.sources.tables import OutputFolder, watch_table
 from jobloom.sources.versioned import VersionedTable
-from jobloom.streaming.jobs import BestRecords, DailyCalls, FileIngest, SkillDemand, UrlQueue
+from jobloom.streaming.jobs import BestRecords, DailyCalls, FileIngest, SkillDemand, UrlQueue, file_backlog
 from jobloom.streaming.upsert import UpsertTable
 from tests import plain
 from tests.support import assert_same_rows, run_sql, sample_files, tables_with, write_files
@@ -106,6 +107,42 @@ def test_a_watched_folder_gives_what_the_batch_loader_finds(spark, rules, tmp_pa
     assert VersionedTable(spark, job.table_path).latest_version() == 2
 
 
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_a_growing_file_is_read_on_from_its_last_piece(spark, rules, tmp_path, configure, monkeypatch, arrow_can_open):
+    configure({WHOLE_FILE_BYTES: 64})
+    monkeypatch.setattr(direct, "can_reach", lambda _: arrow_can_open)
+    lines = [f'"Kỹ sư\n""{number}"""' + "\n" * (number % 7 == 0) for number in range(1, 71)]
+    job = FileIngest(spark, str(tmp_path / "job"), rules)
+    for count, end in ((30, ""), (31, "\r\n"), (70, "")):
+        content = "\r\n".join(["\ufeffjob_title", *lines[:count]]) + end
+        if arrow_can_open and count > 30:
+            # Damage made up for the test: whoever read the first record again would count two.
+            content = content.replace('"', "x", 1)
+        job.catch_up(Landing.of(spark, folder=write_files(tmp_path / "in", {"a.csv": content})).watch(".csv"))
+    expected = [(number, f'Kỹ sư "{number}"') for number in range(1, 71)]
+    assert sorted(job.table().select("record_no", "job_title").collect()) == expected
+    assert job.ledger().collect() == [("a.csv", len(content.encode()), 70)]
+
+
+def test_the_backlog_tells_what_became_of_every_file(spark, rules, tmp_path):
+    two = "job_title\nA\nB\n"
+    before = dict.fromkeys(("_same.csv", "longer.csv", "shorter.csv", "moved.csv"), two)
+    after = {"_same.csv": two, "longer.csv": two + "C\n", "shorter.csv": two[:-2], "late.csv": two, "empty.csv": ""}
+    landing = Landing.of(spark, folder=write_files(tmp_path / "before", before))
+    job = FileIngest(spark, str(tmp_path / "job"), rules)
+    assert [row.state for row in file_backlog(landing, job.folder).collect()] == ["new"] * 4
+    job.catch_up(landing.watch(".csv"))
+    landing = Landing.of(spark, folder=write_files(tmp_path / "after", after))
+    assert sorted(file_backlog(landing, job.folder).collect()) == [
+        ("_same.csv", "taken", 14, 2, 0),
+        ("empty.csv", "new", 0, 0, 0),
+        ("late.csv", "new", 14, 0, 14),
+        ("longer.csv", "grown", 16, 2, 2),
+        ("moved.csv", "gone", None, 2, 0),
+        ("shorter.csv", "shrunk", 12, 2, 0),
+    ]
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_stop_around_the_commit_neither_loses_nor_repeats_a_file(spark, rules, tmp_path, monkeypatch, committed):
     def write_and_stop(store, rows, *versions, write_part=VersionedTable.write_part, **beside):
