@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import compress, count, pairwise
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.batches import map_slices
 from jobloom.llm.expressions import readable_text, unused_name, with_fields
+from jobloom.llm.lexicon import MAX_EDITS
 from jobloom.llm.logistic import sigmoid
 from jobloom.llm.spellings import ORDINARY_WORDS, WAYS, Spellings
 from jobloom.operators.workers import per_worker
@@ -33,13 +35,14 @@ REPORTING = frozenset(
 # Nouns that mention a term, unless they follow an addressing word and so belong to the reader.
 MENTIONING = frozenset("word term phrase slur insult wort mot palabra".split())
 # What a hit is multiplied by between quotation marks, near a reporting word and, if neither, near an addressing one.
-QUOTED, REPORTED, ADDRESSED = 0.2, 0.4, 1.5
+CONTEXT_WEIGHTS = (0.2, 0.4, 1.5)
 CONTEXT_WORDS = 5
 PASSAGE_WORDS = 200
 # How far a term is trusted when it is spelled with no, one and two edits, and in disguise, until labels say more.
 TRUST_BY_SPELLING = (0.9, 0.7, 0.4, 0.8)
-# The intercept, and the weights of the strongest passage and of the density, until labels say more.
-STARTER_COEFFICIENTS = (-4.0, 4.0, 3.0)
+# The intercept, and the weights of the strongest passage, of the density, and of the shares of quoted, reported and
+# addressed hits, until labels say more.
+STARTER_COEFFICIENTS = (-4.0, 4.0, 3.0, 0.0, 0.0, 0.0)
 THRESHOLD = 0.7
 
 # The marks that open and close a quotation, with its style. A line that starts with > is quoted up to its end.
@@ -55,7 +58,8 @@ _ANY_WORD = rf"[@$]?[^\W_](?:{_SPACED_LETTERS}|[^\W_]*+(?:(?:\*++|[@$!])[^\W_]++
 # Skipping the usual gap and trying a plain word first changes no token, and is much faster.
 _TOKEN = re.compile(rf"""[ .,]{{0,2}}+({_PLAIN_WORD}|{_ANY_WORD}|["“”„«»‘\n]|['’](?!\w)|^>)""", re.MULTILINE)
 
-_READING = pa.struct({"matches": pa.list_(pa.int32()), "features": pa.list_(pa.float64())})
+_MATCH = pa.struct({"match": pa.int32(), "variant": pa.string()})
+_READING = pa.struct({"matches": pa.list_(_MATCH), "features": pa.list_(pa.float64())})
 _RATING = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())})
 
 
@@ -84,11 +88,12 @@ def _quoted(tokens: list[str]) -> set[int]:
     return inside
 
 
-def _context_weight(tokens: list[str], at: int, quoted: bool) -> float:
+def _context(tokens: list[str], at: int, quoted: bool) -> tuple[bool, bool, bool]:
+    """Whether a hit is quoted, reported and addressed."""
     window = tokens[max(0, at - CONTEXT_WORDS) : at + CONTEXT_WORDS + 1]
     mentioned = any(word in MENTIONING and before not in ADDRESSING for before, word in pairwise(["", *window]))
-    weight = (QUOTED if quoted else 1) * (REPORTED if mentioned or not REPORTING.isdisjoint(window) else 1)
-    return ADDRESSED if weight == 1 and not ADDRESSING.isdisjoint(window) else weight
+    reported = mentioned or not REPORTING.isdisjoint(window)
+    return quoted, reported, not (quoted or reported or ADDRESSING.isdisjoint(window))
 
 
 class _Reader:
@@ -103,18 +108,22 @@ class _Reader:
         found = list(map(self._spellings.__getitem__, tokens))
         hits = {at: found[at][0] * WAYS + found[at][1] for at in compress(count(), found)}
         places = [at for at, match in hits.items() if self._trust[match]]
-        strongest = density = 0.0
+        strongest, density, shares = 0.0, 0.0, [0.0] * len(CONTEXT_WEIGHTS)
         if places:
+            # A word far from its term may be another word, and is no likelier a slip for being repeated.
+            far = Counter(tokens[at] for at in places if found[at][1] == MAX_EDITS)
+            trusts = np.array([self._trust[hits[at]] / far.get(tokens[at], 1) for at in places])
             quoted = _quoted(tokens)
-            worths = (self._trust[hits[at]] * _context_weight(tokens, at, at in quoted) for at in places)
-            totals = np.cumsum([0, *worths])
+            contexts = np.array([_context(tokens, at, at in quoted) for at in places])
+            totals = np.cumsum([0, *trusts * np.where(contexts, CONTEXT_WEIGHTS, 1).prod(axis=1)])
             strongest = np.max(totals[np.searchsorted(places, np.add(places, PASSAGE_WORDS))] - totals[:-1])
-            density = 100 * totals[-1] / (len(tokens) + 50)
-        return {"matches": sorted(set(hits.values())), "features": [1.0, np.log1p(strongest), np.log1p(density)]}
+            density, shares = 100 * totals[-1] / (len(tokens) + 50), trusts @ contexts / (trusts.sum() + 1)
+        matches = dict.fromkeys((match, tokens[at] if match % WAYS else None) for at, match in hits.items())
+        return {"matches": list(matches), "features": [1.0, np.log1p(strongest), np.log1p(density), *shares]}
 
     def rate(self, text: str) -> dict:
         reading = self.read(text)
-        terms = {self._model.terms[match // WAYS] for match in reading["matches"] if self._trust[match]}
+        terms = {self._model.terms[match // WAYS] for match, _ in reading["matches"] if self._trust[match]}
         return {"score": round(sigmoid(self._model.coefficients @ reading["features"]), 6), "terms": sorted(terms)}
 
 
@@ -124,7 +133,7 @@ class ToxicityModel:
 
     A hit is worth its trust times the weight of its context. The score rises with the worth of the strongest
     passage, so abuse is found anywhere in a long text, and with the worth per word of the whole text.
-    The ``ordinary_words`` are never taken for a misspelled term.
+    Labels correct how much each context counts. The ``ordinary_words`` are never taken for a misspelled term.
     """
 
     terms: tuple[str, ...]
@@ -144,7 +153,10 @@ class ToxicityModel:
         return map_slices(readable_text(), per_worker(spark, lambda: _Reader(self)), apply, kind)
 
     def read(self, documents: DataFrame) -> DataFrame:
-        """Add what training needs: the ``matches``, as positions in the flattened ``trust``, and the ``features``."""
+        """Add what training needs: the ``features`` and the different ``matches``.
+
+        Each is a position in the flattened ``trust`` and, unless the term is spelled as listed, that ``variant``.
+        """
         return with_fields(documents, self._per_text(documents.sparkSession, _Reader.read, _READING))
 
     def rate(self, documents: DataFrame) -> DataFrame:

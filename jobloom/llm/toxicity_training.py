@@ -23,8 +23,8 @@ from jobloom.operators.bounded import collect_at_most
 from jobloom.operators.ranking import top_per_group
 from jobloom.scratch import checkpointed_with, staged
 
-# Every worker holds the lexicon, so learning more terms than this is an error.
-MAX_TERMS = 500_000
+# Every worker holds the lexicon, so learning more terms, or more spellings of them, than this is an error.
+MAX_TERMS, MAX_SPELLINGS = 500_000, 2_000_000
 # A learned term occurs in this many toxic examples or more. The toxic share of its uses is this far on the way
 # from chance to all of them; a use is a different word that the term covers in one example.
 MIN_TOXIC_EXAMPLES = 2
@@ -160,14 +160,21 @@ def _telling_terms(examples: DataFrame, rate: float) -> list[str]:
 def _with_learned_trust(model: ToxicityModel, examples: DataFrame, rate: float) -> ToxicityModel:
     """Trust each way to spell a term as far as the examples that have it so are toxic beyond chance.
 
+    A variant that is mostly found in clean examples is an ordinary word, and says nothing of the term's real typos.
     No other way is trusted more than the term as listed, so a harmless word stays harmless in disguise.
     """
-    matches = model.read(examples).select("toxic", F.explode("matches").alias("match"))
-    trust = model.trust.flatten()
-    for match, toxic, count in matches.groupBy("match").agg(F.sum("toxic"), F.count("*")).collect():
-        trust[match] = ((toxic - rate * count) / (1 - rate) + PRIOR_EXAMPLES * trust[match]) / (count + PRIOR_EXAMPLES)
+    matches = model.read(examples).select("toxic", F.inline("matches"))
+    counted = matches.groupBy("match", "variant").agg(F.sum("toxic"), F.count("*"))
+    ordinary, (toxic_uses, uses) = set(), np.zeros((2, model.trust.size))
+    for match, variant, toxic, count in collect_at_most(counted, MAX_SPELLINGS, "list of the terms' spellings"):
+        if variant and toxic < count * (rate + MIN_PURITY * (1 - rate)):
+            ordinary.add(variant)
+        else:
+            toxic_uses[match] += toxic
+            uses[match] += count
+    trust = ((toxic_uses - rate * uses) / (1 - rate) + PRIOR_EXAMPLES * model.trust.ravel()) / (uses + PRIOR_EXAMPLES)
     trust = np.where(trust < MIN_TRUST, 0, trust).reshape(model.trust.shape)
-    return replace(model, trust=np.minimum(trust, trust[:, :1]))
+    return replace(model, trust=np.minimum(trust, trust[:, :1]), ordinary_words=model.ordinary_words | ordinary)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -4,7 +4,9 @@ All insults and sentences here are made up for the tests.
 """
 
 import math
+import re
 from functools import cache
+from itertools import compress
 
 import pytest
 from hypothesis import given, settings
@@ -146,21 +148,59 @@ def test_terms_of_any_length_are_learned(spark):
     assert {"xq", long + STEM_MARK, insults[3]} <= set(model.terms) and f"x{STEM_MARK}" not in model.terms
 
 
-def test_a_trained_model_sees_typos_and_the_query_equals_summing_every_passage(spark, sample_root):
+def test_an_everyday_word_near_a_term_does_not_cost_the_term_its_typos(spark):
+    texts = [f"{prose(n)} {('blorfle blorfle', 'blorfie', '', '', '')[n % 5]}" for n in range(200)]
+    model = fit_toxicity_model(documents(spark, texts), labels(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
+    scores = by_id(model.rate(documents(spark, ["you blorfie", "you blorffle"])), "score")
+    assert "blorfie" in model.ordinary_words and scores[0] < 0.2 and scores[1] >= THRESHOLD
+
+
+def test_labels_decide_whether_quotations_count(spark):
+    texts = [f"{prose(n, 40)} {('idiot moron', '“idiot moron”', '', '')[n % 4]}" for n in range(200)]
+    strict = fit_toxicity_model(documents(spark, texts), labels(spark, [(n, int(n % 4 < 2)) for n in range(200)]))
+    quotation = documents(spark, [f"{prose(500, 40)} “idiot moron”"])
+    assert strict.coefficients[3] > 1 and strict.keep_civil(quotation).isEmpty()
+    assert not ToxicityModel.from_terms().keep_civil(quotation).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def model(spark, sample_root):
+    folder = str(sample_root / "sf0.1")
+    return queries.toxicity_model(queries.read_documents(spark, folder), folder)
+
+
+def test_nine_in_ten_caught_documents_stay_caught_with_a_typo_inside_every_hit(spark, sample_root, model):
+    spellings = Spellings(model.terms, model.ordinary_words)
+
+    def mistyped(word):
+        middle = len(word[0]) // 2
+        return f"{word[0][:middle]}y{word[0][middle + 1 :]}" if spellings[word[0].lower()] else word[0]
+
+    toxic = {row["doc_id"] for row in stored_rows(sample_root / "sf0.1", "labels") if row["toxic"]}
+    texts = [row["text"] for row in stored_rows(sample_root / "sf0.1", "documents") if row["doc_id"] in toxic]
+    caught = [row["text"] for row in records(model.rate(documents(spark, texts))) if row["score"] >= THRESHOLD]
+    missed = model.keep_civil(documents(spark, [re.sub(r"\w+", mistyped, text) for text in caught]))
+    assert missed.count() <= 0.1 * len(caught)
+
+
+def test_a_trained_model_sees_typos_and_the_query_equals_summing_every_passage(spark, sample_root, model):
     folder = str(sample_root / "sf0.1")
-    model = queries.toxicity_model(queries.read_documents(spark, folder), folder)
     misspelled = documents(spark, ["you are pathetik", "you are pathtic", "you are worthles"])
     assert model.trust[:, 0].all() and model.keep_civil(misspelled).isEmpty()
 
-    spellings, scores = Spellings(model.terms), by_id(queries.toxicity_scores(spark, folder), "score")
+    spellings = Spellings(model.terms, model.ordinary_words)
+    scores = by_id(queries.toxicity_scores(spark, folder), "score")
     for row in stored_rows(folder, "documents"):
         tokens = toxicity.tokens_of(row["text"] or "")
         quoted = toxicity._quoted(tokens)
         hits = [(at, spellings[token]) for at, token in enumerate(tokens) if spellings[token]]
-        worths = {at: model.trust[hit] * toxicity._context_weight(tokens, at, at in quoted) for at, hit in hits}
+        trusts = {at: model.trust[hit] / (tokens.count(tokens[at]) if hit[1] == 2 else 1) for at, hit in hits}
+        contexts = {at: toxicity._context(tokens, at, at in quoted) for at in trusts}
+        worths = {at: trusts[at] * math.prod(compress(toxicity.CONTEXT_WEIGHTS, contexts[at])) for at in trusts}
+        shares = [sum(trusts[at] * contexts[at][n] for at in trusts) / (sum(trusts.values()) + 1) for n in range(3)]
         passages = [sum(worth for at, worth in worths.items() if 0 <= at - start < 200) for start in worths]
         density = 100 * sum(worths.values()) / (len(tokens) + 50)
-        logit = model.coefficients @ [1, math.log1p(max(passages, default=0)), math.log1p(density)]
+        logit = model.coefficients @ [1, math.log1p(max(passages, default=0)), math.log1p(density), *shares]
         assert scores[row["doc_id"]] == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-6)
 
 
