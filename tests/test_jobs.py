@@ -376,3 +376,61 @@ def test_a_folder_without_csv_files_ends_the_command_with_a_message(run, capsys,
     with pytest.raises(SystemExit, match="1"):
         run("rebuild", folder=tmp_path, rules=small_samples, output=tmp_path / "out")
     assert "no .csv file" in capsys.readouterr().err
+
+
+def test_the_backlog_of_a_file_stream(run, tmp_path):
+    folders = {"watch": write_files(tmp_path / "in", {"a.csv": "job_title\nA\n"}), "output": tmp_path / "out"}
+    nothing = dict.fromkeys(("new_files", "grown_files", "taken_files", "shrunk_files", "gone_files"), 0)
+    assert run("stream-backlog", **folders) == nothing | {"new_files": 1}
+    run("stream-files", **folders)
+    assert run("stream-backlog", **folders) == nothing | {"taken_files": 1}
+
+
+def test_merging_both_formats(spark, run, tmp_path):
+    # The overlong record and the cut-off file are made up for the test.
+    contents = {"a.csv": "job_title\nA\ntoo,many\n", "b.json": '[{"job_title": "B"}]', "c.json": '[{"job_title"'}
+    folder = write_files(tmp_path / "in", contents)
+    figures = run("merge", folder=folder, output=tmp_path, merged_csv=tmp_path / "m.csv")
+    assert figures == {"merged_records": 2, "quarantined_records": 1, "quarantined_files": 1}
+    assert sorted(row.job_title for row in spark.read.csv(f"{tmp_path}/m.csv", header=True).collect()) == ["A", "B"]
+
+
+def test_every_posting_from_stored_pages_keeps_its_link(spark, run, small_samples, tmp_path):
+    stored = {name: f"{small_samples}/{name}.parquet" for name in ("listing_pages", "detail_pages")}
+    figures = run("from-pages", "--no-csv", **stored, rules=small_samples, output=tmp_path)
+    links = [row["url"] for row in records(spark.read.parquet(f"{tmp_path}/features"))]
+    assert 0 < len(links) == figures["clean_rows"] == figures["feature_rows"]
+    assert set(links) <= {row["url"] for row in stored_rows(small_samples, "detail_pages")}
+
+
+def test_the_curation_commands_report_what_they_write(spark, run, small_samples, tmp_path):
+    def written(name):
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    postings, raw = (f"{small_samples}/{name}.parquet" for name in ("posting_archive", "raw_postings"))
+    linked = run("link-employers", raw=raw, earlier=postings, output=tmp_path)
+    assert 0 < linked["linked_records"] <= linked["records"] == len(stored_rows(small_samples, "raw_postings"))
+    known = written("employer_links").join(written("employer_directory"), "employer_key")
+    assert known.count() == linked["linked_records"]
+
+    reviewed = run("review-roles", input=postings, output=tmp_path)
+    assert reviewed == {"postings_to_review": written("role_suggestions").where("needs_review").count()}
+
+    audited = run("audit-skills", input=postings, rules=small_samples, output=tmp_path)
+    assert audited["skills"] == written("skill_terms").count() == len(stored_rows(small_samples, "skill_terms"))
+
+    mined = run("mine-tags", input=postings, rules=small_samples, output=tmp_path)
+    assert 0 < mined["unknown_tags"] < mined["tags"] == written("tag_mentions").count()
+    assert 0 < run("premiums", input=postings, output=tmp_path)["employers"] == written("employer_premiums").count()
+
+
+def test_stored_segments_place_a_new_crawl_and_all_postings_get_neighbours(spark, run, small_samples, tmp_path):
+    postings, raw = (f"{small_samples}/{name}.parquet" for name in ("posting_archive", "raw_postings"))
+    options = {"rules": small_samples, "output": tmp_path}
+    assert len(run("store-segments", input=postings, **options)["cluster_names"]) == 4
+    cleaned = run_sql(small_samples, sql.statement("clean_postings"))
+    assert run("segment", raw=raw, model=tmp_path / "segment_model", **options) == {"segmented_rows": len(cleaned)}
+
+    count = len(stored_rows(small_samples, "posting_archive"))
+    assert run("neighbours", input=postings, **options) == {"mapped_postings": count}
+    assert spark.read.parquet(f"{tmp_path}/similar_postings").count() == 10 * count
