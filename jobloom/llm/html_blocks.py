@@ -55,6 +55,7 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _TELLING_ATTRIBUTES = (*_NAMING_ATTRIBUTES, "hidden", "style")
 _SHORT_ATTRIBUTES = 200
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TO_SAME_PAGE = re.compile(r"""href\s*=\s*["']?#\w""", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; any of over seven is beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -161,11 +162,14 @@ class _Page:
         parent = self._current
         # The header of an article holds its headline; that of a page holds the name of the site.
         heads_article = parent.article and (tag == "header" or "header" in attributes) or tag in HEADINGS
+        # A heading that links to a place on its own page is an anchor, and no teaser.
+        is_link = tag == "a" and "href" in attributes.lower()
+        is_anchor = is_link and parent.heading and _TO_SAME_PAGE.search(attributes)
         self._current = _Element(
             tag,
             parent,
             unseen=parent.unseen or hidden or tag in UNSEEN,
-            link=parent.link or tag == "a" and "href" in attributes.lower(),
+            link=parent.link or is_link and not is_anchor,
             article=parent.article or article and not furniture or tag in ARTICLE_TAGS,
             heading=parent.heading or (tag in HEADINGS) + (tag == "h1"),
             furniture=tag in FURNITURE_TAGS and not heads_article,

@@ -64,6 +64,7 @@ class _PageWriter:
         body = self._aside("div", "byline", 8, 0.3 * marked) + self._main("p", 1 if marked else 14, 60)
         for _ in range(self._draw.randint(0, 9)):
             body += f"<p>{self._words(1, 2)} {self._link(6, 12)}</p>" * (self._draw.random() < 0.08)
+            body += f"<p>{self._link(1, 12)}</p>" * (self._draw.random() < 0.12 * marked)
             body += self._aside("aside", "advert", 50, 0.1 * marked) + self._passage()
         sharing = self._draw.choice((self._links(2), self._links(6), f"{self._link()} | {self._link()}"))
         body += self._part("div", "share", sharing, 0.6)

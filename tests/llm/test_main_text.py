@@ -34,6 +34,9 @@ LAYOUTS = {
     f"<form><p>{CHATTER}</p><button>Send</button></form>{MENU}<footer>Filed under weather</footer></article>",
     "line breaks": f"{MENU}<div><h1>Storm hits harbour</h1>{ONE}<br><br>Nobody was<br>hurt.<br> <br>{TWO}</div>",
     "teasers": f"{STORY}{f'<h3><a href=/x>What else happened</a></h3><p>{CHATTER}</p>' * 3}{MENU}",
+    "anchored heading": f'{MENU}<h1><a href="#storm">Storm hits harbour</a></h1><p>{ONE}<p>Nobody was hurt.<p>{TWO}',
+    "links in between": f"<main><h1>Storm hits harbour</h1><p><a href=/map>See where the storm went</a><p>{ONE}"
+    f"<p>Nobody was hurt.<p><a href=/x>Read what else happened today</a><p>{TWO}</main>",
     "the article alone": STORY,
 }
 
