@@ -16,8 +16,8 @@ ORDINARY_WORDS = frozenset(
     "apathetic banker batch birch blown boron botch brash bucking bustard butch canker closer crash cretan crown "
     "digesting discussing disguising disputing disrupting distrusting ditch ducking empathetic fitch flown hanker "
     "hitch idiom itch laser leser loger loner looser lose losen loses louer lover lower löser mitch moon moran mormon "
-    "morn morton mucking myron pitch poser pucker skinhead sucker sucking tanker thrash tucker tucking wacker walker "
-    "wander witch wordless worthiness zucker".split()
+    "morn morton mucking myron pitch poser pucker rash rucker skinhead sucker sucking tanker thrash trish tucker "
+    "tucking wacker walker wander witch wordless worthiness zucker".split()
 )
 
 _STRETCHED = re.compile(r"(.)\1\1++")
@@ -34,7 +34,7 @@ def _forms(word: str) -> dict[str, None]:
 class Spellings(dict):
     """Maps a lower-case word to the number of the term it stands for and the way it spells it, or to None.
 
-    A slip in the first letter is rare, while many everyday words differ just there, so it counts as one edit more.
+    Many everyday words differ from a term in its first letter, so a slip there counts only if it is the only one.
     An ``ordinary`` word stands for no term but itself.
     """
 
@@ -48,9 +48,9 @@ class Spellings(dict):
             if match := self._lexicon[form]:
                 number, edits = match
                 letters = self._terms[number].removesuffix(STEM_MARK)
-                edits += not passes_for(form[0], letters[0])
+                too_far = edits == MAX_EDITS and not passes_for(form[0], letters[0])
                 as_listed = form == word and word.startswith(letters)
-                if edits < fewest:
+                if edits < fewest and not too_far:
                     nearest, fewest = (number, edits or DISGUISED * (not as_listed)), edits
         is_innocent = word in self._ordinary or not any(map(str.isalpha, word))
         return None if nearest and nearest[1] and is_innocent else nearest

@@ -59,6 +59,11 @@ def test_forgetting_states_changes_nothing(monkeypatch):
         assert automaton[word] == plain_match(STARTER_TERMS, word)
 
 
+def test_a_wrong_first_letter_counts_only_as_the_sole_slip():
+    expected = {"bathetic": (0, 1), "apthetic": (0, 1), "patetik": (0, 2), "athletic": None}
+    assert {word: Spellings(["pathetic"])[word] for word in expected} == expected
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     expected = {
         "You stupid idiot.": True,
@@ -169,12 +174,21 @@ def model(spark, sample_root):
     return queries.toxicity_model(queries.read_documents(spark, folder), folder)
 
 
-def test_nine_in_ten_caught_documents_stay_caught_with_a_typo_inside_every_hit(spark, sample_root, model):
+TYPOS = {
+    "wrong first letter": lambda word: f"y{word[1:]}",
+    "wrong middle letter": lambda word: f"{word[: len(word) // 2]}y{word[len(word) // 2 + 1 :]}",
+    "wrong last letter": lambda word: f"{word[:-1]}q",
+    "surplus letter": lambda word: f"{word[:2]}y{word[2:]}",
+    "first two swapped": lambda word: word[1::-1] + word[2:],
+}
+
+
+@pytest.mark.parametrize("typo", TYPOS.values(), ids=TYPOS)
+def test_nine_in_ten_caught_documents_stay_caught_with_a_typo_in_every_hit(spark, sample_root, model, typo):
     spellings = Spellings(model.terms, model.ordinary_words)
 
     def mistyped(word):
-        middle = len(word[0]) // 2
-        return f"{word[0][:middle]}y{word[0][middle + 1 :]}" if spellings[word[0].lower()] else word[0]
+        return typo(word[0]) if spellings[word[0].lower()] else word[0]
 
     toxic = {row["doc_id"] for row in stored_rows(sample_root / "sf0.1", "labels") if row["toxic"]}
     texts = [row["text"] for row in stored_rows(sample_root / "sf0.1", "documents") if row["doc_id"] in toxic]
