@@ -55,6 +55,7 @@ OPTIONS = {
     "detail-pages": {"required": True, "help": "the Parquet table of stored job pages"},
     "every": {"help": "keep running at this interval, such as '1 minute'; by default, stop once caught up"},
     "quiet-seconds": {"type": int, "default": 0, "help": "leave a file alone until it has not changed for this long"},
+    "replace-changed": {"action": "store_true", "help": "read a shrunk or rewritten file anew, in place of its rows"},
     "merged-csv": {"help": "where to export the merged table; by default jobs_merged_raw.csv in --output"},
 }
 
@@ -208,7 +209,8 @@ def _run_stream(job: streams.StreamJob, args: Namespace, table: str | None) -> d
     if table:
         arrivals = watch_table(job.spark, args.watch, table)
     else:
-        arrivals = Landing.of(job.spark, folder=args.watch).watch(".csv", quiet_seconds=args.quiet_seconds)
+        landing = Landing.of(job.spark, folder=args.watch)
+        arrivals = landing.watch(".csv", quiet_seconds=args.quiet_seconds, replace_changed=args.replace_changed)
     query = job.start(arrivals, args.every)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress["batchId"]}
@@ -273,7 +275,7 @@ COMMANDS = {
     "review-roles": (_review_roles, ("input",)),
     "audit-skills": (_audit_skills, ("input", "rules")),
     "mine-tags": (_mine_tags, ("input", "rules")),
-    "stream-files": (_stream_files, ("watch", "rules", "every", "quiet-seconds")),
+    "stream-files": (_stream_files, ("watch", "rules", "every", "quiet-seconds", "replace-changed")),
     "stream-backlog": (_stream_backlog, ("watch",)),
     "stream-urls": (_stream_urls, ("watch", "every")),
     "stream-best-records": (_stream_best_records, ("watch", "rules", "every")),

@@ -114,17 +114,21 @@ class Landing:
     def resume(self, files: DataFrame, syntax: Syntax) -> tuple[DataFrame, DataFrame]:
         """The ``pieces`` of files from their ``start`` on, and the files as they are to be resumed once they grow.
 
-        That is with the ``start`` and ``skipped`` of their last piece, which is certain to begin with a record.
+        That is with the ``start`` and ``skipped`` of their last piece, which is certain to begin with a record, and
+        the ``checksum`` of its end. That is taken first, so a file replaced while it is read fails the next comparison.
         """
         if not self._is_direct:
-            return self.pieces(files, syntax), files
-        ranges = pieces.record_ranges(files, syntax)
-        last = ranges.where(F.col("end") == F.col("size")).select("file_name", "start", "skipped")
-        return _as_text(pieces.read_ranges(ranges, syntax)), files.drop("start", "skipped").join(last, "file_name")
-
-    def watch(self, suffix: str, files_per_batch: int = FILES_PER_BATCH, quiet_seconds: int = 0) -> Watch:
+            return self.pieces(files, syntax), files.withColumn("checksum", F.lit(None).cast("long"))
+        ranges, size = pieces.record_ranges(files, syntax), F.col("size")
+        last = ranges.where(F.col("end") == size).select("file_name", "start", "skipped")
+        moved_on = pieces.with_checksum(files.drop("start", "skipped").join(last, "file_name"), "checksum", size)
+        return _as_text(pieces.read_ranges(ranges, syntax)), checkpointed(moved_on)
+
+    def watch(
+        self, suffix: str, files_per_batch: int = FILES_PER_BATCH, quiet_seconds: int = 0, replace_changed: bool = False
+    ) -> Watch:
         """The arrivals of a stream that takes each file that lands here, however old it is."""
-        return Watch(self, suffix, files_per_batch, quiet_seconds)
+        return Watch(self, suffix, files_per_batch, quiet_seconds, replace_changed)
 
 
 @dataclass(frozen=True)
@@ -132,12 +136,14 @@ class Watch:
     """A watched folder. About ``files_per_batch`` files are committed together.
 
     A file that has changed within the last ``quiet_seconds`` may be half written, and waits for a later look.
+    With ``replace_changed``, a file that has shrunk or been rewritten is read anew, in place of its earlier rows.
     """
 
     landing: Landing
     suffix: str
     files_per_batch: int
     quiet_seconds: int
+    replace_changed: bool
 
 
 def with_suffix(files: DataFrame, suffix: str) -> DataFrame:

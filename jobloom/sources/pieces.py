@@ -8,6 +8,7 @@ finds the true state at each split and with it a record's end, and tasks then re
 
 from __future__ import annotations
 
+import zlib
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,7 +28,7 @@ from jobloom.sources import direct
 # A task reads about this much, with a charge for every file that it opens.
 _TASK_BYTES, _OPEN_BYTES = 128 << 20, 256 << 10
 _BATCH_BYTES, _BATCH_ROWS = 4 << 20, 10_000
-_LOOK_AHEAD_BYTES = 64 << 10
+_LOOK_AHEAD_BYTES = _CHECKSUM_BYTES = 64 << 10
 
 _FILE = {"file_name": pa.string(), "path": pa.string(), "size": pa.int64()}
 # What is to be read of a file: all from its ``origin`` on, before which lie ``skipped`` records.
@@ -155,3 +156,26 @@ def record_ranges(files: DataFrame, syntax: Syntax) -> DataFrame:
 def read_ranges(ranges: DataFrame, syntax: Syntax) -> DataFrame:
     """file_name, ``skipped`` and the binary ``content`` of ``record_ranges``, each completed to a file of its own."""
     return _map_rows(ranges, partial(_read, syntax), _PIECES)
+
+
+def _checksum(path: str, start: int, end: int | None) -> int | None:
+    if end is None:
+        return None
+    start = max(start, end - _CHECKSUM_BYTES)
+    with direct.open_file(path) as file:
+        return zlib.crc32(file.read_at(end - start, start))
+
+
+def with_checksum(files: DataFrame, name: str, end: Column) -> DataFrame:
+    """Add the CRC-32 of each ``path`` from ``start`` to ``end``, or of the last 64 KB of that range.
+
+    A file whose ``end`` is null is not opened, and gets null.
+    """
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = map(_checksum, *(batch[column].to_pylist() for column in ("path", "start", name)))
+            yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(sums, pa.int64()))
+
+    asked = files.withColumn(name, end.cast("long"))
+    return asked.repartition(files.sparkSession.sparkContext.defaultParallelism).mapInArrow(summed, asked.schema)

@@ -49,13 +49,14 @@ class VersionedTable:
         """The newest complete version, counted from 0; -1 for a table that was never written."""
         return max((part.last for part in self.parts()), default=-1)
 
-    def read(self) -> DataFrame:
-        """The rows of all current parts, less those that a later part has removed."""
-        return self._current([part.path for part in self.parts()])
-
-    def has_beside(self, name: str) -> bool:
-        """Whether every current part has the side table ``name``."""
-        return len(self._beside(name)) == len(self.parts())
+    def read(self, parts: Sequence[Part] = ()) -> DataFrame:
+        """The rows of some current ``parts``, or else of all, less those that a later part has removed."""
+        return self._current([part.path for part in parts or self.parts()])
+
+    def has_beside(self, name: str, parts: Sequence[Part] = ()) -> bool:
+        """Whether each of these ``parts``, or else every current one, has the side table ``name``."""
+        parts = parts or self.parts()
+        return len(self._beside(name, parts)) == len(parts)
 
     def read_beside(self, name: str, parts: Sequence[Part] = ()) -> DataFrame:
         """As ``read``, but of the side tables of that name: those of some ``parts``, or else of all."""

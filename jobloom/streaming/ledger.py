@@ -10,33 +10,53 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.joins import look_up
 from jobloom.scratch import checkpointed_with, staged
 from jobloom.sources.landing import Watch
-from jobloom.sources.pieces import Syntax
+from jobloom.sources.pieces import Syntax, with_checksum
 from jobloom.streaming.upsert import UpsertTable
 
 _SIDE_TABLE = "ledger"
-_SCHEMA = "file_name string, size long, records long, start long, skipped long"
+_FIGURES = ("size", "records", "modified", "start", "skipped", "checksum")
+_SCHEMA = ", ".join(["file_name string", *(f"{name} long" for name in (*_FIGURES, "version"))])
 
-STATES = NEW, GROWN, TAKEN, SHRUNK, GONE = "new", "grown", "taken", "shrunk", "gone"
+STATES = NEW, GROWN, TAKEN, SHRUNK, REWRITTEN, GONE = "new", "grown", "taken", "shrunk", "rewritten", "gone"
+
+
+def _is_untouched() -> Column:
+    return F.equal_null("size", "taken_size") & F.equal_null("modified", "taken_modified")
+
+
+def _is_outdated() -> Column:
+    """Whether a file no longer holds what was taken from it."""
+    return F.col("state").isin(SHRUNK, REWRITTEN)
+
+
+def _with_state(compared: DataFrame) -> DataFrame:
+    """Only a known file whose size or time has changed is opened, to see whether what was taken still ends alike."""
+    growth = F.col("size") - F.col("taken_size")
+    in_doubt = ~_is_untouched() & (growth >= 0) & F.isnotnull("checksum")
+    state = F.when(F.isnull("taken_size"), NEW).when(F.isnull("size"), GONE).when(growth < 0, SHRUNK)
+    state = state.when(F.col("checksum") != F.col("found"), REWRITTEN).when(growth > 0, GROWN).otherwise(TAKEN)
+    return with_checksum(compared, "found", F.when(in_doubt, F.col("taken_size"))).withColumn("state", state)
 
 
 @dataclass(frozen=True)
 class FileLedger:
     """Appends the records of landing files to ``table`` exactly once, wherever a run stops.
 
-    A file may grow by whole records, as a running crawler's does. What it held before is taken not to change, so
-    only its header and its last piece are read again, however large it has become.
+    A file may grow by whole records, as a running crawler's does. Only its header and its last piece are then read
+    again, however large it has become. A checksum of the last bytes taken tells such a file from another one that
+    has come under its name. A change before those bytes that moves none of them is not seen.
     """
 
     table: UpsertTable
 
     def entries(self) -> DataFrame:
-        """Each file_name that has been taken in, with its ``size`` and number of ``records`` at the time.
+        """Each file_name that has been taken in, with its size, records, ``modified`` and ``checksum`` at the time.
 
         Reading goes on at the byte ``start``, before which lie ``skipped`` records, the header among them.
         """
@@ -44,47 +64,54 @@ class FileLedger:
         if not store.has_beside(_SIDE_TABLE):
             raise FileExistsError(f"{store.path} holds rows of which no ledger tells the files.")
         entries = store.read_beside(_SIDE_TABLE) if store.parts() else store.spark.createDataFrame([], _SCHEMA)
-        return entries.groupBy("file_name").agg(*(F.max(name).alias(name) for name in entries.columns[1:]))
+        latest = F.max_by(F.struct(*_FIGURES), "version").alias("latest")
+        return entries.groupBy("file_name").agg(latest).select("file_name", "latest.*")
 
     def _compared(self, listing: DataFrame, how: str) -> DataFrame:
-        entries = self.entries().withColumnsRenamed({"size": "taken_size", "records": "taken"})
-        growth = F.col("size") - F.col("taken_size")
-        state = F.when(F.isnull("taken_size"), NEW).when(F.isnull("size"), GONE)
-        state = state.when(growth > 0, GROWN).when(growth < 0, SHRUNK).otherwise(TAKEN)
-        return listing.join(entries.hint("merge"), "file_name", how).withColumn("state", state)
+        names = {"size": "taken_size", "modified": "taken_modified", "records": "taken"}
+        return listing.join(self.entries().withColumnsRenamed(names).hint("merge"), "file_name", how)
 
-    def pending(self, listing: DataFrame) -> DataFrame:
-        """The listed files that are new or have grown, with the records ``taken`` so far and where to go on."""
-        changed = self._compared(listing, "left").where(F.col("state").isin(NEW, GROWN))
-        return changed.drop("taken_size", "state").fillna(0, ["start", "skipped"])
+    def pending(self, listing: DataFrame, replace_changed: bool = False) -> DataFrame:
+        """The listed files that are to be read, with their ``state``, the records ``taken`` so far and where to go on.
+
+        A file that was merely touched is among them, so that its new time is noted and it is not opened at every look.
+        """
+        changed = _with_state(self._compared(listing, "left").where(~_is_untouched()))
+        progress = (F.when(~_is_outdated(), F.col(name)).alias(name) for name in ("taken", "start", "skipped"))
+        wanted = changed if replace_changed else changed.where(~_is_outdated())
+        return wanted.select(*listing.columns, "state", *progress).fillna(0, ["start", "skipped"])
 
     def backlog(self, listing: DataFrame) -> DataFrame:
         """Each file that is listed or was ever taken in: its ``state``, size, taken_records and waiting_bytes.
 
-        A file that has shrunk was rewritten or cut off. Its earlier rows stay, and what it holds now is not read.
+        Nothing waits in a file that has shrunk or been rewritten: only a watch with ``replace_changed`` reads it.
         """
-        waiting = F.greatest(F.col("size") - F.coalesce("taken_size", F.lit(0)), F.lit(0)).alias("waiting_bytes")
+        growth = F.col("size") - F.coalesce("taken_size", F.lit(0))
+        waiting = F.when(F.col("state").isin(NEW, GROWN), growth).otherwise(0).alias("waiting_bytes")
         taken = F.coalesce("taken", F.lit(0)).alias("taken_records")
-        return self._compared(listing, "full").select("file_name", "state", "size", taken, waiting)
+        return _with_state(self._compared(listing, "full")).select("file_name", "state", "size", taken, waiting)
 
     def catch_up(self, watch: Watch, syntax: Syntax, parse: Callable[[DataFrame], DataFrame]) -> None:
         """Append what ``parse`` makes of the pending pieces: one row per record, with file_name and record_no."""
         listing = watch.landing.listing(watch.suffix)
         if watch.quiet_seconds:
             listing = listing.where(F.col("modified") < time.time() - watch.quiet_seconds)
-        pending, seen = checkpointed_with(self.pending(listing), files=F.count("*"), grown=F.count("taken"))
+        counts = {"files": F.count("*"), "resumed": F.count("taken"), "outdated": F.count_if(_is_outdated())}
+        pending, seen = checkpointed_with(self.pending(listing, watch.replace_changed), **counts)
         batches = -(-seen["files"] // watch.files_per_batch)
         for batch in range(batches):
             files = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch)
             pieces, moved_on = watch.landing.resume(files, syntax)
             rows = parse(pieces)
-            if seen["grown"]:
+            if seen["resumed"]:
                 rows = look_up(rows, files.select("file_name", "taken").dropna(), "file_name", "left")
                 rows = rows.where(F.col("record_no") > F.coalesce("taken", F.lit(0))).drop("taken")
-            self._commit(moved_on, staged(rows))
+            replaced = files.where(_is_outdated()).select("file_name") if seen["outdated"] else None
+            self._commit(moved_on, staged(rows), replaced)
 
-    def _commit(self, files: DataFrame, rows: DataFrame) -> None:
+    def _commit(self, files: DataFrame, rows: DataFrame, replaced: DataFrame | None) -> None:
+        version = self.table.store.latest_version() + 1
         counted = files.join(rows.groupBy("file_name").agg(F.max("record_no").alias("last")), "file_name", "left")
-        records = F.coalesce("last", "taken", F.lit(0)).alias("records")
-        entries = counted.select("file_name", "size", records, "start", "skipped")
-        self.table.upsert(rows, self.table.store.latest_version() + 1, **{_SIDE_TABLE: entries})
+        counted = counted.withColumn("records", F.coalesce("last", "taken", F.lit(0)))
+        entries = counted.select("file_name", *_FIGURES, F.lit(version).cast("long").alias("version"))
+        self.table.upsert(rows, version, replaced, **{_SIDE_TABLE: entries})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -25,10 +26,11 @@ class UpsertTable:
     store: VersionedTable
     merge: Callable[[DataFrame], DataFrame]
 
-    def upsert(self, batch: DataFrame, batch_id: int, **beside: DataFrame) -> None:
+    def upsert(self, batch: DataFrame, batch_id: int, removed: DataFrame | None = None, **beside: DataFrame) -> None:
         """Apply a batch unless it has been applied before; for use with ``foreachBatch``.
 
-        The rows ``beside`` are added to the side tables of their names, in the same commit.
+        In the same commit, earlier rows go if the one column of ``removed`` has their value, and the rows ``beside``
+        are added to the side tables of their names.
         """
         parts = self.store.parts()
         if parts and batch_id <= parts[0].last:
@@ -39,10 +41,19 @@ class UpsertTable:
         while (batch_id + 1) % (span * PARTS_PER_MERGE) == 0:
             span *= PARTS_PER_MERGE
         absorbed = [part for part in parts if part.last > batch_id - span]
-        rows = self.merge(batch)
+        rows, removals = self.merge(batch), [] if removed is None else [removed]
+
+        def folded(new: DataFrame, stored: DataFrame) -> DataFrame:
+            return new.unionByName(stored if removed is None else stored.join(removed, removed.columns, "left_anti"))
+
         if absorbed:
-            rows = self.merge(rows.unionByName(batch.sparkSession.read.parquet(*(part.path for part in absorbed))))
-            beside = {name: new.unionByName(self.store.read_beside(name, absorbed)) for name, new in beside.items()}
+            rows = self.merge(folded(rows, self.store.read(absorbed)))
+            beside = {name: folded(new, self.store.read_beside(name, absorbed)) for name, new in beside.items()}
+        # What the absorbed parts took out of still older ones has to stay out.
+        if removing := [part for part in absorbed if self.store.has_beside("removed", [part])]:
+            removals.append(self.store.read_beside("removed", removing))
+        if removals and len(absorbed) < len(parts):
+            beside["removed"] = reduce(DataFrame.union, removals)
         self.store.write_part(rows, absorbed[-1].first if absorbed else batch_id, batch_id, **beside)
 
     def read(self) -> DataFrame:

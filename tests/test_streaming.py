@@ -143,6 +143,46 @@ def test_the_backlog_tells_what_became_of_every_file(spark, rules, tmp_path):
     ]
 
 
+def landed_at(spark, folder, files, second):
+    write_files(folder, files)
+    for name in files:
+        os.utime(folder / name, (second, second))
+    return Landing.of(spark, folder=str(folder))
+
+
+def titles(rows):
+    return sorted(rows.select("file_name", "record_no", "job_title").collect())
+
+
+def test_another_file_under_a_known_name_is_reported_and_replaced_only_on_request(spark, rules, tmp_path, configure):
+    configure({WHOLE_FILE_BYTES: 24})
+    draft = "job_title\n" + "".join(f"Draft {number}\n" for number in range(9)) + "too,many\n"
+    after = {
+        "emptied.csv": ("", "shrunk"),
+        "equally long.csv": (draft.replace("Draft", "Final").replace(",", " "), "rewritten"),
+        "longer.csv": ("job_title\n" + '"Final, title"\n' * 12, "rewritten"),
+        "shorter.csv": ("job_title\nFinal", "shrunk"),
+        "touched.csv": (draft, "taken"),
+    }
+    job = FileIngest(spark, str(tmp_path / "job"), rules)
+    drafts = titles(job.catch_up(landed_at(spark, tmp_path / "in", dict.fromkeys(after, draft), 2000).watch(".csv")))
+
+    landing = landed_at(spark, tmp_path / "in", {name: content for name, (content, _) in after.items()}, 1000)
+    assert titles(job.catch_up(landing.watch(".csv"))) == drafts
+    reported = file_backlog(landing, job.folder).select("file_name", "state", "waiting_bytes")
+    assert sorted(reported.collect()) == [(name, state, 0) for name, (_, state) in after.items()]
+
+    loaded = load.load_csv(landing, OutputFolder(spark, str(tmp_path / "batch"))).table
+    for _ in range(2):
+        assert titles(job.catch_up(landing.watch(".csv", replace_changed=True))) == titles(loaded)
+    assert [row.file_name for row in job.quarantine().collect()] == ["touched.csv"]
+    assert VersionedTable(spark, job.table_path).latest_version() == 2
+    assert {row.state for row in file_backlog(landing, job.folder).collect()} == {"taken"}
+
+    landing = landed_at(spark, tmp_path / "in", {"shorter.csv": "job_title\nFinal\nAdded"}, 3000)
+    assert titles(job.catch_up(landing.watch(".csv"))) == sorted([*titles(loaded), ("shorter.csv", 2, "Added")])
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_stop_around_the_commit_neither_loses_nor_repeats_a_file(spark, rules, tmp_path, monkeypatch, committed):
     def write_and_stop(store, rows, *versions, write_part=VersionedTable.write_part, **beside):
@@ -173,3 +213,14 @@ def test_parts_are_folded_together_without_changing_the_table(spark, tmp_path, m
         table.upsert(spark.range(0, batch_id + 1, 1, 1).withColumn("n", F.lit(1)), batch_id)
     assert [(part.first, part.last) for part in table.store.parts()] == [(6, 6), (4, 5), (0, 3)]
     assert dict(table.read().collect()) == {key: 7 - key for key in range(7)}
+
+
+def test_removed_rows_stay_out_when_parts_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobloom.streaming.upsert.PARTS_PER_MERGE", 2)
+    table, expected = UpsertTable(VersionedTable(spark, str(tmp_path)), lambda rows: rows), []
+    for batch_id, key in enumerate((None, 0, 1, None, 2, None, 0, 3)):
+        removed = None if key is None else spark.range(key, key + 1, 1, 1)
+        table.upsert(spark.range(0, 4, 1, 1).withColumn("batch", F.lit(batch_id)), batch_id, removed)
+        expected = [row for row in expected if row[0] != key] + [(number, batch_id) for number in range(4)]
+        assert sorted(table.read().collect()) == sorted(expected)
+    assert not table.store.has_beside("removed")
