@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -38,6 +39,20 @@ FURNITURE_WORDS = frozenset(
     popup promo recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored
     subscribe tags toolbar topbar widget""".split()
 )
+# Names are often run together, as in topnav or commentbox.
+_FURNITURE_NAME = re.compile(
+    "(?:top|bottom|left|right|main|sub|site|page|global|user|reader)?"
+    f"(?:{'|'.join(sorted(FURNITURE_WORDS))}){{1,2}}"
+    "(?:area|bar|block|box|container|form|item|links|list|section|slot|wrap|wrapper)?"
+)
+# Headings above readers' comments, in English, German, French and Spanish. The bare noun may also head a section.
+_COMMENTS = "(?:comments?|responses?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)"
+_DISCUSSION_HEADING = re.compile(
+    rf"(?:(?P<bare>comments|kommentare|commentaires|comentarios)|\d+ {_COMMENTS}|{_COMMENTS} ?\(\d+\)"
+    rf"|(?:readers?['’]? |user |leser|leave a |schreibe einen |laisser un |deja un ){_COMMENTS}):?",
+    re.IGNORECASE,
+)
+_WORDS_BEFORE_DISCUSSION = 30
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A class that starts like this describes a state or a topic, not what the element is.
@@ -74,7 +89,7 @@ class Features(NamedTuple):
     next_link_density: float
     # 2 for an h1, 1 for any other heading.
     heading: float
-    # -2 in furniture and 1 in what is marked as the article; elsewhere, minus the article's share of the other prose.
+    # -2 in furniture and discussion, 1 in what is marked as the article; else minus the article's share of the prose.
     place: float
 
 
@@ -101,6 +116,10 @@ class _Block(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def prose(self) -> float:
+        return self.words * (1 - self.link_density)
+
 
 def _telling(attributes: str) -> str:
     """Long attributes mostly hold addresses and data, which are not worth remembering."""
@@ -116,7 +135,7 @@ def _hints(attributes: str) -> tuple[bool, bool, bool]:
     names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES))
     words = {word.lower() for word in _NAME_PART.findall(names)}
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return hidden, not words.isdisjoint(FURNITURE_WORDS), not words.isdisjoint(ARTICLE_WORDS)
+    return hidden, any(map(_FURNITURE_NAME.fullmatch, words)), not words.isdisjoint(ARTICLE_WORDS)
 
 
 class _Page:
@@ -197,7 +216,7 @@ class _Page:
     def _settle_furniture(self) -> None:
         """A suspect is furniture, unless it wraps both the article and most of the page's prose."""
         for block in self.blocks:
-            block.element.prose += block.words * (1 - block.link_density)
+            block.element.prose += block.prose
         landmarks = (element for tag in ("main", "h1", "article") for element in self._elements if element.tag == tag)
         next(landmarks, self._elements[0]).holds_article = True
         for element in reversed(self._elements[1:]):
@@ -208,20 +227,32 @@ class _Page:
             element.furniture |= element.parent.furniture or element.suspect and not wraps
 
 
+def _set_apart(blocks: list[_Block]) -> Iterator[bool]:
+    """Whether each block is furniture, or lies between the heading of an article's comments and the next h1."""
+    prose, in_discussion = 0, False
+    for block in blocks:
+        element = block.element
+        if not element.furniture:
+            if element.heading == 2:
+                prose, in_discussion = 0, False
+            elif element.heading and not block.link_density and prose >= _WORDS_BEFORE_DISCUSSION:
+                heading = _DISCUSSION_HEADING.fullmatch(block.text)
+                in_discussion |= bool(heading) and not (heading["bare"] and element.article)
+            prose += block.prose
+        yield element.furniture or in_discussion
+
+
 def text_blocks(html: str) -> list[tuple[str, Features]]:
     """The visible blocks of a whole page in order: references decoded, white space single and trimmed, none empty.
 
     Block-level tags and two line breaks in a row end a block. One line break is white space.
     """
     blocks = _Page(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")).blocks
-    prose = [(block.words * (1 - block.link_density), block.element) for block in blocks if not block.element.furniture]
+    apart = list(_set_apart(blocks))
+    prose = [(block.prose, block.element) for block, is_apart in zip(blocks, apart) if not is_apart]
     marked = sum(words for words, element in prose if element.article) / (sum(words for words, _ in prose) or 1)
     shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
-
-    def place(element: _Element) -> float:
-        return -2 if element.furniture else element.article or -marked
-
     return [
-        (text, Features(*own, *before, *after, element.heading, place(element)))
-        for (text, *own, element), before, after in zip(blocks, shallow, shallow[2:])
+        (text, Features(*own, *before, *after, element.heading, -2 if is_apart else element.article or -marked))
+        for (text, *own, element), before, after, is_apart in zip(blocks, shallow, shallow[2:], apart)
     ]

@@ -37,6 +37,10 @@ LAYOUTS = {
     "anchored heading": f'{MENU}<h1><a href="#storm">Storm hits harbour</a></h1><p>{ONE}<p>Nobody was hurt.<p>{TWO}',
     "links in between": f"<main><h1>Storm hits harbour</h1><p><a href=/map>See where the storm went</a><p>{ONE}"
     f"<p>Nobody was hurt.<p><a href=/x>Read what else happened today</a><p>{TWO}</main>",
+    "names run together": f"<div id=cookiebanner>{CHATTER}</div><div id=topnav>{CHATTER}</div>{STORY}"
+    f"<div class=commentbox>{CHATTER}</div><div id=rightsidebar>{CHATTER}</div><div id=sitefooter>{CHATTER}</div>",
+    "unmarked comments": f"{MENU}<div>{STORY}</div><div><h3>Comments</h3>{f'<div>{CHATTER * 4}</div>' * 3}</div>",
+    "comments in the article": f"<main>{STORY}<h2>Kommentare (2)</h2><p>{CHATTER}<h3>Re: storm</h3><p>{CHATTER}</main>",
     "the article alone": STORY,
 }
 
@@ -73,6 +77,16 @@ def test_one_story_in_many_layouts(spark, extractor):
     assert dict(zip(LAYOUTS, extracted(spark, extractor, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, story)
 
 
+def test_what_only_resembles_comments_stays(spark, extractor):
+    pages = [
+        f"<article>{STORY}<h2>Comments</h2><p>{CHATTER}</article>",
+        f"<div class=commentary>{STORY}<p>{CHATTER}</div>",
+        f"<h1>Storm hits harbour</h1><h4>3 comments</h4><p>{ONE}<p>{CHATTER}",
+        f"<main>{STORY}<h3>2 replies</h3><p>So sad.<h1>Voices from the quay</h1><p>{CHATTER}</main>",
+    ]
+    assert all(text.endswith(CHATTER) and "So sad" not in text for text in extracted(spark, extractor, pages))
+
+
 def test_held_out_blocks_and_the_use_of_neighbours(spark, extractor):
     *features, labels = labelled_blocks(spark.createDataFrame(labelled_pages(range(1000, 1300)))).toArrow().columns
     assert np.mean(extractor.tree.predict(np.column_stack(features)) == labels.to_numpy()) > 0.98
