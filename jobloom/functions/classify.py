@@ -56,27 +56,28 @@ def work_mode(stated: Column, text: Column | None = None) -> Column:
     return F.coalesce(let(slug(stated), from_statement), *fallbacks, F.lit("unknown"))
 
 
-def seniority(level_slug: Column, title_slug: Column, years: Column, rules: Sequence[dict]) -> Column:
-    """The level by what is stated, else by the title, else by the years asked for, else Unknown."""
+def level_text(title_slug: Column) -> Column:
+    """A title as level rules search it, with sr and jr spelled out."""
+    return F.regexp_replace(F.regexp_replace(title_slug, r"\bsr ", "senior "), r"\bjr ", "junior ")
 
-    def by_keyword(words: Column) -> Column:
-        return _first_label(rules, "keyword string", lambda rule: words.contains(rule["keyword"]))
 
-    def by_title(words: Column) -> Column:
+def keyword_level(searched: Column, rules: Sequence[dict]) -> Column:
+    """The label of the first level rule whose keyword a text holds, or null."""
+    return let(searched, lambda text: _first_label(rules, "keyword string", lambda rule: text.contains(rule.keyword)))
+
+
+def seniority(by_statement: Column, by_title: Column, title_slug: Column, years: Column) -> Column:
+    """The level by what is stated, else by the title, else by the years asked for, else Unknown.
+
+    The first two arguments are what the level rules make of these texts. A few titles outrank the rules.
+    """
+
+    def by_rank(words: Column) -> Column:
         expert = contains_any(words, "chuyen gia", "expert") | (words.contains("specialist") & years.isNull())
-        return (
-            F.when(contains_any(words, "truong phong", "head of"), "Manager")
-            .when(expert, "Senior")
-            .otherwise(by_keyword(words))
-        )
+        return F.when(contains_any(words, "truong phong", "head of"), "Manager").when(expert, "Senior")
 
-    spelled_out = F.regexp_replace(F.regexp_replace(title_slug, r"\bsr ", "senior "), r"\bjr ", "junior ")
-    return F.coalesce(
-        let(level_slug, by_keyword),
-        let(spelled_out, by_title),
-        experience.career_stage(years, experience.LEVELS),
-        F.lit(UNKNOWN_LEVEL),
-    )
+    by_years = experience.career_stage(years, experience.LEVELS)
+    return F.coalesce(by_statement, let(title_slug, by_rank), by_title, by_years, F.lit(UNKNOWN_LEVEL))
 
 
 def role_text(title_slug: Column, stack_slug: Column, description_slug: Column) -> Column:

@@ -21,7 +21,7 @@ def _by_phrase(rules: DataFrame) -> DataFrame:
     return uses("any_of", True).union(uses("none_of", False)).groupBy("phrase").agg(F.collect_list("use").alias("uses"))
 
 
-def _first_firing(uses: Column) -> Column:
+def _firing(uses: Column) -> Column:
     """Sorted uses lie together by rule, those that rule it out first. So a rule's first use tells whether it fires."""
 
     def fires(use: Column, at: Column) -> Column:
@@ -30,7 +30,13 @@ def _first_firing(uses: Column) -> Column:
 
         return use["counts"] & ~same_rule(at - 1) & same_rule(at + use["min_hits"] - 1)
 
-    return F.get(F.transform(F.filter(uses, fires), lambda use: use.dropFields("counts", "min_hits")), 0)
+    return F.transform(F.filter(uses, fires), lambda use: use.dropFields("counts", "min_hits"))
+
+
+def with_firing_rules(rows: DataFrame, text: Column, rules: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the ``priority`` and ``label`` of every rule that phrases of the text fire, in that order."""
+    found = with_entries(rows, text, _by_phrase(rules), CHARACTERS, name)
+    return found.withColumn(name, let(F.sort_array(F.flatten(F.col(name)["uses"])), _firing))
 
 
 def with_first_label(rows: DataFrame, searches: Sequence[tuple[Column, DataFrame]], name: str) -> DataFrame:
@@ -39,9 +45,9 @@ def with_first_label(rows: DataFrame, searches: Sequence[tuple[Column, DataFrame
     Rules have a unique ``priority`` and a ``label``. One fires if the text holds at least ``min_hits`` of its
     ``any_of`` phrases and none of its ``none_of``. One that asks for no hit at all always fires.
     """
-    winners, found = [], [f"_phrases_{number}" for number in range(len(searches))]
+    winners, found = [], [f"_firing_{number}" for number in range(len(searches))]
     for (text, rules), column in zip(searches, found):
-        rows = with_entries(rows, text, _by_phrase(rules), CHARACTERS, column)
-        winners.append(let(F.sort_array(F.flatten(F.col(column)["uses"])), _first_firing))
+        rows = with_firing_rules(rows, text, rules, column)
+        winners.append(F.get(column, 0))
         winners.append(rules.where(F.col("min_hits") <= 0).agg(F.min(F.struct("priority", "label"))).scalar())
     return rows.withColumn(name, F.least(*winners)["label"]).drop(*found)

@@ -155,12 +155,22 @@ def with_experience(records: DataFrame) -> DataFrame:
     return parsed.withColumn("experience_band", experience.career_stage(years, experience.BANDS))
 
 
+def _with_keyword_level(records: DataFrame, text: Column, rules: RuleBook, name: str) -> DataFrame:
+    if not rules.is_large("level_rules"):
+        return records.withColumn(name, classify.keyword_level(text, rules.levels))
+    # Every text holds the empty keyword, so its rule needs no hit.
+    phrases = {"any_of": F.array("keyword"), "none_of": text_list([]), "min_hits": (F.col("keyword") != "").cast("int")}
+    return with_first_label(records, [(text, rules.table("level_rules").withColumns(phrases))], name)
+
+
 def with_level(records: DataFrame, rules: RuleBook) -> DataFrame:
     """level and level_inferred. Needs experience_years as a number."""
-    level = classify.seniority(_slug_of("level"), _slug_of("job_title"), F.col("experience_years"), rules.levels)
-    return _with_slugs(records, ["level", "job_title"]).withColumns(
-        {"level": level, "level_inferred": flag(~is_filled(F.col("level")))}
-    )
+    searches = {"_stated_level": _slug_of("level"), "_title_level": classify.level_text(_slug_of("job_title"))}
+    records = _with_slugs(records, ["level", "job_title"])
+    for name, text in searches.items():
+        records = _with_keyword_level(records, text, rules, name)
+    level = classify.seniority(*map(F.col, searches), _slug_of("job_title"), F.col("experience_years"))
+    return records.withColumns({"level": level, "level_inferred": flag(~is_filled(F.col("level")))}).drop(*searches)
 
 
 def with_work_mode(records: DataFrame) -> DataFrame:

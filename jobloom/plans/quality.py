@@ -17,7 +17,8 @@ from jobloom.operators.distributions import histogram
 from jobloom.operators.profiles import missing_ratios
 from jobloom.operators.quantiles import value_counts
 from jobloom.operators.ranking import top_per_group
-from jobloom.operators.tallies import or_missing, row_count, small_table, tally, with_total_row
+from jobloom.operators.rule_index import with_firing_rules
+from jobloom.operators.tallies import or_missing, row_count, tally, with_total_row
 from jobloom.plans import normalize
 from jobloom.schemas import RAW_COLUMNS
 from jobloom.scratch import checkpointed
@@ -127,8 +128,13 @@ def role_rule_coverage(raw: DataFrame, rules: RuleBook) -> DataFrame:
     """For every role rule: the titled records that it ``matched``, and those it ``decided`` as the first to match."""
     searched = classify.role_text(*(slug(F.col(name)) for name in normalize.ROLE_TEXTS))
     titled = raw.where(is_filled(F.col("job_title")))
-    firing = titled.select(classify.firing_role_rules(searched, rules.roles).alias("firing"))
-    every_rule = small_table(raw.sparkSession, rules.roles, "priority bigint, label string")
+    table = rules.table("role_rules")
+    if rules.is_large("role_rules"):
+        fired = with_firing_rules(titled, searched, table.withColumn("min_hits", F.lit(1)), "fired")
+        firing = fired.select(F.col("fired.priority").alias("firing"))
+    else:
+        firing = titled.select(classify.firing_role_rules(searched, rules.roles).alias("firing"))
+    every_rule = table.select("priority", "label")
     return (
         firing.select(F.posexplode("firing").alias("place", "priority"))
         .unionByName(every_rule, allowMissingColumns=True)

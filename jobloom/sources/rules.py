@@ -16,7 +16,7 @@ from jobloom.schemas import TABLE_SCHEMAS
 from jobloom.sources import storage
 from jobloom.sources.tables import read_table
 
-# The most rows of a table that is needed as a constant: level rules, and for reports all role rules or skills.
+# The most rows of a table that is needed as a constant, as skills are where each becomes a column.
 MAX_RULE_ROWS = 20_000
 
 

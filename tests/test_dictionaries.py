@@ -14,7 +14,7 @@ from jobloom.operators.joins import look_up
 from jobloom.operators.phrase_search import CHARACTERS, ITEMS, WORDS, with_entries
 from jobloom.operators.rule_index import with_first_label
 from jobloom.plans import employers, normalize, skills
-from jobloom.queries import fields, models, sql
+from jobloom.queries import fields, models, quality, sql
 from jobloom.queries import skills as skill_queries
 from jobloom.sources.rules import RuleBook
 from tests.support import archive, assert_same_rows, column, raw_postings, records, run_sql
@@ -96,7 +96,9 @@ def test_indexed_rules_give_the_first_that_fires(spark):
     ("query", "limit"),
     [
         (fields.posting_locations, 0),
+        (fields.posting_level, 1 << 20),
         (fields.posting_role_group, 1 << 20),
+        (quality.role_rule_coverage, 1 << 20),
         (fields.posting_company_type, 1 << 20),
         (skill_queries.skill_matches, 0),
         (skill_queries.skill_features, 1 << 20),
@@ -135,6 +137,24 @@ def test_a_hundred_thousand_company_names(spark):
     assert len(names) > 100_000 and found == [next((name for name in names if name in key), None) for key in stated]
 
 
+@pytest.mark.parametrize("limit", [64 << 20, 1 << 20], ids=["automaton", "join"])
+def test_fifty_thousand_level_rules(spark, rules, configure, limit):
+    configure({BROADCAST_BYTES: limit})
+    grades = spark.range(50_000).selectExpr("id + 1000000 priority", "'grade ' || id || 'x' keyword", "'G' || id label")
+    catch_all = spark.createDataFrame([(2_000_000, "", "Any")], grades.columns)
+    cases = [
+        ({"level": "Grade 49999x", "job_title": "Head of QA"}, "G49999"),
+        ({"job_title": "Tester, grade 12x or grade 7x"}, "G7"),
+        ({"job_title": "Sr Tester, grade 7x"}, "Senior"),
+        ({"job_title": "Head of grade 7x"}, "Manager"),
+        ({}, "Unknown"),
+    ]
+    raw = normalize.with_experience(raw_postings(spark, *(row for row, _ in cases)))
+    assert column(normalize.with_level(raw, extended(rules, level_rules=grades)), "level") == [to for _, to in cases]
+    ending_in_catch_all = extended(rules, level_rules=grades.union(catch_all))
+    assert column(normalize.with_level(raw, ending_in_catch_all), "level") == ["G49999", *["Any"] * 4]
+
+
 def test_the_longest_employer_wins_and_has_its_most_frequent_type(spark):
     known = [("Đại Việt", None), ("dai  viet", None), ("DAI VIET", "b"), ("Dai Viet", "a"), ("Viet", None)]
     postings = archive(spark, *({"company_name": name, "company_type": kind} for name, kind in [*known, ("!", "x")]))
