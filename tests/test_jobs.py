@@ -380,10 +380,14 @@ def test_a_folder_without_csv_files_ends_the_command_with_a_message(run, capsys,
 
 def test_the_backlog_of_a_file_stream(run, tmp_path):
     folders = {"watch": write_files(tmp_path / "in", {"a.csv": "job_title\nA\n"}), "output": tmp_path / "out"}
-    nothing = dict.fromkeys(("new_files", "grown_files", "taken_files", "shrunk_files", "gone_files"), 0)
+    nothing = {f"{state}_files": 0 for state in ("new", "grown", "taken", "shrunk", "rewritten", "gone")}
     assert run("stream-backlog", **folders) == nothing | {"new_files": 1}
     run("stream-files", **folders)
     assert run("stream-backlog", **folders) == nothing | {"taken_files": 1}
+    write_files(tmp_path / "in", {"a.csv": "job_title\nB\nC\n"})
+    assert run("stream-backlog", **folders) == nothing | {"rewritten_files": 1}
+    run("stream-files", "--replace-changed", **folders)
+    assert run("stream-backlog", **folders) == nothing | {"taken_files": 1}
 
 
 def test_merging_both_formats(spark, run, tmp_path):
