@@ -2,12 +2,15 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from jobloom.operators import neighbour_graph
+from jobloom.operators import neighbour_graph, neighbour_layout
+from jobloom.operators.feature_space import FeatureSpace
 from jobloom.plans.segments import Segmentation
 from jobloom.plans.skills import with_skill_features
 from jobloom.queries import models, sql
@@ -65,3 +68,40 @@ def test_three_planted_groups_are_three_islands(spark, rules):
     islands = [members[["x", "y"]].to_numpy() for _, members in placed.groupby("job_title_group")]
     for one, other in itertools.permutations(islands, 2):
         assert squared_distances(one, other).min() > squared_distances(one, one).max()
+
+
+@pytest.mark.parametrize("size", [2, 12, 170, 1111])
+def test_a_block_with_common_and_rare_labels_is_searched_exactly(size):
+    draw, space = np.random.default_rng(size), FeatureSpace([f"town {number}" for number in range(50)], ["years"])
+    towns, years = draw.zipf(1.5, size) % 50, draw.integers(40, size=(size, 1)) / 10
+    columns = {"labels": [[f"town {town}"] for town in towns], "numbers": years.tolist(), "weight": [1] * size}
+    found = neighbour_graph._nearest_within(space, pa.table({"identity": range(size), **columns}), 10, 16)
+    points = np.hstack([np.eye(50)[towns], years])
+    distances = np.sort(np.sqrt(squared_distances(points, points).clip(0)))[:, 1:11]
+    listed = [[entry["distance"] for entry in near] for near in found["near"].to_pylist()]
+    np.testing.assert_allclose(listed, distances, atol=1e-6)
+
+
+def test_the_map_sorts_bare_keys_once_and_needs_no_pivots(spark, rules, monkeypatch):
+    numbering = Mock(wraps=neighbour_graph.with_row_number)
+    monkeypatch.setattr(neighbour_graph, "with_row_number", numbering)
+    monkeypatch.setattr(neighbour_graph, "BLOCK_POINTS", 120)
+    traits = itertools.product(["Java", "React", "Flutter"], ["Junior", "Senior"], ["Ha Noi", "Hue"], range(30))
+    postings = [
+        {"tech_stack": stack, "level": level, "location": town, "experience_years": years / 2}
+        for stack, level, town, years in traits
+    ]
+    assert segmentation(spark, rules, *postings).neighbour_map().count() == 360
+    assert [call.args[0].columns for call in numbering.call_args_list] == [["identity", "ordering", "key"]]
+
+
+@pytest.mark.parametrize("size", [2, 128, 129, 600])
+def test_half_of_the_pairs_give_the_whole_gradient(size):
+    draw = np.random.default_rng(size)
+    points, places = draw.normal(size=(size, 5)), draw.normal(0, 3, (size, 2)).astype(np.float32)
+    affinities = neighbour_layout._affinities(squared_distances(points, points), np.ones(size))
+    apart = places[:, None].astype(float) - places
+    closeness = 1 / (1 + (apart**2).sum(axis=2)) - np.eye(size)
+    expected = (((4 * affinities - closeness / closeness.sum()) * closeness)[:, :, None] * apart).sum(axis=1)
+    found = neighbour_layout._Forces(affinities).gradient(places, 4)
+    np.testing.assert_allclose(found, expected, atol=1e-4 * np.abs(expected).max())
