@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobloom.functions import experience
-from jobloom.functions.columns import constant, contains_any, let, text_list
+from jobloom.functions.columns import constant, contains_any, let, text_list, text_map
 from jobloom.functions.text import slug
 
 UNKNOWN_LEVEL = "Unknown"
@@ -58,12 +58,18 @@ def work_mode(stated: Column, text: Column | None = None) -> Column:
 
 def level_text(title_slug: Column) -> Column:
     """A title as level rules search it, with sr and jr spelled out."""
-    return F.regexp_replace(F.regexp_replace(title_slug, r"\bsr ", "senior "), r"\bjr ", "junior ")
+    spelled_out = F.regexp_replace(F.regexp_replace(title_slug, r"\bsr ", "senior "), r"\bjr ", "junior ")
+    return F.when(contains_any(title_slug, "sr ", "jr "), spelled_out).otherwise(title_slug)
 
 
 def keyword_level(searched: Column, rules: Sequence[dict]) -> Column:
     """The label of the first level rule whose keyword a text holds, or null."""
-    return let(searched, lambda text: _first_label(rules, "keyword string", lambda rule: text.contains(rule.keyword)))
+    labels = {}
+    for rule in rules:
+        if rule["keyword"] is not None and rule["label"] is not None:
+            labels.setdefault(rule["keyword"], rule["label"])
+    held = let(searched, lambda text: F.filter(text_list(labels), lambda keyword: text.contains(keyword)))
+    return text_map(labels)[F.get(held, 0)]
 
 
 def seniority(by_statement: Column, by_title: Column, title_slug: Column, years: Column) -> Column:

@@ -25,6 +25,7 @@ _OVERSCALED_VND = 1_000 * MILLION
 # This many divisions by a million bring the largest double below that limit.
 _MOST_REPAIRS = 50
 
+_BARE_AMOUNT = r"\A[0-9]{1,15}(?:\.[0-9]+)?\z"
 _DECIMAL_LITERAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:E[+-]?[0-9]+)?\z"
 
 
@@ -43,7 +44,8 @@ def parse_amount(text: Column) -> Column:
         first_number = F.regexp_substr(written, F.lit(NUMBER)).cast("double")
         return F.when(written.rlike(_DECIMAL_LITERAL), written.cast("double")).otherwise(first_number * unit)
 
-    return let(let(compact, value), lambda amount: F.when(F.abs(amount) < math.inf, amount))
+    finite = let(let(compact, value), lambda amount: F.when(F.abs(amount) < math.inf, amount))
+    return F.when(text.rlike(_BARE_AMOUNT), text.cast("double")).when(text.isNotNull(), finite)
 
 
 def infer_currency(stated: Column, source: Column, low: Column, high: Column) -> Column:

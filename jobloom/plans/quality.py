@@ -69,7 +69,8 @@ def salary_repairs(parsed: DataFrame) -> DataFrame:
 
 def missingness(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each column's share of missing values before and after cleaning."""
-    before = missing_ratios(parsed.select("stated.*", "source", "crawl_date")).toDF("column_name", "missing_ratio_raw")
+    stated = (F.when(F.getbit("stated", F.lit(bit)) == 1, True).alias(name) for bit, name in enumerate(RAW_COLUMNS))
+    before = missing_ratios(parsed.select(*stated, "source", "crawl_date")).toDF("column_name", "missing_ratio_raw")
     after = missing_ratios(cleaned).toDF("column_name", "missing_ratio_clean")
     return before.join(after, "column_name", "full")
 

@@ -112,6 +112,30 @@ def notable_records(files: DataFrame, odd_header: Column) -> DataFrame:
     return _with_fields(_written_records(files, headers=False).where(notable))
 
 
+def record_counts(files: DataFrame) -> DataFrame:
+    """For each .csv file or piece its ``header``, how many data ``records`` it has, and their ``empty_fields``.
+
+    No value is unquoted: one letter stands in for each quoted text, after which every comma and line end counts.
+    """
+
+    def add_gaps(gaps: Column, record: Column) -> Column:
+        return gaps + F.size(F.filter(F.split(record, ","), lambda field: F.lit('""').startswith(field)))
+
+    first = empty_to_null(F.regexp_extract("content", rf"\A(?:\r?\n)*+{_RECORD}", 1))
+    masked = F.regexp_replace("content", r'"(?<![^,\n]")(?:[^"]+|"")++"?+', "x")
+    lines = F.array_remove(F.split(F.replace(masked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    data = F.coalesce(F.filter(lines, lambda _, place: place > 0), F.array())
+    return (
+        with_suffix(files, CSV.suffix)
+        .select(F.coalesce(_fields(first), F.array()).alias("header"), data.alias("data"))
+        .select(
+            "header",
+            F.size("data").alias("records"),
+            F.aggregate("data", F.lit(0).cast("long"), add_gaps).alias("empty_fields"),
+        )
+    )
+
+
 def read_files(source: Landing | DataFrame, *, required: bool = True) -> DataFrame:
     """The pieces of real CSV files, or a table of file_name and content as it is.
 

@@ -49,11 +49,9 @@ def read_call_log(spark: SparkSession, path: str) -> DataFrame:
 
 def describe_export(spark: SparkSession, path: str) -> DataFrame:
     """One row about a CSV export as it reads back: file_name, header, row_count and empty_fields."""
-    is_data = F.col("record_no") > 0
-    gaps = F.when(is_data, F.size("fields") - F.size(F.array_compact("fields"))).otherwise(0)
-    return csv_records.read_records(_files(spark, path), headers=True).agg(
+    return csv_records.record_counts(csv_records.read_files(_files(spark, path))).agg(
         F.lit(path.rstrip("/").rpartition("/")[2]).alias("file_name"),
         F.max("header").alias("header"),
-        F.count_if(is_data).alias("row_count"),
-        F.sum(gaps).alias("empty_fields"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("row_count"),
+        F.sum("empty_fields").alias("empty_fields"),
     )

@@ -341,3 +341,19 @@ def test_json_alone_can_be_merged_and_cleaned(spark, rules, tmp_path):
     assert cleaned.select("source", "salary_avg").collect() == [("boardb", 2e7)]
     with pytest.raises(FileNotFoundError):
         load.merge_sources(Landing.of(spark, folder=write_files(tmp_path / "none", {"a.txt": ""})), output)
+
+
+def test_records_and_empty_fields_are_counted_without_unquoting(spark):
+    # Made-up, deliberately broken CSV: stray and unclosed quotes, blank lines and both kinds of line end.
+    draw, parts = random.Random(5), ["a", "ệ", " ", ",", ",", '"', '""', "\\", "\n", "\r\n"]
+    contents = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3000)]
+    contents.append('text,note\n"' + 'long, ""quoted""\n' * 50_000 + '",\n')
+    files = spark.createDataFrame([("jobs.csv", content) for content in contents], "file_name string, content string")
+    assert records(csv_records.record_counts(files)) == [
+        {
+            "header": [name or None for name in header],
+            "records": len(rows),
+            "empty_fields": sum(row.count("") for row in rows),
+        }
+        for header, rows in map(plain.csv_table, contents)
+    ]
