@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.jobs import train
-from jobloom.operators import linear
+from jobloom.operators import kmeans, linear
+from jobloom.operators.feature_space import FeatureSpace
 from jobloom.plans import salary_model
 from jobloom.plans.segments import PROFILE_TRAITS, Segmentation
 from jobloom.plans.skills import with_skill_features
@@ -74,6 +76,17 @@ def test_one_rare_far_posting_among_many_gets_its_own_cluster(spark, rules):
     assert alone.select("job_id", "silhouette").collect() == [(f"{77:016x}", 0)]
 
 
+def test_k_means_steps_read_whole_blocks_and_end_as_they_would_point_by_point(spark, monkeypatch):
+    columns = "array(concat('town ', id % 7)) AS labels", "array(sin(id), 5D * (id % 2)) AS numbers"
+    points = spark.range(0, 3000, 1, 2).selectExpr("id AS identity", *columns, "1 + id % 3 AS weight")
+    space, converged = FeatureSpace.of(points, ["wave", "side"]), kmeans._converged
+    monkeypatch.setattr(kmeans, "_converged", watched := Mock(wraps=converged))
+    found = kmeans.k_means(points, space, clusters=2, starts=1, seed=1)
+    stepped, _, seeded = watched.call_args.args
+    assert stepped.count() == 4
+    np.testing.assert_allclose(found.means, converged(points, space, seeded)[1][0], atol=1e-12)
+
+
 def test_silhouettes_agree_with_all_pairwise_distances(segments, points):
     found, distances = by_job(segments.silhouettes()), squared_distances(points.to_numpy(), points.to_numpy())
     members = found["cluster_id"].to_numpy()[:, None] == np.arange(4)
