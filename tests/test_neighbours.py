@@ -11,6 +11,7 @@ import pytest
 
 from jobloom.operators import neighbour_graph, neighbour_layout
 from jobloom.operators.feature_space import FeatureSpace
+from jobloom.operators.joins import look_up
 from jobloom.plans.segments import Segmentation
 from jobloom.plans.skills import with_skill_features
 from jobloom.queries import models, sql
@@ -105,3 +106,14 @@ def test_half_of_the_pairs_give_the_whole_gradient(size):
     expected = (((4 * affinities - closeness / closeness.sum()) * closeness)[:, :, None] * apart).sum(axis=1)
     found = neighbour_layout._Forces(affinities).gradient(places, 4)
     np.testing.assert_allclose(found, expected, atol=1e-4 * np.abs(expected).max())
+
+
+def test_postings_with_enough_copies_look_no_further(spark, rules, monkeypatch):
+    looking_up = Mock(wraps=look_up)
+    monkeypatch.setattr("jobloom.plans.segments.look_up", looking_up)
+    postings = [{"experience_years": float(years)} for years in range(12)] * 11 + [{"experience_years": 0.5}]
+    similar = records(segmentation(spark, rules, *postings).similar_postings())
+    assert len(similar) == 1330
+    # Each of the 13 points is linked to itself, and the lone posting to the two that are equally near.
+    assert looking_up.call_args.args[0].count() == 15
+    assert {int(row["neighbour_id"], 16) % 12 for row in similar if row["distance"]} == {0, 1}
